@@ -1,0 +1 @@
+"""Structured Streaming jobs. Each is exact whatever the batch boundaries, arrival order and restarts."""

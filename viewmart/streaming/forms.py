@@ -1,0 +1,54 @@
+"""Streams of "add a view" forms: ingesting them, and watching their quality."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from viewmart.functions.measures import summed
+from viewmart.ingest.forms import judge_submissions
+from viewmart.model import SUBMISSIONS, Table
+from viewmart.plans.append import append_views
+from viewmart.plans.publish import refresh_dashboard
+from viewmart.sources.store import StarStore
+from viewmart.star import Star
+from viewmart.streaming.live import LiveTable, start_stream
+
+
+def ingest_stream(
+    submissions: DataFrame,
+    store: StarStore,
+    checkpoint: str,
+    dashboard_folder: str,
+    known: Star | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append each micro-batch of forms to the stored star and republish the dashboard.
+
+    The star recognises forms that it has handled, so the stream needs no state, and not even a lost
+    checkpoint can double a view. ``known`` is as for ``append_views``.
+    """
+
+    def ingest(batch: DataFrame, _number: int) -> None:
+        append_views(store, batch, known)
+        refresh_dashboard(store, dashboard_folder)
+
+    return start_stream(submissions, ingest, checkpoint, every)
+
+
+class RejectMonitor(LiveTable):
+    """How many of each day's forms fail each field."""
+
+    feed = SUBMISSIONS
+    stored = Table("form_outcomes", {"full_date": "date", "failed_rules": "string", "forms": "bigint"})
+    combine = summed("forms")
+
+    def updates(self, feed: DataFrame) -> DataFrame:
+        return self.with_event_hour(feed, "submitted_at").dropDuplicates(["submission_id", "event_hour"])
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        return judge_submissions(batch, self.star).selectExpr("full_date", "failed_rules", "1 AS forms")
+
+    def read(self) -> DataFrame:
+        outcomes = self.table.read().selectExpr("*", "sum(forms) OVER (PARTITION BY full_date) AS all_forms")
+        fields = outcomes.where("failed_rules != ''").selectExpr("*", "explode(split(failed_rules, ',')) AS field_name")
+        failures = fields.groupBy("full_date", "field_name", "all_forms").sum("forms").withColumnRenamed("sum(forms)", "failures")
+        return failures.selectExpr("full_date", "field_name", "failures", "failures / all_forms AS failure_share")

@@ -1,0 +1,95 @@
+"""What the streaming jobs share: starting a query, and a stored table that a stream keeps current."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from viewmart.functions.dates import utc_hour
+from viewmart.model import Table
+from viewmart.sources.incremental import IncrementalTable
+from viewmart.sources.scratch import cached, scratch_scope
+from viewmart.star import Star
+
+# State goes to disk instead of the heap, unless the session has chosen otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def start_stream(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``handle``, which must bear being given a batch again after a stop.
+
+    With ``every``, such as ``"1 minute"``, the query keeps running; without, it ends once it has caught up.
+    """
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession), cached(batch):
+            # State is committed only for partitions that are read, so read them all even if ``handle`` does not.
+            batch.count()
+            handle(batch, number)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
+    with _default_settings(rows.sparkSession, _STATE_SETTINGS):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session lacks, for as long as it takes a starting query to copy them."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
+class LiveTable(ABC):
+    """A result in ``folder`` that a feed keeps current. Starting it again on the same folder resumes it.
+
+    By default a row counts however late it arrives, so the stream's state keeps every id that it has seen.
+    A ``lateness`` such as ``"35 days"`` bounds that state, at the price of ignoring rows that are later still.
+    """
+
+    feed: Table
+    stored: Table
+    combine: Mapping[str, str]
+    keep = "true"
+
+    def __init__(self, spark: SparkSession, folder: str, star: Star, lateness: str | None = None):
+        self.star = star
+        self.table = IncrementalTable(spark, f"{folder}/{self.stored.name}", self.stored, self.combine, self.keep)
+        self._checkpoint = f"{folder}/checkpoint"
+        self._lateness = lateness
+
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        def merge(batch: DataFrame, number: int) -> None:
+            self.table.merge(number, self.changes(batch))
+
+        return start_stream(self.updates(feed), merge, self._checkpoint, every)
+
+    def updates(self, feed: DataFrame) -> DataFrame:
+        """The stateful part of the job, from the feed to the rows that each micro-batch delivers."""
+        return feed
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """The rows to merge into the stored table for one micro-batch."""
+        return batch
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last finished micro-batch."""
+
+    def with_event_hour(self, feed: DataFrame, moment: str) -> DataFrame:
+        """Add ``event_hour``. State that is keyed by it is released once it falls behind the lateness."""
+        timed = feed.selectExpr("*", f"{utc_hour(moment)} AS event_hour")
+        return timed.withWatermark("event_hour", self._lateness) if self._lateness else timed

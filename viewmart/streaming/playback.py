@@ -1,0 +1,108 @@
+"""Live tables fed by players' progress reports, which may arrive late and more than once."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewmart.functions.dates import hour_start
+from viewmart.functions.expressions import literal, named
+from viewmart.ingest.progress import VALID_FRACTION
+from viewmart.model import COMPLETION_THRESHOLD, WATCH_PROGRESS, Table
+from viewmart.operators.ordering import top_per_group
+from viewmart.operators.skew import lookup
+from viewmart.streaming.live import LiveTable
+
+_FINISHED = f"watched_fraction > {literal(COMPLETION_THRESHOLD)}"
+
+
+def _latest(*counters: str) -> dict[str, str]:
+    """For counters that only grow, the latest value is the highest."""
+    return {name: f"max({name})" for name in counters}
+
+
+class HourlyAudience(LiveTable):
+    """Reports, exact distinct viewers and completions per clock hour and type of device."""
+
+    feed = WATCH_PROGRESS
+    combine = _latest("report_count", "viewers", "completed_count")
+    stored = Table("hourly_audience", {"hour_start": "timestamp_ntz", "device_type": "string", **dict.fromkeys(combine, "bigint")})
+
+    def updates(self, feed: DataFrame) -> DataFrame:
+        devices = self.star.dim_device.select("device_id", "device_type")
+        reports = lookup(self.with_event_hour(feed, "reported_at"), devices, "device_id", spread_by="progress_id")
+        # A report is a sighting of itself and of its viewer, and one pass keeps the first sighting of each.
+        sightings = reports.selectExpr(
+            "event_hour",
+            f"{hour_start('reported_at')} AS hour_start",
+            "device_type",
+            f"{_FINISHED} AND {VALID_FRACTION} AS finished",
+            "stack(2, true, progress_id, false, user_id) AS (is_report, id)",
+        )
+        firsts = sightings.where("id IS NOT NULL").dropDuplicates(["event_hour", "device_type", "is_report", "id"])
+        return firsts.groupBy("event_hour", "hour_start", "device_type").agg(
+            *named(
+                report_count="count_if(is_report)",
+                viewers="count_if(NOT is_report)",
+                completed_count="count_if(is_report AND finished)",
+            )
+        )
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class TrendingTitles(LiveTable):
+    """The most played known titles in the week ending on each day.
+
+    Counts only grow, so a title can be on a chart only if it was among the best of the batch that last
+    changed its count. Just those are stored.
+    """
+
+    feed = WATCH_PROGRESS
+    stored = Table("trending_titles", {"last_day": "date", "title_id": "bigint", "report_count": "bigint"})
+    combine = _latest("report_count")
+    chart_length = 8
+
+    def updates(self, feed: DataFrame) -> DataFrame:
+        reports = self.with_event_hour(feed, "reported_at").where("title_id IS NOT NULL")
+        firsts = reports.select("progress_id", "event_hour", "title_id").dropDuplicates(["progress_id", "event_hour"])
+        return firsts.groupBy(F.window("event_hour", "7 days", "1 day"), "title_id").agg(*named(report_count="count(*)"))
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        last_day = "date_from_unix_date(CAST(unix_seconds(window.end) div 86400 AS INT) - 1) AS last_day"
+        counts = batch.selectExpr(last_day, "title_id", "report_count")
+        return self._charts(counts.join(self.star.dim_title, "title_id", "left_semi"))
+
+    def read(self) -> DataFrame:
+        return self._charts(self.table.read()).select("last_day", "position", "title_id", "report_count")
+
+    def _charts(self, counts: DataFrame) -> DataFrame:
+        return top_per_group(counts, ["last_day"], [F.desc("report_count"), "title_id"], self.chart_length)
+
+
+class ContinueWatching(LiveTable):
+    """Each user's unfinished titles and how far they got.
+
+    The newest report per user and title wins the upsert. Finished titles stay stored, so that a late or
+    repeated older report cannot bring one back.
+    """
+
+    feed = WATCH_PROGRESS
+    stored = Table(
+        "current_progress",
+        {
+            "user_id": "bigint",
+            "title_id": "bigint",
+            "report": "struct<reported_at: timestamp_ntz, progress_id: bigint, watched_fraction: double>",
+        },
+    )
+    combine = {"report": "max(report)"}
+
+    def updates(self, feed: DataFrame) -> DataFrame:
+        usable = feed.where(f"user_id IS NOT NULL AND title_id IS NOT NULL AND {VALID_FRACTION}")
+        return usable.selectExpr("user_id", "title_id", "struct(reported_at, progress_id, watched_fraction) AS report")
+
+    def read(self) -> DataFrame:
+        current = self.table.read().select(
+            "user_id", "title_id", "report.progress_id", "report.reported_at", "report.watched_fraction"
+        )
+        return current.where(f"NOT {_FINISHED}")

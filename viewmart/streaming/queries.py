@@ -1,0 +1,60 @@
+"""The streaming jobs as trial runs: each streams a table in a folder into scratch space until it has caught up,
+and returns the stored result. The command line runs the same jobs for good.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from viewmart.functions.expressions import named
+from viewmart.model import DIM_USER, FACT_VIEW, SUBMISSIONS
+from viewmart.sources.scratch import scratch_folder
+from viewmart.sources.store import open_star, scratch_copy
+from viewmart.sources.tables import read_feed
+from viewmart.streaming import forms, playback, sessions, totals
+from viewmart.streaming.live import LiveTable
+
+
+def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the submissions into a copy of the star and return the views and users added per day."""
+    store, job = scratch_copy(spark, folder), scratch_folder(spark, "ingest")
+    feed = read_feed(spark, folder, SUBMISSIONS)
+    forms.ingest_stream(feed, store, f"{job}/checkpoint", job, known=open_star(spark, folder)).awaitTermination()
+    views = store.open().with_views(store.rows_added(FACT_VIEW, after_batch=0)).summarize("full_date")
+    signups = store.rows_added(DIM_USER, after_batch=0).groupBy(*named(full_date="signup_date")).count()
+    days = views.join(signups, "full_date", "left")
+    return days.selectExpr("full_date", "view_count", "total_minutes", "coalesce(count, 0) AS new_users")
+
+
+def stream_dashboard_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals overall and by genre, device, month and kind of day, from the views as a stream."""
+    return _catch_up(totals.DashboardTotals, spark, folder)
+
+
+def stream_hourly_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly reports and distinct viewers per type of device, from the player feed."""
+    return _catch_up(playback.HourlyAudience, spark, folder)
+
+
+def stream_trending_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight most played titles over a sliding week, from the player feed."""
+    return _catch_up(playback.TrendingTitles, spark, folder)
+
+
+def stream_continue_watching(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's unfinished titles and latest position, from the player feed."""
+    return _catch_up(playback.ContinueWatching, spark, folder)
+
+
+def stream_viewing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's sittings, separated by more than an hour of silence, from the player feed."""
+    return _catch_up(sessions.ViewingSessions, spark, folder)
+
+
+def stream_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per day and field, from the forms as a stream."""
+    return _catch_up(forms.RejectMonitor, spark, folder)
+
+
+def _catch_up(job: type[LiveTable], spark: SparkSession, folder: str) -> DataFrame:
+    live = job(spark, scratch_folder(spark, "stream"), open_star(spark, folder))
+    live.start(read_feed(spark, folder, job.feed)).awaitTermination()
+    return live.read()

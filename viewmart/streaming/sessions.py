@@ -1,0 +1,77 @@
+"""Live viewing sessions from players' progress reports."""
+
+from pyspark.sql import DataFrame
+
+from viewmart.functions.dates import hour_start
+from viewmart.functions.expressions import named
+from viewmart.functions.measures import summed
+from viewmart.model import WATCH_PROGRESS, Table
+from viewmart.streaming.live import LiveTable
+
+_GAP = "INTERVAL 60 MINUTES"
+_SESSION = ("user_id", "session_start", "session_end")
+_SPAN = {"session_start": "min(session_start)", "session_end": "max(session_end)"}
+
+
+class ViewingSessions(LiveTable):
+    """Each user's sittings: reports that follow one another within an hour.
+
+    Spark's session windows must close at a watermark, and here a report of any age may still join two
+    sessions. So the table holds one row per session and title, and each batch takes back the stored sessions
+    near its reports with negative counts and stores what they have grown into.
+    """
+
+    feed = WATCH_PROGRESS
+    stored = Table(
+        "session_titles",
+        {
+            "user_id": "bigint",
+            "session_start": "timestamp_ntz",
+            "session_end": "timestamp_ntz",
+            "title_id": "bigint",
+            "report_count": "bigint",
+        },
+    )
+    combine = summed("report_count")
+    keep = "report_count != 0"
+
+    def updates(self, feed: DataFrame) -> DataFrame:
+        reports = self.with_event_hour(feed, "reported_at").where("user_id IS NOT NULL")
+        return reports.drop("device_id", "watched_fraction").dropDuplicates(["progress_id", "event_hour"])
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        fresh = batch.groupBy("user_id", "event_hour", "title_id").agg(
+            *named(session_start="min(reported_at)", session_end="max(reported_at)", report_count="count(*)")
+        )
+        nearby = self._stored_near(batch)
+        withdrawn = nearby.selectExpr(*_SESSION, "title_id", "-report_count AS report_count")
+        return _stitched(fresh.drop("event_hour").unionByName(nearby)).unionByName(withdrawn)
+
+    def read(self) -> DataFrame:
+        sessions = self.table.read().groupBy(*_SESSION)
+        return sessions.agg(*named(report_count="sum(report_count)", title_count="count(title_id)"))
+
+    def _stored_near(self, batch: DataFrame) -> DataFrame:
+        """The stored sessions that touch the stretch of time between a user's first and last new report."""
+        reach = named(earliest=f"min(reported_at) - {_GAP}", latest=f"max(reported_at) + {_GAP}")
+        candidates = self.table.read().join(batch.groupBy("user_id").agg(*reach), "user_id")
+        return candidates.where("session_end >= earliest AND session_start <= latest").drop("earliest", "latest")
+
+
+def _stitched(pieces: DataFrame) -> DataFrame:
+    """Give pieces of sessions the start and end of the whole session that they belong to.
+
+    Pieces that start in the same clock hour always belong together, so the window over a user runs over
+    hours, not reports, and stays small for a player that never stops.
+    """
+    pieces = pieces.selectExpr("*", f"{hour_start('session_start')} AS hour")
+    by_hour = "PARTITION BY user_id ORDER BY hour"
+    reached = f"max(session_end) OVER ({by_hour} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    bounds = (
+        pieces.groupBy("user_id", "hour")
+        .agg(*named(**_SPAN))
+        .selectExpr("*", f"session_start > {reached} + {_GAP} AS follows_gap")
+        .selectExpr("*", f"count_if(follows_gap) OVER ({by_hour}) AS sitting")
+        .select("user_id", "hour", *named(**{name: f"{edge} OVER (PARTITION BY user_id, sitting)" for name, edge in _SPAN.items()}))
+    )
+    return pieces.drop(*_SPAN).join(bounds, ["user_id", "hour"]).drop("hour")

@@ -1,0 +1,41 @@
+"""Live dashboard totals from the stream of appended views."""
+
+from pyspark.sql import DataFrame
+
+from viewmart.functions.dates import DAY_KIND_LABEL, MONTH_LABEL
+from viewmart.functions.measures import COMPLETION_PCT, summed
+from viewmart.model import DIM_DATE, DIM_DEVICE, DIM_TITLE, FACT_VIEW, Table
+from viewmart.operators.combine import union_all
+from viewmart.streaming.live import LiveTable
+
+_SUMS = ("view_count", "total_minutes", "completed_views")
+
+
+class DashboardTotals(LiveTable):
+    """Views, minutes and completion overall and by genre, device type, month and kind of day.
+
+    The totals are additive, so the stored table is all the state there is.
+    """
+
+    feed = FACT_VIEW
+    stored = Table("dashboard_totals", {"breakdown": "string", "label": "string", **dict.fromkeys(_SUMS, "bigint")})
+    combine = summed(*_SUMS)
+
+    def updates(self, feed: DataFrame) -> DataFrame:
+        return feed.drop("view_id", "user_id")
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        star = self.star.with_views(batch)
+        breakdowns = {
+            "total": (star.totals(DIM_DEVICE), "'all'"),
+            "genre": (star.viewed(DIM_TITLE), "genre"),
+            "device": (star.viewed(DIM_DEVICE), "device_type"),
+            "month": (star.viewed(DIM_DATE), MONTH_LABEL),
+            "weekend": (star.viewed(DIM_DATE), DAY_KIND_LABEL),
+        }
+        return union_all(
+            rows.selectExpr(f"'{name}' AS breakdown", f"{label} AS label", *_SUMS) for name, (rows, label) in breakdowns.items()
+        )
+
+    def read(self) -> DataFrame:
+        return self.table.read().selectExpr("*", f"{COMPLETION_PCT} AS completion_pct").drop("completed_views")
