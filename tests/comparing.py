@@ -1,11 +1,14 @@
 """Comparing a query's result with DuckDB's answer over the same Parquet tables."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -17,6 +20,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str, sql: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result if isinstance(result, pa.Table) else result.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -40,6 +48,16 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str, orde
     assert_same_rows(rows_of(actual), rows_of(expected), ordered)
 
 
+def against_sql(query: Query, sql: str, ordered: bool = False) -> Callable[[SparkSession, str], None]:
+    """The check that a query matches its SQL, for ``on_every_input``."""
+    return lambda spark, folder: assert_matches_sql(query(spark, folder), sql, folder, ordered)
+
+
+def query_name(parameter) -> str:
+    """Keeps SQL text out of the names of parametrised tests."""
+    return getattr(parameter, "__name__", "sql")
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

@@ -1,0 +1,122 @@
+"""The streaming jobs equal their batch SQL, however the feed is cut and whenever they are stopped."""
+
+from datetime import datetime
+from itertools import count
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from tests.comparing import against_sql, assert_matches_sql, fetch, query_name, rows_of
+from tests.tables import deliver, rough_rows
+from viewmart import open_star
+from viewmart.model import SUBMISSIONS, WATCH_PROGRESS
+from viewmart.plans.publish import read_dashboard
+from viewmart.plans.sql import DASHBOARD_SNAPSHOT_SQL, RESUME_APPEND_SQL
+from viewmart.quality.sql import AUDIT_STAR_SQL
+from viewmart.reports.listings import table_row_counts
+from viewmart.sources.files import Journal
+from viewmart.sources.store import scratch_copy
+from viewmart.sources.tables import read_feed
+from viewmart.streaming import forms, playback, queries, sessions, sql, totals
+
+LIVE_TABLES = [
+    (queries.stream_dashboard_totals, totals.DashboardTotals, sql.DASHBOARD_TOTALS_SQL),
+    (queries.stream_hourly_audience, playback.HourlyAudience, sql.HOURLY_AUDIENCE_SQL),
+    (queries.stream_trending_titles, playback.TrendingTitles, sql.TRENDING_TITLES_SQL),
+    (queries.stream_continue_watching, playback.ContinueWatching, sql.CONTINUE_WATCHING_SQL),
+    (queries.stream_viewing_sessions, sessions.ViewingSessions, sql.VIEWING_SESSIONS_SQL),
+    (queries.stream_reject_monitor, forms.RejectMonitor, sql.REJECT_MONITOR_SQL),
+]
+QUERIES = [(queries.ingest_stream, sql.INGEST_STREAM_SQL), *((query, statement) for query, _, statement in LIVE_TABLES)]
+
+
+def fail_at_commit(monkeypatch, start, after: bool) -> None:
+    """Run a stream until it dies just before or just after recording its next batch."""
+    record = Journal.record
+
+    def dying(journal, note):
+        if after:
+            record(journal, note)
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(Journal, "record", dying)
+        start().awaitTermination()
+
+
+@pytest.mark.parametrize(("query", "statement"), QUERIES, ids=query_name)
+def test_matches_sql(on_every_input, query, statement):
+    on_every_input(against_sql(query, statement))
+
+
+@pytest.mark.parametrize(("job", "statement"), [case[1:] for case in LIVE_TABLES], ids=query_name)
+def test_shuffled_deliveries_and_stops_change_nothing(spark, rough_folder, tmp_path, monkeypatch, job, statement):
+    rows = rough_rows()[job.feed]
+    live = job(spark, str(tmp_path / "job"), open_star(spark, rough_folder))
+
+    def start():
+        return live.start(read_feed(spark, str(tmp_path), job.feed, files_per_batch=1))
+
+    deliver(tmp_path, job.feed, rows[0::3])
+    fail_at_commit(monkeypatch, start, after=True)
+    deliver(tmp_path, job.feed, rows[1::3])
+    fail_at_commit(monkeypatch, start, after=False)
+    deliver(tmp_path, job.feed, rows[2::3])
+    start().awaitTermination()
+    assert_matches_sql(live.read(), statement, rough_folder)
+
+
+def test_ingest_survives_stops_and_a_lost_checkpoint(spark, rough_folder, tmp_path, monkeypatch):
+    rows, store = rough_rows()[SUBMISSIONS], scratch_copy(spark, rough_folder)
+    stored_folder = store.folder.removeprefix("file:")
+
+    def start(checkpoint: str = "checkpoint"):
+        feed = read_feed(spark, str(tmp_path), SUBMISSIONS)
+        return forms.ingest_stream(feed, store, str(tmp_path / checkpoint), str(tmp_path), open_star(spark, rough_folder))
+
+    deliver(tmp_path, SUBMISSIONS, rows[0::2])
+    fail_at_commit(monkeypatch, start, after=True)
+    deliver(tmp_path, SUBMISSIONS, rows[1::2])
+    fail_at_commit(monkeypatch, start, after=False)
+    for checkpoint in ("checkpoint", "new checkpoint"):
+        start(checkpoint).awaitTermination()
+
+    assert dict(rows_of(table_row_counts(store.open()))) == {name: after for name, _, after in fetch(rough_folder, RESUME_APPEND_SQL)}
+    assert store.quarantined(SUBMISSIONS).groupBy("submission_id").count().where("count > 1").isEmpty()
+    assert sorted(fetch(stored_folder, AUDIT_STAR_SQL)) == sorted(fetch(rough_folder, AUDIT_STAR_SQL))
+    assert_matches_sql(read_dashboard(spark, str(tmp_path)), DASHBOARD_SNAPSHOT_SQL, stored_folder)
+
+
+@pytest.fixture
+def play(spark, tmp_path):
+    """Delivers user 1's reports of (time, title, fraction) to a live table and returns its rows."""
+    ids = count()
+
+    def send(live, *reports):
+        rows = [(next(ids), datetime.fromisoformat(time), 1, title, 1, fraction) for time, title, fraction in reports]
+        deliver(tmp_path, WATCH_PROGRESS, rows)
+        live.start(read_feed(spark, str(tmp_path), WATCH_PROGRESS)).awaitTermination()
+        return sorted(rows_of(live.read()))
+
+    return send
+
+
+def test_a_late_report_joins_two_sessions(spark, hand_star, tmp_path, play):
+    live = sessions.ViewingSessions(spark, str(tmp_path / "job"), hand_star)
+    assert len(play(live, ("2026-01-01 10:00", 1, 0.5), ("2026-01-01 12:00", 1, 0.5), ("2026-01-01 13:00:01", 2, 0.5))) == 3
+    joined, last = play(live, ("2026-01-01 11:00", None, 0.5))
+    assert joined == (1, datetime(2026, 1, 1, 10), datetime(2026, 1, 1, 12), 3, 1)
+    assert last[3:] == (1, 1)
+
+
+def test_only_a_newer_report_brings_a_finished_title_back(spark, hand_star, tmp_path, play):
+    live = playback.ContinueWatching(spark, str(tmp_path / "job"), hand_star)
+    assert play(live, ("2026-01-02", 1, 0.95)) == []
+    assert play(live, ("2026-01-01", 1, 0.2)) == []
+    assert [row[-1] for row in play(live, ("2026-01-03", 1, 0.1))] == [0.1]
+
+
+def test_a_lateness_bound_keeps_rows_within_it_and_ignores_older_ones(spark, hand_star, tmp_path, play):
+    live = playback.HourlyAudience(spark, str(tmp_path / "job"), hand_star, lateness="5 days")
+    play(live, ("2026-01-20", 1, 0.5))
+    assert [row[0].day for row in play(live, ("2026-01-18", 1, 0.5), ("2026-01-01", 1, 0.5))] == [18, 20]

@@ -93,6 +93,7 @@ def with_previous(
     if not hot:
         return rows.withColumns(lagged)
     numbered = number_rows(rows.where(hot.condition), [key, *order_by], "_place")
-    before = numbered.select(key, *named(_place="_place + 1", **previous))
-    hot_rows = numbered.join(before, [key, "_place"], "left").drop("_place")
-    return rows.where(f"NOT ({hot.condition})").withColumns(lagged).unionByName(hot_rows)
+    # Inside a struct, a null key matches itself as it does in a window.
+    before = numbered.select(*named(_slot=f"struct({key}, _place + 1 AS _place)", **previous))
+    hot_rows = numbered.selectExpr(*rows.columns, f"struct({key}, _place) AS _slot").join(before, "_slot", "left")
+    return rows.where(f"NOT ({hot.condition})").withColumns(lagged).unionByName(hot_rows.drop("_slot"))

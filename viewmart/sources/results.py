@@ -10,6 +10,7 @@ FORMATS = {
         "header": "true",
         "multiLine": "true",
         "escape": '"',
+        "nullValue": r"\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
