@@ -11,6 +11,7 @@ from tests.tables import HAND_ROWS, frame, to_arrow
 from viewmart import StarStore, open_star
 from viewmart.functions.measures import summed
 from viewmart.model import DIM_DEVICE, DIM_TITLE, DIM_USER, FACT_VIEW, STAR_TABLES, Table
+from viewmart.sources.files import Journal
 from viewmart.sources.incremental import IncrementalTable
 from viewmart.sources.results import FORMATS, write_result
 from viewmart.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -78,6 +79,22 @@ def test_results_survive_every_format(spark, rough_folder, tmp_path, file_format
     assert_same_rows(rows_of(write_result(users, str(tmp_path / "users"), file_format)), rows_of(users))
 
 
+def test_a_result_never_replaces_other_files(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_result(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
+def test_a_journal_returns_its_newest_note(spark, tmp_path):
+    assert Journal(spark, str(tmp_path)).latest() is None
+    for number in range(18):
+        Journal(spark, str(tmp_path)).record({"number": number})
+        assert Journal(spark, str(tmp_path)).latest() == {"number": number}
+
+
 def test_scratch_lives_in_the_shared_folder_and_a_scope_removes_only_its_own(spark, tmp_path):
     kept = Path(scratch_folder(spark, "kept").removeprefix("file:"))
     kept.mkdir()

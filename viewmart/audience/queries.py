@@ -111,7 +111,7 @@ def approx_genre_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_genre_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated viewers that every two genres share."""
-    return sketches.genre_overlap(sketches.reach_sketches(open_star(spark, folder)))
+    return sketches.genre_overlap(open_star(spark, folder))
 
 
 def approx_minutes_quantiles(spark: SparkSession, folder: str) -> DataFrame:

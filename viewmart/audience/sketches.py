@@ -10,15 +10,15 @@ from viewmart.star import Star
 PERCENTILES = (25, 50, 75, 90, 99)
 
 # 2^15 registers give a standard error of about 0.6% in 32 KB.
-_REGISTER_BITS = 15
-# Summaries from the scanning tasks are merged in this many groups first, so that no task merges them all.
-_MERGE_GROUPS = 64
+_VIEWER_SKETCH = "hll_sketch_agg(user_id, 15)"
+# Summaries from the scanning tasks are first merged in 64 groups, so that no task has to merge them all.
+_MERGE_GROUP = "spark_partition_id() % 64 AS merge_group"
 
 
 def reach_sketches(star: Star) -> DataFrame:
     """Per genre and month, the exact view_count and a HyperLogLog ``sketch`` of the viewers."""
     cells = star.views("genre", "month_start", "user_id").groupBy("genre", "month_start")
-    return cells.agg(*named(view_count="count(*)", sketch=f"hll_sketch_agg(user_id, {_REGISTER_BITS})"))
+    return cells.agg(*named(view_count="count(*)", sketch=_VIEWER_SKETCH))
 
 
 def genre_reach(sketches: DataFrame) -> DataFrame:
@@ -28,9 +28,16 @@ def genre_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
-def genre_overlap(sketches: DataFrame) -> DataFrame:
-    """Estimated viewers of either and of both genres, for every two genres."""
-    merged = sketches.groupBy("genre").agg(*named(sketch="hll_union_agg(sketch)"))
+def genre_overlap(star: Star) -> DataFrame:
+    """Estimated viewers of either and of both genres, for every two viewed genres."""
+    merged = (
+        star.views("genre", "user_id")
+        .selectExpr("*", _MERGE_GROUP)
+        .groupBy("genre", "merge_group")
+        .agg(*named(sketch=_VIEWER_SKETCH))
+        .groupBy("genre")
+        .agg(*named(sketch="hll_union_agg(sketch)"))
+    )
     genres = number_rows(merged.selectExpr("*", "hll_sketch_estimate(sketch) AS viewers"), ["genre"])
     first, second = (genres.toDF(*(f"{name}_{side}" for name in genres.columns)) for side in "ab")
     pairs = explode_range(second.select("position_b"), "1L", "position_b - 1", "position_a", row_key="position_b")
@@ -66,7 +73,7 @@ def hit_titles(star: Star, min_share: float = 0.005) -> DataFrame:
     """
     counters = round(70 / min_share)
     summaries = (
-        star.fact_view.selectExpr("title_id", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+        star.fact_view.selectExpr("title_id", _MERGE_GROUP)
         .groupBy("merge_group")
         .agg(*named(views="count(*)", sketch=f"approx_top_k_accumulate(title_id, {counters})"))
     )

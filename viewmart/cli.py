@@ -181,7 +181,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     try:
         result = args.run(build_session(args.master), args)
-    except (SchemaError, StoreError, script.ScriptError, FileNotFoundError) as error:
+    except (SchemaError, StoreError, script.ScriptError, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"viewmart: {error}") from error
     if result is not None:
         result.show(_PREVIEW_ROWS, truncate=60)

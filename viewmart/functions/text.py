@@ -1,6 +1,9 @@
 """Cleaning and typing of free text."""
 
-from viewmart.functions.expressions import literal
+from collections.abc import Iterable
+from itertools import product
+
+from viewmart.functions.expressions import literal, one_of
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = "".join(
@@ -18,6 +21,12 @@ def whole_number(text: str) -> str:
     return rf"if({text} RLIKE r'\A[0-9]+\z', try_cast({text} AS INT), NULL)"
 
 
+def in_any_case(text: str, words: Iterable[str]) -> str:
+    """Whether the text is one of a few short words in any mix of cases. Listing the spellings beats folding every row."""
+    spellings = ("".join(letters) for word in words for letters in product(*zip(word.lower(), word.upper())))
+    return one_of(text, spellings)
+
+
 def composed(text: str) -> str:
     """The text in Unicode form NFC. Spark has no function for it, so this calls the ICU library it ships with."""
     return f"reflect('com.ibm.icu.text.Normalizer', 'compose', {text}, false)"

@@ -6,7 +6,7 @@ Forms are held to stricter rules than stored rows: at least one minute watched,
 from pyspark.sql import DataFrame
 
 from viewmart.functions.expressions import named, names_where, one_of
-from viewmart.functions.text import trimmed, whole_number
+from viewmart.functions.text import in_any_case, trimmed, whole_number
 from viewmart.ingest.keys import assign_keys
 from viewmart.model import DIM_USER, PLANS
 from viewmart.operators.skew import lookup
@@ -27,8 +27,8 @@ _TYPED = {
     "plan": f"if(user_id IS NULL AND {one_of('plan', PLANS)}, plan, NULL)",
     "minutes_watched": f"nullif({whole_number('minutes_watched')}, 0)",
     "completed": (
-        f"CASE WHEN {one_of('lower(completed)', YES_ANSWERS)} THEN 1"
-        f" WHEN {one_of('lower(completed)', NO_ANSWERS)} THEN 0 END"
+        f"CASE WHEN {in_any_case('completed', YES_ANSWERS)} THEN 1"
+        f" WHEN {in_any_case('completed', NO_ANSWERS)} THEN 0 END"
     ),
     "rating": f"if({whole_number('rating')} BETWEEN 1 AND 5, CAST(rating AS INT), NULL)",
 }

@@ -1,12 +1,12 @@
 """The risk that a recently active viewer stops watching."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from viewmart.functions.expressions import literal, named
-from viewmart.models.holdout import HOLDOUT_DAYS, split_views
-from viewmart.sources.scratch import materialize
+from viewmart.models.holdout import HOLDOUT_DAYS, complete_views, split_by_date
+from viewmart.sources.scratch import materialize_measured
 from viewmart.star import Star
 
 _FEATURES = ("recency", "recent_days", "recent_views", "earlier_days", "tenure", "missed_visits")
@@ -18,10 +18,15 @@ def predict_churn(star: Star, days: int = HOLDOUT_DAYS) -> DataFrame:
     A logistic regression learns from the same question asked one period earlier, when its answer is already
     known, so nothing from the holdout reaches it.
     """
-    split = split_views(star, "user_id", days=days)
-    visits = split.past.groupBy("user_id", *named(days_before=f"datediff({split.start}, full_date)")).count()
-    snapshots = materialize(_snapshots(visits, days))
-    probability = _fit(snapshots.where("periods_back = 1"))
+    split = split_by_date(complete_views(star, "user_id").groupBy("user_id", "full_date").count(), days)
+    visits = split.past.selectExpr("user_id", "count", f"datediff({split.start}, full_date) AS days_before")
+    snapshots, seen = materialize_measured(
+        _snapshots(visits, days), examples="count_if(periods_back = 1)", churned="count_if(periods_back = 1 AND label = 1)"
+    )
+    if 0 < seen["churned"] < seen["examples"]:
+        probability = _fit(snapshots.where("periods_back = 1"))
+    else:
+        probability = literal((seen["churned"] + 1) / (seen["examples"] + 2))
     returned = split.holdout.select("user_id").distinct().selectExpr("user_id", "0 AS churned")
     current = snapshots.where("periods_back = 0").join(returned, "user_id", "left")
     return current.selectExpr("user_id", "coalesce(churned, 1) AS churned", f"{probability} AS probability")
@@ -55,10 +60,7 @@ def _snapshots(visits: DataFrame, days: int) -> DataFrame:
 
 def _fit(examples: DataFrame) -> str:
     """The fitted chance of churn as a SQL expression over the features."""
-    count, churned = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if churned in (0, count):
-        return literal((churned + 1) / (count + 2))
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=1e-3, maxIter=25).fit(vectors)
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(vectors)
     terms = (f"{literal(float(weight))} * {name}" for name, weight in zip(_FEATURES, model.coefficients))
     return f"round(1 / (1 + exp(-({literal(model.intercept)} + {' + '.join(terms)}))), 6)"

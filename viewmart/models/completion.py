@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from viewmart.functions.expressions import literal, named
-from viewmart.models.effects import fit_effects
-from viewmart.models.holdout import split_views
+from viewmart.models.effects import with_effects
+from viewmart.models.holdout import complete_views, split_by_date
 from viewmart.operators.skew import lookup
-from viewmart.sources.scratch import materialize
+from viewmart.sources.scratch import materialize_measured
 from viewmart.star import Star
 
 _CONTEXT = ("device_type", "content_type", "length_band")
@@ -15,27 +15,27 @@ _LENGTH_BAND = "floor(2 * log2(greatest(duration_min, 1))) AS length_band"
 _CONTEXT_PRIOR_VIEWS = 30
 
 
-def predict_completion(star: Star, shrinkage: float = 3, sweeps: int = 1) -> DataFrame:
+def predict_completion(star: Star, shrinkage: float = 3) -> DataFrame:
     """Each holdout view with its predicted chance of completion.
 
     The base is the past rate in the view's context: device type, content type and length of title. The user's
     and the title's effects on the log-odds come from one Newton step of a ridge-penalised logistic regression.
     """
-    split = split_views(star, "view_id", "user_id", "title_id", "completed", "device_type", "content_type", "duration_min")
-    past, holdout = (views.selectExpr("*", _LENGTH_BAND) for views in (split.past, split.holdout))
+    views = complete_views(star, "view_id", "user_id", "title_id", "completed", "device_type", "content_type", "duration_min")
+    split = split_by_date(views.selectExpr("*", _LENGTH_BAND).drop("duration_min"))
 
-    contexts = materialize(past.groupBy(*_CONTEXT).agg(*named(views="count(*)", finished="count_if(completed = 1)")))
-    overall = literal(contexts.selectExpr("coalesce((sum(finished) + 1) / (sum(views) + 2), 0.5D)").first()[0])
+    contexts, seen = materialize_measured(
+        split.past.groupBy(*_CONTEXT).agg(*named(views="count(*)", finished="count_if(completed = 1)")),
+        rate="(coalesce(sum(finished), 0) + 1) / (coalesce(sum(views), 0) + 2)",
+    )
+    overall = literal(seen["rate"])
     smoothed = f"(finished + {_CONTEXT_PRIOR_VIEWS} * {overall}) / (views + {_CONTEXT_PRIOR_VIEWS})"
     rates = contexts.selectExpr(*_CONTEXT, f"{smoothed} AS rate")
 
-    cells = (
-        lookup(past, rates, _CONTEXT, spread_by="view_id")
-        .groupBy("user_id", "title_id")
-        .agg(*named(weight="sum(rate * (1 - rate))", residual="sum(if(completed = 1, 1, 0) - rate)"))
+    surprises = lookup(split.past, rates, _CONTEXT, spread_by="view_id").selectExpr(
+        "*", "rate * (1 - rate) AS weight", "if(completed = 1, 1, 0) - rate AS residual"
     )
-    effects = fit_effects(materialize(cells), shrinkage, sweeps)
-
-    scored = effects.attach(lookup(holdout, rates, _CONTEXT, "left", spread_by="view_id"), probe=holdout)
+    scored = with_effects(split.holdout, surprises, shrinkage, probe=split.past)
+    scored = lookup(scored, rates, _CONTEXT, "left", spread_by="view_id", probe=split.holdout)
     odds_against = f"(1 / coalesce(rate, {overall}) - 1) * exp(-effect)"
-    return scored.selectExpr("view_id", "completed", f"1 / (1 + {odds_against}) AS probability")
+    return scored.selectExpr("view_id", "completed", f"round(1 / (1 + {odds_against}), 6) AS probability")

@@ -1,6 +1,8 @@
-"""Separating what is due to the user from what is due to the title."""
+"""Separating what is due to the user from what is due to the title.
 
-from dataclasses import dataclass
+Observations have a user_id, a title_id, a ``weight`` and a weighted ``residual``. An effect is their weighted
+mean, pulled towards 0 as if there were ``shrinkage`` more weight without any residual.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -11,39 +13,36 @@ from viewmart.sources.scratch import materialize
 _SWEEPS_PER_WRITE = 3
 
 
-@dataclass(frozen=True)
-class Effects:
-    """The ``effect`` of each user_id and of each title_id that has observations."""
-
-    users: DataFrame
-    titles: DataFrame
-
-    def attach(self, views: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-        """Add ``effect``, the sum of a view's two effects. An unseen user or title contributes 0."""
-        probe = views if probe is None else probe
-        for key, effects in (("title_id", self.titles), ("user_id", self.users)):
-            table = effects.selectExpr(key, f"effect AS _{key}_effect")
-            views = lookup(views, table, key, "left", spread_by="view_id", probe=probe)
-        return views.selectExpr("*", "coalesce(_title_id_effect, 0) + coalesce(_user_id_effect, 0) AS effect")
+def title_effects(observations: DataFrame, shrinkage: float, sweeps: int) -> DataFrame:
+    """Each title's ``effect`` after ``sweeps`` of alternating least squares: titles, users, titles, and so on."""
+    titles = _refit(observations, "title_id", shrinkage, given="0")
+    with (
+        repeated_lookup(observations, "user_id", spread_by="title_id") as given_users,
+        repeated_lookup(observations, "title_id", spread_by="user_id") as given_titles,
+    ):
+        for sweeps_left in reversed(range(sweeps - 1)):
+            users = _refit(given_titles(titles), "user_id", shrinkage)
+            titles = _refit(given_users(users), "title_id", shrinkage)
+            if sweeps_left % _SWEEPS_PER_WRITE == 0:
+                titles = materialize(titles)
+    return titles
 
 
-def fit_effects(cells: DataFrame, shrinkage: float, sweeps: int) -> Effects:
-    """Fit regularised user and title effects by alternating least squares, titles first.
+def with_effects(views: DataFrame, observations: DataFrame, shrinkage: float, probe: DataFrame | None = None) -> DataFrame:
+    """Add ``effect`` to views: their title's plus their user's, where one without observations contributes 0.
 
-    ``cells`` has one row per user_id and title_id with the ``weight`` of its observations and the sum of their
-    weighted ``residual``. ``shrinkage`` is the weight of imagined observations that pull an effect towards 0.
+    A single sweep is fitted, because further ones barely change predictions. ``probe`` stands in for the
+    observations when looking for hot titles.
     """
-
-    def refit(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(*named(effect=f"sum(residual - weight * effect) / (sum(weight) + {literal(shrinkage)})"))
-
-    with (
-        repeated_lookup(cells, "user_id", spread_by="title_id") as given_users,
-        repeated_lookup(cells, "title_id", spread_by="user_id") as given_titles,
-    ):
-        titles = refit(cells.selectExpr("*", "0D AS effect"), "title_id")
-        for sweep in range(1, sweeps):
-            titles = refit(given_users(refit(given_titles(titles), "user_id")), "title_id")
-            if sweep % _SWEEPS_PER_WRITE == 0 or sweep == sweeps - 1:
-                titles = materialize(titles)
-    return Effects(refit(lookup(cells, titles, "title_id", spread_by="user_id"), "user_id"), titles)
+    titles = materialize(_refit(observations, "title_id", shrinkage, given="0"))
+    given_titles = lookup(observations, titles, "title_id", spread_by="view_id", probe=probe)
+    users = materialize(_refit(given_titles, "user_id", shrinkage))
+    rows = views
+    for key, effects in (("title_id", titles), ("user_id", users)):
+        rows = lookup(rows, effects.toDF(key, f"_{key}_effect"), key, "left", spread_by="view_id", probe=views)
+    return rows.selectExpr(*views.columns, "coalesce(_title_id_effect, 0) + coalesce(_user_id_effect, 0) AS effect")
+
+
+def _refit(rows: DataFrame, key: str, shrinkage: float, given: str = "effect") -> DataFrame:
+    """The effects per ``key`` that best explain what the other side's ``given`` effect leaves over."""
+    return rows.groupBy(key).agg(*named(effect=f"sum(residual - weight * {given}) / (sum(weight) + {literal(shrinkage)})"))

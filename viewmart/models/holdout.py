@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from viewmart.functions.expressions import literal
 from viewmart.model import DIMENSIONS
-from viewmart.sources.scratch import materialize
+from viewmart.sources.scratch import materialize_measured
 from viewmart.star import Star
 
 HOLDOUT_DAYS = 90
@@ -14,15 +14,20 @@ HOLDOUT_DAYS = 90
 
 @dataclass(frozen=True)
 class Split:
-    """Views before and within the holdout, whose first day is the SQL expression ``start``."""
+    """Rows before and within the holdout, whose first day is the SQL expression ``start``."""
 
     past: DataFrame
     holdout: DataFrame
     start: str
 
 
-def split_views(star: Star, *columns: str, days: int = HOLDOUT_DAYS) -> Split:
-    """Split the views that have all four dimension rows. The holdout is the ``days`` ending on the latest of them."""
-    views = materialize(star.views("full_date", *columns, known=DIMENSIONS))
-    start = f"date_sub({literal(views.selectExpr('max(full_date)').first()[0])}, {days - 1})"
-    return Split(views.where(f"full_date < {start}"), views.where(f"full_date >= {start}"), start)
+def complete_views(star: Star, *columns: str) -> DataFrame:
+    """The views that have all four dimension rows, with their full_date and the given columns."""
+    return star.views("full_date", *columns, known=DIMENSIONS)
+
+
+def split_by_date(rows: DataFrame, days: int = HOLDOUT_DAYS, latest: str = "full_date") -> Split:
+    """Split rows by full_date. The holdout is the ``days`` ending on the highest value of column ``latest``."""
+    rows, seen = materialize_measured(rows, last_day=f"max(unix_date({latest}))")
+    start = f"date_from_unix_date({literal(seen['last_day'])} - {days - 1})"
+    return Split(rows.where(f"full_date < {start}"), rows.where(f"full_date >= {start}"), start)

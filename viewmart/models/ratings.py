@@ -3,35 +3,33 @@
 from pyspark.sql import DataFrame
 
 from viewmart.functions.expressions import literal, named
-from viewmart.models.effects import fit_effects
-from viewmart.models.holdout import split_views
-from viewmart.sources.scratch import materialize
+from viewmart.models.effects import title_effects, with_effects
+from viewmart.models.holdout import complete_views, split_by_date
+from viewmart.sources.scratch import materialize_measured
 from viewmart.star import Star
 
+# Stands in for the mean when nothing has been rated yet.
 _MIDDLE_RATING = 3.0
 
 
 def adjusted_title_ratings(star: Star, shrinkage: float = 10, sweeps: int = 10) -> DataFrame:
     """Each rated title's plain mean, and its rating corrected for who rated it and for how few did."""
-    cells, mean = _rating_cells(star.fact_view)
-    titles = cells.groupBy("title_id").agg(*named(rating_count="sum(weight)", mean_rating="sum(rating_sum) / sum(weight)"))
-    return titles.join(fit_effects(cells, shrinkage, sweeps).titles, "title_id").selectExpr(
-        "title_id", "rating_count", "mean_rating", f"{literal(mean)} + effect AS adjusted_rating"
+    rated = star.fact_view.where("rating IS NOT NULL").groupBy("user_id", "title_id")
+    plain_mean = "sum(rating_sum) / sum(weight)"
+    cells, seen = materialize_measured(rated.agg(*named(weight="count(*)", rating_sum="sum(rating)")), mean=plain_mean)
+    mean = literal(seen["mean"] or _MIDDLE_RATING)
+    effects = title_effects(
+        cells.selectExpr("user_id", "title_id", "weight", f"rating_sum - weight * {mean} AS residual"), shrinkage, sweeps
     )
+    titles = cells.groupBy("title_id").agg(*named(rating_count="sum(weight)", mean_rating=plain_mean))
+    return titles.join(effects, "title_id").selectExpr(*titles.columns, f"{mean} + effect AS adjusted_rating")
 
 
-def predict_ratings(star: Star, shrinkage: float = 3, sweeps: int = 2) -> DataFrame:
+def predict_ratings(star: Star, shrinkage: float = 3) -> DataFrame:
     """Each rated holdout view with the rating predicted from earlier ones."""
     columns = ("view_id", "user_id", "title_id", "rating")
-    split = split_views(star, *columns)
-    cells, mean = _rating_cells(split.past)
-    rated = fit_effects(cells, shrinkage, sweeps).attach(split.holdout.where("rating IS NOT NULL"))
-    return rated.selectExpr(*columns, f"least(greatest({literal(mean)} + effect, 1), 5) AS predicted_rating")
-
-
-def _rating_cells(views: DataFrame) -> tuple[DataFrame, float]:
-    """The ratings per user and title as residuals from their overall mean, and that mean."""
-    rated = views.where("rating IS NOT NULL").groupBy("user_id", "title_id")
-    cells = materialize(rated.agg(*named(weight="count(*)", rating_sum="sum(rating)")))
-    mean = cells.selectExpr(f"coalesce(sum(rating_sum) / sum(weight), {literal(_MIDDLE_RATING)})").first()[0]
-    return cells.selectExpr("*", f"rating_sum - weight * {literal(mean)} AS residual"), mean
+    split = split_by_date(complete_views(star, *columns))
+    past, holdout = (views.where("rating IS NOT NULL") for views in (split.past, split.holdout))
+    mean = literal(past.selectExpr("avg(rating)").first()[0] or _MIDDLE_RATING)
+    scored = with_effects(holdout, past.selectExpr("*", "1 AS weight", f"rating - {mean} AS residual"), shrinkage)
+    return scored.selectExpr(*columns, f"round(least(greatest({mean} + effect, 1), 5), 6) AS predicted_rating")

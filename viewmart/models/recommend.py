@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import literal, named
-from viewmart.models.holdout import split_views
+from viewmart.models.holdout import complete_views, split_by_date
 from viewmart.operators.ordering import running_totals, top_per_group
 from viewmart.operators.ranges import explode_range
 from viewmart.operators.skew import lookup
@@ -17,12 +17,13 @@ _SHELVES = "explode(array(concat('genre:', genre), 'all')) AS shelf"
 
 def recommend_titles(star: Star, k: int = 10, prior_titles: float = 10) -> DataFrame:
     """The ``k`` best unwatched titles for every user with views before the holdout."""
-    past = split_views(star, "user_id", "title_id", "genre").past
-    return recommend_from(past, k, prior_titles)
+    pairs = complete_views(star, "user_id", "title_id", "genre").groupBy("user_id", "title_id", "genre")
+    split = split_by_date(pairs.agg(*named(full_date="min(full_date)", last_date="max(full_date)")), latest="last_date")
+    return recommend_from(split.past, k, prior_titles)
 
 
-def recommend_from(views: DataFrame, k: int = 10, prior_titles: float = 10) -> DataFrame:
-    """Exactly the ``k`` highest scoring titles that each user in ``views`` (user_id, title_id, genre) has not watched.
+def recommend_from(watched: DataFrame, k: int = 10, prior_titles: float = 10) -> DataFrame:
+    """Exactly each user's ``k`` best other titles, given one row per user_id and title_id watched, with its genre.
 
     A score is the title's share of its genre's viewers times the user's titles in that genre, plus its share of
     all viewers times ``prior_titles``, which stands in for the taste of a user with little history.
@@ -30,7 +31,6 @@ def recommend_from(views: DataFrame, k: int = 10, prior_titles: float = 10) -> D
     Within a shelf that order is the same for everyone, so a user who has seen n of its titles finds their
     best ``k`` among the first n + k. No other title is scored, and none of them could have won.
     """
-    watched = materialize(views.select("user_id", "title_id", "genre").distinct())
     reach = watched.groupBy("title_id", "genre").agg(*named(viewers="count(*)")).selectExpr("title_id", "viewers", _SHELVES)
     shelves = running_totals(reach, [F.desc("viewers"), "title_id"], {"place": "1"}, within=["shelf"])
     shelf_sizes = shelves.groupBy("shelf").agg(*named(shelf_titles="count(*)", shelf_viewers="sum(viewers)"))

@@ -1,6 +1,6 @@
 """Repeatable shuffling and weighted drawing with replacement.
 
-Randomness is a hash of the seed and a key, and weights are summed as integers or decimals, so neither
+Randomness is a hash of the seed and a key, and weights are summed as whole numbers, so neither
 partitioning nor a retried task changes an outcome.
 """
 
@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DecimalType, IntegralType
 
 from viewmart.functions.expressions import literal, named, uniform
 from viewmart.operators.combine import run_together
@@ -67,13 +67,19 @@ def weighted_sample(rows: DataFrame, key: str, weight: str, n: int, seed: int) -
 
 
 def _exact(rows: DataFrame, weight: str) -> str:
-    """The weight in a type whose sums do not depend on their order. Fractions must be below 10^10."""
-    return weight if isinstance(rows.schema[weight].dataType, IntegralType) else f"CAST({weight} AS DECIMAL(25, 15))"
+    """A positive weight as a whole number, whose sums do not depend on their order.
+
+    Fractional weights must be below 10^10 and keep 15 decimals.
+    """
+    data_type = rows.schema[weight].dataType
+    if isinstance(data_type, IntegralType) or isinstance(data_type, DecimalType) and data_type.scale == 0:
+        return weight
+    return f"CAST(CAST(floor({weight}) AS DECIMAL(10)) * {10**15} + floor({weight} % 1 * 1e15) AS DECIMAL(25))"
 
 
 def _intervals_by_cell(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Each row's interval, listed under every cell that it touches, and the number of cells."""
-    weighted = rows.withColumn("weight", F.expr(_exact(rows, "weight"))).where("weight > 0")
+    weighted = rows.where("weight > 0").withColumn("weight", F.expr(_exact(rows, "weight")))
     stacked = running_totals(weighted, [key], {"_through": "weight"})
     total, count = stacked.selectExpr("CAST(coalesce(max(_through), 1) AS DOUBLE)", "count(*)").first()
     cells = max(count, _CELLS_PER_PARTITION * shuffle_partitions(rows))

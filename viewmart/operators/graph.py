@@ -1,13 +1,12 @@
 """Graph algorithms over a node table (``id``) and an edge table (``src``, ``dst``)."""
 
-from itertools import batched, count
+from itertools import count
 
 from pyspark.sql import DataFrame
 
-from viewmart.functions.expressions import array_of, literal, named
-from viewmart.operators.combine import union_all
+from viewmart.functions.expressions import literal, named
 from viewmart.operators.skew import lookup, repeated_lookup
-from viewmart.sources.scratch import materialize
+from viewmart.sources.scratch import materialize, materialize_measured
 
 _STEPS_PER_WRITE = 5
 
@@ -15,38 +14,31 @@ _STEPS_PER_WRITE = 5
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each node's ``score`` after exactly ``iterations`` updates from a uniform start, following edge ``weight``.
 
-    A node without outgoing edges spreads its score over all nodes. So each update moves scores along the edges
-    and then tops every node up by the same amount, and the final scores are a weighted sum of the waves that
-    a top-up of 1 sends through the graph. The waves need no global sum between steps, which lets several
-    steps run as one job with one shuffle each.
+    The undamped share of every score, and the whole score of a node without outgoing edges, is spread over all
+    nodes. One extra node, the pool, carries that amount, so an update needs no global sum: it is one join and
+    one shuffle of partial sums, and several updates run as one job.
     """
-    waves = _waves(nodes, edges, iterations, damping)
-    mass = dict(waves.groupBy("step").sum("value").collect())
-    top_ups: list[float] = []
-    for _ in range(iterations + 1):
-        still_moving = sum(top_up * mass.get(age, 0.0) for age, top_up in enumerate(top_ups, 1))
-        top_ups.insert(0, (1 - still_moving) / mass.get(0, 1.0))
-    return waves.groupBy("id").agg(*named(score=f"sum({array_of(top_ups)}[step] * value)"))
+    outflow = edges.groupBy(*named(id="src")).agg(*named(outflow="sum(weight)"))
+    nodes, seen = materialize_measured(nodes.join(outflow, "id", "left"), size="count(*)", lowest="coalesce(min(id), 0)")
+    pool = f"{seen['lowest'] - 1}L"
 
+    links = lookup(edges, nodes.withColumnRenamed("id", "src"), "src", spread_by="dst")
+    links = links.selectExpr("src", "dst", f"{literal(damping)} * weight / outflow AS share")
+    links = links.unionByName(nodes.selectExpr(f"{pool} AS src", "id AS dst", f"1 / {seen['size'] or 1} AS share"))
+    # The pool must be full at the moment that the scores arrive, so it is fed by their senders.
+    spills = nodes.selectExpr("id AS dst", f"if(outflow IS NULL, 1, 1 - {literal(damping)}) AS spill")
+    spilled = lookup(links, spills, "dst", spread_by="src", probe=edges).groupBy("src")
+    links = links.unionByName(spilled.agg(*named(dst=pool, share="sum(share * spill)")))
 
-def _waves(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
-    """What each node holds after 0 to ``steps`` damped moves, when all start with 1."""
-    outflow = edges.groupBy("src").agg(*named(outflow="sum(weight)"))
-    shares = lookup(edges, outflow, "src", spread_by="dst")
-    shares = shares.selectExpr("src", "dst", f"{literal(damping)} * weight / outflow AS share")
-    wave = nodes.selectExpr("id", "1D AS value")
-    stored = [wave.selectExpr("*", "0 AS step")]
-    with repeated_lookup(shares, "src", spread_by="dst", probe=edges) as along_edges:
-        for stretch in batched(range(1, steps + 1), _STEPS_PER_WRITE):
-            pending = []
-            for step in stretch:
-                # The filter is the one that the next join would add; stating it lets Spark share the shuffle.
-                moved = along_edges(wave.withColumnRenamed("id", "src")).where("dst IS NOT NULL")
-                wave = moved.groupBy(*named(id="dst")).agg(*named(value="sum(share * value)"))
-                pending.append(wave.selectExpr("*", f"{step} AS step"))
-            stored.append(materialize(union_all(pending)))
-            wave = stored[-1].where(f"step = {stretch[-1]}").drop("step")
-    return union_all(stored)
+    scores = nodes.sparkSession.sql(f"SELECT {pool} AS src, 1D AS score")
+    senders = edges.select("src").union(nodes.selectExpr(pool))
+    with repeated_lookup(links, "src", spread_by="dst", probe=senders) as along_links:
+        # The first step empties the pool into the uniform start.
+        for steps_left in range(iterations, -1, -1):
+            scores = along_links(scores).groupBy(*named(src="dst")).agg(*named(score="sum(share * score)"))
+            if steps_left % _STEPS_PER_WRITE == 0 and (steps_left < iterations or iterations == 0):
+                scores = materialize(scores)
+    return scores.where(f"src != {pool}").toDF("id", "score")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -55,16 +47,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Uses randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into its neighbour
     with the lowest hash. The graph shrinks by a constant share per pass, so long chains take logarithmic time.
     """
-    edges = materialize(edges.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)"))
+    remaining = edges.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
     levels = []
     for seed in count():
-        if edges.isEmpty():
+        edges, seen = materialize_measured(remaining, size="count(*)")
+        if not seen["size"]:
             break
         nearest = edges.groupBy("src").agg(*named(dst=f"min_by(dst, xxhash64({seed}, dst))"))
         choice = f"if(xxhash64({seed}, dst) < xxhash64({seed}, src), dst, src)"
         levels.append(materialize(nearest.selectExpr("src AS id", f"{choice} AS root")))
         merged = _renamed(_renamed(edges, "src", levels[-1], "dst", edges), "dst", levels[-1], "src", edges)
-        edges = materialize(merged.where("src != dst").distinct())
+        remaining = merged.where("src != dst").distinct()
 
     roots = nodes.selectExpr("id", "id AS root")
     if levels:

@@ -21,7 +21,9 @@ from viewmart.sources.scratch import materialize
 # Ship the tile code with each task, so that executors need only numpy and Arrow.
 cloudpickle.register_pickle_by_value(overlap_tile)
 
-_TILE = ("left_block", "right_block", "shard")
+_TILE = ("turn", "left_block", "right_block", "shard")
+# Tiles are few and heavy, so they are dealt to partitions in turn, not by hash.
+_TURN = "CAST((right_block.number * (right_block.number + 1) div 2 + left_block.number + shard) % 2147483647 AS INT)"
 
 
 def most_overlapping(
@@ -51,7 +53,8 @@ def most_overlapping(
         lookup(left, right, "member", spread_by="left_block", probe=entries)
         .where("left_block <= right_block")
         .selectExpr("*", "pmod(xxhash64(member), right_block.shards) AS shard", "right_block.shards = 1 AS is_whole")
-        .repartition(shuffle_partitions(entries), *_TILE)
+        .selectExpr("*", f"{_TURN} AS turn")
+        .repartitionById(shuffle_partitions(entries), "turn")
     )
     count_tile = partial(overlap_tile.count_tile, k=k, min_shared=min_shared)
     counted = tiles.groupBy(*_TILE).applyInArrow(lambda tile: count_tile(tile), overlap_tile.SCHEMA)

@@ -8,7 +8,7 @@ import pyarrow as pa
 
 SCHEMA = "item bigint, other bigint, size_sum bigint, shared bigint"
 
-_STEPS_PER_CHUNK = 1 << 18
+_STEPS_PER_CHUNK = 1 << 15
 _MASKED_MEMBERS = 4
 
 
@@ -60,20 +60,22 @@ def _best_partners(near: _Side, far: _Side, k: int, min_shared: int) -> Iterator
     near_masks, far_masks = near.masks(heavy), far.masks(heavy)
     near_stand_ins = np.bitwise_count(near_masks) >= min_shared
     far_stand_ins = np.zeros(len(far.ids), bool)
-    far_stand_ins[_first_per_group(far_masks, (far.ids, far.sizes), k + 1)] = True
+    by_mask = np.argsort(far_masks, kind="stable")
+    far_stand_ins[by_mask[_highest_per_run(far_masks[by_mask], 1 / far.sizes[by_mask], k + 1)]] = True
     far_stand_ins &= np.bitwise_count(far_masks) >= min_shared
 
     for a, b, counted in _shared_counts(*near.replacing(heavy, near_stand_ins), *far.replacing(heavy, far_stand_ins)):
         shared = counted - (near_stand_ins[a] & far_stand_ins[b]) + np.bitwise_count(near_masks[a] & far_masks[b])
-        qualifies = (shared >= min_shared) & (near.ids[a] != far.ids[b])
-        a, b, shared = a[qualifies], b[qualifies], shared[qualifies]
-        best = _first_per_group(a, (b, -shared / (near.sizes[a] + far.sizes[b] - shared)), k)
+        enough = np.flatnonzero(shared >= min_shared)
+        a, b, shared = a[enough], b[enough], shared[enough]
+        similarity = shared / (near.sizes[a] + far.sizes[b] - shared)
+        best = _highest_per_run(a, np.where(near.ids[a] == far.ids[b], 0, similarity), k)
         yield a[best], b[best], shared[best]
 
 
 def _shared_counts(near_row, near_item, far_row, far_item) -> Iterator[tuple[np.ndarray, ...]]:
     """(near item, far item, common rows), a few near items at a time. Far entries must be ordered by row."""
-    width = far_item.max(initial=0) + 1
+    far_bits = int(far_item.max(initial=0)).bit_length()
     row_starts = np.searchsorted(far_row, np.arange(near_row.max(initial=0) + 2))
     order = np.argsort(near_item)
     item, row = near_item[order], near_row[order]
@@ -84,12 +86,17 @@ def _shared_counts(near_row, near_item, far_row, far_item) -> Iterator[tuple[np.
         fan = fan_out[start:end]
         offsets = row_starts[row[start:end]] - (steps_before[start:end] - steps_before[start])
         partners = far_item[np.repeat(offsets, fan) + np.arange(fan.sum())]
-        cells, counts = np.unique(np.repeat(item[start:end] * width, fan) + partners, return_counts=True)
-        yield *np.divmod(cells, width), counts
-
-
-def _first_per_group(group: np.ndarray, keys: tuple[np.ndarray, ...], k: int) -> np.ndarray:
-    """Indexes of each group's first ``k`` elements, ordered by ``keys`` with the last key first."""
-    order = np.lexsort((*keys, group))
-    ordered = group[order]
-    return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
+        cells, counts = np.unique(np.repeat(item[start:end] << far_bits, fan) | partners, return_counts=True)
+        yield cells >> far_bits, cells & ((1 << far_bits) - 1), counts
+
+
+def _highest_per_run(runs: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Indexes of the ``k`` highest positive scores in each run of equal ``runs``, ties to the first. Uses up ``scores``."""
+    starts = np.flatnonzero(np.diff(runs, prepend=-1))
+    lengths = np.diff(starts, append=len(runs))
+    picks = []
+    for _ in range(k):
+        leading = np.flatnonzero((scores > 0) & (scores == np.repeat(np.maximum.reduceat(scores, starts), lengths)))
+        picks.append(leading[np.diff(runs[leading], prepend=-1) != 0])
+        scores[picks[-1]] = 0
+    return np.concatenate(picks)

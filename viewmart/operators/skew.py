@@ -136,7 +136,9 @@ def with_group_minimum(
     Hot groups are cut into pieces, and their minimums, one row per hot key, arrive by broadcast.
     """
     hot = HotKeys.find(rows if probe is None else probe, keys)
-    in_piece = f"min({value}) OVER (PARTITION BY {', '.join(hot.shuffle_keys)}) AS {name}"
+    # Leading with a hash lets the window's sort tell groups apart by comparing a single number.
+    piece = ", ".join(hot.shuffle_keys)
+    in_piece = f"min({value}) OVER (PARTITION BY xxhash64({piece}), {piece}) AS {name}"
     result = hot.spread(rows, spread_by).selectExpr("*", in_piece)
     if not hot:
         return result

@@ -29,7 +29,9 @@ def with_shared_totals(star: Star) -> Star:
 def with_current_totals(store: StarStore) -> Star:
     """The stored star with its totals per id, which are kept beside it and advanced by the new batches only."""
     state = store.state()
-    totals = IncrementalTable(store.spark, f"{store.folder}/_totals", KEY_TOTALS, summed(*MEASURES), series=state.edition)
+    totals = IncrementalTable(
+        store.spark, f"{store.folder}/_totals", KEY_TOTALS, summed(*MEASURES), compact_every=1, series=state.edition
+    )
     if (merged_through := totals.version()) < state.batch:
         totals.merge(state.batch, key_totals(store.rows_added(FACT_VIEW, merged_through, state.batch)))
     return store.open().with_totals(totals.read())

@@ -15,7 +15,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Values of a bulk export that lie outside their column's domain."""
-    return checks.check_domains(read_export(spark, folder))
+    return checks.check_domains(read_export(spark, folder, [table for table in STAR_TABLES if table.domains]))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    file_system, location = locate(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
 def absent_columns(scan: DataFrame, columns: Iterable[str]) -> list[str]:
     """Those of ``columns`` that the first file of a Parquet scan lacks. Reads one footer and runs no job."""
     spark = scan.sparkSession
@@ -51,29 +58,30 @@ class Journal:
         self._folder = f"{folder}/_journal"
 
     def latest(self) -> dict | None:
-        file_system, newest = self._newest()
-        if newest is None:
+        if not (count := self._count()):
             return None
-        stream = file_system.open(newest)
-        try:
+        file_system, newest = locate(self._spark, self._path(count - 1))
+        with closing(file_system.open(newest)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def record(self, note: dict) -> None:
-        file_system, newest = self._newest()
-        number = 0 if newest is None else int(newest.getName().removesuffix(".json")) + 1
-        _, draft = locate(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
-        _, final = locate(self._spark, f"{self._folder}/{number:012d}.json")
-        stream = file_system.create(draft, False)
-        try:
+        file_system, draft = locate(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
+        _, final = locate(self._spark, self._path(self._count()))
+        with closing(file_system.create(draft, False)) as stream:
             stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
         if not file_system.rename(draft, final):
-            raise OSError(f"could not record note {number} in {self._folder}; is another job writing there?")
+            raise OSError(f"could not record {final}; is another job writing there?")
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"
+
+    def _count(self) -> int:
+        """Notes are numbered without gaps, so a search finds the end without listing a long history."""
+
+        def is_unused(number: int) -> bool:
+            return not exists(self._spark, self._path(number))
 
-    def _newest(self):
-        file_system, pattern = locate(self._spark, f"{self._folder}/*.json")
-        notes = file_system.globStatus(pattern)
-        return file_system, notes[len(notes) - 1].getPath() if notes else None
+        limit = 1
+        while not is_unused(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2, limit - 1, key=is_unused)

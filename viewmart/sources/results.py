@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from viewmart.sources import files
+
 # Options under which every value, such as padded or multi-line text and nulls, survives the round trip.
 FORMATS = {
     "parquet": {},
@@ -18,7 +20,13 @@ FORMATS = {
 
 
 def write_result(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Replace the result at ``path`` and return it as read back."""
-    options = FORMATS[file_format]
+    """Write the rows to the folder ``path`` and return them as read back.
+
+    An earlier result there is replaced, but a folder that holds anything else is left alone.
+    """
+    spark, options = rows.sparkSession, FORMATS[file_format]
+    result_files = files.count_matches(spark, f"{path}/{{part-*,_SUCCESS,_temporary,.*.crc}}")
+    if files.is_file(spark, path) or files.count_matches(spark, f"{path}/*") > result_files:
+        raise FileExistsError(f"{path} holds something other than an earlier result")
     rows.write.save(path, file_format, mode="overwrite", **options)
-    return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
+    return spark.read.load(path, file_format, rows.schema, **options)

@@ -6,8 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from viewmart.functions.expressions import named
 from viewmart.sources import files
 
 _RUN_NAME = f"viewmart-{uuid.uuid4().hex}"
@@ -52,6 +53,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """As ``materialize``, also returning aggregates over all rows that are taken while they are written."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *named(**aggregates))), observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the block. Lineage stays, so lost partitions are recomputed."""

@@ -1,8 +1,10 @@
 """Declared tables in a folder, each a Parquet file or directory named ``<table>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.model import EXPORTS, Table
+from viewmart.model import EXPORTS, STAR_TABLES, Table
 from viewmart.sources import files
 
 
@@ -28,9 +30,9 @@ def read_table(spark: SparkSession, folder: str, table: Table, where: str | None
     return _declared_columns(scan.where(where) if where else scan, table)
 
 
-def read_export(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
-    """The five unchecked tables of a bulk export, keyed by the star table each is meant for."""
-    return {table: read_table(spark, folder, export) for table, export in EXPORTS.items()}
+def read_export(spark: SparkSession, folder: str, tables: Iterable[Table] = STAR_TABLES) -> dict[Table, DataFrame]:
+    """The unchecked tables of a bulk export, keyed by the star table that each is meant for."""
+    return {table: read_table(spark, folder, EXPORTS[table]) for table in tables}
 
 
 def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

@@ -20,10 +20,10 @@ _ATTRIBUTES = {table: {name: name for name in table.columns if name != table.key
 _ATTRIBUTES[DIM_DATE]["month_start"] = "trunc(full_date, 'MM')"
 
 
-def key_totals(views: DataFrame) -> DataFrame:
+def key_totals(views: DataFrame, dimensions: Collection[Table] = DIMENSIONS) -> DataFrame:
     """The ``KEY_TOTALS`` of some views, from a single scan."""
-    keys = ", ".join(table.key for table in DIMENSIONS)
-    by_key = views.selectExpr(f"posexplode(array({keys})) AS (dimension, id)", *MEASURED_COLUMNS)
+    keys = ", ".join(f"{DIMENSIONS.index(table)}, {table.key}" for table in dimensions)
+    by_key = views.selectExpr(f"stack({len(dimensions)}, {keys}) AS (dimension, id)", *MEASURED_COLUMNS)
     return by_key.groupBy("dimension", "id").agg(*named(**MEASURES))
 
 

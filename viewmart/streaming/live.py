@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewmart.functions.dates import utc_hour
 from viewmart.model import Table
 from viewmart.sources.incremental import IncrementalTable
-from viewmart.sources.scratch import cached, scratch_scope
+from viewmart.sources.scratch import materialize, scratch_scope
 from viewmart.star import Star
 
 # State goes to disk instead of the heap, unless the session has chosen otherwise.
@@ -30,9 +30,7 @@ def start_stream(
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        with scratch_scope(batch.sparkSession), cached(batch):
-            # State is committed only for partitions that are read, so read them all even if ``handle`` does not.
-            batch.count()
+        with scratch_scope(batch.sparkSession):
             handle(batch, number)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -64,6 +62,7 @@ class LiveTable(ABC):
     stored: Table
     combine: Mapping[str, str]
     keep = "true"
+    stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, star: Star, lateness: str | None = None):
         self.star = star
@@ -73,12 +72,13 @@ class LiveTable(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         def merge(batch: DataFrame, number: int) -> None:
-            self.table.merge(number, self.changes(batch))
+            # Reading a batch is what commits the stream's state, so it must happen exactly once, even in a replay.
+            self.table.merge(number, self.changes(materialize(batch) if self.stateful else batch))
 
         return start_stream(self.updates(feed), merge, self._checkpoint, every)
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        """The stateful part of the job, from the feed to the rows that each micro-batch delivers."""
+        """The streaming part of the job, from the feed to the rows that each micro-batch delivers."""
         return feed
 
     def changes(self, batch: DataFrame) -> DataFrame:

@@ -96,6 +96,7 @@ class ContinueWatching(LiveTable):
         },
     )
     combine = {"report": "max(report)"}
+    stateful = False
 
     def updates(self, feed: DataFrame) -> DataFrame:
         usable = feed.where(f"user_id IS NOT NULL AND title_id IS NOT NULL AND {VALID_FRACTION}")

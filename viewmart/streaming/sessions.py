@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from viewmart.functions.dates import hour_start
-from viewmart.functions.expressions import named
+from viewmart.functions.expressions import literal, named
 from viewmart.functions.measures import summed
 from viewmart.model import WATCH_PROGRESS, Table
+from viewmart.sources.scratch import materialize
 from viewmart.streaming.live import LiveTable
 
 _GAP = "INTERVAL 60 MINUTES"
@@ -43,7 +44,7 @@ class ViewingSessions(LiveTable):
         fresh = batch.groupBy("user_id", "event_hour", "title_id").agg(
             *named(session_start="min(reported_at)", session_end="max(reported_at)", report_count="count(*)")
         )
-        nearby = self._stored_near(batch)
+        nearby = materialize(self._stored_near(batch))
         withdrawn = nearby.selectExpr(*_SESSION, "title_id", "-report_count AS report_count")
         return _stitched(fresh.drop("event_hour").unionByName(nearby)).unionByName(withdrawn)
 
@@ -54,7 +55,8 @@ class ViewingSessions(LiveTable):
     def _stored_near(self, batch: DataFrame) -> DataFrame:
         """The stored sessions that touch the stretch of time between a user's first and last new report."""
         reach = named(earliest=f"min(reported_at) - {_GAP}", latest=f"max(reported_at) + {_GAP}")
-        candidates = self.table.read().join(batch.groupBy("user_id").agg(*reach), "user_id")
+        recent = self.table.read().where(f"session_end >= {literal(batch.agg(*reach).first().earliest)}")
+        candidates = recent.join(batch.groupBy("user_id").agg(*reach), "user_id")
         return candidates.where("session_end >= earliest AND session_start <= latest").drop("earliest", "latest")
 
 

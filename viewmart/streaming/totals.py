@@ -6,6 +6,8 @@ from viewmart.functions.dates import DAY_KIND_LABEL, MONTH_LABEL
 from viewmart.functions.measures import COMPLETION_PCT, summed
 from viewmart.model import DIM_DATE, DIM_DEVICE, DIM_TITLE, FACT_VIEW, Table
 from viewmart.operators.combine import union_all
+from viewmart.sources.scratch import materialize
+from viewmart.star import key_totals
 from viewmart.streaming.live import LiveTable
 
 _SUMS = ("view_count", "total_minutes", "completed_views")
@@ -20,12 +22,13 @@ class DashboardTotals(LiveTable):
     feed = FACT_VIEW
     stored = Table("dashboard_totals", {"breakdown": "string", "label": "string", **dict.fromkeys(_SUMS, "bigint")})
     combine = summed(*_SUMS)
+    stateful = False
 
     def updates(self, feed: DataFrame) -> DataFrame:
         return feed.drop("view_id", "user_id")
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        star = self.star.with_views(batch)
+        star = self.star.with_totals(materialize(key_totals(batch, [DIM_TITLE, DIM_DEVICE, DIM_DATE])))
         breakdowns = {
             "total": (star.totals(DIM_DEVICE), "'all'"),
             "genre": (star.viewed(DIM_TITLE), "genre"),
