@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import named, one_of
-from viewmart.sources.scratch import cached
+from viewmart.sources.scratch import cached, materialize
 
 _SALT = "_salt"
 _SAMPLED_ROWS_PER_PARTITION = 500
@@ -31,6 +31,11 @@ def can_broadcast(table: DataFrame) -> bool:
     return _planned_bytes(table) <= _broadcast_limit(table)
 
 
+def _is_negligible(rows: DataFrame) -> bool:
+    """Whether the rows are so few that balancing them would cost more than it could save."""
+    return _planned_bytes(rows) <= min(_NEGLIGIBLE_BYTES, _broadcast_limit(rows))
+
+
 def _planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -58,7 +63,7 @@ class HotKeys:
         """
         if rows.isStreaming:
             return cls(columns, "true", _PIECES_IN_A_STREAM)
-        if _planned_bytes(rows) <= min(_NEGLIGIBLE_BYTES, _broadcast_limit(rows)):
+        if _is_negligible(rows):
             return cls(columns)
         partitions, total = shuffle_partitions(rows), max(rows.count(), 1)
         sampled = min(total, _SAMPLED_ROWS_PER_PARTITION * partitions)
@@ -119,7 +124,12 @@ def repeated_lookup(
 
     The rows are salted, shuffled and sorted once, so each iteration moves only the small side.
     """
-    hot = HotKeys.find(rows if probe is None else probe, [key])
+    probe = rows if probe is None else probe
+    if _is_negligible(probe):
+        stored = materialize(rows)
+        yield lambda table: stored.join(table, key)
+        return
+    hot = HotKeys.find(probe, [key])
     keys = hot.shuffle_keys
     placed = hot.spread(rows, spread_by).repartition(shuffle_partitions(rows), *keys).sortWithinPartitions(*keys)
     with cached(placed):

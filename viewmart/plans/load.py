@@ -12,7 +12,7 @@ from viewmart.model import DIMENSIONS, EXPORTS, FACT_VIEW, STAR_TABLES, Table
 from viewmart.operators.combine import count_rows, run_together, union_all
 from viewmart.quality.screening import FAILED, PASSED, screen_lines
 from viewmart.sources import files
-from viewmart.sources.scratch import cached, scratch_scope
+from viewmart.sources.scratch import materialize, scratch_scope
 from viewmart.sources.store import BOOKKEEPING_COLUMNS, Batch, StarStore
 from viewmart.sources.tables import empty_table
 
@@ -70,8 +70,7 @@ def load_table(store: StarStore, table: Table, delivery: DataFrame) -> LoadResul
     batch = store.begin_append()
     screened = screen_lines(delivery, table, store.open().table, ignore_key=True)
     with_new_ids = partial(assign_keys, highest=batch.state.highest_id(table), key=table.key, order_by=["line_id"])
-    with scratch_scope(store.spark):
-        result = _store_screened(batch, table, screened, with_new_ids)
+    result = _store_screened(batch, table, screened, with_new_ids)
     batch.commit()
     return result
 
@@ -95,9 +94,11 @@ def quarantined_lines(store: StarStore) -> DataFrame:
 def _store_screened(
     batch: Batch, table: Table, screened: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> LoadResult:
-    with cached(screened):
+    spark = screened.sparkSession
+    with scratch_scope(spark):
+        lines = materialize(screened)
         writes = [
-            lambda: batch.write(table, finish(screened.where(PASSED))),
-            lambda: batch.quarantine(EXPORTS[table], screened.where(FAILED)),
+            lambda: batch.write(table, finish(lines.where(PASSED))),
+            lambda: batch.quarantine(EXPORTS[table], lines.where(FAILED)),
         ]
-        return LoadResult(*run_together(screened.sparkSession, writes))
+        return LoadResult(*run_together(spark, writes))

@@ -1,23 +1,40 @@
-"""A Spark session with the settings the jobs work best with."""
+"""A Spark session with the settings that the jobs work best with."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# These can only be chosen before the session starts.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a call site for every column expression takes longer than a small query does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of ingest compiles more than the default 100 classes, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These apply unless the cluster or the caller has set them.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Covers the id and genre columns of a catalogue of several million titles.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets the equal stages of an iterative job share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Whatever the cluster or ``settings`` configure wins over ``DEFAULTS``.
-
-    No result depends on the defaults, so any other Spark 4.1 session works as well.
-    """
-    builder = SparkSession.builder.appName("viewmart").config(map={"spark.ui.enabled": "false", **(settings or {})})
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. No result depends on its settings, so any other Spark 4.1 session works as well."""
+    builder = SparkSession.builder.appName("viewmart").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    apply_defaults(spark, _DEFAULTS)
     return spark
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session does not have yet, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

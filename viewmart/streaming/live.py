@@ -1,21 +1,23 @@
 """What the streaming jobs share: starting a query, and a stored table that a stream keeps current."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.functions.dates import utc_hour
 from viewmart.model import Table
+from viewmart.session import apply_defaults
 from viewmart.sources.incremental import IncrementalTable
 from viewmart.sources.scratch import materialize, scratch_scope
 from viewmart.star import Star
 
 # State goes to disk instead of the heap, unless the session has chosen otherwise.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -34,21 +36,13 @@ def start_stream(
             handle(batch, number)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
-    with _default_settings(rows.sparkSession, _STATE_SETTINGS):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, for as long as it takes a starting query to copy them."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    # A query copies the session's settings when it starts, so they can be taken back straight away.
+    borrowed = apply_defaults(rows.sparkSession, _STATE_SETTINGS)
     try:
-        yield
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name in borrowed:
+            rows.sparkSession.conf.unset(name)
 
 
 class LiveTable(ABC):
