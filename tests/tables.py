@@ -115,6 +115,7 @@ _ACUTE, _TILDE = "\N{COMBINING ACUTE ACCENT}", "\N{COMBINING TILDE}"
 _TEXTS = ("Lia", "Lia", "", "Zed", "Ébano", 'O\'Hara "Jr" \\', "two\nlines", "🌟", "\N{FULLWIDTH TILDE}", "x" * 3000)
 _GENRES = ("Drama", "Drama", "drama", " Drama ", "Épico", f"E{_ACUTE}pico", "", "all", "it's ${a}")
 _COUNTRIES = ("Lúmia", " LÚMIA\t", f"Lu{_ACUTE}mia{_NO_BREAK}", "Lumia", "", "  ")
+_BAD_WORDS = (None, "", "y", "si m", f"na{_TILDE}o", "\N{LATIN SMALL LETTER LONG S}")
 _BAD_NUMBERS = (None, "", "+3", "-1", "4.0", "٣", "４", "1 2", "x", "9" * 30, "2147483648", f"3{_ZERO_WIDTH}", "1e1")
 
 
@@ -160,7 +161,7 @@ def _rough_star(dice: random.Random) -> dict[Table, list[tuple]]:
 
 def _rough_export(dice: random.Random, table: Table, rows: list[tuple]) -> list[tuple]:
     """The rows again as lines, with values blanked or bent, ids reused, and one id on a third of the lines."""
-    bent = {"int": (-1, 0, 2, 6), "string": ("Free", " serie", "", "11"), "date": (date(2025, 1, 5),), "bigint": (1002,)}
+    bent = {"int": [-1, 0, 2, 6], "string": ["Free", " serie", "", "11"], "date": [date(2025, 1, 5)], "bigint": [1002]}
     lines = [list(row) for row in (*rows, *dice.choices(rows, k=len(rows) // 4))]
     lines += [[rows[2][0], *row[1:]] for row in dice.choices(rows, k=len(rows) // 2)]
     for line in lines:
@@ -206,7 +207,7 @@ def _rough_forms(dice: random.Random, ids: dict[Table, list[int]]) -> list[tuple
         )
         view = (
             answer(("1", "45", "0" * 30 + "9", "2147483647"), ("0", *_BAD_NUMBERS)),
-            answer(("s", "SIM", "n", "Nao", "NÃO"), (None, "", "y", "si m", f"na{_TILDE}o", "\N{LATIN SMALL LETTER LONG S}")),
+            answer(("s", "SIM", "n", "Nao", "NÃO"), _BAD_WORDS),
             answer(("", " ", "1", "05"), ("0", "6", *_BAD_NUMBERS)),
         )
         forms.append((submission_id, _moment(dice), *account, title_id, device_id, *view))

@@ -33,8 +33,10 @@ EXACT = [
 
 def title_graph(folder: str) -> tuple[Counter, Counter]:
     """Views per title, and moves per ordered pair of different titles."""
-    in_order = "list(title_id ORDER BY full_date, view_id)"
-    paths = [path for (path,) in fetch(folder, f"SELECT {in_order} FROM fact_view JOIN dim_date USING (date_id) GROUP BY user_id")]
+    paths_sql = """
+        SELECT list(title_id ORDER BY full_date, view_id)
+        FROM fact_view JOIN dim_date USING (date_id) GROUP BY user_id"""
+    paths = [path for (path,) in fetch(folder, paths_sql)]
     moves = Counter(move for path in paths for move in pairwise(path) if move[0] != move[1])
     return Counter(title for path in paths for title in path), moves
 
@@ -75,9 +77,10 @@ def test_reach_is_close_to_the_exact_count(on_every_input):
 
 
 def test_overlap_is_close_for_every_pair_of_genres(on_every_input):
+    viewers_sql = "SELECT genre, list(user_id) FROM fact_view JOIN dim_title USING (title_id) GROUP BY 1 ORDER BY 1"
+
     def check(spark, folder):
-        listed = fetch(folder, "SELECT genre, list(user_id) FROM fact_view JOIN dim_title USING (title_id) GROUP BY 1 ORDER BY 1")
-        audiences = {genre: set(users) for genre, users in listed}
+        audiences = {genre: set(users) for genre, users in fetch(folder, viewers_sql)}
         estimates = sorted(rows_of(queries.approx_genre_overlap(spark, folder)))
         assert [row[:2] for row in estimates] == list(combinations(audiences, 2))
         for a, b, either, both in estimates:
@@ -96,7 +99,8 @@ def test_quantiles_have_nearly_the_right_rank(on_every_input):
     def check(spark, folder):
         lengths = dict(fetch(folder, lengths_sql))
         found = rows_of(queries.approx_minutes_quantiles(spark, folder))
-        assert sorted(row[:3] for row in found) == [(*pair, p) for pair in sorted(lengths) for p in (25, 50, 75, 90, 99)]
+        wanted = [(*pair, percentile) for pair in sorted(lengths) for percentile in (25, 50, 75, 90, 99)]
+        assert sorted(row[:3] for row in found) == wanted
         for content_type, device_type, percentile, n, minutes in found:
             ordered = lengths[content_type, device_type]
             assert n == len(ordered) and minutes in ordered

@@ -52,7 +52,9 @@ def test_an_hour_that_the_session_zone_skips_keeps_its_name(cluster_like):
     assert rows_of(cluster_like.sql(f"SELECT {hour_start(moment)}")) == [(datetime(2025, 3, 9, 2),)]
 
 
-@pytest.mark.parametrize("value", [None, -(2**63), 1e-7, Decimal("0.125"), date(2026, 1, 1), "it's \\ ${env:HOME}\n🌟"])
+@pytest.mark.parametrize(
+    "value", [None, -(2**63), 1e-7, Decimal("0.125"), date(2026, 1, 1), "it's \\ ${env:HOME}\n🌟"]
+)
 def test_literals_round_trip(spark, value):
     assert spark.range(1).selectExpr(literal(value)).first()[0] == value
 

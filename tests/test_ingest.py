@@ -41,7 +41,8 @@ def test_each_answer_is_judged_on_its_own(spark):
 
 
 def test_completion_is_judged_on_the_fraction_not_the_minutes(spark, hand_star):
-    reports = [(n, datetime(2026, 1, 1), None, 1, None, fraction) for n, fraction in enumerate((0.001, 0.9, 0.905, 1.01))]
+    fractions = (0.001, 0.9, 0.905, 1.01)
+    reports = [(n, datetime(2026, 1, 1), None, 1, None, fraction) for n, fraction in enumerate(fractions)]
     measures = progress.derive_watch_measures(frame(spark, WATCH_PROGRESS, reports), hand_star.dim_title)
     assert sorted(rows_of(measures)) == [(0, 1, 1, 0), (1, 1, 90, 0), (2, 1, 90, 1)]
 

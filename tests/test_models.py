@@ -41,7 +41,8 @@ def test_matches_sql(on_every_input, query, statement):
 def test_trend_fit_equals_least_squares(on_every_input):
     def check(spark, folder):
         days = fetch(folder, "SELECT date_id, 1, full_date - min(full_date) OVER (), is_weekend FROM dim_date")
-        counts = Counter(fetch(folder, "SELECT plan, date_id FROM fact_view JOIN dim_user USING (user_id) JOIN dim_date USING (date_id)"))
+        joined = "fact_view JOIN dim_user USING (user_id) JOIN dim_date USING (date_id)"
+        counts = Counter(fetch(folder, f"SELECT plan, date_id FROM {joined}"))
         expected = []
         for plan in {plan for plan, _ in counts}:
             views = np.array([counts[plan, day[0]] for day in days])
@@ -61,8 +62,8 @@ def test_trend_fit_is_null_without_a_unique_solution(spark, tmp_path):
 def test_predicted_ratings_beat_the_mean(on_every_input):
     def check(spark, folder):
         rows = rows_of(queries.predict_ratings(spark, folder))
-        held_out = fetch(folder, f"SELECT view_id, user_id, title_id, rating FROM {VIEWS} WHERE days_ago < 90 AND rating > 0")
-        assert sorted(row[:4] for row in rows) == sorted(held_out)
+        held_out = f"SELECT view_id, user_id, title_id, rating FROM {VIEWS} WHERE days_ago < 90 AND rating > 0"
+        assert sorted(row[:4] for row in rows) == sorted(fetch(folder, held_out))
         assert all(1 <= row[4] <= 5 for row in rows)
         if len(rows) >= 1000:
             [(mean,)] = fetch(folder, f"SELECT avg(rating) FROM {VIEWS} WHERE days_ago >= 90")
@@ -75,7 +76,8 @@ def test_predicted_ratings_beat_the_mean(on_every_input):
 def test_completion_chances_rank_well_and_are_calibrated(on_every_input):
     def check(spark, folder):
         rows = rows_of(queries.predict_completion(spark, folder))
-        assert sorted(row[:2] for row in rows) == fetch(folder, f"SELECT view_id, completed FROM {VIEWS} WHERE days_ago < 90 ORDER BY 1")
+        held_out = f"SELECT view_id, completed FROM {VIEWS} WHERE days_ago < 90"
+        assert sorted(row[:2] for row in rows) == sorted(fetch(folder, held_out))
         assert all(0 <= row[2] <= 1 for row in rows)
         if len(rows) >= 1000:
             assert area_under_curve(rows) > 0.7
@@ -100,8 +102,9 @@ def test_churn_risks_rank_well(on_every_input):
 
 def test_recommendations_equal_scoring_every_title_and_beat_popularity(on_every_input):
     def check(spark, folder):
-        watched, later = defaultdict(set), set(fetch(folder, f"SELECT user_id, title_id FROM {VIEWS} WHERE days_ago < 90"))
+        later = set(fetch(folder, f"SELECT user_id, title_id FROM {VIEWS} WHERE days_ago < 90"))
         past = fetch(folder, f"SELECT DISTINCT user_id, title_id, genre FROM {VIEWS} WHERE days_ago >= 90")
+        watched = defaultdict(set)
         for user, title, _ in past:
             watched[user].add(title)
         genre_of = {title: genre for _, title, genre in past}
@@ -148,16 +151,18 @@ def test_the_forecast_beats_a_flat_one(on_every_input):
     ],
     ids=["ratings", "completion", "churn", "forecast"],
 )
-def test_predictions_depend_on_neither_the_holdout_nor_the_layout(spark, cluster_like, tiny_folder, predict, days, changes):
+def test_predictions_ignore_the_holdout_and_the_layout(spark, cluster_like, tiny_folder, predict, days, changes):
     held_out = [key for (key,) in fetch(tiny_folder, f"SELECT DISTINCT date_id FROM {VIEWS} WHERE days_ago < {days}")]
     [(user, last_day)] = fetch(tiny_folder, f"SELECT min(user_id), min(date_id) FROM {VIEWS} WHERE days_ago = 0")
     star = open_star(cluster_like, tiny_folder)
+    in_holdout = F.col("date_id").isin(held_out)
     rewritten = {
-        name: F.when(F.col("date_id").isin(held_out), F.expr(value.format(user=user, last_day=last_day))).otherwise(F.col(name))
+        name: F.when(in_holdout, F.expr(value.format(user=user, last_day=last_day))).otherwise(F.col(name))
         for name, value in changes.items()
     }
+    tampered = star.with_views(star.fact_view.withColumns(rewritten).repartition(3))
     original = {row[0]: row[-1] for row in rows_of(predict(open_star(spark, tiny_folder)))}
-    changed = {row[0]: row[-1] for row in rows_of(predict(star.with_views(star.fact_view.withColumns(rewritten).repartition(3))))}
+    changed = {row[0]: row[-1] for row in rows_of(predict(tampered))}
     assert original and changed == pytest.approx(original, abs=1e-9)
 
 

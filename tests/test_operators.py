@@ -25,7 +25,8 @@ COLUMNS = "id bigint, key bigint, value bigint"
 def skewed() -> list[tuple]:
     """Key 7 holds over half of the rows, and null a fifth."""
     dice = random.Random(1)
-    rows = [(3 * n, dice.choice([*[7] * 11, *[None] * 4, *dice.choices(range(60), k=5)]), dice.randrange(50)) for n in range(2000)]
+    keys = dice.choices([7, None, *range(60)], weights=[132, 48, *[1] * 60], k=2000)
+    rows = [(3 * n, key, dice.randrange(50)) for n, key in enumerate(keys)]
     return dice.sample(rows, len(rows))
 
 
@@ -81,7 +82,8 @@ def test_previous_rows_of_hot_and_ordinary_keys(cluster_like, skewed):
 def test_ranges_of_any_length_are_exploded(spark):
     ranges = [(1, 5, 4), (2, 3, 3), (3, -2, 10_000)]
     result = explode_range(frame(spark, "id int, low bigint, high bigint", ranges), "low", "high", "n", row_key="id")
-    assert sorted(rows_of(result.select("id", "n"))) == [(key, n) for key, low, high in ranges for n in range(low, high + 1)]
+    expected = [(key, n) for key, low, high in ranges for n in range(low, high + 1)]
+    assert sorted(rows_of(result.select("id", "n"))) == expected
 
 
 def test_gaps_are_filled_with_zeros(spark):
@@ -93,11 +95,8 @@ def test_gaps_are_filled_with_zeros(spark):
 def test_page_rank_with_dead_ends_and_a_hub(cluster_like, iterations):
     dice = random.Random(2)
     edges = {(dice.choice([0, dice.randrange(15)]), dice.randrange(25)): dice.randint(1, 9) for _ in range(60)}
-    scores = page_rank(
-        cluster_like.range(30),
-        frame(cluster_like, "src bigint, dst bigint, weight bigint", [(*edge, weight) for edge, weight in edges.items()]),
-        iterations,
-    )
+    weighted = frame(cluster_like, "src bigint, dst bigint, weight bigint", [(*edge, edges[edge]) for edge in edges])
+    scores = page_rank(cluster_like.range(30), weighted, iterations)
     assert_same_rows(rows_of(scores), page_rank_scores(range(30), edges, iterations))
 
 

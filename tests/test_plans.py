@@ -95,8 +95,9 @@ def test_a_load_replaces_everything_and_puts_each_line_in_one_place(spark, store
     append.append_views(store, frame(spark, SUBMISSIONS, FORMS))
     load.load_star(store, read_export(spark, rough_folder))
     for entity, table in zip(STORED, STAR_TABLES):
-        loaded = f"WITH {SCREENED_EXPORT_CTES} SELECT * EXCLUDE (line_id, faults, failed) FROM loaded_{entity}"
-        refused = f"WITH {SCREENED_EXPORT_CTES} SELECT * EXCLUDE (faults, failed) FROM screened_{entity} WHERE failed <> []"
+        lines = f"WITH {SCREENED_EXPORT_CTES} FROM screened_{entity}"
+        loaded = f"{lines} SELECT * EXCLUDE (line_id, faults, failed) WHERE failed = []"
+        refused = f"{lines} SELECT * EXCLUDE (faults, failed) WHERE failed <> []"
         assert_matches_sql(store.open().table(table), loaded, rough_folder)
         assert_matches_sql(store.quarantined(EXPORTS[table]).drop("failed_rules"), refused, rough_folder)
     assert store.quarantined(SUBMISSIONS).isEmpty()
@@ -168,7 +169,8 @@ def test_the_example_script_gives_what_duckdb_gives(spark, rough_folder, tmp_pat
     text = queries.EXAMPLE_SCRIPT.read_text(encoding="utf-8")
     results = script.run_sql_script(open_star(spark.newSession(), rough_folder), text, str(tmp_path))
     expected = {name: fetch(rough_folder, statement) for name, statement in script.named_statements(text).items()}
-    assert {name: sorted(rows_of(rows)) for name, rows in results.items()} == {name: sorted(rows) for name, rows in expected.items()}
+    for name, rows in expected.items():
+        assert sorted(rows_of(results[name])) == sorted(rows)
     index = [(position, name, len(rows)) for position, (name, rows) in enumerate(expected.items(), 1)]
     assert rows_of(queries.run_sql_script(spark.newSession(), rough_folder)) == index
 
@@ -183,6 +185,7 @@ def test_semicolons_in_text_and_comments_end_no_statement():
 
 @pytest.mark.parametrize("statement", ["DROP VIEW dim_user", "SELECT nothing FROM dim_user", "SELECT 1 AS a, 2 AS a"])
 def test_a_script_with_a_bad_statement_writes_nothing(spark, hand_folder, tmp_path, statement):
+    star = open_star(spark.newSession(), hand_folder)
     with pytest.raises(script.ScriptError, match="query_02"):
-        script.run_sql_script(open_star(spark.newSession(), hand_folder), f"SELECT 1 AS one; {statement}", str(tmp_path))
+        script.run_sql_script(star, f"SELECT 1 AS one; {statement}", str(tmp_path))
     assert not any(tmp_path.iterdir())

@@ -86,7 +86,8 @@ def test_idle_users_are_not_in_the_average(hand_star):
 
 
 def test_weekends_and_headline_figures(hand_star):
-    assert sorted(rows_of(standard.weekend_split(hand_star))) == [("Dia de semana", 4, 55.0), ("Fim de semana", 3, 46.7)]
+    periods = sorted(rows_of(standard.weekend_split(hand_star)))
+    assert periods == [("Dia de semana", 4, 55.0), ("Fim de semana", 3, 46.7)]
     assert rows_of(dashboard.headline(dashboard.dashboard_entries(hand_star))) == [(7, 6, 28.6, "Alfa", 3)]
 
 
@@ -98,4 +99,4 @@ def test_one_genre_lists_accented_titles_last(hand_star):
 def test_reading_the_star_makes_it_available_to_sql(spark, hand_folder):
     session = spark.newSession()
     queries.read_star(session, hand_folder)
-    assert session.sql("SELECT count(*) FROM fact_view JOIN dim_user USING (user_id) WHERE plan = 'free'").first()[0] == 2
+    assert session.sql("SELECT * FROM fact_view JOIN dim_user USING (user_id) WHERE plan = 'free'").count() == 2

@@ -34,7 +34,8 @@ def test_matches_sql(on_every_input, query, statement):
 
 def test_a_shuffle_is_a_permutation_unrelated_to_ids_and_other_seeds(spark, small_folder):
     ids, places, shares = zip(*sorted(rows_of(queries.seeded_shuffle(spark, small_folder))))
-    other = [place for _, place, _ in sorted(rows_of(weights.title_weights(open_star(spark, small_folder).dim_title, 43)))]
+    reseeded = weights.title_weights(open_star(spark, small_folder).dim_title, seed=43)
+    other = [place for _, place, _ in sorted(rows_of(reseeded))]
     assert sorted(places) == list(range(1, len(ids) + 1))
     assert list(shares) == [1 / place for place in places]
     for unrelated in (range(len(ids)), other):
@@ -87,13 +88,18 @@ def test_sampled_combinations_follow_each_dimension_independently(on_every_input
 
 
 def test_an_empty_dimension_gives_no_combinations(hand_star):
-    tables = {table.name: hand_star.table(table) for table in STAR_TABLES} | {"dim_device": hand_star.dim_device.limit(0)}
+    tables = {table.name: hand_star.table(table) for table in STAR_TABLES}
+    tables["dim_device"] = hand_star.dim_device.limit(0)
     assert weights.sample_view_keys(Star.of(**tables), 10).isEmpty()
 
 
 @pytest.mark.parametrize(
     "draw",
-    [weights.sample_views, lambda star: weights.sample_view_keys(star, 500), lambda star: weights.title_weights(star.dim_title)],
+    [
+        weights.sample_views,
+        lambda star: weights.sample_view_keys(star, 500),
+        lambda star: weights.title_weights(star.dim_title),
+    ],
     ids=["views", "combinations", "shuffle"],
 )
 def test_draws_do_not_depend_on_the_layout(spark, cluster_like, tiny_folder, draw):

@@ -61,7 +61,9 @@ def test_a_half_replaced_or_plain_folder_is_refused(spark, hand_folder):
 
 def test_an_incremental_table_ignores_replays_and_reuses_its_folders(spark, tmp_path):
     def opened(series: str = "") -> IncrementalTable:
-        return IncrementalTable(spark, str(tmp_path), COUNTERS, summed("hits"), "hits != 0", compact_every=2, series=series)
+        return IncrementalTable(
+            spark, str(tmp_path), COUNTERS, summed("hits"), keep="hits != 0", compact_every=2, series=series
+        )
 
     assert rows_of(opened().read()) == []
     for version in range(7):

@@ -68,11 +68,11 @@ def test_shuffled_deliveries_and_stops_change_nothing(spark, rough_folder, tmp_p
 
 def test_ingest_survives_stops_and_a_lost_checkpoint(spark, rough_folder, tmp_path, monkeypatch):
     rows, store = rough_rows()[SUBMISSIONS], scratch_copy(spark, rough_folder)
-    stored_folder = store.folder.removeprefix("file:")
+    original, stored_folder = open_star(spark, rough_folder), store.folder.removeprefix("file:")
 
     def start(checkpoint: str = "checkpoint"):
         feed = read_feed(spark, str(tmp_path), SUBMISSIONS)
-        return forms.ingest_stream(feed, store, str(tmp_path / checkpoint), str(tmp_path), open_star(spark, rough_folder))
+        return forms.ingest_stream(feed, store, str(tmp_path / checkpoint), str(tmp_path), known=original)
 
     deliver(tmp_path, SUBMISSIONS, rows[0::2])
     fail_at_commit(monkeypatch, start, after=True)
@@ -81,7 +81,8 @@ def test_ingest_survives_stops_and_a_lost_checkpoint(spark, rough_folder, tmp_pa
     for checkpoint in ("checkpoint", "new checkpoint"):
         start(checkpoint).awaitTermination()
 
-    assert dict(rows_of(table_row_counts(store.open()))) == {name: after for name, _, after in fetch(rough_folder, RESUME_APPEND_SQL)}
+    sizes = {name: after for name, _, after in fetch(rough_folder, RESUME_APPEND_SQL)}
+    assert dict(rows_of(table_row_counts(store.open()))) == sizes
     assert store.quarantined(SUBMISSIONS).groupBy("submission_id").count().where("count > 1").isEmpty()
     assert sorted(fetch(stored_folder, AUDIT_STAR_SQL)) == sorted(fetch(rough_folder, AUDIT_STAR_SQL))
     assert_matches_sql(read_dashboard(spark, str(tmp_path)), DASHBOARD_SNAPSHOT_SQL, stored_folder)
@@ -103,7 +104,8 @@ def play(spark, tmp_path):
 
 def test_a_late_report_joins_two_sessions(spark, hand_star, tmp_path, play):
     live = sessions.ViewingSessions(spark, str(tmp_path / "job"), hand_star)
-    assert len(play(live, ("2026-01-01 10:00", 1, 0.5), ("2026-01-01 12:00", 1, 0.5), ("2026-01-01 13:00:01", 2, 0.5))) == 3
+    apart = play(live, ("2026-01-01 10:00", 1, 0.5), ("2026-01-01 12:00", 1, 0.5), ("2026-01-01 13:00:01", 2, 0.5))
+    assert len(apart) == 3
     joined, last = play(live, ("2026-01-01 11:00", None, 0.5))
     assert joined == (1, datetime(2026, 1, 1, 10), datetime(2026, 1, 1, 12), 3, 1)
     assert last[3:] == (1, 1)

@@ -14,31 +14,12 @@ from viewmart.star import Star
 
 ENGAGEMENT_PERCENTILES = (50, 90, 99)
 
+_VIEWERS = "count_if(view_count > 0)"
+
 
 def user_profiles(star: Star) -> DataFrame:
     """Every account's totals, first and last view, favourite genre and type of device, and rank by minutes."""
-    views = star.views("user_id", "title_id", "genre", "device_type", "full_date", "minutes_watched")
-    span = {"first_view": "min(first_view)", "last_view": "max(last_view)"}
-    # One scan feeds both favourites: a row has either a genre or a device type.
-    facets = (
-        views.groupingSets(
-            [["user_id", "genre", "title_id"], ["user_id", "device_type"]], "user_id", "genre", "title_id", "device_type"
-        )
-        .agg(*named(views="count(*)", minutes="sum(minutes_watched)", first_view="min(full_date)", last_view="max(full_date)"))
-        .groupBy("user_id", "genre", "device_type")
-        .agg(*named(titles="count(title_id)", **summed("views", "minutes"), **span))
-    )
-    viewers = facets.groupBy("user_id").agg(
-        *named(
-            view_count="sum(views) FILTER (WHERE genre IS NOT NULL)",
-            total_minutes="sum(minutes) FILTER (WHERE genre IS NOT NULL)",
-            title_count="sum(titles)",
-            **span,
-            top_genre="min_by(genre, (-views, genre)) FILTER (WHERE genre IS NOT NULL)",
-            top_device_type="min_by(device_type, (-views, device_type)) FILTER (WHERE device_type IS NOT NULL)",
-        )
-    )
-    profiles = materialize(star.dim_user.select("user_id").join(viewers, "user_id", "left"))
+    profiles = materialize(star.dim_user.select("user_id").join(_viewer_habits(star), "user_id", "left"))
 
     # Ranks come from the distinct totals, which are far fewer than the users.
     levels = profiles.where("view_count > 0").groupBy("total_minutes").agg(*named(users="count(*)"))
@@ -50,7 +31,7 @@ def user_profiles(star: Star) -> DataFrame:
 
 def plan_engagement(star: Star) -> DataFrame:
     """The mean and exact percentiles of minutes per account within each plan, idle accounts included."""
-    levels = _accounts(star).groupBy("plan", "total_minutes").agg(*named(users="count(*)", viewers="count_if(view_count > 0)"))
+    levels = _accounts(star).groupBy("plan", "total_minutes").agg(*named(users="count(*)", viewers=_VIEWERS))
     stacked = running_totals(levels, ["total_minutes"], {"users_through": "users"}, within=["plan"])
     sizes = stacked.groupBy("plan").agg(*named(accounts="sum(users)"))
     percentiles = {
@@ -81,7 +62,7 @@ def country_age_audience(star: Star) -> DataFrame:
     spellings = (
         _accounts(star)
         .groupBy("country", *named(age_decade="age - pmod(age, 10)"))
-        .agg(*named(accounts="count(*)", viewers="count_if(view_count > 0)", **summed("view_count", "total_minutes")))
+        .agg(*named(accounts="count(*)", viewers=_VIEWERS, **summed("view_count", "total_minutes")))
     )
     country = composed(f"lower({trimmed('country')})")
     merged = spellings.selectExpr(f"{country} AS country", "age_decade", *figures)
@@ -102,6 +83,31 @@ def underage_viewing(star: Star) -> DataFrame:
     )
 
 
+def _viewer_habits(star: Star) -> DataFrame:
+    """The profile columns of each user with views. One scan feeds both favourites."""
+    views = star.views("user_id", "title_id", "genre", "device_type", "full_date", "minutes_watched")
+    by_title, by_device = ["user_id", "genre", "title_id"], ["user_id", "device_type"]
+    details = views.groupingSets([by_title, by_device], *by_title, "device_type").agg(
+        *named(views="count(*)", minutes="sum(minutes_watched)"),
+        *named(first_view="min(full_date)", last_view="max(full_date)"),
+    )
+    # From here on a row has either a genre or a device type.
+    span = {"first_view": "min(first_view)", "last_view": "max(last_view)"}
+    facets = details.groupBy("user_id", "genre", "device_type").agg(
+        *named(titles="count(title_id)", **summed("views", "minutes"), **span)
+    )
+    return facets.groupBy("user_id").agg(
+        *named(
+            view_count="sum(views) FILTER (WHERE genre IS NOT NULL)",
+            total_minutes="sum(minutes) FILTER (WHERE genre IS NOT NULL)",
+            title_count="sum(titles)",
+            **span,
+            top_genre="min_by(genre, (-views, genre)) FILTER (WHERE genre IS NOT NULL)",
+            top_device_type="min_by(device_type, (-views, device_type)) FILTER (WHERE device_type IS NOT NULL)",
+        )
+    )
+
+
 def _accounts(star: Star) -> DataFrame:
     """Every account with its view_count and total_minutes, 0 without views."""
     measures = ["view_count", "total_minutes"]

@@ -41,27 +41,21 @@ def genre_overlap(star: Star) -> DataFrame:
     genres = number_rows(merged.selectExpr("*", "hll_sketch_estimate(sketch) AS viewers"), ["genre"])
     first, second = (genres.toDF(*(f"{name}_{side}" for name in genres.columns)) for side in "ab")
     pairs = explode_range(second.select("position_b"), "1L", "position_b - 1", "position_a", row_key="position_b")
-    return (
-        pairs.join(first, "position_a")
-        .join(second, "position_b")
-        .selectExpr(
-            "genre_a",
-            "genre_b",
-            "hll_sketch_estimate(hll_union(sketch_a, sketch_b)) AS either_viewers",
-            "least(greatest(viewers_a + viewers_b - either_viewers, 0), viewers_a, viewers_b, either_viewers) AS both_viewers",
-        )
+    shared = "greatest(viewers_a + viewers_b - either_viewers, 0)"
+    estimates = named(
+        either_viewers="hll_sketch_estimate(hll_union(sketch_a, sketch_b))",
+        both_viewers=f"least({shared}, viewers_a, viewers_b, either_viewers)",
     )
+    return pairs.join(first, "position_a").join(second, "position_b").select("genre_a", "genre_b", *estimates)
 
 
 def minutes_quantiles(star: Star, rank_error: float = 0.001) -> DataFrame:
     """Percentiles of view length per content type and type of device, each within ``rank_error`` of its rank."""
     fractions = array_of(percent / 100 for percent in PERCENTILES)
-    pairs = (
-        star.views("content_type", "device_type", "minutes_watched")
-        .groupBy("content_type", "device_type")
-        .agg(*named(view_count="count(*)", found=f"percentile_approx(minutes_watched, {fractions}, {round(1 / rank_error)})"))
-    )
-    return pairs.selectExpr("*", "posexplode(found) AS (place, minutes)").selectExpr(
+    quantiles = f"percentile_approx(minutes_watched, {fractions}, {round(1 / rank_error)})"
+    views = star.views("content_type", "device_type", "minutes_watched")
+    pairs = views.groupBy("content_type", "device_type").agg(*named(view_count="count(*)", quantiles=quantiles))
+    return pairs.selectExpr("*", "posexplode(quantiles) AS (place, minutes)").selectExpr(
         "content_type", "device_type", f"{array_of(PERCENTILES)}[place] AS percentile", "view_count", "minutes"
     )
 

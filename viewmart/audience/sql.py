@@ -3,6 +3,7 @@
 from viewmart.reports.sql import AVG_RATING, COMPLETION_PCT
 
 _MONTH = "date_trunc('month', full_date)::DATE"
+_EVERY_MONTH = "generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)"
 
 _ACCOUNTS = """
 SELECT dim_user.*, count(view_id) AS view_count, coalesce(sum(minutes_watched), 0)::BIGINT AS total_minutes
@@ -24,8 +25,7 @@ WITH views AS (
     FROM fact_view JOIN dim_title USING (title_id) JOIN dim_date USING (date_id)
 ),
 grid AS (
-    SELECT genre, unnest((SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH) FROM views))::DATE
-        AS month_start
+    SELECT genre, unnest((SELECT {_EVERY_MONTH} FROM views))::DATE AS month_start
     FROM (SELECT DISTINCT genre FROM views)
 ),
 months AS (
@@ -49,9 +49,7 @@ FROM days LEFT JOIN views ON viewed_on BETWEEN full_date - 29 AND full_date GROU
 
 VIEWER_LIFECYCLE_SQL = f"""
 WITH active AS (SELECT DISTINCT user_id, {_MONTH} AS month_start FROM fact_view JOIN dim_date USING (date_id)),
-months AS (
-    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start FROM active
-),
+months AS (SELECT unnest({_EVERY_MONTH})::DATE AS month_start FROM active),
 now AS (SELECT *, month_start = min(month_start) OVER (PARTITION BY user_id) AS is_new FROM active),
 carried AS (SELECT user_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, true AS was_active FROM active)
 SELECT month_start, count(is_new) AS active_users, count(*) FILTER (is_new) AS new_users,
@@ -156,9 +154,12 @@ GROUP BY title_id, title
 """
 
 TITLE_LONG_TAIL_SQL = """
-SELECT *, row_number() OVER w AS position, sum(view_count) OVER w / nullif(sum(view_count) OVER (), 0) AS cumulative_share
-FROM (SELECT title_id, count(view_id) AS view_count FROM dim_title LEFT JOIN fact_view USING (title_id) GROUP BY title_id)
-WINDOW w AS (ORDER BY view_count DESC, title_id)
+WITH titles AS (
+    SELECT title_id, count(view_id) AS view_count FROM dim_title LEFT JOIN fact_view USING (title_id) GROUP BY title_id
+)
+SELECT *, row_number() OVER w AS position,
+       sum(view_count) OVER w / nullif(sum(view_count) OVER (), 0) AS cumulative_share
+FROM titles WINDOW w AS (ORDER BY view_count DESC, title_id)
 """
 
 MONTHLY_GENRE_CHARTS_SQL = f"""

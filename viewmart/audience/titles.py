@@ -44,7 +44,8 @@ def title_long_tail(star: Star) -> DataFrame:
     """The whole catalogue ranked by views, with the share of all views held down to each position."""
     titles = star.dim_title.join(star.totals(DIM_TITLE), "title_id", "left")
     titles = titles.selectExpr("title_id", "coalesce(view_count, 0) AS view_count")
-    ranked = running_totals(titles, [F.desc("view_count"), "title_id"], {"position": "1", "views_through": "view_count"})
+    totals = {"position": "1", "views_through": "view_count"}
+    ranked = running_totals(titles, [F.desc("view_count"), "title_id"], totals)
     share = F.try_divide("views_through", ranked.selectExpr("sum(view_count)").scalar())
     return ranked.withColumn("cumulative_share", share).drop("views_through")
 
@@ -69,7 +70,9 @@ def monthly_genre_charts(star: Star, k: int = 5) -> DataFrame:
 def watch_depth(star: Star) -> DataFrame:
     """How many views get at least 10, 20 and up to 100 percent into a title, per content type and type of device."""
     lengths = star.summarize("content_type", "device_type", "duration_min", "minutes_watched").where("duration_min > 0")
-    reached = (f"({depth}, sum(if(100L * minutes_watched >= {depth}L * duration_min, view_count, 0)))" for depth in DEPTHS_PCT)
+    reached = (
+        f"({depth}, sum(if(100L * minutes_watched >= {depth}L * duration_min, view_count, 0)))" for depth in DEPTHS_PCT
+    )
     curves = lengths.groupBy("content_type", "device_type").agg(
         *named(all_views="sum(view_count)", curve=f"array({', '.join(reached)})")
     )

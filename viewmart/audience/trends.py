@@ -1,13 +1,15 @@
 """The audience over time.
 
-Views are first reduced to one row per user and day or month, so a window over a user is bounded by the
+Views are first reduced to each user's distinct days or months, so the work per user is bounded by the
 calendar however much that user watches.
 """
 
 from pyspark.sql import DataFrame
 
 from viewmart.functions.dates import months_apart
-from viewmart.functions.expressions import literal, named
+from viewmart.functions.expressions import named
+from viewmart.functions.measures import summed
+from viewmart.model import DIM_DATE
 from viewmart.operators.ranges import fill_gaps
 from viewmart.sources.scratch import materialize
 from viewmart.star import Star
@@ -21,10 +23,13 @@ def monthly_growth(star: Star) -> DataFrame:
     Every genre gets every month from the first to the last with any views.
     """
     viewed = materialize(star.summarize("genre", "month_start").select("genre", "month_start", "total_minutes"))
-    first, last = (f"CAST({literal(day)} AS DATE)" for day in viewed.selectExpr("min(month_start)", "max(month_start)").first())
-    span = f"transform(sequence(0, {months_apart(first, last)}), offset -> add_months({first}, offset))"
-    every_month = viewed.select("genre").distinct().selectExpr("genre", f"explode({span}) AS month_start", "0L AS total_minutes")
-    months = viewed.unionByName(every_month).groupBy("genre", "month_start").agg(*named(total_minutes="sum(total_minutes)"))
+    span = viewed.agg(*named(first_month="min(month_start)", last_month="max(month_start)")).selectExpr(
+        f"transform(sequence(0, {months_apart('first_month', 'last_month')}), n -> add_months(first_month, n))"
+    )
+    genres = viewed.select("genre").distinct().withColumn("months", span.scalar())
+    zeros = genres.selectExpr("genre", "explode(months) AS month_start", "0L AS total_minutes")
+    months = viewed.unionByName(zeros).groupBy("genre", "month_start").agg(*named(**summed("total_minutes")))
+
     in_order = "OVER (PARTITION BY genre ORDER BY month_start)"
     previous = f"lag(total_minutes) {in_order}"
     return months.selectExpr(
@@ -40,39 +45,32 @@ def daily_active_users(star: Star) -> DataFrame:
     A user counts on a day through their latest visit up to it. Visits are therefore tallied by date and by
     how long they stay the latest, and only those tallies are spread over the following days.
     """
-    longest = max(ACTIVITY_WINDOWS)
-    until_next = "datediff(lead(full_date) OVER (PARTITION BY user_id ORDER BY full_date), full_date)"
-    tallies = (
-        star.summarize("user_id", "full_date")
-        .selectExpr("full_date", "view_count", f"least({until_next}, {longest}) AS days_as_latest")
-        .groupBy("full_date", "days_as_latest")
-        .agg(*named(users="count(*)", views="sum(view_count)"))
-    )
-    active = {f"users_{days}d": f"sum(if(days_later < {days}, users, 0))" for days in ACTIVITY_WINDOWS}
-    days = (
-        tallies.selectExpr("*", "explode(sequence(0, days_as_latest - 1)) AS days_later")
-        .groupBy(*named(full_date="date_add(full_date, days_later)"))
-        .agg(*named(view_count="sum(if(days_later = 0, views, 0))", **active))
+    days_as_latest = f"least(datediff(next_visit, full_date), {max(ACTIVITY_WINDOWS)})"
+    tallies = _visits(star, "full_date").groupBy("full_date", *named(days_as_latest=days_as_latest)).count()
+    active = {f"users_{days}d": f"if(days_later < {days}, count, 0)" for days in ACTIVITY_WINDOWS}
+    users = tallies.selectExpr("*", "explode(sequence(0, days_as_latest - 1)) AS days_later").select(
+        *named(full_date="date_add(full_date, days_later)", view_count="0L", **active)
     )
+    views = star.viewed(DIM_DATE).select("full_date", "view_count")
+    days = users.unionByName(views, allowMissingColumns=True).groupBy("full_date")
+
+    every_day = fill_gaps(days.agg(*named(**summed("view_count", *active))), "full_date", "day")
     last_viewed = "max(if(view_count > 0, full_date, NULL)) OVER () AS last_viewed"
-    every_day = fill_gaps(days, "full_date", "day").selectExpr("*", last_viewed)
-    return every_day.where("full_date <= last_viewed").drop("last_viewed")
+    return every_day.selectExpr("*", last_viewed).where("full_date <= last_viewed").drop("last_viewed")
 
 
 def viewer_lifecycle(star: Star) -> DataFrame:
-    """Each month's viewers split into new, retained and returning ones, and those who lapsed since the month before."""
-    previous = "lag(month_start) OVER (PARTITION BY user_id ORDER BY month_start)"
-    visits = star.summarize("user_id", "month_start").selectExpr("month_start", f"add_months({previous}, 1) AS expected")
-    months = visits.groupBy("month_start").agg(
-        *named(
-            active_users="count(*)",
-            new_users="count_if(expected IS NULL)",
-            retained_users="count_if(expected = month_start)",
-            returning_users="count_if(expected < month_start)",
-        )
+    """Each month's new, retained and returning viewers, and those who lapsed since the month before."""
+    absence = months_apart("previous_visit", "month_start")
+    kinds = named(
+        active_users="count(*)",
+        new_users="count_if(previous_visit IS NULL)",
+        retained_users=f"count_if({absence} = 1)",
+        returning_users=f"count_if({absence} > 1)",
     )
-    lapsed = "lag(active_users, 1, 0) OVER (ORDER BY month_start) - retained_users AS lapsed_users"
-    return fill_gaps(months, "month_start", "month").selectExpr("*", lapsed)
+    months = fill_gaps(_visits(star, "month_start").groupBy("month_start").agg(*kinds), "month_start", "month")
+    active_before = "lag(active_users, 1, 0) OVER (ORDER BY month_start)"
+    return months.selectExpr("*", f"{active_before} - retained_users AS lapsed_users")
 
 
 def cohort_retention(star: Star) -> DataFrame:
@@ -93,10 +91,9 @@ def cohort_retention(star: Star) -> DataFrame:
 
 def viewing_streaks(star: Star) -> DataFrame:
     """Each viewer's active days, their number of runs of consecutive days, and the earliest longest run."""
-    # Within a run, the date and the count of visits rise together, so their difference names the run.
-    run = "unix_date(full_date) - row_number() OVER (PARTITION BY user_id ORDER BY full_date) AS run"
-    visits = star.summarize("user_id", "full_date").selectExpr("user_id", "full_date", run)
-    runs = visits.groupBy("user_id", "run").agg(*named(days="CAST(count(*) AS INT)", start="min(full_date)"))
+    # Within a run, the date and the number of the visit rise together, so their difference names the run.
+    visits = _visits(star, "full_date").groupBy("user_id", *named(run="unix_date(full_date) - visit"))
+    runs = visits.agg(*named(days="CAST(count(*) AS INT)", start="min(full_date)"))
     return runs.groupBy("user_id").agg(
         *named(
             active_days="CAST(sum(days) AS INT)",
@@ -105,3 +102,11 @@ def viewing_streaks(star: Star) -> DataFrame:
             longest_start="min_by(start, (-days, start))",
         )
     )
+
+
+def _visits(star: Star, period: str) -> DataFrame:
+    """One row per user and ``period`` with views: the number of the visit, and the previous and the next one."""
+    calendars = star.views("user_id", period).groupBy("user_id").agg(*named(dates=f"sort_array(collect_set({period}))"))
+    return calendars.selectExpr("*", f"posexplode(dates) AS (visit, {period})").select(
+        "user_id", period, "visit", *named(previous_visit="get(dates, visit - 1)", next_visit="get(dates, visit + 1)")
+    )

@@ -6,8 +6,10 @@ from itertools import product
 from viewmart.functions.expressions import literal, one_of
 
 # Every character with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+WHITE_SPACE = (
+    "\t\n\v\f\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -22,7 +24,7 @@ def whole_number(text: str) -> str:
 
 
 def in_any_case(text: str, words: Iterable[str]) -> str:
-    """Whether the text is one of a few short words in any mix of cases. Listing the spellings beats folding every row."""
+    """Whether the text is one of a few short words in any mix of cases, without folding the case of every row."""
     spellings = ("".join(letters) for word in words for letters in product(*zip(word.lower(), word.upper())))
     return one_of(text, spellings)
 

@@ -16,9 +16,9 @@ def derive_watch_measures(
 
     Completion is judged on the fraction itself, not on the rounded minutes.
     """
-    valid = progress.where(VALID_FRACTION).select("progress_id", "title_id", "watched_fraction")
+    valid = progress.where(VALID_FRACTION).dropDuplicates(["progress_id"])
     durations = dim_title.select("title_id", "duration_min")
-    reports = lookup(valid.dropDuplicates(["progress_id"]), durations, "title_id", spread_by="progress_id", probe=progress)
+    reports = lookup(valid, durations, "title_id", spread_by="progress_id", probe=progress)
     measures = named(
         minutes_watched="CAST(greatest(floor(duration_min * watched_fraction), 1) AS INT)",
         completed=f"if(watched_fraction > {literal(float(threshold))}, 1, 0)",

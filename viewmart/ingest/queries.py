@@ -33,10 +33,10 @@ def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_users(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts stored for the valid signups among the submissions, each with its form's id."""
-    store = scratch_copy(spark, folder, [DIM_USER])
+    store, submissions = scratch_copy(spark, folder, [DIM_USER]), read_table(spark, folder, SUBMISSIONS)
     signed_up = DIM_USER.plus(submission_id="bigint")
     batch = store.begin_append()
-    batch.write(signed_up, forms.register_users(read_table(spark, folder, SUBMISSIONS), batch.state.highest_id(DIM_USER)))
+    batch.write(signed_up, forms.register_users(submissions, batch.state.highest_id(DIM_USER)))
     batch.commit()
     return store.rows_added(signed_up, after_batch=0).select("submission_id", *DIM_USER.columns)
 

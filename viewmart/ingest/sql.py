@@ -68,7 +68,8 @@ FROM (SELECT submitted_at::DATE AS full_date FROM submissions EXCEPT SELECT full
 
 ASSIGN_KEYS_SQL = """
 SELECT line_id,
-    (SELECT coalesce(max(view_id), 0) FROM fact_view) + row_number() OVER (ORDER BY date_id NULLS LAST, line_id) AS view_id
+    (SELECT coalesce(max(view_id), 0) FROM fact_view)
+    + row_number() OVER (ORDER BY date_id NULLS LAST, line_id) AS view_id
 FROM raw_view
 """
 

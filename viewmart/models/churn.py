@@ -21,7 +21,9 @@ def predict_churn(star: Star, days: int = HOLDOUT_DAYS) -> DataFrame:
     split = split_by_date(complete_views(star, "user_id").groupBy("user_id", "full_date").count(), days)
     visits = split.past.selectExpr("user_id", "count", f"datediff({split.start}, full_date) AS days_before")
     snapshots, seen = materialize_measured(
-        _snapshots(visits, days), examples="count_if(periods_back = 1)", churned="count_if(periods_back = 1 AND label = 1)"
+        _snapshots(visits, days),
+        examples="count_if(periods_back = 1)",
+        churned="count_if(periods_back = 1 AND label = 1)",
     )
     if 0 < seen["churned"] < seen["examples"]:
         probability = _fit(snapshots.where("periods_back = 1"))

@@ -21,8 +21,8 @@ def predict_completion(star: Star, shrinkage: float = 3) -> DataFrame:
     The base is the past rate in the view's context: device type, content type and length of title. The user's
     and the title's effects on the log-odds come from one Newton step of a ridge-penalised logistic regression.
     """
-    views = complete_views(star, "view_id", "user_id", "title_id", "completed", "device_type", "content_type", "duration_min")
-    split = split_by_date(views.selectExpr("*", _LENGTH_BAND).drop("duration_min"))
+    columns = ("view_id", "user_id", "title_id", "completed", "device_type", "content_type", "duration_min")
+    split = split_by_date(complete_views(star, *columns).selectExpr("*", _LENGTH_BAND).drop("duration_min"))
 
     contexts, seen = materialize_measured(
         split.past.groupBy(*_CONTEXT).agg(*named(views="count(*)", finished="count_if(completed = 1)")),

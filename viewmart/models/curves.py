@@ -15,56 +15,55 @@ def forecast_daily_views(star: Star, horizon: int = 28, history: int = 364) -> D
     The forecast is a straight line through the views with the weekly rhythm divided out, times that rhythm.
     It works on one row per calendar day, which one task handles.
     """
-    views = star.dim_date.join(star.totals(DIM_DATE), "date_id", "left").groupBy("full_date")
+    calendar = star.dim_date.join(star.totals(DIM_DATE), "date_id", "left")
     viewed_on = "if(actual_views > 0, full_date, NULL)"
-    days = views.agg(*named(actual_views="coalesce(sum(view_count), 0)")).selectExpr(
-        "*", f"datediff(max({viewed_on}) OVER (), full_date) AS age", f"full_date >= min({viewed_on}) OVER () AS is_live"
+    in_history = f"full_date >= first_viewed AND age BETWEEN {horizon} AND {horizon + history - 1}"
+    weekday_mean = "avg(known) OVER (PARTITION BY weekday(full_date))"
+    line = "coalesce(regr_intercept(level, age) OVER () + age * regr_slope(level, age) OVER (), avg(level) OVER (), 0)"
+    return (
+        calendar.groupBy("full_date")
+        .agg(*named(actual_views="coalesce(sum(view_count), 0)"))
+        .selectExpr("*", f"min({viewed_on}) OVER () AS first_viewed", f"max({viewed_on}) OVER () AS last_viewed")
+        .selectExpr("*", "datediff(last_viewed, full_date) AS age", f"if({in_history}, actual_views, NULL) AS known")
+        .selectExpr("*", f"coalesce(try_divide({weekday_mean}, avg(known) OVER ()), 1) AS rhythm")
+        .selectExpr("*", "try_divide(known, rhythm) AS level")
+        .selectExpr("*", f"round(greatest({line} * rhythm, 0), 6) AS forecast_views")
+        .where(f"age BETWEEN 0 AND {horizon - 1}")
+        .select("full_date", "actual_views", "forecast_views")
     )
-    known = f"if(is_live AND age >= {horizon} AND age < {horizon + history}, actual_views, NULL) AS known"
-    rhythm = "coalesce(try_divide(avg(known) OVER (PARTITION BY weekday(full_date)), avg(known) OVER ()), 1) AS rhythm"
-    levels = days.selectExpr("*", known).selectExpr("*", rhythm).selectExpr("*", "try_divide(known, rhythm) AS level")
-    line = "regr_intercept(level, age) OVER () + age * regr_slope(level, age) OVER ()"
-    forecast = f"round(greatest(coalesce({line}, avg(level) OVER (), 0) * rhythm, 0), 6) AS forecast_views"
-    holdout = levels.selectExpr("*", forecast).where(f"age >= 0 AND age < {horizon}")
-    return holdout.select("full_date", "actual_views", "forecast_views")
 
 
 def audience_trend_fit(star: Star) -> DataFrame:
-    """Per plan, the least-squares fit of daily views to base_views + daily_growth * day + weekend_lift * weekend.
+    """Per plan, the least-squares fit of daily views y to base_views + daily_growth * t + weekend_lift * w.
 
-    Every calendar row is an observation. Days without views add nothing to a plan's sums, so they need no rows,
-    and the sums are kept exact so that a fit without a unique solution is recognised and comes out null.
+    Every calendar row is an observation, with t its days since the first and w its weekend flag. Days without
+    views add nothing to a plan's sums, so they need no rows. The sums are kept exact, so that a fit without a
+    unique solution is recognised and comes out null. ``s_ab`` is n times the centred sum of a * b.
     """
     first_day = literal(star.dim_date.selectExpr("min(full_date)").first()[0])
     days = star.dim_date.selectExpr(
-        "date_id", f"CAST(datediff(full_date, {first_day}) AS DECIMAL(8, 0)) AS t", "if(is_weekend = 1, 1, 0) AS w"
+        "date_id", f"CAST(datediff(full_date, {first_day}) AS DECIMAL(8)) AS t", "if(is_weekend = 1, 1, 0) AS w"
     )
-    n, t, w, tt, tw = (int(total or 0) for total in days.selectExpr("count(*)", "sum(t)", "sum(w)", "sum(t * t)", "sum(t * w)").first())
-    # Sums of products around the means, each times n.
-    s_tt, s_ww, s_tw = n * tt - t * t, n * w - w * w, n * tw - t * w
-    determinant = literal(float(s_tt * s_ww - s_tw * s_tw))
+    moments = days.selectExpr("count(*)", "sum(t)", "sum(w)", "sum(t * t)", "sum(t * w)").first()
+    n, sum_t, sum_w, sum_tt, sum_tw = (int(moment or 0) for moment in moments)
+    s_tt, s_ww, s_tw = n * sum_tt - sum_t**2, n * sum_w - sum_w**2, n * sum_tw - sum_t * sum_w
+    determinant = s_tt * s_ww - s_tw**2
 
-    daily = star.summarize("plan", "date_id").selectExpr("plan", "date_id", "CAST(view_count AS DECIMAL(14, 0)) AS y")
-    sums = daily.join(days, "date_id").groupBy("plan").agg(
-        *named(
-            views="CAST(sum(y) AS DOUBLE)",
-            s_ty=f"CAST({n} * sum(t * y) - {t} * sum(y) AS DOUBLE)",
-            s_wy=f"CAST({n} * sum(w * y) - {w} * sum(y) AS DOUBLE)",
-            s_yy=f"CAST({n} * sum(y * y) - sum(y) * sum(y) AS DOUBLE)",
-        )
-    )
-    slopes = sums.selectExpr(
-        "*",
-        f"try_divide({s_ww}D * s_ty - {s_tw}D * s_wy, {determinant}) AS daily_growth",
-        f"try_divide({s_tt}D * s_wy - {s_tw}D * s_ty, {determinant}) AS weekend_lift",
+    daily = star.summarize("plan", "date_id").selectExpr("plan", "date_id", "CAST(view_count AS DECIMAL(14)) AS y")
+    sums = named(
+        views="CAST(sum(y) AS DOUBLE)",
+        s_ty=f"CAST({n} * sum(t * y) - {sum_t} * sum(y) AS DOUBLE)",
+        s_wy=f"CAST({n} * sum(w * y) - {sum_w} * sum(y) AS DOUBLE)",
+        s_yy=f"CAST({n} * sum(y * y) - sum(y) * sum(y) AS DOUBLE)",
     )
-    return slopes.selectExpr(
-        "plan",
-        f"try_divide(views - {t} * daily_growth - {w} * weekend_lift, {n}) AS base_views",
-        "daily_growth",
-        "weekend_lift",
-        "try_divide(daily_growth * s_ty + weekend_lift * s_wy, s_yy) AS r_squared",
+    solution = named(
+        daily_growth=f"try_divide({s_ww}D * s_ty - {s_tw}D * s_wy, {determinant}D)",
+        weekend_lift=f"try_divide({s_tt}D * s_wy - {s_tw}D * s_ty, {determinant}D)",
+        base_views=f"try_divide(views - {sum_t} * daily_growth - {sum_w} * weekend_lift, {n})",
+        r_squared="try_divide(daily_growth * s_ty + weekend_lift * s_wy, s_yy)",
     )
+    fits = daily.join(days, "date_id").groupBy("plan").agg(*sums).select("plan", *solution)
+    return fits.select("plan", "base_views", "daily_growth", "weekend_lift", "r_squared")
 
 
 def popularity_curve_fit(star: Star) -> DataFrame:

@@ -28,7 +28,9 @@ def title_effects(observations: DataFrame, shrinkage: float, sweeps: int) -> Dat
     return titles
 
 
-def with_effects(views: DataFrame, observations: DataFrame, shrinkage: float, probe: DataFrame | None = None) -> DataFrame:
+def with_effects(
+    views: DataFrame, observations: DataFrame, shrinkage: float, probe: DataFrame | None = None
+) -> DataFrame:
     """Add ``effect`` to views: their title's plus their user's, where one without observations contributes 0.
 
     A single sweep is fitted, because further ones barely change predictions. ``probe`` stands in for the
@@ -45,4 +47,5 @@ def with_effects(views: DataFrame, observations: DataFrame, shrinkage: float, pr
 
 def _refit(rows: DataFrame, key: str, shrinkage: float, given: str = "effect") -> DataFrame:
     """The effects per ``key`` that best explain what the other side's ``given`` effect leaves over."""
-    return rows.groupBy(key).agg(*named(effect=f"sum(residual - weight * {given}) / (sum(weight) + {literal(shrinkage)})"))
+    effect = f"sum(residual - weight * {given}) / (sum(weight) + {literal(shrinkage)})"
+    return rows.groupBy(key).agg(*named(effect=effect))

@@ -18,9 +18,8 @@ def adjusted_title_ratings(star: Star, shrinkage: float = 10, sweeps: int = 10)
     plain_mean = "sum(rating_sum) / sum(weight)"
     cells, seen = materialize_measured(rated.agg(*named(weight="count(*)", rating_sum="sum(rating)")), mean=plain_mean)
     mean = literal(seen["mean"] or _MIDDLE_RATING)
-    effects = title_effects(
-        cells.selectExpr("user_id", "title_id", "weight", f"rating_sum - weight * {mean} AS residual"), shrinkage, sweeps
-    )
+    observations = cells.selectExpr("user_id", "title_id", "weight", f"rating_sum - weight * {mean} AS residual")
+    effects = title_effects(observations, shrinkage, sweeps)
     titles = cells.groupBy("title_id").agg(*named(rating_count="sum(weight)", mean_rating=plain_mean))
     return titles.join(effects, "title_id").selectExpr(*titles.columns, f"{mean} + effect AS adjusted_rating")
 

@@ -1,4 +1,12 @@
-"""Recommending unwatched titles from each viewer's taste in genres and each title's reach."""
+"""Recommending unwatched titles from each viewer's taste in genres and each title's reach.
+
+A title's score for a user is its share of its genre's viewers times the number of titles that the user has
+watched in that genre, plus its share of all viewers times a prior that stands in for a short history.
+
+Every title is on two shelves, its genre's and the whole catalogue's, ordered by viewers. Within a shelf the
+order is the same for everyone, so a user who has seen n of its titles finds their best k among the first
+n + k. No other title is scored, and none of them could have won.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +19,6 @@ from viewmart.operators.skew import lookup
 from viewmart.sources.scratch import materialize
 from viewmart.star import Star
 
-# Every title is on two shelves, its genre's and the whole catalogue's.
 _SHELVES = "explode(array(concat('genre:', genre), 'all')) AS shelf"
 
 
@@ -23,42 +30,41 @@ def recommend_titles(star: Star, k: int = 10, prior_titles: float = 10) -> DataF
 
 
 def recommend_from(watched: DataFrame, k: int = 10, prior_titles: float = 10) -> DataFrame:
-    """Exactly each user's ``k`` best other titles, given one row per user_id and title_id watched, with its genre.
+    """Each user's ``k`` best other titles, given one row per user_id and title_id watched, with its genre."""
+    reach = watched.groupBy("title_id", "genre").agg(*named(viewers="count(*)"))
+    shelved = reach.selectExpr("title_id", "viewers", _SHELVES)
+    shelves = running_totals(shelved, [F.desc("viewers"), "title_id"], {"place": "1"}, within=["shelf"])
 
-    A score is the title's share of its genre's viewers times the user's titles in that genre, plus its share of
-    all viewers times ``prior_titles``, which stands in for the taste of a user with little history.
+    # A title that is found on both its shelves has its full score on its genre's.
+    found = _candidates(_tastes(watched, shelves, prior_titles), shelves, k)
+    scored = found.groupBy("user_id", "title_id").agg(*named(score="max(score)"))
+    unwatched = scored.join(watched, ["user_id", "title_id"], "left_anti")
+    best = top_per_group(unwatched, ["user_id"], [F.desc("score"), "title_id"], k)
+    return best.select("user_id", "position", "title_id", "score")
 
-    Within a shelf that order is the same for everyone, so a user who has seen n of its titles finds their
-    best ``k`` among the first n + k. No other title is scored, and none of them could have won.
-    """
-    reach = watched.groupBy("title_id", "genre").agg(*named(viewers="count(*)")).selectExpr("title_id", "viewers", _SHELVES)
-    shelves = running_totals(reach, [F.desc("viewers"), "title_id"], {"place": "1"}, within=["shelf"])
-    shelf_sizes = shelves.groupBy("shelf").agg(*named(shelf_titles="count(*)", shelf_viewers="sum(viewers)"))
 
-    seen = watched.selectExpr("user_id", _SHELVES)
-    prior = literal(prior_titles / max(watched.count(), 1))
-    tastes = materialize(
-        lookup(seen.groupBy("user_id", "shelf").count(), shelf_sizes, "shelf", spread_by="user_id", probe=seen).selectExpr(
-            "user_id",
-            "shelf",
-            f"count + {k} AS place",
-            "least(place, shelf_titles) AS depth",
-            f"if(shelf = 'all', 0, count / shelf_viewers) + {prior} AS liking",
-        )
-    )
+def _tastes(watched: DataFrame, shelves: DataFrame, prior_titles: float) -> DataFrame:
+    """Per user and shelf: the titles ``seen``, the shelf's length, and the ``liking`` that scales viewers to scores."""
+    sizes = shelves.groupBy("shelf").agg(*named(shelf_titles="count(*)", shelf_viewers="sum(viewers)"))
+    on_shelves = watched.selectExpr("user_id", _SHELVES)
+    seen = on_shelves.groupBy("user_id", "shelf").agg(*named(seen="count(*)"))
+    liking = f"if(shelf = 'all', 0, seen / shelf_viewers) + {literal(prior_titles / max(watched.count(), 1))}"
+    tastes = lookup(seen, sizes, "shelf", spread_by="user_id", probe=on_shelves)
+    return materialize(tastes.select("user_id", "shelf", "seen", "shelf_titles", *named(liking=liking)))
 
-    # Any shelf with a title at place n + k offers k unwatched titles that score at least as much as that one.
-    last_needed = lookup(tastes, shelves.drop("title_id"), ["shelf", "place"], "left", spread_by="user_id")
-    bar = "max(coalesce(liking * viewers, 0)) OVER (PARTITION BY user_id) AS bar"
-    ranges = last_needed.selectExpr("user_id", "shelf", "depth", "liking", bar)
-    places = explode_range(ranges, "1L", "depth", "place", row_key="user_id")
-    wanted = tastes.selectExpr("shelf", f"explode(sequence(1L, {k})) AS place")
-    candidates = (
-        lookup(places, shelves, ["shelf", "place"], spread_by="user_id", probe=wanted)
-        .where("liking * viewers >= bar")
-        .groupBy("user_id", "title_id")
-        .agg(*named(score="max(liking * viewers)"))
-        .join(watched, ["user_id", "title_id"], "left_anti")
+
+def _candidates(tastes: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """The user_id, title_id and score of every title that may be among a user's best ``k``, watched or not."""
+    # A shelf with a title at place n + k offers k unwatched ones that score at least as much, which sets a bar.
+    deepest = tastes.selectExpr("*", f"seen + {k} AS place")
+    ranges = lookup(deepest, shelves.drop("title_id"), ["shelf", "place"], "left", spread_by="user_id").selectExpr(
+        "user_id",
+        "shelf",
+        "liking",
+        "least(place, shelf_titles) AS depth",
+        "max(coalesce(liking * viewers, 0)) OVER (PARTITION BY user_id) AS bar",
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "title_id"], k)
-    return best.select("user_id", "position", "title_id", "score")
+    places = explode_range(ranges, "1L", "depth", "place", row_key="user_id")
+    busiest_places = tastes.selectExpr("shelf", f"explode(sequence(1L, {k})) AS place")
+    titles = lookup(places, shelves, ["shelf", "place"], spread_by="user_id", probe=busiest_places)
+    return titles.selectExpr("*", "liking * viewers AS score").where("score >= bar")

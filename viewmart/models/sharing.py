@@ -41,15 +41,15 @@ def detect_shared_accounts(
 
 
 def _habits(star: Star) -> DataFrame:
-    """Per account: volume, spread over devices within a day, and the number of evenly watched genres its mix is worth."""
+    """Per account: its volume, its use of devices, and how many evenly watched genres its mix is worth."""
     views = star.views(
         "user_id", "title_id", "genre", "device_id", "full_date", "minutes_watched", "duration_min", known=[DIM_DEVICE]
     )
-    days = (
-        views.groupBy("user_id", "full_date")
-        .agg(*named(minutes="sum(least(minutes_watched, duration_min))", several="min(device_id) < max(device_id)"))
-        .groupBy("user_id")
-        .agg(*named(active_days="count(*)", peak_daily_minutes="max(minutes)", multi_device_share="count_if(several) / count(*)"))
+    each_day = views.groupBy("user_id", "full_date").agg(
+        *named(minutes="sum(least(minutes_watched, duration_min))", on_several="min(device_id) < max(device_id)")
+    )
+    days = each_day.groupBy("user_id").agg(
+        *named(active_days="count(*)", peak_daily_minutes="max(minutes)", multi_device_share="avg(int(on_several))")
     )
     entropy = "ln(sum(views)) - sum(views * ln(views)) / sum(views)"
     tastes = (

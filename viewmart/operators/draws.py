@@ -41,7 +41,8 @@ def sample_combinations(tables: Mapping[str, DataFrame], n: int, seed: int) -> D
     draws = spark.range(1, n + 1).toDF("draw_id")
     for key, (intervals, cells) in zip(tables, indexes):
         draws = (
-            draws.selectExpr("*", f"{uniform(seed, literal(key), 'draw_id')} AS _point", f"floor(_point * {cells}) AS _cell")
+            draws.selectExpr("*", f"{uniform(seed, literal(key), 'draw_id')} AS _point")
+            .selectExpr("*", f"floor(_point * {cells}) AS _cell")
             .join(intervals, "_cell")
             .where("_point >= _lower AND _point < _upper")
             .drop("_point", "_cell", "_lower", "_upper")
@@ -61,9 +62,9 @@ def weighted_sample(rows: DataFrame, key: str, weight: str, n: int, seed: int) -
     buckets = candidates.groupBy("_bucket").agg(*named(weight=f"sum({_exact(rows, weight)})"))
     picks = materialize(sample_combinations({"_bucket": buckets}, n, seed))
     clock = f"-log1p(-{uniform(seed, 'draw_id', key)}) / {weight}"
+    winner = f"min_by(struct({', '.join(rows.columns)}), ({clock}, {key}))"
     racing = lookup(candidates, picks, "_bucket", spread_by=key)
-    winners = racing.groupBy("draw_id").agg(*named(winner=f"min_by(struct({', '.join(rows.columns)}), ({clock}, {key}))"))
-    return winners.select("draw_id", "winner.*")
+    return racing.groupBy("draw_id").agg(*named(winner=winner)).select("draw_id", "winner.*")
 
 
 def _exact(rows: DataFrame, weight: str) -> str:

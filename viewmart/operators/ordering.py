@@ -53,8 +53,11 @@ def running_totals(
         )
     )
     ends = ranged.where("_row = 1 OR _last").select("_range", "_row", "_last", *within, *totals).collect()
-    carried = _carried_totals(ends, list(totals), within)
-    completed = {name: F.expr(f"{name} + if(_row = _row_in_group, {array_of(carried[name])}[_range], 0)") for name in totals}
+    in_first_group = "_row = _row_in_group"
+    completed = {
+        name: F.expr(f"{name} + if({in_first_group}, {array_of(amounts)}[_range], 0)")
+        for name, amounts in _carried_totals(ends, list(totals), within).items()
+    }
     return ranged.withColumns(completed).drop("_range", "_row", "_last", "_row_in_group")
 
 

@@ -91,7 +91,7 @@ def _shared_counts(near_row, near_item, far_row, far_item) -> Iterator[tuple[np.
 
 
 def _highest_per_run(runs: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Indexes of the ``k`` highest positive scores in each run of equal ``runs``, ties to the first. Uses up ``scores``."""
+    """Indexes of the ``k`` highest positive scores per run of equal values, ties to the first. Alters ``scores``."""
     starts = np.flatnonzero(np.diff(runs, prepend=-1))
     lengths = np.diff(starts, append=len(runs))
     picks = []

@@ -47,7 +47,8 @@ SELECT submission_id,
     (SELECT coalesce(max(view_id), 0) FROM fact_view) + row_number() OVER (ORDER BY submission_id) AS view_id,
     coalesce(
         user_id,
-        (SELECT coalesce(max(user_id), 0) FROM dim_user) + row_number() OVER (PARTITION BY is_signup ORDER BY submission_id)
+        (SELECT coalesce(max(user_id), 0) FROM dim_user)
+        + row_number() OVER (PARTITION BY is_signup ORDER BY submission_id)
     ) AS user_id,
     title_id, device_id, date_id, minutes_watched, completed, rating
 FROM accepted JOIN days USING (full_date)

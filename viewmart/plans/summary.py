@@ -36,9 +36,10 @@ class TitleMonthTotals:
         return self._spark.read.schema(TITLE_MONTH_TOTALS.ddl).parquet(self._path).select(*TITLE_MONTH_TOTALS.columns)
 
     def merge(self, star: Star) -> None:
-        """Add the star's views whose id is above all merged so far. Ids rise with arrival, so late views are among them.
+        """Add the star's views whose id is above all merged so far.
 
-        The star may hold one increment or the whole history: the id filter reaches the scan.
+        Ids rise with arrival, so late views are among them. The star may hold one increment or the whole
+        history, because the filter on the id reaches the scan.
         """
         if (merged_through := self._finish_staged_merge()) is not None:
             star = star.with_views(star.fact_view.where(f"view_id > {merged_through}"))
@@ -69,4 +70,5 @@ def increments(star: Star, count: int) -> list[Star]:
     """The star's views cut into ``count`` successive ranges of view id, to work off a backlog in steps."""
     lowest, highest = star.fact_view.selectExpr("coalesce(min(view_id), 0)", "coalesce(max(view_id), 0)").first()
     cuts = [lowest + (highest + 1 - lowest) * step // count for step in range(count + 1)]
-    return [star.with_views(star.fact_view.where(f"view_id BETWEEN {start} AND {end - 1}")) for start, end in pairwise(cuts)]
+    ranges = (f"view_id BETWEEN {start} AND {end - 1}" for start, end in pairwise(cuts))
+    return [star.with_views(star.fact_view.where(ids)) for ids in ranges]

@@ -44,7 +44,8 @@ def _nulls(tables: dict[str, str]) -> str:
 
 def _domains(tables: dict[str, str]) -> str:
     return "\nUNION ALL ".join(
-        _rule(tables[entity], column, f"count(*) FILTER ({broken})") for (entity, column), broken in OUT_OF_DOMAIN.items()
+        _rule(tables[entity], column, f"count(*) FILTER ({broken})")
+        for (entity, column), broken in OUT_OF_DOMAIN.items()
     )
 
 
@@ -56,7 +57,8 @@ def _surplus(tables: dict[str, str]) -> str:
 
 def _orphans(tables: dict[str, str]) -> str:
     return "\nUNION ALL ".join(
-        f"{_rule(tables['view'], f'{parent}_id', f'count(line.{parent}_id)')} ANTI JOIN {tables[parent]} USING ({parent}_id)"
+        _rule(tables["view"], f"{parent}_id", f"count(line.{parent}_id)")
+        + f" ANTI JOIN {tables[parent]} USING ({parent}_id)"
         for parent in PARENTS
     )
 
@@ -118,6 +120,7 @@ SELECT * FROM (
 """
 
 UNUSED_DIMENSION_ROWS_SQL = "\nUNION ALL ".join(
-    f"SELECT 'dim_{parent}' AS table_name, {parent}_id AS row_id FROM dim_{parent} ANTI JOIN fact_view USING ({parent}_id)"
+    f"SELECT 'dim_{parent}' AS table_name, {parent}_id AS row_id"
+    f" FROM dim_{parent} ANTI JOIN fact_view USING ({parent}_id)"
     for parent in PARENTS
 )

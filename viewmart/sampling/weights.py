@@ -71,5 +71,6 @@ def sample_view_keys(star: Star, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
         ],
     )
     days = calendar_weights(star.dim_date).drop("full_date")
-    drawn = draws.sample_combinations({"user_id": users, "title_id": titles, "device_id": devices, "date_id": days}, n, seed)
+    tables = {"user_id": users, "title_id": titles, "device_id": devices, "date_id": days}
+    drawn = draws.sample_combinations(tables, n, seed)
     return drawn.select("draw_id", "user_id", "title_id", "title_pos", "device_id", "date_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from viewmart.functions.expressions import named
 from viewmart.functions.measures import summed
 from viewmart.ingest.forms import judge_submissions
 from viewmart.model import SUBMISSIONS, Table
@@ -50,5 +51,5 @@ class RejectMonitor(LiveTable):
     def read(self) -> DataFrame:
         outcomes = self.table.read().selectExpr("*", "sum(forms) OVER (PARTITION BY full_date) AS all_forms")
         fields = outcomes.where("failed_rules != ''").selectExpr("*", "explode(split(failed_rules, ',')) AS field_name")
-        failures = fields.groupBy("full_date", "field_name", "all_forms").sum("forms").withColumnRenamed("sum(forms)", "failures")
+        failures = fields.groupBy("full_date", "field_name", "all_forms").agg(*named(failures="sum(forms)"))
         return failures.selectExpr("full_date", "field_name", "failures", "failures / all_forms AS failure_share")

@@ -24,7 +24,9 @@ class HourlyAudience(LiveTable):
 
     feed = WATCH_PROGRESS
     combine = _latest("report_count", "viewers", "completed_count")
-    stored = Table("hourly_audience", {"hour_start": "timestamp_ntz", "device_type": "string", **dict.fromkeys(combine, "bigint")})
+    stored = Table(
+        "hourly_audience", {"hour_start": "timestamp_ntz", "device_type": "string", **dict.fromkeys(combine, "bigint")}
+    )
 
     def updates(self, feed: DataFrame) -> DataFrame:
         devices = self.star.dim_device.select("device_id", "device_type")
@@ -65,7 +67,8 @@ class TrendingTitles(LiveTable):
     def updates(self, feed: DataFrame) -> DataFrame:
         reports = self.with_event_hour(feed, "reported_at").where("title_id IS NOT NULL")
         firsts = reports.select("progress_id", "event_hour", "title_id").dropDuplicates(["progress_id", "event_hour"])
-        return firsts.groupBy(F.window("event_hour", "7 days", "1 day"), "title_id").agg(*named(report_count="count(*)"))
+        week = F.window("event_hour", "7 days", "1 day")
+        return firsts.groupBy(week, "title_id").agg(*named(report_count="count(*)"))
 
     def changes(self, batch: DataFrame) -> DataFrame:
         last_day = "date_from_unix_date(CAST(unix_seconds(window.end) div 86400 AS INT) - 1) AS last_day"

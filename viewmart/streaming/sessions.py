@@ -69,11 +69,12 @@ def _stitched(pieces: DataFrame) -> DataFrame:
     pieces = pieces.selectExpr("*", f"{hour_start('session_start')} AS hour")
     by_hour = "PARTITION BY user_id ORDER BY hour"
     reached = f"max(session_end) OVER ({by_hour} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    whole_sitting = {name: f"{edge} OVER (PARTITION BY user_id, sitting)" for name, edge in _SPAN.items()}
     bounds = (
         pieces.groupBy("user_id", "hour")
         .agg(*named(**_SPAN))
         .selectExpr("*", f"session_start > {reached} + {_GAP} AS follows_gap")
         .selectExpr("*", f"count_if(follows_gap) OVER ({by_hour}) AS sitting")
-        .select("user_id", "hour", *named(**{name: f"{edge} OVER (PARTITION BY user_id, sitting)" for name, edge in _SPAN.items()}))
+        .select("user_id", "hour", *named(**whole_sitting))
     )
     return pieces.drop(*_SPAN).join(bounds, ["user_id", "hour"]).drop("hour")

@@ -50,7 +50,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id, title_id ORDER BY reported_at D
 
 VIEWING_SESSIONS_SQL = f"""
 WITH gaps AS (
-    SELECT *, reported_at > lag(reported_at) OVER (PARTITION BY user_id ORDER BY reported_at) + INTERVAL 60 MINUTE AS opens
+    SELECT *,
+        reported_at > lag(reported_at) OVER (PARTITION BY user_id ORDER BY reported_at) + INTERVAL 60 MINUTE AS opens
     FROM {_REPORTS} WHERE user_id IS NOT NULL
 ),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY reported_at) AS sitting FROM gaps)

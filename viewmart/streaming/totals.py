@@ -37,7 +37,8 @@ class DashboardTotals(LiveTable):
             "weekend": (star.viewed(DIM_DATE), DAY_KIND_LABEL),
         }
         return union_all(
-            rows.selectExpr(f"'{name}' AS breakdown", f"{label} AS label", *_SUMS) for name, (rows, label) in breakdowns.items()
+            rows.selectExpr(f"'{name}' AS breakdown", f"{label} AS label", *_SUMS)
+            for name, (rows, label) in breakdowns.items()
         )
 
     def read(self) -> DataFrame:
