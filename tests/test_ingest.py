@@ -26,7 +26,7 @@ def test_matches_sql(on_every_input, query, statement):
     on_every_input(against_sql(query, statement))
 
 
-def test_each_answer_is_judged_on_its_own(spark):
+def test_each_answer_is_checked_on_its_own(spark):
     # The garbled answers are made up for the test.
     submitted = [
         form(1, minutes_watched=" 045\t", completed="NÃO", rating=" ", age="not asked"),
@@ -40,7 +40,7 @@ def test_each_answer_is_judged_on_its_own(spark):
     ]
 
 
-def test_completion_is_judged_on_the_fraction_not_the_minutes(spark, hand_star):
+def test_completion_is_decided_by_the_fraction_not_the_minutes(spark, hand_star):
     fractions = (0.001, 0.9, 0.905, 1.01)
     reports = [(n, datetime(2026, 1, 1), None, 1, None, fraction) for n, fraction in enumerate(fractions)]
     measures = progress.derive_watch_measures(frame(spark, WATCH_PROGRESS, reports), hand_star.dim_title)

@@ -14,7 +14,7 @@ from viewmart.plans import append, load, publish, queries, script, sql, summary
 from viewmart.quality.sql import AUDIT_STAR_SQL, SCREENED_EXPORT_CTES, STORED
 from viewmart.reports import sql as reports_sql
 from viewmart.sources.files import Journal
-from viewmart.sources.store import Batch, scratch_copy
+from viewmart.sources.store import Batch, StoreError, scratch_copy
 from viewmart.sources.tables import read_export
 
 JOBS = [
@@ -104,6 +104,19 @@ def test_a_load_replaces_everything_and_puts_each_line_in_one_place(spark, store
     assert_sound(store)
 
 
+def test_a_compacted_star_has_the_same_rows_and_remembers_its_forms(spark, store, tmp_path):
+    forms, copy = frame(spark, SUBMISSIONS, FORMS), StarStore(spark, str(tmp_path))
+    append.append_views(store, forms)
+    load.compact_star(store, copy)
+    for table in STAR_TABLES:
+        assert sorted(rows_of(copy.open().table(table))) == sorted(rows_of(store.open().table(table)))
+    assert append.append_views(copy, forms) == append.AppendResult(0, 0, 9)
+
+    with pytest.raises(StoreError, match="onto itself"):
+        load.compact_star(copy, copy)
+    assert copy.open().fact_view.count() == 9
+
+
 def test_deliveries_fill_a_new_star_from_id_one(spark, tmp_path):
     store = StarStore(spark, str(tmp_path))
     load.create_star(store)
@@ -175,6 +188,15 @@ def test_the_example_script_gives_what_duckdb_gives(spark, rough_folder, tmp_pat
     assert rows_of(queries.run_sql_script(spark.newSession(), rough_folder)) == index
 
 
+def test_a_script_may_use_portuguese_names(spark, hand_folder, tmp_path):
+    text = """
+        SELECT pais, dia_semana, max(avaliacao) AS melhor
+        FROM fato_visualizacoes JOIN dim_usuarios ON usuario_id = dim_usuarios.id
+        JOIN dim_tempo ON tempo_id = dim_tempo.id WHERE ano = 2025 GROUP BY ALL"""
+    results = script.run_sql_script(open_star(spark.newSession(), hand_folder), text, str(tmp_path))
+    assert rows_of(results["query_01"]) == [("Lumia", "Quarta", 5)]
+
+
 def test_semicolons_in_text_and_comments_end_no_statement():
     text = "-- it's; first\nSELECT ';', \"a;\", `b;`, 'c\\';' /* ; */;\n-- name: second\nSELECT 2;; -- the end"
     assert script.named_statements(text) == {

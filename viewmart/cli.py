@@ -57,6 +57,13 @@ def adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table_row_counts(store.open())
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the star to a new folder with its small batches merged."""
+    target = StarStore(spark, args.output)
+    load.compact_star(StarStore(spark, args.star), target)
+    return table_row_counts(target.open())
+
+
 def load_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the star with the sound lines of a bulk export."""
     store, export = StarStore(spark, args.star), read_export(spark, args.input)
@@ -75,7 +82,7 @@ def append_forms(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append submitted forms. Forms that the star has handled before are skipped."""
     store, submissions = StarStore(spark, args.star), read_table(spark, args.input, SUBMISSIONS)
     for result in append.backfill(store, submissions) if args.by_month else [append.append_views(store, submissions)]:
-        print(f"accepted {result.accepted}, rejected {result.rejected}, {result.total_views} views stored")
+        print(result)
     if args.dashboard:
         publish.refresh_dashboard(store, args.dashboard)
 
@@ -146,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("create", create, "star")
     command("adopt", adopt, "input", "star")
+    command("compact", compact, "star", "output")
     command("load", load_export, "input", "star")
     command("insert", insert, "input", "star").add_argument("table", choices=_INSERTABLE)
     appending = command("append", append_forms, "input", "star")

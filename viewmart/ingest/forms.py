@@ -48,12 +48,17 @@ _ID_FAULTS = {
 }
 
 
+def once_each(forms: DataFrame) -> DataFrame:
+    """The forms without their repeated deliveries."""
+    return forms.dropDuplicates(["submission_id"])
+
+
 def clean_submissions(submissions: DataFrame) -> DataFrame:
     """One row per form with its answers typed. A failing answer is null and named in ``failed_rules``."""
     forms = _typed(submissions).selectExpr(
         "submission_id", "is_signup", *_TYPED, f"{names_where(_ANSWER_FAULTS)} AS failed_rules"
     )
-    return _once_each(forms)
+    return once_each(forms)
 
 
 def resolve_references(submissions: DataFrame, star: Star) -> DataFrame:
@@ -61,20 +66,18 @@ def resolve_references(submissions: DataFrame, star: Star) -> DataFrame:
 
     A null user is a signup and passes.
     """
-    forms = _with_references(_once_each(submissions.select("submission_id", *_IDS)), star, submissions)
+    forms = _with_references(once_each(submissions.select("submission_id", *_IDS)), star, submissions)
     return forms.selectExpr("submission_id", *_IDS, "duration_min", f"{names_where(_ID_FAULTS)} AS failed_rules")
 
 
-def judge_submissions(submissions: DataFrame, star: Star, skip: DataFrame | None = None) -> DataFrame:
-    """One row per form whose submission_id is not in ``skip``, checked in all eight fields.
+def check_forms(forms: DataFrame, star: Star, probe: DataFrame | None = None) -> DataFrame:
+    """Check all eight fields of forms that are already free of repeated deliveries.
 
-    It has the form's ``full_date``, its ids and typed answers, ``is_signup`` and ``failed_rules``.
-    A form that fails also keeps its ``original`` columns, as a struct.
+    Each row has the form's ``full_date``, its ids and typed answers, ``is_signup`` and ``failed_rules``.
+    A form that fails also keeps its ``original`` columns, as a struct. ``probe`` is as for ``lookup``.
     """
-    forms = _once_each(submissions).selectExpr("*", "struct(*) AS original")
-    if skip is not None:
-        forms = forms.join(skip, "submission_id", "left_anti")
-    checked = _with_references(_typed(forms, "original"), star, submissions)
+    typed = _typed(forms.selectExpr("*", "struct(*) AS original"), "original")
+    checked = _with_references(typed, star, forms if probe is None else probe)
     return checked.selectExpr(
         "submission_id",
         "full_date",
@@ -93,11 +96,7 @@ def register_users(submissions: DataFrame, highest_user_id: int) -> DataFrame:
     """
     signups = _typed(submissions.where("user_id IS NULL")).where("age IS NOT NULL AND plan IS NOT NULL")
     accounts = signups.withColumnRenamed("full_date", "signup_date").select("submission_id", *DIM_USER.columns)
-    return assign_keys(_once_each(accounts), highest_user_id, "user_id", ["submission_id"]).select(accounts.columns)
-
-
-def _once_each(forms: DataFrame) -> DataFrame:
-    return forms.dropDuplicates(["submission_id"])
+    return assign_keys(once_each(accounts), highest_user_id, "user_id", ["submission_id"]).select(accounts.columns)
 
 
 def _typed(submissions: DataFrame, *kept: str) -> DataFrame:
@@ -107,11 +106,11 @@ def _typed(submissions: DataFrame, *kept: str) -> DataFrame:
     return submissions.select(*unchanged, *answers).select(*unchanged, "full_date", "user_name", "country", *values)
 
 
-def _with_references(forms: DataFrame, star: Star, submissions: DataFrame) -> DataFrame:
+def _with_references(forms: DataFrame, star: Star, probe: DataFrame) -> DataFrame:
     for table in (
         star.dim_device.selectExpr("device_id", "true AS has_device"),
         star.dim_title.selectExpr("title_id", "duration_min", "true AS has_title"),
         star.dim_user.selectExpr("user_id", "true AS has_user"),
     ):
-        forms = lookup(forms, table, table.columns[0], "left", spread_by="submission_id", probe=submissions)
+        forms = lookup(forms, table, table.columns[0], "left", spread_by="submission_id", probe=probe)
     return forms

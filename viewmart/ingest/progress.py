@@ -14,7 +14,7 @@ def derive_watch_measures(
 ) -> DataFrame:
     """Minutes watched (at least 1) and the completion flag for each report of a known title with a valid fraction.
 
-    Completion is judged on the fraction itself, not on the rounded minutes.
+    Completion is decided by the fraction itself, not by the rounded minutes.
     """
     valid = progress.where(VALID_FRACTION).dropDuplicates(["progress_id"])
     durations = dim_title.select("title_id", "duration_min")

@@ -19,7 +19,7 @@ month(full_date)::INT AS month, year(full_date)::INT AS year, quarter(full_date)
 _TEXT_COLUMNS = ("user_name", "age", "country", "plan", "minutes_watched", "completed", "rating")
 
 # Defines forms (one typed row per submission, with lists of its bad answers and bad ids) and accepted.
-JUDGED_FORMS_CTES = f"""
+CHECKED_FORMS_CTES = f"""
 typed_in AS (SELECT DISTINCT * REPLACE ({", ".join(map(_trim, _TEXT_COLUMNS))}) FROM submissions),
 parsed AS (
     SELECT submission_id, submitted_at::DATE AS full_date, user_id, title_id, device_id, user_name, country,
@@ -74,7 +74,7 @@ FROM raw_view
 """
 
 REGISTER_USERS_SQL = f"""
-WITH {JUDGED_FORMS_CTES}
+WITH {CHECKED_FORMS_CTES}
 SELECT submission_id,
     (SELECT coalesce(max(user_id), 0) FROM dim_user) + row_number() OVER (ORDER BY submission_id) AS user_id,
     user_name, age, country, plan, full_date AS signup_date
@@ -82,14 +82,14 @@ FROM parsed WHERE is_signup AND age IS NOT NULL AND plan IS NOT NULL
 """
 
 CLEAN_SUBMISSIONS_SQL = f"""
-WITH {JUDGED_FORMS_CTES}
+WITH {CHECKED_FORMS_CTES}
 SELECT submission_id, is_signup, age, plan, minutes_watched, completed, rating,
        coalesce(array_to_string(bad_answers, ','), '') AS failed_rules
 FROM forms
 """
 
 RESOLVE_REFERENCES_SQL = f"""
-WITH {JUDGED_FORMS_CTES}
+WITH {CHECKED_FORMS_CTES}
 SELECT submission_id, user_id, title_id, device_id, duration_min,
        coalesce(array_to_string(bad_ids, ','), '') AS failed_rules
 FROM forms LEFT JOIN dim_title USING (title_id)

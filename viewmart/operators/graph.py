@@ -19,32 +19,34 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     one shuffle of partial sums, and several updates run as one job.
     """
     outflow = edges.groupBy(*named(id="src")).agg(*named(outflow="sum(weight)"))
-    nodes, seen = materialize_measured(nodes.join(outflow, "id", "left"), size="count(*)", lowest="min(id)")
+    spill = f"if(outflow IS NULL, 1, 1 - {literal(damping)}) AS spill"
+    nodes, seen = materialize_measured(
+        nodes.join(outflow, "id", "left").selectExpr("*", spill), size="count(*)", lowest="min(id)", spill="avg(spill)"
+    )
     if not seen["size"]:
         return nodes.selectExpr("id", "0D AS score")
-    pool = f"{seen['lowest'] - 1}L"
-    links = _links(nodes, edges, damping, pool, seen["size"])
+    pool, even_share = f"{seen['lowest'] - 1}L", literal(1 / seen["size"])
+    links = _links(nodes, edges, damping, pool, even_share)
     senders = edges.select("src").union(nodes.selectExpr(pool))
 
-    # The uniform start is what a full pool pays out.
-    scores = nodes.sparkSession.sql(f"SELECT {pool} AS src, 1D AS score")
+    scores = nodes.selectExpr("id AS src", f"{even_share} AS score")
+    scores = scores.union(nodes.sparkSession.sql(f"SELECT {pool}, {literal(seen['spill'])}"))
     with repeated_lookup(links, "src", spread_by="dst", probe=senders) as along_links:
-        for step in range(iterations + 1):
+        for step in range(1, iterations + 1):
             scores = along_links(scores).groupBy(*named(src="dst")).agg(*named(score="sum(share * score)"))
-            if step == iterations or step > 0 and step % _STEPS_PER_WRITE == 0:
+            if step == iterations or step % _STEPS_PER_WRITE == 0:
                 scores = materialize(scores)
     return scores.where(f"src != {pool}").toDF("id", "score")
 
 
-def _links(nodes: DataFrame, edges: DataFrame, damping: float, pool: str, size: int) -> DataFrame:
+def _links(nodes: DataFrame, edges: DataFrame, damping: float, pool: str, even_share: str) -> DataFrame:
     """The ``share`` of each sender's value that each receiver gets in one update, the pool being one of both."""
     followed = lookup(edges, nodes.withColumnRenamed("id", "src"), "src", spread_by="dst")
     followed = followed.selectExpr("src", "dst", f"{literal(damping)} * weight / outflow AS share")
-    to_nodes = followed.unionByName(nodes.selectExpr(f"{pool} AS src", "id AS dst", f"1 / {size} AS share"))
+    to_nodes = followed.unionByName(nodes.selectExpr(f"{pool} AS src", "id AS dst", f"{even_share} AS share"))
 
     # The pool must be full at the moment that the scores arrive, so it is fed by their senders.
-    spills = nodes.selectExpr("id AS dst", f"if(outflow IS NULL, 1, 1 - {literal(damping)}) AS spill")
-    spilled = lookup(to_nodes, spills, "dst", spread_by="src", probe=edges)
+    spilled = lookup(to_nodes, nodes.selectExpr("id AS dst", "spill"), "dst", spread_by="src", probe=edges)
     return to_nodes.unionByName(spilled.groupBy("src").agg(*named(dst=pool, share="sum(share * spill)")))
 
 

@@ -6,8 +6,8 @@ best partners within a tile are shuffled. The number of blocks grows with the wo
 """
 
 import math
-from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +21,6 @@ from viewmart.sources.scratch import materialize
 # Ship the tile code with each task, so that executors need only numpy and Arrow.
 cloudpickle.register_pickle_by_value(overlap_tile)
 
-_TILE = ("turn", "left_block", "right_block", "shard")
-# Tiles are few and heavy, so they are dealt to partitions in turn, not by hash.
-_TURN = "CAST((right_block.number * (right_block.number + 1) div 2 + left_block.number + shard) % 2147483647 AS INT)"
-
 
 def most_overlapping(
     memberships: DataFrame,
@@ -39,27 +35,17 @@ def most_overlapping(
     An item with more than ``members_per_shard`` members has its tiles cut into shards by member, and the
     shards' counts are added up afterwards, so no task holds a hit's whole audience.
     """
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        return overlap_tile.count_tile(tile, k, min_shared)
+
     entries = materialize(memberships.select("member", "item").distinct())
-    sizes = entries.groupBy("item").agg(*named(size="count(*)")).where(f"size >= {min_shared}")
-    shards = f"shiftleft(1, CAST(ceil(log2(ceil(size / {members_per_shard}))) AS INT))"
-    block = f"struct({shards} AS shards, pmod(xxhash64(item), {_block_count(entries, steps_per_tile)}) AS number)"
-    stripes = (
-        lookup(entries, sizes, "item", spread_by="member")
-        .groupBy("member", *named(block=block))
-        .agg(*named(items="collect_list(struct(item, size))"))
-    )
-    left, right = (stripes.toDF("member", f"{side}_block", f"{side}_items") for side in ("left", "right"))
-    tiles = (
-        lookup(left, right, "member", spread_by="left_block", probe=entries)
-        .where("left_block <= right_block")
-        .selectExpr("*", "pmod(xxhash64(member), right_block.shards) AS shard", "right_block.shards = 1 AS is_whole")
-        .selectExpr("*", f"{_TURN} AS turn")
-        .repartitionById(shuffle_partitions(entries), "turn")
-    )
-    count_tile = partial(overlap_tile.count_tile, k=k, min_shared=min_shared)
-    counted = tiles.groupBy(*_TILE).applyInArrow(lambda tile: count_tile(tile), overlap_tile.SCHEMA)
+    stripes = _stripes(entries, _block_count(entries, steps_per_tile), min_shared, members_per_shard)
     pairs = (
-        counted.groupBy("item", "other", "size_sum")
+        _tiles(stripes, entries)
+        .groupBy("turn", "shard")
+        .applyInArrow(count_tile, overlap_tile.SCHEMA)
+        .groupBy("item", "other", "size_sum")
         .agg(*named(shared="sum(shared)"))
         .where(f"shared >= {min_shared} AND item != other")
         .selectExpr("*", "shared / (size_sum - shared) AS similarity")
@@ -69,6 +55,41 @@ def most_overlapping(
 
 
 def _block_count(entries: DataFrame, steps_per_tile: int) -> int:
-    """Enough blocks for each tile to need about ``steps_per_tile`` counting steps and each partition to get tiles."""
-    steps = entries.groupBy("member").count().selectExpr("coalesce(sum(pow(count, 2)), 0)").first()[0]
+    """Enough blocks for tiles of about ``steps_per_tile`` counting steps, and for a tile in every partition.
+
+    The member with the most items is left out, because tiles handle such members without stepping.
+    """
+    members = entries.groupBy("member").agg(*named(steps="pow(count(*), 2)"))
+    steps = members.selectExpr("coalesce(sum(steps) - max(steps), 0)").first()[0]
     return math.ceil(math.sqrt(max(steps / steps_per_tile, 2 * shuffle_partitions(entries))))
+
+
+def _stripes(entries: DataFrame, blocks: int, min_shared: int, members_per_shard: int) -> DataFrame:
+    """Each member's ``items`` per block. Items that need equally many ``shards`` have blocks of their own."""
+    doublings = f"CAST(ceil(log2(ceil(size / {members_per_shard}))) AS INT)"
+    items = (
+        entries.groupBy("item")
+        .agg(*named(size="count(*)"))
+        .where(f"size >= {min_shared}")
+        .selectExpr("*", f"shiftleft(1, {doublings}) AS shards")
+        .selectExpr("*", f"{doublings} * {blocks} + pmod(xxhash64(item), {blocks}) AS block")
+    )
+    in_blocks = lookup(entries, materialize(items), "item", spread_by="member").groupBy("member", "block", "shards")
+    return in_blocks.agg(*named(items="collect_list(struct(item, size))"))
+
+
+def _tiles(stripes: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per member and tile in which the member has items on both sides.
+
+    Tiles are few and heavy, so they are dealt to the partitions in ``turn`` and not by hash.
+    """
+    left = stripes.selectExpr("member", "block AS left_block", "items AS left_items")
+    right = stripes.selectExpr("member", "block AS right_block", "items AS right_items", "shards")
+    sides = lookup(left, right, "member", spread_by="left_block", probe=entries).where("left_block <= right_block")
+    placement = named(
+        on_diagonal="left_block = right_block",
+        is_whole="shards = 1",
+        shard="pmod(xxhash64(member), shards)",
+        turn="CAST(right_block * (right_block + 1) div 2 + left_block + shard AS INT)",
+    )
+    return sides.select("left_items", "right_items", *placement).repartitionById(shuffle_partitions(entries), "turn")

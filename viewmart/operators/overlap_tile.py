@@ -39,10 +39,10 @@ class _Side:
 def count_tile(tile: pa.Table, k: int, min_shared: int) -> pa.Table:
     """Each item's ``k`` best partners in a whole tile, or all its partial counts in a shard of one."""
     left, right = _Side(tile["left_items"]), _Side(tile["right_items"])
-    on_diagonal = tile["left_block"][0] == tile["right_block"][0]
+    on_diagonal, is_whole = tile["on_diagonal"][0].as_py(), tile["is_whole"][0].as_py()
     found = [np.empty((4, 0), np.int64)]
     for near, far in [(left, right)] if on_diagonal else [(left, right), (right, left)]:
-        if tile["is_whole"][0].as_py():
+        if is_whole:
             chunks = _best_partners(near, far, k, min_shared)
         else:
             chunks = _shared_counts(near.row, near.item, far.row, far.item)

@@ -4,6 +4,7 @@ The star itself remembers every form that it has accepted or refused. Replaying
 batches and restarting after a stop therefore need no bookkeeping from the caller.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import literal, named
 from viewmart.ingest.calendar import missing_days
-from viewmart.ingest.forms import judge_submissions
+from viewmart.ingest.forms import check_forms, once_each
 from viewmart.model import DIM_DATE, DIM_USER, FACT_VIEW, SUBMISSIONS
 from viewmart.operators.combine import run_together, union_all
 from viewmart.operators.ordering import running_totals
@@ -21,6 +22,8 @@ from viewmart.sources.scratch import scratch_scope
 from viewmart.sources.store import SUBMITTED_VIEW, StarStore
 from viewmart.star import Star
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class AppendResult:
@@ -28,9 +31,12 @@ class AppendResult:
     rejected: int
     total_views: int
 
+    def __str__(self) -> str:
+        return f"accepted {self.accepted}, rejected {self.rejected}, {self.total_views} views stored"
+
 
 class PendingAppend:
-    """One batch of forms, judged and numbered but not yet stored.
+    """One batch of forms, checked and numbered but not yet stored.
 
     Nothing becomes visible before ``finish``, and the dimensions are written before the views, so even a
     tool that reads the raw files never finds a view without its user or day.
@@ -40,9 +46,9 @@ class PendingAppend:
         self._star = store.open()
         self._batch = store.begin_append()
         state = self._batch.state
-        judged = judge_submissions(submissions, known or self._star, skip=_already_seen(store, submissions))
+        checked = check_forms(_unseen(store, submissions), known or self._star, probe=submissions)
         counters = {"view_no": f"if({PASSED}, 1, 0)", "signup_no": f"if({PASSED} AND is_signup, 1, 0)"}
-        self._forms = running_totals(judged, ["submission_id"], counters).withColumns(
+        self._forms = running_totals(checked, ["submission_id"], counters).withColumns(
             {
                 "view_id": F.expr(f"{state.highest_id(FACT_VIEW)} + view_no"),
                 "user_id": F.expr(f"coalesce(user_id, {state.highest_id(DIM_USER)} + signup_no)"),
@@ -86,9 +92,12 @@ def append_views(store: StarStore, submissions: DataFrame, known: Star | None =
     with scratch_scope(store.spark):
         pending = PendingAppend(store, submissions, known)
         if pending.is_empty():
-            return AppendResult(0, 0, store.state().row_count(FACT_VIEW))
-        pending.write_dimensions()
-        return pending.finish()
+            result = AppendResult(0, 0, store.state().row_count(FACT_VIEW))
+        else:
+            pending.write_dimensions()
+            result = pending.finish()
+    _log.info("%s: %s", store.folder, result)
+    return result
 
 
 def monthly_batches(submissions: DataFrame) -> list[DataFrame]:
@@ -105,11 +114,12 @@ def backfill(store: StarStore, submissions: DataFrame, known: Star | None = None
     return [append_views(store, month, known) for month in monthly_batches(submissions)]
 
 
-def _already_seen(store: StarStore, submissions: DataFrame) -> DataFrame | None:
-    """Ids of the forms that earlier batches handled, narrowed to this batch's range so that old files are skipped."""
+def _unseen(store: StarStore, submissions: DataFrame) -> DataFrame:
+    """Each form that no earlier batch has handled, once. Stored files outside the forms' range of ids are skipped."""
     if store.state().batch == 0:
-        return None
+        return once_each(submissions)
     lowest, highest = submissions.selectExpr("min(submission_id)", "max(submission_id)").first()
     handled = (store.rows_added(SUBMITTED_VIEW, after_batch=0), store.quarantined(SUBMISSIONS))
     ids = union_all(rows.select("submission_id") for rows in handled)
-    return ids.where(f"submission_id BETWEEN {literal(lowest)} AND {literal(highest)}")
+    in_range = ids.where(f"submission_id BETWEEN {literal(lowest)} AND {literal(highest)}")
+    return once_each(submissions).join(in_range, "submission_id", "left_anti")

@@ -1,4 +1,4 @@
-"""Creating a star and filling it in bulk."""
+"""Creating a star, filling it in bulk and compacting it."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ from viewmart.operators.combine import count_rows, run_together, union_all
 from viewmart.quality.screening import FAILED, PASSED, screen_lines
 from viewmart.sources import files
 from viewmart.sources.scratch import materialize, scratch_scope
-from viewmart.sources.store import BOOKKEEPING_COLUMNS, Batch, StarStore
+from viewmart.sources.store import BOOKKEEPING_COLUMNS, QUARANTINED_INPUTS, SUBMITTED_VIEW, Batch, StarStore
 from viewmart.sources.tables import empty_table
 
 
@@ -75,6 +75,20 @@ def load_table(store: StarStore, table: Table, delivery: DataFrame) -> LoadResul
     return result
 
 
+def compact_star(source: StarStore, target: StarStore) -> None:
+    """Copy a stored star to another folder, merging its many small appended batches into one.
+
+    The quarantine and the ids of handled forms go along, so ingest can carry on against the copy.
+    """
+    spark, last = source.spark, source.state().batch
+    target.replace({table: source.rows_added(table, -1, 0) for table in STAR_TABLES})
+    batch = target.begin_append()
+    tables = [partial(batch.write, table, source.rows_added(table, 0, last)) for table in (*DIMENSIONS, SUBMITTED_VIEW)]
+    refused = [partial(batch.quarantine, table, source.quarantined(table)) for table in QUARANTINED_INPUTS]
+    run_together(spark, tables + refused)
+    batch.commit()
+
+
 def load_report(store: StarStore, export: Mapping[Table, DataFrame]) -> DataFrame:
     """Per star table, the export's lines, the rows now in storage, and the difference."""
     star = store.open()

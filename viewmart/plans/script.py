@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators.combine import run_together
+from viewmart.plans.portuguese import register_portuguese_names
 from viewmart.sources.results import write_result
 from viewmart.star import Star
 
@@ -37,11 +38,12 @@ def named_statements(script: str) -> dict[str, str]:
 def run_sql_script(star: Star, script: str, folder: str, file_format: str = "parquet") -> dict[str, DataFrame]:
     """Write the result of each query in the script to ``<folder>/<name>`` and return them as stored.
 
-    The star's tables are visible by name. Every statement is checked before the first one runs, and one
-    that is not a query is refused, so a script cannot change the star.
+    The star's tables are visible under their English and Portuguese names. Every statement is checked before
+    the first one runs, and one that is not a query is refused, so a script cannot change the star.
     """
     spark = star.fact_view.sparkSession
     star.register()
+    register_portuguese_names(star)
     results = {name: _as_query(spark, name, statement) for name, statement in named_statements(script).items()}
     writes = [partial(write_result, rows, f"{folder}/{name}", file_format) for name, rows in results.items()]
     return dict(zip(results, run_together(spark, writes)))

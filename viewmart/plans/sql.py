@@ -1,6 +1,6 @@
 """What the writing jobs leave in storage, stated in DuckDB SQL for the tests."""
 
-from viewmart.ingest.sql import JUDGED_FORMS_CTES
+from viewmart.ingest.sql import CHECKED_FORMS_CTES
 from viewmart.quality.sql import SCREENED_EXPORT_CTES, STORED
 from viewmart.reports import sql as reports
 
@@ -36,7 +36,7 @@ WHERE title IS NOT NULL AND genre IS NOT NULL AND release_year IS NOT NULL AND d
 _NEW_DAYS = "SELECT full_date FROM accepted EXCEPT SELECT full_date FROM dim_date"
 
 APPEND_VIEWS_SQL = f"""
-WITH {JUDGED_FORMS_CTES},
+WITH {CHECKED_FORMS_CTES},
 days AS (
     SELECT min(date_id) AS date_id, full_date FROM dim_date GROUP BY full_date
     UNION ALL
@@ -55,7 +55,7 @@ FROM accepted JOIN days USING (full_date)
 """
 
 RESUME_APPEND_SQL = f"""
-WITH {JUDGED_FORMS_CTES}
+WITH {CHECKED_FORMS_CTES}
 SELECT table_name, row_count AS rows_before,
     row_count + CASE table_name
         WHEN 'fact_view' THEN (SELECT count(*) FROM accepted)
@@ -67,7 +67,7 @@ FROM ({reports.TABLE_ROW_COUNTS_SQL})
 """
 
 APPEND_AND_REFRESH_SQL = f"""
-WITH {JUDGED_FORMS_CTES},
+WITH {CHECKED_FORMS_CTES},
 views AS (
     SELECT 'before' AS stage, title_id, minutes_watched, completed FROM fact_view
     UNION ALL SELECT 'after', title_id, minutes_watched, completed FROM fact_view

@@ -1,4 +1,4 @@
-"""Judging each line of a delivery by the schema's rules.
+"""Screening each line of a delivery against the schema's rules.
 
 Rules are named ``kind:column``. The kinds are ``null``, ``domain``, ``reference`` and ``unique``.
 """
@@ -22,7 +22,7 @@ def screen_lines(
 
     ``parent_rows`` gives the accepted rows of each table that the lines refer to. Among otherwise sound
     lines that share a unique value, the lowest ``line_id`` passes; a faulty line claims no value.
-    With ``ignore_key`` the lines' own ids are not judged, as when new ones will be assigned.
+    With ``ignore_key`` the lines' own ids are not checked, as when new ones will be assigned.
     """
     ignored = {table.key} if ignore_key else set()
     faults = {f"null:{column}": f"{column} IS NULL" for column in table.mandatory if column not in ignored}

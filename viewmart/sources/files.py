@@ -35,18 +35,29 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def reads_from(scan: DataFrame, path: str) -> bool:
+    """Whether the table that is scanned lies at or below ``path``."""
+    file_system, location = locate(scan.sparkSession, path)
+    first = _first_file(scan)
+    return first is not None and f"{first}/".startswith(f"{file_system.makeQualified(location)}/")
+
+
 def absent_columns(scan: DataFrame, columns: Iterable[str]) -> list[str]:
     """Those of ``columns`` that the first file of a Parquet scan lacks. Reads one footer and runs no job."""
-    spark = scan.sparkSession
-    addresses = scan._jdf.inputFiles()
-    if len(addresses) == 0:
+    spark, first = scan.sparkSession, _first_file(scan)
+    if first is None:
         return []
-    first = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(addresses[0]))
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     stored = reader.readFooter(spark._jsc.hadoopConfiguration(), first).getFileMetaData().getSchema()
     return [name for name in columns if not stored.containsField(name)]
 
 
+def _first_file(scan: DataFrame):
+    """Unlike ``DataFrame.inputFiles``, this does not bring every file's name over from the JVM."""
+    jvm, addresses = scan.sparkSession._jvm, scan._jdf.inputFiles()
+    return getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(addresses[0])) if addresses else None
+
+
 class Journal:
     """A job's progress as numbered JSON notes in ``<folder>/_journal``. The newest note is the truth.
 

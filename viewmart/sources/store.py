@@ -29,11 +29,11 @@ from viewmart.star import Star
 SUBMITTED_VIEW = FACT_VIEW.plus(submission_id="bigint")
 BOOKKEEPING_COLUMNS = ("batch", "submission_id")
 
-_QUARANTINED_INPUTS = (*EXPORTS.values(), SUBMISSIONS)
+QUARANTINED_INPUTS = (*EXPORTS.values(), SUBMISSIONS)
 
 
 class StoreError(RuntimeError):
-    """The folder holds no complete stored star."""
+    """The folder holds no complete stored star, or cannot take the one that it is given."""
 
 
 @dataclass
@@ -110,7 +110,7 @@ class StarStore:
         """Start a new star. The folder cannot be read until the batch is committed."""
         files.Journal(self.spark, self.folder).record({"replacing": True})
         batch = Batch(self, StarState(edition=uuid.uuid4().hex))
-        for source in _QUARANTINED_INPUTS:
+        for source in QUARANTINED_INPUTS:
             if files.exists(self.spark, table_path(self.quarantine_folder, source)):
                 batch.quarantine(source, empty_table(self.spark, _with_reasons(source)))
         return batch
@@ -123,13 +123,16 @@ class StarStore:
         for table in (FACT_VIEW, *DIMENSIONS):
             if files.exists(self.spark, batch.path(self.folder, table)):
                 batch.write(table, empty_table(self.spark, table))
-        for source in _QUARANTINED_INPUTS:
+        for source in QUARANTINED_INPUTS:
             if files.exists(self.spark, batch.path(self.quarantine_folder, source)):
                 batch.quarantine(source, empty_table(self.spark, _with_reasons(source)))
         return batch
 
     def replace(self, tables: Mapping[Table, DataFrame]) -> None:
-        """Make the given rows the whole star, without checking them."""
+        """Make the given rows the whole star, without checking them. They must not be read from this store."""
+        for table, rows in tables.items():
+            if files.reads_from(rows, table_path(self.folder, table)):
+                raise StoreError(f"{table.name} cannot be copied onto itself in {self.folder}")
         batch = self.begin_replace()
         run_together(self.spark, [partial(batch.write, table, rows) for table, rows in tables.items()])
         batch.commit()

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.functions.expressions import named
 from viewmart.functions.measures import summed
-from viewmart.ingest.forms import judge_submissions
+from viewmart.ingest.forms import check_forms
 from viewmart.model import SUBMISSIONS, Table
 from viewmart.plans.append import append_views
 from viewmart.plans.publish import refresh_dashboard
@@ -46,7 +46,7 @@ class RejectMonitor(LiveTable):
         return self.with_event_hour(feed, "submitted_at").dropDuplicates(["submission_id", "event_hour"])
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        return judge_submissions(batch, self.star).selectExpr("full_date", "failed_rules", "1 AS forms")
+        return check_forms(batch, self.star).selectExpr("full_date", "failed_rules", "1 AS forms")
 
     def read(self) -> DataFrame:
         outcomes = self.table.read().selectExpr("*", "sum(forms) OVER (PARTITION BY full_date) AS all_forms")

@@ -1,12 +1,12 @@
 """What the streaming jobs hold once they have seen their whole feed, stated in DuckDB SQL for the tests."""
 
-from viewmart.ingest.sql import JUDGED_FORMS_CTES
+from viewmart.ingest.sql import CHECKED_FORMS_CTES
 from viewmart.reports.sql import COMPLETION_PCT, DAY_KIND
 
 _REPORTS = "(SELECT DISTINCT * FROM watch_progress)"
 
 INGEST_STREAM_SQL = f"""
-WITH {JUDGED_FORMS_CTES}
+WITH {CHECKED_FORMS_CTES}
 SELECT full_date, count(*) AS view_count, sum(minutes_watched)::BIGINT AS total_minutes,
        count(*) FILTER (is_signup) AS new_users
 FROM accepted GROUP BY full_date
@@ -61,7 +61,7 @@ FROM numbered GROUP BY user_id, sitting
 """
 
 REJECT_MONITOR_SQL = f"""
-WITH {JUDGED_FORMS_CTES},
+WITH {CHECKED_FORMS_CTES},
 counted AS (SELECT *, count(*) OVER (PARTITION BY full_date) AS all_forms FROM forms)
 SELECT full_date, field_name, count(*) AS failures, count(*) / all_forms AS failure_share
 FROM (SELECT full_date, all_forms, unnest(bad_answers || bad_ids) AS field_name FROM counted)
