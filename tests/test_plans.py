@@ -13,6 +13,7 @@ from viewmart.model import DIM_DATE, DIM_TITLE, DIM_USER, EXPORTS, FACT_VIEW, ST
 from viewmart.plans import append, load, publish, queries, script, sql, summary
 from viewmart.quality.sql import AUDIT_STAR_SQL, SCREENED_EXPORT_CTES, STORED
 from viewmart.reports import sql as reports_sql
+from viewmart.reports.dashboard import headline
 from viewmart.sources.files import Journal
 from viewmart.sources.store import Batch, StoreError, scratch_copy
 from viewmart.sources.tables import read_export
@@ -130,6 +131,19 @@ def test_deliveries_fill_a_new_star_from_id_one(spark, tmp_path):
     assert load.load_table(store, FACT_VIEW, orphan) == load.LoadResult(0, 1)
 
 
+def test_a_rebuild_replaces_all_outputs_even_after_a_stop(spark, tiny_folder, rough_folder, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    publish.rebuild_and_publish(read_export(spark, tiny_folder), folder)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Batch, "read", stop)
+        publish.rebuild_and_publish(read_export(spark, rough_folder), folder)
+
+    monthly = publish.rebuild_and_publish(read_export(spark, rough_folder), folder)["monthly_audience"]
+    assert_matches_sql(monthly, sql.REBUILD_AND_PUBLISH_SQL, rough_folder)
+    published_views = headline(publish.read_dashboard(spark, folder)).first().view_count
+    assert published_views == sum(month.view_count for month in monthly.collect())
+
+
 def test_reports_hold_their_own_rows_and_a_rerun_replaces_them(spark, hand_star, rough_folder, tmp_path):
     publish.publish_reports(hand_star, str(tmp_path), ["top_titles"])
     stored = publish.publish_reports(publish.with_shared_totals(open_star(spark, rough_folder)), str(tmp_path))

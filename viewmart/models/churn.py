@@ -10,6 +10,8 @@ from viewmart.sources.scratch import materialize_measured
 from viewmart.star import Star
 
 _FEATURES = ("recency", "recent_days", "recent_views", "earlier_days", "tenure", "missed_visits")
+# Added to a user's active span, so that a single visit counts as a pace of one a month.
+_PACE_PRIOR_DAYS = 30
 
 
 def predict_churn(star: Star, days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -55,7 +57,7 @@ def _snapshots(visits: DataFrame, days: int) -> DataFrame:
         earlier_days="log1p(older_days)",
         tenure="ln(earliest)",
         # How many visits the silence since the latest one has skipped, at the user's own pace.
-        missed_visits="log1p(latest * (active_days + older_days) / (earliest - latest + 30))",
+        missed_visits=f"log1p(latest * (active_days + older_days) / (earliest - latest + {_PACE_PRIOR_DAYS}))",
     )
     return habits.where("active_days > 0").select("user_id", "periods_back", "label", *features)
 

@@ -6,6 +6,7 @@ Hot keys are found in a sample, which only steers where rows are processed and n
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -46,23 +47,24 @@ def _broadcast_limit(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``columns`` that would overload a task, and into how many pieces to cut each.
+    """The values of ``columns`` that would overload a task. The object is falsy when there are none.
 
-    ``condition`` is the SQL test for those values. The object is falsy when there are none.
+    ``condition`` is the SQL test for those values, and ``pieces`` the SQL for how many pieces to cut one into.
     """
 
     columns: Sequence[str]
     condition: str = "false"
-    pieces: int = 1
+    pieces: str = "1"
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """A key is hot when it fills half a shuffle partition, so there are at most two per partition.
 
-        A stream cannot be sampled ahead, so all of its keys count as hot.
+        Each is cut into pieces of at most an eighth of a partition. A stream cannot be sampled ahead, so
+        all of its keys count as hot.
         """
         if rows.isStreaming:
-            return cls(columns, "true", _PIECES_IN_A_STREAM)
+            return cls(columns, "true", str(_PIECES_IN_A_STREAM))
         if _is_negligible(rows):
             return cls(columns)
         partitions, total = shuffle_partitions(rows), max(rows.count(), 1)
@@ -73,10 +75,14 @@ class HotKeys:
         hot = dict(counts.where(f"count > 1 AND count * {2 * partitions} >= {sampled}").collect())
         if not hot:
             return cls(columns)
-        return cls(columns, one_of(fingerprint, sorted(hot)), math.ceil(8 * partitions * max(hot.values()) / sampled))
+        keys_by_pieces = defaultdict(list)
+        for key, count in hot.items():
+            keys_by_pieces[2 ** math.ceil(math.log2(8 * partitions * count / sampled))].append(key)
+        cases = (f"WHEN {one_of(fingerprint, keys)} THEN {pieces}" for pieces, keys in keys_by_pieces.items())
+        return cls(columns, one_of(fingerprint, hot), f"CASE {' '.join(cases)} END")
 
     def __bool__(self) -> bool:
-        return self.pieces > 1
+        return self.condition != "false"
 
     @property
     def shuffle_keys(self) -> list[str]:
@@ -92,7 +98,7 @@ class HotKeys:
         """Copy each hot key's rows once per piece."""
         if not self:
             return table
-        return table.selectExpr("*", f"explode(sequence(0, if({self.condition}, {self.pieces - 1}, 0))) AS {_SALT}")
+        return table.selectExpr("*", f"explode(sequence(0, if({self.condition}, {self.pieces} - 1, 0))) AS {_SALT}")
 
 
 def lookup(

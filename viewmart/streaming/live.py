@@ -50,6 +50,10 @@ class LiveTable(ABC):
 
     By default a row counts however late it arrives, so the stream's state keeps every id that it has seen.
     A ``lateness`` such as ``"35 days"`` bounds that state, at the price of ignoring rows that are later still.
+    The dimensions are those of ``star`` and stay fixed until the job is started again.
+
+    A subclass names its ``feed``, its ``stored`` table with that table's ``combine`` and ``keep`` rules, and
+    whether ``updates`` is ``stateful``.
     """
 
     feed: Table
