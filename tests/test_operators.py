@@ -41,7 +41,7 @@ def test_hot_keys_are_found_and_cut_into_small_pieces(cluster_like, skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(cluster_like, skewed, how):
     rows = frame(cluster_like, COLUMNS, skewed)
-    table = frame(cluster_like, "key bigint, name string", [(None, "none"), *((key, str(key)) for key in range(30))])
+    table = frame(cluster_like, "key int, name string", [(None, "none"), *((key, str(key)) for key in range(30))])
     assert_same_rows(rows_of(lookup(rows, table, "key", how, spread_by="id")), rows_of(rows.join(table, "key", how)))
 
 

@@ -36,9 +36,10 @@ def sample_combinations(tables: Mapping[str, DataFrame], n: int, seed: int) -> D
     A table's rows divide [0, 1) into intervals. Cutting that axis into equal cells turns "which interval holds
     this point" into an equi-join on which the draws spread evenly, however uneven the weights are.
     """
-    spark = next(iter(tables.values())).sparkSession
+    any_table = next(iter(tables.values()))
+    spark = any_table.sparkSession
     indexes = run_together(spark, [partial(_intervals_by_cell, rows, key) for key, rows in tables.items()])
-    draws = spark.range(1, n + 1).toDF("draw_id")
+    draws = spark.range(1, n + 1, numPartitions=shuffle_partitions(any_table)).toDF("draw_id")
     for key, (intervals, cells) in zip(tables, indexes):
         draws = (
             draws.selectExpr("*", f"{uniform(seed, literal(key), 'draw_id')} AS _point")

@@ -43,7 +43,7 @@ def most_overlapping(
     stripes = _stripes(entries, _block_count(entries, steps_per_tile), min_shared, members_per_shard)
     pairs = (
         _tiles(stripes, entries)
-        .groupBy("turn", "shard")
+        .groupBy("turn", "tile")
         .applyInArrow(count_tile, overlap_tile.SCHEMA)
         .groupBy("item", "other", "size_sum")
         .agg(*named(shared="sum(shared)"))
@@ -81,7 +81,7 @@ def _stripes(entries: DataFrame, blocks: int, min_shared: int, members_per_shard
 def _tiles(stripes: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per member and tile in which the member has items on both sides.
 
-    Tiles are few and heavy, so they are dealt to the partitions in ``turn`` and not by hash.
+    Tiles are few and heavy, so they and their shards are dealt to the partitions in ``turn`` and not by hash.
     """
     left = stripes.selectExpr("member", "block AS left_block", "items AS left_items")
     right = stripes.selectExpr("member", "block AS right_block", "items AS right_items", "shards")
@@ -89,7 +89,7 @@ def _tiles(stripes: DataFrame, entries: DataFrame) -> DataFrame:
     placement = named(
         on_diagonal="left_block = right_block",
         is_whole="shards = 1",
-        shard="pmod(xxhash64(member), shards)",
-        turn="CAST(right_block * (right_block + 1) div 2 + left_block + shard AS INT)",
+        tile="right_block * (right_block + 1) div 2 + left_block",
+        turn=f"CAST((tile + pmod(xxhash64(member), shards)) % {2**31} AS INT)",
     )
     return sides.select("left_items", "right_items", *placement).repartitionById(shuffle_partitions(entries), "turn")

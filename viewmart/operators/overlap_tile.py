@@ -65,6 +65,7 @@ def _best_partners(near: _Side, far: _Side, k: int, min_shared: int) -> Iterator
     far_stand_ins &= np.bitwise_count(far_masks) >= min_shared
 
     for a, b, counted in _shared_counts(*near.replacing(heavy, near_stand_ins), *far.replacing(heavy, far_stand_ins)):
+        # The stand-ins' own row only makes their pairs appear, so it is taken off again.
         shared = counted - (near_stand_ins[a] & far_stand_ins[b]) + np.bitwise_count(near_masks[a] & far_masks[b])
         enough = np.flatnonzero(shared >= min_shared)
         a, b, shared = a[enough], b[enough], shared[enough]
@@ -73,7 +74,9 @@ def _best_partners(near: _Side, far: _Side, k: int, min_shared: int) -> Iterator
         yield a[best], b[best], shared[best]
 
 
-def _shared_counts(near_row, near_item, far_row, far_item) -> Iterator[tuple[np.ndarray, ...]]:
+def _shared_counts(
+    near_row: np.ndarray, near_item: np.ndarray, far_row: np.ndarray, far_item: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
     """(near item, far item, common rows), a few near items at a time. Far entries must be ordered by row."""
     far_bits = int(far_item.max(initial=0)).bit_length()
     row_starts = np.searchsorted(far_row, np.arange(near_row.max(initial=0) + 2))
@@ -81,6 +84,7 @@ def _shared_counts(near_row, near_item, far_row, far_item) -> Iterator[tuple[np.
     item, row = near_item[order], near_row[order]
     fan_out = np.diff(row_starts)[row]
     steps_before = np.cumsum(fan_out) - fan_out
+    # Chunks end between items, so that each item's counts are complete within one.
     chunk_of_item = steps_before[np.searchsorted(item, item)] // _STEPS_PER_CHUNK
     for start, end in pairwise([*np.flatnonzero(np.diff(chunk_of_item, prepend=-1)), len(item)]):
         fan = fan_out[start:end]

@@ -69,7 +69,9 @@ class HotKeys:
             return cls(columns)
         partitions, total = shuffle_partitions(rows), max(rows.count(), 1)
         sampled = min(total, _SAMPLED_ROWS_PER_PARTITION * partitions)
-        fingerprint = f"xxhash64({', '.join(columns)})"
+        # Hashes depend on the type, and the other side of a join may hold the same keys as a narrower one.
+        typed = (f"try_cast({name} AS {rows.schema[name].dataType.simpleString()})" for name in columns)
+        fingerprint = f"xxhash64({', '.join(typed)})"
         sample = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(sampled / total, seed=0)
         counts = sample.groupBy("fingerprint").count()
         hot = dict(counts.where(f"count > 1 AND count * {2 * partitions} >= {sampled}").collect())

@@ -78,14 +78,16 @@ def load_table(store: StarStore, table: Table, delivery: DataFrame) -> LoadResul
 def compact_star(source: StarStore, target: StarStore) -> None:
     """Copy a stored star to another folder, merging its many small appended batches into one.
 
-    The quarantine and the ids of handled forms go along, so ingest can carry on against the copy.
+    The quarantine and the ids of handled forms go along, so ingest, which must pause meanwhile, can carry on
+    against the copy.
     """
-    spark, last = source.spark, source.state().batch
-    target.replace({table: source.rows_added(table, -1, 0) for table in STAR_TABLES})
+    target.replace({table: source.rows_added(table, through_batch=0) for table in STAR_TABLES})
     batch = target.begin_append()
-    tables = [partial(batch.write, table, source.rows_added(table, 0, last)) for table in (*DIMENSIONS, SUBMITTED_VIEW)]
+    appended = [
+        partial(batch.write, table, source.rows_added(table, after_batch=0)) for table in (*DIMENSIONS, SUBMITTED_VIEW)
+    ]
     refused = [partial(batch.quarantine, table, source.quarantined(table)) for table in QUARANTINED_INPUTS]
-    run_together(spark, tables + refused)
+    run_together(source.spark, appended + refused)
     batch.commit()
 
 

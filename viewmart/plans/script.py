@@ -54,7 +54,7 @@ def _as_query(spark: SparkSession, name: str, statement: str) -> DataFrame:
         # Spark runs commands as soon as it sees them, but within parentheses it accepts only a query.
         rows = spark.sql(f"(\n{statement}\n)")
     except AnalysisException as error:
-        raise ScriptError(f"{name} is not a valid query: {error}") from error
+        raise ScriptError(f"{name} is not a valid query: {str(error).strip().splitlines()[0]}") from error
     if len({column.lower() for column in rows.columns}) < len(rows.columns):
         raise ScriptError(f"{name} returns two columns of the same name")
     return rows

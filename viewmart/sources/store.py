@@ -95,8 +95,8 @@ class StarStore:
             raise StoreError(f"{self.folder} holds no stored star; create, load or copy one there first")
         return state
 
-    def rows_added(self, table: Table, after_batch: int, through_batch: int | None = None) -> DataFrame:
-        """What the finished batches after ``after_batch`` added to a table."""
+    def rows_added(self, table: Table, after_batch: int = -1, through_batch: int | None = None) -> DataFrame:
+        """What a stretch of batches added to a table; by default all from the initial load to the last finished."""
         return self._batches(self.folder, table, after_batch, through_batch)
 
     def quarantined(self, source: Table) -> DataFrame:
@@ -104,7 +104,7 @@ class StarStore:
         table = _with_reasons(source)
         if not files.exists(self.spark, table_path(self.quarantine_folder, table)):
             return empty_table(self.spark, table)
-        return self._batches(self.quarantine_folder, table, -1, None)
+        return self._batches(self.quarantine_folder, table, after=-1, through=None)
 
     def begin_replace(self) -> Batch:
         """Start a new star. The folder cannot be read until the batch is committed."""
@@ -168,7 +168,7 @@ class Batch:
 
     def read(self, table: Table) -> DataFrame:
         """A table as it will be after the commit."""
-        return self._store.rows_added(table, -1, self.state.batch)
+        return self._store.rows_added(table, through_batch=self.state.batch)
 
     def commit(self) -> None:
         files.Journal(self._store.spark, self._store.folder).record(asdict(self.state))
