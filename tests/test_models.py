@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import against_sql, assert_same_rows, fetch, query_name, rows_of
 from tests.tables import HAND_ROWS, calendar_row, frame, write_folder
-from viewmart import open_star
+from viewmart import Star, open_star
 from viewmart.model import DIM_DATE, DIM_TITLE, DIM_USER, FACT_VIEW
 from viewmart.models import churn, completion, curves, queries, ratings, segments, sql
 
@@ -100,6 +100,14 @@ def test_churn_risks_rank_well(on_every_input):
     on_every_input(check)
 
 
+def test_churn_is_the_base_rate_when_users_cannot_be_told_apart(spark, tmp_path):
+    days = [calendar_row(period, date(2025, 1, 1) + timedelta(90 * period)) for period in range(3)]
+    visits = [(1, 0), (2, 0), (1, 1), (1, 2)]
+    views = [(n, user, 1, 1, period, 5, 0, None) for n, (user, period) in enumerate(visits)]
+    folder = write_folder(tmp_path, HAND_ROWS | {DIM_DATE: days, FACT_VIEW: views})
+    assert rows_of(queries.predict_churn(spark, folder)) == [(1, 0, pytest.approx(0.5))]
+
+
 def test_recommendations_equal_scoring_every_title_and_beat_popularity(on_every_input):
     def check(spark, folder):
         later = set(fetch(folder, f"SELECT user_id, title_id FROM {VIEWS} WHERE days_ago < 90"))
@@ -189,6 +197,13 @@ def test_every_segment_that_can_be_used_is(spark, hand_star, different_mixes):
     assert segments.viewer_segments(hand_star.with_views(views)).select("segment").distinct().count() == different_mixes
 
 
+def test_segments_cope_with_more_genres_than_axes(spark):
+    titles = frame(spark, DIM_TITLE, [(n, "", "filme", f"genre {n}", 2020, 90, "L") for n in range(600)])
+    views = frame(spark, FACT_VIEW, [(n, n, 599 - n, 1, 1, 5, 0, None) for n in range(40)])
+    rows = rows_of(segments.viewer_segments(Star.of(dim_title=titles, fact_view=views)))
+    assert len(rows) == 40 and {segment for _, _, segment in rows} == set(range(6))
+
+
 def test_segments_do_not_depend_on_the_layout(spark, cluster_like, tiny_folder):
     once, again = (sorted(rows_of(queries.viewer_segments(session, tiny_folder))) for session in (spark, cluster_like))
     assert once == again
