@@ -16,7 +16,7 @@ from viewmart.quality.sql import AUDIT_STAR_SQL
 from viewmart.reports.listings import table_row_counts
 from viewmart.sources.files import Journal
 from viewmart.sources.store import scratch_copy
-from viewmart.sources.tables import read_feed
+from viewmart.sources.tables import empty_table, read_feed
 from viewmart.streaming import forms, playback, queries, sessions, sql, totals
 
 LIVE_TABLES = [
@@ -118,6 +118,13 @@ def test_only_a_newer_report_brings_a_finished_title_back(spark, hand_star, tmp_
     assert [row[-1] for row in play(live, ("2026-01-03", 1, 0.1))] == [0.1]
 
 
+def test_a_live_table_refuses_to_go_on_without_its_checkpoint(spark, hand_star, tmp_path, play):
+    live = playback.ContinueWatching(spark, str(tmp_path / "job"), hand_star)
+    live.table.merge(0, empty_table(spark, live.stored))
+    with pytest.raises(FileNotFoundError, match="would count twice"):
+        play(live, ("2026-01-02", 1, 0.5))
+
+
 def test_a_lateness_bound_keeps_rows_within_it_and_ignores_older_ones(spark, hand_star, tmp_path, play):
     live = playback.HourlyAudience(spark, str(tmp_path / "job"), hand_star, lateness="5 days")
     play(live, ("2026-01-20", 1, 0.5))

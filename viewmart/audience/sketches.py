@@ -72,6 +72,7 @@ def hit_titles(star: Star, min_share: float = 0.005) -> DataFrame:
         .agg(*named(views="count(*)", sketch=f"approx_top_k_accumulate(title_id, {counters})"))
     )
     leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {round(2 / min_share)})"
+    # Grouping by a constant gives no row when there are no views, and so no empty summary to read.
     overall = summaries.groupBy(*named(everything="true")).agg(*named(views="sum(views)", leaders=leaders))
     estimates = overall.selectExpr("views", "inline(leaders) AS (title_id, estimated_views)")
     return estimates.where(f"estimated_views >= {literal(0.9 * min_share)} * views").drop("views")

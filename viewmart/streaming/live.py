@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewmart.functions.dates import utc_hour
 from viewmart.model import Table
 from viewmart.session import apply_defaults
+from viewmart.sources import files
 from viewmart.sources.incremental import IncrementalTable
 from viewmart.sources.scratch import materialize, scratch_scope
 from viewmart.star import Star
@@ -69,6 +70,10 @@ class LiveTable(ABC):
         self._lateness = lateness
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job. ``every`` is as for ``start_stream``."""
+        if self.table.version() >= 0 and not files.exists(feed.sparkSession, self._checkpoint):
+            raise FileNotFoundError(f"{self._checkpoint} is gone, so rows would count twice; start in a new folder")
+
         def merge(batch: DataFrame, number: int) -> None:
             # Reading a batch is what commits the stream's state, so it must happen exactly once, even in a replay.
             self.table.merge(number, self.changes(materialize(batch) if self.stateful else batch))

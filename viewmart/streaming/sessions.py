@@ -6,6 +6,7 @@ from viewmart.functions.dates import hour_start
 from viewmart.functions.expressions import literal, named
 from viewmart.functions.measures import summed
 from viewmart.model import WATCH_PROGRESS, Table
+from viewmart.operators.skew import lookup
 from viewmart.sources.scratch import materialize
 from viewmart.streaming.live import LiveTable
 
@@ -44,9 +45,10 @@ class ViewingSessions(LiveTable):
         fresh = batch.groupBy("user_id", "event_hour", "title_id").agg(
             *named(session_start="min(reported_at)", session_end="max(reported_at)", report_count="count(*)")
         )
-        nearby = materialize(self._stored_near(batch))
-        withdrawn = nearby.selectExpr(*_SESSION, "title_id", "-report_count AS report_count")
-        return _stitched(fresh.drop("event_hour").unionByName(nearby)).unionByName(withdrawn)
+        nearby = self._stored_near(batch).selectExpr("*", "true AS is_stored")
+        pieces = materialize(fresh.drop("event_hour").unionByName(nearby, allowMissingColumns=True))
+        withdrawn = pieces.where("is_stored").selectExpr(*_SESSION, "title_id", "-report_count AS report_count")
+        return _stitched(pieces.drop("is_stored")).unionByName(withdrawn)
 
     def read(self) -> DataFrame:
         sessions = self.table.read().groupBy(*_SESSION)
@@ -77,4 +79,4 @@ def _stitched(pieces: DataFrame) -> DataFrame:
         .selectExpr("*", f"count_if(follows_gap) OVER ({by_hour}) AS sitting")
         .select("user_id", "hour", *named(**whole_sitting))
     )
-    return pieces.drop(*_SPAN).join(bounds, ["user_id", "hour"]).drop("hour")
+    return lookup(pieces.drop(*_SPAN), bounds, ["user_id", "hour"], spread_by="title_id").drop("hour")
