@@ -2,27 +2,34 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from viewmart.functions.expressions import named
+from viewmart.session import apply_defaults
 from viewmart.sources import files
 
 _RUN_NAME = f"viewmart-{uuid.uuid4().hex}"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path inside this run's own folder, which is removed when the application ends."""
-    run_folder = f"{_shared_root(spark)}/{_RUN_NAME}"
-    file_system, location = files.locate(spark, run_folder)
+def run_folder(spark: SparkSession) -> str:
+    """This run's own folder, which is removed when the application ends."""
+    folder = f"{_shared_root(spark)}/{_RUN_NAME}"
+    file_system, location = files.locate(spark, folder)
     if not file_system.exists(location):
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
-    folder = f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path inside this run's own folder."""
+    folder = f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder
@@ -59,6 +66,23 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *named(**aggregates))), observation.get
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """As ``materialize`` for a job of many steps, of which only the result stays on disk.
+
+    Each step's shuffle files are freed once it is written, and the steps' scratch tables at the end.
+    """
+    folder = scratch_folder(spark, "table")
+    applied = apply_defaults(spark, _FREE_SHUFFLE_FILES)
+    try:
+        with scratch_scope(spark):
+            rows = steps()
+            rows.write.parquet(folder)
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the block. Lineage stays, so lost partitions are recomputed."""
