@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.functions.expressions import named
-from viewmart.llm import mixing, secrets, sharding, warc
+from viewmart.llm import jaccard_join, licenses, mixing, neighbours, packing, secrets, sharding, toxicity, warc
 from viewmart.llm.corpus import read_corpus
 from viewmart.sources.scratch import scratch_folder
 
@@ -27,6 +27,44 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(read_corpus(spark, folder, "documents"), "doc_id", table)
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of each category of toxicity, and whether it is rejected as toxic."""
+    documents = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(documents, read_corpus(spark, folder, "labels").select("doc_id", "toxic"))
+    return toxicity.score_toxicity(documents, model).drop("text")
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component among the links of at least 85% Jaccard similarity in four-word shingles."""
+    settings = jaccard_join.JoinSettings(shingle_words=4, min_similarity=0.85)
+    return jaccard_join.link_components(read_corpus(spark, folder, "documents"), settings)
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's confirmed licences, and all its notices as licence:verdict:start:end."""
+    scanned = licenses.scan_licenses(read_corpus(spark, folder, "documents").select("doc_id", "text"))
+    confirmed = "filter(notices, notice -> notice.verdict != 'altered').license"
+    described = "concat_ws(':', notice.license, notice.verdict, notice.start, notice.end)"
+    digest = named(
+        n_notices="CAST(size(notices) AS BIGINT)",
+        licenses=f"array_join(sort_array(array_distinct({confirmed})), ',')",
+        spans=f"array_join(transform(notices, notice -> {described}), ',')",
+    )
+    return scanned.select("doc_id", *digest)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others found to have the largest inner product."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    index, asking = neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")
+    return neighbours.search(index, asking, 20, neighbours.tune_pruning(index, asking, 20))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document with its place in a sequence of at most 4,096 tokens."""
+    return packing.packing_plan(read_corpus(spark, folder, "documents"))
+
+
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its secrets of each base kind, a digest of their spans, and the spans of all kinds."""
 
@@ -34,10 +72,9 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     scanned = secrets.scan_secrets(read_corpus(spark, folder, "documents").select("doc_id", "text"))
-    counts = {f"n_{rule.kind}": f"size(filter(secrets, span -> span.kind = '{rule.kind}'))" for rule in secrets.BASE_RULES}
-    base = listed(f"filter(secrets, span -> span.rule < {len(secrets.BASE_RULES)})")
-    return scanned.select(
-        "doc_id",
-        *named(**{name: f"CAST({count} AS BIGINT)" for name, count in counts.items()}),
-        *named(base_sha256=f"sha2({base}, 256)", spans=listed("secrets")),
+    counts = (
+        f"CAST(size(filter(secrets, span -> span.rule = {number})) AS BIGINT) AS n_{rule.kind}"
+        for number, rule in enumerate(secrets.BASE_RULES)
     )
+    base = listed(f"filter(secrets, span -> span.rule < {len(secrets.BASE_RULES)})")
+    return scanned.selectExpr("doc_id", *counts, f"sha2({base}, 256) AS base_sha256", f"{listed('secrets')} AS spans")

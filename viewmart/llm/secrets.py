@@ -45,9 +45,9 @@ BASE_RULES = (
 # The published formats of some widely used credentials.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}KEY-----"),
-    Rule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("stripe_key", r"\b[sr]k_live_[A-Za-z0-9]{16,}"),
+    Rule("github_token", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("stripe_key", r"(?<!\w)[sr]k_live_[A-Za-z0-9]{16,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
 )
 

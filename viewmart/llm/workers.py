@@ -10,7 +10,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from viewmart.llm.corpus import boxed
 from viewmart.session import apply_defaults
 from viewmart.sources import files
 from viewmart.sources.scratch import run_folder
@@ -27,7 +30,9 @@ def prepare_workers(spark: SparkSession) -> None:
         _ship_library(spark)
 
 
-def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
     """Apply a function to each Arrow batch of the rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,6 +42,18 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordB
     return rows.mapInArrow(run, schema)
 
 
+def with_text_results(rows: DataFrame, function: Callable[[pa.Array], list], results: pa.Schema) -> DataFrame:
+    """Add or replace the columns of ``results``, which the function computes from a batch of the ``text`` column."""
+
+    def extend(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = batch["row"].field("text").cast(pa.string())
+        return pa.record_batch([batch["row"], *function(texts)], names=["row", *results.names])
+
+    packed = boxed(rows.drop(*results.names))
+    extended = map_batches(packed, extend, StructType([*packed.schema, *from_arrow_schema(results)]))
+    return extended.select("row.*", *results.names)
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
     """Consecutive runs of ``values`` as lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
