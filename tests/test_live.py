@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import against_sql, assert_matches_sql, fetch, query_name, rows_of
 from tests.tables import deliver, rough_rows
 from viewmart import open_star
+from viewmart.live import forms, playback, queries, sessions, sql, totals
 from viewmart.model import SUBMISSIONS, WATCH_PROGRESS
 from viewmart.plans.publish import read_dashboard
 from viewmart.plans.sql import DASHBOARD_SNAPSHOT_SQL, RESUME_APPEND_SQL
@@ -17,7 +18,6 @@ from viewmart.reports.listings import table_row_counts
 from viewmart.sources.files import Journal
 from viewmart.sources.store import scratch_copy
 from viewmart.sources.tables import empty_table, read_feed
-from viewmart.streaming import forms, playback, queries, sessions, sql, totals
 
 LIVE_TABLES = [
     (queries.stream_dashboard_totals, totals.DashboardTotals, sql.DASHBOARD_TOTALS_SQL),

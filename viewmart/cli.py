@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmart.live import forms, playback, sessions, totals
 from viewmart.model import DIM_DEVICE, DIM_TITLE, DIM_USER, EXPORTS, FACT_VIEW, STAR_TABLES, SUBMISSIONS
 from viewmart.plans import append, load, publish, script, summary
 from viewmart.reports.dashboard import headline
@@ -17,9 +18,8 @@ from viewmart.session import build_session
 from viewmart.sources.results import FORMATS, write_result
 from viewmart.sources.store import StarStore, StoreError, open_star
 from viewmart.sources.tables import SchemaError, read_export, read_feed, read_table
-from viewmart.streaming import forms, playback, sessions, totals
 
-_QUERY_PACKAGES = ("reports", "quality", "ingest", "sampling", "plans", "audience", "models", "streaming")
+_QUERY_PACKAGES = ("reports", "quality", "ingest", "sampling", "plans", "audience", "models", "live")
 _INSERTABLE = {table.name: table for table in (DIM_USER, DIM_TITLE, DIM_DEVICE, FACT_VIEW)}
 _LIVE_TABLES = {
     "dashboard_totals": totals.DashboardTotals,

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from viewmart.functions.expressions import named
 from viewmart.functions.measures import summed
 from viewmart.ingest.forms import check_forms
+from viewmart.live.table import LiveTable, start_stream
 from viewmart.model import SUBMISSIONS, Table
 from viewmart.plans.append import append_views
 from viewmart.plans.publish import refresh_dashboard
 from viewmart.sources.store import StarStore
 from viewmart.star import Star
-from viewmart.streaming.live import LiveTable, start_stream
 
 
 def ingest_stream(

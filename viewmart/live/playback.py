@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from viewmart.functions.dates import hour_start
 from viewmart.functions.expressions import literal, named
 from viewmart.ingest.progress import VALID_FRACTION
+from viewmart.live.table import LiveTable
 from viewmart.model import COMPLETION_THRESHOLD, WATCH_PROGRESS, Table
 from viewmart.operators.ordering import top_per_group
 from viewmart.operators.skew import lookup
-from viewmart.streaming.live import LiveTable
 
 _FINISHED = f"watched_fraction > {literal(COMPLETION_THRESHOLD)}"
 

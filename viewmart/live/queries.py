@@ -5,12 +5,12 @@ and returns the stored result. The command line runs the same jobs for good.
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.functions.expressions import named
+from viewmart.live import forms, playback, sessions, totals
+from viewmart.live.table import LiveTable
 from viewmart.model import DIM_USER, FACT_VIEW, SUBMISSIONS
 from viewmart.sources.scratch import scratch_folder
 from viewmart.sources.store import open_star, scratch_copy
 from viewmart.sources.tables import read_feed
-from viewmart.streaming import forms, playback, sessions, totals
-from viewmart.streaming.live import LiveTable
 
 
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from viewmart.functions.dates import hour_start
 from viewmart.functions.expressions import literal, named
 from viewmart.functions.measures import summed
+from viewmart.live.table import LiveTable
 from viewmart.model import WATCH_PROGRESS, Table
 from viewmart.operators.skew import lookup
 from viewmart.sources.scratch import materialize
-from viewmart.streaming.live import LiveTable
 
 _GAP = "INTERVAL 60 MINUTES"
 _SESSION = ("user_id", "session_start", "session_end")

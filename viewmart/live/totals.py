@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from viewmart.functions.dates import DAY_KIND_LABEL, MONTH_LABEL
 from viewmart.functions.measures import COMPLETION_PCT, summed
+from viewmart.live.table import LiveTable
 from viewmart.model import DIM_DATE, DIM_DEVICE, DIM_TITLE, FACT_VIEW, Table
 from viewmart.operators.combine import union_all
 from viewmart.sources.scratch import materialize
 from viewmart.star import key_totals
-from viewmart.streaming.live import LiveTable
 
 _SUMS = ("view_count", "total_minutes", "completed_views")
 
