@@ -1,5 +1,9 @@
 """The command line, from an export to published results."""
 
+import os
+import time
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import fetch
@@ -29,6 +33,29 @@ def test_a_day_in_the_life_of_a_star(spark, hand_folder, tmp_path, capsys):
     assert "0.25" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", [["append"], ["append", "--by-month"], ["ingest", "--files-per-batch", "1"]])
+def test_every_way_to_ingest_accepts_the_forms_of_a_new_account(spark, hand_folder, tmp_path, command):
+    star = str(tmp_path / "star")
+    main(["adopt", "--input", hand_folder, "--star", star])
+    deliver(tmp_path, SUBMISSIONS, [form(1, user_id=6), signup(2), form(3, user_id=6)])
+    os.utime(tmp_path / "submissions.parquet" / "000.parquet", (time.time() - 60,) * 2)
+    deliver(tmp_path, SUBMISSIONS, [form(4, "2026-02-02", user_id=6)])
+    output = ["--output", str(tmp_path / "out")] * (command[0] == "ingest")
+    main([*command, "--input", str(tmp_path), "--star", star, *output])
+    assert dict(fetch(star, "SELECT view_id, user_id FROM fact_view WHERE view_id > 7")) == {8: 6, 9: 6, 10: 6}
+
+
+def test_a_query_takes_parameters_and_refuses_those_of_others(spark, hand_folder, tmp_path):
+    folders = ["--star", hand_folder, "--output", str(tmp_path)]
+    main(["run", "titles_in_genre", "--genre", "Drama", *folders])
+    assert set(pq.read_table(tmp_path / "titles_in_genre")["genre"].to_pylist()) == {"Drama"}
+    main(["run", "best_rated_titles", "--k", "1", "--min-ratings", "1", *folders])
+    main(["run", "weighted_sample", "--n", "3", "--seed", "7", *folders])
+    assert [pq.read_table(tmp_path / name).num_rows for name in ("best_rated_titles", "weighted_sample")] == [1, 3]
+    with pytest.raises(SystemExit, match="top_titles takes k, not genre"):
+        main(["run", "top_titles", "--genre", "Drama", *folders])
+
+
 def test_a_query_is_previewed(spark, hand_folder, capsys):
     main(["query", "kpi_totals", "--input", hand_folder])
     assert "28.6" in capsys.readouterr().out

@@ -1,22 +1,24 @@
-"""The streaming jobs equal their batch SQL, however the feed is cut and whenever they are stopped."""
+"""The live jobs equal their batch SQL, however the feed is cut and whenever they are stopped."""
 
-from datetime import datetime
+from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import against_sql, assert_matches_sql, fetch, query_name, rows_of
-from tests.tables import deliver, rough_rows
+from tests.tables import deliver, form, frame, rough_rows, signup
 from viewmart import open_star
 from viewmart.live import forms, playback, queries, sessions, sql, totals
 from viewmart.model import SUBMISSIONS, WATCH_PROGRESS
+from viewmart.plans.append import append_views
 from viewmart.plans.publish import read_dashboard
 from viewmart.plans.sql import DASHBOARD_SNAPSHOT_SQL, RESUME_APPEND_SQL
 from viewmart.quality.sql import AUDIT_STAR_SQL
 from viewmart.reports.listings import table_row_counts
 from viewmart.sources.files import Journal
-from viewmart.sources.store import scratch_copy
+from viewmart.sources.store import Batch, scratch_copy
 from viewmart.sources.tables import empty_table, read_feed
 
 LIVE_TABLES = [
@@ -68,15 +70,15 @@ def test_shuffled_deliveries_and_stops_change_nothing(spark, rough_folder, tmp_p
 
 def test_ingest_survives_stops_and_a_lost_checkpoint(spark, rough_folder, tmp_path, monkeypatch):
     rows, store = rough_rows()[SUBMISSIONS], scratch_copy(spark, rough_folder)
-    original, stored_folder = open_star(spark, rough_folder), store.folder.removeprefix("file:")
+    rows, stored_folder = sorted(rows, key=lambda row: row[0]), store.folder.removeprefix("file:")
 
     def start(checkpoint: str = "checkpoint"):
         feed = read_feed(spark, str(tmp_path), SUBMISSIONS)
-        return forms.ingest_stream(feed, store, str(tmp_path / checkpoint), str(tmp_path), known=original)
+        return forms.ingest_stream(feed, store, str(tmp_path / checkpoint), str(tmp_path))
 
-    deliver(tmp_path, SUBMISSIONS, rows[0::2])
+    deliver(tmp_path, SUBMISSIONS, rows[: len(rows) // 2])
     fail_at_commit(monkeypatch, start, after=True)
-    deliver(tmp_path, SUBMISSIONS, rows[1::2])
+    deliver(tmp_path, SUBMISSIONS, rows[len(rows) // 3 :])
     fail_at_commit(monkeypatch, start, after=False)
     for checkpoint in ("checkpoint", "new checkpoint"):
         start(checkpoint).awaitTermination()
@@ -125,7 +127,60 @@ def test_a_live_table_refuses_to_go_on_without_its_checkpoint(spark, hand_star,
         play(live, ("2026-01-02", 1, 0.5))
 
 
-def test_a_lateness_bound_keeps_rows_within_it_and_ignores_older_ones(spark, hand_star, tmp_path, play):
-    live = playback.HourlyAudience(spark, str(tmp_path / "job"), hand_star, lateness="5 days")
-    play(live, ("2026-01-20", 1, 0.5))
-    assert [row[0].day for row in play(live, ("2026-01-18", 1, 0.5), ("2026-01-01", 1, 0.5))] == [18, 20]
+@pytest.mark.parametrize("job", [playback.HourlyAudience, playback.TrendingTitles, sessions.ViewingSessions])
+def test_rows_sixty_days_late_count_once_without_state_or_a_look_at_other_days(spark, hand_star, tmp_path, job):
+    live = job(spark, str(tmp_path / "job"), hand_star)
+    old, recent = (1, datetime(2026, 1, 1, 12), 1, 1, 1, 0.5), (2, datetime(2026, 3, 2, 12), 1, 1, 1, 0.5)
+    deliver(tmp_path, WATCH_PROGRESS, [old, recent])
+    live.follow(str(tmp_path)).awaitTermination()
+
+    untouched = {path: path.read_bytes() for path in tmp_path.glob("job/*/*/day=2026-03-02/*.parquet")}
+    for path in untouched:
+        path.write_bytes(b"deliberately corrupted for the test")
+    deliver(tmp_path, WATCH_PROGRESS, [old, (3, *old[1:])])
+    query = live.follow(str(tmp_path))
+    query.awaitTermination()
+    for path, content in untouched.items():
+        path.write_bytes(content)
+    assert untouched and not query.lastProgress["stateOperators"]
+    assert {row.report_count for row in live.read().collect()} == {2, 1}
+
+
+def test_one_chart_covers_its_week(spark, hand_star, tmp_path, play):
+    live = playback.TrendingTitles(spark, str(tmp_path / "job"), hand_star)
+    charts = play(live, ("2026-01-01", 1, 0.5), ("2026-01-02", 2, 0.5), ("2026-01-08", 2, 0.5), ("2026-01-09", 2, 0.5))
+    day = date(2026, 1, 8)
+    assert rows_of(live.read(day)) == [row for row in charts if row[0] == day] == [(day, 1, 2, 2)]
+
+
+def test_live_totals_follow_only_what_a_stored_star_has_committed(spark, hand_folder, tmp_path, monkeypatch):
+    store = scratch_copy(spark, hand_folder)
+    two_forms = frame(spark, SUBMISSIONS, [form(1), form(2, "2027-05-05")])
+
+    def live_views() -> dict[str, int]:
+        live = totals.DashboardTotals(spark, str(tmp_path), store.open())
+        live.follow(store.folder, files_per_batch=1).awaitTermination()
+        return {row.label: row.view_count for row in live.read().collect()}
+
+    assert live_views()["all"] == 7
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Batch, "commit", lambda _: 1 / 0)
+        append_views(store, two_forms)
+    assert live_views()["all"] == 7
+    append_views(store, two_forms)
+    assert live_views().items() >= {"all": 9, "2027-05": 1}.items()
+    append_views(store, frame(spark, SUBMISSIONS, [form(3)]))
+    store.compact()
+    store.remove_own_replaced()
+    assert live_views()["all"] == 10
+
+
+def test_ingest_takes_forms_out_of_order_and_compacts_as_it_goes(spark, hand_folder, tmp_path):
+    store = scratch_copy(spark, hand_folder)
+    for number in (4, 2, 3, 1):
+        deliver(tmp_path, SUBMISSIONS, [signup(number), signup(4)])
+    feed = read_feed(spark, str(tmp_path), SUBMISSIONS, files_per_batch=1)
+    forms.ingest_stream(feed, store, str(tmp_path / "checkpoint"), str(tmp_path), compact_after=2).awaitTermination()
+    assert store.state().live_batches == [0, 6] and store.open().fact_view.count() == 11
+    assert not Path(store.folder.removeprefix("file:"), "fact_view.parquet", "batch=1").exists()
+    assert read_dashboard(spark, str(tmp_path)).where("label = 'view_count'").first().value == 11

@@ -1,16 +1,17 @@
 """The writing jobs: what they store, and that they survive reruns and stops."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import against_sql, assert_matches_sql, fetch, query_name, rows_of
 from tests.tables import HAND_ROWS, calendar_row, form, frame, signup
 from viewmart import StarStore, open_star
-from viewmart.model import DIM_DATE, DIM_TITLE, DIM_USER, EXPORTS, FACT_VIEW, STAR_TABLES, SUBMISSIONS
-from viewmart.plans import append, load, publish, queries, script, sql, summary
+from viewmart.model import DIM_DATE, DIM_TITLE, DIM_USER, EXPORTS, FACT_VIEW, STAR_TABLES, SUBMISSIONS, WATCH_PROGRESS
+from viewmart.plans import append, history, load, playback, publish, queries, script, sql, summary, totals
 from viewmart.quality.sql import AUDIT_STAR_SQL, SCREENED_EXPORT_CTES, STORED
 from viewmart.reports import sql as reports_sql
 from viewmart.reports.dashboard import headline
@@ -25,6 +26,9 @@ JOBS = [
     (queries.load_table, sql.LOAD_TABLE_SQL),
     (queries.append_views, sql.APPEND_VIEWS_SQL),
     (queries.resume_append, sql.RESUME_APPEND_SQL),
+    (queries.compact_star, sql.COMPACT_STAR_SQL),
+    (queries.append_playback, sql.APPEND_PLAYBACK_SQL),
+    (queries.backfill_history, sql.BACKFILL_HISTORY_SQL),
     (queries.append_and_refresh, sql.APPEND_AND_REFRESH_SQL),
     (queries.publish_reports, sql.PUBLISH_REPORTS_SQL),
     (queries.dashboard_snapshot, sql.DASHBOARD_SNAPSHOT_SQL),
@@ -105,17 +109,94 @@ def test_a_load_replaces_everything_and_puts_each_line_in_one_place(spark, store
     assert_sound(store)
 
 
-def test_a_compacted_star_has_the_same_rows_and_remembers_its_forms(spark, store, tmp_path):
-    forms, copy = frame(spark, SUBMISSIONS, FORMS), StarStore(spark, str(tmp_path))
+def test_a_form_may_name_an_account_from_earlier_in_its_batch_but_not_from_later(spark, store):
+    forms = [form(1, user_id=6), signup(2), form(3, user_id=6), form(4, user_id=6, rating="9"), form(5, user_id=7)]
+    assert append.append_views(store, frame(spark, SUBMISSIONS, forms)) == append.AppendResult(2, 3, 9)
+    reasons = dict(rows_of(store.quarantined(SUBMISSIONS).select("submission_id", "failed_rules")))
+    assert reasons == {1: "user_id", 4: "rating", 5: "user_id"}
+    strict = frame(spark, SUBMISSIONS, [signup(6), form(7, user_id=7), form(8, user_id=6)])
+    assert append.append_views(store, strict, stored_users_only=True) == append.AppendResult(2, 1, 11)
+
+
+def test_a_compacted_star_has_the_same_rows_and_remembers_what_it_handled(spark, store, monkeypatch):
+    def contents() -> list:
+        tables = [*map(store.open().table, STAR_TABLES), *map(store.quarantined, (SUBMISSIONS, WATCH_PROGRESS))]
+        return [sorted(rows_of(table)) for table in tables]
+
+    folder, forms = Path(store.folder.removeprefix("file:")), frame(spark, SUBMISSIONS, FORMS)
+    played = [(10, datetime(2026, 5, 1), 1, 1, 1, 1.0), (11, datetime(2026, 6, 1), None, None, None, None)]
+    reports = frame(spark, WATCH_PROGRESS, played)
     append.append_views(store, forms)
-    load.compact_star(store, copy)
-    for table in STAR_TABLES:
-        assert sorted(rows_of(copy.open().table(table))) == sorted(rows_of(store.open().table(table)))
-    assert append.append_views(copy, forms) == append.AppendResult(0, 0, 9)
+    assert playback.append_playback(StarStore(spark, store.folder), reports) == append.AppendResult(1, 1, 10)
+    before, initial_load = contents(), set(folder.glob("*/batch=0/*"))
+    assert before[-1][0][-1] == "device_id,title_id,user_id,watched_fraction"
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Batch, "commit", stop)
+        store.compact()
+    store.remove_own_replaced()
+    assert contents() == before
+    for _ in range(2):
+        store.compact()
+        store.remove_own_replaced()
+        assert store.state().live_batches == [0, 3]
+    assert contents() == before and set(folder.glob("*/batch=0/*")) == initial_load
+    assert {Path(path).name for path in store.replaced_folders()} == {"batch=2"}
+    again = {append.append_views(store, forms), playback.append_playback(store, reports)}
+    assert again == {append.AppendResult(0, 0, 10)}
+
 
+def test_a_star_cannot_be_copied_onto_itself(store):
     with pytest.raises(StoreError, match="onto itself"):
-        load.compact_star(copy, copy)
-    assert copy.open().fact_view.count() == 9
+        store.replace({FACT_VIEW: store.open().fact_view})
+    assert store.open().fact_view.count() == 7
+
+
+def test_an_export_is_merged_once_even_after_a_stop(spark, store, tiny_folder, monkeypatch):
+    export = read_export(spark, tiny_folder)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Batch, "commit", stop)
+        history.backfill_history(store, export)
+    merged = history.backfill_history(store, export)
+    assert merged.total_views == 7 + merged.accepted == 7 + store.id_map(FACT_VIEW).count()
+    assert merged.rejected == store.quarantined(EXPORTS[FACT_VIEW]).count()
+    assert merged.accepted + merged.rejected == export[FACT_VIEW].count()
+    reordered = {table: lines.repartition(3) for table, lines in export.items()}
+    assert history.backfill_history(store, reordered) == append.AppendResult(0, 0, merged.total_views)
+    assert_sound(store)
+
+
+def test_a_failing_job_leaves_the_earlier_star_report_and_snapshot(spark, store, hand_star, tiny_folder, tmp_path):
+    def failing(rows):
+        return rows.withColumn("title_id", rows.title_id * 2**62 * 4)
+
+    export = read_export(spark, tiny_folder)
+    publish.publish_dashboard(hand_star, str(tmp_path))
+    publish.publish_reports(hand_star, str(tmp_path), ["top_titles"])
+    broken = hand_star.with_views(failing(hand_star.fact_view))
+    for job in (
+        lambda: load.load_star(store, export | {FACT_VIEW: failing(export[FACT_VIEW])}),
+        lambda: publish.publish_dashboard(broken, str(tmp_path)),
+        lambda: publish.publish_reports(broken, str(tmp_path), ["top_titles"]),
+    ):
+        with pytest.raises(Exception, match="overflow"):
+            job()
+    assert store.open().fact_view.count() == headline(publish.read_dashboard(spark, str(tmp_path))).first()[0] == 7
+    assert pq.read_table(tmp_path / "top_titles").num_rows
+
+
+def test_a_small_batch_writes_few_totals_and_can_bring_a_new_leader(spark, small_folder, tmp_path):
+    store = scratch_copy(spark, small_folder)
+    folder, view = Path(store.folder.removeprefix("file:")), store.open().fact_view.first()
+    publish.refresh_dashboard(store, str(tmp_path))
+    before = set(folder.glob("_totals/**/*.parquet"))
+    ids = {"title_id": view.title_id, "device_id": view.device_id}
+    forms = [signup(number, minutes_watched=str(10**number), **ids) for number in range(10)]
+    append.append_views(store, frame(spark, SUBMISSIONS, forms))
+    publish.refresh_dashboard(store, str(tmp_path))
+    written = set(folder.glob("_totals/**/*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 10 + 3
+    assert_matches_sql(publish.read_dashboard(spark, str(tmp_path)), sql.DASHBOARD_SNAPSHOT_SQL, str(folder))
 
 
 def test_deliveries_fill_a_new_star_from_id_one(spark, tmp_path):
@@ -135,7 +216,7 @@ def test_a_rebuild_replaces_all_outputs_even_after_a_stop(spark, tiny_folder, ro
     folder = str(tmp_path)
     publish.rebuild_and_publish(read_export(spark, tiny_folder), folder)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Batch, "read", stop)
+        patch.setattr(Batch, "commit", stop)
         publish.rebuild_and_publish(read_export(spark, rough_folder), folder)
 
     monthly = publish.rebuild_and_publish(read_export(spark, rough_folder), folder)["monthly_audience"]
@@ -164,7 +245,7 @@ def test_the_snapshot_is_ordered_json_with_plain_accents(hand_star, tmp_path):
 
 def test_a_refresh_reads_only_new_views_and_notices_a_replaced_star(spark, store, hand_star, tmp_path):
     def total_views() -> int:
-        return publish.with_current_totals(store).totals(DIM_USER).groupBy().sum("view_count").first()[0]
+        return totals.with_current_totals(store).totals(DIM_USER).groupBy().sum("view_count").first()[0]
 
     assert total_views() == 7
     append.append_views(store, frame(spark, SUBMISSIONS, FORMS))
@@ -179,16 +260,16 @@ def test_a_refresh_reads_only_new_views_and_notices_a_replaced_star(spark, store
 def test_a_stopped_merge_is_completed_and_other_months_are_untouched(
     spark, hand_star, hand_folder, tmp_path, monkeypatch, notes_before_stop
 ):
-    totals = summary.TitleMonthTotals(spark, str(tmp_path))
-    totals.merge(summary.increments(hand_star, 2)[0])
+    stored = summary.TitleMonthTotals(spark, str(tmp_path))
+    stored.merge(summary.increments(hand_star, 2)[0])
     december = list(tmp_path.glob("*/year=2025/month=12/*.parquet"))
 
     behaviours = iter([Journal.record] * notes_before_stop + [stop])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Journal, "record", lambda *arguments: next(behaviours)(*arguments))
-        totals.merge(hand_star)
-    totals.merge(hand_star)
-    assert_matches_sql(totals.read(), sql.TITLE_MONTH_TOTALS_SQL, hand_folder)
+        stored.merge(hand_star)
+    stored.merge(hand_star)
+    assert_matches_sql(stored.read(), sql.TITLE_MONTH_TOTALS_SQL, hand_folder)
     assert december and all(path.exists() for path in december)
 
 
@@ -225,3 +306,21 @@ def test_a_script_with_a_bad_statement_writes_nothing(spark, hand_folder, tmp_pa
     with pytest.raises(script.ScriptError, match="query_02"):
         script.run_sql_script(star, f"SELECT 1 AS one; {statement}", str(tmp_path))
     assert not any(tmp_path.iterdir())
+
+
+def test_nested_comments_and_raw_strings_are_understood(spark, hand_folder, tmp_path):
+    text = r"/* a /* b */ c; d */ SELECT 1 AS x; SELECT r'\' AS x; SELECT 'b' AS y"
+    results = script.run_sql_script(open_star(spark.newSession(), hand_folder), text, str(tmp_path))
+    assert [rows_of(result) for result in results.values()] == [[(1,)], [("\\",)], [("b",)]]
+
+
+def test_selecting_an_ungrouped_name_points_to_a_working_example(spark, hand_folder, tmp_path):
+    text = "SELECT title, count(*) FROM fact_view JOIN dim_title USING (title_id) GROUP BY title_id"
+    with pytest.raises(script.ScriptError, match="most_viewed_titles"):
+        script.run_sql_script(open_star(spark.newSession(), hand_folder), text, str(tmp_path))
+    assert "most_viewed_titles" in script.named_statements(queries.EXAMPLE_SCRIPT.read_text(encoding="utf-8"))
+
+
+def test_the_named_listing_holds_the_most_viewed_genre(spark, hand_folder, empty_folder):
+    assert {row.genre for row in queries.run_named_query(spark, hand_folder).collect()} == {"Ação"}
+    assert queries.run_named_query(spark, empty_folder).isEmpty()

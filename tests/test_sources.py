@@ -31,6 +31,19 @@ def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
         read_table(spark, str(folder), DIM_USER)
 
 
+@pytest.mark.parametrize("column", ["minutes_watched", "rating"])
+@pytest.mark.parametrize(("files", "faulty"), [(2, 0), (2, 1), (20, 0), (20, 19)])
+def test_a_column_that_any_one_file_lacks_is_an_error(spark, tmp_path, column, files, faulty):
+    views, folder = to_arrow(FACT_VIEW, [(1, 1, 1, 1, 1, 2**31 - 1, 0, None)]), tmp_path / "fact_view.parquet"
+    folder.mkdir()
+    for number in range(files):
+        pq.write_table(views, folder / f"part {number}.parquet")
+    assert read_table(spark, str(tmp_path), FACT_VIEW).count() == files
+    pq.write_table(to_arrow(FACT_VIEW, HAND_ROWS[FACT_VIEW]).drop_columns([column]), folder / f"part {faulty}.parquet")
+    with pytest.raises(SchemaError, match=f"lacks columns: {column}"):
+        read_table(spark, str(tmp_path), FACT_VIEW)
+
+
 def test_a_stored_copy_holds_the_same_rows_and_knows_its_sizes(spark, hand_folder):
     store = scratch_copy(spark, hand_folder)
     for table in STAR_TABLES:
@@ -59,19 +72,22 @@ def test_a_half_replaced_or_plain_folder_is_refused(spark, hand_folder):
         StarStore(spark, hand_folder).begin_append()
 
 
-def test_an_incremental_table_ignores_replays_and_reuses_its_folders(spark, tmp_path):
+def test_an_incremental_table_ignores_replays_reuses_its_folders_and_leaves_large_segments(spark, tmp_path):
     def opened(series: str = "") -> IncrementalTable:
-        return IncrementalTable(
-            spark, str(tmp_path), COUNTERS, summed("hits"), keep="hits != 0", compact_every=2, series=series
-        )
+        return IncrementalTable(spark, str(tmp_path), COUNTERS, summed("hits"), keep="hits != 0", series=series)
 
     assert rows_of(opened().read()) == []
-    for version in range(7):
-        changes = frame(spark, COUNTERS, [("always", 1), ("always", 1), ("flicker", (-1) ** version)])
+    bulk = {str(number): 1 for number in range(100)}
+    opened().merge(0, frame(spark, COUNTERS, list(bulk.items())))
+    first_files = set(tmp_path.glob("segment=*/*.parquet"))
+    for version in range(1, 21):
+        changes = frame(spark, COUNTERS, [("always", 1), ("always", 1), ("flicker", -((-1) ** version))])
         opened().merge(version, changes)
         opened().merge(version, changes)
-        assert dict(rows_of(opened().read())) == {"always": 2 * version + 2} | ({} if version % 2 else {"flicker": 1})
-    assert len(list(tmp_path.glob("segment-*"))) == 4
+        flicker = {"flicker": 1} if version % 2 else {}
+        assert dict(rows_of(opened().read())) == bulk | {"always": 2 * version} | flicker
+    assert len(list(tmp_path.glob("segment=*"))) < 16
+    assert first_files <= {Path(name.removeprefix("file://")) for name in opened().read().inputFiles()}
     assert rows_of(opened("another source").read()) == []
 
 

@@ -9,8 +9,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.live import forms, playback, sessions, totals
-from viewmart.model import DIM_DEVICE, DIM_TITLE, DIM_USER, EXPORTS, FACT_VIEW, STAR_TABLES, SUBMISSIONS
-from viewmart.plans import append, load, publish, script, summary
+from viewmart.model import DIM_DEVICE, DIM_TITLE, DIM_USER, EXPORTS, FACT_VIEW, STAR_TABLES, SUBMISSIONS, WATCH_PROGRESS
+from viewmart.plans import append, history, load, named, publish, script, summary
+from viewmart.plans.playback import append_playback
 from viewmart.reports.dashboard import headline
 from viewmart.reports.listings import table_row_counts
 from viewmart.reports.standard import REPORTS
@@ -30,6 +31,7 @@ _LIVE_TABLES = {
     "reject_monitor": forms.RejectMonitor,
 }
 _PREVIEW_ROWS = 50
+_USER_ERRORS = (SchemaError, StoreError, script.ScriptError, named.ParameterError, FileExistsError, FileNotFoundError)
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -57,11 +59,12 @@ def adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table_row_counts(store.open())
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Copy the star to a new folder with its small batches merged."""
-    target = StarStore(spark, args.output)
-    load.compact_star(StarStore(spark, args.star), target)
-    return table_row_counts(target.open())
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the star's small appended batches, and list the folders that it no longer needs."""
+    store = StarStore(spark, args.star)
+    store.compact()
+    for folder in store.replaced_folders():
+        print(folder)
 
 
 def load_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -87,6 +90,16 @@ def append_forms(spark: SparkSession, args: argparse.Namespace) -> None:
         publish.refresh_dashboard(store, args.dashboard)
 
 
+def append_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append players' reports as views. Reports that the star has handled before are skipped."""
+    print(append_playback(StarStore(spark, args.star), read_table(spark, args.input, WATCH_PROGRESS)))
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a bulk export into the star under new ids. An export that has been merged before is skipped."""
+    print(history.backfill_history(StarStore(spark, args.star), read_export(spark, args.input)))
+
+
 def reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the standard reports, each to its own folder."""
     star = publish.with_shared_totals(open_star(spark, args.star))
@@ -125,11 +138,17 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a live table current from its feed."""
-    live = _LIVE_TABLES[args.name](spark, f"{args.output}/{args.name}", open_star(spark, args.star), args.lateness)
-    live.start(read_feed(spark, args.input, live.feed, args.files_per_batch), args.every).awaitTermination()
+    live = _LIVE_TABLES[args.name](spark, f"{args.output}/{args.name}", open_star(spark, args.star))
+    live.follow(args.input, args.every, args.files_per_batch).awaitTermination()
     return live.read()
 
 
+def run_named(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one report, listing or sample with your own parameters and write its result."""
+    given = {name: value for name in named.PARAMETERS if (value := getattr(args, name)) is not None}
+    return named.run_named_query(open_star(spark, args.star), args.name, args.output, args.format, **given)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on the tables in a folder, and preview or write its result."""
     result = available_queries()[args.name](spark, args.input)
@@ -153,12 +172,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("create", create, "star")
     command("adopt", adopt, "input", "star")
-    command("compact", compact, "star", "output")
+    command("compact", compact, "star")
     command("load", load_export, "input", "star")
     command("insert", insert, "input", "star").add_argument("table", choices=_INSERTABLE)
     appending = command("append", append_forms, "input", "star")
     appending.add_argument("--by-month", action="store_true", help="commit one batch per calendar month")
     appending.add_argument("--dashboard", help="afterwards, refresh the snapshot in this folder")
+    command("playback", append_reports, "input", "star")
+    command("backfill", backfill, "input", "star")
     reporting = command("reports", reports, "star", "output")
     reporting.add_argument("--only", nargs="+", choices=REPORTS, default=list(REPORTS), metavar="REPORT")
     command("dashboard", dashboard, "star", "output")
@@ -169,7 +190,13 @@ def build_parser() -> argparse.ArgumentParser:
     ingesting = command("ingest", ingest, "input", "star", "output")
     following = command("follow", follow, "input", "star", "output")
     following.add_argument("name", choices=_LIVE_TABLES)
-    following.add_argument("--lateness", help='bound the state by ignoring rows later than this, such as "35 days"')
+    running = command("run", run_named, "star", "output")
+    running.add_argument("name", choices=named.NAMED_QUERIES, metavar="name")
+    for parameter, kind in named.PARAMETERS.items():
+        running.add_argument(f"--{parameter.replace('_', '-')}", type=kind)
+    running.epilog = "queries and their parameters:\n" + "\n".join(
+        f"  {name:26}{', '.join(named.parameters_of(name))}" for name in named.NAMED_QUERIES
+    )
     querying = command("query", query, "input")
     querying.add_argument("name", choices=available_queries(), metavar="name")
     querying.add_argument("--output", help=folders["output"])
@@ -177,7 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
         f"  {name:26}{function.__doc__.splitlines()[0]}" for name, function in available_queries().items()
     )
 
-    for sub in (reporting, scripting, querying):
+    for sub in (reporting, scripting, running, querying):
         sub.add_argument("--format", choices=FORMATS, default="parquet")
     for sub in (ingesting, following):
         sub.add_argument("--every", help='keep running with this trigger interval, such as "1 minute"')
@@ -189,7 +216,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     try:
         result = args.run(build_session(args.master), args)
-    except (SchemaError, StoreError, script.ScriptError, FileExistsError, FileNotFoundError) as error:
+    except _USER_ERRORS as error:
         raise SystemExit(f"viewmart: {error}") from error
     if result is not None:
         result.show(_PREVIEW_ROWS, truncate=60)

@@ -30,8 +30,3 @@ def months_apart(earlier: str, later: str) -> str:
 def hour_start(moment: str) -> str:
     """The first instant of a zoneless timestamp's clock hour, still zoneless."""
     return f"(CAST(CAST({moment} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({moment})))"
-
-
-def utc_hour(moment: str) -> str:
-    """The same hour read as UTC, in the zoned type that watermarks need."""
-    return f"timestamp_seconds(86400L * unix_date(CAST({moment} AS DATE)) + 3600 * hour({moment}))"

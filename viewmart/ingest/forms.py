@@ -9,7 +9,7 @@ from viewmart.functions.expressions import named, names_where, one_of
 from viewmart.functions.text import in_any_case, trimmed, whole_number
 from viewmart.ingest.keys import assign_keys
 from viewmart.model import DIM_USER, PLANS
-from viewmart.operators.skew import lookup
+from viewmart.operators.skew import lookup_each
 from viewmart.star import Star
 
 # The accepted answers to "did you watch to the end?", in any case.
@@ -48,6 +48,15 @@ _ID_FAULTS = {
 }
 
 
+def known_ids(star: Star) -> dict[str, DataFrame]:
+    """For ``lookup_each``: the flags has_device, has_title and has_user, and the title's duration."""
+    return {
+        "device_id": star.dim_device.selectExpr("device_id", "true AS has_device"),
+        "title_id": star.dim_title.selectExpr("title_id", "duration_min", "true AS has_title"),
+        "user_id": star.dim_user.selectExpr("user_id", "true AS has_user"),
+    }
+
+
 def once_each(forms: DataFrame) -> DataFrame:
     """The forms without their repeated deliveries."""
     return forms.dropDuplicates(["submission_id"])
@@ -107,10 +116,4 @@ def _typed(submissions: DataFrame, *kept: str) -> DataFrame:
 
 
 def _with_references(forms: DataFrame, star: Star, probe: DataFrame) -> DataFrame:
-    for table in (
-        star.dim_device.selectExpr("device_id", "true AS has_device"),
-        star.dim_title.selectExpr("title_id", "duration_min", "true AS has_title"),
-        star.dim_user.selectExpr("user_id", "true AS has_user"),
-    ):
-        forms = lookup(forms, table, table.columns[0], "left", spread_by="submission_id", probe=probe)
-    return forms
+    return lookup_each(forms, known_ids(star), "left", spread_by="submission_id", probe=probe)

@@ -1,12 +1,15 @@
 """From the fractions that players report to the measures that the star stores."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from viewmart.functions.expressions import literal, named
+from viewmart.functions.expressions import literal, named, names_where
+from viewmart.ingest.forms import known_ids
 from viewmart.model import COMPLETION_THRESHOLD
-from viewmart.operators.skew import lookup
+from viewmart.operators.skew import lookup, lookup_each
+from viewmart.star import Star
 
 VALID_FRACTION = "watched_fraction BETWEEN 0 AND 1"
+MINUTES_PLAYED = "greatest(floor(duration_min * watched_fraction), 1)"
 
 
 def derive_watch_measures(
@@ -19,8 +22,23 @@ def derive_watch_measures(
     valid = progress.where(VALID_FRACTION).dropDuplicates(["progress_id"])
     durations = dim_title.select("title_id", "duration_min")
     reports = lookup(valid, durations, "title_id", spread_by="progress_id", probe=progress)
-    measures = named(
-        minutes_watched="CAST(greatest(floor(duration_min * watched_fraction), 1) AS INT)",
+    return reports.select("progress_id", "title_id", *_measures(threshold))
+
+
+def check_reports(reports: DataFrame, star: Star, probe: DataFrame | None = None) -> DataFrame:
+    """Add a view's full_date and measures, and in ``failed_rules`` the fields that are null, unknown or out of range.
+
+    ``probe`` is as for ``lookup``.
+    """
+    faults = {f"{entity}_id": f"has_{entity} IS NULL" for entity in ("user", "title", "device")}
+    faults["watched_fraction"] = f"({VALID_FRACTION}) IS NOT TRUE"
+    known = lookup_each(reports, known_ids(star), "left", spread_by="progress_id", probe=probe)
+    derived = named(full_date="CAST(reported_at AS DATE)", rating="CAST(NULL AS INT)", failed_rules=names_where(faults))
+    return known.select(*reports.columns, *derived, *_measures(COMPLETION_THRESHOLD))
+
+
+def _measures(threshold: float) -> list[Column]:
+    return named(
+        minutes_watched=f"CAST(if({VALID_FRACTION}, {MINUTES_PLAYED}, NULL) AS INT)",
         completed=f"if(watched_fraction > {literal(float(threshold))}, 1, 0)",
     )
-    return reports.select("progress_id", "title_id", *measures)

@@ -51,6 +51,23 @@ forms AS (
 accepted AS (SELECT * FROM forms WHERE bad_answers = [] AND bad_ids = [])
 """
 
+# Also defines admitted: the accepted forms, and those whose only fault is a user that an earlier form registered.
+ADMITTED_FORMS_CTES = f"""
+{CHECKED_FORMS_CTES},
+accounts AS (
+    SELECT submission_id AS registered_by,
+        (SELECT coalesce(max(user_id), 0) FROM dim_user) + row_number() OVER (ORDER BY submission_id) AS account_id
+    FROM accepted WHERE is_signup
+),
+admitted AS (
+    SELECT accepted.* REPLACE (coalesce(user_id, account_id) AS user_id)
+    FROM accepted LEFT JOIN accounts ON submission_id = registered_by
+    UNION ALL
+    SELECT forms.* FROM forms JOIN accounts ON user_id = account_id
+    WHERE registered_by < submission_id AND bad_answers = [] AND bad_ids = ['user_id']
+)
+"""
+
 BUILD_CALENDAR_SQL = f"""
 SELECT *, {_CALENDAR_FIELDS} FROM (
     SELECT n AS date_id, coalesce((SELECT max(full_date) FROM dim_date), DATE '2025-12-31') + n::INT AS full_date

@@ -11,7 +11,6 @@ from viewmart.model import SUBMISSIONS, Table
 from viewmart.plans.append import append_views
 from viewmart.plans.publish import refresh_dashboard
 from viewmart.sources.store import StarStore
-from viewmart.star import Star
 
 
 def ingest_stream(
@@ -19,17 +18,22 @@ def ingest_stream(
     store: StarStore,
     checkpoint: str,
     dashboard_folder: str,
-    known: Star | None = None,
     every: str | None = None,
+    compact_after: int = 32,
 ) -> StreamingQuery:
     """Append each micro-batch of forms to the stored star and republish the dashboard.
 
     The star recognises forms that it has handled, so the stream needs no state, and not even a lost
-    checkpoint can double a view. ``known`` is as for ``append_views``.
+    checkpoint can double a view. Every ``compact_after`` batches are merged, which keeps the files few.
     """
 
     def ingest(batch: DataFrame, _number: int) -> None:
-        append_views(store, batch, known)
+        append_views(store, batch)
+        state = store.state()
+        if state.batch - state.settled[-1] >= compact_after:
+            # Readers have had a whole cycle to finish with the batches that the last compaction replaced.
+            store.remove_own_replaced()
+            store.compact()
         refresh_dashboard(store, dashboard_folder)
 
     return start_stream(submissions, ingest, checkpoint, every)
@@ -41,9 +45,10 @@ class RejectMonitor(LiveTable):
     feed = SUBMISSIONS
     stored = Table("form_outcomes", {"full_date": "date", "failed_rules": "string", "forms": "bigint"})
     combine = summed("forms")
+    once_by = {"submission_id": "bigint"}
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        return self.with_event_hour(feed, "submitted_at").dropDuplicates(["submission_id", "event_hour"])
+        return feed.selectExpr("*", "CAST(submitted_at AS DATE) AS day")
 
     def changes(self, batch: DataFrame) -> DataFrame:
         return check_forms(batch, self.star).selectExpr("full_date", "failed_rules", "1 AS forms")

@@ -1,85 +1,87 @@
 """Live tables fed by players' progress reports, which may arrive late and more than once."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import hour_start
 from viewmart.functions.expressions import literal, named
+from viewmart.functions.measures import summed
 from viewmart.ingest.progress import VALID_FRACTION
 from viewmart.live.table import LiveTable
 from viewmart.model import COMPLETION_THRESHOLD, WATCH_PROGRESS, Table
 from viewmart.operators.ordering import top_per_group
 from viewmart.operators.skew import lookup
 
-_FINISHED = f"watched_fraction > {literal(COMPLETION_THRESHOLD)}"
-
+REPORT_DAY = "CAST(reported_at AS DATE) AS day"
 
-def _latest(*counters: str) -> dict[str, str]:
-    """For counters that only grow, the latest value is the highest."""
-    return {name: f"max({name})" for name in counters}
+_FINISHED = f"watched_fraction > {literal(COMPLETION_THRESHOLD)}"
 
 
 class HourlyAudience(LiveTable):
     """Reports, exact distinct viewers and completions per clock hour and type of device."""
 
     feed = WATCH_PROGRESS
-    combine = _latest("report_count", "viewers", "completed_count")
+    combine = summed("report_count", "viewers", "completed_count")
     stored = Table(
         "hourly_audience", {"hour_start": "timestamp_ntz", "device_type": "string", **dict.fromkeys(combine, "bigint")}
     )
+    once_by = {"hour_start": "timestamp_ntz", "device_type": "string", "is_report": "boolean", "id": "bigint"}
 
     def updates(self, feed: DataFrame) -> DataFrame:
+        return feed.selectExpr("*", REPORT_DAY)
+
+    def sightings(self, batch: DataFrame) -> DataFrame:
+        """A report is a sighting of itself and of its viewer."""
         devices = self.star.dim_device.select("device_id", "device_type")
-        reports = lookup(self.with_event_hour(feed, "reported_at"), devices, "device_id", spread_by="progress_id")
-        # A report is a sighting of itself and of its viewer, and one pass keeps the first sighting of each.
-        sightings = reports.selectExpr(
-            "event_hour",
+        sightings = lookup(batch, devices, "device_id", spread_by="progress_id").selectExpr(
+            "day",
             f"{hour_start('reported_at')} AS hour_start",
             "device_type",
             f"{_FINISHED} AND {VALID_FRACTION} AS finished",
             "stack(2, true, progress_id, false, user_id) AS (is_report, id)",
         )
-        firsts = sightings.where("id IS NOT NULL").dropDuplicates(["event_hour", "device_type", "is_report", "id"])
-        return firsts.groupBy("event_hour", "hour_start", "device_type").agg(
-            *named(
-                report_count="count_if(is_report)",
-                viewers="count_if(NOT is_report)",
-                completed_count="count_if(is_report AND finished)",
-            )
+        return sightings.where("id IS NOT NULL")
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        counts = named(
+            report_count="int(is_report)",
+            viewers="int(NOT is_report)",
+            completed_count="if(is_report AND finished, 1, 0)",
         )
+        return batch.select("hour_start", "device_type", *counts)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
 class TrendingTitles(LiveTable):
-    """The most played known titles in the week ending on each day.
-
-    Counts only grow, so a title can be on a chart only if it was among the best of the batch that last
-    changed its count. Just those are stored.
-    """
+    """The most played known titles in the week ending on each day, from stored counts per day and title."""
 
     feed = WATCH_PROGRESS
-    stored = Table("trending_titles", {"last_day": "date", "title_id": "bigint", "report_count": "bigint"})
-    combine = _latest("report_count")
+    stored = Table("daily_plays", {"day": "date", "title_id": "bigint", "report_count": "bigint"})
+    combine = summed("report_count")
+    once_by = {"progress_id": "bigint"}
     chart_length = 8
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        reports = self.with_event_hour(feed, "reported_at").where("title_id IS NOT NULL")
-        firsts = reports.select("progress_id", "event_hour", "title_id").dropDuplicates(["progress_id", "event_hour"])
-        week = F.window("event_hour", "7 days", "1 day")
-        return firsts.groupBy(week, "title_id").agg(*named(report_count="count(*)"))
+        return feed.where("title_id IS NOT NULL").selectExpr(REPORT_DAY, "progress_id", "title_id")
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        last_day = "date_from_unix_date(CAST(unix_seconds(window.end) div 86400 AS INT) - 1) AS last_day"
-        counts = batch.selectExpr(last_day, "title_id", "report_count")
-        return self._charts(counts.join(self.star.dim_title, "title_id", "left_semi"))
-
-    def read(self) -> DataFrame:
-        return self._charts(self.table.read()).select("last_day", "position", "title_id", "report_count")
+        counts = batch.groupBy("day", "title_id").agg(*named(report_count="count(*)"))
+        return counts.join(self.star.dim_title, "title_id", "left_semi")
 
-    def _charts(self, counts: DataFrame) -> DataFrame:
-        return top_per_group(counts, ["last_day"], [F.desc("report_count"), "title_id"], self.chart_length)
+    def read(self, last_day: date | None = None) -> DataFrame:
+        """Every day's chart, or just that of ``last_day``, for which only its week is read."""
+        plays, weeks = self.table.read_parts(), "sequence(day, day + 6)"
+        if last_day:
+            end = literal(last_day)
+            plays, weeks = plays.where(f"day BETWEEN {end} - 6 AND {end}"), f"array({end})"
+        counts = plays.selectExpr("*", f"explode({weeks}) AS last_day").groupBy("last_day", "title_id")
+        order = [F.desc("report_count"), "title_id"]
+        charts = top_per_group(counts.agg(*named(**self.combine)), ["last_day"], order, self.chart_length)
+        return charts.select("last_day", "position", "title_id", "report_count")
 
 
 class ContinueWatching(LiveTable):
@@ -99,7 +101,6 @@ class ContinueWatching(LiveTable):
         },
     )
     combine = {"report": "max(report)"}
-    stateful = False
 
     def updates(self, feed: DataFrame) -> DataFrame:
         usable = feed.where(f"user_id IS NOT NULL AND title_id IS NOT NULL AND {VALID_FRACTION}")

@@ -1,4 +1,4 @@
-"""The streaming jobs as trial runs: each streams a table in a folder into scratch space until it has caught up,
+"""The live jobs as trial runs: each streams a table in a folder into scratch space until it has caught up,
 and returns the stored result. The command line runs the same jobs for good.
 """
 
@@ -17,7 +17,7 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the submissions into a copy of the star and return the views and users added per day."""
     store, job = scratch_copy(spark, folder), scratch_folder(spark, "ingest")
     feed = read_feed(spark, folder, SUBMISSIONS)
-    forms.ingest_stream(feed, store, f"{job}/checkpoint", job, known=open_star(spark, folder)).awaitTermination()
+    forms.ingest_stream(feed, store, f"{job}/checkpoint", job).awaitTermination()
     views = store.open().with_views(store.rows_added(FACT_VIEW, after_batch=0)).summarize("full_date")
     signups = store.rows_added(DIM_USER, after_batch=0).groupBy(*named(full_date="signup_date")).count()
     days = views.join(signups, "full_date", "left")
@@ -56,5 +56,5 @@ def stream_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def _catch_up(job: type[LiveTable], spark: SparkSession, folder: str) -> DataFrame:
     live = job(spark, scratch_folder(spark, "stream"), open_star(spark, folder))
-    live.start(read_feed(spark, folder, job.feed)).awaitTermination()
+    live.follow(folder).awaitTermination()
     return live.read()

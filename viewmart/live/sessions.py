@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 
 from viewmart.functions.dates import hour_start
-from viewmart.functions.expressions import literal, named
+from viewmart.functions.expressions import named
 from viewmart.functions.measures import summed
-from viewmart.live.table import LiveTable
+from viewmart.live.playback import REPORT_DAY
+from viewmart.live.table import LiveTable, on_days_of
 from viewmart.model import WATCH_PROGRESS, Table
 from viewmart.operators.skew import lookup
 from viewmart.sources.scratch import materialize
 
 _GAP = "INTERVAL 60 MINUTES"
+_NEAR_MIDNIGHT = "(hour(session_start) = 0 OR hour(session_end) = 23)"
 _SESSION = ("user_id", "session_start", "session_end")
 _SPAN = {"session_start": "min(session_start)", "session_end": "max(session_end)"}
 
@@ -19,14 +21,16 @@ class ViewingSessions(LiveTable):
     """Each user's sittings: reports that follow one another within an hour.
 
     Spark's session windows must close at a watermark, and here a report of any age may still join two
-    sessions. So the table holds one row per session and title, and each batch takes back the stored sessions
-    near its reports with negative counts and stores what they have grown into.
+    sessions. So the table holds one row per title and part of a session within one day. Each batch takes back
+    the stored parts of its users and days with negative counts, and stores what they have grown into. The parts
+    on both sides of a midnight are joined when the table is read.
     """
 
     feed = WATCH_PROGRESS
     stored = Table(
         "session_titles",
         {
+            "day": "date",
             "user_id": "bigint",
             "session_start": "timestamp_ntz",
             "session_end": "timestamp_ntz",
@@ -36,44 +40,44 @@ class ViewingSessions(LiveTable):
     )
     combine = summed("report_count")
     keep = "report_count != 0"
+    once_by = {"progress_id": "bigint"}
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        reports = self.with_event_hour(feed, "reported_at").where("user_id IS NOT NULL")
-        return reports.drop("device_id", "watched_fraction").dropDuplicates(["progress_id", "event_hour"])
+        return feed.where("user_id IS NOT NULL").drop("device_id", "watched_fraction").selectExpr("*", REPORT_DAY)
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        fresh = batch.groupBy("user_id", "event_hour", "title_id").agg(
+        fresh = batch.groupBy("day", "user_id", *named(hour="hour(reported_at)"), "title_id").agg(
             *named(session_start="min(reported_at)", session_end="max(reported_at)", report_count="count(*)")
         )
-        nearby = self._stored_near(batch).selectExpr("*", "true AS is_stored")
-        pieces = materialize(fresh.drop("event_hour").unionByName(nearby, allowMissingColumns=True))
-        withdrawn = pieces.where("is_stored").selectExpr(*_SESSION, "title_id", "-report_count AS report_count")
-        return _stitched(pieces.drop("is_stored")).unionByName(withdrawn)
+        touched = self._stored_parts(batch).selectExpr("*", "true AS is_stored")
+        pieces = materialize(fresh.drop("hour").unionByName(touched, allowMissingColumns=True))
+        withdrawn = pieces.where("is_stored").withColumn("report_count", -pieces.report_count)
+        return _stitched(pieces, "user_id", "day").unionByName(withdrawn)
 
     def read(self) -> DataFrame:
-        sessions = self.table.read().groupBy(*_SESSION)
-        return sessions.agg(*named(report_count="sum(report_count)", title_count="count(title_id)"))
+        parts = self.table.read()
+        whole = _stitched(parts.where(_NEAR_MIDNIGHT), "user_id").unionByName(parts.where(f"NOT {_NEAR_MIDNIGHT}"))
+        counts = named(report_count="sum(report_count)", title_count="count(DISTINCT title_id)")
+        return whole.groupBy(*_SESSION).agg(*counts)
 
-    def _stored_near(self, batch: DataFrame) -> DataFrame:
-        """The stored sessions that touch the stretch of time between a user's first and last new report."""
-        reach = named(earliest=f"min(reported_at) - {_GAP}", latest=f"max(reported_at) + {_GAP}")
-        recent = self.table.read().where(f"session_end >= {literal(batch.agg(*reach).first().earliest)}")
-        candidates = recent.join(batch.groupBy("user_id").agg(*reach), "user_id")
-        return candidates.where("session_end >= earliest AND session_start <= latest").drop("earliest", "latest")
+    def _stored_parts(self, batch: DataFrame) -> DataFrame:
+        stored, active = self.table.read().where(on_days_of(batch)), batch.select("day", "user_id").distinct()
+        return lookup(stored, active, ["day", "user_id"], "left_semi", spread_by="title_id, session_start")
 
 
-def _stitched(pieces: DataFrame) -> DataFrame:
+def _stitched(pieces: DataFrame, *within: str) -> DataFrame:
     """Give pieces of sessions the start and end of the whole session that they belong to.
 
     Pieces that start in the same clock hour always belong together, so the window over a user runs over
     hours, not reports, and stays small for a player that never stops.
     """
     pieces = pieces.selectExpr("*", f"{hour_start('session_start')} AS hour")
-    by_hour = "PARTITION BY user_id ORDER BY hour"
+    group = f"PARTITION BY {', '.join(within)}"
+    by_hour = f"{group} ORDER BY hour"
     reached = f"max(session_end) OVER ({by_hour} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    whole_sitting = {name: f"{edge} OVER (PARTITION BY user_id, sitting)" for name, edge in _SPAN.items()}
+    whole_sitting = {name: f"{edge} OVER ({group}, sitting)" for name, edge in _SPAN.items()}
     bounds = (
-        pieces.groupBy("user_id", "hour")
+        pieces.groupBy(*within, "hour")
         .agg(*named(**_SPAN))
         .selectExpr("*", f"session_start > {reached} + {_GAP} AS follows_gap")
         .selectExpr("*", f"count_if(follows_gap) OVER ({by_hour}) AS sitting")

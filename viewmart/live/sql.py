@@ -1,15 +1,15 @@
-"""What the streaming jobs hold once they have seen their whole feed, stated in DuckDB SQL for the tests."""
+"""What the live jobs hold once they have seen their whole feed, stated in DuckDB SQL for the tests."""
 
-from viewmart.ingest.sql import CHECKED_FORMS_CTES
+from viewmart.ingest.sql import ADMITTED_FORMS_CTES, CHECKED_FORMS_CTES
 from viewmart.reports.sql import COMPLETION_PCT, DAY_KIND
 
 _REPORTS = "(SELECT DISTINCT * FROM watch_progress)"
 
 INGEST_STREAM_SQL = f"""
-WITH {CHECKED_FORMS_CTES}
+WITH {ADMITTED_FORMS_CTES}
 SELECT full_date, count(*) AS view_count, sum(minutes_watched)::BIGINT AS total_minutes,
        count(*) FILTER (is_signup) AS new_users
-FROM accepted GROUP BY full_date
+FROM admitted GROUP BY full_date
 """
 
 DASHBOARD_TOTALS_SQL = "\nUNION ALL ".join(

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: starting a query, and a stored table that a stream keeps current."""
+"""What the live jobs share: starting a query, and a stored table that a stream keeps current."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
@@ -6,23 +6,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewmart.functions.dates import utc_hour
+from viewmart.functions.expressions import one_of
 from viewmart.model import Table
-from viewmart.session import apply_defaults
 from viewmart.sources import files
 from viewmart.sources.incremental import IncrementalTable
 from viewmart.sources.scratch import materialize, scratch_scope
+from viewmart.sources.tables import read_feed
 from viewmart.star import Star
 
-# State goes to disk instead of the heap, unless the session has chosen otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_stream(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
@@ -36,63 +27,73 @@ def start_stream(
         with scratch_scope(batch.sparkSession):
             handle(batch, number)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
-    # A query copies the session's settings when it starts, so they can be taken back straight away.
-    borrowed = apply_defaults(rows.sparkSession, _STATE_SETTINGS)
-    try:
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-    finally:
-        for name in borrowed:
-            rows.sparkSession.conf.unset(name)
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def on_days_of(rows: DataFrame) -> str:
+    """SQL for whether a ``day`` occurs in the rows, in a form that prunes partitions."""
+    days = [day for (day,) in rows.select("day").distinct().collect()]
+    return one_of("day", days) if days else "false"
 
 
 class LiveTable(ABC):
     """A result in ``folder`` that a feed keeps current. Starting it again on the same folder resumes it.
 
-    By default a row counts however late it arrives, so the stream's state keeps every id that it has seen.
-    A ``lateness`` such as ``"35 days"`` bounds that state, at the price of ignoring rows that are later still.
-    The dimensions are those of ``star`` and stay fixed until the job is started again.
+    A row counts however late it arrives, and the executors hold no state. A second delivery is an identical
+    row and so falls on the same day. The keys seen so far are therefore stored by day, and a micro-batch reads
+    only the days that it touches. The dimensions are those of ``star`` until the job is started again.
 
-    A subclass names its ``feed``, its ``stored`` table with that table's ``combine`` and ``keep`` rules, and
-    whether ``updates`` is ``stateful``.
+    A subclass names its ``feed``, its ``stored`` table with that table's ``combine`` and ``keep`` rules, and in
+    ``once_by`` the columns and types of ``sightings`` that, with ``day``, identify a row that must count once.
     """
 
     feed: Table
     stored: Table
     combine: Mapping[str, str]
     keep = "true"
-    stateful = True
+    once_by: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, folder: str, star: Star, lateness: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, star: Star):
+        self.spark = spark
+        self.folder = folder
         self.star = star
         self.table = IncrementalTable(spark, f"{folder}/{self.stored.name}", self.stored, self.combine, self.keep)
-        self._checkpoint = f"{folder}/checkpoint"
-        self._lateness = lateness
-
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. ``every`` is as for ``start_stream``."""
-        if self.table.version() >= 0 and not files.exists(feed.sparkSession, self._checkpoint):
-            raise FileNotFoundError(f"{self._checkpoint} is gone, so rows would count twice; start in a new folder")
+        self._seen = IncrementalTable(spark, f"{folder}/seen", Table("seen", {"day": "date", **self.once_by}), {})
 
-        def merge(batch: DataFrame, number: int) -> None:
-            # Reading a batch is what commits the stream's state, so it must happen exactly once, even in a replay.
-            self.table.merge(number, self.changes(materialize(batch) if self.stateful else batch))
+    def follow(self, source: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Start or resume the job on its feed in the folder ``source``."""
+        return self.start(read_feed(self.spark, source, self.feed, files_per_batch), every)
 
-        return start_stream(self.updates(feed), merge, self._checkpoint, every)
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job on any stream of its feed's rows. ``every`` is as for ``start_stream``."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if self.table.version() >= 0 and not files.exists(self.spark, checkpoint):
+            raise FileNotFoundError(f"{checkpoint} is gone, so rows would count twice; start in a new folder")
+        return start_stream(self.updates(feed), self._merge, checkpoint, every)
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job, from the feed to the rows that each micro-batch delivers."""
+        """The row-by-row part of the job, from the feed to the rows that each micro-batch delivers."""
         return feed
 
+    def sightings(self, batch: DataFrame) -> DataFrame:
+        """A micro-batch as the rows that ``once_by`` identifies."""
+        return batch
+
     def changes(self, batch: DataFrame) -> DataFrame:
-        """The rows to merge into the stored table for one micro-batch."""
+        """The rows to merge into the stored table for the new rows of one micro-batch."""
         return batch
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished micro-batch."""
 
-    def with_event_hour(self, feed: DataFrame, moment: str) -> DataFrame:
-        """Add ``event_hour``. State that is keyed by it is released once it falls behind the lateness."""
-        timed = feed.selectExpr("*", f"{utc_hour(moment)} AS event_hour")
-        return timed.withWatermark("event_hour", self._lateness) if self._lateness else timed
+    def _merge(self, batch: DataFrame, number: int) -> None:
+        if not self.once_by:
+            self.table.merge(number, self.changes(batch))
+            return
+        keys, seen = ["day", *self.once_by], self._seen.read().where(on_days_of(batch))
+        fresh = materialize(self.sightings(batch).dropDuplicates(keys).join(seen, keys, "left_anti"))
+        # The keys are recorded last, so that a replay after a stop in between finds the same rows new.
+        self.table.merge(number, self.changes(fresh))
+        self._seen.merge(number, fresh)

@@ -1,13 +1,16 @@
 """Live dashboard totals from the stream of appended views."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.functions.dates import DAY_KIND_LABEL, MONTH_LABEL
 from viewmart.functions.measures import COMPLETION_PCT, summed
-from viewmart.live.table import LiveTable
+from viewmart.live.table import LiveTable, start_stream
 from viewmart.model import DIM_DATE, DIM_DEVICE, DIM_TITLE, FACT_VIEW, Table
 from viewmart.operators.combine import union_all
+from viewmart.sources.incremental import IncrementalTable
 from viewmart.sources.scratch import materialize
+from viewmart.sources.store import StarStore, is_stored_star
 from viewmart.star import key_totals
 
 _SUMS = ("view_count", "total_minutes", "completed_views")
@@ -22,7 +25,29 @@ class DashboardTotals(LiveTable):
     feed = FACT_VIEW
     stored = Table("dashboard_totals", {"breakdown": "string", "label": "string", **dict.fromkeys(_SUMS, "bigint")})
     combine = summed(*_SUMS)
-    stateful = False
+
+    def follow(self, source: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """A stored star is followed by its commits, because its files may belong to a batch that never finishes.
+
+        Each batch counts once, by its number, with the dimensions as they then are. A replaced star starts over.
+        """
+        if not is_stored_star(self.spark, source):
+            return super().follow(source, every, files_per_batch)
+        store = StarStore(self.spark, source)
+
+        def open_table(edition: str) -> IncrementalTable:
+            folder = f"{self.folder}/{self.stored.name}"
+            return IncrementalTable(self.spark, folder, self.stored, self.combine, series=edition)
+
+        def catch_up(commits: DataFrame, _number: int) -> None:
+            edition = store.state().edition
+            self.star, self.table = store.open(), open_table(edition)
+            (newest,) = commits.where(f"edition = '{edition}'").selectExpr("coalesce(max(batch), -1)").first()
+            if newest > (counted := self.table.version()):
+                self.table.merge(newest, self.changes(store.rows_added(FACT_VIEW, counted, newest)))
+
+        self.table = open_table(store.state().edition)
+        return start_stream(store.commits(files_per_batch), catch_up, f"{self.folder}/checkpoint", every)
 
     def updates(self, feed: DataFrame) -> DataFrame:
         return feed.drop("view_id", "user_id")

@@ -32,6 +32,10 @@ class Table:
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.name}.parquet"
+
     @property
     def mandatory(self) -> list[str]:
         return [name for name in self.columns if name not in self.optional]

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from viewmart.functions.expressions import named, one_of
 from viewmart.sources.scratch import cached, materialize
@@ -20,16 +22,50 @@ from viewmart.sources.scratch import cached, materialize
 _SALT = "_salt"
 _SAMPLED_ROWS_PER_PARTITION = 500
 _NEGLIGIBLE_BYTES = 1 << 20
-_PIECES_IN_A_STREAM = 16
+_REMEMBERED_MEASURES = 64
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """Rows that equal any others with the same plan and size, so that what was measured of them can be reused."""
+
+    identity: tuple
+    rows: DataFrame = field(compare=False)
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> _Scan:
+        return cls((rows.semanticHash(), _planned_bytes(rows), rows.schema.simpleString()), rows)
+
+
 def can_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _planned_bytes(table) <= _broadcast_limit(table)
+    """Whether the table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark estimates from file sizes, in which repeated text takes next to nothing. So text is measured decoded.
+    """
+    limit = _broadcast_limit(table)
+    return _planned_bytes(table) <= limit and (not _text_sizes(table) or _text_bytes(_Scan.of(table)) <= limit)
+
+
+def _text_sizes(table: DataFrame) -> list[str]:
+    """SQL for the size of each value of variable length in a row."""
+
+    def sizes(path: str, data_type: DataType) -> Iterator[str]:
+        if isinstance(data_type, StructType):
+            for part in data_type:
+                yield from sizes(f"{path}.`{part.name}`".lstrip("."), part.dataType)
+        elif isinstance(data_type, StringType | BinaryType | ArrayType | MapType):
+            yield f"coalesce(octet_length(CAST({path} AS STRING)), 0L)"
+
+    return list(sizes("", table.schema))
+
+
+@lru_cache(_REMEMBERED_MEASURES)
+def _text_bytes(scan: _Scan) -> int:
+    return scan.rows.selectExpr(f"coalesce(sum({' + '.join(_text_sizes(scan.rows))}), 0)").collect()[0][0]
 
 
 def _is_negligible(rows: DataFrame) -> bool:
@@ -60,28 +96,16 @@ class HotKeys:
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """A key is hot when it fills half a shuffle partition, so there are at most two per partition.
 
-        Each is cut into pieces of at most an eighth of a partition. A stream cannot be sampled ahead, so
-        all of its keys count as hot.
+        Each is cut into pieces of at most an eighth of a partition.
         """
-        if rows.isStreaming:
-            return cls(columns, "true", str(_PIECES_IN_A_STREAM))
-        if _is_negligible(rows):
-            return cls(columns)
-        partitions, total = shuffle_partitions(rows), max(rows.count(), 1)
-        sampled = min(total, _SAMPLED_ROWS_PER_PARTITION * partitions)
-        # Hashes depend on the type, and the other side of a join may hold the same keys as a narrower one.
-        typed = (f"try_cast({name} AS {rows.schema[name].dataType.simpleString()})" for name in columns)
-        fingerprint = f"xxhash64({', '.join(typed)})"
-        sample = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(sampled / total, seed=0)
-        counts = sample.groupBy("fingerprint").count()
-        hot = dict(counts.where(f"count > 1 AND count * {2 * partitions} >= {sampled}").collect())
-        if not hot:
-            return cls(columns)
-        keys_by_pieces = defaultdict(list)
-        for key, count in hot.items():
-            keys_by_pieces[2 ** math.ceil(math.log2(8 * partitions * count / sampled))].append(key)
-        cases = (f"WHEN {one_of(fingerprint, keys)} THEN {pieces}" for pieces, keys in keys_by_pieces.items())
-        return cls(columns, one_of(fingerprint, hot), f"CASE {' '.join(cases)} END")
+        return cls.find_each(rows, [columns])[0]
+
+    @classmethod
+    def find_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+        """The hot values of several keys, from one sample of the rows."""
+        if not keys or _is_negligible(rows):
+            return [cls(columns) for columns in keys]
+        return _profile(_Scan.of(rows), tuple(map(tuple, keys)), shuffle_partitions(rows))
 
     def __bool__(self) -> bool:
         return self.condition != "false"
@@ -103,6 +127,30 @@ class HotKeys:
         return table.selectExpr("*", f"explode(sequence(0, if({self.condition}, {self.pieces} - 1, 0))) AS {_SALT}")
 
 
+@lru_cache(_REMEMBERED_MEASURES)
+def _profile(scan: _Scan, keys: tuple[tuple[str, ...], ...], partitions: int) -> list[HotKeys]:
+    rows, total = scan.rows, max(scan.rows.count(), 1)
+    sampled = min(total, _SAMPLED_ROWS_PER_PARTITION * partitions)
+
+    def fingerprint(columns: Sequence[str]) -> str:
+        # Hashes depend on the type, and the other side of a join may hold the same keys as a narrower one.
+        typed = (f"try_cast({name} AS {rows.schema[name].dataType.simpleString()})" for name in columns)
+        return f"xxhash64({', '.join(typed)})"
+
+    sample = rows.selectExpr(f"array({', '.join(map(fingerprint, keys))}) AS prints").sample(sampled / total, seed=0)
+    counts = sample.selectExpr("posexplode(prints) AS (key, value)").groupBy("key", "value").count()
+    values_by_pieces = [defaultdict(list) for _ in keys]
+    for key, value, count in counts.where(f"count > 1 AND count * {2 * partitions} >= {sampled}").collect():
+        values_by_pieces[key][2 ** math.ceil(math.log2(8 * partitions * count / sampled))].append(value)
+
+    def hot_keys(columns: Sequence[str], hot: Mapping[int, list[int]]) -> HotKeys:
+        cases = (f"WHEN {one_of(fingerprint(columns), values)} THEN {pieces}" for pieces, values in hot.items())
+        condition = one_of(fingerprint(columns), (value for values in hot.values() for value in values))
+        return HotKeys(columns, condition, f"CASE {' '.join(cases)} END") if hot else HotKeys(columns)
+
+    return list(map(hot_keys, keys, values_by_pieces))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -117,11 +165,34 @@ def lookup(
     ``how`` is an inner or left-sided join type. ``spread_by`` must vary among the rows of one key.
     ``probe`` is a cheaper table with the same key distribution as ``rows``, to look for hot keys in.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if can_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    hot = HotKeys.find(rows if probe is None else probe, keys)
-    return hot.spread(rows, spread_by).join(hot.replicate(table), hot.shuffle_keys, how).drop(_SALT)
+    return lookup_each(rows, {on if isinstance(on, str) else tuple(on): table}, how, spread_by=spread_by, probe=probe)
+
+
+def lookup_each(
+    rows: DataFrame,
+    tables: Mapping[str | tuple[str, ...], DataFrame],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` in several tables, given under their keys, with a single search for hot keys."""
+    joins = [([on] if isinstance(on, str) else list(on), table, can_broadcast(table)) for on, table in tables.items()]
+    shuffled = [keys for keys, _, is_small in joins if not is_small]
+    hot_keys = iter(HotKeys.find_each(rows if probe is None else probe, shuffled))
+    for keys, table, is_small in joins:
+        if is_small:
+            rows = rows.join(F.broadcast(table), keys, how)
+        else:
+            hot = next(hot_keys)
+            rows = hot.spread(rows, spread_by).join(never_broadcast(hot.replicate(table)), hot.shuffle_keys, how)
+            rows = rows.drop(_SALT)
+    return rows
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a table on the strength of its own estimate."""
+    return table.hint("merge") if _planned_bytes(table) <= _broadcast_limit(table) else table
 
 
 @contextmanager

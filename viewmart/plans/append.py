@@ -6,24 +6,26 @@ batches and restarting after a stop therefore need no bookkeeping from the calle
 
 import logging
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.functions.expressions import literal, named
+from viewmart.functions.expressions import array_of, literal, named
 from viewmart.ingest.calendar import missing_days
-from viewmart.ingest.forms import check_forms, once_each
-from viewmart.model import DIM_DATE, DIM_USER, FACT_VIEW, SUBMISSIONS
+from viewmart.ingest.forms import check_forms
+from viewmart.ingest.keys import assign_keys
+from viewmart.model import DIM_DATE, DIM_USER, FACT_VIEW, SUBMISSIONS, Table
 from viewmart.operators.combine import run_together, union_all
-from viewmart.operators.ordering import running_totals
 from viewmart.operators.skew import lookup
 from viewmart.quality.screening import FAILED, PASSED
 from viewmart.sources.scratch import scratch_scope
-from viewmart.sources.store import SUBMITTED_VIEW, StarStore
-from viewmart.star import Star
+from viewmart.sources.store import SUBMITTED_VIEW, Batch, StarStore
 
 _log = logging.getLogger(__name__)
 
+_NEW_ACCOUNT = f"is_signup AND {PASSED}"
+
 
 @dataclass(frozen=True)
 class AppendResult:
@@ -42,56 +44,46 @@ class PendingAppend:
     tool that reads the raw files never finds a view without its user or day.
     """
 
-    def __init__(self, store: StarStore, submissions: DataFrame, known: Star | None = None):
+    def __init__(self, store: StarStore, submissions: DataFrame, stored_users_only: bool = False):
         self._star = store.open()
         self._batch = store.begin_append()
-        state = self._batch.state
-        checked = check_forms(_unseen(store, submissions), known or self._star, probe=submissions)
-        counters = {"view_no": f"if({PASSED}, 1, 0)", "signup_no": f"if({PASSED} AND is_signup, 1, 0)"}
-        self._forms = running_totals(checked, ["submission_id"], counters).withColumns(
-            {
-                "view_id": F.expr(f"{state.highest_id(FACT_VIEW)} + view_no"),
-                "user_id": F.expr(f"coalesce(user_id, {state.highest_id(DIM_USER)} + signup_no)"),
-            }
-        )
-        self._accepted = self._forms.where(PASSED)
-        self._rejected = 0
-
-    def is_empty(self) -> bool:
-        return self._forms.isEmpty()
+        checked = check_forms(unseen(store, submissions, SUBMISSIONS, SUBMITTED_VIEW), self._star, probe=submissions)
+        signups_first = [F.expr(f"NOT ({_NEW_ACCOUNT})"), "submission_id"]
+        forms = assign_keys(checked, self._batch.state.highest_id(DIM_USER), "account_id", signups_first)
+        self.is_empty = forms.isEmpty()
+        forms = forms.withColumn("user_id", F.expr("coalesce(user_id, account_id)"))
+        self._signups = forms.where(_NEW_ACCOUNT)
+        self._forms = forms if stored_users_only else _admit_new_accounts(forms, self._signups)
+        self._rejected, self._views = 0, None
 
     def write_dimensions(self) -> None:
-        """Store the new users and days, and the refused forms."""
-        batch = self._batch
-        users = self._accepted.where("is_signup").withColumnRenamed("full_date", "signup_date")
-        days = missing_days(self._star.dim_date, self._accepted, batch.state.highest_id(DIM_DATE))
-        refused = self._forms.where(FAILED).select("original.*", "failed_rules")
-        writes = [
-            lambda: batch.write(DIM_USER, users),
+        """Store the new users and days and the refused forms, and number the views."""
+        batch, accepted = self._batch, self._forms.where(PASSED)
+        views = accepted.drop("original", "user_name", "age", "country", "plan")
+        days = missing_days(self._star.dim_date, accepted, batch.state.highest_id(DIM_DATE))
+        steps = [
+            lambda: batch.write(DIM_USER, self._signups.withColumnRenamed("full_date", "signup_date")),
             lambda: batch.write(DIM_DATE, days),
-            lambda: batch.quarantine(SUBMISSIONS, refused),
+            lambda: batch.quarantine(SUBMISSIONS, self._forms.where(FAILED).select("original.*", "failed_rules")),
+            lambda: assign_keys(views, batch.state.highest_id(FACT_VIEW), "view_id", ["submission_id"]),
         ]
-        _, _, self._rejected = run_together(self._forms.sparkSession, writes)
+        _, _, self._rejected, self._views = run_together(self._forms.sparkSession, steps)
 
     def finish(self) -> AppendResult:
         """Store the views and commit the batch."""
-        batch = self._batch
-        date_ids = batch.read(DIM_DATE).groupBy("full_date").agg(*named(date_id="min(date_id)"))
-        accepted = batch.write(SUBMITTED_VIEW, lookup(self._accepted, date_ids, "full_date", spread_by="submission_id"))
-        batch.commit()
-        return AppendResult(accepted, self._rejected, batch.state.row_count(FACT_VIEW))
+        return commit_views(self._batch, SUBMITTED_VIEW, self._views, self._rejected)
 
 
-def append_views(store: StarStore, submissions: DataFrame, known: Star | None = None) -> AppendResult:
+def append_views(store: StarStore, submissions: DataFrame, stored_users_only: bool = False) -> AppendResult:
     """Validate forms, register their signups, add their missing days and append their views, as one batch.
 
     New view and user ids follow submission order. A refused form creates nothing and goes to quarantine.
-    Forms may name the users, titles and devices of ``known``, by default the store as it is now. Pass a
-    fixed star to make the outcome of a series of batches independent of where they are cut.
+    A form may name an account that an earlier form registered, even in the same batch, so it does not matter
+    where a feed is cut into batches. With ``stored_users_only``, the account must be in the star already.
     """
     with scratch_scope(store.spark):
-        pending = PendingAppend(store, submissions, known)
-        if pending.is_empty():
+        pending = PendingAppend(store, submissions, stored_users_only)
+        if pending.is_empty:
             result = AppendResult(0, 0, store.state().row_count(FACT_VIEW))
         else:
             pending.write_dimensions()
@@ -109,17 +101,42 @@ def monthly_batches(submissions: DataFrame) -> list[DataFrame]:
     ]
 
 
-def backfill(store: StarStore, submissions: DataFrame, known: Star | None = None) -> list[AppendResult]:
+def consecutive_batches(submissions: DataFrame, count: int) -> list[DataFrame]:
+    """The forms in ``count`` batches of about equal size, in order of their ids."""
+    fractions = array_of(step / count for step in range(1, count))
+    cuts = submissions.selectExpr(f"percentile_approx(submission_id, {fractions})").first()[0] or [0] * (count - 1)
+    above = ["true", *(f"submission_id > {cut}" for cut in cuts), "false"]
+    return [submissions.where(f"{start} AND NOT {end}") for start, end in pairwise(above)]
+
+
+def backfill(store: StarStore, submissions: DataFrame, stored_users_only: bool = False) -> list[AppendResult]:
     """Append a backlog one month at a time, so that a stop loses one month's work at most. Rerun it to resume."""
-    return [append_views(store, month, known) for month in monthly_batches(submissions)]
+    return [append_views(store, month, stored_users_only) for month in monthly_batches(submissions)]
 
 
-def _unseen(store: StarStore, submissions: DataFrame) -> DataFrame:
-    """Each form that no earlier batch has handled, once. Stored files outside the forms' range of ids are skipped."""
+def unseen(store: StarStore, rows: DataFrame, feed: Table, views: Table) -> DataFrame:
+    """Each row of a feed that no earlier batch has handled, once. Files outside the rows' range of ids are skipped."""
+    distinct = rows.dropDuplicates([feed.key])
     if store.state().batch == 0:
-        return once_each(submissions)
-    lowest, highest = submissions.selectExpr("min(submission_id)", "max(submission_id)").first()
-    handled = (store.rows_added(SUBMITTED_VIEW, after_batch=0), store.quarantined(SUBMISSIONS))
-    ids = union_all(rows.select("submission_id") for rows in handled)
-    in_range = ids.where(f"submission_id BETWEEN {literal(lowest)} AND {literal(highest)}")
-    return once_each(submissions).join(in_range, "submission_id", "left_anti")
+        return distinct
+    lowest, highest = rows.selectExpr(f"min({feed.key})", f"max({feed.key})").first()
+    handled = (store.rows_added(views, after_batch=0), store.quarantined(feed))
+    ids = union_all(table.select(feed.key) for table in handled)
+    in_range = ids.where(f"{feed.key} BETWEEN {literal(lowest)} AND {literal(highest)}")
+    return distinct.join(in_range, feed.key, "left_anti")
+
+
+def commit_views(batch: Batch, table: Table, views: DataFrame, rejected: int) -> AppendResult:
+    """Store views under the ids of their ``full_date``, which the batch's calendar must have, and commit."""
+    date_ids = batch.read(DIM_DATE).groupBy("full_date").agg(*named(date_id="min(date_id)"))
+    accepted = batch.write(table, lookup(views, date_ids, "full_date", spread_by="view_id"))
+    batch.commit()
+    return AppendResult(accepted, rejected, batch.state.row_count(FACT_VIEW))
+
+
+def _admit_new_accounts(forms: DataFrame, signups: DataFrame) -> DataFrame:
+    """Take back the complaint about the user of each form that names an account which an earlier form registered."""
+    accounts = signups.selectExpr("user_id", "submission_id AS registered_by")
+    joined = lookup(forms, accounts, "user_id", "left", spread_by="submission_id")
+    excused = "array_join(array_remove(split(failed_rules, ','), 'user_id'), ',')"
+    return joined.withColumn("failed_rules", F.expr(f"if(registered_by < submission_id, {excused}, failed_rules)"))

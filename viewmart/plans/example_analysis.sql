@@ -1,5 +1,5 @@
 -- An analyst's script to start from; run it with `python -m viewmart sql`.
--- Each query aggregates the views by id before it joins a dimension, which keeps the joins small and even.
+-- Most queries aggregate the views by id before they join a dimension, which keeps the joins small and even.
 
 -- name: weekday_rhythm
 WITH days AS (SELECT date_id, count(*) AS views, sum(minutes_watched) AS minutes FROM fact_view GROUP BY date_id)
@@ -26,3 +26,12 @@ GROUP BY device_type, os;
 SELECT user_id, plan, signup_date
 FROM dim_user ANTI JOIN (SELECT DISTINCT user_id FROM fact_view) AS viewers USING (user_id)
 WHERE plan <> 'free';
+
+-- name: most_viewed_titles
+-- Some databases let a query group by an id and select that row's name. Spark wants the name in GROUP BY as well.
+-- Keep the id there too, because different titles may share a name.
+SELECT title, genre, count(*) AS view_count
+FROM fact_view JOIN dim_title USING (title_id)
+GROUP BY title_id, title, genre
+ORDER BY view_count DESC, title_id
+LIMIT 5;

@@ -1,6 +1,6 @@
-"""Creating a star, filling it in bulk and compacting it."""
+"""Creating a star and filling it in bulk."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,10 +10,10 @@ from viewmart.functions.expressions import literal, named
 from viewmart.ingest.keys import assign_keys
 from viewmart.model import DIMENSIONS, EXPORTS, FACT_VIEW, STAR_TABLES, Table
 from viewmart.operators.combine import count_rows, run_together, union_all
-from viewmart.quality.screening import FAILED, PASSED, screen_lines
+from viewmart.quality.screening import screen_export, screen_lines
 from viewmart.sources import files
-from viewmart.sources.scratch import materialize, scratch_scope
-from viewmart.sources.store import BOOKKEEPING_COLUMNS, QUARANTINED_INPUTS, SUBMITTED_VIEW, Batch, StarStore
+from viewmart.sources.scratch import scratch_scope
+from viewmart.sources.store import BOOKKEEPING_COLUMNS, StarStore
 from viewmart.sources.tables import empty_table
 
 
@@ -48,15 +48,18 @@ def describe_star(store: StarStore) -> DataFrame:
 def load_star(store: StarStore, export: Mapping[Table, DataFrame]) -> None:
     """Replace the star with the sound lines of a bulk export, keeping their ids, and quarantine the rest.
 
-    The dimensions go first, because a view is sound only if its four dimension rows were loaded.
+    The earlier star stays readable until all lines have been screened.
     """
-    batch = store.begin_replace()
+    with scratch_scope(store.spark):
+        screened = screen_export(export)
+        batch = store.begin_replace()
 
-    def load(table: Table) -> LoadResult:
-        return _store_screened(batch, table, screen_lines(export[table], table, batch.read))
+        def write_tables() -> None:
+            run_together(store.spark, [partial(batch.write, table, screened[table].passed) for table in DIMENSIONS])
+            batch.write(FACT_VIEW, screened[FACT_VIEW].passed)
 
-    run_together(store.spark, [partial(load, dimension) for dimension in DIMENSIONS])
-    load(FACT_VIEW)
+        refusals = (partial(batch.quarantine, EXPORTS[table], screened[table].refused) for table in STAR_TABLES)
+        run_together(store.spark, [write_tables, *refusals])
     batch.commit()
 
 
@@ -68,29 +71,15 @@ def load_table(store: StarStore, table: Table, delivery: DataFrame) -> LoadResul
     if table.also_unique:
         raise ValueError(f"{table.name} grows by itself as new dates arrive and takes no deliveries")
     batch = store.begin_append()
-    screened = screen_lines(delivery, table, store.open().table, ignore_key=True)
-    with_new_ids = partial(assign_keys, highest=batch.state.highest_id(table), key=table.key, order_by=["line_id"])
-    result = _store_screened(batch, table, screened, with_new_ids)
+    with scratch_scope(store.spark):
+        screened = screen_lines(delivery, table, store.open().table, ignore_key=True)
+        keyed = assign_keys(screened.passed, batch.state.highest_id(table), table.key, ["line_id"])
+        writes = [partial(batch.write, table, keyed), partial(batch.quarantine, EXPORTS[table], screened.refused)]
+        result = LoadResult(*run_together(store.spark, writes))
     batch.commit()
     return result
 
 
-def compact_star(source: StarStore, target: StarStore) -> None:
-    """Copy a stored star to another folder, merging its many small appended batches into one.
-
-    The quarantine and the ids of handled forms go along, so ingest, which must pause meanwhile, can carry on
-    against the copy.
-    """
-    target.replace({table: source.rows_added(table, through_batch=0) for table in STAR_TABLES})
-    batch = target.begin_append()
-    appended = [
-        partial(batch.write, table, source.rows_added(table, after_batch=0)) for table in (*DIMENSIONS, SUBMITTED_VIEW)
-    ]
-    refused = [partial(batch.quarantine, table, source.quarantined(table)) for table in QUARANTINED_INPUTS]
-    run_together(source.spark, appended + refused)
-    batch.commit()
-
-
 def load_report(store: StarStore, export: Mapping[Table, DataFrame]) -> DataFrame:
     """Per star table, the export's lines, the rows now in storage, and the difference."""
     star = store.open()
@@ -105,16 +94,3 @@ def quarantined_lines(store: StarStore) -> DataFrame:
         store.quarantined(export).selectExpr(f"{literal(export.name)} AS table_name", "line_id", "failed_rules")
         for export in EXPORTS.values()
     )
-
-
-def _store_screened(
-    batch: Batch, table: Table, screened: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> LoadResult:
-    spark = screened.sparkSession
-    with scratch_scope(spark):
-        lines = materialize(screened)
-        writes = [
-            lambda: batch.write(table, finish(lines.where(PASSED))),
-            lambda: batch.quarantine(EXPORTS[table], lines.where(FAILED)),
-        ]
-        return LoadResult(*run_together(spark, writes))

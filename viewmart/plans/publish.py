@@ -6,18 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.functions.expressions import array_of, named
-from viewmart.functions.measures import MEASURES, summed
 from viewmart.model import FACT_VIEW, Table
 from viewmart.operators.combine import count_rows, run_together
 from viewmart.plans.load import load_star
+from viewmart.plans.totals import dashboard_star, with_current_totals
 from viewmart.reports.dashboard import PANELS, dashboard_entries
 from viewmart.reports.standard import REPORTS
-from viewmart.sources.incremental import IncrementalTable
+from viewmart.sources import files
 from viewmart.sources.results import write_result
 from viewmart.sources.scratch import materialize
 from viewmart.sources.store import StarStore
-from viewmart.star import KEY_TOTALS, Star, key_totals
+from viewmart.star import Star, key_totals
 
+_SNAPSHOT = "dashboard/snapshot.json"
 _ENTRY = Table("entry", {"label": "string", "value": "double", "genre": "string", "rating_count": "bigint"})
 
 
@@ -26,17 +27,6 @@ def with_shared_totals(star: Star) -> Star:
     return star.with_totals(materialize(key_totals(star.fact_view)))
 
 
-def with_current_totals(store: StarStore) -> Star:
-    """The stored star with its totals per id, which are kept beside it and advanced by the new batches only."""
-    state = store.state()
-    totals = IncrementalTable(
-        store.spark, f"{store.folder}/_totals", KEY_TOTALS, summed(*MEASURES), compact_every=1, series=state.edition
-    )
-    if (merged_through := totals.version()) < state.batch:
-        totals.merge(state.batch, key_totals(store.rows_added(FACT_VIEW, merged_through, state.batch)))
-    return store.open().with_totals(totals.read())
-
-
 def publish_reports(
     star: Star, folder: str, names: Sequence[str] = tuple(REPORTS), file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
@@ -55,26 +45,30 @@ def result_index(results: Mapping[str, DataFrame], name_column: str) -> DataFram
 
 
 def publish_dashboard(star: Star, folder: str) -> None:
-    """Replace ``<folder>/dashboard`` with one JSON file: a line per panel, holding its ordered array of entries."""
+    """Replace ``<folder>/dashboard/snapshot.json``: a line per panel, holding its ordered array of entries.
+
+    The earlier snapshot stays readable until the new one is complete.
+    """
     entries = dashboard_entries(star)
     # A row without a position for every panel keeps the panels that have no entries in the snapshot.
     every_panel = entries.sparkSession.sql(f"SELECT explode({array_of(PANELS)}) AS panel")
     placed = f"collect_list(struct(position, struct({', '.join(_ENTRY.columns)}) AS entry))"
     in_order = f"array_sort({placed} FILTER (WHERE position IS NOT NULL)).entry"
     panels = entries.unionByName(every_panel, allowMissingColumns=True).groupBy("panel").agg(*named(entries=in_order))
-    write_result(panels.coalesce(1).sortWithinPartitions("panel"), f"{folder}/dashboard", "json")
+    lines = panels.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").collect()
+    files.put(entries.sparkSession, f"{folder}/{_SNAPSHOT}", "".join(f"{line}\n" for (line,) in sorted(lines)).encode())
 
 
 def read_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot published in a folder, as one row per entry."""
-    panels = spark.read.schema(f"panel string, entries array<struct<{_ENTRY.ddl}>>").json(f"{folder}/dashboard")
+    panels = spark.read.schema(f"panel string, entries array<struct<{_ENTRY.ddl}>>").json(f"{folder}/{_SNAPSHOT}")
     entries = panels.selectExpr("panel", "posexplode(entries) AS (place, entry)")
     return entries.selectExpr("panel", "place + 1 AS position", "entry.*")
 
 
 def refresh_dashboard(store: StarStore, folder: str) -> None:
     """Republish the dashboard from a stored star, reading only the views appended since the last refresh."""
-    publish_dashboard(with_current_totals(store), folder)
+    publish_dashboard(dashboard_star(store), folder)
 
 
 def rebuild_and_publish(export: Mapping[Table, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -6,12 +6,13 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.model import DIM_TITLE, EXPORTS, FACT_VIEW, SUBMISSIONS
-from viewmart.plans import append, load, publish, script, summary
-from viewmart.reports.dashboard import headline
+from viewmart.model import DIM_TITLE, EXPORTS, FACT_VIEW, SUBMISSIONS, WATCH_PROGRESS
+from viewmart.operators.skew import lookup
+from viewmart.plans import append, history, load, named, playback, publish, script, summary
+from viewmart.reports.dashboard import genre_views, headline
 from viewmart.reports.listings import table_row_counts
 from viewmart.sources.scratch import materialize, scratch_folder
-from viewmart.sources.store import SUBMITTED_VIEW, StarStore, open_star, scratch_copy
+from viewmart.sources.store import EXPORTED_VIEW, REPORTED_VIEW, SUBMITTED_VIEW, StarStore, open_star, scratch_copy
 from viewmart.sources.tables import read_export, read_table
 
 EXAMPLE_SCRIPT = files(__package__).joinpath("example_analysis.sql")
@@ -46,9 +47,9 @@ def load_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the submissions as one batch and return the view stored for each accepted form."""
+    """Append the submissions of signups and stored users as one batch, and return each accepted form's view."""
     store = scratch_copy(spark, folder)
-    append.append_views(store, read_table(spark, folder, SUBMISSIONS))
+    append.append_views(store, read_table(spark, folder, SUBMISSIONS), stored_users_only=True)
     return store.rows_added(SUBMITTED_VIEW, after_batch=0).select("submission_id", *FACT_VIEW.columns)
 
 
@@ -61,14 +62,41 @@ def resume_append(spark: SparkSession, folder: str) -> DataFrame:
     original, submissions = open_star(spark, folder), read_table(spark, folder, SUBMISSIONS)
     store = scratch_copy(spark, folder)
     if batches := append.monthly_batches(submissions):
-        append.PendingAppend(store, batches[0], original).write_dimensions()
+        append.PendingAppend(store, batches[0]).write_dimensions()
         store = StarStore(spark, store.folder)
         for batch in (*batches, batches[0]):
-            append.append_views(store, batch, original)
+            append.append_views(store, batch)
     before = table_row_counts(original).toDF("table_name", "rows_before")
     return before.join(table_row_counts(store.open()).toDF("table_name", "rows_after"), "table_name")
 
 
+def compact_star(spark: SparkSession, folder: str) -> DataFrame:
+    """All views after appending the submissions in five batches, compacting those, and offering them again."""
+    store, submissions = scratch_copy(spark, folder), read_table(spark, folder, SUBMISSIONS)
+    for batch in append.consecutive_batches(submissions, 5):
+        append.append_views(store, batch)
+    store.compact()
+    store.remove_own_replaced()
+    append.append_views(store, submissions)
+    star = store.open()
+    dated = lookup(star.fact_view, star.dim_date.select("date_id", "full_date"), "date_id", "left", spread_by="view_id")
+    return dated.select(*("full_date" if name == "date_id" else name for name in FACT_VIEW.columns))
+
+
+def append_playback(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the player feed and return the view stored for each accepted report."""
+    store = scratch_copy(spark, folder)
+    playback.append_playback(store, read_table(spark, folder, WATCH_PROGRESS))
+    return store.rows_added(REPORTED_VIEW, after_batch=0).select("progress_id", *FACT_VIEW.columns)
+
+
+def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the bulk export into the star under new ids and return the view stored for each passing line."""
+    store = scratch_copy(spark, folder)
+    history.backfill_history(store, read_export(spark, folder))
+    return store.rows_added(EXPORTED_VIEW, after_batch=0).select("line_id", *FACT_VIEW.columns)
+
+
 def append_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily cycle: the dashboard's headline figures before and after appending the submissions."""
     store, output = scratch_copy(spark, folder), scratch_folder(spark, "published")
@@ -78,7 +106,7 @@ def append_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
         return headline(publish.read_dashboard(spark, output)).selectExpr(f"'{stage}' AS stage", "*")
 
     before = materialize(published_headline("before"))
-    append.append_views(store, read_table(spark, folder, SUBMISSIONS))
+    append.append_views(store, read_table(spark, folder, SUBMISSIONS), stored_users_only=True)
     return before.unionByName(published_headline("after"))
 
 
@@ -114,3 +142,10 @@ def run_sql_script(spark: SparkSession, folder: str) -> DataFrame:
     text = EXAMPLE_SCRIPT.read_text(encoding="utf-8")
     results = script.run_sql_script(open_star(spark, folder), text, scratch_folder(spark, "results"))
     return publish.result_index(results, "query")
+
+
+def run_named_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a listing by name with a parameter, here the titles of the most viewed genre, and return it as stored."""
+    star = open_star(spark, folder)
+    genre = next((row.genre for row in genre_views(star).take(1)), None)
+    return named.run_named_query(star, "titles_in_genre", scratch_folder(spark, "results"), genre=genre)

@@ -1,6 +1,7 @@
 """Running an analyst's own SQL file against the star."""
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -11,10 +12,14 @@ from viewmart.plans.portuguese import register_portuguese_names
 from viewmart.sources.results import write_result
 from viewmart.star import Star
 
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-_STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
+_QUOTED = r"""\b[rR](?:'[^']*'|"[^"]*")|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_TOKEN = re.compile(rf"--[^\n]*|/\*|{_QUOTED}|\S", re.DOTALL)
+_COMMENT_MARK = re.compile(r"/\*|\*/")
 _NAME = re.compile(r"^\s*--\s*name:\s*(\w+)\s*$", re.MULTILINE)
+_GROUPING_ADVICE = (
+    "\nTo group by an id and show its name, list the name in GROUP BY as well;"
+    " see most_viewed_titles in viewmart/plans/example_analysis.sql."
+)
 
 
 class ScriptError(ValueError):
@@ -23,9 +28,8 @@ class ScriptError(ValueError):
 
 def named_statements(script: str) -> dict[str, str]:
     """A script's statements by name. A ``-- name: x`` line names one; the others are ``query_<position>``."""
-    pieces = [piece for piece in _STATEMENT.findall(script) if re.sub(_COMMENT, "", piece, flags=re.DOTALL).strip()]
     statements = {}
-    for position, piece in enumerate(pieces, 1):
+    for position, piece in enumerate(_split(script), 1):
         name = label[1] if (label := _NAME.search(piece)) else f"query_{position:02d}"
         if name in statements:
             raise ScriptError(f"two statements are named {name}")
@@ -49,12 +53,39 @@ def run_sql_script(star: Star, script: str, folder: str, file_format: str = "par
     return dict(zip(results, run_together(spark, writes)))
 
 
+def _split(script: str) -> Iterator[str]:
+    """The stretches between semicolons that hold more than comments. Semicolons in comments and quotes end none."""
+    start, place, has_code = 0, 0, False
+    while token := _TOKEN.search(script, place):
+        place = token.end()
+        if token[0] == "/*":
+            place = _comment_end(script, token.start())
+        elif token[0] == ";":
+            if has_code:
+                yield script[start : token.start()]
+            start, has_code = place, False
+        elif not token[0].startswith("--"):
+            has_code = True
+    if has_code:
+        yield script[start:]
+
+
+def _comment_end(script: str, start: int) -> int:
+    depth = 0
+    for mark in _COMMENT_MARK.finditer(script, start):
+        depth += 1 if mark[0] == "/*" else -1
+        if depth == 0:
+            return mark.end()
+    raise ScriptError("a comment is never closed")
+
+
 def _as_query(spark: SparkSession, name: str, statement: str) -> DataFrame:
     try:
         # Spark runs commands as soon as it sees them, but within parentheses it accepts only a query.
         rows = spark.sql(f"(\n{statement}\n)")
     except AnalysisException as error:
-        raise ScriptError(f"{name} is not a valid query: {str(error).strip().splitlines()[0]}") from error
+        advice = _GROUPING_ADVICE if error.getCondition() == "MISSING_AGGREGATION" else ""
+        raise ScriptError(f"{name} is not a valid query: {str(error).strip().splitlines()[0]}{advice}") from error
     if len({column.lower() for column in rows.columns}) < len(rows.columns):
         raise ScriptError(f"{name} returns two columns of the same name")
     return rows

@@ -1,6 +1,6 @@
 """What the writing jobs leave in storage, stated in DuckDB SQL for the tests."""
 
-from viewmart.ingest.sql import CHECKED_FORMS_CTES
+from viewmart.ingest.sql import ADMITTED_FORMS_CTES, CHECKED_FORMS_CTES
 from viewmart.quality.sql import SCREENED_EXPORT_CTES, STORED
 from viewmart.reports import sql as reports
 
@@ -33,16 +33,62 @@ WHERE title IS NOT NULL AND genre IS NOT NULL AND release_year IS NOT NULL AND d
   AND content_type IN ('filme', 'serie') AND age_rating IN ('L', '10', '12', '14', '16', '18')
 """
 
-_NEW_DAYS = "SELECT full_date FROM accepted EXCEPT SELECT full_date FROM dim_date"
-
-APPEND_VIEWS_SQL = f"""
-WITH {CHECKED_FORMS_CTES},
+_DAYS_CTE = """
 days AS (
     SELECT min(date_id) AS date_id, full_date FROM dim_date GROUP BY full_date
     UNION ALL
     SELECT (SELECT coalesce(max(date_id), 0) FROM dim_date) + row_number() OVER (ORDER BY full_date), full_date
-    FROM ({_NEW_DAYS})
+    FROM (SELECT full_date FROM accepted EXCEPT SELECT full_date FROM dim_date)
+)
+"""
+
+
+def _next_id(entity: str, order: str) -> str:
+    return f"(SELECT coalesce(max({entity}_id), 0) FROM {STORED[entity]}) + row_number() OVER (ORDER BY {order})"
+
+
+def _id_map(entity: str, lines: str = "") -> str:
+    return f"SELECT {entity}_id, {_next_id(entity, 'line_id')} AS id FROM screened_{entity} {lines} WHERE failed = []"
+
+
+APPEND_PLAYBACK_SQL = f"""
+WITH accepted AS (
+    SELECT DISTINCT watch_progress.*, reported_at::DATE AS full_date, duration_min
+    FROM watch_progress JOIN dim_title USING (title_id) SEMI JOIN dim_user USING (user_id)
+    SEMI JOIN dim_device USING (device_id) WHERE watched_fraction BETWEEN 0 AND 1
+), {_DAYS_CTE}
+SELECT progress_id, {_next_id("view", "progress_id")} AS view_id, user_id, title_id, device_id, date_id,
+    greatest(floor(duration_min * watched_fraction), 1)::INT AS minutes_watched,
+    (watched_fraction > 0.9::DOUBLE)::INT AS completed, NULL::INT AS rating
+FROM accepted JOIN days USING (full_date)
+"""
+
+BACKFILL_HISTORY_SQL = f"""
+WITH {SCREENED_EXPORT_CTES},
+days AS (
+    {_id_map("date", "ANTI JOIN dim_date USING (full_date)")}
+    UNION ALL
+    SELECT screened_date.date_id, min(dim_date.date_id) FROM screened_date JOIN dim_date USING (full_date)
+    WHERE failed = [] GROUP BY 1
 )
+SELECT line_id, {_next_id("view", "line_id")} AS view_id, users.id AS user_id, titles.id AS title_id,
+    devices.id AS device_id, days.id AS date_id, minutes_watched, completed, rating
+FROM screened_view JOIN ({_id_map("user")}) AS users USING (user_id)
+JOIN ({_id_map("title")}) AS titles USING (title_id) JOIN ({_id_map("device")}) AS devices USING (device_id)
+JOIN days USING (date_id) WHERE failed = []
+"""
+
+COMPACT_STAR_SQL = f"""
+WITH {ADMITTED_FORMS_CTES}
+SELECT view_id, user_id, title_id, device_id, full_date, minutes_watched, completed, rating
+FROM fact_view LEFT JOIN dim_date USING (date_id)
+UNION ALL
+SELECT {_next_id("view", "submission_id")}, user_id, title_id, device_id, full_date, minutes_watched, completed, rating
+FROM admitted
+"""
+
+APPEND_VIEWS_SQL = f"""
+WITH {CHECKED_FORMS_CTES}, {_DAYS_CTE}
 SELECT submission_id,
     (SELECT coalesce(max(view_id), 0) FROM fact_view) + row_number() OVER (ORDER BY submission_id) AS view_id,
     coalesce(
@@ -55,12 +101,12 @@ FROM accepted JOIN days USING (full_date)
 """
 
 RESUME_APPEND_SQL = f"""
-WITH {CHECKED_FORMS_CTES}
+WITH {ADMITTED_FORMS_CTES}
 SELECT table_name, row_count AS rows_before,
     row_count + CASE table_name
-        WHEN 'fact_view' THEN (SELECT count(*) FROM accepted)
-        WHEN 'dim_user' THEN (SELECT count(*) FROM accepted WHERE is_signup)
-        WHEN 'dim_date' THEN (SELECT count(*) FROM ({_NEW_DAYS}))
+        WHEN 'fact_view' THEN (SELECT count(*) FROM admitted)
+        WHEN 'dim_user' THEN (SELECT count(*) FROM admitted WHERE is_signup)
+        WHEN 'dim_date' THEN (SELECT count(DISTINCT full_date) FROM admitted ANTI JOIN dim_date USING (full_date))
         ELSE 0
     END AS rows_after
 FROM ({reports.TABLE_ROW_COUNTS_SQL})

@@ -3,42 +3,70 @@
 Rules are named ``kind:column``. The kinds are ``null``, ``domain``, ``reference`` and ``unique``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from viewmart.functions.expressions import names_where
-from viewmart.model import Table
-from viewmart.operators.skew import lookup, with_group_minimum
+from viewmart.model import DIMENSIONS, FACT_VIEW, Table
+from viewmart.operators.combine import run_together
+from viewmart.operators.skew import lookup_each, with_group_minimum
+from viewmart.sources.scratch import materialize
 
 PASSED = "failed_rules = ''"
 FAILED = "failed_rules != ''"
 
 
+@dataclass(frozen=True)
+class Screened:
+    """The lines that pass, and the others with ``failed_rules``: all that each breaks, sorted and comma-separated."""
+
+    passed: DataFrame
+    refused: DataFrame
+
+
+def screen_export(export: Mapping[Table, DataFrame]) -> dict[Table, Screened]:
+    """Screen all five tables. The dimensions go first, because a view is sound only if its four rows pass."""
+    screened = {}
+
+    def screen(table: Table) -> None:
+        screened[table] = screen_lines(export[table], table, lambda parent: screened[parent].passed)
+
+    run_together(export[FACT_VIEW].sparkSession, [partial(screen, dimension) for dimension in DIMENSIONS])
+    screen(FACT_VIEW)
+    return screened
+
+
 def screen_lines(
     lines: DataFrame, table: Table, parent_rows: Callable[[Table], DataFrame], ignore_key: bool = False
-) -> DataFrame:
-    """Add ``failed_rules`` to lines meant for ``table``: all the rules each breaks, sorted and comma-separated.
+) -> Screened:
+    """Screen lines meant for ``table``. Only the ids and reasons of the refused ones are stored on the way.
 
     ``parent_rows`` gives the accepted rows of each table that the lines refer to. Among otherwise sound
     lines that share a unique value, the lowest ``line_id`` passes; a faulty line claims no value.
     With ``ignore_key`` the lines' own ids are not checked, as when new ones will be assigned.
     """
+    failures = materialize(_failures(lines, table, parent_rows, ignore_key))
+    return Screened(lines.join(failures, "line_id", "left_anti"), lines.join(failures, "line_id"))
+
+
+def _failures(lines: DataFrame, table: Table, parent_rows: Callable[[Table], DataFrame], ignore_key: bool) -> DataFrame:
     ignored = {table.key} if ignore_key else set()
     faults = {f"null:{column}": f"{column} IS NULL" for column in table.mandatory if column not in ignored}
     faults |= {f"domain:{column}": f"({rule}) IS FALSE" for column, rule in table.domains.items()}
 
-    rows = lines
-    for parent in table.parents:
-        accepted = parent_rows(parent).selectExpr(parent.key, f"true AS _has_{parent.key}")
-        rows = lookup(rows, accepted, parent.key, "left", spread_by="line_id", probe=lines)
-        faults[f"reference:{parent.key}"] = f"{parent.key} IS NOT NULL AND _has_{parent.key} IS NULL"
-
-    rows = rows.selectExpr("*", f"if({' OR '.join(faults.values())}, NULL, line_id) AS _sound_line")
-    for column in table.unique:
-        if column not in ignored:
-            first = f"_first_{column}"
-            rows = with_group_minimum(rows, [column], "_sound_line", first, spread_by="line_id", probe=lines)
-            faults[f"unique:{column}"] = f"_sound_line > {first}"
+    parents = {parent.key: parent_rows(parent) for parent in table.parents}
+    flags = {key: rows.selectExpr(key, f"true AS _has_{key}") for key, rows in parents.items()}
+    faults |= {f"reference:{key}": f"{key} IS NOT NULL AND _has_{key} IS NULL" for key in parents}
+    rows = lookup_each(lines, flags, "left", spread_by="line_id")
 
-    return rows.selectExpr(*lines.columns, f"{names_where(faults)} AS failed_rules")
+    # Only the unique columns and the verdict so far go through the shuffle that finds repeats.
+    unique = [column for column in table.unique if column not in ignored]
+    sound_line = "if(broken = '', line_id, NULL) AS sound_line"
+    rows = rows.selectExpr("line_id", *unique, f"{names_where(faults)} AS broken", sound_line)
+    for column in unique:
+        rows = with_group_minimum(rows, [column], "sound_line", f"first_{column}", spread_by="line_id", probe=lines)
+    repeats = names_where({f"unique:{column}": f"sound_line > first_{column}" for column in unique}) if unique else "''"
+    return rows.selectExpr("line_id", f"concat(broken, {repeats}) AS failed_rules").where(FAILED)

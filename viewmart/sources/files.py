@@ -35,27 +35,50 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes at or below ``path``; 0 if there is nothing."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def put(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file by way of a hidden draft, so that a reader finds all of the old content or of the new."""
+    file_system, final = locate(spark, path)
+    _, draft = locate(spark, f"{final.getParent()}/.{final.getName()}.draft")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(content)
+    if not file_system.rename(draft, final):
+        # Unlike a local disk, HDFS renames onto an existing file only when told to.
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration()).rename(draft, final, options)
+
+
 def reads_from(scan: DataFrame, path: str) -> bool:
     """Whether the table that is scanned lies at or below ``path``."""
     file_system, location = locate(scan.sparkSession, path)
-    first = _first_file(scan)
-    return first is not None and f"{first}/".startswith(f"{file_system.makeQualified(location)}/")
+    firsts = (_from_address(scan.sparkSession, address) for address in first_files(scan, 1))
+    return any(f"{first}/".startswith(f"{file_system.makeQualified(location)}/") for first in firsts)
+
+
+def first_files(scan: DataFrame, count: int) -> list[str]:
+    """Unlike ``DataFrame.inputFiles``, this does not bring every file's address over from the JVM."""
+    addresses = scan._jdf.inputFiles()
+    return [addresses[place] for place in range(min(count, len(addresses)))]
 
 
-def absent_columns(scan: DataFrame, columns: Iterable[str]) -> list[str]:
-    """Those of ``columns`` that the first file of a Parquet scan lacks. Reads one footer and runs no job."""
-    spark, first = scan.sparkSession, _first_file(scan)
-    if first is None:
-        return []
+def absent_columns(spark: SparkSession, address: str, columns: Iterable[str]) -> list[str]:
+    """Those of ``columns`` that a Parquet file lacks. Reads its footer and runs no job."""
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    stored = reader.readFooter(spark._jsc.hadoopConfiguration(), first).getFileMetaData().getSchema()
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _from_address(spark, address))
+    stored = footer.getFileMetaData().getSchema()
     return [name for name in columns if not stored.containsField(name)]
 
 
-def _first_file(scan: DataFrame):
-    """Unlike ``DataFrame.inputFiles``, this does not bring every file's name over from the JVM."""
-    jvm, addresses = scan.sparkSession._jvm, scan._jdf.inputFiles()
-    return getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(addresses[0])) if addresses else None
+def _from_address(spark: SparkSession, address: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(address))
 
 
 class Journal:

@@ -2,21 +2,27 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from viewmart.functions.expressions import named
 from viewmart.model import Table
 from viewmart.sources.files import Journal
 from viewmart.sources.tables import conform, empty_table
 
+_FEWEST_TO_FOLD = 4
+_RESTING_FOLDERS = 8
+
 
 class IncrementalTable:
     """Each merge writes its rows as one segment, and reading combines the rows of a key across segments.
 
     ``combine`` maps each value column to its aggregate, such as a sum or a maximum; the other columns are
-    the key. Combined rows that fail ``keep`` are gone. Every ``compact_every`` merges the segments are folded
-    into one. Segment folders are reused in rotation, which bounds storage and leaves a reader's files in
-    place for at least ``compact_every`` further merges. Merges recorded under another ``series`` are
+    the key. Combined rows that fail ``keep`` are gone. Segments are sorted by key, and partitioned by the
+    column ``day`` if there is one, so that a read of some keys or days skips the rest.
+
+    A segment is folded into the newer ones only once they have outgrown it. A row is therefore rewritten a
+    logarithmic number of times, and there are about as many segments. The folders of folded segments rest for
+    a while, for the sake of running readers, and are then reused. Merges recorded under another ``series`` are
     disregarded, so the table starts over when its source does.
     """
 
@@ -27,7 +33,6 @@ class IncrementalTable:
         table: Table,
         combine: Mapping[str, str],
         keep: str = "true",
-        compact_every: int = 16,
         series: str = "",
     ):
         self._spark = spark
@@ -35,8 +40,8 @@ class IncrementalTable:
         self._table = table
         self._combine = combine
         self._keep = keep
-        self._compact_every = compact_every
         self._series = series
+        self._keys = [name for name in table.columns if name not in combine]
         self._journal = Journal(spark, folder)
 
     def version(self) -> int:
@@ -48,31 +53,51 @@ class IncrementalTable:
         rows = self._scan(segments)
         return self._combined(rows) if len(segments) > 1 else rows
 
+    def read_parts(self) -> DataFrame:
+        """The segments' rows before they are combined, for a reader that narrows them down first."""
+        return self._scan(self._progress()["segments"])
+
     def merge(self, version: int, changes: DataFrame) -> None:
         """Merge the changes in, unless this version or a later one has been merged already."""
         progress = self._progress()
         if version <= progress["version"]:
             return
-        segments = progress["segments"]
-        segment = (segments[-1] + 1) % (2 * self._compact_every) if segments else 0
-        changes = conform(changes, self._table)
-        if len(segments) >= self._compact_every:
-            changes, segments = changes.unionByName(self._scan(segments)), []
-        self._combined(changes).write.mode("overwrite").parquet(self._path(segment))
-        self._journal.record({"series": self._series, "version": version, "segments": [*segments, segment]})
+        segments, resting = progress["segments"], progress["resting"]
+        number = resting.pop(0) if len(resting) > _RESTING_FOLDERS else len(segments) + len(resting)
+        kept = _count_kept([size for _, size in segments])
+        size = self._write(number, conform(changes, self._table).unionByName(self._scan(segments[kept:])))
+        resting += [folded for folded, _ in segments[kept:]]
+        segments[kept:] = [(number, size)]
+        self._journal.record({"series": self._series, "version": version, "segments": segments, "resting": resting})
 
     def _progress(self) -> dict:
         note = self._journal.latest()
-        return note if note and note["series"] == self._series else {"version": -1, "segments": []}
+        return note if note and note["series"] == self._series else {"version": -1, "segments": [], "resting": []}
 
-    def _path(self, segment: int) -> str:
-        return f"{self._folder}/segment-{segment}"
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/segment={number}"
 
-    def _scan(self, segments: list[int]) -> DataFrame:
-        if not segments:
+    def _write(self, number: int, rows: DataFrame) -> int:
+        rows, written = self._combined(rows), Observation()
+        days = [name for name in self._keys if name == "day"]
+        rows = (rows.hint("rebalance", *days) if days else rows).sortWithinPartitions(*days, *self._keys)
+        writer = rows.observe(written, *named(size="count(*)")).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._path(number), mode="overwrite", partitionBy=days)
+        return written.get["size"]
+
+    def _scan(self, segments: list[tuple[int, int]]) -> DataFrame:
+        paths = [self._path(number) for number, size in segments if size]
+        if not paths:
             return empty_table(self._spark, self._table)
-        return self._spark.read.schema(self._table.ddl).parquet(*map(self._path, segments))
+        reader = self._spark.read.schema(self._table.ddl).option("basePath", self._folder)
+        return reader.parquet(*paths).select(*self._table.columns)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        keys = [name for name in self._table.columns if name not in self._combine]
-        return rows.groupBy(*keys).agg(*named(**self._combine)).where(self._keep)
+        """Without value columns the table is a set, whose caller adds each key only once."""
+        return rows.groupBy(*self._keys).agg(*named(**self._combine)).where(self._keep) if self._combine else rows
+
+
+def _count_kept(sizes: list[int]) -> int:
+    """How many of the oldest segments stay as they are."""
+    candidates = range(len(sizes) - _FEWEST_TO_FOLD + 1)
+    return next((place for place in candidates if sizes[place] <= sum(sizes[place + 1 :])), len(sizes))

@@ -1,8 +1,11 @@
 """Delivering a query's result as files."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 
 from viewmart.sources import files
+from viewmart.sources.scratch import cached
 
 # Options under which every value, such as padded or multi-line text and nulls, survives the round trip.
 FORMATS = {
@@ -22,11 +25,15 @@ FORMATS = {
 def write_result(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write the rows to the folder ``path`` and return them as read back.
 
-    An earlier result there is replaced, but a folder that holds anything else is left alone.
+    An earlier result there is replaced, though only after all new rows have been computed. A folder that holds
+    anything else is left alone.
     """
     spark, options = rows.sparkSession, FORMATS[file_format]
     result_files = files.count_matches(spark, f"{path}/{{part-*,_SUCCESS,_temporary,.*.crc}}")
     if files.is_file(spark, path) or files.count_matches(spark, f"{path}/*") > result_files:
         raise FileExistsError(f"{path} holds something other than an earlier result")
-    rows.write.save(path, file_format, mode="overwrite", **options)
+    with cached(rows) if result_files else nullcontext():
+        if result_files:
+            rows.count()
+        rows.write.save(path, file_format, mode="overwrite", **options)
     return spark.read.load(path, file_format, rows.schema, **options)

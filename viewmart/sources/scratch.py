@@ -60,10 +60,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """As ``materialize``, also returning aggregates over all rows that are taken while they are written."""
+def materialize_measured(rows: DataFrame, keep: str = "true", /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``materialize`` the rows that meet ``keep``, and return aggregates over all rows, taken on the way."""
     observation = Observation()
-    return materialize(rows.observe(observation, *named(**aggregates))), observation.get
+    return materialize(rows.observe(observation, *named(**aggregates)).where(keep)), observation.get
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:

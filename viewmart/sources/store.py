@@ -2,34 +2,41 @@
 
     <folder>/<table>.parquet/batch=<n>/             batch 0 is the initial load
     <folder>/quarantine/<input>.parquet/batch=<n>/  refused input rows with their reasons
-    <folder>/_journal/                              which batch was the last to finish
+    <folder>/id_maps/<export>.parquet/batch=<n>/    the star ids that merged exports were given
+    <folder>/_journal/                              which batches make up the star
 
-Parquet has no commit across tables, so readers skip batches beyond the journal's, and the next writer
-takes over the number and the folders of a batch that never finished. One writer at a time.
+Parquet has no commit across tables, so readers go by the journal. They skip a batch that never finished,
+whose number and folders the next writer takes over, and batches that a compaction has replaced.
+One writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from viewmart.functions.expressions import named
-from viewmart.model import DIMENSIONS, EXPORTS, FACT_VIEW, STAR_TABLES, SUBMISSIONS, Table
+from viewmart.functions.expressions import named, one_of
+from viewmart.model import DIMENSIONS, EXPORTS, FACT_VIEW, STAR_TABLES, SUBMISSIONS, WATCH_PROGRESS, Table
 from viewmart.operators.combine import run_together
 from viewmart.sources import files
 from viewmart.sources.scratch import scratch_folder
 from viewmart.sources.tables import conform, empty_table, read_table, table_path
 from viewmart.star import Star
 
-# A view that came from a form keeps the form's id, which is how a second delivery is recognised.
+# A view keeps the id of the form, player report or export line that it came from, which is how a second
+# delivery is recognised. A row that a compaction has moved keeps the number of its first batch.
 SUBMITTED_VIEW = FACT_VIEW.plus(submission_id="bigint")
-BOOKKEEPING_COLUMNS = ("batch", "submission_id")
+REPORTED_VIEW = FACT_VIEW.plus(progress_id="bigint")
+EXPORTED_VIEW = FACT_VIEW.plus(line_id="bigint")
+_ANY_VIEW = Table(FACT_VIEW.name, {**SUBMITTED_VIEW.columns, **REPORTED_VIEW.columns, **EXPORTED_VIEW.columns})
+BOOKKEEPING_COLUMNS = ("batch", "first_batch", "submission_id", "progress_id", "line_id")
 
-QUARANTINED_INPUTS = (*EXPORTS.values(), SUBMISSIONS)
+QUARANTINED_INPUTS = (*EXPORTS.values(), SUBMISSIONS, WATCH_PROGRESS)
 
 
 class StoreError(RuntimeError):
@@ -40,13 +47,25 @@ class StoreError(RuntimeError):
 class StarState:
     """The star after a batch. Counts and highest ids are carried along so that appending never scans the facts.
 
-    ``edition`` changes whenever the star is replaced as a whole.
+    ``edition`` changes whenever the star is replaced as a whole. ``settled`` are the batches that the last
+    compaction left, its own being the last. ``exports`` are the fingerprints of the exports merged in.
     """
 
     edition: str
     batch: int = 0
     row_counts: dict[str, int] = field(default_factory=dict)
     highest_ids: dict[str, int] = field(default_factory=dict)
+    settled: list[int] = field(default_factory=lambda: [0])
+    exports: list[str] = field(default_factory=list)
+
+    @property
+    def live_batches(self) -> list[int]:
+        return [*self.settled, *range(self.settled[-1] + 1, self.batch + 1)]
+
+    @property
+    def is_live(self) -> str:
+        """SQL for whether a row's batch is part of the star."""
+        return f"({one_of('batch', self.settled)} OR batch > {self.settled[-1]} AND batch <= {self.batch})"
 
     def row_count(self, table: Table) -> int:
         return self.row_counts.get(table.name, 0)
@@ -58,7 +77,11 @@ class StarState:
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star in a folder: a stored star as of its last finished batch, or five plain Parquet tables."""
     state = _read_state(spark, folder)
-    return Star(partial(read_table, spark, folder, where=f"batch <= {state.batch}" if state else None))
+    return Star(partial(read_table, spark, folder, where=state.is_live if state else None))
+
+
+def is_stored_star(spark: SparkSession, folder: str) -> bool:
+    return _read_state(spark, folder) is not None
 
 
 def scratch_copy(spark: SparkSession, folder: str, tables: Iterable[Table] = STAR_TABLES) -> StarStore:
@@ -85,6 +108,8 @@ class StarStore:
         self.spark = spark
         self.folder = folder
         self.quarantine_folder = f"{folder}/quarantine"
+        self.id_map_folder = f"{folder}/id_maps"
+        self._own_folders: dict[str, int] = {}
 
     def open(self) -> Star:
         return open_star(self.spark, self.folder)
@@ -97,22 +122,31 @@ class StarStore:
 
     def rows_added(self, table: Table, after_batch: int = -1, through_batch: int | None = None) -> DataFrame:
         """What a stretch of batches added to a table; by default all from the initial load to the last finished."""
-        return self._batches(self.folder, table, after_batch, through_batch)
+        rows = self._scan(self.folder, table, self.state()).where(f"batch > {after_batch}")
+        upper = "" if through_batch is None else f" AND first_batch <= {through_batch}"
+        return rows.where(f"first_batch > {after_batch}{upper}").select(*table.columns)
 
     def quarantined(self, source: Table) -> DataFrame:
         """The refused rows of an input table, with their ``failed_rules``."""
-        table = _with_reasons(source)
-        if not files.exists(self.spark, table_path(self.quarantine_folder, table)):
-            return empty_table(self.spark, table)
-        return self._batches(self.quarantine_folder, table, after=-1, through=None)
+        return self._side_table(self.quarantine_folder, _with_reasons(source))
+
+    def id_map(self, table: Table) -> DataFrame:
+        """The ``star_id`` that each ``export_id`` of a table became, by the fingerprint of its ``export``."""
+        return self._side_table(self.id_map_folder, _id_map(table))
+
+    def commits(self, per_batch: int | None = None) -> DataFrame:
+        """A stream with one row of edition and batch for every commit."""
+        reader = self.spark.readStream.schema("edition string, batch int").option("pathGlobFilter", "*.json")
+        return (reader.option("maxFilesPerTrigger", per_batch) if per_batch else reader).json(f"{self.folder}/_journal")
 
     def begin_replace(self) -> Batch:
         """Start a new star. The folder cannot be read until the batch is committed."""
         files.Journal(self.spark, self.folder).record({"replacing": True})
+        self._own_folders.clear()
         batch = Batch(self, StarState(edition=uuid.uuid4().hex))
-        for source in QUARANTINED_INPUTS:
-            if files.exists(self.spark, table_path(self.quarantine_folder, source)):
-                batch.quarantine(source, empty_table(self.spark, _with_reasons(source)))
+        for folder, table in self._stored_tables():
+            if folder != self.folder:
+                batch.store_rows(folder, table, empty_table(self.spark, table))
         return batch
 
     def begin_append(self) -> Batch:
@@ -120,14 +154,50 @@ class StarStore:
         state = self.state()
         state.batch += 1
         batch = Batch(self, state)
-        for table in (FACT_VIEW, *DIMENSIONS):
-            if files.exists(self.spark, batch.path(self.folder, table)):
-                batch.write(table, empty_table(self.spark, table))
-        for source in QUARANTINED_INPUTS:
-            if files.exists(self.spark, batch.path(self.quarantine_folder, source)):
-                batch.quarantine(source, empty_table(self.spark, _with_reasons(source)))
+        for folder, table in self._stored_tables():
+            if files.exists(self.spark, _batch_path(folder, table, state.batch)):
+                batch.store_rows(folder, table, empty_table(self.spark, table))
         return batch
 
+    def compact(self, small_bytes: int = 256 << 20) -> None:
+        """Merge the appended batches that are smaller than ``small_bytes`` into one new batch with few files.
+
+        No row changes, and the initial load and larger batches are not touched. The replaced batches stay on
+        disk for running readers; see ``replaced_folders``.
+        """
+        state, tables = self.state(), self._stored_tables()
+
+        def size(number: int) -> int:
+            return sum(files.size_of(self.spark, _batch_path(*stored, number)) for stored in tables)
+
+        small = [number for number in state.live_batches[1:] if size(number) < small_bytes]
+        if len(small) < 2:
+            return
+        batch = self.begin_append()
+
+        def merge(folder: str, table: Table) -> None:
+            rows = self._scan(folder, table, state).where(one_of("batch", small))
+            batch.store_rows(folder, table.plus(first_batch="int"), rows.orderBy(table.key))
+
+        run_together(self.spark, [partial(merge, *stored) for stored in tables if self._folders_of(*stored, small)])
+        batch.state.settled = sorted(set(batch.state.live_batches) - set(small))
+        batch.commit()
+
+    def replaced_folders(self) -> list[str]:
+        """The folders of batches that a compaction has replaced, which can go once their readers have finished."""
+        state = self.state()
+        replaced = set(range(state.batch)) - set(state.live_batches)
+        return [path for stored in self._stored_tables() for path in self._folders_of(*stored, replaced)]
+
+    def remove_own_replaced(self) -> None:
+        """Remove those replaced folders that this object created. What other runs wrote is for the owner to remove."""
+        state = self.state()
+        for path, number in list(self._own_folders.items()):
+            if number < state.settled[-1] and number not in state.settled:
+                file_system, location = files.locate(self.spark, path)
+                file_system.delete(location, True)
+                del self._own_folders[path]
+
     def replace(self, tables: Mapping[Table, DataFrame]) -> None:
         """Make the given rows the whole star, without checking them. They must not be read from this store."""
         for table, rows in tables.items():
@@ -137,10 +207,29 @@ class StarStore:
         run_together(self.spark, [partial(batch.write, table, rows) for table, rows in tables.items()])
         batch.commit()
 
-    def _batches(self, folder: str, table: Table, after: int, through: int | None) -> DataFrame:
-        through = self.state().batch if through is None else through
-        scan = self.spark.read.schema(f"{table.ddl}, batch int").parquet(table_path(folder, table))
-        return scan.where(f"batch > {after} AND batch <= {through}").drop("batch")
+    def _stored_tables(self) -> list[tuple[str, Table]]:
+        """The folder and declaration of every table that has been written, views first."""
+        declared = {
+            self.folder: (_ANY_VIEW, *DIMENSIONS),
+            self.quarantine_folder: map(_with_reasons, QUARANTINED_INPUTS),
+            self.id_map_folder: map(_id_map, STAR_TABLES),
+        }
+        present = (folder for folder in declared if files.exists(self.spark, folder))
+        found = {folder: files.list_names(self.spark, folder) for folder in present}
+        return [(folder, table) for folder in found for table in declared[folder] if table.file_name in found[folder]]
+
+    def _folders_of(self, folder: str, table: Table, numbers: Collection[int]) -> list[str]:
+        path, wanted = table_path(folder, table), {f"batch={number}" for number in numbers}
+        return [f"{path}/{name}" for name in files.list_names(self.spark, path) if name in wanted]
+
+    def _side_table(self, folder: str, table: Table) -> DataFrame:
+        if not files.exists(self.spark, table_path(folder, table)):
+            return empty_table(self.spark, table)
+        return self._scan(folder, table, self.state()).select(*table.columns)
+
+    def _scan(self, folder: str, table: Table, state: StarState) -> DataFrame:
+        scan = self.spark.read.schema(f"{table.ddl}, first_batch int, batch int").parquet(table_path(folder, table))
+        return scan.where(state.is_live).withColumn("first_batch", F.expr("coalesce(first_batch, batch)"))
 
 
 class Batch:
@@ -150,12 +239,9 @@ class Batch:
         self._store = store
         self.state = state
 
-    def path(self, folder: str, table: Table) -> str:
-        return f"{table_path(folder, table)}/batch={self.state.batch}"
-
     def write(self, table: Table, rows: DataFrame) -> int:
         """Store this batch's rows of a star table and return how many there are."""
-        count, highest = self._write(self._store.folder, table, rows)
+        count, highest = self.store_rows(self._store.folder, table, rows)
         if count:
             self.state.row_counts[table.name] = self.state.row_count(table) + count
             self.state.highest_ids[table.name] = max(highest, self.state.highest_ids.get(table.name, highest))
@@ -163,30 +249,45 @@ class Batch:
 
     def quarantine(self, source: Table, rows: DataFrame) -> int:
         """Store refused input rows with their ``failed_rules`` and return how many there are."""
-        count, _ = self._write(self._store.quarantine_folder, _with_reasons(source), rows)
+        count, _ = self.store_rows(self._store.quarantine_folder, _with_reasons(source), rows)
         return count
 
+    def map_ids(self, table: Table, rows: DataFrame) -> None:
+        """Store rows of export, export_id and star_id for a star table."""
+        self.store_rows(self._store.id_map_folder, _id_map(table), rows)
+
     def read(self, table: Table) -> DataFrame:
         """A table as it will be after the commit."""
-        return self._store.rows_added(table, through_batch=self.state.batch)
+        return self._store._scan(self._store.folder, table, self.state).select(*table.columns)
 
     def commit(self) -> None:
         files.Journal(self._store.spark, self._store.folder).record(asdict(self.state))
 
-    def _write(self, folder: str, table: Table, rows: DataFrame) -> tuple[int, int | None]:
-        written = Observation()
+    def store_rows(self, folder: str, table: Table, rows: DataFrame) -> tuple[int, int | None]:
+        """Write this batch's part of any table in the store, and return its row count and highest key."""
+        spark, path, written = self._store.spark, _batch_path(folder, table, self.state.batch), Observation()
         rows = conform(rows, table).observe(written, *named(row_count="count(*)", highest=f"max({table.key})"))
         if self.state.batch > 0:
-            rows.write.mode("overwrite").parquet(self.path(folder, table))
+            if not files.exists(spark, path):
+                self._store._own_folders[path] = self.state.batch
+            rows.write.mode("overwrite").parquet(path)
         else:
             whole_table = rows.selectExpr("*", "0 AS batch").write.option("partitionOverwriteMode", "static")
             whole_table.parquet(table_path(folder, table), mode="overwrite", partitionBy="batch")
         figures = written.get
         if self.state.batch == 0 and figures["row_count"] == 0:
             # A partitioned write of no rows leaves no file, and the schema has to be stored in one.
-            empty_table(self._store.spark, table).write.parquet(self.path(folder, table))
+            empty_table(spark, table).write.parquet(path)
         return figures["row_count"], figures["highest"]
 
 
+def _batch_path(folder: str, table: Table, number: int) -> str:
+    return f"{table_path(folder, table)}/batch={number}"
+
+
 def _with_reasons(source: Table) -> Table:
     return source.plus(failed_rules="string")
+
+
+def _id_map(table: Table) -> Table:
+    return Table(EXPORTS[table].name, {"export_id": "bigint", "star_id": "bigint", "export": "string"})

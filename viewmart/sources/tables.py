@@ -1,32 +1,45 @@
 """Declared tables in a folder, each a Parquet file or directory named ``<table>.parquet``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from viewmart.model import EXPORTS, STAR_TABLES, Table
 from viewmart.sources import files
 
+_FOOTERS_READ_DIRECTLY = 8
+
+# For each type, a value at the very end of its range.
+_STAND_INS = {
+    "bigint": f"{2**63 - 1}L",
+    "int": f"{2**31 - 1}",
+    "double": "1.7e308D",
+    "date": "DATE'9999-12-31'",
+    "string": "'\U0010ffff'",
+}
+
 
 class SchemaError(ValueError):
     """A folder lacks a table or column that the job needs."""
 
 
 def table_path(folder: str, table: Table) -> str:
-    return f"{folder}/{table.name}.parquet"
+    return f"{folder}/{table.file_name}"
 
 
 def read_table(spark: SparkSession, folder: str, table: Table, where: str | None = None) -> DataFrame:
     """Read a table with its declared schema. ``where`` may also name the layout's partition columns.
 
-    Spark would fill a missing column with nulls, so its absence is checked here and raised.
+    Spark would fill a missing column with nulls, so its absence from any file is checked here and raised.
     """
     path = table_path(folder, table)
     if not files.exists(spark, path):
         raise SchemaError(f"table {table.name} is missing from {folder}")
     scan = spark.read.schema(table.ddl).parquet(path)
-    if absent := files.absent_columns(scan, table.columns):
-        raise SchemaError(f"table {table.name} in {folder} lacks columns: {', '.join(absent)}")
+    for address in _files_to_check(scan, path, table, where):
+        if absent := files.absent_columns(spark, address, table.columns):
+            raise SchemaError(f"table {table.name} lacks columns: {', '.join(absent)} (in {address})")
     return _declared_columns(scan.where(where) if where else scan, table)
 
 
@@ -58,5 +71,25 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns.items()))
 
 
+def _files_to_check(scan: DataFrame, path: str, table: Table, where: str | None) -> Iterator[str]:
+    """The first few files, and any further one in which the executors find a column missing.
+
+    They search for stand-ins that Spark is told to put in missing columns. The statistics of a sound file rule
+    those values out, so only its footer is read. Spark cannot do that for the feeds' timestamps.
+    """
+    firsts = files.first_files(scan, _FOOTERS_READ_DIRECTLY + 1)
+    if len(firsts) <= _FOOTERS_READ_DIRECTLY:
+        yield from firsts
+        return
+    yield firsts[0]
+    stand_ins = {name: _STAND_INS[kind] for name, kind in table.columns.items() if kind in _STAND_INS}
+    schema = StructType()
+    for name, value in stand_ins.items():
+        schema.add(name, scan.schema[name].dataType, metadata={"EXISTS_DEFAULT": value})
+    marked = scan.sparkSession.read.schema(schema).parquet(path).where(where or "true")
+    suspects = marked.where(" OR ".join(f"{name} = {value}" for name, value in stand_ins.items()))
+    yield from (address for (address,) in suspects.select("_metadata.file_path").distinct().collect())
+
+
 def _declared_columns(rows: DataFrame, table: Table) -> DataFrame:
     return rows if rows.columns == list(table.columns) else rows.selectExpr(*table.columns)

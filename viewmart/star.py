@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from viewmart.functions.expressions import named
 from viewmart.functions.measures import MEASURED_COLUMNS, MEASURES, summed
 from viewmart.model import DIM_DATE, DIM_DEVICE, DIM_TITLE, DIM_USER, DIMENSIONS, FACT_VIEW, STAR_TABLES, Table
-from viewmart.operators.skew import can_broadcast, lookup
+from viewmart.operators.skew import can_broadcast, lookup_each, never_broadcast
 
 # Measures per user, title, device and day. ``dimension`` is a position in ``DIMENSIONS``.
 KEY_TOTALS = Table("key_totals", {"dimension": "int", "id": "bigint", **dict.fromkeys(MEASURES, "bigint")})
@@ -88,12 +88,9 @@ class Star:
 
         A view is left out if it lacks its row in a dimension that supplies a column or is listed in ``known``.
         """
-        rows = self.fact_view
-        for dimension in reversed(DIMENSIONS):
-            if dimension in known or _supplied(dimension, columns):
-                table = self._narrowed(dimension, columns)
-                rows = lookup(rows, table, dimension.key, spread_by="view_id", probe=self.fact_view)
-        return rows.selectExpr(*dict.fromkeys(columns))
+        needed = (table for table in reversed(DIMENSIONS) if table in known or _supplied(table, columns))
+        tables = {dimension.key: self._narrowed(dimension, columns) for dimension in needed}
+        return lookup_each(self.fact_view, tables, spread_by="view_id").selectExpr(*dict.fromkeys(columns))
 
     def summarize(self, *columns: str) -> DataFrame:
         """The measures per combination of ``columns``, over the same rows as ``views``.
@@ -104,7 +101,7 @@ class Star:
             late = _supplied(dimension, columns)
             if late and not can_broadcast(table := self._narrowed(dimension, columns)):
                 early = dict.fromkeys([dimension.key, *(name for name in columns if name not in late)])
-                joined = self._measure(*early).join(table, dimension.key)
+                joined = self._measure(*early).join(never_broadcast(table), dimension.key)
                 return joined.groupBy(*columns).agg(*named(**summed(*MEASURES)))
         return self._measure(*columns)
 
