@@ -197,7 +197,15 @@ def test_every_segment_that_can_be_used_is(spark, hand_star, different_mixes):
     assert segments.viewer_segments(hand_star.with_views(views)).select("segment").distinct().count() == different_mixes
 
 
-def test_segments_cope_with_more_genres_than_axes(spark):
+def test_six_mixes_among_hundreds_of_genres_get_six_segments(spark):
+    titles = frame(spark, DIM_TITLE, [(n, "", "filme", f"genre {n}", 2020, 90, "L") for n in range(3000)])
+    alike = titles.where("genre > 'genre 3' AND pmod(hash(genre), 64) = 0").limit(6)
+    views = alike.selectExpr("title_id", *(f"title_id AS {name}" for name in FACT_VIEW.columns if name != "title_id"))
+    rows = rows_of(segments.viewer_segments(Star.of(dim_title=titles, fact_view=views)))
+    assert sorted(segment for _, _, segment in rows) == list(range(6))
+
+
+def test_segments_cope_with_far_more_genres_than_viewers(spark):
     titles = frame(spark, DIM_TITLE, [(n, "", "filme", f"genre {n}", 2020, 90, "L") for n in range(600)])
     views = frame(spark, FACT_VIEW, [(n, n, 599 - n, 1, 1, 5, 0, None) for n in range(40)])
     rows = rows_of(segments.viewer_segments(Star.of(dim_title=titles, fact_view=views)))
@@ -213,9 +221,10 @@ def test_planted_accounts_are_flagged_and_ordinary_ones_are_not(spark, empty_fol
     ordinary = [(user, day % 30 + 1, 1 + user % 2, day + 1) for user in range(1, 41) for day in range(30 + user)]
     household = [(41, (day + 30 * person) % 120 + 1, person + 1, day + 1) for day in range(70) for person in range(4)]
     display = [(42, 1 + loop % 2, 1, day + 1) for day in range(70) for loop in range(6)]
-    resold = [(43, title, 1, 1) for title in range(1, 31)]
+    resold = [(43, title, 1, 1) for title in range(1, 30)]
+    ordinary += [(44, 1, 1, 1), (44, 31, 2, 1), (45, 1, 1, 1), *((46, 1, 1, day + 1) for day in range(13))]
     rows = HAND_ROWS | {
-        DIM_USER: [(user, "", 30, "", "free", date(2025, 1, 1)) for user in range(1, 44)],
+        DIM_USER: [(user, "", 30, "", "free", date(2025, 1, 1)) for user in range(1, 47)],
         DIM_TITLE: [(n + 1, "", "filme", f"genre {n // 30}", 2020, 100, "L") for n in range(120)],
         DIM_DATE: [calendar_row(day + 1, date(2025, 1, 1) + timedelta(day)) for day in range(70)],
         FACT_VIEW: [(n, *view, 100, 1, None) for n, view in enumerate(ordinary + household + display + resold)],

@@ -105,3 +105,10 @@ def test_an_empty_dimension_gives_no_combinations(hand_star):
 def test_draws_do_not_depend_on_the_layout(spark, cluster_like, tiny_folder, draw):
     once, again = draw(open_star(spark, tiny_folder)), draw(relaid(open_star(cluster_like, tiny_folder)))
     assert sorted(rows_of(once)) == sorted(rows_of(again))
+
+
+@pytest.mark.parametrize("magnitude", [1e-30, 1e30])
+def test_weights_of_any_magnitude_are_drawn_in_proportion(spark, magnitude):
+    rows = frame(spark, "id bigint, weight double", [(1, magnitude), (2, 3 * magnitude)])
+    drawn = Counter(row.id for row in draws.weighted_sample(rows, "id", "weight", 2000, seed=1).collect())
+    assert drawn.total() == 2000 and drawn[1] == pytest.approx(500, abs=80)

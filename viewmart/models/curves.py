@@ -9,17 +9,23 @@ from viewmart.operators.ordering import running_totals
 from viewmart.star import Star
 
 
-def forecast_daily_views(star: Star, horizon: int = 28, history: int = 364) -> DataFrame:
-    """Actual and forecast views for the last ``horizon`` days, from the ``history`` days before them.
+def forecast_daily_views(star: Star, horizon: int = 28, half_life: float = 120) -> DataFrame:
+    """Actual and forecast views for the last ``horizon`` days, from all the days before them.
 
     The forecast is a straight line through the views with the weekly rhythm divided out, times that rhythm.
-    It works on one row per calendar day, which one task handles.
+    A day's weight in the fit halves every ``half_life`` days. One task handles the one row per calendar day.
     """
+
+    def mean(value: str) -> str:
+        return f"try_divide(sum(weight * {value}) OVER (), sum(weight) OVER ())"
+
     calendar = star.dim_date.join(star.totals(DIM_DATE), "date_id", "left")
     viewed_on = "if(actual_views > 0, full_date, NULL)"
-    in_history = f"full_date >= first_viewed AND age BETWEEN {horizon} AND {horizon + history - 1}"
+    in_history = f"full_date >= first_viewed AND age >= {horizon}"
     weekday_mean = "avg(known) OVER (PARTITION BY weekday(full_date))"
-    line = "coalesce(regr_intercept(level, age) OVER () + age * regr_slope(level, age) OVER (), avg(level) OVER (), 0)"
+    spread = mean("pow(from_middle, 2)")
+    slope = f"if({spread} > 1e-9, {mean('from_middle * level')} / {spread}, 0)"
+    line = f"coalesce({mean('level')} + from_middle * {slope}, 0)"
     return (
         calendar.groupBy("full_date")
         .agg(*named(actual_views="coalesce(sum(view_count), 0)"))
@@ -27,6 +33,8 @@ def forecast_daily_views(star: Star, horizon: int = 28, history: int = 364) -> D
         .selectExpr("*", "datediff(last_viewed, full_date) AS age", f"if({in_history}, actual_views, NULL) AS known")
         .selectExpr("*", f"coalesce(try_divide({weekday_mean}, avg(known) OVER ()), 1) AS rhythm")
         .selectExpr("*", "try_divide(known, rhythm) AS level")
+        .selectExpr("*", f"if(level IS NULL, NULL, pow(0.5, age / {half_life})) AS weight")
+        .selectExpr("*", f"age - {mean('age')} AS from_middle")
         .selectExpr("*", f"round(greatest({line} * rhythm, 0), 6) AS forecast_views")
         .where(f"age BETWEEN 0 AND {horizon - 1}")
         .select("full_date", "actual_views", "forecast_views")

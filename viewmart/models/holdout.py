@@ -26,8 +26,8 @@ def complete_views(star: Star, *columns: str) -> DataFrame:
     return star.views("full_date", *columns, known=DIMENSIONS)
 
 
-def split_by_date(rows: DataFrame, days: int = HOLDOUT_DAYS, latest: str = "full_date") -> Split:
-    """Split rows by full_date. The holdout is the ``days`` ending on the highest value of column ``latest``."""
-    rows, seen = materialize_measured(rows, last_day=f"max(unix_date({latest}))")
+def split_by_date(rows: DataFrame, days: int = HOLDOUT_DAYS, latest: str = "full_date", keep: str = "true") -> Split:
+    """Split the rows that meet ``keep`` by full_date. The holdout's ``days`` end on all rows' highest ``latest``."""
+    rows, seen = materialize_measured(rows, keep, last_day=f"max(unix_date({latest}))")
     start = f"date_from_unix_date({literal(seen['last_day'])} - {days - 1})"
     return Split(rows.where(f"full_date < {start}"), rows.where(f"full_date >= {start}"), start)

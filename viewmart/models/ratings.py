@@ -27,8 +27,8 @@ def adjusted_title_ratings(star: Star, shrinkage: float = 10, sweeps: int = 10)
 def predict_ratings(star: Star, shrinkage: float = 3) -> DataFrame:
     """Each rated holdout view with the rating predicted from earlier ones."""
     columns = ("view_id", "user_id", "title_id", "rating")
-    split = split_by_date(complete_views(star, *columns))
-    past, holdout = (views.where("rating IS NOT NULL") for views in (split.past, split.holdout))
+    split = split_by_date(complete_views(star, *columns), keep="rating IS NOT NULL")
+    past, holdout = split.past, split.holdout
     mean = literal(past.selectExpr("avg(rating)").first()[0] or _MIDDLE_RATING)
     scored = with_effects(holdout, past.selectExpr("*", "1 AS weight", f"rating - {mean} AS residual"), shrinkage)
     return scored.selectExpr(*columns, f"round(least(greatest({mean} + effect, 1), 5), 6) AS predicted_rating")

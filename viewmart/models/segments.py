@@ -4,85 +4,106 @@ The starting centres follow from the data instead of a random sample, so the seg
 the table is partitioned and their numbering is stable: 0 is the broad taste, the others lean to one genre each.
 """
 
-import numpy as np
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import array_of, literal, named
-from viewmart.sources.scratch import materialize
+from viewmart.operators.skew import lookup
+from viewmart.sources.scratch import materialize, materialize_measured
 from viewmart.star import Star
 
-# Genre is free text. This many get an axis of their own, and any rarer ones share as many again by hash.
-_OWN_AXES = 256
-_SETTLED_SHIFT = 0.01
+_SETTLED_GAIN = 1e-3
 _SAME_MIX_DISTANCE = 1e-14
+# Shares are summed as whole numbers, so that the order of the rows cannot change a sum.
+_POINTS = "CAST(round(share * 1e8) AS BIGINT)"
+
+
+@dataclass(frozen=True)
+class _Centres:
+    """A table with each genre's ``points`` per segment. A centre is its segment's points over their ``totals``."""
+
+    table: DataFrame
+    totals: list[int]
+    squared_lengths: list[float]
+
+    @property
+    def fit(self) -> float:
+        """Rises as the mixes' squared distances to their segments' means fall."""
+        return sum(total * length for total, length in zip(self.totals, self.squared_lengths))
 
 
 def viewer_segments(star: Star, k: int = 6, max_iterations: int = 20) -> DataFrame:
-    """Each viewer's segment, 0 to ``k`` - 1. All are used if there are at least ``k`` different mixes."""
-    mixes, axes = _genre_mixes(star)
-    overall = _segment_sums(mixes, np.zeros((1, axes)))[0]
-    overall /= overall.sum() or 1
-    favourites = np.eye(axes)[np.resize(np.argsort(-overall, kind="stable"), k - 1)]
-    centres = _settle(mixes, np.vstack([overall, (favourites + overall) / 2]), max_iterations)
+    """Each viewer's segment, 0 to ``k`` - 1. All are used if there are at least ``k`` different mixes.
+
+    Genre is free text, so mixes and centres are sparse tables and there may be any number of genres.
+    """
+    genres = star.dim_title.groupBy("genre").agg(*named(genre_id="min(title_id)"))
+    counts = materialize(star.summarize("user_id", "genre").selectExpr("user_id", "genre", "view_count AS views"))
+    mixes = materialize(
+        lookup(counts, genres, "genre", spread_by="user_id")
+        .selectExpr("*", "sum(views) OVER (PARTITION BY user_id) AS view_count")
+        .selectExpr("user_id", "view_count", "genre_id", "views / view_count AS share")
+    )
+    centres = _settle(mixes, _first_centres(mixes, k), max_iterations)
     return _assigned(mixes, centres).select("user_id", "view_count", "segment")
 
 
-def _genre_mixes(star: Star) -> tuple[DataFrame, int]:
-    """Each viewer's sparse ``mix`` of (axis, share), and the number of axes."""
-    by_size = star.dim_title.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    genres = [row.genre for row in by_size.take(_OWN_AXES)]
-    own_axis = f"nullif(array_position(CAST({array_of(genres)} AS ARRAY<STRING>), genre), 0) - 1"
-    axis = f"CAST(coalesce({own_axis}, {_OWN_AXES} + pmod(hash(genre), {_OWN_AXES})) AS INT)"
-    counts = (
-        star.summarize("user_id", "genre")
-        .repartition("user_id")
-        .groupBy("user_id", *named(axis=axis))
-        .agg(*named(views="sum(view_count)"))
-        .groupBy("user_id")
-        .agg(*named(view_count="sum(views)", counts="sort_array(collect_list(struct(axis, views)))"))
+def _centres(points: DataFrame, k: int) -> _Centres:
+    """From rows of segment, genre_id and points."""
+    sums = ", ".join(f"sum(if(segment = {segment}, points, 0))" for segment in range(k))
+    table, seen = materialize_measured(
+        points.groupBy("genre_id").agg(*named(points=f"array({sums})")),
+        **{f"total_{at}": f"sum(points[{at}])" for at in range(k)},
+        **{f"square_{at}": f"sum(CAST(points[{at}] AS DECIMAL(19)) * points[{at}])" for at in range(k)},
     )
-    mix = "transform(counts, entry -> struct(entry.axis AS axis, entry.views / view_count AS share)) AS mix"
-    axes = 2 * _OWN_AXES if len(genres) == _OWN_AXES else max(len(genres), 1)
-    return materialize(counts.selectExpr("user_id", "view_count", mix)), axes
+    totals = [seen[f"total_{segment}"] or 0 for segment in range(k)]
+    lengths = [int(seen[f"square_{segment}"] or 0) / (total**2 or 1) for segment, total in enumerate(totals)]
+    return _Centres(table, totals, lengths)
 
 
-def _settle(mixes: DataFrame, centres: np.ndarray, max_iterations: int) -> np.ndarray:
-    """Lloyd's iterations. A centre that attracts nobody moves to the mix that is served worst."""
-    iterations = 0
-    while True:
-        sums = _segment_sums(mixes, centres)
-        members = sums.sum(axis=1)
-        if not members.all():
-            worst = _assigned(mixes, centres).orderBy(F.desc("distance"), "user_id").first()
-            if worst is None or worst.distance < _SAME_MIX_DISTANCE:
-                return centres
-            axes, shares = zip(*worst.mix)
-            centres[members.argmin()] = np.bincount(axes, shares, centres.shape[1])
-            continue
-        means = sums / members[:, None]
-        iterations += 1
-        if iterations >= max_iterations or np.abs(means - centres).max() < _SETTLED_SHIFT:
-            return centres
-        centres = means
+def _first_centres(mixes: DataFrame, k: int) -> _Centres:
+    overall, seen = materialize_measured(
+        mixes.groupBy("genre_id").agg(*named(points=f"sum({_POINTS})")), total="coalesce(sum(points), 0)"
+    )
+    favourites = [row.genre_id for row in overall.orderBy(F.desc("points"), "genre_id").take(k - 1)]
+    is_favourite = f"segment > 0 AND segment = array_position(CAST({array_of(favourites)} AS ARRAY<BIGINT>), genre_id)"
+    copies = overall.selectExpr("*", f"explode(sequence(0, {k - 1})) AS segment")
+    return _centres(copies.withColumn("points", F.expr(f"points + if({is_favourite}, {seen['total']}, 0)")), k)
 
 
-def _segment_sums(mixes: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """The summed mixes of each centre's viewers. Fixed-point sums do not depend on the order of the rows."""
-    entries = _assigned(mixes, centres).selectExpr("segment", "inline(mix)").groupBy("segment", "axis")
-    sums = np.zeros_like(centres)
-    for segment, axis, total in entries.agg(*named(total="sum(CAST(share * 1e8 AS BIGINT)) / 1e8")).collect():
-        sums[segment, axis] = total
-    return sums
+def _settle(mixes: DataFrame, centres: _Centres, max_iterations: int) -> _Centres:
+    """Lloyd's iterations. A centre that attracts nobody moves to the mix that is served worst."""
+    k, fits = len(centres.totals), [0.0]
+    for _ in range(k * max_iterations):
+        assigned = _assigned(mixes, centres)
+        means = _centres(assigned.selectExpr("segment", "inline(mix)"), k)
+        if all(means.totals):
+            fits.append(means.fit)
+            if len(fits) > max_iterations or fits[-1] - fits[-2] < _SETTLED_GAIN * fits[-1]:
+                break
+            centres = means
+            continue
+        worst = assigned.select("user_id", "distance").orderBy(F.desc("distance"), "user_id").first()
+        if worst is None or worst.distance < _SAME_MIX_DISTANCE:
+            break
+        unused = means.totals.index(0)
+        others = centres.table.selectExpr("posexplode(points) AS (segment, points)", "genre_id")
+        moved = mixes.where(f"user_id = {worst.user_id}").selectExpr(str(unused), _POINTS, "genre_id")
+        centres = _centres(others.where(f"segment != {unused}").union(moved), k)
+    return centres
 
 
-def _assigned(mixes: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre's number as ``segment`` and the squared ``distance`` to it."""
+def _assigned(mixes: DataFrame, centres: _Centres) -> DataFrame:
+    """Per viewer: their ``mix``, the nearest centre's number as ``segment`` and the squared ``distance`` to it."""
     distances = (
-        f"aggregate(mix, {literal(float(centre @ centre))},"
-        f" (total, entry) -> total + entry.share * (entry.share - 2 * {array_of(centre.tolist())}[entry.axis]))"
-        for centre in centres
+        f"{literal(length)} + sum(CAST(share * (share - 2 * points[{segment}] / {total or 1}) * 1e18 AS BIGINT)) / 1e18"
+        for segment, (total, length) in enumerate(zip(centres.totals, centres.squared_lengths))
     )
-    return mixes.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
-        "*", "array_min(distances) AS distance", "CAST(array_position(distances, distance) - 1 AS INT) AS segment"
+    viewers = lookup(mixes, centres.table, "genre_id", spread_by="user_id").groupBy("user_id", "view_count")
+    measured = viewers.agg(
+        *named(distances=f"array({', '.join(distances)})", mix=f"collect_list(struct(genre_id, {_POINTS} AS points))")
     )
+    nearest = "CAST(array_position(distances, distance) - 1 AS INT) AS segment"
+    return measured.selectExpr("*", "array_min(distances) AS distance", nearest)

@@ -13,29 +13,37 @@ _SIGNALS = ("ln(view_count)", "multi_device_share", "effective_genres")
 
 
 def detect_shared_accounts(
-    star: Star, min_views: int = 30, min_score: float = 4.0, loop_views_per_title: int = 12
+    star: Star, prior_views: int = 30, min_score: float = 4.0, loop_views_per_title: int = 12
 ) -> DataFrame:
-    """Accounts with at least ``min_views`` views that look shared or unattended, most suspicious first.
+    """Accounts that look shared or unattended, most suspicious first.
 
     ``sharing_score`` adds up how many standard deviations an account lies above its peers in volume, in days
-    with several devices, and in breadth of taste. ``reasons`` names what applies:
+    with several devices, and in breadth of taste. Every account is judged, but few views are thin evidence: with
+    ``prior_views`` of them, an account's score and its weight among the peers are halved. ``reasons`` names what
+    applies:
 
     - ``several_people``: above its peers in all three, with a score of at least ``min_score``.
     - ``parallel_playback``: more than 24 hours watched in one day, counting no view beyond its title's length.
     - ``unattended_player``: the same titles over and over, almost always on one device a day.
     """
-    accounts = materialize(_habits(star).where(f"view_count >= {min_views}"))
-    norms = accounts.selectExpr(*(f"struct(avg({signal}), stddev_pop({signal}))" for signal in _SIGNALS)).first()
+    accounts, evidence = materialize(_habits(star)), f"(view_count / (view_count + {prior_views}))"
+
+    def norm(signal: str) -> str:
+        mean, mean_square = (f"sum({evidence} * pow({signal}, {power})) / sum({evidence})" for power in (1, 2))
+        return f"struct({mean}, sqrt(greatest({mean_square} - pow({mean}, 2), 0)))"
+
+    norms = accounts.selectExpr(*map(norm, _SIGNALS)).first()
     deviations = [
-        f"({signal} - {literal(mean)}) / {literal(spread)}" if spread and spread > 1e-9 else "0D"
+        f"({signal} - {literal(mean)}) / {literal(spread)}" if spread and spread > 1e-6 else "0D"
         for signal, (mean, spread) in zip(_SIGNALS, norms)
     ]
+    looping = f"{evidence} * view_count >= {loop_views_per_title} * title_count"
     reasons = {
         "several_people": f"least({', '.join(deviations)}) > 0 AND sharing_score >= {literal(min_score)}",
         "parallel_playback": f"peak_daily_minutes > {_MINUTES_PER_DAY}",
-        "unattended_player": f"view_count >= {loop_views_per_title} * title_count AND multi_device_share < 0.05",
+        "unattended_player": f"{looping} AND multi_device_share < 0.05",
     }
-    scored = accounts.selectExpr("*", f"round({' + '.join(deviations)}, 3) AS sharing_score")
+    scored = accounts.selectExpr("*", f"round({evidence} * ({' + '.join(deviations)}), 3) AS sharing_score")
     flagged = scored.selectExpr("*", f"{names_where(reasons)} AS reasons").where("reasons != ''")
     return flagged.orderBy(F.desc("sharing_score"), "user_id")
 

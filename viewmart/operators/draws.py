@@ -71,12 +71,13 @@ def weighted_sample(rows: DataFrame, key: str, weight: str, n: int, seed: int) -
 def _exact(rows: DataFrame, weight: str) -> str:
     """A positive weight as a whole number, whose sums do not depend on their order.
 
-    Fractional weights must be below 10^10 and keep 15 decimals.
+    Fractional weights are scaled by the largest and rounded up, so that any magnitude works and none becomes zero.
     """
     data_type = rows.schema[weight].dataType
     if isinstance(data_type, IntegralType) or isinstance(data_type, DecimalType) and data_type.scale == 0:
         return weight
-    return f"CAST(CAST(floor({weight}) AS DECIMAL(10)) * {10**15} + floor({weight} % 1 * 1e15) AS DECIMAL(25))"
+    (largest,) = rows.where(f"{weight} > 0").selectExpr(f"coalesce(double(max({weight})), 1D)").collect()[0]
+    return f"CAST(greatest(ceil({weight} / {literal(largest)} * 1e18), 1) AS DECIMAL(25))"
 
 
 def _intervals_by_cell(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
