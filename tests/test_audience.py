@@ -1,14 +1,20 @@
 """The audience analyses: exact ones against SQL or brute force, estimates against the exact figures."""
 
+import random
+import unicodedata
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import date, datetime
 from itertools import combinations, pairwise
 
 import pytest
 
 from tests.brute_force import components, page_rank_scores
 from tests.comparing import against_sql, assert_same_rows, fetch, query_name, rows_of
-from viewmart.audience import queries, sketches, sql
+from tests.tables import frame, rough_rows, write_folder
+from viewmart.audience import concurrency, queries, sketches, sql
+from viewmart.functions.text import WHITE_SPACE
+from viewmart.model import DIM_TITLE, DIM_USER, WATCH_PROGRESS
 
 EXACT = [
     (queries.audience_cube, sql.AUDIENCE_CUBE_SQL),
@@ -125,3 +131,54 @@ def test_hits_stand_out_from_more_titles_than_the_summary_holds(spark, hand_star
     title = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 256 = 1 THEN -2 ELSE id END AS title_id"
     found = rows_of(sketches.hit_titles(hand_star.with_views(spark.range(1_000_000).selectExpr(title))))
     assert found == [(-1, pytest.approx(5000, abs=250))]
+
+
+def test_peak_concurrency_matches_sql(spark, cluster_like, small_folder, empty_folder, tmp_path):
+    # One rough title runs for four thousand years, which reaches back beyond the dates that Python can hold.
+    titles = [(*title[:5], min(title[5], 100_000), title[6]) for title in rough_rows()[DIM_TITLE]]
+    rough_folder = write_folder(tmp_path, rough_rows() | {DIM_TITLE: titles})
+    for session, folder in [(spark, small_folder), (cluster_like, rough_folder), (spark, empty_folder)]:
+        against_sql(queries.peak_concurrency, sql.PEAK_CONCURRENCY_SQL)(session, folder)
+
+
+def test_playbacks_that_touch_do_not_overlap_and_count_on_every_day_they_run(spark):
+    titles = frame(spark, "title_id bigint, duration_min int", [(1, 60), (2, 3000)])
+    ends = [(1, "2026-01-01 23:00"), (1, "2026-01-02 00:00"), (2, "2026-01-06 01:00"), (1, "2026-01-06 01:59:59")]
+    reports = [(n, datetime.fromisoformat(end), None, title, None, 1.0) for n, (title, end) in enumerate(ends)]
+    peaks = concurrency.peak_concurrency(frame(spark, WATCH_PROGRESS, reports * 2), titles)
+    assert [(peak, str(moment)) for _, peak, moment in sorted(rows_of(peaks))] == [
+        (1, "2026-01-01 22:00:00"),
+        (1, "2026-01-03 23:00:00"),
+        (1, "2026-01-04 00:00:00"),
+        (1, "2026-01-05 00:00:00"),
+        (2, "2026-01-06 00:59:59"),
+    ]
+
+
+def within_one_edit(first: str, second: str) -> bool:
+    shorter, longer = sorted((first, second), key=len)
+    at = next((place for place, pair in enumerate(zip(shorter, longer)) if pair[0] != pair[1]), len(shorter))
+    return longer[at + 1 :] == shorter[at + (len(shorter) == len(longer)) :]
+
+
+def test_duplicate_accounts_equal_a_comparison_of_all_pairs(on_every_input, cluster_like, tmp_path):
+    def check(spark, folder):
+        peers, groups = defaultdict(list), {}
+        for user, age, *texts in fetch(folder, "SELECT user_id, age, country, user_name FROM dim_user"):
+            country, name = (unicodedata.normalize("NFC", text.strip(WHITE_SPACE).lower()) for text in texts)
+            peers[age, country] += [(user, name)] if name else []
+        for accounts in peers.values():
+            for (left, first), (right, second) in combinations(accounts, 2):
+                if within_one_edit(first, second):
+                    merged = groups.get(left, {left}) | groups.get(right, {right})
+                    groups.update(dict.fromkeys(merged, merged))
+        expected = [(user, min(group), len(group)) for user, group in groups.items()]
+        assert_same_rows(rows_of(queries.duplicate_accounts(spark, folder)), expected)
+
+    on_every_input(check)
+    draw, long = random.Random(0), "x" * 1500
+    letters = ["a", "B", "é", "e\u0301", "😀", " ", ":"]
+    names = ["".join(draw.choices(letters, k=draw.randrange(7))) for _ in range(400)] + [f"{long}y{long}", long * 2]
+    countries = ["", " Lumia", "LUMIA"]
+    users = [(n, name, 30, countries[n % 3], "free", date(2025, 1, 1)) for n, name in enumerate(names)]
+    check(cluster_like, write_folder(tmp_path, {DIM_USER: users}))

@@ -115,7 +115,7 @@ def test_overlap_is_exact_with_omnivores_and_hits(cluster_like, members_per_shar
     for member, item in pairs:
         audiences[item].add(member)
     memberships = frame(cluster_like, "member bigint, item bigint", pairs)
-    found = most_overlapping(memberships, 3, min_shared, members_per_shard=members_per_shard)
+    found = most_overlapping(memberships, 3, min_shared, members_per_shard=members_per_shard, items_per_band=25)
     assert_same_rows(rows_of(found), nearest_by_jaccard(audiences, 3, min_shared))
 
 

@@ -26,7 +26,7 @@ def test_a_tile_finds_what_comparing_all_pairs_finds(members, k, min_shared, ste
             audiences[item].add(member)
     stripes = [[{"item": item, "size": len(audiences[item])} for item in items] for items in members]
     flags = [True] * len(members)
-    tile = pa.table({"left_items": stripes, "right_items": stripes, "on_diagonal": flags, "is_whole": flags})
+    tile = pa.table({"near_items": stripes, "far_items": stripes, "is_whole": flags})
 
     with patch.object(overlap_tile, "_STEPS_PER_CHUNK", steps_per_chunk):
         found = rows_of(overlap_tile.count_tile(tile, k, min_shared))

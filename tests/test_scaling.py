@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparing import query_name
-from viewmart import open_star
+from tests.tables import HAND_ROWS, write_folder
+from viewmart import Star, open_star
 from viewmart.audience import queries as audience
 from viewmart.ingest import queries as ingest
 from viewmart.models import queries as models
+from viewmart.operators import overlap
 from viewmart.reports import queries as reports
 from viewmart.sampling import queries as sampling
 
@@ -77,6 +79,33 @@ def test_a_dimension_is_broadcast_only_within_the_limit_and_salted_beyond_it(spa
     assert "Broadcast" not in large and re.search(r"hashpartitioning\(user_id#\d+L, _salt", large)
 
 
+def test_long_repeated_names_are_not_broadcast_although_their_file_is_small(spark, hand_star, tmp_path):
+    users = spark.range(50_000).selectExpr("id AS user_id", "repeat('n', 3000) AS user_name", "'free' AS plan")
+    users.write.parquet(str(tmp_path / "users"))
+    star = Star.of(dim_user=spark.read.parquet(str(tmp_path / "users")), fact_view=hand_star.fact_view)
+    assert "Broadcast" not in plan_of(star.views("user_name"))
+    assert "BroadcastHashJoin" in plan_of(star.views("plan"))
+
+
+def test_the_keys_of_a_table_are_sampled_once_for_all_its_joins(cluster_like, tmp_path, monkeypatch):
+    star, samples = open_star(cluster_like, write_folder(tmp_path, HAND_ROWS)), []
+    kind = type(star.fact_view)
+    sample = kind.sample
+    monkeypatch.setattr(kind, "sample", lambda *given, **named: samples.append(given) or sample(*given, **named))
+    for _ in range(2):
+        star.views("plan", "genre", "device_type", "full_date")
+    assert len(samples) == 1
+
+
+def test_co_viewing_shuffles_at_most_one_row_per_membership_however_many_users(spark, monkeypatch):
+    shuffled, tiles = [], overlap._tiles
+    monkeypatch.setattr(overlap, "_tiles", lambda *given: shuffled.append(tiles(*given).count()) or tiles(*given))
+    for users in (500, 5000):
+        memberships = spark.range(20 * users).selectExpr("id div 20 AS member", "pmod(hash(id), 3000) + 0L AS item")
+        overlap.most_overlapping(memberships, 5, 1, steps_per_tile=1000)
+        assert 0.9 < shuffled[-1] / (20 * users) <= 1
+
+
 def test_a_large_dimension_is_joined_after_aggregating(cluster_like, rough_folder):
     plan = plan_of(open_star(cluster_like, rough_folder).summarize("plan"))
     assert plan.index("SortMergeJoin") < plan.index("HashAggregate(keys=[user_id")

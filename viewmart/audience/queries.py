@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.audience import accounts, cube, journeys, sketches, titles, trends
+from viewmart.audience import accounts, concurrency, cube, duplicates, journeys, sketches, titles, trends
+from viewmart.model import WATCH_PROGRESS
 from viewmart.sources.results import write_result
 from viewmart.sources.scratch import scratch_folder
 from viewmart.sources.store import open_star
+from viewmart.sources.tables import read_table
 
 
 def audience_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,3 +124,13 @@ def approx_minutes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hit_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The titles with at least half a percent of all views, with estimated counts."""
     return sketches.hit_titles(open_star(spark, folder))
+
+
+def duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of accounts with the same age and country and nearly the same name."""
+    return duplicates.duplicate_accounts(open_star(spark, folder).dim_user)
+
+
+def peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's highest number of simultaneous playbacks, and when it is first reached."""
+    return concurrency.peak_concurrency(read_table(spark, folder, WATCH_PROGRESS), open_star(spark, folder).dim_title)

@@ -17,8 +17,9 @@ _MERGE_GROUP = "spark_partition_id() % 64 AS merge_group"
 
 def reach_sketches(star: Star) -> DataFrame:
     """Per genre and month, the exact view_count and a HyperLogLog ``sketch`` of the viewers."""
-    cells = star.views("genre", "month_start", "user_id").groupBy("genre", "month_start")
-    return cells.agg(*named(view_count="count(*)", sketch=_VIEWER_SKETCH))
+    views = star.views("genre", "month_start", "user_id").selectExpr("*", _MERGE_GROUP)
+    parts = views.groupBy("genre", "month_start", "merge_group").agg(*named(views="count(*)", sketch=_VIEWER_SKETCH))
+    return parts.groupBy("genre", "month_start").agg(*named(view_count="sum(views)", sketch="hll_union_agg(sketch)"))
 
 
 def genre_reach(sketches: DataFrame) -> DataFrame:
@@ -49,15 +50,19 @@ def genre_overlap(star: Star) -> DataFrame:
     return pairs.join(first, "position_a").join(second, "position_b").select("genre_a", "genre_b", *estimates)
 
 
-def minutes_quantiles(star: Star, rank_error: float = 0.001) -> DataFrame:
-    """Percentiles of view length per content type and type of device, each within ``rank_error`` of its rank."""
-    fractions = array_of(percent / 100 for percent in PERCENTILES)
-    quantiles = f"percentile_approx(minutes_watched, {fractions}, {round(1 / rank_error)})"
-    views = star.views("content_type", "device_type", "minutes_watched")
-    pairs = views.groupBy("content_type", "device_type").agg(*named(view_count="count(*)", quantiles=quantiles))
-    return pairs.selectExpr("*", "posexplode(quantiles) AS (place, minutes)").selectExpr(
-        "content_type", "device_type", f"{array_of(PERCENTILES)}[place] AS percentile", "view_count", "minutes"
-    )
+def minutes_quantiles(star: Star) -> DataFrame:
+    """Percentiles of view length per content type and type of device.
+
+    Whole minutes take few values, so their histogram is the summary: it merges by addition and loses nothing.
+    """
+    pair = ("content_type", "device_type")
+    histogram = star.views(*pair, "minutes_watched").groupBy(*pair, "minutes_watched").count()
+    in_pair = f"PARTITION BY {', '.join(pair)}"
+    shorter = f"{in_pair} ORDER BY minutes_watched"
+    ranks = named(view_count=f"sum(count) OVER ({in_pair})", rank=f"sum(count) OVER ({shorter})")
+    listed = histogram.select("*", *ranks).selectExpr("*", f"explode({array_of(PERCENTILES)}) AS percentile")
+    reached = listed.where("100 * rank >= percentile * view_count AND 100 * (rank - count) < percentile * view_count")
+    return reached.selectExpr(*pair, "percentile", "view_count", "minutes_watched AS minutes")
 
 
 def hit_titles(star: Star, min_share: float = 0.005) -> DataFrame:

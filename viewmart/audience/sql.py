@@ -214,3 +214,17 @@ SELECT from_type, to_type, count(*) AS move_count, count(*) FILTER (same_title)
        count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS move_share
 FROM moves WHERE to_type IS NOT NULL GROUP BY from_type, to_type
 """
+
+PEAK_CONCURRENCY_SQL = """
+WITH playbacks AS (
+    SELECT reported_at - to_minutes(greatest(floor(duration_min * watched_fraction), 1)::BIGINT) AS began, reported_at
+    FROM (SELECT DISTINCT * FROM watch_progress WHERE watched_fraction BETWEEN 0 AND 1) JOIN dim_title USING (title_id)
+),
+instants AS (
+    SELECT began AS instant FROM playbacks
+    UNION SELECT unnest(generate_series(began::DATE, reported_at::DATE, INTERVAL 1 DAY)) FROM playbacks
+)
+SELECT instant::DATE AS full_date, count(*) AS peak_playbacks, instant AS peak_at
+FROM instants JOIN playbacks ON began <= instant AND instant < reported_at GROUP BY instant
+QUALIFY row_number() OVER (PARTITION BY instant::DATE ORDER BY count(*) DESC, instant) = 1
+"""

@@ -1,8 +1,9 @@
 """Exact nearest neighbours by Jaccard similarity, as a blocked sparse matrix product.
 
-Items are hashed into blocks. A tile is two blocks, and it receives each member's items in them as two
-arrays. Overlaps are counted inside the tile's task, so pairs of items never become rows: only each item's
-best partners within a tile are shuffled. The number of blocks grows with the work, to keep tiles small.
+A task owns a narrow block of items. For each member who holds any of them it receives one row, with that
+member's items in the block and their whole list as two arrays. So no more rows are shuffled than there are
+memberships, however many blocks the work calls for. Overlaps are counted inside the task, and only each item's
+best partners leave it. Lists are cut into bands only when the items are too many for one task to hold.
 """
 
 import math
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from viewmart.functions.expressions import named
 from viewmart.operators import overlap_tile
 from viewmart.operators.ordering import top_per_group
-from viewmart.operators.skew import lookup, shuffle_partitions
-from viewmart.sources.scratch import materialize
+from viewmart.operators.skew import HotKeys, lookup, never_broadcast, shuffle_partitions
+from viewmart.sources.scratch import materialize, materialize_measured
 
 # Ship the tile code with each task, so that executors need only numpy and Arrow.
 cloudpickle.register_pickle_by_value(overlap_tile)
@@ -26,8 +27,9 @@ def most_overlapping(
     memberships: DataFrame,
     k: int,
     min_shared: int,
-    steps_per_tile: int = 10_000_000,
-    members_per_shard: int = 1_000_000,
+    steps_per_tile: int = 4_000_000,
+    members_per_shard: int = 100_000,
+    items_per_band: int = 2_000_000,
 ) -> DataFrame:
     """For rows of bigint ``member`` and ``item``: each item's ``k`` most similar others, ties to the lowest id.
 
@@ -40,10 +42,10 @@ def most_overlapping(
         return overlap_tile.count_tile(tile, k, min_shared)
 
     entries = materialize(memberships.select("member", "item").distinct())
-    stripes = _stripes(entries, _block_count(entries, steps_per_tile), min_shared, members_per_shard)
+    placed = _placed(entries, min_shared, _block_count(entries, steps_per_tile), members_per_shard, items_per_band)
     pairs = (
-        _tiles(stripes, entries)
-        .groupBy("turn", "tile")
+        _tiles(placed, entries)
+        .groupBy("turn", "block", "band")
         .applyInArrow(count_tile, overlap_tile.SCHEMA)
         .groupBy("item", "other", "size_sum")
         .agg(*named(shared="sum(shared)"))
@@ -61,35 +63,32 @@ def _block_count(entries: DataFrame, steps_per_tile: int) -> int:
     """
     members = entries.groupBy("member").agg(*named(steps="pow(count(*), 2)"))
     steps = members.selectExpr("coalesce(sum(steps) - max(steps), 0)").first()[0]
-    return math.ceil(math.sqrt(max(steps / steps_per_tile, 2 * shuffle_partitions(entries))))
+    return max(math.ceil(steps / steps_per_tile), shuffle_partitions(entries))
 
 
-def _stripes(entries: DataFrame, blocks: int, min_shared: int, members_per_shard: int) -> DataFrame:
-    """Each member's ``items`` per block. Items that need equally many ``shards`` have blocks of their own."""
+def _placed(entries: DataFrame, min_shared: int, blocks: int, members_per_shard: int, items_per_band: int) -> DataFrame:
+    """The entries with their item's size, block and band. Items that need equally many ``shards`` share blocks."""
+    sizes = entries.groupBy("item").agg(*named(size="count(*)")).where(f"size >= {min_shared}")
+    sizes, seen = materialize_measured(sizes, items="count(*)")
     doublings = f"CAST(ceil(log2(ceil(size / {members_per_shard}))) AS INT)"
-    items = (
-        entries.groupBy("item")
-        .agg(*named(size="count(*)"))
-        .where(f"size >= {min_shared}")
-        .selectExpr("*", f"shiftleft(1, {doublings}) AS shards")
-        .selectExpr("*", f"{doublings} * {blocks} + pmod(xxhash64(item), {blocks}) AS block")
+    placement = named(
+        shards=f"shiftleft(1, {doublings})",
+        block=f"{doublings} * {blocks}L + pmod(xxhash64(item), {blocks})",
+        band=f"pmod(hash(item), {seen['items'] // items_per_band + 1})",
     )
-    in_blocks = lookup(entries, materialize(items), "item", spread_by="member").groupBy("member", "block", "shards")
-    return in_blocks.agg(*named(items="collect_list(struct(item, size))"))
+    return lookup(entries, sizes, "item", spread_by="member").select("*", *placement)
 
 
-def _tiles(stripes: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per member and tile in which the member has items on both sides.
+def _tiles(placed: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per member and pair of a block and a band in which the member has items.
 
     Tiles are few and heavy, so they and their shards are dealt to the partitions in ``turn`` and not by hash.
     """
-    left = stripes.selectExpr("member", "block AS left_block", "items AS left_items")
-    right = stripes.selectExpr("member", "block AS right_block", "items AS right_items", "shards")
-    sides = lookup(left, right, "member", spread_by="left_block", probe=entries).where("left_block <= right_block")
-    placement = named(
-        on_diagonal="left_block = right_block",
-        is_whole="shards = 1",
-        tile="right_block * (right_block + 1) div 2 + left_block",
-        turn=f"CAST((tile + pmod(xxhash64(member), shards)) % {2**31} AS INT)",
-    )
-    return sides.select("left_items", "right_items", *placement).repartitionById(shuffle_partitions(entries), "turn")
+    listed = "collect_list(struct(item, size))"
+    near = placed.groupBy("member", "block", "shards").agg(*named(near_items=listed))
+    far = placed.groupBy("member", "band").agg(*named(far_items=listed))
+    hot = HotKeys.find(entries, ["member"])
+    sides = hot.spread(near, "block").join(never_broadcast(hot.replicate(far)), hot.shuffle_keys)
+    turn = f"CAST(pmod(block + hash(band) + pmod(xxhash64(member), shards), {2**31}) AS INT) AS turn"
+    tiles = sides.selectExpr("block", "band", turn, "near_items", "far_items", "shards = 1 AS is_whole")
+    return tiles.repartitionById(shuffle_partitions(entries), "turn")

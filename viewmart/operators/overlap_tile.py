@@ -13,7 +13,7 @@ _MASKED_MEMBERS = 4
 
 
 class _Side:
-    """One block's entries in a tile: the row (member) and the local item number of each."""
+    """One side's entries in a tile: the row (member) and the local item number of each."""
 
     def __init__(self, stripes: pa.ChunkedArray):
         stripes = stripes.combine_chunks()
@@ -38,15 +38,13 @@ class _Side:
 
 def count_tile(tile: pa.Table, k: int, min_shared: int) -> pa.Table:
     """Each item's ``k`` best partners in a whole tile, or all its partial counts in a shard of one."""
-    left, right = _Side(tile["left_items"]), _Side(tile["right_items"])
-    on_diagonal, is_whole = tile["on_diagonal"][0].as_py(), tile["is_whole"][0].as_py()
+    near, far = _Side(tile["near_items"]), _Side(tile["far_items"])
+    if tile["is_whole"][0].as_py():
+        chunks = _best_partners(near, far, k, min_shared)
+    else:
+        chunks = _shared_counts(near.row, near.item, far.row, far.item)
     found = [np.empty((4, 0), np.int64)]
-    for near, far in [(left, right)] if on_diagonal else [(left, right), (right, left)]:
-        if is_whole:
-            chunks = _best_partners(near, far, k, min_shared)
-        else:
-            chunks = _shared_counts(near.row, near.item, far.row, far.item)
-        found += [np.stack([near.ids[a], far.ids[b], near.sizes[a] + far.sizes[b], shared]) for a, b, shared in chunks]
+    found += [np.stack([near.ids[a], far.ids[b], near.sizes[a] + far.sizes[b], shared]) for a, b, shared in chunks]
     return pa.table(list(np.hstack(found)), names=["item", "other", "size_sum", "shared"])
 
 
