@@ -11,6 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A term counts only if positive texts hold it this many times as often as others. Merely being of the language
+# or length in which a category is common does not achieve that.
+MIN_LIFT = 8
+
 _MIN_EVIDENCE = 15.0
 _PENALTY = 1.0
 _NEWTON_STEPS = 25
@@ -116,8 +120,8 @@ def _term_scales(examples: Examples, is_positive: np.ndarray, is_negative: np.nd
     expected = observed.sum(axis=1, keepdims=True) * totals / max(totals.sum(), 1)
     surprise = np.log(np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0))
     positive_rate, negative_rate = (holding + 1) / (totals + 2)
-    is_typical = (2 * (observed * surprise).sum(axis=(0, 1)) >= _MIN_EVIDENCE) & (positive_rate > negative_rate)
-    return np.where(is_typical, np.log(positive_rate / negative_rate), 0)
+    evidence, lift = 2 * (observed * surprise).sum(axis=(0, 1)), positive_rate / negative_rate
+    return np.where((evidence >= _MIN_EVIDENCE) & (lift >= MIN_LIFT), np.log(lift), 0)
 
 
 def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import array_of, named
-from viewmart.llm.classifier_chain import Examples, Link, fit_chain, predict_chain
+from viewmart.llm.classifier_chain import MIN_LIFT, Examples, Link, fit_chain, predict_chain
 from viewmart.llm.words import split_words
 from viewmart.llm.workers import list_array, map_batches, with_text_results
 from viewmart.sources.scratch import materialize_measured, scratch_scope
@@ -124,10 +124,12 @@ def _with_terms(sample: DataFrame) -> DataFrame:
 
 def _telling_terms(sample: DataFrame, rates: Sequence[float], limit: int) -> list[str]:
     """The terms whose holders are most surely positive more often than the rest, for any of the categories."""
-    scores = (
-        f"try_divide(sum(labels[{place}] - {rate}D), sqrt(count(labels[{place}]) * {rate * (1 - rate)}D))"
-        for place, rate in enumerate(rates)
-    )
+
+    def score(label: str, rate: float) -> str:
+        has_lift = f"sum({label}) * {1 - rate}D >= sum(1 - {label}) * {MIN_LIFT * rate}D"
+        return f"if({has_lift}, try_divide(sum({label} - {rate}D), sqrt(count({label}) * {rate * (1 - rate)}D)), 0)"
+
+    scores = (score(f"labels[{place}]", rate) for place, rate in enumerate(rates))
     terms = sample.selectExpr("explode(terms) AS term", "labels").groupBy("term")
     scored = terms.agg(*named(score=f"greatest(0, {', '.join(scores)})", holders="count(*)"))
     best = scored.where("holders > 2 AND score > 3").orderBy(F.desc(F.round("score", 6)), "term").limit(limit)
