@@ -18,7 +18,8 @@ from viewmart.llm import packing, queries, tokens
 from viewmart.llm.configuration_lp import plan_patterns, solve_relaxation
 
 # Rough text, made up for the tests.
-TEXTS = [None, "", " \n", "It's  A\ttést ́'ll <|endoftext|>ΟΔΟΣ 12\xa03 😀!!\x1c\x00", prose(1, 3000), "x" * 9000]
+TEXTS = [None, "", " \n", "It's  A\tte\u0301st \u0301'll <|endoftext|>ΟΔΟΣ 12\xa03 😀!!\x1c\x00", "x" * 9000]
+TEXTS += [prose(1, 3000), "J\u030c. <|ENDOFTEXT|>. Él, él. a.. 1. 'S. A'S! . ÀB?"]
 
 
 def tokenizer_path(name: str = tokens.DEFAULT_TOKENIZER) -> str:

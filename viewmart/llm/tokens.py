@@ -2,7 +2,7 @@
 
 import os
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,15 +16,17 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 4096
-_SPACING_PROBE = " Two words,\tIT'S\r\n\x0b\x0c'd  12 ́é . "
+_CLOSING_MARKS = list(".,;:!?")
+_PROBE = " Two words,\tIT'S\r\n\x0b\x0c'd  12 \u0301é . Here. And; so: Go! Why? "
 
 
 class TextEncoder:
     """Encodes whole texts without adding special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Words repeat, so their ids
-    are remembered up to a fixed size, which is several times faster. Broadcast, an encoder carries its own
-    vocabulary to the executors and keeps that memory for all of a worker's tasks in the job.
+    If the tokenizer drops white space, ignores case and sets punctuation apart, a text's ids are those of its
+    words in a row. Words repeat, so their ids are then remembered up to a fixed size, which is several times
+    faster. Broadcast, an encoder carries its own vocabulary to the executors and keeps that memory for all of a
+    worker's tasks in the job.
     """
 
     def __init__(self, path: str | None = None):
@@ -34,12 +36,9 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and the bounds of each text among them. A null text has none."""
-        if not self._drops_white_space:
-            encoded = self._encode_each(texts.fill_null(""), per_call=1)
-            return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
-        words, bounds = split_words(texts.cast(pa.string()))
-        encoded = self._recall(words.dictionary).take(words.indices)
-        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[bounds]
+        texts = texts.cast(pa.string()).fill_null("")
+        encoded = self._encode_by_words(texts) if self._works_by_words else self._encode_each(texts, per_call=1)
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -51,9 +50,14 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        whole, *words = self._encode_each(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()]), per_call=1).to_pylist()
-        return whole == list(chain.from_iterable(words))
+    def _works_by_words(self) -> bool:
+        return self._encode_by_words(pa.array([_PROBE])) == self._encode_each(pa.array([_PROBE]), per_call=1)
+
+    def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
+        words, bounds = split_words(texts)
+        parts = pa.concat_arrays(_stems_and_marks(words.dictionary)).dictionary_encode()
+        in_pairs = self._recall(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return _joined(_joined(in_pairs, np.arange(0, len(parts) + 1, 2)).take(words.indices), bounds)
 
     def _encode_each(self, texts: pa.Array, per_call: int) -> pa.ListArray:
         calls = batched(texts.to_numpy(zero_copy_only=False), per_call)
@@ -72,3 +76,16 @@ class TextEncoder:
         if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, unknown]), word_ids
         return word_ids.take(places)
+
+
+def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
+    """Words of letters alone, with A to Z lower-cased and a closing mark set apart. Other words stay whole."""
+    last, rest = pc.utf8_slice_codeunits(words, -1), pc.utf8_slice_codeunits(words, 0, -1)
+    is_marked = pc.and_(pc.is_in(last, pa.array(_CLOSING_MARKS)), pc.utf8_is_alpha(rest))
+    stems = pc.if_else(is_marked, rest, words)
+    return [pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), stems), pc.if_else(is_marked, last, "")]
+
+
+def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists between each two bounds as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
