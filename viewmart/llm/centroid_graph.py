@@ -42,7 +42,7 @@ class CentroidGraph:
 
     def nearest(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and distances of the ``beam`` nearest centroids that a best-first walk finds, nearest first."""
-        width = max(len(self), _DEGREE * self.centroids.shape[1])
+        width = max(len(self), min(len(self), _stride(beam) * _DEGREE) * self.centroids.shape[1])
         found = [self._walk(points[rows], min(beam, len(self))) for rows in _chunks(len(points), width)]
         return np.concatenate([numbers for numbers, _ in found]), np.concatenate([lengths for _, lengths in found])
 
@@ -62,30 +62,34 @@ class CentroidGraph:
         return numbers, taken
 
     def _walk(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """All points walk in step, each expanding the nearest centroid of its beam that it has not yet expanded."""
+        """All points walk in step, each expanding the nearest few centroids of its beam that it has not expanded."""
         numbers, distances = np.zeros((len(points), beam), np.int64), np.full((len(points), beam), np.inf)
-        seen, expanded = np.zeros((2, len(points), len(self)), bool)
-        walkers = np.arange(len(points))
-        offered = np.tile(np.arange(0, len(self), -(-len(self) // _ENTRY_POINTS)), (len(points), 1))
-        while len(walkers):
-            rows, columns = np.nonzero(~seen[walkers[:, None], offered])
-            seen[walkers[:, None], offered] = True
-            gaps = points[walkers[rows]] - self.centroids[offered[rows, columns]]
-            lengths = np.full(offered.shape, np.inf)
-            lengths[rows, columns] = np.einsum("ij,ij->i", gaps, gaps)
-            merged = np.hstack([distances[walkers], lengths])
-            best = np.argsort(merged, axis=1, kind="stable")[:, :beam]
-            distances[walkers] = np.take_along_axis(merged, best, axis=1)
-            numbers[walkers] = np.take_along_axis(np.hstack([numbers[walkers], offered]), best, axis=1)
-            is_open = ~expanded[walkers[:, None], numbers[walkers]] & np.isfinite(distances[walkers])
-            going_on = is_open.any(axis=1)
-            walkers = walkers[going_on]
-            current = numbers[walkers, is_open[going_on].argmax(axis=1)]
-            expanded[walkers, current] = True
-            offered = self.neighbours[current]
+        seen, expanded, offered = np.zeros((3, len(points), len(self)), bool)
+        offered[:, :: -(-len(self) // _ENTRY_POINTS)] = True
+        everyone = np.arange(len(points))[:, None]
+        while offered.any():
+            rows, reached = np.nonzero(offered & ~seen)
+            seen |= offered
+            places = beam + np.arange(len(rows)) - np.searchsorted(rows, rows)
+            room = ((0, 0), (0, places.max(initial=beam) + 1 - beam))
+            numbers, distances = np.pad(numbers, room), np.pad(distances, room, constant_values=np.inf)
+            gaps = points[rows] - self.centroids[reached]
+            numbers[rows, places], distances[rows, places] = reached, np.einsum("ij,ij->i", gaps, gaps)
+            best = np.argsort(distances, axis=1, kind="stable")[:, :beam]
+            numbers, distances = numbers[everyone, best], distances[everyone, best]
+
+            is_open = ~expanded[everyone, numbers] & np.isfinite(distances)
+            rows, places = np.nonzero(is_open & (is_open.cumsum(axis=1) <= _stride(beam)))
+            expanded[rows, numbers[rows, places]] = True
+            offered[:] = False
+            offered[rows[:, None], self.neighbours[numbers[rows, places]]] = True
         return numbers, np.sqrt(distances)
 
 
+def _stride(beam: int) -> int:
+    return -(-beam // 4)
+
+
 def _chunks(rows: int, width: int) -> list[np.ndarray]:
     return np.array_split(np.arange(rows), min(rows, -(-rows * width // _CELLS_AT_ONCE)))
 

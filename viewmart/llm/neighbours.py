@@ -26,6 +26,8 @@ from viewmart.sources.scratch import materialize, materialize_measured
 
 _ASSIGNMENT_BEAM = 12
 _NARROWEST_BEAM = 32
+_FIRST_LISTS = 16
+_NO_FLOOR = "double('-infinity')"
 _TILE_ROWS = 2048
 _SCORES_AT_ONCE = 1 << 20
 _PARTIAL = "query_id long, vec_ids array<long>, scores array<double>"
@@ -118,7 +120,8 @@ def tune_pruning(
 def search(index: PostingIndex, queries: DataFrame, k: int, pruning: Pruning) -> DataFrame:
     """Each query's ``k`` best vectors found, other than its own id: query_id, rank from 1, vec_id and score.
 
-    Ties go to the lower id. A long list and a list that many queries read are cut into tiles of bounded size.
+    Ties go to the lower id. A query's nearest lists are read first, and the others send on only what could improve
+    on those. A long list and a list that many queries read are cut into tiles of bounded size.
     """
     graph, dimensions = index.graph, index.dimensions
     homes = np.zeros(len(graph.value), np.int64)
@@ -132,22 +135,30 @@ def search(index: PostingIndex, queries: DataFrame, k: int, pruning: Pruning) ->
         return batch.append_column("lists", list_array(numbers[is_read], is_read.sum(axis=1)))
 
     def scan(asked: pa.Table, posted: pa.Table) -> pa.Table:
-        return _best(asked["query_id"], asked["query"], posted["vec_id"], posted["embedding"], dimensions, k)
+        return _best(asked, posted, dimensions, k)
+
+    def read_lists(probes: DataFrame, lists: str, floor: str) -> DataFrame:
+        listed = probes.selectExpr("query_id", "query", f"{floor} AS floor", f"explode({lists}) AS list")
+        asked, posted = _tiles(listed, index.postings)
+        return asked.groupBy("query_tile").cogroup(posted.groupBy("tile")).applyInArrow(scan, _PARTIAL)
 
     queries = _usable(queries).toDF("query_id", "query")
     probes = materialize(map_batches(queries, probe, f"{queries.schema.toDDL()}, lists array<long>"))
-    asked, posted = _tiles(probes.selectExpr("query_id", "query", "explode(lists) AS list"), index.postings)
-    return _merge(asked.groupBy("query_tile").cogroup(posted.groupBy("tile")).applyInArrow(scan, _PARTIAL), k)
+    nearest = materialize(read_lists(probes, f"slice(lists, 1, {_FIRST_LISTS})", _NO_FLOOR))
+    floors = materialize(_merge(nearest, k).where(f"rank = {k}").select("query_id", "score"))
+    other_lists = f"slice(lists, {_FIRST_LISTS + 1}, size(lists))"
+    farther = read_lists(probes.join(floors, "query_id", "left"), other_lists, f"coalesce(score, {_NO_FLOOR})")
+    return _merge(nearest.union(farther), k)
 
 
 def exact_search(index: PostingIndex, queries: pa.Table, k: int) -> DataFrame:
     """As ``search`` by brute force, for a few queries that are held in memory."""
-    dimensions = index.dimensions
+    dimensions, floors = index.dimensions, np.full(queries.num_rows, -np.inf)
+    asked = pa.table({"query_id": queries["vec_id"], "query": queries["embedding"], "floor": floors})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = _best(queries["vec_id"], queries["embedding"], batch["vec_id"], batch["embedding"], dimensions, k)
-            yield from best.to_batches()
+            yield from _best(asked, batch, dimensions, k).to_batches()
 
     prepare_workers(index.postings.sparkSession)
     return _merge(index.postings.where("is_home").select("vec_id", "embedding").mapInArrow(scan, _PARTIAL), k)
@@ -187,32 +198,33 @@ def _tiles(probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame
     asked = probes.join(cuts, "list").selectExpr("*", "explode(sequence(0, down - 1)) AS part")
     posted = postings.join(cuts, "list").selectExpr("*", "explode(sequence(0, across - 1)) AS part")
     return (
-        asked.selectExpr("array(list, pmod(hash(query_id), across), part) AS query_tile", "query_id", "query"),
+        asked.selectExpr("array(list, pmod(hash(query_id), across), part) AS query_tile", "query_id", "query", "floor"),
         posted.selectExpr("array(list, part, pmod(hash(vec_id), down)) AS tile", "vec_id", "embedding"),
     )
 
 
-def _best(query_ids, queries, vec_ids, vectors, dimensions: int, k: int) -> pa.Table:
-    """Each query's best vectors among these, from Arrow columns.
+def _best(asked: pa.Table, posted: pa.Table | pa.RecordBatch, dimensions: int, k: int) -> pa.Table:
+    """Each query's best vectors among those posted that reach its floor, if there are any.
 
     A matrix product may round equal vectors differently, so it only shortlists, and the shortlist is scored again.
     """
-    query_ids, vec_ids = np.asarray(query_ids), np.asarray(vec_ids)
-    queries, vectors = _matrix(queries, dimensions), _matrix(vectors, dimensions)
-    step, found = max(_SCORES_AT_ONCE // max(len(vectors), 1), 1), [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
-    for first in range(0, len(queries) if len(vectors) else 0, step):
+    query_ids, floors, vec_ids = map(np.asarray, (asked["query_id"], asked["floor"], posted["vec_id"]))
+    queries, components = _matrix(asked["query"], dimensions), _matrix(posted["embedding"], dimensions).T.copy()
+    step, found = max(_SCORES_AT_ONCE // max(len(vec_ids), 1), 1), [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
+    for first in range(0, len(queries) if len(vec_ids) else 0, step):
         block, is_other = queries[first : first + step], query_ids[first : first + step, None] != vec_ids
-        rough = np.where(is_other, block @ vectors.T, -np.inf)
-        last = np.partition(rough, -min(k, len(vectors)), axis=1)[:, -min(k, len(vectors))]
-        error = 4 * dimensions * np.finfo(float).eps * (np.abs(block) @ np.abs(vectors).max(axis=0))
-        rows, columns = np.nonzero(is_other & (rough >= (last - error)[:, None]))
-        scores = sum(block[rows, component] * vectors[columns, component] for component in range(dimensions))
+        rough, last = np.where(is_other, block @ components, -np.inf), -min(k, len(vec_ids))
+        needed = np.maximum(np.partition(rough, last, axis=1)[:, last], floors[first : first + step])
+        error = 4 * dimensions * np.finfo(float).eps * (np.abs(block) @ np.abs(components).max(axis=1))
+        rows, columns = np.nonzero(is_other & (rough >= (needed - error)[:, None]))
+        scores = sum(asking.take(rows) * held.take(columns) for asking, held in zip(block.T.copy(), components))
         order = np.lexsort((vec_ids[columns], -scores, rows))
         kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         found.append((first + rows[kept], vec_ids[columns[kept]], scores[kept]))
     rows, ids, scores = map(np.concatenate, zip(*found))
-    counts = np.bincount(rows, minlength=len(queries))
-    return pa.table({"query_id": query_ids, "vec_ids": list_array(ids, counts), "scores": list_array(scores, counts)})
+    answered, counts = np.unique(rows, return_counts=True)
+    columns = [query_ids[answered], list_array(ids, counts), list_array(scores, counts)]
+    return pa.table(columns, names=["query_id", "vec_ids", "scores"])
 
 
 def _merge(partial: DataFrame, k: int) -> DataFrame:
