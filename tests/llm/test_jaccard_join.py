@@ -6,9 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.samples import assert_clashes_kept, edited, frame, prose, stored, with_clashes
-from viewmart.llm import jaccard_join, queries, voronoi
+from viewmart.llm import jaccard_join, queries, sql, voronoi
 from viewmart.llm.components import lowest_reachable
 from viewmart.llm.jaccard_join import JoinSettings, drop_near_duplicates, link_components, similar_pairs
 
@@ -93,4 +93,6 @@ def test_a_long_shuffled_chain_is_one_component(spark):
 
 def test_the_query_equals_brute_force(spark, small_folder):
     expected = brute_force(stored(small_folder, "documents", "doc_id", "text"), 4, 85)
-    assert_same_rows(rows_of(queries.link_similar_documents(spark, small_folder)), expected)
+    found = queries.link_similar_documents(spark, small_folder)
+    assert_same_rows(rows_of(found), expected)
+    assert_matches_sql(found, sql.SIMILAR_DOCUMENTS_SQL, small_folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.functions.expressions import literal, named
+from viewmart.functions.expressions import literal, named, uniform
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -16,6 +16,12 @@ def boxed(rows: DataFrame, **working: str) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *named(**working))
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, total: int, seed: int = 0) -> DataFrame:
+    """The ``size`` of ``total`` rows whose keys hash lowest. A threshold keeps the rest from ever being shuffled."""
+    draw = uniform(seed, key)
+    return rows.where(f"{draw} * {total} < {2 * size + 100}").orderBy(F.expr(draw), key).limit(size)
+
+
 def words_of(text: str) -> str:
     """SQL for the runs of characters between ASCII white space. A null text has none."""
     return f"regexp_extract_all(coalesce({text}, ''), {literal(r'\S+')}, 0)"

@@ -142,7 +142,8 @@ def _links(
         "CAST('infinity' AS DOUBLE) AS parent_load",
     )
     capacity = settings.region_shingles
-    weight = f"greatest(size(shingles), {-(-capacity // settings.region_documents)})"
+    # Any two sets have to fit one task together, so none counts for more than half of it.
+    weight = f"least(greatest(size(shingles), {-(-capacity // settings.region_documents)}), {capacity // 2 or 1})"
     loads = named(
         load="sum(weight)",
         open_load="sum(if(linked_to IS NULL, weight, 0))",

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import named
 from viewmart.llm.centroid_graph import CentroidGraph
+from viewmart.llm.corpus import bounded_sample
 from viewmart.llm.workers import list_array, map_batches, prepare_workers
 from viewmart.sources.scratch import materialize, materialize_measured
 
@@ -74,7 +75,7 @@ def build_index(
         longest="coalesce(max(aggregate(embedding, 0D, (length, value) -> hypot(length, value))), 1)",
     )
     dimensions, longest = seen["dimensions"], seen["longest"]
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["embedding"]
+    sample = bounded_sample(vectors, "vec_id", sample_size, seen["count"]).toArrow()["embedding"]
     points = _lift(_matrix(sample, dimensions), longest) if seen["count"] else np.zeros((1, dimensions + 1))
     lists = min(seen["count"] // list_size + 1, max_lists)
     graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.fit(points, lists))
@@ -94,7 +95,8 @@ def tune_pruning(
     index: PostingIndex, queries: DataFrame, k: int, target_recall: float = 0.96, trial_queries: int = 256
 ) -> Pruning:
     """The tightest pruning that reaches the recall for ``trial_queries`` of the queries, against all vectors."""
-    trial = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(trial_queries).toArrow().sort_by("vec_id")
+    queries, seen = materialize_measured(_usable(queries), count="count(*)")
+    trial = bounded_sample(queries, "vec_id", trial_queries, seen["count"], seed=1).toArrow().sort_by("vec_id")
     truth = exact_search(index, trial, k).select("query_id", "vec_id")
     homes = index.postings.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
     homes = homes.agg(*named(lists="collect_list(list)")).toArrow()

@@ -94,7 +94,10 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _runs(patterns: list[Pattern]) -> pa.Table:
-    """One row per pattern and length: which stretch of the pieces, ranked by length, it takes and where they go."""
+    """One row per pattern and length: which stretch of the pieces, ranked by length, it takes and where they go.
+
+    Every pattern uses up a length or a configuration, so the capacity bounds this table and the corpus does not.
+    """
     claims, sequence = [], 0
     for pattern in patterns:
         offset = 0

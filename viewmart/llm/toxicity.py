@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import array_of, named
 from viewmart.llm.classifier_chain import MIN_LIFT, Examples, Link, fit_chain, predict_chain
+from viewmart.llm.corpus import bounded_sample
 from viewmart.llm.words import split_words
 from viewmart.llm.workers import list_array, map_batches, with_text_results
 from viewmart.sources.scratch import materialize_measured, scratch_scope
@@ -97,8 +98,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 def _labelled_sample(documents: DataFrame, labels: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
     highest = (F.max((F.col(name).cast("int") > 0).cast("int")).alias(f"label_{at}") for at, name in enumerate(columns))
     known = labels.dropna("all", subset=columns).groupBy("doc_id").agg(*highest)
-    present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id")).limit(size)
+    present, seen = materialize_measured(known.join(documents.select("doc_id"), "doc_id", "left_semi"), rows="count(*)")
+    chosen = bounded_sample(present, "doc_id", size, seen["rows"])
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy(*chosen.columns).agg(*named(text="max(text)", text_hash="xxhash64(max(text))"))
 
