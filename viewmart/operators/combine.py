@@ -33,6 +33,8 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
 
     They inherit the caller's job group and scratch scope. All have ended before the first failure is raised.
     """
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -10,13 +10,14 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from viewmart.functions.expressions import named, one_of
+from viewmart.operators.combine import run_together
 from viewmart.sources.scratch import cached, materialize
 
 _SALT = "_salt"
@@ -41,6 +42,12 @@ class _Scan:
         return cls((rows.semanticHash(), _planned_bytes(rows), rows.schema.simpleString()), rows)
 
 
+def forget_measures() -> None:
+    """Measure text sizes and hot keys afresh from now on. Stale measures can cost time but never change a result."""
+    _text_bytes.cache_clear()
+    _profile.cache_clear()
+
+
 def can_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
@@ -177,7 +184,8 @@ def lookup_each(
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """``lookup`` in several tables, given under their keys, with a single search for hot keys."""
-    joins = [([on] if isinstance(on, str) else list(on), table, can_broadcast(table)) for on, table in tables.items()]
+    fitting = run_together(rows.sparkSession, [partial(can_broadcast, table) for table in tables.values()])
+    joins = list(zip(([on] if isinstance(on, str) else list(on) for on in tables), tables.values(), fitting))
     shuffled = [keys for keys, _, is_small in joins if not is_small]
     hot_keys = iter(HotKeys.find_each(rows if probe is None else probe, shuffled))
     for keys, table, is_small in joins:
