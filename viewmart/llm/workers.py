@@ -19,7 +19,7 @@ from viewmart.sources import files
 from viewmart.sources.scratch import run_folder
 
 # Split into words, a batch of text takes several times its own size in a Python worker.
-_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _shipping = threading.Lock()
 
 
@@ -33,10 +33,22 @@ def prepare_workers(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
 ) -> DataFrame:
-    """Apply a function to each Arrow batch of the rows."""
+    """Apply a function to each Arrow batch of the rows.
+
+    Workers outlive their task, and Arrow's default allocator would keep all that one ever needed. So a batch's
+    working memory comes from the system's allocator and is handed back afterwards.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (function(batch) for batch in batches if batch.num_rows)
+        usual_pool = pa.default_memory_pool()
+        pa.set_memory_pool(pa.system_memory_pool())
+        try:
+            for batch in filter(len, batches):
+                yield function(batch)
+                pa.system_memory_pool().release_unused()
+        finally:
+            pa.set_memory_pool(usual_pool)
+            usual_pool.release_unused()
 
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
