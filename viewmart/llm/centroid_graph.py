@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _DEGREE = 24
+_OUTWARD_EDGES = 6
 _ENTRY_POINTS = 16
 _SPLIT_STEPS = 6
 _REFINEMENTS = 8
@@ -16,7 +17,10 @@ _CELLS_AT_ONCE = 1 << 21
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Each centroid points to its nearest others, and to the next by number, which keeps all of them reachable."""
+    """Each centroid points to its nearest others, and to the next by number, which keeps all of them reachable.
+
+    It also points to those that lie farthest out in its direction: a tight, remote cluster is nearest to nothing.
+    """
 
     centroids: np.ndarray
     neighbours: np.ndarray
@@ -29,9 +33,10 @@ class CentroidGraph:
         for _ in range(_REFINEMENTS):
             centroids = _refine(sample, centroids, lists, random)
         centroids = np.unique(centroids, axis=0)
-        degree, neighbours = min(_DEGREE, len(centroids)), []
+        degree, centred, neighbours = min(_DEGREE, len(centroids)), centroids - centroids.mean(axis=0), []
         for rows in _chunks(len(centroids), len(centroids)):
             distances = _squared_distances(centroids[rows], centroids)
+            np.put_along_axis(distances, np.argsort(centred[rows] @ centred.T)[:, -_OUTWARD_EDGES:], -1, axis=1)
             distances[np.arange(len(rows)), rows] = np.inf
             distances[np.arange(len(rows)), (rows + 1) % len(centroids)] = -1
             neighbours.append(np.argpartition(distances, degree - 1, axis=1)[:, :degree].copy())
@@ -49,17 +54,10 @@ class CentroidGraph:
     def assign(self, points: np.ndarray, beam: int, replicas: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest centroids, and which of them get the point: the first, and others at a boundary.
 
-        A further list must be at most ``ratio`` times as far as the first. It is skipped if it lies closer to a
-        list that has the point already than to the point, because a search would then read both.
+        A point is at the boundary of every centroid that is at most ``ratio`` times as far as the first.
         """
-        numbers, distances = self.nearest(points, beam)
-        taken = distances <= ratio * distances[:, :1]
-        for later in range(1, numbers.shape[1]):
-            taken[:, later] &= taken[:, :later].sum(axis=1) < replicas
-            rows, earlier = np.nonzero(taken[:, :later] & taken[:, [later]])
-            gaps = self.centroids[numbers[rows, earlier]] - self.centroids[numbers[rows, later]]
-            taken[rows[np.linalg.norm(gaps, axis=1) < distances[rows, later]], later] = False
-        return numbers, taken
+        numbers, distances = self.nearest(points, max(beam, replicas))
+        return numbers[:, :replicas], distances[:, :replicas] <= ratio * distances[:, :1]
 
     def _walk(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """All points walk in step, each expanding the nearest few centroids of its beam that it has not expanded."""

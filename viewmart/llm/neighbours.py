@@ -28,6 +28,7 @@ from viewmart.sources.scratch import materialize, materialize_measured
 _ASSIGNMENT_BEAM = 12
 _NARROWEST_BEAM = 32
 _FIRST_LISTS = 16
+_SOFTENING = 0.5
 _NO_FLOOR = "double('-infinity')"
 _TILE_ROWS = 2048
 _SCORES_AT_ONCE = 1 << 20
@@ -188,8 +189,8 @@ def _lift_queries(vectors: np.ndarray) -> np.ndarray:
 
 
 def _ratios(distances: np.ndarray) -> np.ndarray:
-    """Distances over that of the second centroid. The first may be a query's own copies, at a distance of nothing."""
-    return distances / np.maximum(distances[:, :2].max(axis=1, keepdims=True), np.finfo(float).eps)
+    """Distances over the nearest. A query among its own copies has a nearest of nothing, hence the added constant."""
+    return (distances + _SOFTENING) / (distances[:, :1] + _SOFTENING)
 
 
 def _tiles(probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
