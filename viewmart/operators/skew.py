@@ -72,7 +72,9 @@ def _text_sizes(table: DataFrame) -> list[str]:
 
 @lru_cache(_REMEMBERED_MEASURES)
 def _text_bytes(scan: _Scan) -> int:
-    return scan.rows.selectExpr(f"coalesce(sum({' + '.join(_text_sizes(scan.rows))}), 0)").collect()[0][0]
+    """Only tables whose files would fit a broadcast are measured, so one task is enough."""
+    total = f"coalesce(sum({' + '.join(_text_sizes(scan.rows))}), 0)"
+    return scan.rows.coalesce(1).selectExpr(total).collect()[0][0]
 
 
 def _is_negligible(rows: DataFrame) -> bool:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from viewmart.functions.expressions import names_where
 from viewmart.model import DIMENSIONS, FACT_VIEW, Table
 from viewmart.operators.combine import run_together
-from viewmart.operators.skew import lookup_each, with_group_minimum
+from viewmart.operators.skew import HotKeys, lookup_each, with_group_minimum
 from viewmart.sources.scratch import materialize
 
 PASSED = "failed_rules = ''"
@@ -34,7 +34,9 @@ def screen_export(export: Mapping[Table, DataFrame]) -> dict[Table, Screened]:
     def screen(table: Table) -> None:
         screened[table] = screen_lines(export[table], table, lambda parent: screened[parent].passed)
 
-    run_together(export[FACT_VIEW].sparkSession, [partial(screen, dimension) for dimension in DIMENSIONS])
+    # Hot keys are remembered, so the search among the views' ids need not wait for the dimensions.
+    find_hot_ids = partial(HotKeys.find, export[FACT_VIEW], [FACT_VIEW.key])
+    run_together(export[FACT_VIEW].sparkSession, [find_hot_ids, *(partial(screen, table) for table in DIMENSIONS)])
     screen(FACT_VIEW)
     return screened
 
