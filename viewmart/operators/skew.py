@@ -147,7 +147,8 @@ def _profile(scan: _Scan, keys: tuple[tuple[str, ...], ...], partitions: int) ->
         return f"xxhash64({', '.join(typed)})"
 
     sample = rows.selectExpr(f"array({', '.join(map(fingerprint, keys))}) AS prints").sample(sampled / total, seed=0)
-    counts = sample.selectExpr("posexplode(prints) AS (key, value)").groupBy("key", "value").count()
+    by_key = ["posexplode(prints) AS (key, value)"] if len(keys) > 1 else ["0 AS key", "prints[0] AS value"]
+    counts = sample.selectExpr(*by_key).groupBy("key", "value").count()
     values_by_pieces = [defaultdict(list) for _ in keys]
     for key, value, count in counts.where(f"count > 1 AND count * {2 * partitions} >= {sampled}").collect():
         values_by_pieces[key][2 ** math.ceil(math.log2(8 * partitions * count / sampled))].append(value)
