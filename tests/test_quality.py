@@ -8,7 +8,7 @@ from tests.comparing import against_sql, fetch, query_name, rows_of
 from tests.tables import calendar_row, frame
 from viewmart.model import DIM_DATE, EXPORTS, FACT_VIEW
 from viewmart.quality import queries, sql
-from viewmart.quality.screening import screen_lines
+from viewmart.quality.screening import Screened, screen_lines
 
 CHECKS = [
     (queries.check_not_null, sql.CHECK_NOT_NULL_SQL),
@@ -33,6 +33,11 @@ def test_the_rough_tables_give_every_check_something_to_find(rough_folder):
         assert any(row[-1] for row in fetch(rough_folder, statement))
 
 
+def reasons_by_line(screened: Screened) -> dict[int, str]:
+    passed = screened.passed.selectExpr("line_id", "'' AS failed_rules")
+    return dict(sorted(rows_of(passed.union(screened.refused.select(passed.columns)))))
+
+
 def test_a_view_gets_all_its_reasons_and_a_faulty_line_claims_no_id(spark, hand_star):
     lines = [
         (1, 50, 99, None, 1, 1, -1, 0, 6),
@@ -41,7 +46,7 @@ def test_a_view_gets_all_its_reasons_and_a_faulty_line_claims_no_id(spark, hand_
         (4, 51, 1, 1, 1, 1, 0, 0, None),
     ]
     screened = screen_lines(frame(spark, EXPORTS[FACT_VIEW], lines), FACT_VIEW, hand_star.table)
-    assert dict(rows_of(screened.select("line_id", "failed_rules"))) == {
+    assert reasons_by_line(screened) == {
         1: "domain:minutes_watched,domain:rating,null:title_id,reference:user_id",
         2: "",
         3: "unique:view_id",
@@ -52,8 +57,8 @@ def test_a_view_gets_all_its_reasons_and_a_faulty_line_claims_no_id(spark, hand_
 def test_a_sound_day_claims_its_date_even_when_it_loses_its_id(spark, hand_star):
     days = [(1, date(2026, 1, 1)), (1, date(2026, 1, 2)), (2, date(2026, 1, 2)), (1, date(2026, 1, 1))]
     lines = [(line_id, *calendar_row(*day)) for line_id, day in enumerate(days)]
-    screened = screen_lines(frame(spark, EXPORTS[DIM_DATE], lines), DIM_DATE, hand_star.table).orderBy("line_id")
-    assert [row.failed_rules for row in screened.collect()] == [
+    screened = screen_lines(frame(spark, EXPORTS[DIM_DATE], lines), DIM_DATE, hand_star.table)
+    assert list(reasons_by_line(screened).values()) == [
         "",
         "unique:date_id",
         "unique:full_date",
