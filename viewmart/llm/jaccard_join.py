@@ -57,8 +57,9 @@ class JoinSettings:
 def link_components(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Per document: doc_id, n_shingles, and as component_id the lowest doc_id that a chain of links leads to.
 
-    Two sets that are both linked to their region's pivot are connected already and are not compared. A group of
-    near copies therefore takes time in proportion to its size.
+    Two sets that are both linked to their region's pivot are connected already and are not compared. A tight
+    group of near copies therefore takes time in proportion to its size. Copies that narrowly miss the pivot are
+    still compared with the whole group, tile by tile.
     """
 
     def steps() -> DataFrame:
