@@ -185,6 +185,31 @@ def test_a_failing_job_leaves_the_earlier_star_report_and_snapshot(spark, store,
     assert pq.read_table(tmp_path / "top_titles").num_rows
 
 
+def test_a_reload_switches_stars_only_on_commit(spark, store, tiny_folder, monkeypatch):
+    def total_views() -> int:
+        return totals.with_current_totals(store).totals(DIM_USER).groupBy().sum("view_count").first()[0]
+
+    export, forms = read_export(spark, tiny_folder), frame(spark, SUBMISSIONS, FORMS)
+    appended = append.append_views(store, forms)
+    earlier_views = store.open().fact_view
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Batch, "commit", stop)
+        load.load_star(store, export)
+    assert store.open().fact_view.count() == total_views() == 9
+    assert load.quarantined_lines(store).isEmpty()
+
+    load.load_star(store, export)
+    loaded = export[FACT_VIEW].count() - store.quarantined(EXPORTS[FACT_VIEW]).count()
+    assert store.open().fact_view.count() == total_views() == store.state().row_count(FACT_VIEW) == loaded
+    assert earlier_views.count() == 9 and store.quarantined(SUBMISSIONS).isEmpty()
+    assert {Path(path).name for path in store.replaced_folders()} == {"batch=0", "batch=1"}
+    again = append.append_views(store, forms)
+    assert again.accepted + again.rejected == appended.accepted + appended.rejected
+    store.remove_own_replaced()
+    assert not store.replaced_folders()
+    assert_sound(store)
+
+
 def test_a_small_batch_writes_few_totals_and_can_bring_a_new_leader(spark, small_folder, tmp_path):
     store = scratch_copy(spark, small_folder)
     folder, view = Path(store.folder.removeprefix("file:")), store.open().fact_view.first()

@@ -63,14 +63,19 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the star's small appended batches, and list the folders that it no longer needs."""
     store = StarStore(spark, args.star)
     store.compact()
+    _print_replaced(store)
+
+
+def _print_replaced(store: StarStore) -> None:
     for folder in store.replaced_folders():
         print(folder)
 
 
 def load_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Replace the star with the sound lines of a bulk export."""
+    """Replace the star with the sound lines of a bulk export, and list the folders that it no longer needs."""
     store, export = StarStore(spark, args.star), read_export(spark, args.input)
     load.load_star(store, export)
+    _print_replaced(store)
     return load.load_report(store, export)
 
 
@@ -114,7 +119,9 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a bulk export, then publish the reports and the dashboard from it."""
-    return publish.result_index(publish.rebuild_and_publish(read_export(spark, args.input), args.output), "report")
+    published = publish.rebuild_and_publish(read_export(spark, args.input), args.output)
+    _print_replaced(StarStore(spark, f"{args.output}/star"))
+    return publish.result_index(published, "report")
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

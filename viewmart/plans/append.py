@@ -116,11 +116,11 @@ def backfill(store: StarStore, submissions: DataFrame, stored_users_only: bool =
 
 def unseen(store: StarStore, rows: DataFrame, feed: Table, views: Table) -> DataFrame:
     """Each row of a feed that no earlier batch has handled, once. Files outside the rows' range of ids are skipped."""
-    distinct = rows.dropDuplicates([feed.key])
-    if store.state().batch == 0:
+    distinct, state = rows.dropDuplicates([feed.key]), store.state()
+    if state.batch == state.initial_batch:
         return distinct
     lowest, highest = rows.selectExpr(f"min({feed.key})", f"max({feed.key})").first()
-    handled = (store.rows_added(views, after_batch=0), store.quarantined(feed))
+    handled = (store.rows_added(views, after_batch=state.initial_batch), store.quarantined(feed))
     ids = union_all(table.select(feed.key) for table in handled)
     in_range = ids.where(f"{feed.key} BETWEEN {literal(lowest)} AND {literal(highest)}")
     return distinct.join(in_range, feed.key, "left_anti")

@@ -48,11 +48,11 @@ def describe_star(store: StarStore) -> DataFrame:
 def load_star(store: StarStore, export: Mapping[Table, DataFrame]) -> None:
     """Replace the star with the sound lines of a bulk export, keeping their ids, and quarantine the rest.
 
-    The earlier star stays readable until all lines have been screened.
+    An earlier stored star stays readable throughout, and is still the star if the load fails.
     """
     with scratch_scope(store.spark):
         screened = screen_export(export)
-        batch = store.begin_replace()
+        batch = store.begin_reload()
 
         def write_tables() -> None:
             run_together(store.spark, [partial(batch.write, table, screened[table].passed) for table in DIMENSIONS])

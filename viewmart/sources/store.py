@@ -1,12 +1,12 @@
 """A star on disk that grows in all-or-nothing batches.
 
-    <folder>/<table>.parquet/batch=<n>/             batch 0 is the initial load
+    <folder>/<table>.parquet/batch=<n>/             the first live batch is the initial load
     <folder>/quarantine/<input>.parquet/batch=<n>/  refused input rows with their reasons
     <folder>/id_maps/<export>.parquet/batch=<n>/    the star ids that merged exports were given
     <folder>/_journal/                              which batches make up the star
 
 Parquet has no commit across tables, so readers go by the journal. They skip a batch that never finished,
-whose number and folders the next writer takes over, and batches that a compaction has replaced.
+whose number and folders the next writer takes over, and batches that a compaction or reload has replaced.
 One writer at a time.
 """
 
@@ -58,6 +58,10 @@ class StarState:
     settled: list[int] = field(default_factory=lambda: [0])
     exports: list[str] = field(default_factory=list)
 
+    @property
+    def initial_batch(self) -> int:
+        return self.settled[0]
+
     @property
     def live_batches(self) -> list[int]:
         return [*self.settled, *range(self.settled[-1] + 1, self.batch + 1)]
@@ -140,7 +144,7 @@ class StarStore:
         return (reader.option("maxFilesPerTrigger", per_batch) if per_batch else reader).json(f"{self.folder}/_journal")
 
     def begin_replace(self) -> Batch:
-        """Start a new star. The folder cannot be read until the batch is committed."""
+        """Start a new star in the place of the old one. The folder cannot be read until the batch is committed."""
         files.Journal(self.spark, self.folder).record({"replacing": True})
         self._own_folders.clear()
         batch = Batch(self, StarState(edition=uuid.uuid4().hex))
@@ -149,6 +153,17 @@ class StarStore:
                 batch.store_rows(folder, table, empty_table(self.spark, table))
         return batch
 
+    def begin_reload(self) -> Batch:
+        """Start a new star beside the old one, which readers go on seeing until the batch is committed.
+
+        The old star's batches then stay on disk for running readers; see ``replaced_folders``.
+        """
+        try:
+            number = self.begin_append().state.batch
+        except StoreError:
+            return self.begin_replace()
+        return Batch(self, StarState(edition=uuid.uuid4().hex, batch=number, settled=[number]))
+
     def begin_append(self) -> Batch:
         """Start the next batch, first emptying whatever an unfinished one left, views before dimensions."""
         state = self.state()
@@ -184,7 +199,7 @@ class StarStore:
         batch.commit()
 
     def replaced_folders(self) -> list[str]:
-        """The folders of batches that a compaction has replaced, which can go once their readers have finished."""
+        """The folders of batches that are no longer part of the star, which can go once their readers are done."""
         state = self.state()
         replaced = set(range(state.batch)) - set(state.live_batches)
         return [path for stored in self._stored_tables() for path in self._folders_of(*stored, replaced)]
@@ -267,9 +282,9 @@ class Batch:
         """Write this batch's part of any table in the store, and return its row count and highest key."""
         spark, path, written = self._store.spark, _batch_path(folder, table, self.state.batch), Observation()
         rows = conform(rows, table).observe(written, *named(row_count="count(*)", highest=f"max({table.key})"))
+        if not files.exists(spark, path):
+            self._store._own_folders[path] = self.state.batch
         if self.state.batch > 0:
-            if not files.exists(spark, path):
-                self._store._own_folders[path] = self.state.batch
             rows.write.mode("overwrite").parquet(path)
         else:
             whole_table = rows.selectExpr("*", "0 AS batch").write.option("partitionOverwriteMode", "static")
