@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.llm.samples import frame, stored, with_clashes
-from viewmart.llm import neighbours, queries
+from viewmart.llm import neighbours, queries, vector_tile
 from viewmart.llm.centroid_graph import CentroidGraph
 
 VECTOR = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
@@ -33,6 +33,18 @@ def test_clustered_vectors_of_many_lengths_with_a_third_of_them_equal(cluster_li
     found = rows_of(neighbours.search(index, table.where("vec_id % 50 = 0"), 10, pruning))
     assert recall(found, vectors, range(0, 9000, 50), 10) >= 0.9 and pruning.recall >= 0.96
     assert index.postings.where("is_home").count() == 9000 < index.postings.count()
+    in_small_tiles = neighbours.search(index, table.where("vec_id % 50 = 0"), 10, pruning, tile_rows=50)
+    assert sorted(rows_of(in_small_tiles)) == sorted(found)
+
+
+def test_a_query_reads_only_its_own_lists_of_a_shelf_and_finds_a_replica_once():
+    asked = pa.table({"query_id": [1, 2], "query": [[1.0], [1.0]], "floor": [-np.inf, 4.0], "lists": [[7, 8], [8, 9]]})
+    ids = [1, 2, 3, 3, 4, 5]
+    posted = pa.table({"list": [7, 7, 7, 8, 9, 9], "vec_id": ids, "embedding": [[float(id_)] for id_ in ids]})
+    found = vector_tile.best_in_lists(asked, posted, 1, 3).to_pydict()
+    assert list(zip(*found.values())) == [(1, 3, 3.0), (1, 2, 2.0), (2, 5, 5.0), (2, 4, 4.0)]
+    assert not vector_tile.best_in_lists(asked[:0], posted, 1, 3)
+    assert not vector_tile.best_in_lists(asked, posted[:0], 1, 3)
 
 
 def test_the_graph_finds_the_nearest_of_evenly_filled_centroids():

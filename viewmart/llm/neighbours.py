@@ -9,7 +9,6 @@ hold a null or non-finite component, take no part. Short vectors are padded with
 greatest vector counts. Scores are summed in double precision in the order of the components.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.functions.expressions import named
+from viewmart.functions.expressions import array_of, named
 from viewmart.llm.centroid_graph import CentroidGraph
 from viewmart.llm.corpus import bounded_sample
-from viewmart.llm.workers import list_array, map_batches, prepare_workers
+from viewmart.llm.vector_tile import as_matrix, best_in_lists, best_of_all
+from viewmart.llm.workers import list_array, map_batches
 from viewmart.sources.scratch import materialize, materialize_measured
 
 _ASSIGNMENT_BEAM = 12
@@ -30,10 +30,9 @@ _NARROWEST_BEAM = 32
 _FIRST_LISTS = 16
 _SOFTENING = 0.5
 _NO_FLOOR = "double('-infinity')"
-_TILE_ROWS = 2048
-_SCORES_AT_ONCE = 1 << 20
-_PARTIAL = "query_id long, vec_ids array<long>, scores array<double>"
-_RESULT = "query_id long, rank int, vec_id long, score double"
+_TILE_ROWS = 8192
+_TILE_COMPONENTS = 1 << 21
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -77,12 +76,12 @@ def build_index(
     )
     dimensions, longest = seen["dimensions"], seen["longest"]
     sample = bounded_sample(vectors, "vec_id", sample_size, seen["count"]).toArrow()["embedding"]
-    points = _lift(_matrix(sample, dimensions), longest) if seen["count"] else np.zeros((1, dimensions + 1))
+    points = _lift(as_matrix(sample, dimensions), longest) if seen["count"] else np.zeros((1, dimensions + 1))
     lists = min(seen["count"] // list_size + 1, max_lists)
     graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.fit(points, lists))
 
     def post(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lifted = _lift(_matrix(batch["embedding"], dimensions), longest)
+        lifted = _lift(as_matrix(batch["embedding"], dimensions), longest)
         numbers, taken = graph.value.assign(lifted, _ASSIGNMENT_BEAM, replicas, boundary_ratio)
         rows, places = np.nonzero(taken)
         columns = [*batch.take(rows).columns, numbers[taken], places == 0]
@@ -107,7 +106,7 @@ def tune_pruning(
     lists = homes["lists"].combine_chunks()
     pairs = pc.list_parent_indices(lists).to_numpy()
     askers = np.searchsorted(trial["vec_id"].to_numpy(), homes["query_id"].to_numpy())[pairs]
-    points = _lift_queries(_matrix(trial["embedding"], index.dimensions))
+    points = _lift_queries(as_matrix(trial["embedding"], index.dimensions))
     while True:
         numbers, distances = graph.nearest(points, beam)
         ratios, needed = np.full((len(points), len(graph)), np.inf), np.full(homes.num_rows, np.inf)
@@ -120,51 +119,53 @@ def tune_pruning(
         beam *= 2
 
 
-def search(index: PostingIndex, queries: DataFrame, k: int, pruning: Pruning) -> DataFrame:
+def search(
+    index: PostingIndex, queries: DataFrame, k: int, pruning: Pruning, *, tile_rows: int = _TILE_ROWS
+) -> DataFrame:
     """Each query's ``k`` best vectors found, other than its own id: query_id, rank from 1, vec_id and score.
 
     Ties go to the lower id. A query's nearest lists are read first, and the others send on only what could improve
-    on those. A long list and a list that many queries read are cut into tiles of bounded size.
+    on those. Short lists share a shelf, to which a query is sent once however many of them it reads. A long list
+    and a shelf that many queries read are cut into tiles of about ``tile_rows`` a side, which changes no result.
     """
     graph, dimensions = index.graph, index.dimensions
-    homes = np.zeros(len(graph.value), np.int64)
-    for number, count in index.postings.where("is_home").groupBy("list").count().collect():
-        homes[number] = count
+    tile_rows = min(tile_rows, _TILE_COMPONENTS // dimensions + 1)
+    homes, lengths = np.zeros((2, len(graph.value)), np.int64)
+    for row in index.postings.groupBy("list").agg(*named(homes="count_if(is_home)", length="count(*)")).collect():
+        homes[row.list], lengths[row.list] = row.homes, row.length
+    shelves = _shelves(lengths, tile_rows)
+    shelved = index.postings.selectExpr("*", f"{array_of(shelves.tolist())}[int(list)] AS shelf")
 
     def probe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        numbers, distances = graph.value.nearest(_lift_queries(_matrix(batch["query"], dimensions)), pruning.beam)
+        numbers, distances = graph.value.nearest(_lift_queries(as_matrix(batch["query"], dimensions)), pruning.beam)
         still_too_few = np.cumsum(homes[numbers], axis=1) - homes[numbers] <= k
         is_read = (_ratios(distances) <= pruning.ratio) | still_too_few
-        return batch.append_column("lists", list_array(numbers[is_read], is_read.sum(axis=1)))
+        is_near = np.arange(numbers.shape[1]) < _FIRST_LISTS
+        near, far = (_visits(numbers, is_read & wanted, shelves) for wanted in (is_near, ~is_near))
+        return batch.append_column("near", near).append_column("far", far)
 
     def scan(asked: pa.Table, posted: pa.Table) -> pa.Table:
-        return _best(asked, posted, dimensions, k)
+        return pa.table(best_in_lists(asked, posted, dimensions, k))
 
-    def read_lists(probes: DataFrame, lists: str, floor: str) -> DataFrame:
-        listed = probes.selectExpr("query_id", "query", f"{floor} AS floor", f"explode({lists}) AS list")
-        asked, posted = _tiles(listed, index.postings)
-        return asked.groupBy("query_tile").cogroup(posted.groupBy("tile")).applyInArrow(scan, _PARTIAL)
+    def read_lists(probes: DataFrame, visits: str, floor: str) -> DataFrame:
+        visiting = probes.selectExpr("query_id", "query", f"{floor} AS floor", f"inline({visits})")
+        asked, posted = _tiles(visiting, shelved, tile_rows)
+        return asked.groupBy("query_tile").cogroup(posted.groupBy("tile")).applyInArrow(scan, _FOUND)
 
-    queries = _usable(queries).toDF("query_id", "query")
-    probes = materialize(map_batches(queries, probe, f"{queries.schema.toDDL()}, lists array<long>"))
-    nearest = materialize(read_lists(probes, f"slice(lists, 1, {_FIRST_LISTS})", _NO_FLOOR))
-    floors = materialize(_merge(nearest, k).where(f"rank = {k}").select("query_id", "score"))
-    other_lists = f"slice(lists, {_FIRST_LISTS + 1}, size(lists))"
-    farther = read_lists(probes.join(floors, "query_id", "left"), other_lists, f"coalesce(score, {_NO_FLOOR})")
-    return _merge(nearest.union(farther), k)
+    queries, visits = _usable(queries).toDF("query_id", "query"), "array<struct<shelf long, lists array<long>>>"
+    probes = materialize(map_batches(queries, probe, f"{queries.schema.toDDL()}, near {visits}, far {visits}"))
+    nearest = materialize(_merge(read_lists(probes, "near", _NO_FLOOR), k))
+    floors = nearest.where(f"rank = {k}").select("query_id", "score")
+    farther = read_lists(probes.join(floors, "query_id", "left"), "far", f"coalesce(score, {_NO_FLOOR})")
+    return _merge(nearest.drop("rank").union(farther), k)
 
 
 def exact_search(index: PostingIndex, queries: pa.Table, k: int) -> DataFrame:
     """As ``search`` by brute force, for a few queries that are held in memory."""
     dimensions, floors = index.dimensions, np.full(queries.num_rows, -np.inf)
     asked = pa.table({"query_id": queries["vec_id"], "query": queries["embedding"], "floor": floors})
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best(asked, batch, dimensions, k).to_batches()
-
-    prepare_workers(index.postings.sparkSession)
-    return _merge(index.postings.where("is_home").select("vec_id", "embedding").mapInArrow(scan, _PARTIAL), k)
+    vectors = index.postings.where("is_home").select("vec_id", "embedding")
+    return _merge(map_batches(vectors, lambda batch: best_of_all(asked, batch, dimensions, k), _FOUND), k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -173,11 +174,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return sound.groupBy(*named(vec_id="CAST(vec_id AS BIGINT)")).agg(*named(embedding="max(embedding)"))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    padded = pc.list_slice(vectors, 0, dimensions, return_fixed_size_list=True)
-    return np.asarray(pc.list_flatten(padded).fill_null(0), np.float64).reshape(-1, dimensions)
-
-
 def _lift(vectors: np.ndarray, longest: float) -> np.ndarray:
     scaled = vectors / longest
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
@@ -193,54 +189,41 @@ def _ratios(distances: np.ndarray) -> np.ndarray:
     return (distances + _SOFTENING) / (distances[:, :1] + _SOFTENING)
 
 
-def _tiles(probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides, with each row once per tile. The table of cuts has a row per list, so ``max_lists`` bounds it."""
-    across = probes.groupBy("list").agg(*named(across=f"ceil(count(*) / {_TILE_ROWS})"))
-    down = postings.groupBy("list").agg(*named(down=f"ceil(count(*) / {_TILE_ROWS})"))
-    cuts = F.broadcast(materialize(across.join(down, "list")))
-    asked = probes.join(cuts, "list").selectExpr("*", "explode(sequence(0, down - 1)) AS part")
-    posted = postings.join(cuts, "list").selectExpr("*", "explode(sequence(0, across - 1)) AS part")
+def _shelves(lengths: np.ndarray, tile_rows: int) -> np.ndarray:
+    """Each list's shelf: consecutive lists share one for as long as they fit a tile together."""
+    shelves, shelf, filled = np.zeros(len(lengths), np.int64), 0, 0
+    for number, length in enumerate(lengths):
+        if filled + length > tile_rows:
+            shelf, filled = shelf + 1, 0
+        shelves[number], filled = shelf, filled + length
+    return shelves
+
+
+def _visits(numbers: np.ndarray, is_read: np.ndarray, shelves: np.ndarray) -> pa.ListArray:
+    """Per query, the lists that it reads, gathered by shelf."""
+    rows, lists = np.divmod(np.sort(np.nonzero(is_read)[0] * len(shelves) + numbers[is_read]), len(shelves))
+    starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shelves[lists], prepend=-1))
+    fields = [shelves[lists[starts]], list_array(lists, np.diff(starts, append=len(lists)))]
+    visits = pa.StructArray.from_arrays(fields, ["shelf", "lists"])
+    return list_array(visits, np.bincount(rows[starts], minlength=len(numbers)))
+
+
+def _tiles(visits: DataFrame, postings: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides, with each row once per tile. The table of cuts has a row per shelf, so ``max_lists`` bounds it."""
+    across = visits.groupBy("shelf").agg(*named(across=f"ceil(count(*) / {tile_rows})"))
+    down = postings.groupBy("shelf").agg(*named(down=f"ceil(count(*) / {tile_rows})"))
+    cuts = F.broadcast(materialize(across.join(down, "shelf")))
+    asked = visits.join(cuts, "shelf").selectExpr("*", "explode(sequence(0, down - 1)) AS part")
+    posted = postings.join(cuts, "shelf").selectExpr("*", "explode(sequence(0, across - 1)) AS part")
+    query_tile = "array(shelf, pmod(hash(query_id), across), part)"
+    tile = "array(shelf, part, pmod(hash(vec_id), down))"
     return (
-        asked.selectExpr("array(list, pmod(hash(query_id), across), part) AS query_tile", "query_id", "query", "floor"),
-        posted.selectExpr("array(list, part, pmod(hash(vec_id), down)) AS tile", "vec_id", "embedding"),
+        asked.selectExpr(f"{query_tile} AS query_tile", "query_id", "query", "floor", "lists"),
+        posted.selectExpr(f"{tile} AS tile", "list", "vec_id", "embedding"),
     )
 
 
-def _best(asked: pa.Table, posted: pa.Table | pa.RecordBatch, dimensions: int, k: int) -> pa.Table:
-    """Each query's best vectors among those posted that reach its floor, if there are any.
-
-    A matrix product may round equal vectors differently, so it only shortlists, and the shortlist is scored again.
-    """
-    query_ids, floors, vec_ids = map(np.asarray, (asked["query_id"], asked["floor"], posted["vec_id"]))
-    queries, components = _matrix(asked["query"], dimensions), _matrix(posted["embedding"], dimensions).T.copy()
-    step, found = max(_SCORES_AT_ONCE // max(len(vec_ids), 1), 1), [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
-    for first in range(0, len(queries) if len(vec_ids) else 0, step):
-        block, is_other = queries[first : first + step], query_ids[first : first + step, None] != vec_ids
-        rough, last = np.where(is_other, block @ components, -np.inf), -min(k, len(vec_ids))
-        needed = np.maximum(np.partition(rough, last, axis=1)[:, last], floors[first : first + step])
-        error = 4 * dimensions * np.finfo(float).eps * (np.abs(block) @ np.abs(components).max(axis=1))
-        rows, columns = np.nonzero(is_other & (rough >= (needed - error)[:, None]))
-        scores = sum(asking.take(rows) * held.take(columns) for asking, held in zip(block.T.copy(), components))
-        order = np.lexsort((vec_ids[columns], -scores, rows))
-        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append((first + rows[kept], vec_ids[columns[kept]], scores[kept]))
-    rows, ids, scores = map(np.concatenate, zip(*found))
-    answered, counts = np.unique(rows, return_counts=True)
-    columns = [query_ids[answered], list_array(ids, counts), list_array(scores, counts)]
-    return pa.table(columns, names=["query_id", "vec_ids", "scores"])
-
-
-def _merge(partial: DataFrame, k: int) -> DataFrame:
-    """A query's partial results stream through, and a vector that was found in several lists counts once."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        for batch in batches:
-            ids, firsts = np.unique(np.append(ids, batch["vec_ids"].flatten()), return_index=True)
-            scores = np.append(scores, batch["scores"].flatten())[firsts]
-            best = np.argsort(-scores, kind="stable")[:k]
-            ids, scores = ids[best], scores[best]
-        query_ids, ranks = np.full(len(ids), batch["query_id"][0].as_py()), np.arange(1, len(ids) + 1, dtype=np.int32)
-        yield pa.record_batch({"query_id": query_ids, "rank": ranks, "vec_id": ids, "score": scores})
-
-    return partial.groupBy("query_id").applyInArrow(merge, _RESULT)
+def _merge(found: DataFrame, k: int) -> DataFrame:
+    """Each query's best finds. A vector that several lists hold has the same score in each, and so one rank."""
+    rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}").distinct()
