@@ -57,18 +57,19 @@ def _rarest_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Each set's shared shingles that could be the rarest one that it has in common with a similar set.
 
     ``rank`` puts first the sets whose shingles are most widely held, which lie at the centre of their group.
+    A set's own shingles count against it, so an original comes before its edited copies.
     """
     entries = sets.selectExpr("set_id", "size(shingles) AS size", "explode(shingles) AS shingle")
     shared = materialize(entries.groupBy("shingle").agg(*named(holders="count(*)")).where("holders > 1"))
     counted = lookup(entries, shared, "shingle", spread_by="set_id").repartition("set_id")
     ordered = counted.groupBy("set_id", "size").agg(
-        *named(ordered="sort_array(collect_list(struct(holders, shingle))).shingle", centrality="avg(holders)")
+        *named(ordered="sort_array(collect_list(struct(holders, shingle))).shingle", held="sum(holders)")
     )
     overlap = f"(size * {similarity.numerator}L + {similarity.denominator - 1}) div {similarity.denominator}"
     prefixes = ordered.select(
         "size",
         *named(
-            rank="struct(-centrality AS remoteness, set_id)",
+            rank="struct(-held / size AS remoteness, set_id)",
             n_shared="size(ordered)",
             prefix=f"slice(ordered, 1, CAST(greatest(n_shared - {overlap} + 1, 0) AS INT))",
         ),
