@@ -54,6 +54,25 @@ def test_components_equal_brute_force_when_regions_must_split(cluster_like, monk
     assert levels
 
 
+def loose_copies(copies: int) -> list[tuple]:
+    """Copies of one text with up to seven words replaced from a short list, so that many edits recur."""
+    draw, base, rows = random.Random(7), prose(6, 200).split(), []
+    for doc_id in range(copies):
+        replaced = {place: draw.choice(["a", "of", "the"]) for place in draw.sample(range(200), doc_id % 8)}
+        rows.append((doc_id, " ".join(replaced.get(place, word) for place, word in enumerate(base))))
+    return rows
+
+
+def test_copies_that_miss_the_pivot_do_not_meet_their_whole_group(cluster_like, monkeypatch):
+    rows = loose_copies(900)
+    rows += [(1000 + doc_id, edited(text, doc_id, 2)) for doc_id, text in rows[::7]]
+    tiled, join = [], jaccard_join._join_tiles
+    monkeypatch.setattr(jaccard_join, "_join_tiles", lambda *given: tiled.append(given[0].count()) or join(*given))
+    found = link_components(frame(cluster_like, rows), JoinSettings(4, 0.85, region_documents=60))
+    assert_same_rows(rows_of(found), brute_force(rows, 4, 85))
+    assert tiled[0] < 4 * len(rows)
+
+
 def test_pairs_between_representatives_equal_brute_force(spark):
     links, members = similar_pairs(frame(spark, hard_corpus()), JoinSettings(region_documents=30))
     sets = {doc_id: shingles(text, 5) for doc_id, text in hard_corpus()}

@@ -36,9 +36,8 @@ def possibly_linked(probes: DataFrame, similarity: Fraction) -> DataFrame:
     return counted.where(enough).select("set_id")
 
 
-def first_regions(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Rows of ``pivot`` and set_id such that any two similar sets of set_id and ``shingles`` have a pivot in common."""
-    prefixes = materialize(_rarest_shingles(sets, similarity))
+def first_regions(prefixes: DataFrame, similarity: Fraction) -> DataFrame:
+    """From ``rarest_shingles``, rows of ``pivot`` and set_id such that any two similar sets have a pivot in common."""
     shingles = prefixes.groupBy("shingle").agg(*named(pivot="min(rank)", smallest="min(size)", holders="count(*)"))
     offers = lookup(prefixes, shingles.where("holders > 1"), "shingle", spread_by="rank.set_id")
     # If this is the rarest shingle that two sets share, their whole overlap must fit in what remains from it on.
@@ -53,7 +52,30 @@ def first_regions(sets: DataFrame, similarity: Fraction) -> DataFrame:
     return lookup(seats, moves, "pivot", spread_by="set_id").selectExpr("target AS pivot", "set_id").distinct()
 
 
-def _rarest_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
+def neighbourhoods(members: DataFrame, prefixes: DataFrame, similarity: Fraction) -> DataFrame:
+    """The rows of region, set_id and ``is_open``, once for each ``host`` around which the set has to be compared.
+
+    Two similar members of a region have a host in common if either is open. A shingle's holders meet only if one of
+    them is open, and a holder stays away if the others are too large for what remains of its set from there on.
+    """
+    reach = f"remaining * {similarity.numerator + similarity.denominator}L div {similarity.numerator} - size AS reach"
+    offers = members.join(prefixes.selectExpr("rank.set_id", "size", "shingle", reach), "set_id")
+    offers = materialize(offers.selectExpr(*members.columns, "size", "reach", "xxhash64(region, shingle) AS meeting"))
+    bounds = offers.groupBy("meeting").agg(*named(smallest="min(size)", widest="max(reach)", holders="count(*)"))
+    fitting = lookup(offers, bounds.where("holders > 1"), "meeting", spread_by="set_id")
+    fitting = materialize(fitting.where("reach >= smallest AND size <= widest").select(*offers.columns))
+    of_open = named(
+        host="min(set_id) FILTER (WHERE is_open)",
+        smallest="min(size) FILTER (WHERE is_open)",
+        widest="max(reach) FILTER (WHERE is_open)",
+        holders="count(*)",
+    )
+    hosts = fitting.groupBy("meeting").agg(*of_open).where("holders > 1 AND host IS NOT NULL")
+    guests = lookup(fitting, hosts, "meeting", spread_by="set_id")
+    return guests.where("is_open OR reach >= smallest AND size <= widest").select(*members.columns, "host").distinct()
+
+
+def rarest_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Each set's shared shingles that could be the rarest one that it has in common with a similar set.
 
     ``rank`` puts first the sets whose shingles are most widely held, which lie at the centre of their group.

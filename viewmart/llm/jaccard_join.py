@@ -3,7 +3,8 @@
 Documents with equal sets are joined once, through the lowest id among them. ``first_regions`` gathers the sets
 around first pivots. A region that is too large for one task is split among new pivots into Voronoi regions, with
 the sets in the triangle-inequality windows replicated, level after level. Regions that fit go on splitting inside
-their task. A large region that pivots cannot shrink, such as a ball of near copies, is cut into bounded tiles.
+their task. A large region that pivots cannot shrink, such as a ball of near copies, is cut into bounded tiles,
+after the copies that miss its pivot have been regrouped with just those that could be similar to them.
 
 A document's set is the distinct runs of ``shingle_words`` words of its whole text, with A to Z lower-cased and
 words split at ASCII white space. A shorter text is one shingle. A null or blank text has the empty set, which
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from viewmart.functions.expressions import named
 from viewmart.llm import voronoi
 from viewmart.llm.components import lowest_reachable
-from viewmart.llm.first_regions import first_regions, possibly_linked, probe_length
+from viewmart.llm.first_regions import first_regions, neighbourhoods, possibly_linked, probe_length, rarest_shingles
 from viewmart.llm.words import shingle_sets
 from viewmart.llm.workers import list_array, map_batches
 from viewmart.operators.combine import union_all
@@ -58,8 +59,8 @@ def link_components(documents: DataFrame, settings: JoinSettings = JoinSettings(
     """Per document: doc_id, n_shingles, and as component_id the lowest doc_id that a chain of links leads to.
 
     Two sets that are both linked to their region's pivot are connected already and are not compared. A tight
-    group of near copies therefore takes time in proportion to its size. Copies that narrowly miss the pivot are
-    still compared with the whole group, tile by tile.
+    group of near copies therefore takes time in proportion to its size. Copies that miss the pivot are compared
+    with those that share an edit with them, or are short enough to be similar without that, tile by tile.
     """
 
     def steps() -> DataFrame:
@@ -134,8 +135,10 @@ def _links(
     """Links between representatives: all of them, or if ``spanning`` just enough pairs to connect the same ones."""
     suspects = classes.join(possibly_linked(profiles, settings.similarity), "set_id")
     sets = _whole_sets(documents, suspects, settings.shingle_words)
-    members = sets.join(first_regions(sets, settings.similarity), "set_id").selectExpr(
+    prefixes = materialize(rarest_shingles(sets, settings.similarity))
+    members = sets.join(first_regions(prefixes, settings.similarity), "set_id").selectExpr(
         "CAST(pivot AS STRING) AS region",
+        "set_id",
         "doc_id",
         "shingles",
         "set_id = pivot AS is_pivot",
@@ -154,9 +157,12 @@ def _links(
     for level in count():
         members = materialize(members.withColumn("weight", F.expr(weight)))
         large = members.groupBy("region").agg(*loads).where(f"load > {capacity}")
-        large, seen = materialize_measured(large, splits="any(splits)")
+        large = large.selectExpr("*", f"NOT splits AND open_load > {capacity} AS is_loose")
+        large, seen = materialize_measured(large, splits="any(splits)", is_loose="any(is_loose)")
         sized = lookup(members, large, "region", "left", spread_by="doc_id")
-        tiles.append(_tiles(sized.where("splits IS NOT TRUE"), capacity))
+        tiles.append(_tiles(sized.where("(splits OR is_loose) IS NOT TRUE"), capacity))
+        if seen["is_loose"]:
+            tiles.append(_tiles(_regroup(sized.where("is_loose"), prefixes, settings), capacity))
         pivot_links.append(members.where("linked_to IS NOT NULL").selectExpr("linked_to AS left", "doc_id AS right"))
         if not seen["splits"]:
             return union_all([_join_tiles(union_all(tiles), settings.similarity, spanning), *pivot_links])
@@ -196,11 +202,35 @@ def _split_regions(members: DataFrame, level: int, settings: JoinSettings, spann
         "shingles AS pivot_shingles",
     )
     piece = f"pmod(hash(doc_id), {pieces}) AS piece"
-    dealt = members.selectExpr("region", piece, "doc_id", "shingles", "is_pivot", "linked_to", "load AS parent_load")
+    dealt = members.selectExpr(
+        "region", piece, "set_id", "doc_id", "shingles", "is_pivot", "linked_to", "load AS parent_load"
+    )
     together = dealt.groupBy("region", "piece").cogroup(materialize(candidates).groupBy("pivot_region", "pivot_piece"))
     return together.applyInArrow(split, dealt.schema).drop("piece")
 
 
+def _regroup(members: DataFrame, prefixes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Replace each region by its ``neighbourhoods``, unless those would send more shingles to tiles than it does."""
+    capacity = settings.region_shingles
+    blocks = f"double(load) * ceil(2 * open_load / {capacity})"
+    tiled = f"if(load > {capacity}, {blocks} + double(open_load) * ceil(2 * (load - open_load) / {capacity}), load)"
+    loads = named(load="sum(weight)", open_load="sum(if(is_open, weight, 0))")
+
+    whole = materialize(members.selectExpr("region", "set_id", "weight", "linked_to IS NULL AS is_open"))
+    divided = neighbourhoods(whole, prefixes, settings.similarity)
+    seats = whole.selectExpr("*", "region AS part").union(
+        divided.selectExpr(*whole.columns, "concat(region, '@', host) AS part")
+    )
+    seats = materialize(seats)
+    parts = materialize(seats.groupBy("region", "part").agg(*loads))
+    choices = parts.groupBy("region").agg(*named(stays_whole=f"sum(if(part = region, -1, 1) * {tiled}) >= 0"))
+    chosen = lookup(parts, choices, "region", spread_by="part").where("stays_whole = (part = region)")
+    chosen = chosen.selectExpr("part", f"if(load > {capacity}, struct(load, open_load), NULL) AS loads")
+    seated = materialize(lookup(seats.select("region", "set_id", "part"), chosen, "part", spread_by="set_id"))
+    placed = members.select("region", "set_id", "doc_id", "shingles", "linked_to").join(seated, ["region", "set_id"])
+    return placed.selectExpr("part AS region", "doc_id", "shingles", "linked_to", "loads.*")
+
+
 def _tiles(members: DataFrame, capacity: int) -> DataFrame:
     """A region that fits a task is one tile. A larger one is cut into blocks of half a task, two to a tile.
 
