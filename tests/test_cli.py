@@ -45,6 +45,14 @@ def test_every_way_to_ingest_accepts_the_forms_of_a_new_account(spark, hand_fold
     assert dict(fetch(star, "SELECT view_id, user_id FROM fact_view WHERE view_id > 7")) == {8: 6, 9: 6, 10: 6}
 
 
+def test_a_second_load_lists_the_folders_of_the_first(spark, tiny_folder, tmp_path, capsys):
+    main(["load", "--input", tiny_folder, "--star", str(tmp_path / "star")])
+    assert "batch=" not in capsys.readouterr().out
+    main(["rebuild", "--input", tiny_folder, "--output", str(tmp_path)])
+    listed = {line for line in capsys.readouterr().out.splitlines() if "batch=" in line}
+    assert listed and listed == set(map(str, tmp_path.glob("star/**/*.parquet/batch=0")))
+
+
 def test_a_query_takes_parameters_and_refuses_those_of_others(spark, hand_folder, tmp_path):
     folders = ["--star", hand_folder, "--output", str(tmp_path)]
     main(["run", "titles_in_genre", "--genre", "Drama", *folders])
