@@ -1,5 +1,6 @@
 """Reading tables, the stored star's commit rules, incremental tables and scratch space."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.tables import HAND_ROWS, frame, to_arrow
 from viewmart import StarStore, open_star
 from viewmart.functions.measures import summed
-from viewmart.model import DIM_DEVICE, DIM_TITLE, DIM_USER, FACT_VIEW, STAR_TABLES, Table
+from viewmart.model import DIM_DEVICE, DIM_TITLE, DIM_USER, FACT_VIEW, STAR_TABLES, WATCH_PROGRESS, Table
 from viewmart.sources.files import Journal
 from viewmart.sources.incremental import IncrementalTable
 from viewmart.sources.results import FORMATS, write_result
@@ -44,6 +45,20 @@ def test_a_column_that_any_one_file_lacks_is_an_error(spark, tmp_path, column, f
         read_table(spark, str(tmp_path), FACT_VIEW)
 
 
+def test_a_feed_file_without_its_time_is_an_error_but_a_null_time_is_not(spark, tmp_path):
+    reports = to_arrow(WATCH_PROGRESS, [(1, datetime(2026, 1, 1), 1, 1, 1, 0.5), (2, None, 1, 1, 1, 0.5)])
+    folder = tmp_path / WATCH_PROGRESS.file_name
+    folder.mkdir()
+    for number in range(20):
+        pq.write_table(reports, folder / f"part {number}.parquet")
+    assert read_table(spark, str(tmp_path), WATCH_PROGRESS).count() == 40
+    for faulty in (folder / "part 3.parquet", folder / "part 17.parquet"):
+        pq.write_table(reports.drop_columns(["reported_at"]), faulty)
+        with pytest.raises(SchemaError, match="lacks columns: reported_at"):
+            read_table(spark, str(tmp_path), WATCH_PROGRESS)
+        pq.write_table(reports, faulty)
+
+
 def test_a_stored_copy_holds_the_same_rows_and_knows_its_sizes(spark, hand_folder):
     store = scratch_copy(spark, hand_folder)
     for table in STAR_TABLES:

@@ -75,7 +75,7 @@ def _files_to_check(scan: DataFrame, path: str, table: Table, where: str | None)
     """The first few files, and any further one in which the executors find a column missing.
 
     They search for stand-ins that Spark is told to put in missing columns. The statistics of a sound file rule
-    those values out, so only its footer is read. Spark cannot do that for the feeds' timestamps.
+    those values out, so only its footer is read. A feed's timestamp takes no stand-in, so it is searched for nulls.
     """
     firsts = files.first_files(scan, _FOOTERS_READ_DIRECTLY + 1)
     if len(firsts) <= _FOOTERS_READ_DIRECTLY:
@@ -88,7 +88,10 @@ def _files_to_check(scan: DataFrame, path: str, table: Table, where: str | None)
         schema.add(name, scan.schema[name].dataType, metadata={"EXISTS_DEFAULT": value})
     marked = scan.sparkSession.read.schema(schema).parquet(path).where(where or "true")
     suspects = marked.where(" OR ".join(f"{name} = {value}" for name, value in stand_ins.items()))
-    yield from (address for (address,) in suspects.select("_metadata.file_path").distinct().collect())
+    addresses = suspects.select("_metadata.file_path")
+    for name in table.columns.keys() - stand_ins.keys():
+        addresses = addresses.union(scan.where(where or "true").where(f"{name} IS NULL").select("_metadata.file_path"))
+    yield from (address for (address,) in addresses.distinct().collect())
 
 
 def _declared_columns(rows: DataFrame, table: Table) -> DataFrame:
