@@ -182,3 +182,11 @@ def test_duplicate_accounts_equal_a_comparison_of_all_pairs(on_every_input, clus
     countries = ["", " Lumia", "LUMIA"]
     users = [(n, name, 30, countries[n % 3], "free", date(2025, 1, 1)) for n, name in enumerate(names)]
     check(cluster_like, write_folder(tmp_path, {DIM_USER: users}))
+
+
+def test_very_long_names_match_on_one_edit_anywhere_but_not_on_two(spark, tmp_path):
+    name = "".join(random.Random(1).choices("abcé😀", k=100_000))
+    names = [name, f"x{name}", name[:-1], f"{name[:70_000]}x{name[70_001:]}", f"yz{name[2:]}"]
+    users = [(number, text, 30, "Lumia", "free", date(2025, 1, 1)) for number, text in enumerate(names)]
+    found = queries.duplicate_accounts(spark, write_folder(tmp_path, {DIM_USER: users}))
+    assert sorted(rows_of(found)) == [(number, 0, 4) for number in range(4)]

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from viewmart.functions.expressions import named
 from viewmart.functions.text import composed, trimmed
 from viewmart.operators.graph import connected_components
-from viewmart.operators.skew import lookup
+from viewmart.operators.skew import lookup, shuffle_partitions
 from viewmart.sources.scratch import materialize
 
 _PERSON = ("age", "country", "name")
+_HEADING = ("high", "low")
 
 
 def duplicate_accounts(dim_user: DataFrame) -> DataFrame:
@@ -40,13 +41,29 @@ def _sharing_a_half(people: DataFrame) -> DataFrame:
 def _one_edit_links(people: DataFrame) -> DataFrame:
     """Edges that connect exactly the names that are one edit apart, without listing pairs.
 
-    A name is filed under every way to write it as a start, a gap of one character or none, and an end. All names
-    under one such heading match each other, so each is linked just to the first of them.
+    All names under one of their ``_headings`` match each other, so each is linked just to the first of them.
     """
-    gaps = people.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS gap")
-    before, after = "CAST(gap div 2 AS INT)", "CAST((gap + 1) div 2 AS INT) + 1"
-    parts = f"age, length(country), country, {before}, left(name, {before}), substring(name, {after})"
-    filed = materialize(gaps.selectExpr("id", f"unhex(sha2(concat_ws(':', {parts}), 256)) AS heading"))
-    firsts = filed.groupBy("heading").agg(*named(dst="min(id)", names="count(*)")).where("names > 1")
-    linked = lookup(filed, materialize(firsts), "heading", spread_by="id")
+    filed = materialize(_headings(people))
+    firsts = filed.groupBy(*_HEADING).agg(*named(dst="min(id)", names="count(*)")).where("names > 1")
+    linked = lookup(filed, materialize(firsts), _HEADING, spread_by="id")
     return linked.selectExpr("id AS src", "dst").distinct()
+
+
+def _headings(people: DataFrame) -> DataFrame:
+    """A 128-bit hash of every way to write a name as a start, a gap of one character or none, and an end.
+
+    The hash is the exclusive or of one code per character, which counts its place from the front if it is in the
+    start, and else from the back. Moving the gap changes one code, so the time is linear in a name's length.
+    """
+    # The leading space gives the gap before the first character something to follow.
+    padded = people.select("id", *named(peers="sha2(concat(age, ':', country), 256)", padded="concat(' ', name)"))
+    names = padded.selectExpr("*", "length(padded) AS size").repartition(shuffle_partitions(people), "id")
+    letters = names.selectExpr("id", "peers", "size", "posexplode(split(padded, '')) AS (place, letter)")
+    after, instead = {}, []
+    for half in _HEADING:
+        front, back = (f"xxhash64('{half}', peers, {place}, letter)" for place in ("place", "place - size"))
+        moved = f"bit_xor({front} ^ {back}) OVER (PARTITION BY id ORDER BY place)"
+        after[half] = f"bit_xor({back}) OVER (PARTITION BY id) ^ {moved}"
+        instead.append(f"{half} ^ {front}")
+    gaps = f"stack(2, {', '.join([*after, *instead])}) AS ({', '.join(_HEADING)})"
+    return letters.select("*", *named(**after)).selectExpr("id", gaps)
