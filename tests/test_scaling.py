@@ -15,6 +15,7 @@ from viewmart.ingest import queries as ingest
 from viewmart.models import queries as models
 from viewmart.operators import overlap
 from viewmart.reports import queries as reports
+from viewmart.reports import standard
 from viewmart.sampling import queries as sampling
 
 
@@ -85,6 +86,9 @@ def test_long_repeated_names_are_not_broadcast_although_their_file_is_small(spar
     star = Star.of(dim_user=spark.read.parquet(str(tmp_path / "users")), fact_view=hand_star.fact_view)
     assert "Broadcast" not in plan_of(star.views("user_name"))
     assert "BroadcastHashJoin" in plan_of(star.views("plan"))
+    for report in (standard.user_ranking, standard.top_user_per_plan, standard.above_average_users):
+        result = report(star)
+        assert result.collect() and "Broadcast" not in plan_of(result)
 
 
 def test_the_keys_of_a_table_are_sampled_once_for_all_its_joins(cluster_like, tmp_path, monkeypatch):

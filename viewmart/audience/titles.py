@@ -7,6 +7,7 @@ from viewmart.functions.expressions import named
 from viewmart.functions.measures import AVG_RATING, COMPLETION_PCT, MEASURES, summed
 from viewmart.model import DIM_TITLE
 from viewmart.operators.ordering import running_totals
+from viewmart.operators.skew import never_broadcast
 from viewmart.operators.overlap import most_overlapping
 from viewmart.star import Star
 
@@ -56,7 +57,7 @@ def monthly_genre_charts(star: Star, k: int = 5) -> DataFrame:
     ranked = running_totals(counts, [F.desc("view_count"), "title_id"], {"place": "1"}, within=["month_start", "genre"])
     before = ranked.selectExpr("title_id", "add_months(month_start, 1) AS month_start", "place AS previous_place")
     charts = ranked.where(f"place <= {k}").join(before, ["title_id", "month_start"], "left")
-    return charts.join(star.dim_title.select("title_id", "title"), "title_id").selectExpr(
+    return charts.join(never_broadcast(star.dim_title.select("title_id", "title")), "title_id").selectExpr(
         "month_start",
         "genre",
         "CAST(place AS INT) AS position",

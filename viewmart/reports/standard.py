@@ -80,7 +80,7 @@ def above_average_users(star: Star) -> DataFrame:
     totals = star.totals(DIM_USER).where("user_id IS NOT NULL")
     # A whole number exceeds the mean exactly when it exceeds the mean rounded down.
     mean = totals.selectExpr("(sum(total_minutes) - pmod(sum(total_minutes), count(*))) div count(*)")
-    above = totals.where(F.expr("total_minutes") > mean.scalar()).join(star.dim_user, "user_id")
+    above = star.describe(totals.where(F.expr("total_minutes") > mean.scalar()), DIM_USER)
     return above.select("user_id", "user_name", "total_minutes").orderBy(F.desc("total_minutes"), "user_id")
 
 

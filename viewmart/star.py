@@ -15,6 +15,8 @@ from viewmart.operators.skew import can_broadcast, lookup_each, never_broadcast
 # Measures per user, title, device and day. ``dimension`` is a position in ``DIMENSIONS``.
 KEY_TOTALS = Table("key_totals", {"dimension": "int", "id": "bigint", **dict.fromkeys(MEASURES, "bigint")})
 
+_GROWING = (DIM_USER, DIM_TITLE)
+
 # What ``Star.views`` can fetch from each dimension.
 _ATTRIBUTES = {table: {name: name for name in table.columns if name != table.key} for table in DIMENSIONS}
 _ATTRIBUTES[DIM_DATE]["month_start"] = "trunc(full_date, 'MM')"
@@ -81,7 +83,15 @@ class Star:
 
     def viewed(self, dimension: Table) -> DataFrame:
         """A dimension's rows that have views, with their measures. Aggregating first makes the join one to one."""
-        return self.totals(dimension).join(self.table(dimension), dimension.key)
+        return self.describe(self.totals(dimension), dimension)
+
+    def describe(self, rows: DataFrame, dimension: Table) -> DataFrame:
+        """Add a dimension's columns to rows of which each id has only a few. Rows with an unknown id are left out.
+
+        Users and titles are shuffled, since their free text may be far larger than their files suggest.
+        """
+        table = self.table(dimension)
+        return rows.join(never_broadcast(table) if dimension in _GROWING else table, dimension.key)
 
     def views(self, *columns: str, known: Collection[Table] = ()) -> DataFrame:
         """One row per view, with any columns of the star and ``month_start``.
@@ -97,7 +107,7 @@ class Star:
 
         Users or titles that are too many to broadcast are joined after aggregating by their id.
         """
-        for dimension in (DIM_USER, DIM_TITLE):
+        for dimension in _GROWING:
             late = _supplied(dimension, columns)
             if late and not can_broadcast(table := self._narrowed(dimension, columns)):
                 early = dict.fromkeys([dimension.key, *(name for name in columns if name not in late)])
