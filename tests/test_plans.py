@@ -106,6 +106,9 @@ def test_a_load_replaces_everything_and_puts_each_line_in_one_place(spark, store
         assert_matches_sql(store.open().table(table), loaded, rough_folder)
         assert_matches_sql(store.quarantined(EXPORTS[table]).drop("failed_rules"), refused, rough_folder)
     assert store.quarantined(SUBMISSIONS).isEmpty()
+    # The earlier star's files stay for running readers until they are removed.
+    store.remove_own_replaced()
+    assert not store.replaced_folders()
     assert_sound(store)
 
 
