@@ -99,11 +99,35 @@ def test_odd_rows(spark):
     expected = brute_force(rows, 4, 85)
     assert_same_rows(rows_of(link_components(given, JoinSettings(4, 0.85))), expected)
     kept = drop_near_duplicates(given, JoinSettings(4, 0.85))
-    assert_same_rows(rows_of(kept.select("doc_id")), [(None,), *((id_,) for id_, _, root in expected if id_ == root)])
+    assert_same_rows(rows_of(kept.select("doc_id")), [(None,), *{(root,) for *_, root in expected}])
     assert_clashes_kept(kept)
     assert link_components(frame(spark, [])).count() == 0
 
 
+def test_the_texts_of_a_repeated_id_are_judged_apart(cluster_like):
+    first, second, third = (prose(seed, 200) for seed in range(3))
+    rows = [(1, first), (5, edited(first, 1, 1)), (5, second), (9, second), (7, third), (7, edited(third, 1, 1))]
+    given = frame(cluster_like, rows)
+    components = link_components(given).select("doc_id", "component_id")
+    assert sorted(rows_of(components)) == [(1, 1), (5, 1), (5, 5), (7, 7), (7, 7), (9, 5)]
+    *kept, last = sorted(rows_of(drop_near_duplicates(given)))
+    assert kept == [(1, first), (5, second)] and last in rows[-2:]
+
+
+def test_many_texts_under_one_id_are_cut_into_bounded_tiles(spark, monkeypatch):
+    sizes, join = [], jaccard_join._join_tiles
+
+    def measured_join(tiles, *settings):
+        sizes.extend(size for *_, size in tiles.groupBy("region", "low", "high").count().collect())
+        return join(tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", measured_join)
+    rows = loose_copies(300)
+    kept = drop_near_duplicates(frame(spark, [(0, text) for _, text in rows]), JoinSettings(region_documents=40))
+    assert max(sizes) < 80
+    assert kept.count() == len({root for *_, root in brute_force(rows, 5, 80)})
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     ids = random.Random(1).sample(range(1000), 200)
     roots = lowest_reachable(spark.createDataFrame([*zip(ids, ids[1:]), (5000, 5001)], "left long, right long"))

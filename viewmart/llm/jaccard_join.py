@@ -9,7 +9,7 @@ after the copies that miss its pivot have been regrouped with just those that co
 A document's set is the distinct runs of ``shingle_words`` words of its whole text, with A to Z lower-cased and
 words split at ASCII white space. A shorter text is one shingle. A null or blank text has the empty set, which
 links with nothing. Shingles are compared by 64-bit hashes. Rows without a doc_id are left out and other columns
-are ignored. A repeated row is reported again; an id that has several texts may tie their components together.
+are ignored. A repeated row is reported again, and each text of a repeated id is a document of its own.
 """
 
 from dataclasses import dataclass
@@ -25,16 +25,19 @@ from pyspark.sql import functions as F
 from viewmart.functions.expressions import named
 from viewmart.llm import voronoi
 from viewmart.llm.components import lowest_reachable
+from viewmart.llm.corpus import boxed
 from viewmart.llm.first_regions import first_regions, neighbourhoods, possibly_linked, probe_length, rarest_shingles
 from viewmart.llm.words import shingle_sets
 from viewmart.llm.workers import list_array, map_batches
 from viewmart.operators.combine import union_all
 from viewmart.operators.ordering import top_per_group
-from viewmart.operators.skew import lookup
+from viewmart.operators.skew import lookup, lookup_each
 from viewmart.sources.scratch import materialize, materialize_measured, materialize_steps
 
 # A region that keeps more of its parent than this is not split again.
 _STALLED_SHARE = 0.9
+# What tells documents apart, even where an id is repeated.
+_IDENTITY = {"doc_id": "CAST(doc_id AS BIGINT)", "text_hash": "xxhash64(CAST(text AS STRING))"}
 
 
 @dataclass(frozen=True)
@@ -62,36 +65,59 @@ def link_components(documents: DataFrame, settings: JoinSettings = JoinSettings(
     group of near copies therefore takes time in proportion to its size. Copies that miss the pivot are compared
     with those that share an edit with them, or are short enough to be similar without that, tile by tile.
     """
-
-    def steps() -> DataFrame:
-        profiles, classes = _profile(documents, settings)
-        roots = lowest_reachable(_links(documents, profiles, classes, settings, spanning=True))
-        named_classes = classes.join(roots.toDF("representative", "root"), "representative", "left")
-        components = named_classes.selectExpr("digest", "coalesce(root, representative) AS component_id")
-        members = lookup(profiles.drop("probe"), components, "digest", "left", spread_by="set_id")
-        return members.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
-
-    return materialize_steps(documents.sparkSession, steps)
+    return _components(documents, settings).selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id")
 
 
 def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, as ``left`` < ``right``, and each doc_id's ``representative`` in them."""
     profiles, classes = _profile(documents, settings)
     links = _links(documents, profiles, classes, settings, spanning=False).where("left < right").distinct()
+    ends = {end: classes.selectExpr(f"set_id AS {end}", f"representative AS {end}_id") for end in ("left", "right")}
+    links = lookup_each(materialize(links), ends, spread_by="left, right")
+    links = links.selectExpr("least(left_id, right_id) AS left", "greatest(left_id, right_id) AS right")
     representatives = classes.select("digest", "representative")
     members = lookup(profiles.drop("probe"), representatives, "digest", "left", spread_by="set_id")
-    return links, members.selectExpr("doc_id", "coalesce(representative, doc_id) AS representative")
+    members = members.selectExpr("doc_id", "coalesce(representative, doc_id) AS representative")
+    return links.where("left < right"), members
 
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The rows of the document with the lowest id in each component. Rows without a doc_id stay."""
-    copies = link_components(documents, settings).where("doc_id != component_id").select("doc_id")
-    return documents.join(materialize(copies), "doc_id", "left_anti").select(documents["*"])
+    """One row of each component, with its lowest id. Rows without a doc_id stay.
+
+    Among rows with that id, the text that hashes lowest wins, and then the row that sorts first as text.
+    """
+    identities = _components(documents, settings).groupBy(*_IDENTITY)
+    verdicts = identities.agg(*named(is_copy="any(struct(doc_id, text_hash) != first)", is_repeated="count(*) > 1"))
+    marked, seen = materialize_measured(verdicts.where("is_copy OR is_repeated"), repeats="any(NOT is_copy)")
+    rows, keys = boxed(documents, **_IDENTITY), list(_IDENTITY)
+    kept = rows.join(marked, keys, "left_anti")
+    if seen["repeats"]:
+        repeated = rows.join(marked.where("NOT is_copy"), keys, "left_semi").groupBy(keys)
+        kept = kept.unionByName(repeated.agg(*named(row="min_by(row, CAST(row AS STRING))")))
+    return kept.select("row.*")
+
+
+def _components(documents: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per row: doc_id, text_hash, n_shingles, and as ``first`` the lowest doc_id and text_hash in its component."""
+
+    def steps() -> DataFrame:
+        profiles, classes = _profile(documents, settings)
+        roots = lowest_reachable(_links(documents, profiles, classes, settings, spanning=True))
+        rooted = classes.join(roots.toDF("set_id", "root"), "set_id", "left").selectExpr(
+            "digest", "struct(representative AS doc_id, text_hash) AS own", "coalesce(root, set_id) AS root"
+        )
+        rooted = materialize(rooted)
+        firsts = rooted.groupBy("root").agg(*named(first="min(own)", sets="count(*)")).where("sets > 1")
+        headed = lookup(rooted, firsts, "root", "left", spread_by="digest")
+        headed = materialize(headed.selectExpr("digest", "coalesce(first, own) AS first"))
+        members = lookup(profiles.drop("probe"), headed, "digest", "left", spread_by="set_id")
+        return members.selectExpr(*_IDENTITY, "n_shingles", "coalesce(first, struct(doc_id, text_hash)) AS first")
+
+    return materialize_steps(documents.sparkSession, steps)
 
 
 def _texts(documents: DataFrame) -> DataFrame:
-    texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text")
-    return texts.where("doc_id IS NOT NULL").selectExpr("*", "xxhash64(text) AS text_hash")
+    return documents.select(*named(**_IDENTITY, text="CAST(text AS STRING)")).where("doc_id IS NOT NULL")
 
 
 def _profile(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
@@ -121,25 +147,24 @@ def _whole_sets(documents: DataFrame, classes: DataFrame, shingle_words: int) ->
     def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = list(shingle_sets(batch["text"], shingle_words))
         shingles = list_array(np.concatenate(sets), [len(shingles) for shingles in sets])
-        return pa.record_batch({"set_id": batch["set_id"], "doc_id": batch["doc_id"], "shingles": shingles})
+        return pa.record_batch({"set_id": batch["set_id"], "shingles": shingles})
 
     keys = ["doc_id", "text_hash"]
     wanted = materialize(classes.selectExpr("representative AS doc_id", "text_hash", "set_id"))
     texts = _texts(documents).join(wanted.hint("shuffle_hash"), keys).dropDuplicates(keys)
-    return materialize(map_batches(texts, shingle, "set_id long, doc_id long, shingles array<long>"))
+    return materialize(map_batches(texts, shingle, "set_id long, shingles array<long>"))
 
 
 def _links(
     documents: DataFrame, profiles: DataFrame, classes: DataFrame, settings: JoinSettings, spanning: bool
 ) -> DataFrame:
-    """Links between representatives: all of them, or if ``spanning`` just enough pairs to connect the same ones."""
+    """Links between set ids: all of them, or if ``spanning`` just enough pairs to connect the same ones."""
     suspects = classes.join(possibly_linked(profiles, settings.similarity), "set_id")
     sets = _whole_sets(documents, suspects, settings.shingle_words)
     prefixes = materialize(rarest_shingles(sets, settings.similarity))
     members = sets.join(first_regions(prefixes, settings.similarity), "set_id").selectExpr(
         "CAST(pivot AS STRING) AS region",
         "set_id",
-        "doc_id",
         "shingles",
         "set_id = pivot AS is_pivot",
         "CAST(NULL AS BIGINT) AS linked_to",
@@ -159,11 +184,11 @@ def _links(
         large = members.groupBy("region").agg(*loads).where(f"load > {capacity}")
         large = large.selectExpr("*", f"NOT splits AND open_load > {capacity} AS is_loose")
         large, seen = materialize_measured(large, splits="any(splits)", is_loose="any(is_loose)")
-        sized = lookup(members, large, "region", "left", spread_by="doc_id")
+        sized = lookup(members, large, "region", "left", spread_by="set_id")
         tiles.append(_tiles(sized.where("(splits OR is_loose) IS NOT TRUE"), capacity))
         if seen["is_loose"]:
             tiles.append(_tiles(_regroup(sized.where("is_loose"), prefixes, settings), capacity))
-        pivot_links.append(members.where("linked_to IS NOT NULL").selectExpr("linked_to AS left", "doc_id AS right"))
+        pivot_links.append(members.where("linked_to IS NOT NULL").selectExpr("linked_to AS left", "set_id AS right"))
         if not seen["splits"]:
             return union_all([_join_tiles(union_all(tiles), settings.similarity, spanning), *pivot_links])
         members = _split_regions(sized.where("splits"), level, settings, spanning)
@@ -187,7 +212,7 @@ def _split_regions(members: DataFrame, level: int, settings: JoinSettings, spann
         copies, pivot_ids = piece.take(rows), pivots["pivot_id"].to_numpy().take(regions, mode="clip")
         changed = {
             "region": pa.array([f"{piece['region'][0]}/{region}" for region in regions], piece["region"].type),
-            "is_pivot": copies["doc_id"].to_numpy() == pivot_ids,
+            "is_pivot": copies["set_id"].to_numpy() == pivot_ids,
             "linked_to": pa.array(pivot_ids, mask=~(similar[rows, regions] & spanning)),
         }
         return pa.table({name: changed.get(name, copies[name]) for name in piece.column_names})
@@ -198,13 +223,11 @@ def _split_regions(members: DataFrame, level: int, settings: JoinSettings, spann
         "region AS pivot_region",
         f"explode(sequence(0, {pieces} - 1)) AS pivot_piece",
         "position",
-        "doc_id AS pivot_id",
+        "set_id AS pivot_id",
         "shingles AS pivot_shingles",
     )
-    piece = f"pmod(hash(doc_id), {pieces}) AS piece"
-    dealt = members.selectExpr(
-        "region", piece, "set_id", "doc_id", "shingles", "is_pivot", "linked_to", "load AS parent_load"
-    )
+    piece = f"pmod(hash(set_id), {pieces}) AS piece"
+    dealt = members.selectExpr("region", piece, "set_id", "shingles", "is_pivot", "linked_to", "load AS parent_load")
     together = dealt.groupBy("region", "piece").cogroup(materialize(candidates).groupBy("pivot_region", "pivot_piece"))
     return together.applyInArrow(split, dealt.schema).drop("piece")
 
@@ -227,8 +250,8 @@ def _regroup(members: DataFrame, prefixes: DataFrame, settings: JoinSettings) ->
     chosen = lookup(parts, choices, "region", spread_by="part").where("stays_whole = (part = region)")
     chosen = chosen.selectExpr("part", f"if(load > {capacity}, struct(load, open_load), NULL) AS loads")
     seated = materialize(lookup(seats.select("region", "set_id", "part"), chosen, "part", spread_by="set_id"))
-    placed = members.select("region", "set_id", "doc_id", "shingles", "linked_to").join(seated, ["region", "set_id"])
-    return placed.selectExpr("part AS region", "doc_id", "shingles", "linked_to", "loads.*")
+    placed = members.select("region", "set_id", "shingles", "linked_to").join(seated, ["region", "set_id"])
+    return placed.selectExpr("part AS region", "set_id", "shingles", "linked_to", "loads.*")
 
 
 def _tiles(members: DataFrame, capacity: int) -> DataFrame:
@@ -242,19 +265,19 @@ def _tiles(members: DataFrame, capacity: int) -> DataFrame:
             open_blocks=f"coalesce(ceil(2 * open_load / {capacity}), 1)",
             linked_blocks=f"coalesce(ceil(2 * (load - open_load) / {capacity}), 0)",
             is_open="linked_to IS NULL OR load IS NULL",
-            block="if(is_open, pmod(hash(doc_id), open_blocks), open_blocks + pmod(hash(doc_id), linked_blocks))",
+            block="if(is_open, pmod(hash(set_id), open_blocks), open_blocks + pmod(hash(set_id), linked_blocks))",
             partners="sequence(0, open_blocks + if(is_open, linked_blocks, 0) - 1)",
         ),
     )
-    met = blocked.selectExpr("region", "block", "explode(partners) AS partner", "doc_id", "shingles")
+    met = blocked.selectExpr("region", "block", "explode(partners) AS partner", "set_id", "shingles")
     tile = named(low="least(block, partner)", high="greatest(block, partner)")
-    return met.select("region", *tile, "doc_id", "shingles")
+    return met.select("region", *tile, "set_id", "shingles")
 
 
 def _join_tiles(tiles: DataFrame, similarity: Fraction, spanning: bool) -> DataFrame:
     def join(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        ids, similar = tile["doc_id"].to_numpy(), voronoi.join_region(_as_sets(tile["shingles"]), similarity)
+        tile = tile.sort_by("set_id")
+        ids, similar = tile["set_id"].to_numpy(), voronoi.join_region(_as_sets(tile["shingles"]), similarity)
         lower, higher = (voronoi.first_reachable(similar), np.arange(len(ids))) if spanning else np.nonzero(similar)
         return pa.table({"left": ids[lower[lower < higher]], "right": ids[higher[lower < higher]]})
 
