@@ -37,6 +37,18 @@ def test_clustered_vectors_of_many_lengths_with_a_third_of_them_equal(cluster_li
     assert sorted(rows_of(in_small_tiles)) == sorted(found)
 
 
+def test_queries_among_equal_vectors_do_not_meet_all_of_them(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(3000, 8)).astype(np.float32)
+    vectors[::3] = 5 * vectors[0]
+    table = frame(spark, list(enumerate(vectors.tolist())), VECTOR)
+    met, tiles = [], neighbours._tiles
+    monkeypatch.setattr(neighbours, "_tiles", lambda *given: met.append(given[1]) or tiles(*given))
+    index, every_list = neighbours.build_index(table), neighbours.Pruning(64, np.inf)
+    found = rows_of(neighbours.search(index, table.where("vec_id % 20 = 0"), 25, every_list))
+    assert recall(found, vectors, range(0, 3000, 20), 25) == 1
+    assert {row.vec_id for row in met[0].where("vec_id % 3 = 0").collect()} == set(range(0, 3 * 26, 3))
+
+
 def test_a_query_reads_only_its_own_lists_of_a_shelf_and_finds_a_replica_once():
     asked = pa.table({"query_id": [1, 2], "query": [[1.0], [1.0]], "floor": [-np.inf, 4.0], "lists": [[7, 8], [8, 9]]})
     ids = [1, 2, 3, 3, 4, 5]

@@ -18,11 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.functions.expressions import array_of, named
+from viewmart.functions.expressions import array_of, named, one_of
 from viewmart.llm.centroid_graph import CentroidGraph
 from viewmart.llm.corpus import bounded_sample
 from viewmart.llm.vector_tile import as_matrix, best_in_lists, best_of_all
 from viewmart.llm.workers import list_array, map_batches
+from viewmart.operators.ordering import top_per_group
 from viewmart.sources.scratch import materialize, materialize_measured
 
 _ASSIGNMENT_BEAM = 12
@@ -130,11 +131,9 @@ def search(
     """
     graph, dimensions = index.graph, index.dimensions
     tile_rows = min(tile_rows, _TILE_COMPONENTS // dimensions + 1)
-    homes, lengths = np.zeros((2, len(graph.value)), np.int64)
-    for row in index.postings.groupBy("list").agg(*named(homes="count_if(is_home)", length="count(*)")).collect():
-        homes[row.list], lengths[row.list] = row.homes, row.length
+    postings, homes, lengths = _contenders(index, k)
     shelves = _shelves(lengths, tile_rows)
-    shelved = index.postings.selectExpr("*", f"{array_of(shelves.tolist())}[int(list)] AS shelf")
+    shelved = postings.selectExpr("*", f"{array_of(shelves.tolist())}[int(list)] AS shelf")
 
     def probe(batch: pa.RecordBatch) -> pa.RecordBatch:
         numbers, distances = graph.value.nearest(_lift_queries(as_matrix(batch["query"], dimensions)), pruning.beam)
@@ -189,6 +188,30 @@ def _ratios(distances: np.ndarray) -> np.ndarray:
     return (distances + _SOFTENING) / (distances[:, :1] + _SOFTENING)
 
 
+def _contenders(index: PostingIndex, k: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The postings that a search has to read, and how many home vectors and how many in all each list has left.
+
+    No centroid can divide equal vectors, so they swell one list. They tie for every query and ties go to the lower
+    id, so only their ``k`` + 1 lowest ids can be in any result. The estimate only picks the lists worth thinning.
+    """
+
+    def count(postings: DataFrame) -> np.ndarray:
+        counts = np.zeros((3, len(index.graph.value)), np.int64)
+        measures = named(homes="count_if(is_home)", length="count(*)", kinds="approx_count_distinct(embedding, 0.2)")
+        for number, *measured in postings.groupBy("list").agg(*measures).collect():
+            counts[:, number] = measured
+        return counts
+
+    postings = index.postings
+    homes, lengths, kinds = count(postings)
+    if swollen := np.flatnonzero(lengths > 2 * kinds + k).tolist():
+        is_swollen = one_of("list", swollen)
+        lowest = top_per_group(postings.where(is_swollen), ["list", "embedding"], ["vec_id"], k + 1)
+        postings = postings.where(f"NOT {is_swollen}").unionByName(materialize(lowest.drop("position")))
+        homes, lengths, _ = count(postings)
+    return postings, homes, lengths
+
+
 def _shelves(lengths: np.ndarray, tile_rows: int) -> np.ndarray:
     """Each list's shelf: consecutive lists share one for as long as they fit a tile together."""
     shelves, shelf, filled = np.zeros(len(lengths), np.int64), 0, 0
