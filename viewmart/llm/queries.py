@@ -3,8 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.functions.expressions import named
-from viewmart.llm import jaccard_join, licenses, mixing, neighbours, packing, secrets, sharding, toxicity, warc
+from viewmart.llm import (
+    hard_negatives,
+    jaccard_join,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    periodic_runs,
+    personal_data,
+    secrets,
+    sharding,
+    toxicity,
+    warc,
+)
 from viewmart.llm.corpus import read_corpus
+from viewmart.llm.spans import listed
 from viewmart.sources.scratch import scratch_folder
 
 
@@ -67,10 +81,6 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its secrets of each base kind, a digest of their spans, and the spans of all kinds."""
-
-    def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
-
     scanned = secrets.scan_secrets(read_corpus(spark, folder, "documents").select("doc_id", "text"))
     counts = (
         f"CAST(size(filter(secrets, span -> span.rule = {number})) AS BIGINT) AS n_{rule.kind}"
@@ -78,3 +88,23 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
     base = listed(f"filter(secrets, span -> span.rule < {len(secrets.BASE_RULES)})")
     return scanned.selectExpr("doc_id", *counts, f"sha2({base}, 256) AS base_sha256", f"{listed('secrets')} AS spans")
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its personal data in each known format, a digest of those spans, and all spans found."""
+    documents = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(documents, keep_text=False).documents
+    found = found.selectExpr("*", "filter(personal_data, span -> span.by_format) AS base")
+    counts = {f"n_{kind}": f"bigint(size(filter(base, span -> span.kind = '{kind}')))" for kind in personal_data.KINDS}
+    digest = named(**counts, base_sha256=f"sha2({listed('base')}, 256)", spans=listed("personal_data"))
+    return found.select("doc_id", *digest)
+
+
+def find_periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its runs of back-to-back repetition: how many, the most repeated, and digests."""
+    return periodic_runs.summarize_runs(read_corpus(spark, folder, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, five positives with three hard negatives each."""
+    return hard_negatives.mine_hard_negatives(read_corpus(spark, folder, "embeddings"), "vec_id % 50 = 0")

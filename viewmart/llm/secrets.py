@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import literal, named
 from viewmart.llm.corpus import boxed, let
+from viewmart.llm.spans import redacted, running
 from viewmart.llm.trigram_query import TrigramQuery, trigram_query
 from viewmart.operators.skew import lookup
 from viewmart.sources.scratch import materialize
@@ -106,33 +107,16 @@ def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, index: Dat
 
 def redact_secrets(scanned: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
     """Replace each stretch of ``text`` that overlapping ``secrets`` cover by the placeholder. Other texts stay."""
-    covered_before = "coalesce(get(reach, place - 1), 0)"
-    gap = f"array_join(slice(characters, {covered_before} + 1, span.start - {covered_before}), '')"
-    piece = f"if(span.start < {covered_before}, '', concat({gap}, {literal(placeholder)}))"
-    head = f"array_join(transform(secrets, (span, place) -> {piece}), '')"
-    redacted = f"concat({head}, substring(text, element_at(reach, -1) + 1))"
-    redacted = let("reach", _running("greatest", "secrets.end"), let("characters", "split(text, '')", redacted))
-    return scanned.withColumn("text", F.expr(f"if(size(secrets) > 0, {redacted}, text)"))
+    return scanned.withColumn("text", F.expr(redacted("text", "secrets", literal(placeholder))))
 
 
 def _spans(text: str, rule: Rule, number: int) -> str:
     """SQL for a rule's findings. Spark tells no match positions, so they are summed from matches and gaps."""
     pattern = literal(rule.pattern)
     gaps = f"slice(split({text}, {pattern}), 1, size(hits))"
-    ends = _running("try_add", f"zip_with({gaps}, hits, (gap, hit) -> length(gap) + length(hit))")
+    ends = running("try_add", f"zip_with({gaps}, hits, (gap, hit) -> length(gap) + length(hit))")
     span = f"struct(stop - length(hits[nth]) AS start, {number} AS rule, stop AS end, {literal(rule.kind)} AS kind)"
     spans = f"transform({ends}, (stop, nth) -> {span})"
     long_enough = f"filter({spans}, (span, nth) -> length(measured[nth]) >= {rule.min_length})"
     kept = let("measured", f"regexp_extract_all({text}, {pattern}, {rule.group})", long_enough)
     return let("hits", f"regexp_extract_all({text}, {pattern}, 0)", f"if(size(hits) > 0, {kept}, {_NO_SPANS})")
-
-
-def _running(combine: str, values: str) -> str:
-    """SQL for the running sum or maximum of a non-empty array of non-negative numbers.
-
-    Each pass doubles how far back an element has looked. Appending one element at a time would be quadratic.
-    """
-    looked_back = f"{combine}(item, coalesce(get(so_far, spot - shiftleft(1, pass)), 0))"
-    passes = "sequence(0, CAST(log2(size(items)) AS INT) + 1)"
-    one_pass = f"transform(so_far, (item, spot) -> {looked_back})"
-    return let("items", values, f"aggregate({passes}, items, (so_far, pass) -> {one_pass})")

@@ -52,3 +52,26 @@ reached AS (
 )
 SELECT doc_id, n_shingles, min(root) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+HARD_NEGATIVES_SQL = """
+WITH quantised AS (
+    SELECT vec_id, label, [floor(256 * component::DOUBLE) FOR component IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([1 FOR component IN embedding IF isfinite(component)]) = len(embedding)
+),
+scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_alike,
+        list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM quantised AS anchor JOIN quantised AS other ON anchor.vec_id != other.vec_id
+    WHERE anchor.vec_id % 50 = 0
+),
+positives AS (
+    FROM scored WHERE is_alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY negative.score DESC, negative.vec_id)::INT AS rank,
+    negative.vec_id AS negative_id, positive.score AS positive_score, negative.score AS negative_score
+FROM positives AS positive JOIN scored AS negative USING (anchor_id)
+WHERE NOT negative.is_alike AND 100 * negative.score BETWEEN 50 * positive.score AND 95 * positive.score
+QUALIFY rank <= 3
+"""

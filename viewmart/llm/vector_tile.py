@@ -16,10 +16,10 @@ Rows = pa.Table | pa.RecordBatch
 Finds = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """One row of doubles per vector, padded with zeros."""
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int, kind: type = np.float64) -> np.ndarray:
+    """One row per vector, padded with zeros."""
     padded = pc.list_slice(vectors, 0, dimensions, return_fixed_size_list=True)
-    return np.asarray(pc.list_flatten(padded).fill_null(0), np.float64).reshape(-1, dimensions)
+    return np.asarray(pc.list_flatten(padded).fill_null(0), kind).reshape(-1, dimensions)
 
 
 def best_in_lists(asked: pa.Table, posted: pa.Table, dimensions: int, k: int) -> pa.RecordBatch:

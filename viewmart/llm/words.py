@@ -26,18 +26,23 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     A text with fewer words than a shingle is one shingle, and one without words has none.
     """
     words, bounds = split_words(pc.ascii_lower(texts))
-    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.indices.to_numpy()]
-    shingles = _hash_runs(hashes, shingle_words)
+    hashes = hash_words(words.dictionary)[words.indices.to_numpy()]
+    shingles = hash_runs(hashes, shingle_words)
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if end - start >= shingle_words:
             ordered = np.sort(shingles[start : end - shingle_words + 1])
             yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
         else:
-            yield _hash_runs(hashes[start:end], max(end - start, 1))
+            yield hash_runs(hashes[start:end], max(end - start, 1))
 
 
-def _hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+def hash_words(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+
+
+def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every ``width`` consecutive hashed words."""
     runs = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
     for place in range(width):
         runs += hashes[place : place + len(runs)]

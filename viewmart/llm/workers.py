@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -54,16 +55,24 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def with_text_results(rows: DataFrame, function: Callable[[pa.Array], list], results: pa.Schema) -> DataFrame:
-    """Add or replace the columns of ``results``, which the function computes from a batch of the ``text`` column."""
+def with_text_results(
+    rows: DataFrame, function: Callable[[pa.Array], list], results: pa.Schema, keep_text: bool = True
+) -> DataFrame:
+    """Add or replace the columns of ``results``, which the function computes from a batch of the ``text`` column.
+
+    Spark cannot prune what a worker sends back, so a caller who is done with the text says so with ``keep_text``.
+    """
 
     def extend(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = batch["row"].field("text").cast(pa.string())
-        return pa.record_batch([batch["row"], *function(texts)], names=["row", *results.names])
+        texts = batch["row"].field("text") if keep_text else batch["text"]
+        return pa.record_batch([batch["row"], *function(texts.cast(pa.string()))], names=["row", *results.names])
 
     packed = boxed(rows.drop(*results.names))
-    extended = map_batches(packed, extend, StructType([*packed.schema, *from_arrow_schema(results)]))
-    return extended.select("row.*", *results.names)
+    if not keep_text:
+        packed = packed.select(F.col("row").withField("text", F.lit("")).alias("row"), "row.text")
+    extended = map_batches(packed, extend, StructType([packed.schema["row"], *from_arrow_schema(results)]))
+    unpacked = extended.select("row.*", *results.names)
+    return unpacked if keep_text else unpacked.drop("text")
 
 
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
