@@ -2,6 +2,7 @@ import os
 import random
 import struct
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
@@ -15,7 +16,8 @@ from tokenizers import Tokenizer
 from tests.comparing import assert_same_rows
 from tests.llm.samples import frame, prose, stored, with_clashes
 from viewmart.llm import packing, queries, tokens
-from viewmart.llm.configuration_lp import plan_patterns, solve_relaxation
+from viewmart.llm.configuration_lp import solve_relaxation
+from viewmart.llm.packing_patterns import plan_patterns
 
 # Rough text, made up for the tests.
 TEXTS = [None, "", " \n", "It's  A\tte\u0301st \u0301'll <|endoftext|>ΟΔΟΣ 12\xa03 😀!!\x1c\x00", "x" * 9000]
@@ -59,19 +61,67 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name, monkeypatch):
         assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == plain_ids(texts, name)
 
 
-@settings(deadline=None, max_examples=20)
-@given(st.dictionaries(st.integers(1, 50), st.integers(1, 10**12) | st.integers(1, 5)))
-def test_patterns_hold_exactly_the_histogram(histogram):
-    patterns, held = plan_patterns(histogram, 50), Counter()
+def planned_sequences(histogram: dict[int, int], capacity: int) -> int:
+    """Also checks that the patterns fit and hold exactly the histogram."""
+    patterns, held = plan_patterns(histogram, capacity), Counter()
     for pattern in patterns:
-        assert sum(pattern.lengths) <= 50
+        assert sum(pattern.lengths) <= capacity
         held.update({length: copies * pattern.count for length, copies in Counter(pattern.lengths).items()})
     assert held == histogram
+    return sum(pattern.count for pattern in patterns)
+
+
+def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        place = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(place) if place < len(rooms) else capacity) - length)
+    return len(rooms)
+
+
+def exhaustive_optimum(lengths: list[int], capacity: int) -> int:
+    packings = {()}
+    for length in lengths:
+        packings = {
+            tuple(sorted((*loads[:place], load + length, *loads[place + 1 :])))
+            for loads in packings
+            for place, load in enumerate((*loads, 0))
+            if load + length <= capacity
+        }
+    return min(map(len, packings))
+
+
+@settings(deadline=None, max_examples=20)
+@given(st.dictionaries(st.integers(1, 50), st.integers(1, 10**12) | st.integers(1, 5)))
+def test_patterns_hold_exactly_the_histogram(histogram):
+    planned_sequences(histogram, 50)
 
 
 def test_the_program_solves_the_case_where_best_fit_needs_eleven_ninths():
-    histogram = {2049: 6000, 1026: 6000, 1025: 6000, 1022: 12_000}
-    assert sum(pattern.count for pattern in plan_patterns(histogram, 4096)) <= 9001
+    assert planned_sequences({2049: 6000, 1026: 6000, 1025: 6000, 1022: 12_000}, 4096) <= 9001
+
+
+@pytest.mark.parametrize("frequent", [(2049, 1026, 1025, 1022, 1022), (2050, 1030, 1024, 1016, 1016)])
+@pytest.mark.parametrize("rare", [252, 253, 900])
+def test_many_rare_lengths_do_not_blur_the_frequent_ones(frequent, rare):
+    lengths = [*frequent * 6000, *range(1, rare + 1)]
+    assert planned_sequences(Counter(lengths), 4096) <= 9010 + sum(range(rare + 1)) / 4096
+
+
+@settings(deadline=None, max_examples=4)
+@given(st.lists(st.integers(400, 3000), min_size=1, max_size=4), st.integers(150, 399), st.integers(0, 99))
+def test_hundreds_of_lengths_never_need_more_sequences_than_best_fit_decreasing(peaks, spread, seed):
+    draw = random.Random(seed)
+    lengths = [draw.choice(peaks) + draw.randint(-spread, spread) for _ in range(5000)]
+    assert planned_sequences(Counter(lengths), 4096) <= best_fit_decreasing(lengths, 4096)
+
+
+def test_tiny_cases_that_defeat_best_fit_nearly_all_reach_the_exhaustive_optimum():
+    draw = random.Random(0)
+    cases = ([draw.randint(4, 13) for _ in range(8)] for _ in range(300))
+    hard = [(case, best) for case in cases if (best := exhaustive_optimum(case, 24)) < best_fit_decreasing(case, 24)]
+    surplus = [planned_sequences(Counter(case), 24) - best for case, best in hard]
+    assert len(hard) == 20 and min(surplus) == 0 and sum(surplus) <= 1
 
 
 def test_the_relaxation_comes_close_to_its_own_lower_bound():

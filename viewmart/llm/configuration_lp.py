@@ -1,175 +1,130 @@
-"""Bin packing from a histogram of lengths, through the configuration linear program (Gilmore and Gomory, 1961).
+"""The configuration linear program of bin packing (Gilmore and Gomory, 1961), over the true lengths of the pieces.
 
 A configuration is a way to fill one sequence. The program asks how often to use each, so that all pieces are
-covered by as few sequences as possible. Every class of lengths has a weight, which is multiplied up while the
-class is short of cover and down while it has too much. A knapsack over those weights finds new configurations.
-The work depends on the capacity, and not on the number of pieces.
+covered by as few sequences as possible. Every length has a weight, which is multiplied up while the length is short
+of cover and down while it has too much. Knapsacks over those weights find new configurations. The work depends on
+the capacity, and not on the number of pieces.
 """
 
+from __future__ import annotations
+
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_CLASSES = 256
-_PRICINGS = 40
+_PRICINGS = 16
 _UPDATES_PER_PRICING = 120
+_LENGTHS_PER_KNAPSACK = 64
 _ACCEPTED_GAP = 2e-4
-_ROUNDING_PASSES = 3
 # The weights must move much more slowly than the usage that answers to them.
 _WEIGHT_STEP, _USAGE_STEP = 0.005, 5.0
 _STRONGEST_PULL = 100
-_TRIAL_SHARE, _NEGLIGIBLE_SHARE = 1e-2, 1e-9
+_TRIAL_SHARE, _NEGLIGIBLE_SHARE = 1e-2, 3e-3
 
 
 @dataclass(frozen=True)
-class Pattern:
-    """``count`` sequences that each hold pieces of these ``lengths``."""
+class Relaxation:
+    """How often to use each configuration of lengths, and a bound that no packing can beat."""
 
-    lengths: tuple[int, ...]
-    count: int
+    usage: dict[tuple[int, ...], float]
+    lower_bound: float
 
 
 @dataclass(frozen=True)
-class Relaxation:
-    """How often to use each configuration of sizes, and a bound that no packing of those sizes can beat."""
+class _Columns:
+    """Configurations as a sparse matrix of ``copies`` by ``column`` and ``kind`` of length, with their usage."""
 
-    usage: dict[tuple[int, ...], float]
-    lower_bound: float
+    column: np.ndarray
+    kind: np.ndarray
+    copies: np.ndarray
+    used: np.ndarray
 
+    def __add__(self, other: _Columns) -> _Columns:
+        own = self.column, self.kind, self.copies, self.used
+        return _Columns(*map(np.append, own, (other.column + len(self.used), other.kind, other.copies, other.used)))
 
-def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold exactly the histogram's pieces, whose lengths lie between 1 and ``capacity``.
+    def only(self, is_kept: np.ndarray) -> _Columns:
+        entries, numbers = is_kept[self.column], np.cumsum(is_kept) - 1
+        return _Columns(numbers[self.column[entries]], self.kind[entries], self.copies[entries], self.used[is_kept])
 
-    Very many different lengths enter the program rounded to the nearest of 256 sizes. Rounding its solution
-    then puts real lengths in each configuration's places and closes the sequence by best fit. The program is
-    solved again for the pieces that this leaves, and the last few are placed by best fit alone.
-    """
-    left = np.zeros(capacity + 1, np.int64)
-    left[list(histogram)] = list(histogram.values())
-    patterns = []
-    for _ in range(_ROUNDING_PASSES):
-        cell = 1 if np.count_nonzero(left) <= _MAX_CLASSES else -(-capacity // _MAX_CLASSES)
-        demand = Counter()
-        for length in np.flatnonzero(left).tolist():
-            demand[min((length + cell // 2) // cell, capacity // cell)] += int(left[length])
-        del demand[0]
-        for configuration, count in _whole_counts(solve_relaxation(demand, capacity // cell).usage):
-            places = [range(size * cell - cell // 2, (size + 1) * cell - cell // 2) for size in configuration]
-            patterns.extend(_draw(left, places, count))
-    patterns.extend(_draw(left, [], int(left.sum())))
-    return patterns
+    def cover(self, kinds: int) -> np.ndarray:
+        return np.bincount(self.kind, self.used[self.column] * self.copies, kinds)
+
+    def weigh(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.column, weights[self.kind] * self.copies, len(self.used))
 
 
 def solve_relaxation(demand: Mapping[int, int], capacity: int) -> Relaxation:
-    """A nearly optimal fractional solution that covers the demand for every size."""
+    """A nearly optimal fractional solution that covers the demand for every length."""
     if not demand:
         return Relaxation({}, 0.0)
     sizes = np.array(sorted(demand))
     wanted = np.array([demand[size] for size in sizes], float)
-    weights = sizes / capacity
-    usage = {(kind,) * (capacity // size): wanted[kind] / (capacity // size) for kind, size in enumerate(sizes)}
-    best, lower_bound = usage, 0.0
+    weights, random = sizes / capacity, np.random.default_rng(0)
+    best = columns = _unmixed(sizes, wanted, capacity)
+    lower_bound = 0.0
     for _ in range(_PRICINGS):
-        priced = list(_best_configurations(sizes, weights, capacity))
-        lower_bound = max(lower_bound, weights @ wanted / max(weights[list(kinds)].sum() for kinds in priced))
-        if sum(best.values()) <= lower_bound * (1 + _ACCEPTED_GAP):
+        priced = _heaviest(np.arange(len(sizes)), sizes, weights, wanted, capacity)
+        lower_bound = max(lower_bound, weights @ wanted / priced.weigh(weights).max())
+        if best.used.sum() <= lower_bound * (1 + _ACCEPTED_GAP):
             break
-        trials = {kinds: _TRIAL_SHARE * wanted[list(kinds)].min() / len(kinds) for kinds in priced}
-        usage, weights = _reweigh(trials | usage, weights, wanted)
-        best = min(best, _covering(usage, sizes, wanted, capacity), key=lambda plan: sum(plan.values()))
-    return Relaxation({tuple(sizes[list(kinds)].tolist()): used for kinds, used in best.items()}, lower_bound)
-
-
-def _best_configurations(sizes: np.ndarray, weights: np.ndarray, capacity: int) -> Iterator[tuple[int, ...]]:
-    """For each class, the heaviest configuration that holds it. All come from one table of unbounded knapsacks."""
-    heaviest, last_taken = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(sizes[0], capacity + 1):
-        fitting = np.searchsorted(sizes, room, side="right")
-        totals = heaviest[room - sizes[:fitting]] + weights[:fitting]
-        last_taken[room] = fitting - 1 - totals[::-1].argmax()
-        heaviest[room] = totals[last_taken[room]]
-    for kind, size in enumerate(sizes):
-        kinds, room = [kind], capacity - size
-        while last_taken[room] >= 0:
-            kinds.append(int(last_taken[room]))
-            room -= sizes[kinds[-1]]
-        yield tuple(sorted(kinds, reverse=True))
-
-
-def _entries(configurations: Iterable[tuple[int, ...]]) -> np.ndarray:
-    """The program's sparse matrix as three rows: configuration, class and copies."""
-    counted = (Counter(kinds).items() for kinds in configurations)
-    return np.array([(column, kind, copies) for column, items in enumerate(counted) for kind, copies in items]).T.copy()
-
-
-def _reweigh(usage: dict, weights: np.ndarray, wanted: np.ndarray) -> tuple[dict, np.ndarray]:
-    """Multiplicative updates of the classes' weights, and of the usage of configurations that weigh over 1.
+        # One knapsack fills every room with the same few heaviest lengths. Those over subsets bring in the others.
+        for subset in np.array_split(random.permutation(len(sizes)), len(sizes) // _LENGTHS_PER_KNAPSACK + 1):
+            priced += _heaviest(np.sort(subset), sizes, weights, wanted, capacity)
+        columns, weights = _reweigh(columns + priced, weights, wanted)
+        covering = columns + _unmixed(sizes, np.maximum(wanted - columns.cover(len(sizes)), 0), capacity)
+        best = min(best, covering, key=lambda plan: plan.used.sum())
+    return Relaxation(_by_lengths(best.only(best.used > 0), sizes), lower_bound)
+
+
+def _unmixed(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> _Columns:
+    """Cover by sequences that hold one length each."""
+    kinds, copies = np.arange(len(sizes)), capacity // sizes
+    return _Columns(kinds, kinds, copies.astype(float), wanted / copies)
+
+
+def _heaviest(kinds: np.ndarray, sizes: np.ndarray, weights: np.ndarray, wanted: np.ndarray, capacity: int) -> _Columns:
+    """For each of the kinds, the heaviest configuration of them that holds it, with a small usage on trial."""
+    heaviest, last_kind, last_copies = np.zeros(capacity + 1), *np.zeros((2, capacity + 1), np.int64)
+    for kind in kinds[np.argsort(-weights[kinds] / sizes[kinds], kind="stable")].tolist():
+        size, weight, copies = int(sizes[kind]), weights[kind], 1
+        while size <= capacity and weight > heaviest[size]:
+            totals = heaviest[:-size] + weight
+            is_better = totals > heaviest[size:]
+            for table, value in ((heaviest, totals), (last_kind, kind), (last_copies, copies)):
+                np.copyto(table[size:], value, where=is_better)
+            size, weight, copies = 2 * size, 2 * weight, 2 * copies
+
+    filling, rooms = np.arange(len(kinds)), capacity - sizes[kinds]
+    entries = [(filling, kinds, np.ones(len(kinds)))]
+    while (has_more := last_copies[rooms] > 0).any():
+        filling, rooms = filling[has_more], rooms[has_more]
+        entries.append((filling, last_kind[rooms], last_copies[rooms]))
+        rooms = rooms - sizes[last_kind[rooms]] * last_copies[rooms]
+    column, kind, copies = map(np.concatenate, zip(*entries))
+    return _Columns(column, kind, copies, _TRIAL_SHARE / np.bincount(column, copies / wanted[kind]))
+
+
+def _reweigh(columns: _Columns, weights: np.ndarray, wanted: np.ndarray) -> tuple[_Columns, np.ndarray]:
+    """Multiplicative updates of the lengths' weights, and of the usage of configurations that weigh over 1.
 
     Usage also answers to the present lack of cover, without which the two would circle the optimum.
     """
-    columns, kinds, copies = _entries(usage)
-    used = np.fromiter(usage.values(), float)
     for _ in range(_UPDATES_PER_PRICING):
-        cover = np.bincount(kinds, used[columns] * copies, len(wanted))
-        lack = wanted / np.clip(cover, wanted / _STRONGEST_PULL, wanted * _STRONGEST_PULL)
+        lack = wanted / np.clip(columns.cover(len(wanted)), wanted / _STRONGEST_PULL, wanted * _STRONGEST_PULL)
         weights = weights * lack**_WEIGHT_STEP
-        surplus = np.bincount(columns, (weights * lack ** (1 / _USAGE_STEP))[kinds] * copies) - 1
-        used *= np.exp(np.clip(_USAGE_STEP * surplus, -1, 1))
-    matters = np.bincount(columns, used[columns] * copies / wanted[kinds]) > _NEGLIGIBLE_SHARE
-    return {kinds: amount for kinds, amount, kept in zip(usage, used, matters) if kept}, weights
-
-
-def _covering(usage: dict, sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> dict:
-    """The usage, with any class's shortfall made up by sequences of that class alone."""
-    shortfall, covering = wanted.copy(), Counter(usage)
-    for kinds, used in usage.items():
-        np.subtract.at(shortfall, list(kinds), used)
-    for kind in np.flatnonzero(shortfall > 0).tolist():
-        covering[(kind,) * (capacity // sizes[kind])] += shortfall[kind] / (capacity // sizes[kind])
-    return covering
-
-
-def _whole_counts(usage: Mapping[tuple[int, ...], float]) -> Iterator[tuple[tuple[int, ...], int]]:
-    """Largest pieces first. Rounding the running total hands each fraction on to a similar configuration."""
-    configurations = sorted(usage, reverse=True)
-    totals = np.rint(np.cumsum([usage[configuration] for configuration in configurations])).astype(np.int64)
-    return zip(configurations, np.diff(totals, prepend=0).tolist())
-
-
-def _draw(left: np.ndarray, places: list[range], count: int) -> Iterator[Pattern]:
-    """Take up to ``count`` sequences from the pieces ``left``. A pattern repeats until one of its lengths runs out."""
-    while count > 0 and (lengths := _fill(left.copy(), places)):
-        needed, copies = np.unique(lengths, return_counts=True)
-        repeats = min(count, int((left[needed] // copies).min()))
-        left[needed] -= repeats * copies
-        count -= repeats
-        yield Pattern(tuple(sorted(lengths, reverse=True)), repeats)
-
-
-def _fill(left: np.ndarray, places: list[range]) -> list[int]:
-    """One sequence with a piece for each place's range of lengths, the last by best fit; none if they cannot fit."""
-    room, lengths = len(left) - 1, []
-    shortest = [next((length for length in place if length <= room and left[length]), room + 1) for place in places]
-    reserved = sum(shortest)
-    for place, least in zip(places[: max(len(places) - 1, 1)], shortest):
-        reserved -= least
-        choices = left[least : max(min(place.stop, room - reserved + 1), 0)]
-        if not choices.any():
-            return []
-        lengths.append(least + int(choices.argmax()))
-        left[lengths[-1]] -= 1
-        room -= lengths[-1]
-    while length := _best_fit(left, room):
-        lengths.append(length)
-        left[length] -= 1
-        room -= length
-    return lengths
-
-
-def _best_fit(left: np.ndarray, room: int) -> int:
-    """The piece that fills the room alone or with one other, else the longest that fits, else 0."""
-    fitting = np.flatnonzero(left[: room + 1])
-    closing = fitting[(fitting == room) | (left[room - fitting] > (2 * fitting == room))]
-    return int((closing if len(closing) else fitting).max(initial=0))
+        surplus = columns.weigh(weights * lack ** (1 / _USAGE_STEP)) - 1
+        columns.used[:] *= np.exp(np.clip(_USAGE_STEP * surplus, -1, 1))
+    share = columns.used * columns.weigh(1 / wanted)
+    return columns.only(share > _NEGLIGIBLE_SHARE), weights
+
+
+def _by_lengths(columns: _Columns, sizes: np.ndarray) -> dict[tuple[int, ...], float]:
+    held, usage = [[] for _ in columns.used], Counter()
+    for column, size, copies in zip(columns.column.tolist(), sizes[columns.kind].tolist(), columns.copies.tolist()):
+        held[column] += [size] * int(copies)
+    for lengths, used in zip(held, columns.used.tolist()):
+        usage[tuple(sorted(lengths, reverse=True))] += used
+    return usage

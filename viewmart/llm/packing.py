@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import named
-from viewmart.llm.configuration_lp import Pattern, plan_patterns
 from viewmart.llm.corpus import boxed
+from viewmart.llm.packing_patterns import Pattern, plan_patterns
 from viewmart.llm.tokens import TextEncoder
 from viewmart.llm.workers import map_batches
 from viewmart.operators.ordering import number_rows
