@@ -1,5 +1,7 @@
 """The notices with changed wording are made up for the tests."""
 
+import random
+import re
 import textwrap
 
 import pytest
@@ -7,48 +9,112 @@ import pytest
 from tests.llm.samples import assert_clashes_kept, frame, prose, stored, with_clashes
 from viewmart.llm import queries
 from viewmart.llm.license_templates import TEMPLATES, Template
-from viewmart.llm.licenses import NoticeScanner, scan_licenses
+from viewmart.llm.licenses import CONFIRMING_VERDICTS, NoticeScanner, scan_licenses
 
 SCANNER = NoticeScanner()
+LONGEST = {template.license: template.text for template in sorted(TEMPLATES, key=lambda template: len(template.text))}
+MIT_GRANT, _, MIT_TERMS = LONGEST["MIT"].partition("\n\n")
+NON_COMMERCIAL = "The Software shall not be used commercially."
+
+
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[a-z]+|\d+(?:\.\d+)*", text.lower())
+
+
+def amid_prose(text: str, seed: int = 30) -> list:
+    return list(SCANNER.scan(f"{prose(1, seed)}. {text} {prose(2, 30)}"))
+
+
+def fewest_edits(template: list[str], words: list[str]) -> int:
+    """From laying the template over the words at every position."""
+    row = [0] * (len(words) + 1)
+    for expected in template:
+        above, row = row, [row[0] + 1]
+        for place, word in enumerate(words):
+            row.append(min(above[place] + (word != expected), above[place + 1] + 1, row[-1] + 1))
+    return min(row)
 
 
 def test_every_template_is_found_whole_however_it_is_wrapped():
     for seed, template in enumerate(TEMPLATES * 5):
-        notice = "\n * ".join(textwrap.wrap(template.text.upper() if seed % 2 else template.text, 40))
-        text = f"😀 {prose(seed, seed)} {notice} {prose(-seed, seed % 50)}"
+        lines = textwrap.wrap(template.text.upper() if seed % 2 else template.text, 40, break_long_words=False)
+        notice = "\n * ".join(lines)
+        text = f"😀 {prose(seed, seed)}. {notice}\n{prose(-seed, seed % 50).title()}"
         (found,) = SCANNER.scan(text)
-        assert (found.license, found.verdict) == (template.license, "exact") and found.saving > 0.5
-        assert text[found.start : found.end] == notice.rstrip(".:")
+        assert (found.license, found.verdict) == (template.license, "partial" if template.is_excerpt else "exact")
+        assert text[found.start : found.end] == notice.rstrip(".:") and found.saving > 0.5
 
 
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("Shared under the Apache License, Version 2.0", ("Apache-2.0", "reworded", [("licensed", "shared")])),
-        ("Licensed under the Apache Licence, Version 2.0", ("Apache-2.0", "reworded", [("license", "licence")])),
+        ("Shared under the Apache License, Version 2.0.", ("Apache-2.0", "altered", [("licensed", "shared")])),
+        ("Licensed under the Apache Licence, Version 2.0.", ("Apache-2.0", "equivalent", [("license", "licence")])),
         ("Licensed under the Apache License, Version 1.1.", ("Apache-2.0", "altered", [("2.0", "1.1")])),
-        ("It is not licensed under CC BY-NC 4.0.", ("CC-BY-NC-4.0", "altered", [("", "not")])),
+        ("It is not\nlicensed under CC BY-NC 4.0.", ("CC-BY-NC-4.0", "altered", [("", "it is not")])),
+        ("This file isn't licensed under the MIT License.", ("MIT", "altered", [("", "this file isn t")])),
+        ("No longer licensed under the MIT License.", ("MIT", "altered", [("", "no longer")])),
+        ("Licensed under the MIT License until May.", ("MIT", "altered", [("", "until may")])),
+        ("x\n// SPDX-License-Identifier: GPL-2.0-or-later\nimport", ("GPL-2.0-or-later", "exact", [])),
+        ("SPDX-License-Identifier: MIT AND Other\n", ("MIT", "altered", [("", "and other")])),
+        (LONGEST["MIT"].replace("granted", "denied"), ("MIT", "altered", [("granted", "denied")])),
+        (LONGEST["MIT"].replace("free of charge", "for a fee"), ("MIT", "altered", [("free of charge", "for a fee")])),
+        (re.sub(r"\d\.", "*", LONGEST["BSD-2-Clause"]), ("BSD-2-Clause", "equivalent", [("1", ""), ("2", "")])),
     ],
+    ids=lambda given: str(given)[:40],
 )
 def test_wording_differences_decide_the_verdict(text, expected):
-    (found,) = SCANNER.scan(f"{prose(1, 30)}. {text} {prose(2, 30)}")
+    (found,) = amid_prose(text)
     assert (found.license, found.verdict, found.differences) == expected
 
 
-def test_talk_of_licences_is_no_notice():
-    assert not list(SCANNER.scan("The table was reserved. You need permission and a driving license under the law."))
-
-
-def test_a_template_that_no_cue_leads_to_is_refused(spark):
+def test_refused_restricted_and_cut_licences_are_reported_but_never_confirmed():
+    for text in (
+        LONGEST["BSD-3-Clause"].replace("permitted", "prohibited"),
+        LONGEST["AGPL-3.0-or-later"].replace("can ", "cannot "),
+        f"{MIT_GRANT}\n\n",
+        f"{MIT_GRANT} {NON_COMMERCIAL}",
+        f"{MIT_GRANT} {NON_COMMERCIAL} {MIT_TERMS}",
+        f"{MIT_GRANT} {MIT_TERMS}\n\n{NON_COMMERCIAL}",
+    ):
+        (found,) = amid_prose(text)
+        assert found.verdict not in CONFIRMING_VERDICTS
+
+
+def test_a_whole_licence_is_found_whichever_word_is_changed():
+    words = words_of(LONGEST["MIT"])
+    for place, word in enumerate(words):
+        (found,) = amid_prose(" ".join([*words[:place], "zork", *words[place + 1 :], "."]), seed=3 * place)
+        assert (found.license, found.differences) == ("MIT", [(word, "zork")])
+
+
+def test_blocks_and_compression_lose_nothing_against_aligning_every_template_everywhere():
+    draw, templates = random.Random(0), [(template.license, words_of(template.text)) for template in TEMPLATES]
+    for _, original in templates:
+        words = original.copy()
+        for _ in range(draw.randint(0, len(words) // 4 + 1)):
+            place = draw.randrange(len(words))
+            words[place : place + draw.randint(0, 1)] = draw.choice([[], ["zork"], ["the"]])
+        text = f"{'lorem ipsum ' * draw.randrange(12)}. {' '.join(words)}. Dolor sit."
+        fits = [(name, len(template), fewest_edits(template, words_of(text))) for name, template in templates]
+        merits = [((size - 2 * edits, -edits), name) for name, size, edits in fits if edits <= size // 4]
+        best, found = {name for merit, name in merits if merit == max(merits)[0]}, list(SCANNER.scan(text))
+        assert best & {notice.license for notice in found} if best else not found, text
+
+
+def test_own_templates_need_no_particular_word_but_at_least_two():
+    (found,) = NoticeScanner([Template("Mine", "Do as you please with it.")]).scan("Hello. Do as you please with it!")
+    assert (found.license, found.verdict) == ("Mine", "exact")
     with pytest.raises(ValueError, match="Mine"):
-        scan_licenses(frame(spark, []), [Template("Mine", "Do as you please.")])
+        NoticeScanner([Template("Mine", "Free.")])
 
 
 def test_odd_rows(spark):
     twice = "All rights reserved. All rights reserved.\nReleased under the MIT License."
     rows = [(1, None), (2, ""), (None, twice), (None, twice), (3, f"{prose(1, 200_000)} Licensed under CC BY 4.0")]
+    rows += [(4, "Released under the MIT License.\n" * 1000)]
     scanned = scan_licenses(with_clashes(frame(spark, rows)).selectExpr("*", "1 AS notices"))
-    assert [len(row.notices) for row in scanned.collect()] == [0, 0, 3, 3, 1]
+    assert [len(row.notices) for row in scanned.collect()] == [0, 0, 3, 3, 1, 1000]
     assert_clashes_kept(scanned)
     assert scan_licenses(frame(spark, [])).count() == 0
 

@@ -1,12 +1,69 @@
-"""The standard wording of common licence notices, under their SPDX identifiers."""
+"""The standard wording of common licences and licence notices, under their SPDX identifiers."""
 
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A text that puts a work under a licence. One without a final stop or colon takes up a line.
+
+    ``subject`` is what a whole licence calls the work: a sentence that follows it and names that is a further term.
+    An excerpt shows which licence a text started from, but never confirms it.
+    """
+
     license: str
     text: str
+    subject: str | None = None
+    is_excerpt: bool = False
+
+
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"""
+
+_MIT_TERMS = """The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:"""
+
+_BSD_NOTICES = """1. Redistributions of source code must retain the above copyright notice, this list of conditions and
+the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+
+_BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+_APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
 
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -25,38 +82,20 @@ _GNU = {
     "AGPL-3.0": ("Affero General", "3"),
 }
 
-TEMPLATES = (
+_TEXTS = (
+    Template("MIT", f"{_MIT_GRANT}\n\n{_MIT_TERMS}", "software"),
+    Template("BSD-2-Clause", f"{_BSD_GRANT}\n\n{_BSD_NOTICES}\n\n{_BSD_DISCLAIMER}", "software"),
+    Template("BSD-3-Clause", f"{_BSD_GRANT}\n\n{_BSD_NOTICES}\n\n{_BSD_ENDORSEMENT}\n\n{_BSD_DISCLAIMER}", "software"),
+    Template("ISC", f"{_ISC_GRANT}\n\n{_ISC_DISCLAIMER}", "software"),
+    Template("MIT", _MIT_GRANT, is_excerpt=True),
+    Template("BSD-2-Clause", _BSD_GRANT, is_excerpt=True),
+    Template("ISC", _ISC_GRANT, is_excerpt=True),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     Template("MIT", "Released under the MIT License."),
     Template("MIT", "Licensed under the MIT License."),
-    Template(
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-        ' documentation files (the "Software"), to deal in the Software without restriction, including without'
-        " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of"
-        " the Software, and to permit persons to whom the Software is furnished to do so, subject to the following"
-        " conditions:",
-    ),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    Template(
-        "Apache-2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
-        " compliance with the License. You may obtain a copy of the License at",
-    ),
-    Template(
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
-        " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    Template(
-        "LicenseRef-BSD-Family",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
-        " that the following conditions are met:",
-    ),
-    Template(
-        "MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
+    Template("Apache-2.0", _APACHE_NOTICE, "software"),
+    Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
     *(Template(f"CC-{terms}-4.0", f"Licensed under CC {terms} 4.0.") for terms in _CREATIVE_COMMONS),
     *(
@@ -78,15 +117,17 @@ TEMPLATES = (
     ),
 )
 
-# Every template holds one of these words, and only the text around them is examined.
-CUE_WORDS = ("domain", "licence", "licenced", "license", "licensed", "permission", "redistribution", "reserved")
+_LISTED = dict.fromkeys(template.license for template in _TEXTS if not template.license.startswith("LicenseRef"))
 
-NEGATIONS = ("never", "no", "non", "not")
+TEMPLATES = (*_TEXTS, *(Template(license, f"SPDX-License-Identifier: {license}") for license in _LISTED))
 
-# Words that change which terms apply when they are added, dropped or replaced. So does any number.
-DECISIVE_WORDS = (
-    *NEGATIONS,
-    *("commercial", "except", "later", "only", "without"),
-    *("affero", "apache", "cc", "gnu", "lesser", "library", "mit", "mozilla"),
-    *("nc", "nd", "noderivatives", "noncommercial", "sa", "sharealike"),
+# The only differences that leave the terms as they are: pairs of a template's wording and what may stand for it.
+EQUIVALENTS = (
+    ("license", "licence"),
+    ("licensed", "licenced"),
+    ("sublicense", "sublicence"),
+    ("noninfringement", "non infringement"),
+    ("holder", "owner"),
+    ("holder", "holders"),
+    ("http", "https"),
 )

@@ -1,27 +1,34 @@
-"""Finding licence notices by conditional compression.
+"""Finding licences and licence notices by conditional compression.
 
-The text around each cue word is compressed once plainly and once with each template as a raw Zstandard
-dictionary. The more bytes a template saves, the more of it the text repeats. Compression hardly notices a changed
-version or an added "not", so the templates that rank high are then compared with the text word by word.
+A text is cut into overlapping blocks, of a few sizes to suit short and long templates. A block that shares enough
+pairs of words with some template is compressed once plainly and once with each template of its size as a raw
+Zstandard dictionary. The more bytes a template saves, the more of it the block repeats. Compression hardly notices
+a changed version or an added "not", so the templates that rank high are then compared with the block word by word.
+
+A licence is confirmed only by its own wording. Whatever else its sentences say is reported as a difference.
 """
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from viewmart.llm.license_templates import CUE_WORDS, DECISIVE_WORDS, NEGATIONS, TEMPLATES, Template
+from viewmart.llm.license_templates import EQUIVALENTS, TEMPLATES, Template
+from viewmart.llm.word_alignment import Alignment, alignments
 from viewmart.llm.workers import with_text_results
 
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-_MIN_SAVING = 0.3
-_MIN_AGREEMENT = 0.75
+CONFIRMING_VERDICTS = ("exact", "equivalent")
+
+_WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
+_ITEM_NUMBER = re.compile(r"^\d+(?=\. )", re.MULTILINE)
+_SENTENCE_END = re.compile(r"[.!?][\"'”’)\]]*+[\s<]|\n[^\n]*+\n")
+_MIN_SAVING = 0.25
 # The fast strategy with a target length stores literals as they are, so that only matches change the size.
 _MATCHES_ONLY = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4, "hash_log": 12}
 
@@ -48,55 +55,33 @@ class Notice(NamedTuple):
     differences: list[tuple[str, str]]
 
 
-def scan_licenses(
-    documents: DataFrame, templates: Sequence[Template] = TEMPLATES, cue_words: Sequence[str] = CUE_WORDS
-) -> DataFrame:
+def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, keep_text: bool = True) -> DataFrame:
     """Add or replace ``notices``: each licence notice in the whole text, in order, with its span in code points.
 
-    Case, punctuation and line breaks do not count. The ``verdict`` is "exact", "reworded", or "altered" if one of
-    the ``differences`` changes the terms, in which case the named licence is only the nearest one. ``saving`` is
-    what the template saved as a share of what it saves on itself. Every row is scanned by itself, and a null or
-    empty text has no notices.
+    A notice is a template with up to a quarter of its words changed; case, punctuation and line breaks do not count.
+    Its ``verdict`` is "exact", or "equivalent" if all its ``differences`` are known spellings. Otherwise the named
+    licence is only the nearest one, and the verdict is "partial" for a mere excerpt and "altered" for the rest.
+    ``saving`` is what the template saved as a share of what it saves on itself.
+
+    Every row is scanned by itself, so an empty table stays empty. A null or empty text has no notices.
     """
-    if uncued := [template.license for template in templates if set(cue_words).isdisjoint(_words(template.text))]:
-        raise ValueError(f"no cue word would lead to the templates of {', '.join(uncued)}")
-    scanner = documents.sparkSession.sparkContext.broadcast(NoticeScanner(templates, cue_words))
-    any_cue = "|".join(map(re.escape, cue_words))
+    scanner = documents.sparkSession.sparkContext.broadcast(NoticeScanner(templates))
 
     def scan(texts: pa.Array) -> list[pa.Array]:
-        has_cue = pc.match_substring_regex(texts, any_cue, ignore_case=True).to_pylist()
-        notices = [list(scanner.value.scan(text.as_py())) if cued else [] for text, cued in zip(texts, has_cue)]
-        return [pa.array(notices, _NOTICES)]
-
-    return with_text_results(documents, scan, pa.schema({"notices": _NOTICES}))
-
-
-class _Alignment(NamedTuple):
-    """A template laid over the words from ``first`` up to ``end``."""
+        return [pa.array([list(scanner.value.scan(text.as_py() or "")) for text in texts], _NOTICES)]
 
-    first: int
-    end: int
-    agreeing: int
-    differences: list[tuple[list[str], list[str]]]
-
-    @property
-    def differing(self) -> int:
-        return sum(max(len(expected), len(found)) for expected, found in self.differences)
-
-    @property
-    def verdict(self) -> str:
-        changed = [word for sides in self.differences for side in sides for word in side]
-        if any(word in DECISIVE_WORDS or word[0].isdigit() for word in changed):
-            return "altered"
-        return "reworded" if changed else "exact"
+    return with_text_results(documents, scan, pa.schema({"notices": _NOTICES}), keep_text)
 
 
 class _Dictionary:
-    """A template, ready to compress with."""
+    """A template, ready to compress with. A notice has at most ``reach`` words and keeps ``min_pairs`` of its pairs."""
 
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
-        self.license, self.words = template.license, _words(template.text)
-        self.reach = 1 << (len(self.words) * 3 // 2).bit_length()
+        self.template, self.words = template, _words(template.text)
+        self.max_edits = len(self.words) // 4
+        self.reach = 1 << (len(self.words) + self.max_edits).bit_length()
+        self.min_pairs = len(self.words) - 1 - 2 * self.max_edits
+        self.equivalents = {*EQUIVALENTS, *((number, "") for number in _ITEM_NUMBER.findall(template.text))}
         content = _block(self.words)
         self._compressor = _compressor(zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT))
         self._own_saving = max(len(plain.compress(content)) - len(self._compressor.compress(content)), 1)
@@ -105,29 +90,36 @@ class _Dictionary:
         return (plain_size - len(self._compressor.compress(block))) / self._own_saving
 
 
+class _Fit(NamedTuple):
+    alignment: Alignment
+    saving: float
+    dictionary: _Dictionary
+
+    @property
+    def merit(self) -> tuple:
+        """Words explained less words at odds, then the fewer edits, then the higher saving."""
+        return len(self.dictionary.words) - 2 * self.alignment.edits, -self.alignment.edits, self.saving
+
+
 class NoticeScanner:
     """Finds the notices in one text."""
 
-    def __init__(self, templates: Sequence[Template] = TEMPLATES, cue_words: Sequence[str] = CUE_WORDS):
-        self._templates, self._cue_words = templates, frozenset(cue_words)
+    def __init__(self, templates: Sequence[Template] = TEMPLATES):
+        if short := [template.license for template in templates if len(_words(template.text)) < 2]:
+            raise ValueError(f"the templates of {', '.join(short)} need at least two words")
+        self._templates = templates
 
     def scan(self, text: str) -> Iterator[Notice]:
-        """Where several templates fit a cue, the one that explains the most words wins, then the higher saving."""
-        spans = [match.span() for match in _WORD.finditer(text)]
-        words, explained = [text[start:end].lower() for start, end in spans], 0
-        for cue in (place for place, word in enumerate(words) if word in self._cue_words):
-            if cue < explained:
-                continue
-            fits = [
-                (saving, dictionary.license, alignment)
-                for saving, dictionary in self._ranked(words, cue)
-                if (alignment := _align(dictionary.words, words, cue, explained))
-            ]
-            if fits:
-                saving, license, best = max(fits, key=lambda fit: fit[2].agreeing - fit[2].differing)
-                differences = [(" ".join(expected), " ".join(found)) for expected, found in best.differences]
-                yield Notice(spans[best.first][0], spans[best.end - 1][1], license, best.verdict, saving, differences)
-                explained = best.end
+        """Of fits that overlap, the one with the most merit stays."""
+        words = _words(text)
+        is_explained, kept = bytearray(len(words)), []
+        for fit in sorted(self._fits(words), key=lambda fit: fit.merit, reverse=True):
+            first, end, *_ = fit.alignment
+            if is_explained.find(1, first, end) < 0:
+                is_explained[first:end] = b"\1" * (end - first)
+                kept.append(fit)
+        if kept:
+            yield from map(_Sentences(text, words, is_explained).notice, sorted(kept))
 
     @cached_property
     def _plain(self) -> zstandard.ZstdCompressor:
@@ -137,17 +129,82 @@ class NoticeScanner:
     def _dictionaries(self) -> list[_Dictionary]:
         return [_Dictionary(template, self._plain) for template in self._templates]
 
-    def _ranked(self, words: list[str], cue: int) -> list[tuple[float, _Dictionary]]:
-        """The templates that save much, best first. Each is tried on a block that is just wide enough to hold it."""
-        reaches = {dictionary.reach for dictionary in self._dictionaries}
-        blocks = {reach: _block(words[max(cue - reach, 0) : cue + reach]) for reach in reaches}
-        plain_sizes = {reach: len(self._plain.compress(block)) for reach, block in blocks.items()}
-        savings = ((entry.saving(blocks[entry.reach], plain_sizes[entry.reach]), entry) for entry in self._dictionaries)
+    @cached_property
+    def _holders(self) -> dict[tuple[str, str], list[_Dictionary]]:
+        holders = defaultdict(list)
+        for dictionary in self._dictionaries:
+            for pair in set(pairwise(dictionary.words)):
+                holders[pair].append(dictionary)
+        return holders
+
+    def _candidate_blocks(self, words: list[str]) -> list[tuple[int, int]]:
+        """The reach and first word of blocks of twice that reach. An edit breaks two pairs at most, so none is lost."""
+        shared = Counter(
+            (dictionary, place // dictionary.reach - back)
+            for place, holders in enumerate(map(self._holders.get, pairwise(words)))
+            if holders
+            for dictionary in holders
+            for back in (0, 1)
+        )
+        enough = (block for block, pairs in shared.items() if pairs >= block[0].min_pairs)
+        return sorted({(dictionary.reach, number * dictionary.reach) for dictionary, number in enough if number >= 0})
+
+    def _fits(self, words: list[str]) -> Iterator[_Fit]:
+        for reach, offset in self._candidate_blocks(words):
+            held = words[offset : offset + 2 * reach]
+            for saving, dictionary in self._ranked(_block(held), reach):
+                for found in alignments(dictionary.words, held, dictionary.max_edits):
+                    is_cut_off = found.first == 0 < offset or len(held) == found.end < len(words) - offset
+                    if not is_cut_off:
+                        yield _Fit(Alignment(found.first + offset, found.end + offset, *found[2:]), saving, dictionary)
+
+    def _ranked(self, block: bytes, reach: int) -> list[tuple[float, _Dictionary]]:
+        """The templates that save much on the block, best first."""
+        plain_size = len(self._plain.compress(block))
+        savings = ((entry.saving(block, plain_size), entry) for entry in self._dictionaries if entry.reach == reach)
         return sorted((pair for pair in savings if pair[0] >= _MIN_SAVING), key=lambda pair: -pair[0])
 
 
+class _Sentences:
+    """Widens fits to the whole sentences that they stand in, short of the words that other fits explain."""
+
+    def __init__(self, text: str, words: list[str], is_explained: bytearray):
+        self._text, self._words, self._is_explained = text, words, is_explained
+        self._spans = [match.span() for match in _WORD.finditer(text)]
+
+    def notice(self, fit: _Fit) -> Notice:
+        template, (first, end, _, differences) = fit.dictionary.template, fit.alignment
+        is_line, opening = template.text.rstrip()[-1] not in ".:!", first
+        while opening and not self._is_explained[opening - 1] and not self._breaks_before(opening, is_line):
+            opening -= 1
+        closing = self._sentence_end(end, is_line)
+        if template.subject and closing < len(self._words) and not self._is_explained[closing]:
+            further = self._sentence_end(closing + 1, is_line)
+            closing = further if template.subject in self._words[closing:further] else closing
+
+        before, after = (("", " ".join(self._words[start:stop])) for start, stop in ((opening, first), (end, closing)))
+        differences = list(filter(any, (before, *differences, after)))
+        if not fit.dictionary.equivalents.issuperset(differences):
+            verdict = "altered"
+        else:
+            verdict = "partial" if template.is_excerpt else "equivalent" if differences else "exact"
+        span = self._spans[opening][0], self._spans[closing - 1][1]
+        return Notice(*span, template.license, verdict, fit.saving, differences)
+
+    def _sentence_end(self, place: int, is_line: bool) -> int:
+        while place < len(self._words) and not self._is_explained[place] and not self._breaks_before(place, is_line):
+            place += 1
+        return place
+
+    def _breaks_before(self, place: int, is_line: bool) -> bool:
+        """Sentences end at a stop or a blank line, and at a line break if a capitalised word follows."""
+        start, end = self._spans[place]
+        gap = self._text[self._spans[place - 1][1] : start]
+        return bool(_SENTENCE_END.search(gap)) or "\n" in gap and (is_line or self._text[start:end].istitle())
+
+
 def _words(text: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(text)]
+    return " ".join(_WORD.findall(text)).lower().split()
 
 
 def _block(words: list[str]) -> bytes:
@@ -158,34 +215,3 @@ def _block(words: list[str]) -> bytes:
 def _compressor(dictionary: zstandard.ZstdCompressionDict | None) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(**_MATCHES_ONLY)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-
-
-def _align(template: list[str], words: list[str], cue: int, earliest: int) -> _Alignment | None:
-    """The best fit of the template over the cue, if enough words agree."""
-    slack = len(template) // 4 + 1
-    anchors = [place for place, word in enumerate(template) if word[:5] == words[cue][:5]]
-    windows = ((max(cue - anchor - slack, earliest), cue - anchor + len(template) + slack) for anchor in anchors)
-    fits = (_compare(template, words, first, end) for first, end in windows)
-    close = (fit for fit in fits if fit.agreeing >= _MIN_AGREEMENT * (fit.agreeing + fit.differing))
-    over_cue = (fit for fit in close if fit.first <= cue < fit.end)
-    return max(over_cue, key=lambda fit: fit.agreeing - fit.differing, default=None)
-
-
-def _compare(template: list[str], words: list[str], first: int, end: int) -> _Alignment:
-    """Words before and after the notice are no differences, unless they stand for missing ones or negate it."""
-    window = words[first:end]
-    edits = SequenceMatcher(None, template, window, autojunk=False).get_opcodes()
-    agreeing, differences, start, stop = 0, [], 0, len(window)
-    for place, (action, expected_from, expected_to, found_from, found_to) in enumerate(edits):
-        expected = template[expected_from:expected_to]
-        if action == "equal":
-            agreeing += len(expected)
-            continue
-        if place == 0:
-            start = max(found_to - len(expected), 0)
-            start = found_from = start - (start > 0 and window[start - 1] in NEGATIONS)
-        elif place == len(edits) - 1:
-            stop = found_to = min(found_from + len(expected), found_to)
-        if expected or found_from < found_to:
-            differences.append((expected, window[found_from:found_to]))
-    return _Alignment(first + start, first + stop, agreeing, differences)
