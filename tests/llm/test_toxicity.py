@@ -1,7 +1,10 @@
 """The abusive texts here are made up for the tests."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.samples import assert_clashes_kept, documents, frame, prose, stored, with_clashes
@@ -19,7 +22,7 @@ def text(number: int) -> str:
 
 @pytest.fixture(scope="module")
 def model(cluster_like):
-    texts = [*((number, text(number)) for number in range(600)), (0, text(0)), (900, None), (None, "idiot")]
+    texts = [*((number, text(number)) for number in range(600)), (0, "a lesser text"), (900, None), (None, "idiot")]
     labels = [(number, int(number % 5 == 0)) for number in range(600)]
     labels += [(0, 0), (1, None), (900, 0), (None, 1), (999, 1)]
     return fit_toxicity(with_clashes(frame(cluster_like, texts)), frame(cluster_like, labels, LABEL), max_examples=500)
@@ -29,7 +32,7 @@ def test_held_out_documents_get_their_verdict_and_category(spark, model):
     for row in score_toxicity(frame(spark, [(number, text(number)) for number in range(1000, 1300)]), model).collect():
         assert row.is_toxic == (row.doc_id % 5 == 0)
         kinds = [row.is_toxic and row.doc_id % 3 == kind for kind in range(2)]
-        assert [row.p_insult > 0.5, row.p_contempt > 0.5] == kinds and row.p_threat < 0.05
+        assert [row.p_insult > 0.5, row.p_contempt > 0.5] == kinds and row.p_threat is None
 
 
 def test_odd_rows(spark, model):
@@ -44,7 +47,17 @@ def test_odd_rows(spark, model):
 
 def test_a_model_without_labels_rejects_nothing(spark):
     texts = documents(spark, [text(0)])
-    assert not score_toxicity(texts, fit_toxicity(texts, frame(spark, [], LABEL))).first().is_toxic
+    scored = score_toxicity(texts, fit_toxicity(texts, frame(spark, [], LABEL))).first()
+    assert (scored.p_toxic, scored.is_toxic) == (None, False)
+
+
+def test_none_of_very_many_telling_terms_is_lost(spark):
+    slurs = [[f"{number:05d}ugh" for number in range(first, first + 100)] for first in range(0, 5000, 100)]
+    texts = [" ".join(group) for group in slurs] * 5 + [prose(number, 100, 300) for number in range(2000)]
+    labels = frame(spark, [(number, int(number < 250)) for number in range(len(texts))], LABEL)
+    fitted = fit_toxicity(documents(spark, texts), labels)
+    weights = dict(zip(fitted.terms, fitted.links["toxic"].term_weights))
+    assert all(weights[slur] > 0 for group in slurs for slur in group)
 
 
 def examples_of(holds: np.ndarray) -> Examples:
@@ -62,6 +75,32 @@ def test_a_category_with_few_labels_learns_from_the_one_before_it():
     assert ((chained > 0.5) == truth).mean() > 0.99 > 0.8 > ((alone > 0.5) == truth).mean()
 
 
+def dense_predictions(holds: np.ndarray, earlier: np.ndarray, targets: np.ndarray, is_used: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression by plain Newton steps on a dense matrix, over the chain's own features."""
+    scales = classifier_chain._term_scales(examples_of(holds), is_used & (targets == 1), is_used & (targets == 0))
+    inputs = np.column_stack([holds * scales, examples_of(holds).dense_inputs(earlier)])
+    used, weights = inputs[is_used], np.zeros(inputs.shape[1])
+    for _ in range(30):
+        predicted = 1 / (1 + np.exp(-used @ weights))
+        curvature = used.T * (predicted * (1 - predicted)) @ used + np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, used.T @ (predicted - targets[is_used]) + weights)
+    return 1 / (1 + np.exp(-inputs @ weights))
+
+
+def test_the_chain_equals_a_plain_dense_fit():
+    draw = np.random.default_rng(1)
+    holds, folds = draw.random((3000, 12)) < 0.03, np.arange(3000) % 3
+    labels = np.column_stack([holds[:, :width].any(axis=1) ^ (draw.random(3000) < 0.03) for width in (3, 6)]) * 1.0
+    fitted = out_of_fold = np.empty((3000, 0))
+    for targets in labels.T:
+        held_out = np.choose(folds, [dense_predictions(holds, out_of_fold, targets, folds != one) for one in range(3)])
+        # Fitted on the first copy of the rows, with out-of-fold inputs, and applied to the second, with fitted ones.
+        twice = np.r_[holds, holds], np.r_[out_of_fold, fitted], np.r_[targets, targets], np.arange(6000) < 3000
+        fitted, out_of_fold = np.c_[fitted, dense_predictions(*twice)[3000:]], np.c_[out_of_fold, held_out]
+    links = fit_chain(examples_of(holds), labels, folds)
+    assert predict_chain(links, examples_of(holds)) == pytest.approx(fitted, abs=2e-3)
+
+
 def test_later_models_are_trained_on_out_of_fold_probabilities(monkeypatch):
     inputs, fit_link = [], classifier_chain._fit_link
     monkeypatch.setattr(classifier_chain, "_fit_link", lambda *given: inputs.append(given[1]) or fit_link(*given))
@@ -76,3 +115,15 @@ def test_the_query_scores_every_document_and_spares_the_clean(spark, small_folde
     verdicts = {row.doc_id: row.is_toxic for row in queries.score_toxicity(spark, small_folder).collect()}
     rejected = [toxic for doc_id, toxic in stored(small_folder, "labels", "doc_id", "toxic") if verdicts[doc_id]]
     assert len(verdicts) == 1000 and len(rejected) >= 25 and np.mean(rejected) > 0.95
+
+
+def test_the_query_catches_toxic_documents_whose_labels_it_never_saw(spark, small_folder, tmp_path):
+    folder = Path(small_folder).with_name("sf0.1")
+    labels = pq.read_table(folder / "labels.parquet")
+    is_held_out = labels["doc_id"].to_numpy() % 4 == 0
+    pq.write_table(labels.filter(~is_held_out), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
+    verdicts = dict(queries.score_toxicity(spark, str(tmp_path)).select("doc_id", "is_toxic").collect())
+    held_out = labels.filter(is_held_out).to_pylist()
+    clean, toxic = (np.mean([verdicts[row["doc_id"]] for row in held_out if row["toxic"] == flag]) for flag in (0, 1))
+    assert toxic > 0.8 and clean < 0.01

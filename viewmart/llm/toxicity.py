@@ -35,11 +35,11 @@ _NOT_IN_A_WORD = r"[^\p{L}\p{M}\p{N} \n]+"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted chain. Its last category is the verdict."""
+    """A fitted chain, with a link for each category that had a positive example. The last category is the verdict."""
 
     categories: Sequence[str]
     terms: list[str]
-    links: list[Link]
+    links: dict[str, Link]
 
 
 def fit_toxicity(
@@ -49,14 +49,14 @@ def fit_toxicity(
     *,
     seed_words: Mapping[str, Sequence[str]] = SEED_WORDS,
     max_examples: int = 40_000,
-    max_terms: int = 4096,
     folds: int = 5,
 ) -> ToxicityModel:
     """Fit the categories in the given order on at most ``max_examples`` labelled documents, picked by hash.
 
     ``labels`` has doc_id and a 0/1 column for the last category. An earlier category without a column of its own
     holds for those positives that have one of its seed words. Null labels are unknown, and of repeated labels the
-    highest counts. Equal texts share a fold. Without labels the model gives 0.5 throughout and rejects nothing.
+    highest counts, as does the greatest text of a repeated doc_id. Equal texts share a fold. Every telling term of
+    the examples enters the model. A category without a positive example, as in empty tables, is not learned.
     """
     given = [name for name in categories if name in labels.columns or name not in seed_words]
     verdict = f"label_{given.index(categories[-1])}"
@@ -72,27 +72,38 @@ def fit_toxicity(
             sample.selectExpr("text_hash", "n_words", "terms", f"array({', '.join(map(label, categories))}) AS labels"),
             **{f"rate_{place}": f"coalesce(avg(labels[{place}]), 0)" for place in range(len(categories))},
         )
-        terms = _telling_terms(sample, [seen[f"rate_{place}"] for place in range(len(categories))], max_terms)
+        rates = [seen[f"rate_{place}"] for place in range(len(categories))]
+        terms = _telling_terms(sample, rates)
         rows = _numbered(sample, terms).toArrow().sort_by("text_hash")
     held = rows["terms"].combine_chunks()
     texts = pc.list_parent_indices(held).to_numpy()
     examples = Examples(texts, held.flatten().to_numpy(), len(terms), rows["n_words"].to_numpy())
     targets = np.array(rows["labels"].to_pylist(), float).reshape(-1, len(categories))
-    return ToxicityModel(tuple(categories), terms, fit_chain(examples, targets, rows["text_hash"].to_numpy() % folds))
+    learned = np.flatnonzero(rates)
+    links = fit_chain(examples, targets[:, learned], rows["text_hash"].to_numpy() % folds)
+    return ToxicityModel(tuple(categories), terms, {categories[place]: link for place, link in zip(learned, links)})
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, model: ToxicityModel, threshold: float = 0.5, keep_text: bool = True
+) -> DataFrame:
     """Add or replace ``p_<category>`` for each category, and ``is_toxic``: whether the last exceeds the threshold.
 
-    Every row is scored by itself on its whole text. A null text or one without words scores 0.
+    Every row is scored by itself on its whole text, so an empty table stays empty. A null text or one without words
+    scores 0. A category that was not learned is null throughout, and as the verdict it rejects nothing.
     """
+    shared = documents.sparkSession.sparkContext.broadcast((pa.array(model.terms, pa.string()), model.links))
+    categories = model.categories
 
-    def score(texts: pa.Array) -> list[np.ndarray]:
-        examples = _examples(texts, pa.array(model.terms, pa.string()))
-        return list(predict_chain(model.links, examples).T * (examples.n_words > 0))
+    def score(texts: pa.Array) -> list[np.ndarray | pa.Array]:
+        terms, links = shared.value
+        examples = _examples(texts, terms)
+        scores = dict(zip(links, predict_chain(list(links.values()), examples).T * (examples.n_words > 0)))
+        return [scores.get(category, pa.nulls(len(texts), pa.float64())) for category in categories]
 
-    results = pa.schema({f"p_{category}": pa.float64() for category in model.categories})
-    return with_text_results(documents, score, results).withColumn("is_toxic", F.col(results.names[-1]) > threshold)
+    results = pa.schema({f"p_{category}": pa.float64() for category in categories})
+    is_toxic = F.coalesce(F.col(results.names[-1]) > threshold, F.lit(False))
+    return with_text_results(documents, score, results, keep_text).withColumn("is_toxic", is_toxic)
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
@@ -123,8 +134,8 @@ def _with_terms(sample: DataFrame) -> DataFrame:
     return split_sample.selectExpr(*kept.columns, "size(words) AS n_words", "array_union(words, stems) AS terms")
 
 
-def _telling_terms(sample: DataFrame, rates: Sequence[float], limit: int) -> list[str]:
-    """The terms whose holders are most surely positive more often than the rest, for any of the categories."""
+def _telling_terms(sample: DataFrame, rates: Sequence[float]) -> list[str]:
+    """The terms whose holders are surely positive more often than the rest, for any of the categories."""
 
     def score(label: str, rate: float) -> str:
         has_lift = f"sum({label}) * {1 - rate}D >= sum(1 - {label}) * {MIN_LIFT * rate}D"
@@ -133,8 +144,7 @@ def _telling_terms(sample: DataFrame, rates: Sequence[float], limit: int) -> lis
     scores = (score(f"labels[{place}]", rate) for place, rate in enumerate(rates))
     terms = sample.selectExpr("explode(terms) AS term", "labels").groupBy("term")
     scored = terms.agg(*named(score=f"greatest(0, {', '.join(scores)})", holders="count(*)"))
-    best = scored.where("holders > 2 AND score > 3").orderBy(F.desc(F.round("score", 6)), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    return sorted(scored.where("holders > 2 AND score > 3").select("term").toArrow()["term"].to_pylist())
 
 
 def _numbered(sample: DataFrame, terms: list[str]) -> DataFrame:
