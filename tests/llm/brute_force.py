@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 import numpy as np
+import xxhash
 
 
 def sha256(text: str) -> str:
@@ -17,6 +18,32 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def xxhash64(*values: str | bytes | int | None) -> int:
+    """As Spark's function: each value's hash seeds the next, and nulls are skipped. Numbers are taken as bigint."""
+    code = 42
+    for value in values:
+        if isinstance(value, int):
+            code = xxhash.xxh64_intdigest(np.int64(value).tobytes(), code)
+        elif value is not None:
+            code = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else value, code)
+    return code - (code >> 63 << 64)
+
+
+def sketch_of(text: str | None) -> list[int]:
+    words = words_of((text or "").lower())
+    codes = {xxhash64(*words[start : start + 5]) % 2**64 // 2 for start in range(max(len(words) - 4, 1))}
+    return (sorted(code for code in codes if code < 2**60) or [~(xxhash64(*words) % 2**64 // 2)]) if words else []
+
+
+def fingerprint(text: str | None) -> str:
+    return "".join(f"{code % 2**64:016X}" for code in sketch_of(text))
+
+
+def containment(part: str | None, whole: str | None) -> float:
+    own, others = set(sketch_of(part)), set(sketch_of(whole))
+    return len(own & others) / len(own) if own else float(not others)
+
+
 def runs_of(words: Sequence, min_repeats: int = 4, min_words: int = 6) -> list[tuple[int, int, int]]:
     """(start, length, period), from comparing the words with themselves at every distance."""
     codes, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}

@@ -1,6 +1,8 @@
 import pytest
 
-from tests.llm.samples import assert_clashes_kept, documents, frame, prose, with_clashes
+from tests.llm import brute_force
+from tests.llm.samples import assert_clashes_kept, documents, edited, frame, prose, stored, with_clashes
+from viewmart.llm import queries
 from viewmart.llm.fingerprints import containment, containment_in, fingerprint, merge_sketches, resemblance, with_sketch
 
 
@@ -45,3 +47,22 @@ def test_odd_rows(spark):
     assert set(in_itself) == {1} and set(in_another) == {0}
     assert_clashes_kept(sketched)
     assert with_sketch(frame(spark, [])).count() == 0
+
+
+def test_short_texts_resemble_only_their_equals_and_likenesses_equal_a_plain_computation(spark):
+    texts = ["The cat sat down.", "THE CAT  sat down.", "Rain is due today.", "", prose(1, 400)]
+    texts.append(edited(texts[-1], 1, 20))
+    pairs = spark.createDataFrame([(one, other) for one in texts for other in texts], "text string, other string")
+    sketched = with_sketch(with_sketch(pairs), "other", "other_sketch")
+    measures = containment("sketch", "other_sketch"), resemblance("sketch", "other_sketch")
+    for one, other, inside, alike in sketched.selectExpr("text", "other", *measures).collect():
+        assert inside == brute_force.containment(one, other)
+        assert (alike == 1) == (one.lower().split() == other.lower().split())
+    assert max(brute_force.sketch_of(texts[0]) + brute_force.sketch_of(texts[2])) < 0
+    assert merge_sketches(with_sketch(documents(spark, texts[:4]))).count() == 0
+
+
+def test_the_query_equals_a_plain_computation(spark, tiny_folder):
+    texts = stored(tiny_folder, "documents", "doc_id", "text")
+    expected = {doc_id: brute_force.fingerprint(text) for doc_id, text in texts}
+    assert dict(queries.fingerprint_documents(spark, tiny_folder).collect()) == expected

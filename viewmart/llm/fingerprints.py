@@ -22,15 +22,17 @@ def with_sketch(
     """Add or replace the column ``name``: the ascending, distinct retained hashes of the whole ``text``.
 
     Words are lower-cased and split at white space. A text with fewer words than a shingle is one shingle.
-    A null or blank text has an empty sketch, and a short one may have. Every row is sketched by itself.
+    A null or blank text has an empty sketch. A text that retains no hash gets one negative number instead, a digest
+    of all its words, so that it resembles only its equals. Every row is sketched by itself, and no rows give none.
     """
     if not 0 < fraction <= 1 or shingle_words < 1:
         raise ValueError("the fraction must lie in (0, 1], and a shingle needs at least one word")
     starts = f"sequence(1, greatest(size(words) - {shingle_words - 1}, 1))"
     hashes = f"transform({starts}, start -> shiftrightunsigned(xxhash64(slice(words, start, {shingle_words})), 1))"
-    retained = f"filter({hashes}, code -> code <= {int(fraction * 2**63) - 1}L AND size(words) > 0)"
-    sketch = let("words", words_of(f"lower({text})"), f"sort_array(array_distinct({retained}))")
-    return rows.withColumn(name, F.expr(sketch))
+    retained = f"sort_array(array_distinct(filter({hashes}, code -> code <= {int(fraction * 2**63) - 1}L)))"
+    digest = "array(~shiftrightunsigned(xxhash64(words), 1))"
+    sketch = f"if(size(words) = 0, array(), {let('retained', retained, f'if(size(retained) > 0, retained, {digest})')})"
+    return rows.withColumn(name, F.expr(let("words", words_of(f"lower({text})"), sketch)))
 
 
 def fingerprint(sketch: str) -> str:
@@ -53,15 +55,15 @@ def resemblance(left: str, right: str) -> str:
 
 def merge_sketches(sketched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The sketch of all texts of each group, as one row per ``hash``, so that a group may be of any size."""
-    return sketched.select(*by, F.explode("sketch").alias("hash")).distinct()
+    return sketched.select(*by, F.explode("sketch").alias("hash")).where("hash >= 0").distinct()
 
 
 def containment_in(sketched: DataFrame, merged: DataFrame) -> DataFrame:
     """Per doc_id: its number of ``hashes``, and as ``containment`` the share of them that a merged sketch holds.
 
-    The share is null for an empty sketch. Rows with equal doc_id are counted together.
+    The share is null for a text that retains no hash. Rows with equal doc_id are counted together.
     """
-    hashes = materialize(sketched.selectExpr("doc_id", "explode_outer(sketch) AS hash"))
+    hashes = materialize(sketched.selectExpr("doc_id", "explode_outer(filter(sketch, code -> code >= 0)) AS hash"))
     known = materialize(merged.selectExpr("hash", "true AS is_known").distinct())
     found = lookup(hashes, known, "hash", "left", spread_by="doc_id").groupBy("doc_id")
     return found.agg(*named(hashes="count(hash)", containment="try_divide(count(is_known), count(hash))"))
