@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,6 +8,7 @@ from tests.comparing import rows_of
 from tests.llm.samples import frame, stored, with_clashes
 from viewmart.llm import neighbours, queries, vector_tile
 from viewmart.llm.centroid_graph import CentroidGraph
+from viewmart.llm.posting_lists import build_index
 
 VECTOR = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
@@ -28,7 +31,7 @@ def test_clustered_vectors_of_many_lengths_with_a_third_of_them_equal(cluster_li
     vectors = (vectors * draw.uniform(0.7, 1.3, (9000, 1))).astype(np.float32)
     vectors[::3] = 1.5 * vectors[0]
     table = frame(cluster_like, list(enumerate(vectors.tolist())), VECTOR)
-    index = neighbours.build_index(table, sample_size=4000, boundary_ratio=1.2)
+    index = build_index(table, sample_size=4000, boundary_ratio=1.2)
     pruning = neighbours.tune_pruning(index, table.where("vec_id % 50 = 1"), 10)
     found = rows_of(neighbours.search(index, table.where("vec_id % 50 = 0"), 10, pruning))
     assert recall(found, vectors, range(0, 9000, 50), 10) >= 0.9 and pruning.recall >= 0.96
@@ -37,13 +40,36 @@ def test_clustered_vectors_of_many_lengths_with_a_third_of_them_equal(cluster_li
     assert sorted(rows_of(in_small_tiles)) == sorted(found)
 
 
+def test_lists_stay_short_although_the_top_centroids_are_far_too_few(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(30, 8))[draw.integers(30, size=6000)] + 0.3 * draw.normal(size=(6000, 8))
+    vectors = vectors.astype(np.float32)
+    table = frame(spark, list(enumerate(vectors.tolist())), VECTOR).coalesce(2)
+    index, asking = build_index(table, list_size=16, sample_size=2), table.where("vec_id % 20 = 0")
+    sizes = [size for _, size in index.postings.groupBy("list").count().collect()]
+    assert len(index.splits) >= 2 and max(sizes) <= 32 and index.postings.where("is_home").count() == 6000
+    pruning = neighbours.tune_pruning(index, asking, 10)
+    assert pruning.beam < len(sizes) / 3
+    assert recall(rows_of(neighbours.search(index, asking, 10, pruning)), vectors, range(0, 6000, 20), 10) >= 0.9
+
+
+def test_a_walk_needs_no_memory_for_the_centroids_that_it_does_not_reach():
+    places, jumps = np.arange(1 << 19, dtype=np.int32), 1 << np.arange(16, dtype=np.int32)
+    graph = CentroidGraph(np.c_[places].astype(float), (np.c_[places] + np.r_[jumps, -jumps]) % len(places))
+    tracemalloc.start()
+    numbers, _ = graph.nearest(np.array([[123_456.2]]), 4)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert numbers[0, :2].tolist() == [123_456, 123_457] and peak_bytes < len(places) / 4
+
+
 def test_queries_among_equal_vectors_do_not_meet_all_of_them(spark, monkeypatch):
     vectors = np.random.default_rng(2).normal(size=(3000, 8)).astype(np.float32)
     vectors[::3] = 5 * vectors[0]
     table = frame(spark, list(enumerate(vectors.tolist())), VECTOR)
-    met, tiles = [], neighbours._tiles
-    monkeypatch.setattr(neighbours, "_tiles", lambda *given: met.append(given[1]) or tiles(*given))
-    index, every_list = neighbours.build_index(table), neighbours.Pruning(64, np.inf)
+    met, tiles = [], neighbours.map_tiles
+    monkeypatch.setattr(neighbours, "map_tiles", lambda *given: met.append(given[1].rows) or tiles(*given))
+    index, every_list = build_index(table), neighbours.Pruning(64, np.inf)
     found = rows_of(neighbours.search(index, table.where("vec_id % 20 = 0"), 25, every_list))
     assert recall(found, vectors, range(0, 3000, 20), 25) == 1
     assert {row.vec_id for row in met[0].where("vec_id % 3 = 0").collect()} == set(range(0, 3 * 26, 3))
@@ -72,7 +98,7 @@ def test_odd_rows(spark):
     rows = [(0, [1, 2]), (1, [3, 0]), (1, [3, 0]), (2, [3]), (3, [-1, -1]), (None, [9, 9]), *enumerate(unusable, 4)]
     for given, expected in [(rows, [(0, 1, 1, 3), (0, 2, 2, 3), (0, 3, 3, -3)]), (rows[:1], []), ([], [])]:
         table = with_clashes(frame(spark, given, VECTOR))
-        index, asking = neighbours.build_index(table), table.where("vec_id = 0 OR vec_id > 3")
+        index, asking = build_index(table), table.where("vec_id = 0 OR vec_id > 3")
         assert rows_of(neighbours.search(index, asking, 20, neighbours.tune_pruning(index, asking, 20))) == expected
 
 

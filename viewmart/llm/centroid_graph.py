@@ -26,13 +26,9 @@ class CentroidGraph:
     neighbours: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, seed: int = 0) -> CentroidGraph:
-        """At most ``lists`` distinct centroids, each nearest to about equally many of the sample's points."""
-        random = np.random.default_rng(seed)
-        centroids = _split_evenly(sample, lists, random)
-        for _ in range(_REFINEMENTS):
-            centroids = _refine(sample, centroids, lists, random)
-        centroids = np.unique(centroids, axis=0)
+    def fit(cls, sample: np.ndarray, lists: int) -> CentroidGraph:
+        """The graph of the sample's ``balanced_centroids``."""
+        centroids = balanced_centroids(sample, lists)
         degree, centred, neighbours = min(_DEGREE, len(centroids)), centroids - centroids.mean(axis=0), []
         for rows in _chunks(len(centroids), len(centroids)):
             distances = _squared_distances(centroids[rows], centroids)
@@ -47,43 +43,57 @@ class CentroidGraph:
 
     def nearest(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and distances of the ``beam`` nearest centroids that a best-first walk finds, nearest first."""
-        width = max(len(self), min(len(self), _stride(beam) * _DEGREE) * self.centroids.shape[1])
+        width = min(len(self), _stride(beam) * _DEGREE) * self.centroids.shape[1]
         found = [self._walk(points[rows], min(beam, len(self))) for rows in _chunks(len(points), width)]
         return np.concatenate([numbers for numbers, _ in found]), np.concatenate([lengths for _, lengths in found])
 
-    def assign(self, points: np.ndarray, beam: int, replicas: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's nearest centroids, and which of them get the point: the first, and others at a boundary.
+    def _walk(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """All points walk in step, each expanding the nearest few centroids of its beam that it has not expanded.
 
-        A point is at the boundary of every centroid that is at most ``ratio`` times as far as the first.
+        What the points have seen is one sorted array of (point, centroid) pairs, so a step costs what it reaches.
         """
-        numbers, distances = self.nearest(points, max(beam, replicas))
-        return numbers[:, :replicas], distances[:, :replicas] <= ratio * distances[:, :1]
-
-    def _walk(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """All points walk in step, each expanding the nearest few centroids of its beam that it has not expanded."""
         numbers, distances = np.zeros((len(points), beam), np.int64), np.full((len(points), beam), np.inf)
-        seen, expanded, offered = np.zeros((3, len(points), len(self)), bool)
-        offered[:, :: -(-len(self) // _ENTRY_POINTS)] = True
-        everyone = np.arange(len(points))[:, None]
-        while offered.any():
-            rows, reached = np.nonzero(offered & ~seen)
-            seen |= offered
+        is_open, everyone = np.zeros((len(points), beam), bool), np.arange(len(points))[:, None]
+        offered = everyone * len(self) + np.arange(0, len(self), -(-len(self) // _ENTRY_POINTS))
+        seen = np.array([len(points) * len(self)])
+        while offered.size:
+            offered = np.sort(offered, axis=None)
+            fresh = offered[(seen[np.searchsorted(seen, offered)] != offered) & (np.diff(offered, prepend=-1) > 0)]
+            seen = np.sort(np.append(seen, fresh), kind="stable")
+            rows, reached = np.divmod(fresh, len(self))
             places = beam + np.arange(len(rows)) - np.searchsorted(rows, rows)
             room = ((0, 0), (0, places.max(initial=beam) + 1 - beam))
-            numbers, distances = np.pad(numbers, room), np.pad(distances, room, constant_values=np.inf)
-            gaps = points[rows] - self.centroids[reached]
-            numbers[rows, places], distances[rows, places] = reached, np.einsum("ij,ij->i", gaps, gaps)
+            numbers, is_open = np.pad(numbers, room), np.pad(is_open, room)
+            distances = np.pad(distances, room, constant_values=np.inf)
+            gaps = points[rows]
+            gaps -= self.centroids[reached]
+            numbers[rows, places], is_open[rows, places] = reached, True
+            distances[rows, places] = np.einsum("ij,ij->i", gaps, gaps)
             best = np.argsort(distances, axis=1, kind="stable")[:, :beam]
-            numbers, distances = numbers[everyone, best], distances[everyone, best]
+            numbers, distances, is_open = (table[everyone, best] for table in (numbers, distances, is_open))
 
-            is_open = ~expanded[everyone, numbers] & np.isfinite(distances)
             rows, places = np.nonzero(is_open & (is_open.cumsum(axis=1) <= _stride(beam)))
-            expanded[rows, numbers[rows, places]] = True
-            offered[:] = False
-            offered[rows[:, None], self.neighbours[numbers[rows, places]]] = True
+            is_open[rows, places] = False
+            offered = rows[:, None] * len(self) + self.neighbours[numbers[rows, places]]
         return numbers, np.sqrt(distances)
 
 
+def balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
+    """At most ``lists`` distinct centroids, each nearest to about equally many of the sample's points."""
+    random, centre = np.random.default_rng(0), sample.mean(axis=0)
+    centred = sample - centre
+    centroids = _split_evenly(centred, lists, random)
+    for _ in range(_REFINEMENTS):
+        centroids = _refine(centred, centroids, lists, random)
+    return np.unique(centroids + centre, axis=0)
+
+
+def distances_between(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The distances to all of a few centroids, taken from their middle so that a tight cluster loses no digits."""
+    centre = centroids.mean(axis=0)
+    return np.sqrt(np.maximum(_squared_distances(points - centre, centroids - centre), 0))
+
+
 def _stride(beam: int) -> int:
     return -(-beam // 4)
 

@@ -1,53 +1,33 @@
-"""Approximate nearest neighbours by inner product, from balanced posting lists (Chen et al., "SPANN", 2021).
+"""Approximate nearest neighbours by inner product, from the index of ``posting_lists``.
 
-Only the centroids are held in memory, as a graph. Every vector is posted to its nearest centroid's list, and a
-vector at a boundary to several. A query reads the lists whose centroids are within a ratio of the distance to its
-nearest one. That ratio is set by measuring recall against brute force, so it adapts to how clustered the data is.
-
-Tables have vec_id and embedding; other columns are ignored. Rows with a null id, and vectors that are null, zero or
-hold a null or non-finite component, take no part. Short vectors are padded with zeros. Of the rows of one id, the
-greatest vector counts. Scores are summed in double precision in the order of the components.
+A query reads the lists whose centroids are within a ratio of the distance to its nearest one. That ratio is set by
+measuring recall against brute force, so it adapts to how clustered the data is. Odd queries are treated as odd
+vectors are. Scores are summed in double precision in the order of the components.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from viewmart.functions.expressions import array_of, named, one_of
-from viewmart.llm.centroid_graph import CentroidGraph
+from viewmart.functions.expressions import named
 from viewmart.llm.corpus import bounded_sample
-from viewmart.llm.vector_tile import as_matrix, best_in_lists, best_of_all
-from viewmart.llm.workers import list_array, map_batches
+from viewmart.llm.posting_lists import CHILD_BITS, PostingIndex, nearest_lists, usable_vectors
+from viewmart.llm.tiles import Side, map_tiles
+from viewmart.llm.vector_tile import best_in_lists, best_of_all
+from viewmart.llm.workers import map_batches
 from viewmart.operators.ordering import top_per_group
+from viewmart.operators.skew import lookup
 from viewmart.sources.scratch import materialize, materialize_measured
 
-_ASSIGNMENT_BEAM = 12
 _NARROWEST_BEAM = 32
 _FIRST_LISTS = 16
+# A query among its own copies has a nearest distance of nothing, so ratios are of distances plus this constant.
 _SOFTENING = 0.5
-_NO_FLOOR = "double('-infinity')"
-_TILE_ROWS = 8192
-_TILE_COMPONENTS = 1 << 21
-_FOUND = "query_id long, vec_id long, score double"
-
-
-@dataclass(frozen=True)
-class PostingIndex:
-    """The ``postings`` (list, vec_id, embedding, is_home) and the broadcast graph of their lists' centroids.
-
-    Vectors are divided by the ``longest`` and lifted onto the unit sphere by one more coordinate. There, the
-    vector nearest to a query is the one with the largest inner product (Bachrach et al., RecSys 2014).
-    """
-
-    postings: DataFrame
-    graph: Broadcast
-    dimensions: int
-    longest: float
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -59,191 +39,90 @@ class Pruning:
     recall: float | None = None
 
 
-def build_index(
-    vectors: DataFrame,
-    *,
-    list_size: int = 128,
-    max_lists: int = 8192,
-    sample_size: int = 65_536,
-    replicas: int = 4,
-    boundary_ratio: float = 1.01,
-) -> PostingIndex:
-    """Index every vector. The centroids are fitted on at most ``sample_size`` of them, picked by hash."""
-    vectors, seen = materialize_measured(
-        _usable(vectors),
-        count="count(*)",
-        dimensions="coalesce(max(size(embedding)), 1)",
-        longest="coalesce(max(aggregate(embedding, 0D, (length, value) -> hypot(length, value))), 1)",
-    )
-    dimensions, longest = seen["dimensions"], seen["longest"]
-    sample = bounded_sample(vectors, "vec_id", sample_size, seen["count"]).toArrow()["embedding"]
-    points = _lift(as_matrix(sample, dimensions), longest) if seen["count"] else np.zeros((1, dimensions + 1))
-    lists = min(seen["count"] // list_size + 1, max_lists)
-    graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.fit(points, lists))
-
-    def post(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lifted = _lift(as_matrix(batch["embedding"], dimensions), longest)
-        numbers, taken = graph.value.assign(lifted, _ASSIGNMENT_BEAM, replicas, boundary_ratio)
-        rows, places = np.nonzero(taken)
-        columns = [*batch.take(rows).columns, numbers[taken], places == 0]
-        return pa.record_batch(columns, names=["vec_id", "embedding", "list", "is_home"])
-
-    postings = map_batches(vectors, post, f"{vectors.schema.toDDL()}, list long, is_home boolean")
-    return PostingIndex(materialize(postings), graph, dimensions, longest)
-
-
 def tune_pruning(
     index: PostingIndex, queries: DataFrame, k: int, target_recall: float = 0.96, trial_queries: int = 256
 ) -> Pruning:
     """The tightest pruning that reaches the recall for ``trial_queries`` of the queries, against all vectors."""
-    queries, seen = materialize_measured(_usable(queries), count="count(*)")
-    trial = bounded_sample(queries, "vec_id", trial_queries, seen["count"], seed=1).toArrow().sort_by("vec_id")
-    truth = exact_search(index, trial, k).select("query_id", "vec_id")
-    homes = index.postings.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
-    homes = homes.agg(*named(lists="collect_list(list)")).toArrow()
-    graph, beam = index.graph.value, max(_NARROWEST_BEAM, k + 1)
-    if not homes.num_rows:
-        return Pruning(beam, 1.0)
-    lists = homes["lists"].combine_chunks()
-    pairs = pc.list_parent_indices(lists).to_numpy()
-    askers = np.searchsorted(trial["vec_id"].to_numpy(), homes["query_id"].to_numpy())[pairs]
-    points = _lift_queries(as_matrix(trial["embedding"], index.dimensions))
+    queries, seen = materialize_measured(usable_vectors(queries), count="count(*)")
+    trial = materialize(bounded_sample(queries, "vec_id", trial_queries, seen["count"], seed=1))
+    truth = exact_search(index, trial.toArrow(), k).select("query_id", "vec_id")
+    homes = materialize(index.postings.join(F.broadcast(truth), "vec_id").select("query_id", "vec_id", "list"))
+    beam = max(_NARROWEST_BEAM, k + 1)
     while True:
-        numbers, distances = graph.nearest(points, beam)
-        ratios, needed = np.full((len(points), len(graph)), np.inf), np.full(homes.num_rows, np.inf)
-        np.put_along_axis(ratios, numbers, _ratios(distances), axis=1)
-        np.minimum.at(needed, pairs, ratios[askers, lists.flatten().to_numpy()])
+        reached = homes.join(_probes(index, trial.toDF("query_id", "query"), beam), ["query_id", "list"], "left")
+        ratios = reached.groupBy("query_id", "vec_id").agg(*named(needed="coalesce(min(ratio), double('infinity'))"))
+        needed = np.sort(ratios.toArrow()["needed"])
+        if not len(needed):
+            return Pruning(beam, 1.0)
         # The beam may use up half of the allowed misses, which leaves the rest to the ratio.
-        if np.isfinite(needed).mean() >= (1 + target_recall) / 2 or beam >= len(graph):
-            ratio = float(np.sort(needed)[int(np.ceil(target_recall * len(needed))) - 1])
+        missed, allowed = np.isinf(needed).mean(), (1 - target_recall) / 2
+        if missed <= allowed or beam >= index.lists:
+            ratio = float(needed[int(np.ceil(target_recall * len(needed))) - 1])
             return Pruning(beam, ratio, float((needed <= ratio).mean()))
-        beam *= 2
+        beam *= 4 if missed > 8 * allowed else 2
 
 
 def search(
-    index: PostingIndex, queries: DataFrame, k: int, pruning: Pruning, *, tile_rows: int = _TILE_ROWS
+    index: PostingIndex, queries: DataFrame, k: int, pruning: Pruning, *, tile_rows: int | None = None
 ) -> DataFrame:
     """Each query's ``k`` best vectors found, other than its own id: query_id, rank from 1, vec_id and score.
 
     Ties go to the lower id. A query's nearest lists are read first, and the others send on only what could improve
-    on those. Short lists share a shelf, to which a query is sent once however many of them it reads. A long list
-    and a shelf that many queries read are cut into tiles of about ``tile_rows`` a side, which changes no result.
+    on those. A query that is still short of ``k`` then reads its whole beam. Sibling lists share a shelf, to which a
+    query is sent once. Shelves are cut into tiles of about ``tile_rows`` a side, which changes no result.
     """
-    graph, dimensions = index.graph, index.dimensions
-    tile_rows = min(tile_rows, _TILE_COMPONENTS // dimensions + 1)
-    postings, homes, lengths = _contenders(index, k)
-    shelves = _shelves(lengths, tile_rows)
-    shelved = postings.selectExpr("*", f"{array_of(shelves.tolist())}[int(list)] AS shelf")
-
-    def probe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        numbers, distances = graph.value.nearest(_lift_queries(as_matrix(batch["query"], dimensions)), pruning.beam)
-        still_too_few = np.cumsum(homes[numbers], axis=1) - homes[numbers] <= k
-        is_read = (_ratios(distances) <= pruning.ratio) | still_too_few
-        is_near = np.arange(numbers.shape[1]) < _FIRST_LISTS
-        near, far = (_visits(numbers, is_read & wanted, shelves) for wanted in (is_near, ~is_near))
-        return batch.append_column("near", near).append_column("far", far)
-
-    def scan(asked: pa.Table, posted: pa.Table) -> pa.Table:
-        return pa.table(best_in_lists(asked, posted, dimensions, k))
-
-    def read_lists(probes: DataFrame, visits: str, floor: str) -> DataFrame:
-        visiting = probes.selectExpr("query_id", "query", f"{floor} AS floor", f"inline({visits})")
-        asked, posted = _tiles(visiting, shelved, tile_rows)
-        return asked.groupBy("query_tile").cogroup(posted.groupBy("tile")).applyInArrow(scan, _FOUND)
-
-    queries, visits = _usable(queries).toDF("query_id", "query"), "array<struct<shelf long, lists array<long>>>"
-    probes = materialize(map_batches(queries, probe, f"{queries.schema.toDDL()}, near {visits}, far {visits}"))
-    nearest = materialize(_merge(read_lists(probes, "near", _NO_FLOOR), k))
-    floors = nearest.where(f"rank = {k}").select("query_id", "score")
-    farther = read_lists(probes.join(floors, "query_id", "left"), "far", f"coalesce(score, {_NO_FLOOR})")
+    dimensions, tile_rows = index.sphere.dimensions, tile_rows or index.sphere.tile_rows
+    shelf = named(shelf=f"shiftright(list, {CHILD_BITS})")
+    shelved = Side(_contenders(index.postings, k).select("list", "vec_id", "embedding", *shelf), "vec_id", tile_rows)
+
+    def scan(asked: pa.Table, posted: pa.Table) -> list[pa.Array]:
+        return best_in_lists(asked, posted, dimensions, k).columns
+
+    def read_lists(probes: DataFrame, floor: str) -> DataFrame:
+        wanted = named(lists="collect_list(list)", floor=f"coalesce({floor}, double('-infinity'))")
+        visits = materialize(probes.groupBy("query_id", *shelf).agg(*wanted)).join(queries, "query_id")
+        return map_tiles(Side(visits, "query_id", tile_rows), shelved, "shelf", scan, _FOUND)
+
+    queries = materialize(usable_vectors(queries).toDF("query_id", "query"))
+    probes = materialize(_probes(index, queries, pruning.beam))
+    is_close = F.col("ratio") <= pruning.ratio
+    is_first = is_close & (F.col("position") <= _FIRST_LISTS)
+    nearest = materialize(_merge(read_lists(probes.where(is_first), "NULL"), k))
+    others = probes.where(~is_first).join(nearest.where(f"rank = {k}"), "query_id", "left")
+    farther = read_lists(others.where(is_close | F.isnull("score")), "max(score)")
     return _merge(nearest.drop("rank").union(farther), k)
 
 
 def exact_search(index: PostingIndex, queries: pa.Table, k: int) -> DataFrame:
     """As ``search`` by brute force, for a few queries that are held in memory."""
-    dimensions, floors = index.dimensions, np.full(queries.num_rows, -np.inf)
+    dimensions, floors = index.sphere.dimensions, np.full(queries.num_rows, -np.inf)
     asked = pa.table({"query_id": queries["vec_id"], "query": queries["embedding"], "floor": floors})
     vectors = index.postings.where("is_home").select("vec_id", "embedding")
-    return _merge(map_batches(vectors, lambda batch: best_of_all(asked, batch, dimensions, k), _FOUND), k)
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    is_sound = "forall(embedding, value -> abs(value) < double('infinity')) AND exists(embedding, value -> value != 0)"
-    sound = vectors.select("vec_id", "embedding").where(f"vec_id IS NOT NULL AND {is_sound}")
-    return sound.groupBy(*named(vec_id="CAST(vec_id AS BIGINT)")).agg(*named(embedding="max(embedding)"))
-
+    found = map_batches(vectors, lambda batch: best_of_all(asked, batch, dimensions, k), from_arrow_schema(_FOUND))
+    return _merge(found, k)
 
-def _lift(vectors: np.ndarray, longest: float) -> np.ndarray:
-    scaled = vectors / longest
-    return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
+def _probes(index: PostingIndex, queries: DataFrame, beam: int) -> DataFrame:
+    """Each query's nearest lists, with their ``position`` and the ``ratio`` of their distance to the first one's."""
+    in_order = "OVER (PARTITION BY query_id ORDER BY distance, list)"
+    ratio = f"(distance + {_SOFTENING}) / (first(distance) {in_order} + {_SOFTENING})"
+    ranked = named(position=f"row_number() {in_order}", ratio=ratio)
+    return nearest_lists(index, queries, beam).select("query_id", "list", *ranked)
 
-def _lift_queries(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0)
-    return np.pad(vectors / np.where(lengths > 0, lengths, 1), ((0, 0), (0, 1)))
 
-
-def _ratios(distances: np.ndarray) -> np.ndarray:
-    """Distances over the nearest. A query among its own copies has a nearest of nothing, hence the added constant."""
-    return (distances + _SOFTENING) / (distances[:, :1] + _SOFTENING)
-
-
-def _contenders(index: PostingIndex, k: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The postings that a search has to read, and how many home vectors and how many in all each list has left.
+def _contenders(postings: DataFrame, k: int) -> DataFrame:
+    """The postings that a search has to read.
 
     No centroid can divide equal vectors, so they swell one list. They tie for every query and ties go to the lower
     id, so only their ``k`` + 1 lowest ids can be in any result. The estimate only picks the lists worth thinning.
     """
-
-    def count(postings: DataFrame) -> np.ndarray:
-        counts = np.zeros((3, len(index.graph.value)), np.int64)
-        measures = named(homes="count_if(is_home)", length="count(*)", kinds="approx_count_distinct(embedding, 0.2)")
-        for number, *measured in postings.groupBy("list").agg(*measures).collect():
-            counts[:, number] = measured
-        return counts
-
-    postings = index.postings
-    homes, lengths, kinds = count(postings)
-    if swollen := np.flatnonzero(lengths > 2 * kinds + k).tolist():
-        is_swollen = one_of("list", swollen)
-        lowest = top_per_group(postings.where(is_swollen), ["list", "embedding"], ["vec_id"], k + 1)
-        postings = postings.where(f"NOT {is_swollen}").unionByName(materialize(lowest.drop("position")))
-        homes, lengths, _ = count(postings)
-    return postings, homes, lengths
-
-
-def _shelves(lengths: np.ndarray, tile_rows: int) -> np.ndarray:
-    """Each list's shelf: consecutive lists share one for as long as they fit a tile together."""
-    shelves, shelf, filled = np.zeros(len(lengths), np.int64), 0, 0
-    for number, length in enumerate(lengths):
-        if filled + length > tile_rows:
-            shelf, filled = shelf + 1, 0
-        shelves[number], filled = shelf, filled + length
-    return shelves
-
-
-def _visits(numbers: np.ndarray, is_read: np.ndarray, shelves: np.ndarray) -> pa.ListArray:
-    """Per query, the lists that it reads, gathered by shelf."""
-    rows, lists = np.divmod(np.sort(np.nonzero(is_read)[0] * len(shelves) + numbers[is_read]), len(shelves))
-    starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shelves[lists], prepend=-1))
-    fields = [shelves[lists[starts]], list_array(lists, np.diff(starts, append=len(lists)))]
-    visits = pa.StructArray.from_arrays(fields, ["shelf", "lists"])
-    return list_array(visits, np.bincount(rows[starts], minlength=len(numbers)))
-
-
-def _tiles(visits: DataFrame, postings: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides, with each row once per tile. The table of cuts has a row per shelf, so ``max_lists`` bounds it."""
-    across = visits.groupBy("shelf").agg(*named(across=f"ceil(count(*) / {tile_rows})"))
-    down = postings.groupBy("shelf").agg(*named(down=f"ceil(count(*) / {tile_rows})"))
-    cuts = F.broadcast(materialize(across.join(down, "shelf")))
-    asked = visits.join(cuts, "shelf").selectExpr("*", "explode(sequence(0, down - 1)) AS part")
-    posted = postings.join(cuts, "shelf").selectExpr("*", "explode(sequence(0, across - 1)) AS part")
-    query_tile = "array(shelf, pmod(hash(query_id), across), part)"
-    tile = "array(shelf, part, pmod(hash(vec_id), down))"
-    return (
-        asked.selectExpr(f"{query_tile} AS query_tile", "query_id", "query", "floor", "lists"),
-        posted.selectExpr(f"{tile} AS tile", "list", "vec_id", "embedding"),
-    )
+    sizes = postings.groupBy("list").agg(*named(length="count(*)", kinds="approx_count_distinct(embedding, 0.2)"))
+    swollen, seen = materialize_measured(sizes.where(f"length > 2 * kinds + {k}").select("list"), count="count(*)")
+    if not seen["count"]:
+        return postings
+    inside, outside = (lookup(postings, swollen, "list", how, spread_by="vec_id") for how in ("left_semi", "left_anti"))
+    lowest = top_per_group(inside, ["list", "embedding"], ["vec_id"], k + 1)
+    return outside.unionByName(materialize(lowest.drop("position")))
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:

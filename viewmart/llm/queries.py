@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.functions.expressions import named
+from viewmart.functions.expressions import named, one_of
 from viewmart.llm import (
+    fingerprints,
     hard_negatives,
     jaccard_join,
     licenses,
@@ -12,6 +13,7 @@ from viewmart.llm import (
     packing,
     periodic_runs,
     personal_data,
+    posting_lists,
     secrets,
     sharding,
     toxicity,
@@ -45,7 +47,13 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of each category of toxicity, and whether it is rejected as toxic."""
     documents = read_corpus(spark, folder, "documents").select("doc_id", "text")
     model = toxicity.fit_toxicity(documents, read_corpus(spark, folder, "labels").select("doc_id", "toxic"))
-    return toxicity.score_toxicity(documents, model).drop("text")
+    return toxicity.score_toxicity(documents, model, keep_text=False)
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint: an eighth of its five-word shingles, as hexadecimal hashes."""
+    sketched = fingerprints.with_sketch(read_corpus(spark, folder, "documents"))
+    return sketched.select("doc_id", *named(fingerprint=fingerprints.fingerprint("sketch")))
 
 
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,8 +64,8 @@ def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's confirmed licences, and all its notices as licence:verdict:start:end."""
-    scanned = licenses.scan_licenses(read_corpus(spark, folder, "documents").select("doc_id", "text"))
-    confirmed = "filter(notices, notice -> notice.verdict != 'altered').license"
+    scanned = licenses.scan_licenses(read_corpus(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
+    confirmed = f"filter(notices, notice -> {one_of('notice.verdict', licenses.CONFIRMING_VERDICTS)}).license"
     described = "concat_ws(':', notice.license, notice.verdict, notice.start, notice.end)"
     digest = named(
         n_notices="CAST(size(notices) AS BIGINT)",
@@ -70,7 +78,7 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every vector whose id is divisible by 20, the 20 others found to have the largest inner product."""
     vectors = read_corpus(spark, folder, "embeddings")
-    index, asking = neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")
+    index, asking = posting_lists.build_index(vectors), vectors.where("vec_id % 20 = 0")
     return neighbours.search(index, asking, 20, neighbours.tune_pruning(index, asking, 20))
 
 
