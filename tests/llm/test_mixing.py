@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
+from tests.llm.brute_force import xxhash64
 from tests.llm.samples import assert_clashes_kept, frame, prose, with_clashes
 from viewmart.llm import queries
 from viewmart.llm.mixing import MixRecipe, mix_sources, mixing_schedule
@@ -43,6 +44,32 @@ def test_the_repetition_limit_stops_the_flattening_and_each_epoch_has_its_own_or
     assert stream[:30] != stream[30:] and sorted(stream[:30]) == sorted(stream[30:])
 
 
+def test_the_schedule_equals_a_plain_replay(spark):
+    uses = mixing_schedule(frame(spark, ROWS, SOURCED), MixRecipe(block_documents=8, seed=3)).collect()
+    masses, expected = {source: tokens ** uses[0].exponent for source, tokens in TOKENS.items()}, []
+    for source, mass in masses.items():
+        quota, read = min(round(1.5 * TOKENS.total() * mass / sum(masses.values())), 4 * TOKENS[source]), 0
+        sizes = {doc_id: len(text.split()) for doc_id, own, text in ROWS if own == source}
+        blocks, key = math.ceil(len(sizes) / 8), "" if source is None else f"={source}"
+        turns = (
+            (epoch, xxhash64(3, key, epoch, xxhash64(3, doc_id) % blocks), xxhash64(3, epoch, doc_id), doc_id)
+            for epoch in (number.to_bytes(4, "little") for number in range(4))
+            for doc_id in sizes
+        )
+        for epoch, _, _, doc_id in sorted(turns):
+            if (position := (read + sizes[doc_id] / 2) / quota) < 1:
+                expected.append((doc_id, source, sizes[doc_id], epoch[0], position))
+            read += sizes[doc_id]
+    assert_same_rows([use[:5] for use in uses], expected)
+
+
+def test_a_third_of_the_rows_without_an_id_are_all_kept(cluster_like):
+    rows = [(doc_id if doc_id % 3 else None, source, text) for doc_id, source, text in ROWS[:300]]
+    mixed = mix_sources(frame(cluster_like, rows, SOURCED), MixRecipe(budget_share=2))
+    assert_same_rows(rows_of(mixed.select(SOURCED.names)), rows * 2)
+    assert "_salt" in mixed._jdf.queryExecution().toString()
+
+
 def test_a_budget_beyond_the_repetition_limit_is_refused(spark):
     with pytest.raises(ValueError, match="budget"):
         mixing_schedule(frame(spark, ROWS[:5], SOURCED), MixRecipe(max_epochs=2, budget_tokens=10_000))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from viewmart.functions.expressions import array_of, literal, named
 from viewmart.llm.corpus import boxed, words_of
 from viewmart.operators.ordering import running_totals
-from viewmart.operators.skew import lookup
+from viewmart.operators.skew import HotKeys, lookup
 from viewmart.sources.scratch import materialize, materialize_measured
 
 _PASSES = 4
@@ -53,7 +53,9 @@ def mix_sources(documents: DataFrame, recipe: MixRecipe = MixRecipe()) -> DataFr
     """
     schedule = mixing_schedule(documents, recipe).selectExpr("struct(doc_id, source) AS unit", "epoch", "position")
     rows = boxed(documents.drop("epoch", "position"), unit="struct(doc_id, source)")
-    return rows.join(materialize(schedule).hint("shuffle_hash"), "unit").select("row.*", "epoch", "position")
+    hot = HotKeys.find(rows, ["unit"])
+    uses = hot.replicate(materialize(schedule)).hint("shuffle_hash")
+    return hot.spread(rows, "spark_partition_id()").join(uses, hot.shuffle_keys).select("row.*", "epoch", "position")
 
 
 def mixing_schedule(documents: DataFrame, recipe: MixRecipe = MixRecipe()) -> DataFrame:
