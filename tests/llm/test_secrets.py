@@ -104,3 +104,11 @@ def test_the_query_reports_every_document(spark, small_folder):
     ]
     assert any(found.values())
     assert_same_rows(rows_of(result.select(["doc_id", "base_sha256", "spans"])), expected)
+
+
+@pytest.mark.parametrize("line_break", ["\n", r"\n"])
+def test_an_encrypted_key_is_redacted_with_its_headers(spark, line_break):
+    fence = "-----{} RSA PRIVATE KEY-----".format
+    lines = [fence("BEGIN"), "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", "bWFkZSB1cA==", fence("END")]
+    scanned = secrets.scan_secrets(documents(spark, [f"before {line_break.join(lines)} after"]))
+    assert secrets.redact_secrets(scanned).first().text == "before [REDACTED] after"

@@ -45,7 +45,10 @@ BASE_RULES = (
 
 # The published formats of some widely used credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}KEY-----"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=:,\\\s]++|-(?!----))*+-----END [A-Z ]{0,20}KEY-----",
+    ),
     Rule("github_token", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe_key", r"(?<!\w)[sr]k_live_[A-Za-z0-9]{16,}"),
@@ -90,7 +93,7 @@ def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, index: Dat
 
     A finding spans its whole match, in code points from 0 with the end exclusive; those of different rules may
     overlap. A null text has none. Rows with a repeated or null doc_id share candidates, but each gets the
-    findings of its own text. ``index`` is a stored ``trigram_index`` of the same documents.
+    findings of its own text. An empty table stays empty. ``index`` is a stored ``trigram_index`` of the documents.
     """
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern))}
     rows = boxed(documents.drop("secrets"), block=_BLOCK, bit=_BIT)
