@@ -37,6 +37,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert thinned.count("web") == pytest.approx(34, abs=2) and len(thinned) < 38
 
 
+def test_a_repeated_row_a_null_id_and_a_very_long_text_pass_through_every_stage(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, {61: "clean"})
+    long = f"{prose(1, 60_000)} token=abcdefgh12"
+    rows = [(1, long, "books", 0), (None, prose(2, 50), "notes", None), *[(61, prose(3, 50), None, 0)] * 2]
+    docs = frame(spark, rows, COLUMNS)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+        assert sorted(row.doc_id or 0 for row in docs.collect()) == [0, 1, 61] + [61] * (name == "toxicity")
+    assert docs.where("doc_id = 1").first().text == long.replace("token=abcdefgh12", "[REDACTED]")
+    pieces = [row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, folder).collect()]
+    assert pieces.count(None) == pieces.count(61) == 1 and pieces.count(1) > 15
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}])
 def test_a_corpus_without_words_gives_no_sequences(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts)).count() == 0

@@ -5,7 +5,7 @@ import xxhash
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.samples import assert_clashes_kept, frame, prose, with_clashes
-from viewmart.llm import queries
+from viewmart.llm import queries, sharding
 from viewmart.llm.sharding import ShardTable, assign_shards, moved_keys, write_shards
 
 NAMES = [f"s{number}" for number in range(10)]
@@ -17,6 +17,16 @@ def test_shards_share_the_slots_evenly_or_by_weight():
     assert Counter(ShardTable.fill({"a": 1, "b": 3}, 1009).owners) == {0: 252, 1: 757}
 
 
+@pytest.mark.parametrize("slots", [11, 251])
+def test_the_table_equals_a_naive_fill(slots):
+    orders, owners = [list(sharding._preferences(name, slots)) for name in NAMES], {}
+    assert all(sorted(order) == list(range(slots)) for order in orders)
+    for turn in range(slots):
+        free = [slot for slot in orders[turn % len(NAMES)] if slot not in owners]
+        owners[free[0]] = turn % len(NAMES)
+    assert dict(enumerate(ShardTable.fill(NAMES, slots).owners)) == owners
+
+
 @pytest.mark.parametrize("shards, slots", [(NAMES, 1000), (NAMES, 7), ([], 7), ({"a": 0}, 7), (NAMES, 2**31 - 1)])
 def test_unusable_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):

@@ -64,6 +64,7 @@ def link_components(documents: DataFrame, settings: JoinSettings = JoinSettings(
     Two sets that are both linked to their region's pivot are connected already and are not compared. A tight
     group of near copies therefore takes time in proportion to its size. Copies that miss the pivot are compared
     with those that share an edit with them, or are short enough to be similar without that, tile by tile.
+    An empty table gives no rows.
     """
     return _components(documents, settings).selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id")
 
