@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, one stored stage after another.
 
 Every stage takes the session, its predecessor's documents and the folder of the corpus tables. All but the last
-return the columns that they were given. Odd rows are treated as the stage's operator describes.
+return the columns that they were given, whatever their names. Texts are read whole, and no documents give no rows.
 """
 
 from functools import partial
@@ -18,19 +18,25 @@ _RECIPE = mixing.MixRecipe(budget_share=0.9, max_epochs=1.0)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier chain, fitted on the folder's labels, rejects."""
+    """Drop the documents that a classifier chain, fitted on the folder's labels, rejects.
+
+    Each row is judged by its own text, whatever its id, and one without words stays.
+    """
     model = toxicity.fit_toxicity(docs, read_corpus(spark, sf_dir, "labels").select("doc_id", "toxic"))
     scored = toxicity.score_toxicity(_set_apart(docs), model)
     return _restored(scored.where("NOT is_toxic"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by 80% Jaccard similarity in five-word shingles."""
+    """Keep the lowest id of each group linked by 80% Jaccard similarity in five-word shingles.
+
+    A repeated row stays once. Rows without words are linked to nothing, and rows without an id stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and correct n_chars. No document is dropped."""
+    """Replace every secret by a placeholder and correct n_chars. Every row stays, and a null text stays null."""
     redacted = secrets.redact_secrets(secrets.scan_secrets(_set_apart(docs)))
     if "n_chars" in docs.columns:
         n_chars = F.expr("if(size(secrets) > 0, length(text), row.n_chars)")
@@ -39,12 +45,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources until the token budget is met. Documents without words go."""
+    """Thin out the large sources until the token budget is met. Documents without words go.
+
+    Null is a source of its own. Rows with equal id and source, null included, stay or go together.
+    """
     return _restored(mixing.mix_sources(_set_apart(docs).select("*", "row.source"), _RECIPE), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every document its place in a training sequence.
+
+    Each row is packed by itself, whatever its id, and a null or empty text is one token.
+    """
     return packing.packing_plan(docs)
 
 
