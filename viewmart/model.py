@@ -132,6 +132,11 @@ EXPORTS = {
     for table, name in zip(STAR_TABLES, ("raw_user", "raw_title", "raw_device", "raw_date", "raw_view"))
 }
 
+# Records of a text export that could not be read. The line id is null where it could not be made out either.
+DAMAGED_RECORDS = Table(
+    "damaged_records", {"line_id": "bigint", "table_name": "string", "file": "string", "raw_text": "string"}
+)
+
 # Filled-in "add a view" forms, with the answers as typed. A form without a user id is a signup.
 SUBMISSIONS = Table(
     "submissions",

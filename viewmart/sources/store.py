@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import named, one_of
-from viewmart.model import DIMENSIONS, EXPORTS, FACT_VIEW, STAR_TABLES, SUBMISSIONS, WATCH_PROGRESS, Table
+from viewmart.model import (
+    DAMAGED_RECORDS,
+    DIMENSIONS,
+    EXPORTS,
+    FACT_VIEW,
+    STAR_TABLES,
+    SUBMISSIONS,
+    WATCH_PROGRESS,
+    Table,
+)
 from viewmart.operators.combine import run_together
 from viewmart.sources import files
 from viewmart.sources.scratch import scratch_folder
@@ -36,7 +45,7 @@ EXPORTED_VIEW = FACT_VIEW.plus(line_id="bigint")
 _ANY_VIEW = Table(FACT_VIEW.name, {**SUBMITTED_VIEW.columns, **REPORTED_VIEW.columns, **EXPORTED_VIEW.columns})
 BOOKKEEPING_COLUMNS = ("batch", "first_batch", "submission_id", "progress_id", "line_id")
 
-QUARANTINED_INPUTS = (*EXPORTS.values(), SUBMISSIONS, WATCH_PROGRESS)
+QUARANTINED_INPUTS = (*EXPORTS.values(), DAMAGED_RECORDS, SUBMISSIONS, WATCH_PROGRESS)
 
 
 class StoreError(RuntimeError):
@@ -49,6 +58,7 @@ class StarState:
 
     ``edition`` changes whenever the star is replaced as a whole. ``settled`` are the batches that the last
     compaction left, its own being the last. ``exports`` are the fingerprints of the exports merged in.
+    ``retried`` has, per input, the batch that last judged its whole quarantine anew and so replaces the earlier ones.
     """
 
     edition: str
@@ -57,6 +67,7 @@ class StarState:
     highest_ids: dict[str, int] = field(default_factory=dict)
     settled: list[int] = field(default_factory=lambda: [0])
     exports: list[str] = field(default_factory=list)
+    retried: dict[str, int] = field(default_factory=dict)
 
     @property
     def initial_batch(self) -> int:
@@ -131,7 +142,7 @@ class StarStore:
         return rows.where(f"first_batch > {after_batch}{upper}").select(*table.columns)
 
     def quarantined(self, source: Table) -> DataFrame:
-        """The refused rows of an input table, with their ``failed_rules``."""
+        """The rows of an input table that stand refused, with their latest ``failed_rules``."""
         return self._side_table(self.quarantine_folder, _with_reasons(source))
 
     def id_map(self, table: Table) -> DataFrame:
@@ -240,7 +251,10 @@ class StarStore:
     def _side_table(self, folder: str, table: Table) -> DataFrame:
         if not files.exists(self.spark, table_path(folder, table)):
             return empty_table(self.spark, table)
-        return self._scan(folder, table, self.state()).select(*table.columns)
+        state = self.state()
+        since = state.retried.get(table.name, 0) if folder == self.quarantine_folder else 0
+        current = self._scan(folder, table, state).where(f"batch >= {since} AND first_batch >= {since}")
+        return current.select(*table.columns)
 
     def _scan(self, folder: str, table: Table, state: StarState) -> DataFrame:
         scan = self.spark.read.schema(f"{table.ddl}, first_batch int, batch int").parquet(table_path(folder, table))
