@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from viewmart.functions.expressions import literal, named
 from viewmart.ingest.keys import assign_keys
-from viewmart.model import DIMENSIONS, EXPORTS, FACT_VIEW, STAR_TABLES, Table
+from viewmart.model import DAMAGED_RECORDS, DIMENSIONS, EXPORTS, FACT_VIEW, STAR_TABLES, Table
 from viewmart.operators.combine import count_rows, run_together, union_all
 from viewmart.quality.screening import screen_export, screen_lines
 from viewmart.sources import files
 from viewmart.sources.scratch import scratch_scope
 from viewmart.sources.store import BOOKKEEPING_COLUMNS, StarStore
 from viewmart.sources.tables import empty_table
+from viewmart.sources.text_export import read_text_export
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,11 @@ def describe_star(store: StarStore) -> DataFrame:
     return union_all(run_together(spark, [partial(describe, name) for name in found]))
 
 
-def load_star(store: StarStore, export: Mapping[Table, DataFrame]) -> None:
+def load_star(store: StarStore, export: Mapping[Table, DataFrame], damaged: DataFrame | None = None) -> None:
     """Replace the star with the sound lines of a bulk export, keeping their ids, and quarantine the rest.
 
     An earlier stored star stays readable throughout, and is still the star if the load fails.
+    ``damaged`` are the export's unreadable records, which go to quarantine in the same commit.
     """
     with scratch_scope(store.spark):
         screened = screen_export(export)
@@ -58,23 +60,52 @@ def load_star(store: StarStore, export: Mapping[Table, DataFrame]) -> None:
             run_together(store.spark, [partial(batch.write, table, screened[table].passed) for table in DIMENSIONS])
             batch.write(FACT_VIEW, screened[FACT_VIEW].passed)
 
-        refusals = (partial(batch.quarantine, EXPORTS[table], screened[table].refused) for table in STAR_TABLES)
+        refusals = [partial(batch.quarantine, EXPORTS[table], screened[table].refused) for table in STAR_TABLES]
+        if damaged is not None:
+            refusals.append(partial(batch.quarantine, DAMAGED_RECORDS, damaged))
         run_together(store.spark, [write_tables, *refusals])
     batch.commit()
 
 
-def load_table(store: StarStore, table: Table, delivery: DataFrame) -> LoadResult:
+def load_text_export(store: StarStore, folder: str, text_format: str) -> DataFrame:
+    """``load_star`` from an export in CSV or JSON lines, and count each table's loaded, rejected and damaged rows.
+
+    A damaged record neither stops the load nor claims an id. It goes to the quarantine of ``DAMAGED_RECORDS``.
+    """
+    with scratch_scope(store.spark):
+        export = read_text_export(store.spark, folder, text_format)
+        load_star(store, export.lines, export.damaged)
+    state, damaged = store.state(), store.quarantined(DAMAGED_RECORDS)
+
+    def counts(table: Table, source: Table) -> DataFrame:
+        unread = damaged.where(f"table_name = {literal(source.name)}").selectExpr("true AS is_damaged")
+        return unread.union(store.quarantined(source).selectExpr("false")).agg(
+            *named(table_name=literal(table.name), loaded_rows=f"{state.row_count(table)}L"),
+            *named(rejected_rows="count_if(NOT is_damaged)", damaged_rows="count_if(is_damaged)"),
+        )
+
+    return union_all(counts(table, source) for table, source in EXPORTS.items())
+
+
+def load_table(store: StarStore, table: Table, delivery: DataFrame, keep_ids: bool = False) -> LoadResult:
     """Append a delivery's sound lines to one table under new ids, in line order, and quarantine the rest.
 
-    Every sound line becomes a row, so loading the same delivery twice adds it twice.
+    Every sound line becomes a row, so loading the same delivery twice adds it twice. With ``keep_ids`` the lines keep
+    their own ids instead, by which feeds may already name them, and a line whose id is taken is refused.
     """
     if table.also_unique:
         raise ValueError(f"{table.name} grows by itself as new dates arrive and takes no deliveries")
     batch = store.begin_append()
     with scratch_scope(store.spark):
-        screened = screen_lines(delivery, table, store.open().table, ignore_key=True)
-        keyed = assign_keys(screened.passed, batch.state.highest_id(table), table.key, ["line_id"])
-        writes = [partial(batch.write, table, keyed), partial(batch.quarantine, EXPORTS[table], screened.refused)]
+        star = store.open()
+        screened = screen_lines(delivery, table, star.table, ignore_key=not keep_ids)
+        refused = screened.refused
+        if keep_ids:
+            keyed, taken = (screened.passed.join(star.table(table), table.key, how) for how in ("anti", "semi"))
+            refused = refused.unionByName(taken.selectExpr("*", f"'unique:{table.key}' AS failed_rules"))
+        else:
+            keyed = assign_keys(screened.passed, batch.state.highest_id(table), table.key, ["line_id"])
+        writes = [partial(batch.write, table, keyed), partial(batch.quarantine, EXPORTS[table], refused)]
         result = LoadResult(*run_together(store.spark, writes))
     batch.commit()
     return result
