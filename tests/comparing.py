@@ -68,5 +68,5 @@ def _sort_key(row: tuple) -> list:
 
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float | int):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(got) and math.isnan(wanted)
     return got == wanted

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.ingest import calendar, forms, keys, progress
+from viewmart.ingest import calendar, forms, keys, matching, progress
 from viewmart.model import DIM_DATE, DIM_USER, EXPORTS, FACT_VIEW, SUBMISSIONS, WATCH_PROGRESS
 from viewmart.sources.store import open_star, scratch_copy
 from viewmart.sources.tables import read_table
@@ -54,3 +54,9 @@ def resolve_references(spark: SparkSession, folder: str) -> DataFrame:
 def derive_watch_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes watched and completion for each player report."""
     return progress.derive_watch_measures(read_table(spark, folder, WATCH_PROGRESS), open_star(spark, folder).dim_title)
+
+
+def match_forms_to_playback(spark: SparkSession, folder: str) -> DataFrame:
+    """Each form beside the player's latest earlier report for its user and title."""
+    feeds = (read_table(spark, folder, feed) for feed in (SUBMISSIONS, WATCH_PROGRESS))
+    return matching.match_forms_to_playback(*feeds)

@@ -118,3 +118,12 @@ SELECT DISTINCT progress_id, title_id, greatest(1, floor(duration_min * watched_
 FROM watch_progress JOIN dim_title USING (title_id)
 WHERE watched_fraction >= 0 AND watched_fraction <= 1 AND NOT isnan(watched_fraction)
 """
+
+FORMS_WITH_PLAYBACK_SQL = """
+SELECT submission_id, progress_id, reported_at, watched_fraction,
+    (epoch_us(submitted_at) - epoch_us(reported_at)) // 1000000 AS lag_seconds
+FROM (SELECT DISTINCT submission_id, submitted_at, user_id, title_id FROM submissions) AS forms
+LEFT JOIN watch_progress AS reports
+    ON forms.user_id = reports.user_id AND forms.title_id = reports.title_id AND reported_at <= submitted_at
+QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY reported_at DESC, progress_id DESC) = 1
+"""
