@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import named, one_of
 from viewmart.functions.measures import summed
-from viewmart.functions.text import composed, trimmed
+from viewmart.functions.text import canonical
 from viewmart.model import AGE_RATINGS, DIM_USER
 from viewmart.operators.ordering import running_totals
 from viewmart.operators.skew import lookup
@@ -64,8 +64,7 @@ def country_age_audience(star: Star) -> DataFrame:
         .groupBy("country", *named(age_decade="age - pmod(age, 10)"))
         .agg(*named(accounts="count(*)", viewers=_VIEWERS, **summed("view_count", "total_minutes")))
     )
-    country = composed(f"lower({trimmed('country')})")
-    merged = spellings.selectExpr(f"{country} AS country", "age_decade", *figures)
+    merged = spellings.selectExpr(f"{canonical('country')} AS country", "age_decade", *figures)
     return merged.groupBy("country", "age_decade").agg(*named(**summed(*figures)))
 
 

@@ -32,3 +32,8 @@ def in_any_case(text: str, words: Iterable[str]) -> str:
 def composed(text: str) -> str:
     """The text in Unicode form NFC. Spark has no function for it, so this calls the ICU library it ships with."""
     return f"reflect('com.ibm.icu.text.Normalizer', 'compose', {text}, false)"
+
+
+def canonical(text: str) -> str:
+    """One spelling for all that differ only in padding, case or Unicode form."""
+    return composed(f"lower({trimmed(text)})")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.models import churn, completion, curves, ratings, recommend, segments, sharing
+from viewmart.models import churn, completion, curves, intervals, ratings, recommend, segments, sharing, survival
 from viewmart.sources.store import open_star
 
 
@@ -54,3 +54,13 @@ def popularity_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
 def detect_shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts whose volume, devices and tastes suggest several people or an unattended player."""
     return sharing.detect_shared_accounts(open_star(spark, folder))
+
+
+def completion_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each type of device's completion rate, with a 95% interval from resampling its viewers."""
+    return intervals.completion_intervals(open_star(spark, folder))
+
+
+def viewer_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each plan's viewers keep watching, and whether the plan differs from the others."""
+    return survival.viewer_survival(open_star(spark, folder))

@@ -30,3 +30,8 @@ def sample_combinations(spark: SparkSession, folder: str) -> DataFrame:
     """As many skewed, valid combinations of user, title, device and day as the star has views."""
     star = open_star(spark, folder)
     return weights.sample_view_keys(star, star.fact_view.count())
+
+
+def rake_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """A weight for every viewer, so that the viewers stand for all accounts by plan, age and country."""
+    return weights.rake_weights(open_star(spark, folder))

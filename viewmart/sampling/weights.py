@@ -4,10 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from viewmart.functions.expressions import array_of, literal
+from viewmart.functions.expressions import array_of, literal, named
+from viewmart.functions.text import canonical
 from viewmart.operators import draws
 from viewmart.operators.combine import run_together
 from viewmart.operators.ordering import Order, number_rows
+from viewmart.operators.raking import rake
+from viewmart.sources.scratch import materialize
 from viewmart.star import Star
 
 DEFAULT_SEED = 42
@@ -74,3 +77,14 @@ def sample_view_keys(star: Star, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     tables = {"user_id": users, "title_id": titles, "device_id": devices, "date_id": days}
     drawn = draws.sample_combinations(tables, n, seed)
     return drawn.select("draw_id", "user_id", "title_id", "title_pos", "device_id", "date_id")
+
+
+def rake_weights(star: Star, rounds: int = 20) -> DataFrame:
+    """A weight for every account with a view, by which those stand for all accounts in plan, age and country.
+
+    Ages count by decade, and spellings of a country that differ in case, padding or Unicode form are one.
+    """
+    traits = {"plan": "plan", "decade": "floor(age / 10)", "country": canonical("country")}
+    viewers = star.fact_view.select("user_id").distinct().selectExpr("user_id", "true AS is_viewer")
+    accounts = materialize(star.dim_user.select("user_id", *named(**traits)).join(viewers, "user_id", "left"))
+    return rake(accounts, list(traits), "is_viewer", key="user_id", rounds=rounds).select("user_id", "weight")
