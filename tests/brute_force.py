@@ -1,7 +1,8 @@
 """Slow, obvious versions of the algorithms that SQL cannot state."""
 
-from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import combinations
 
 
 def page_rank_scores(nodes: Collection[int], edges: Mapping[tuple[int, int], int], iterations: int) -> list[tuple]:
@@ -39,3 +40,36 @@ def nearest_by_jaccard(audiences: Mapping[int, set], k: int, min_shared: int) ->
         partners.sort(key=lambda partner: (-partner[2], partner[0]))
         rows += [(item, position, *partner) for position, partner in enumerate(partners[:k], 1)]
     return rows
+
+
+def greedy_cover(memberships: Iterable[tuple[int, int]], k: int) -> list[tuple]:
+    """(item, position, new members, reached members, members)."""
+    audiences, reached, picks = defaultdict(set), set(), []
+    for member, item in memberships:
+        audiences[item].add(member)
+    while len(picks) < k and any(audience - reached for audience in audiences.values()):
+        item = max(sorted(audiences), key=lambda item: len(audiences[item] - reached))
+        added = audiences[item] - reached
+        reached |= added
+        picks.append((item, len(picks) + 1, len(added), len(reached), len(audiences[item])))
+    return picks
+
+
+def violations(rows: Sequence[tuple], determinant: Sequence[int], dependent: int) -> int:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[place] for place in determinant)].append(row[dependent])
+    return sum(len(values) - max(Counter(values).values()) for values in groups.values() if len(values) > 1)
+
+
+def dependencies(names: Sequence[str], rows: Sequence[tuple], tolerance_pct: int = 1) -> list[tuple]:
+    """(determinant, dependent, violations), from counting every set of columns."""
+    found = []
+    for dependent, name in enumerate(names):
+        others = [place for place in range(len(names)) if place != dependent]
+        sets = (places for size in range(len(names)) for places in combinations(others, size))
+        counts = {frozenset(names[place] for place in places): violations(rows, places, dependent) for places in sets}
+        holding = [columns for columns, count in counts.items() if 100 * count <= tolerance_pct * len(rows)]
+        minimal = (columns for columns in holding if not any(other < columns for other in holding))
+        found += [(",".join(sorted(columns)), name, counts[columns]) for columns in minimal]
+    return found

@@ -134,3 +134,8 @@ def duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's highest number of simultaneous playbacks, and when it is first reached."""
     return concurrency.peak_concurrency(read_table(spark, folder, WATCH_PROGRESS), open_star(spark, folder).dim_title)
+
+
+def widest_reach_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """A shelf of twenty titles that together reach many different viewers."""
+    return titles.widest_reach_titles(open_star(spark, folder))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from viewmart.functions.expressions import named
 from viewmart.functions.measures import AVG_RATING, COMPLETION_PCT, MEASURES, summed
 from viewmart.model import DIM_TITLE
+from viewmart.operators.coverage import widest_cover
 from viewmart.operators.ordering import running_totals
-from viewmart.operators.skew import never_broadcast
 from viewmart.operators.overlap import most_overlapping
+from viewmart.operators.skew import never_broadcast
 from viewmart.star import Star
 
 DEPTHS_PCT = range(10, 101, 10)
@@ -87,3 +88,11 @@ def co_viewed_titles(star: Star, k: int = 5, min_shared: int = 2) -> DataFrame:
     audiences = star.fact_view.selectExpr("user_id AS member", "title_id AS item")
     closest = most_overlapping(audiences, k, min_shared)
     return closest.toDF("title_id", "position", "other_title_id", "shared_viewers", "similarity")
+
+
+def widest_reach_titles(star: Star, k: int = 20) -> DataFrame:
+    """A shelf of up to ``k`` titles, each adding the most viewers that those before it do not reach."""
+    audiences = star.views("user_id", "title_id", known=[DIM_TITLE]).toDF("member", "item")
+    picks = widest_cover(audiences, k).toDF("title_id", "position", "new_viewers", "reached_viewers", "viewers")
+    shelf = star.dim_title.join(F.broadcast(picks), "title_id").orderBy("position").limit(k)
+    return shelf.select("position", "title_id", "title", "viewers", "new_viewers", "reached_viewers")
