@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.model import STAR_TABLES
-from viewmart.quality import checks, plausibility
+from viewmart.model import EXPORTS, STAR_TABLES
+from viewmart.quality import checks, dependencies, plausibility
+from viewmart.sources.scratch import scratch_folder
 from viewmart.sources.store import open_star
 from viewmart.sources.tables import read_export
 
@@ -42,3 +43,9 @@ def implausible_views(spark: SparkSession, folder: str) -> DataFrame:
 def unused_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts, titles, devices and days without any view."""
     return plausibility.unused_dimension_rows(open_star(spark, folder))
+
+
+def discover_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of a bulk export that determine others in at least 99 of 100 lines."""
+    tables = {EXPORTS[table].name: lines for table, lines in read_export(spark, folder).items()}
+    return dependencies.discover_dependencies(tables, scratch_folder(spark, "violations"))
