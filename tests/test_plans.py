@@ -117,8 +117,32 @@ def test_a_form_may_name_an_account_from_earlier_in_its_batch_but_not_from_later
     assert append.append_views(store, frame(spark, SUBMISSIONS, forms)) == append.AppendResult(2, 3, 9)
     reasons = dict(rows_of(store.quarantined(SUBMISSIONS).select("submission_id", "failed_rules")))
     assert reasons == {1: "user_id", 4: "rating", 5: "user_id"}
-    strict = frame(spark, SUBMISSIONS, [signup(6), form(7, user_id=7), form(8, user_id=6)])
-    assert append.append_views(store, strict, stored_users_only=True) == append.AppendResult(2, 1, 11)
+    later = frame(spark, SUBMISSIONS, [signup(6), form(7, user_id=7), form(8, user_id=6)])
+    assert append.append_views(store, later) == append.AppendResult(3, 0, 12)
+
+
+def test_a_retry_recovers_forms_once_and_leaves_the_others_with_their_present_reasons(spark, store, monkeypatch):
+    def reasons() -> list[tuple]:
+        return sorted(rows_of(store.quarantined(SUBMISSIONS).select("submission_id", "failed_rules")))
+
+    late = [signup(1, "2026-07-01", title_id=9), form(2, user_id=6), form(3, title_id=9, rating="0"), form(4)]
+    forms = frame(spark, SUBMISSIONS, late)
+    append.append_views(store, forms)
+    titles = frame(spark, EXPORTS[DIM_TITLE], [(key, key, "Beta", "filme", "Drama", 2026, 90, "L") for key in (1, 9)])
+    assert load.load_table(store, DIM_TITLE, titles, keep_ids=True) == load.LoadResult(1, 1)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Batch, "commit", stop)
+        append.retry_rejected(store)
+    assert reasons() == [(1, "title_id"), (2, "user_id"), (3, "rating,title_id")]
+
+    assert append.retry_rejected(store) == append.AppendResult(2, 1, 10)
+    assert sorted(rows_of(store.open().fact_view))[-2:] == [(9, 6, 9, 1, 6, 30, 0, None), (10, 6, 1, 1, 2, 30, 0, None)]
+    assert_sound(store)
+    store.compact()
+    state = store.state()
+    assert append.retry_rejected(store) == append.AppendResult(0, 1, 10)
+    assert append.append_views(store, forms) == append.AppendResult(0, 0, 10)
+    assert reasons() == [(3, "rating")] and store.state() == state
 
 
 def test_a_compacted_star_has_the_same_rows_and_remembers_what_it_handled(spark, store, monkeypatch):

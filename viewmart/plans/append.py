@@ -44,18 +44,28 @@ class PendingAppend:
     tool that reads the raw files never finds a view without its user or day.
     """
 
-    def __init__(self, store: StarStore, submissions: DataFrame, stored_users_only: bool = False):
+    def __init__(self, store: StarStore, submissions: DataFrame | None = None):
+        """Without ``submissions``, the batch is the stored quarantine, which its own refusals then replace."""
         self._star = store.open()
         self._batch = store.begin_append()
-        checked = check_forms(unseen(store, submissions, SUBMISSIONS, SUBMITTED_VIEW), self._star, probe=submissions)
+        if submissions is None:
+            offered = submissions = store.quarantined(SUBMISSIONS).drop("failed_rules")
+            self._batch.state.retried[SUBMISSIONS.name] = self._batch.state.batch
+        else:
+            offered = unseen(store, submissions, SUBMISSIONS, SUBMITTED_VIEW)
+        checked = check_forms(offered, self._star, probe=submissions)
         signups_first = [F.expr(f"NOT ({_NEW_ACCOUNT})"), "submission_id"]
         forms = assign_keys(checked, self._batch.state.highest_id(DIM_USER), "account_id", signups_first)
         self.is_empty = forms.isEmpty()
         forms = forms.withColumn("user_id", F.expr("coalesce(user_id, account_id)"))
         self._signups = forms.where(_NEW_ACCOUNT)
-        self._forms = forms if stored_users_only else _admit_new_accounts(forms, self._signups)
+        self._forms = _admit_new_accounts(forms, self._signups)
         self._rejected, self._views = 0, None
 
+    @property
+    def verdicts(self) -> DataFrame:
+        return self._forms.select("submission_id", "failed_rules")
+
     def write_dimensions(self) -> None:
         """Store the new users and days and the refused forms, and number the views."""
         batch, accepted = self._batch, self._forms.where(PASSED)
@@ -74,15 +84,15 @@ class PendingAppend:
         return commit_views(self._batch, SUBMITTED_VIEW, self._views, self._rejected)
 
 
-def append_views(store: StarStore, submissions: DataFrame, stored_users_only: bool = False) -> AppendResult:
+def append_views(store: StarStore, submissions: DataFrame) -> AppendResult:
     """Validate forms, register their signups, add their missing days and append their views, as one batch.
 
     New view and user ids follow submission order. A refused form creates nothing and goes to quarantine.
     A form may name an account that an earlier form registered, even in the same batch, so it does not matter
-    where a feed is cut into batches. With ``stored_users_only``, the account must be in the star already.
+    where a feed is cut into batches.
     """
     with scratch_scope(store.spark):
-        pending = PendingAppend(store, submissions, stored_users_only)
+        pending = PendingAppend(store, submissions)
         if pending.is_empty:
             result = AppendResult(0, 0, store.state().row_count(FACT_VIEW))
         else:
@@ -92,6 +102,20 @@ def append_views(store: StarStore, submissions: DataFrame, stored_users_only: bo
     return result
 
 
+def retry_rejected(store: StarStore) -> AppendResult:
+    """Judge the quarantined forms again, as after a late catalogue has arrived, and append those that now pass.
+
+    The result counts the recovered forms as accepted. The others stay in quarantine with their present reasons.
+    All of that is one commit, so a stopped retry changes nothing, and one that has no news writes nothing.
+    """
+    with scratch_scope(store.spark):
+        refused, pending = store.quarantined(SUBMISSIONS), PendingAppend(store)
+        if pending.verdicts.join(refused, pending.verdicts.columns, "left_anti").isEmpty():
+            return AppendResult(0, refused.count(), store.state().row_count(FACT_VIEW))
+        pending.write_dimensions()
+        return pending.finish()
+
+
 def monthly_batches(submissions: DataFrame) -> list[DataFrame]:
     """The forms of each calendar month that has any, oldest first."""
     months = submissions.selectExpr("trunc(CAST(submitted_at AS DATE), 'MM')").distinct().collect()
@@ -109,9 +133,9 @@ def consecutive_batches(submissions: DataFrame, count: int) -> list[DataFrame]:
     return [submissions.where(f"{start} AND NOT {end}") for start, end in pairwise(above)]
 
 
-def backfill(store: StarStore, submissions: DataFrame, stored_users_only: bool = False) -> list[AppendResult]:
+def backfill(store: StarStore, submissions: DataFrame) -> list[AppendResult]:
     """Append a backlog one month at a time, so that a stop loses one month's work at most. Rerun it to resume."""
-    return [append_views(store, month, stored_users_only) for month in monthly_batches(submissions)]
+    return [append_views(store, month) for month in monthly_batches(submissions)]
 
 
 def unseen(store: StarStore, rows: DataFrame, feed: Table, views: Table) -> DataFrame:

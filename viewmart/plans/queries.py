@@ -47,9 +47,9 @@ def load_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the submissions of signups and stored users as one batch, and return each accepted form's view."""
+    """Append the submissions as one batch, and return each accepted form's view."""
     store = scratch_copy(spark, folder)
-    append.append_views(store, read_table(spark, folder, SUBMISSIONS), stored_users_only=True)
+    append.append_views(store, read_table(spark, folder, SUBMISSIONS))
     return store.rows_added(SUBMITTED_VIEW, after_batch=0).select("submission_id", *FACT_VIEW.columns)
 
 
@@ -106,7 +106,7 @@ def append_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
         return headline(publish.read_dashboard(spark, output)).selectExpr(f"'{stage}' AS stage", "*")
 
     before = materialize(published_headline("before"))
-    append.append_views(store, read_table(spark, folder, SUBMISSIONS), stored_users_only=True)
+    append.append_views(store, read_table(spark, folder, SUBMISSIONS))
     return before.unionByName(published_headline("after"))
 
 

@@ -1,6 +1,6 @@
 """What the writing jobs leave in storage, stated in DuckDB SQL for the tests."""
 
-from viewmart.ingest.sql import ADMITTED_FORMS_CTES, CHECKED_FORMS_CTES
+from viewmart.ingest.sql import ADMITTED_FORMS_CTES
 from viewmart.quality.sql import SCREENED_EXPORT_CTES, STORED
 from viewmart.reports import sql as reports
 
@@ -88,16 +88,10 @@ FROM admitted
 """
 
 APPEND_VIEWS_SQL = f"""
-WITH {CHECKED_FORMS_CTES}, {_DAYS_CTE}
-SELECT submission_id,
-    (SELECT coalesce(max(view_id), 0) FROM fact_view) + row_number() OVER (ORDER BY submission_id) AS view_id,
-    coalesce(
-        user_id,
-        (SELECT coalesce(max(user_id), 0) FROM dim_user)
-        + row_number() OVER (PARTITION BY is_signup ORDER BY submission_id)
-    ) AS user_id,
-    title_id, device_id, date_id, minutes_watched, completed, rating
-FROM accepted JOIN days USING (full_date)
+WITH {ADMITTED_FORMS_CTES}, {_DAYS_CTE.replace("accepted", "admitted")}
+SELECT submission_id, {_next_id("view", "submission_id")} AS view_id,
+    user_id, title_id, device_id, date_id, minutes_watched, completed, rating
+FROM admitted JOIN days USING (full_date)
 """
 
 RESUME_APPEND_SQL = f"""
@@ -113,11 +107,11 @@ FROM ({reports.TABLE_ROW_COUNTS_SQL})
 """
 
 APPEND_AND_REFRESH_SQL = f"""
-WITH {CHECKED_FORMS_CTES},
+WITH {ADMITTED_FORMS_CTES},
 views AS (
     SELECT 'before' AS stage, title_id, minutes_watched, completed FROM fact_view
     UNION ALL SELECT 'after', title_id, minutes_watched, completed FROM fact_view
-    UNION ALL SELECT 'after', title_id, minutes_watched, completed FROM accepted
+    UNION ALL SELECT 'after', title_id, minutes_watched, completed FROM admitted
 ),
 totals AS (
     SELECT stage, count(title_id) AS view_count, {reports.WHOLE_HOURS} AS total_hours,
