@@ -101,13 +101,22 @@ def test_the_keys_of_a_table_are_sampled_once_for_all_its_joins(cluster_like, tm
     assert len(samples) == 1
 
 
-def test_co_viewing_shuffles_at_most_one_row_per_membership_however_many_users(spark, monkeypatch):
-    shuffled, tiles = [], overlap._tiles
-    monkeypatch.setattr(overlap, "_tiles", lambda *given: shuffled.append(tiles(*given).count()) or tiles(*given))
-    for users in (500, 5000):
-        memberships = spark.range(20 * users).selectExpr("id div 20 AS member", "pmod(hash(id), 3000) + 0L AS item")
-        overlap.most_overlapping(memberships, 5, 1, steps_per_tile=1000)
-        assert 0.9 < shuffled[-1] / (20 * users) <= 1
+def test_co_viewing_ships_no_more_per_membership_with_more_partitions_or_users(spark, monkeypatch):
+    shipped, tiles = [], overlap._tiles
+    monkeypatch.setattr(overlap, "_tiles", lambda *given: shipped.append(tiles(*given)) or shipped[-1])
+
+    def per_membership(partitions: int, users: int) -> tuple[float, float]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        memberships = session.range(100 * users).selectExpr("id div 100 AS member", "pmod(hash(id), 1000L) AS item")
+        overlap.most_overlapping(memberships, 5, 1, steps_per_tile=65_000)
+        totals = shipped[-1].selectExpr("count(*)", "sum(size(near_items) + size(far_items))").first()
+        return tuple(total / (100 * users) for total in totals)
+
+    rows, values = per_membership(8, 500)
+    # A self-join ships about 95 values per membership.
+    assert rows < 1 and values < 9
+    assert per_membership(200, 500) == (rows, values) == pytest.approx(per_membership(8, 3000), rel=0.02)
 
 
 def test_a_large_dimension_is_joined_after_aggregating(cluster_like, rough_folder):

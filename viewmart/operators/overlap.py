@@ -1,12 +1,13 @@
 """Exact nearest neighbours by Jaccard similarity, as a blocked sparse matrix product.
 
-A task owns a narrow block of items. For each member who holds any of them it receives one row, with that
-member's items in the block and their whole list as two arrays. So no more rows are shuffled than there are
-memberships, however many blocks the work calls for. Overlaps are counted inside the task, and only each item's
-best partners leave it. Lists are cut into bands only when the items are too many for one task to hold.
+The items are dealt into blocks, and again into bands. A tile is a block with a band, and receives one row for each
+member who has items in both. Overlaps are counted inside the task, and only each item's best partners leave it.
+The number of tiles follows from the work and the catalogue, never from the cluster. Once a tile's pairs of items are
+few, more members make more shards of it instead of more tiles, so what is shuffled per member stops growing.
 """
 
 import math
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,27 +23,43 @@ from viewmart.sources.scratch import materialize, materialize_measured
 # Ship the tile code with each task, so that executors need only numpy and Arrow.
 cloudpickle.register_pickle_by_value(overlap_tile)
 
+_ENTRIES_PER_TASK = 4_000_000
+_TILES_OF_STEPS_PER_TASK = 64
+# A shuffled row takes about as much room as this many of its entries.
+_ROW_OVERHEAD = 3
+
+
+class _Layout(NamedTuple):
+    """Each tile is cut into ``shards`` by member. An item with more members than ``hit_size`` gets further shards."""
+
+    blocks: int
+    bands: int
+    shards: int
+    hit_size: int
+
 
 def most_overlapping(
     memberships: DataFrame,
     k: int,
     min_shared: int,
-    steps_per_tile: int = 4_000_000,
+    steps_per_tile: int = 2_000_000,
     members_per_shard: int = 100_000,
     items_per_band: int = 2_000_000,
 ) -> DataFrame:
     """For rows of bigint ``member`` and ``item``: each item's ``k`` most similar others, ties to the lowest id.
 
     Returns item, position, other, shared and similarity for pairs with at least ``min_shared`` common members.
-    An item with more than ``members_per_shard`` members has its tiles cut into shards by member, and the
-    shards' counts are added up afterwards, so no task holds a hit's whole audience.
+    A hit with more than ``members_per_shard`` members, and more than a whole block has, gets tiles of its own with
+    more shards, so no task holds its whole audience. The counts of a tile's shards are added up afterwards.
     """
 
     def count_tile(tile: pa.Table) -> pa.Table:
         return overlap_tile.count_tile(tile, k, min_shared)
 
     entries = materialize(memberships.select("member", "item").distinct())
-    placed = _placed(entries, min_shared, _block_count(entries, steps_per_tile), members_per_shard, items_per_band)
+    sizes = entries.groupBy("item").agg(*named(size="count(*)")).where(f"size >= {min_shared}")
+    sizes, seen = materialize_measured(sizes, items="count(*)")
+    placed = _placed(entries, sizes, _layout(entries, seen["items"], steps_per_tile, members_per_shard, items_per_band))
     pairs = (
         _tiles(placed, entries)
         .groupBy("turn", "block", "band")
@@ -56,25 +73,40 @@ def most_overlapping(
     return best.select("item", "position", "other", "shared", "similarity")
 
 
-def _block_count(entries: DataFrame, steps_per_tile: int) -> int:
-    """Enough blocks for tiles of about ``steps_per_tile`` counting steps, and for a tile in every partition.
+def _layout(entries: DataFrame, items: int, steps_per_tile: int, min_hit_size: int, items_per_band: int) -> _Layout:
+    """Tiles of about ``steps_per_tile`` counting steps, or of as many pairs of items, in the shape that ships least.
 
-    The member with the most items is left out, because tiles handle such members without stepping.
+    Members are summed up by the magnitude of their number of items. The one with the most adds no steps, because
+    tiles handle such members without stepping.
     """
-    members = entries.groupBy("member").agg(*named(steps="pow(count(*), 2)"))
-    steps = members.selectExpr("coalesce(sum(steps) - max(steps), 0)").first()[0]
-    return max(math.ceil(steps / steps_per_tile), shuffle_partitions(entries))
-
-
-def _placed(entries: DataFrame, min_shared: int, blocks: int, members_per_shard: int, items_per_band: int) -> DataFrame:
+    lengths = entries.groupBy("member").agg(*named(length="count(*)")).groupBy(F.floor(F.log2("length")))
+    figures = named(members="count(*)", length="avg(length)", steps="sum(pow(length, 2))", most="max(pow(length, 2))")
+    classes = lengths.agg(*figures).collect()
+    steps = sum(row.steps for row in classes) - max((row.most for row in classes), default=0)
+    tiles = int(min(steps, items**2) // steps_per_tile) + 1
+
+    def shipped(shape: tuple[int, int]) -> float:
+        total = 0.0
+        for row in classes:
+            near, far = (parts * (1 - (1 - 1 / parts) ** row.length) for parts in shape)
+            total += row.members * (row.length * (near + far) + _ROW_OVERHEAD * near * far)
+        return total
+
+    band_counts = ((items // items_per_band + 1) << doublings for doublings in range(tiles.bit_length() // 2 + 1))
+    blocks, bands = min(((math.ceil(tiles / bands), bands) for bands in band_counts), key=shipped)
+    tasks = max(shipped((blocks, bands)) / _ENTRIES_PER_TASK, steps / steps_per_tile / _TILES_OF_STEPS_PER_TASK)
+    block_entries = sum(row.members * row.length for row in classes) / blocks
+    return _Layout(blocks, bands, int(tasks / (blocks * bands)) + 1, max(min_hit_size, int(block_entries)))
+
+
+def _placed(entries: DataFrame, sizes: DataFrame, layout: _Layout) -> DataFrame:
     """The entries with their item's size, block and band. Items that need equally many ``shards`` share blocks."""
-    sizes = entries.groupBy("item").agg(*named(size="count(*)")).where(f"size >= {min_shared}")
-    sizes, seen = materialize_measured(sizes, items="count(*)")
-    doublings = f"CAST(ceil(log2(ceil(size / {members_per_shard}))) AS INT)"
+    doublings = f"CAST(ceil(log2(ceil(size / {layout.hit_size}))) AS INT)"
     placement = named(
-        shards=f"shiftleft(1, {doublings})",
-        block=f"{doublings} * {blocks}L + pmod(xxhash64(item), {blocks})",
-        band=f"pmod(hash(item), {seen['items'] // items_per_band + 1})",
+        shards=f"shiftleft({layout.shards}L, {doublings})",
+        block=f"{doublings} * {layout.blocks}L + pmod(xxhash64(item), {layout.blocks})",
+        band=f"pmod(hash(item), {layout.bands})",
+        bands=str(layout.bands),
     )
     return lookup(entries, sizes, "item", spread_by="member").select("*", *placement)
 
@@ -86,9 +118,9 @@ def _tiles(placed: DataFrame, entries: DataFrame) -> DataFrame:
     """
     listed = "collect_list(struct(item, size))"
     near = placed.groupBy("member", "block", "shards").agg(*named(near_items=listed))
-    far = placed.groupBy("member", "band").agg(*named(far_items=listed))
+    far = placed.groupBy("member", "band", "bands").agg(*named(far_items=listed))
     hot = HotKeys.find(entries, ["member"])
     sides = hot.spread(near, "block").join(never_broadcast(hot.replicate(far)), hot.shuffle_keys)
-    turn = f"CAST(pmod(block + hash(band) + pmod(xxhash64(member), shards), {2**31}) AS INT) AS turn"
+    turn = f"CAST(pmod((block * bands + band) * shards + pmod(xxhash64(member), shards), {2**31}) AS INT) AS turn"
     tiles = sides.selectExpr("block", "band", turn, "near_items", "far_items", "shards = 1 AS is_whole")
     return tiles.repartitionById(shuffle_partitions(entries), "turn")
