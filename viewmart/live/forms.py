@@ -1,7 +1,6 @@
 """Streams of "add a view" forms: ingesting them, and watching their quality."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.functions.expressions import named
 from viewmart.functions.measures import summed
@@ -20,7 +19,7 @@ def ingest_stream(
     dashboard_folder: str,
     every: str | None = None,
     compact_after: int = 32,
-) -> StreamingQuery:
+):
     """Append each micro-batch of forms to the stored star and republish the dashboard.
 
     The star recognises forms that it has handled, so the stream needs no state, and not even a lost

@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.functions.expressions import one_of
 from viewmart.model import Table
@@ -17,7 +16,7 @@ from viewmart.star import Star
 
 def start_stream(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+):
     """Hand each micro-batch and its number to ``handle``, which must bear being given a batch again after a stop.
 
     With ``every``, such as ``"1 minute"``, the query keeps running; without, it ends once it has caught up.
@@ -61,11 +60,11 @@ class LiveTable(ABC):
         self.table = IncrementalTable(spark, f"{folder}/{self.stored.name}", self.stored, self.combine, self.keep)
         self._seen = IncrementalTable(spark, f"{folder}/seen", Table("seen", {"day": "date", **self.once_by}), {})
 
-    def follow(self, source: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def follow(self, source: str, every: str | None = None, files_per_batch: int | None = None):
         """Start or resume the job on its feed in the folder ``source``."""
         return self.start(read_feed(self.spark, source, self.feed, files_per_batch), every)
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, feed: DataFrame, every: str | None = None):
         """Start or resume the job on any stream of its feed's rows. ``every`` is as for ``start_stream``."""
         checkpoint = f"{self.folder}/checkpoint"
         if self.table.version() >= 0 and not files.exists(self.spark, checkpoint):

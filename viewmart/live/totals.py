@@ -1,7 +1,6 @@
 """Live dashboard totals from the stream of appended views."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.functions.dates import DAY_KIND_LABEL, MONTH_LABEL
 from viewmart.functions.measures import COMPLETION_PCT, summed
@@ -26,7 +25,7 @@ class DashboardTotals(LiveTable):
     stored = Table("dashboard_totals", {"breakdown": "string", "label": "string", **dict.fromkeys(_SUMS, "bigint")})
     combine = summed(*_SUMS)
 
-    def follow(self, source: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def follow(self, source: str, every: str | None = None, files_per_batch: int | None = None):
         """A stored star is followed by its commits, because its files may belong to a batch that never finishes.
 
         Each batch counts once, by its number, with the dimensions as they then are. A replaced star starts over.
