@@ -18,6 +18,8 @@ def test_a_day_in_the_life_of_a_star(spark, hand_folder, tmp_path, capsys):
     deliver(tmp_path / "inbox", SUBMISSIONS, [form(1), signup(2), form(3, rating="9")])
     main(["append", "--input", inbox, "--star", star])
     assert "accepted 2, rejected 1, 9 views stored" in capsys.readouterr().out
+    main(["retry", "--star", star])
+    assert "recovered 0, still rejected 1" in capsys.readouterr().out
 
     deliver(tmp_path / "inbox", SUBMISSIONS, [form(4, user_id=6)])
     main(["ingest", "--input", inbox, "--star", star, "--output", out])
@@ -49,7 +51,9 @@ def test_a_second_load_lists_the_folders_of_the_first(spark, tiny_folder, tmp_pa
     main(["load", "--input", tiny_folder, "--star", str(tmp_path / "star")])
     assert "batch=" not in capsys.readouterr().out
     main(["rebuild", "--input", tiny_folder, "--output", str(tmp_path)])
-    listed = {line for line in capsys.readouterr().out.splitlines() if "batch=" in line}
+    printed = capsys.readouterr()
+    assert "count their rows too" in printed.err
+    listed = {line for line in printed.out.splitlines() if "batch=" in line}
     assert listed and listed == set(map(str, tmp_path.glob("star/**/*.parquet/batch=0")))
 
 

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
@@ -12,6 +13,8 @@ from viewmart.live import forms, playback, sessions, totals
 from viewmart.model import DIM_DEVICE, DIM_TITLE, DIM_USER, EXPORTS, FACT_VIEW, STAR_TABLES, SUBMISSIONS, WATCH_PROGRESS
 from viewmart.plans import append, history, load, named, publish, script, summary
 from viewmart.plans.playback import append_playback
+from viewmart.plans.reconcile import reconcile_stars
+from viewmart.quality.dependencies import discover_dependencies
 from viewmart.reports.dashboard import headline
 from viewmart.reports.listings import table_row_counts
 from viewmart.reports.standard import REPORTS
@@ -19,9 +22,11 @@ from viewmart.session import build_session
 from viewmart.sources.results import FORMATS, write_result
 from viewmart.sources.store import StarStore, StoreError, open_star
 from viewmart.sources.tables import SchemaError, read_export, read_feed, read_table
+from viewmart.sources.text_export import TEXT_FORMATS
 
 _QUERY_PACKAGES = ("reports", "quality", "ingest", "sampling", "plans", "audience", "models", "live")
 _INSERTABLE = {table.name: table for table in (DIM_USER, DIM_TITLE, DIM_DEVICE, FACT_VIEW)}
+_EXPORTED = {table.name: table for table in EXPORTS.values()}
 _LIVE_TABLES = {
     "dashboard_totals": totals.DashboardTotals,
     "hourly_audience": playback.HourlyAudience,
@@ -67,25 +72,50 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _print_replaced(store: StarStore) -> None:
-    for folder in store.replaced_folders():
-        print(folder)
+    if folders := store.replaced_folders():
+        print("Until these folders are removed, tools that read the raw files count their rows too:", file=sys.stderr)
+        print(*folders, sep="\n")
 
 
 def load_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the star with the sound lines of a bulk export, and list the folders that it no longer needs."""
-    store, export = StarStore(spark, args.star), read_export(spark, args.input)
-    load.load_star(store, export)
+    store = StarStore(spark, args.star)
+    if args.format in TEXT_FORMATS:
+        report = load.load_text_export(store, args.input, args.format)
+    else:
+        export = read_export(spark, args.input)
+        load.load_star(store, export)
+        report = load.load_report(store, export)
     _print_replaced(store)
-    return load.load_report(store, export)
+    return report
 
 
 def insert(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append one table of a bulk export under new ids."""
+    """Append one table of a bulk export, under new ids or its own."""
     table = _INSERTABLE[args.table]
-    result = load.load_table(StarStore(spark, args.star), table, read_table(spark, args.input, EXPORTS[table]))
+    delivery = read_table(spark, args.input, EXPORTS[table])
+    result = load.load_table(StarStore(spark, args.star), table, delivery, args.keep_ids)
     print(f"loaded {result.loaded}, rejected {result.rejected}")
 
 
+def retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Judge the quarantined forms again, and append those that the star now has the users, titles and devices for."""
+    result = append.retry_rejected(StarStore(spark, args.star))
+    print(f"recovered {result.accepted}, still rejected {result.rejected}")
+
+
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare two stars, and write every row that is missing from one or differs."""
+    return reconcile_stars(spark, args.left, args.right, args.output).summary
+
+
+def dependencies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find the columns of a bulk export that determine others, and write them and the lines that break them."""
+    tables = {name: read_table(spark, args.input, _EXPORTED[name]) for name in args.only}
+    found = discover_dependencies(tables, f"{args.output}/violating_lines", args.tolerance_pct)
+    return write_result(found, f"{args.output}/dependencies")
+
+
 def append_forms(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append submitted forms. Forms that the star has handled before are skipped."""
     store, submissions = StarStore(spark, args.star), read_table(spark, args.input, SUBMISSIONS)
@@ -164,6 +194,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     folders = {"input": "folder with the input tables", "star": "the star's folder", "output": "folder to write into"}
+    folders |= {"left": "one star's folder", "right": "the other star's folder"}
     parser = argparse.ArgumentParser(prog="viewmart", description="Viewing analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default whatever spark-submit or Spark's settings name")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -180,8 +211,16 @@ def build_parser() -> argparse.ArgumentParser:
     command("create", create, "star")
     command("adopt", adopt, "input", "star")
     command("compact", compact, "star")
-    command("load", load_export, "input", "star")
-    command("insert", insert, "input", "star").add_argument("table", choices=_INSERTABLE)
+    loading = command("load", load_export, "input", "star")
+    loading.add_argument("--format", choices=("parquet", *TEXT_FORMATS), default="parquet", help="the export's format")
+    inserting = command("insert", insert, "input", "star")
+    inserting.add_argument("table", choices=_INSERTABLE)
+    inserting.add_argument("--keep-ids", action="store_true", help="keep the lines' own ids, and refuse those in use")
+    command("retry", retry, "star")
+    command("reconcile", reconcile, "left", "right", "output")
+    discovering = command("dependencies", dependencies, "input", "output")
+    discovering.add_argument("--only", nargs="+", choices=_EXPORTED, default=list(_EXPORTED), metavar="TABLE")
+    discovering.add_argument("--tolerance-pct", type=int, default=1, help="percent of lines that may break one")
     appending = command("append", append_forms, "input", "star")
     appending.add_argument("--by-month", action="store_true", help="commit one batch per calendar month")
     appending.add_argument("--dashboard", help="afterwards, refresh the snapshot in this folder")
