@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import named
 from viewmart.llm.threshold_search import SortedLists, Window
+from viewmart.llm.tiles import Side, map_tiles
 from viewmart.llm.vector_tile import as_matrix
-from viewmart.llm.workers import prepare_workers
 from viewmart.operators.ordering import top_per_group
-from viewmart.operators.skew import lookup
 from viewmart.sources.scratch import materialize, materialize_measured
 
 _LARGEST_SCORE = 2**63 - 1
 _SHARD_COMPONENTS = 1 << 21
-_FOUND = ("anchor_id", "positive_id", "positive_score", "vec_id", "score")
+_FOUND = pa.schema(dict.fromkeys(("anchor_id", "positive_id", "positive_score", "vec_id", "score"), pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -103,45 +102,27 @@ def _search(
 ) -> DataFrame:
     """The first ``k`` rows in each of the anchors' ``windows``, among those of the anchor's label or of the others."""
 
-    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = _best_in_shard(block, shard, k, dimensions, own_label) if block and shard else []
-        return pa.table(list(np.array(found, np.int64).reshape(-1, len(_FOUND)).T), names=_FOUND)
+    def search_tile(block: pa.Table, shard: pa.Table) -> list[np.ndarray]:
+        found = _best_in_shard(block, shard, k, dimensions, own_label)
+        return list(np.array(found, np.int64).reshape(-1, len(_FOUND)).T)
 
-    shard_rows = min(settings.shard_rows, _SHARD_COMPONENTS // dimensions + 1)
-    blocks, shards = _tiles(anchors, rows, "label" if own_label else "''", settings.block_anchors, shard_rows)
-    prepare_workers(rows.sparkSession)
-    tiles = blocks.groupBy("anchor_tile").cogroup(shards.groupBy("tile"))
-    found = tiles.applyInArrow(search_tile, ", ".join(f"{name} long" for name in _FOUND))
+    anchors, rows = (side.selectExpr("*", "xxhash64(label) AS pool") for side in (anchors, rows))
+    blocks = Side(anchors, "vec_id", settings.block_anchors)
+    shards = Side(rows, "vec_id", min(settings.shard_rows, _SHARD_COMPONENTS // dimensions + 1))
+    found = map_tiles(blocks, shards, "pool" if own_label else None, search_tile, _FOUND)
     return top_per_group(found, ["anchor_id", "positive_id"], [F.desc("score"), "vec_id"], k)
 
 
-def _tiles(anchors: DataFrame, rows: DataFrame, pool: str, block_anchors: int, shard_rows: int) -> list[DataFrame]:
-    """Both sides, with each row once per tile. Only anchors and rows with an equal ``pool`` meet."""
-    anchors, rows = (side.selectExpr("*", f"xxhash64({pool}) AS pool") for side in (anchors, rows))
-    across = anchors.groupBy("pool").agg(*named(blocks=f"ceil(count(*) / {block_anchors})"))
-    down = rows.groupBy("pool").agg(*named(shards=f"ceil(count(*) / {shard_rows})"))
-    cuts = materialize(across.join(down, "pool"))
-    anchors, rows = (lookup(side, cuts, "pool", spread_by="vec_id") for side in (anchors, rows))
-    blocks = anchors.selectExpr("*", "pmod(hash(vec_id), blocks) AS block", "explode(sequence(0, shards - 1)) AS shard")
-    shards = rows.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block", "pmod(hash(vec_id), shards) AS shard")
-    tile = "array(pool, block, shard)"
-    return [
-        blocks.selectExpr(f"{tile} AS anchor_tile", "struct(vec_id, label, vector, windows) AS anchor"),
-        shards.selectExpr(f"{tile} AS tile", "vec_id", "label", "vector"),
-    ]
-
-
 def _best_in_shard(block: pa.Table, shard: pa.Table, k: int, dimensions: int, own_label: bool) -> list[tuple]:
     shard = shard.sort_by("vec_id")
     ids, lists = shard["vec_id"].to_numpy(), SortedLists(as_matrix(shard["vector"], dimensions, np.int64))
-    anchors, spellings = block["anchor"].combine_chunks(), pc.unique(shard["label"])
+    spellings, found = pc.unique(shard["label"]), []
     labels = pc.index_in(shard["label"], spellings).to_numpy()
-    found = []
     for anchor_id, label, vector, windows in zip(
-        anchors.field("vec_id").to_pylist(),
-        pc.index_in(anchors.field("label"), spellings).fill_null(-1).to_pylist(),
-        as_matrix(anchors.field("vector"), dimensions, np.int64),
-        anchors.field("windows").to_pylist(),
+        block["vec_id"].to_pylist(),
+        pc.index_in(block["label"], spellings).fill_null(-1).to_pylist(),
+        as_matrix(block["vector"], dimensions, np.int64),
+        block["windows"].to_pylist(),
     ):
         is_eligible = (labels == label) & (ids != anchor_id) if own_label else labels != label
         answer = lists.search(vector, [Window(given["lowest"], given["highest"]) for given in windows], k, is_eligible)
