@@ -10,7 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-_FIRST_DEPTH = 4
+_FIRST_DEPTH = 16
+# Below this, single precision holds every integer, so its much faster products are exact.
+_EXACT_IN_SINGLE = 2**24
 
 
 class Window(NamedTuple):
@@ -31,8 +33,9 @@ class SortedLists:
     """The lists of a shard with at least one row and one dimension."""
 
     def __init__(self, vectors: np.ndarray):
-        self._vectors = vectors
-        ascending = np.argsort(vectors.T, axis=1).astype(np.int32)
+        self._vectors, self._singles = vectors, vectors.astype(np.float32)
+        self._magnitudes = np.abs(vectors).max(axis=0).astype(float)
+        ascending = np.argsort(vectors.T, axis=1)
         self._lists = np.stack([ascending, ascending[:, ::-1]])
 
     def search(self, anchor: np.ndarray, windows: Sequence[Window], k: int, is_eligible: np.ndarray) -> Answer:
@@ -43,14 +46,17 @@ class SortedLists:
         """
         dimensions = np.flatnonzero(anchor) if anchor.any() else np.zeros(1, np.int64)
         directions, weights = (anchor[dimensions] > 0).astype(np.int64), anchor[dimensions].tolist()
-        best = [[] for _ in windows]
+        vectors = self._singles if self._magnitudes @ np.abs(anchor) < _EXACT_IN_SINGLE else self._vectors
+        anchor, best = anchor.astype(vectors.dtype), [[] for _ in windows]
         needed = {place: window.lowest for place, window in enumerate(windows) if window.lowest <= window.highest}
         is_unmet, depth, scored = is_eligible.copy(), 0, 0
         while needed and is_unmet.any():
             read = self._lists[directions, dimensions, depth : max(2 * depth, _FIRST_DEPTH)]
-            rows = _distinct(read[is_unmet[read]])
-            scores = self._vectors[rows] @ anchor
-            is_unmet[rows], depth, scored = False, depth + read.shape[1], scored + len(rows)
+            was_unmet = is_unmet.copy()
+            is_unmet[read] = False
+            rows = np.flatnonzero(was_unmet != is_unmet)
+            scores = (vectors.take(rows, axis=0) @ anchor).astype(np.int64)
+            depth, scored = depth + read.shape[1], scored + len(rows)
             for place, lowest in needed.items():
                 inside = np.flatnonzero((scores >= lowest) & (scores <= windows[place].highest))
                 if len(inside):
@@ -62,11 +68,6 @@ class SortedLists:
         return Answer(best, scored)
 
 
-def _distinct(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows)
-    return ordered[np.diff(ordered, prepend=-1) != 0]
-
-
 def _merged(best: list[tuple[int, int]], scores: np.ndarray, rows: np.ndarray, k: int) -> list[tuple[int, int]]:
     leading = np.lexsort((rows, -scores))[:k]
     offered = zip(scores[leading].tolist(), rows[leading].tolist())
