@@ -7,7 +7,7 @@ level by level from the smallest, and one that holds rules out its supersets. Bo
 among many tasks, and the result is exact.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -122,7 +122,7 @@ def _totals(counts: DataFrame) -> dict[_Candidate, int]:
     return {_Candidate(determinant, dependent): total for determinant, dependent, total in summed.collect()}
 
 
-def _rows_of(entries: Iterator[tuple[int, ...]], names: Sequence[str]) -> str:
+def _rows_of(entries: Iterable[tuple[int, ...]], names: Sequence[str]) -> str:
     rows = ", ".join(f"struct{tuple(entry)}" for entry in entries)
     return f"inline(CAST(array({rows}) AS ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in names)}>>))"
 
@@ -131,7 +131,9 @@ def _by_candidate(lines: DataFrame, columns: list[str], candidates: Sequence[_Ca
     """Each line once per candidate, with what it must be ``equal_on`` and its dependent's ``value``."""
     kept = ", ".join(f"if(bit_get(determinant, {at}) = 1, {name}, NULL) AS {name}" for at, name in enumerate(columns))
     cases = " ".join(f"WHEN {place} THEN CAST({name} AS STRING)" for place, name in enumerate(columns))
-    copies = lines.selectExpr("*", _rows_of(iter(candidates), _Candidate._fields))
+    # Splits are sized for the lines, not for their many copies.
+    spread = lines.repartition(shuffle_partitions(lines), "line_id")
+    copies = spread.selectExpr("*", _rows_of(candidates, _Candidate._fields))
     compared = named(equal_on=f"struct({kept})", value=f"CASE dependent {cases} END")
     return copies.select("line_id", *_Candidate._fields, *compared)
 
