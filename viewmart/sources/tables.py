@@ -91,7 +91,7 @@ def _files_to_check(scan: DataFrame, path: str, table: Table, where: str | None)
     addresses = suspects.select("_metadata.file_path")
     for name in table.columns.keys() - stand_ins.keys():
         addresses = addresses.union(scan.where(where or "true").where(f"{name} IS NULL").select("_metadata.file_path"))
-    yield from (address for (address,) in addresses.distinct().collect())
+    yield from (address for (address,) in addresses.distinct().toLocalIterator())
 
 
 def _declared_columns(rows: DataFrame, table: Table) -> DataFrame:
