@@ -5,9 +5,9 @@ import random
 import pytest
 
 from tests.brute_force import greedy_cover
-from tests.comparing import assert_same_rows, fetch, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, fetch, rows_of
 from tests.tables import frame
-from viewmart.audience import queries
+from viewmart.audience import queries, sql
 from viewmart.operators import coverage
 
 
@@ -16,7 +16,9 @@ def test_the_shelf_is_the_plain_greedy_one(on_every_input):
         names = dict(fetch(folder, "SELECT title_id, title FROM dim_title"))
         picks = greedy_cover(fetch(folder, "SELECT user_id, title_id FROM fact_view NATURAL JOIN dim_title"), 20)
         expected = [(position, key, names[key], size, new, reached) for key, position, new, reached, size in picks]
-        assert rows_of(queries.widest_reach_titles(session, folder)) == expected
+        shelf = queries.widest_reach_titles(session, folder).toArrow()
+        assert rows_of(shelf) == expected
+        assert_matches_sql(shelf, sql.WIDEST_REACH_TITLES_SQL, folder, ordered=True)
 
     on_every_input(check)
 

@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import dependencies, violations
-from tests.comparing import assert_same_rows, fetch, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, fetch, rows_of
 from tests.tables import frame
 from viewmart.cli import main
 from viewmart.model import DIM_DEVICE, EXPORTS, Table
-from viewmart.quality import queries
+from viewmart.quality import queries, sql
 from viewmart.quality.dependencies import find_dependencies
 
 
@@ -20,10 +20,14 @@ def exhaustive(folder: str, table: Table, tolerance_pct: int = 1) -> list[tuple]
     return dependencies(list(table.columns), lines, tolerance_pct)
 
 
-def test_the_export_has_the_dependencies_that_exhaustive_search_finds(spark, tiny_folder, empty_folder):
+def test_the_export_has_the_dependencies_that_exhaustive_search_finds(spark, tiny_folder):
     expected = [(raw.name, *row) for table, raw in EXPORTS.items() for row in exhaustive(tiny_folder, table)]
     assert_same_rows(rows_of(queries.discover_dependencies(spark, tiny_folder)), expected)
-    assert queries.discover_dependencies(spark, empty_folder).count() == 0
+
+
+def test_rough_and_empty_exports_match_their_sql(spark, rough_folder, empty_folder):
+    for folder in (rough_folder, empty_folder):
+        assert_matches_sql(queries.discover_dependencies(spark, folder), sql.MINIMAL_DEPENDENCIES_SQL, folder)
 
 
 @pytest.mark.parametrize("batch_rows", [4, 10_000])

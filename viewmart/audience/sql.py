@@ -228,3 +228,25 @@ SELECT instant::DATE AS full_date, count(*) AS peak_playbacks, instant AS peak_a
 FROM instants JOIN playbacks ON began <= instant AND instant < reported_at GROUP BY instant
 QUALIFY row_number() OVER (PARTITION BY instant::DATE ORDER BY count(*) DESC, instant) = 1
 """
+
+_PICKS = ",".join(
+    f"""
+pick_{position} AS MATERIALIZED (
+    SELECT {position} AS position, title_id, count(*) AS new_viewers FROM unreached_{position - 1}
+    GROUP BY title_id ORDER BY new_viewers DESC, title_id LIMIT 1
+),
+unreached_{position} AS MATERIALIZED (
+    FROM unreached_{position - 1} ANTI JOIN (FROM unreached_0 JOIN pick_{position} USING (title_id)) USING (user_id)
+)"""
+    for position in range(1, 21)
+)
+
+WIDEST_REACH_TITLES_SQL = f"""
+WITH unreached_0 AS MATERIALIZED (SELECT DISTINCT title_id, user_id FROM fact_view JOIN dim_title USING (title_id)),
+{_PICKS}
+SELECT position, title_id, title, viewers, new_viewers,
+    sum(new_viewers) OVER (ORDER BY position)::BIGINT AS reached_viewers
+FROM ({" UNION ALL ".join(f"FROM pick_{position}" for position in range(1, 21))})
+JOIN (SELECT title_id, count(*) AS viewers FROM unreached_0 GROUP BY title_id) USING (title_id)
+JOIN dim_title USING (title_id) ORDER BY position
+"""

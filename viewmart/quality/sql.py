@@ -124,3 +124,35 @@ UNUSED_DIMENSION_ROWS_SQL = "\nUNION ALL ".join(
     f" FROM dim_{parent} ANTI JOIN fact_view USING ({parent}_id)"
     for parent in PARENTS
 )
+
+
+def _holding(table: str, columns: list[str], dependent: str) -> str:
+    others = ", ".join(column for column in columns if column != dependent)
+    names = ", ".join(f"if(grouping({column}) = 0, '{column}', NULL)" for column in columns if column != dependent)
+    return f"""
+SELECT '{table}' AS table_name, names, '{dependent}' AS dependent, sum(lines - kept)::BIGINT AS violations
+FROM (
+    SELECT names, sum(alike) AS lines, max(alike) AS kept
+    FROM (
+        SELECT concat_ws(',', {names}) AS names, {others}, count(*) AS alike
+        FROM {table} GROUP BY CUBE ({others}), {dependent}
+    )
+    GROUP BY names, {others}
+)
+GROUP BY names HAVING 100 * violations <= sum(lines)"""
+
+
+_HOLDING = " UNION ALL ".join(
+    _holding(f"raw_{entity}", sorted(columns), dependent)
+    for entity, columns in (MANDATORY | {"view": (*MANDATORY["view"], "rating")}).items()
+    for dependent in columns
+)
+
+MINIMAL_DEPENDENCIES_SQL = f"""
+WITH holding AS MATERIALIZED ({_HOLDING})
+SELECT table_name, names AS determinant, dependent, violations FROM holding AS larger
+WHERE NOT EXISTS (
+    FROM holding WHERE table_name = larger.table_name AND dependent = larger.dependent AND names != larger.names
+        AND (names = '' OR list_has_all(split(larger.names, ','), split(names, ',')))
+)
+"""
