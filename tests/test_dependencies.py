@@ -11,6 +11,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, fetch, rows_of
 from tests.tables import frame
 from viewmart.cli import main
 from viewmart.model import DIM_DEVICE, EXPORTS, Table
+from viewmart.quality import dependencies as discovery
 from viewmart.quality import queries, sql
 from viewmart.quality.dependencies import find_dependencies
 
@@ -55,6 +56,16 @@ def test_counts_are_exact_however_little_a_chunk_sees_and_the_listed_lines_mend_
         assert len(kept) == len(rows) - count and violations(kept, places, names.index(dependent)) == 0
 
 
+def test_only_lines_at_the_ends_of_chunks_are_copied_per_candidate_and_the_earliest_line_wins_a_tie(spark, monkeypatch):
+    copied, by_candidate = [], discovery._by_candidate
+    monkeypatch.setattr(discovery, "_by_candidate", lambda *given: copied.append(by_candidate(*given)) or copied[-1])
+    traits = (f"pmod(hash(id div 2, {seed}), 9) + int(id % 400 = 1) AS trait_{seed}" for seed in range(3))
+    found = find_dependencies(spark.range(40_000).selectExpr("id AS line_id", "id div 2 AS account", *traits))
+    assert sorted(rows_of(found.dependencies)) == [("account", f"trait_{seed}", 100) for seed in range(3)]
+    assert Counter(line_id for *_, line_id in rows_of(found.violating_lines)) == dict.fromkeys(range(1, 40_000, 400), 3)
+    assert sum(rows.count() for rows in copied) < 400
+
+
 def test_the_command_writes_the_lines_to_remove(spark, rough_folder, tmp_path):
     folders = ["--input", rough_folder, "--output", str(tmp_path)]
     main(["dependencies", *folders, "--only", "raw_device", "--tolerance-pct", "30"])

@@ -1,12 +1,15 @@
 """Discovering which columns nearly determine others (Huhtala et al., "TANE", 1999), and the lines that break that.
 
 A dependency's violations are the fewest lines to remove so that lines equal on its determinant are equal on its
-dependent too. Violations counted in separate chunks of a table can only add up to fewer than the whole has. So one
-pass over sorted chunks rules out most of the candidates for certain. The others are counted over the whole table,
-level by level from the smallest, and one that holds rules out its supersets. Both steps share out common values
-among many tasks, and the result is exact.
+dependent too. The table is sorted once per column and read in chunks. A determinant is counted in the order of its
+most varied column, its lead, so nearly all its groups lie inside one chunk and their violations are settled there.
+
+The values that a chunk's end cuts through, which include all common ones, get only a lower bound. That rules out most
+candidates for certain. For the others, just the lines with those values are counted again, shared out among many tasks,
+level by level from the smallest determinant; one that holds rules out its supersets. The result is exact.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +20,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from viewmart.functions.expressions import array_of, literal, named, names_where
 from viewmart.operators.combine import run_together, union_all
@@ -30,6 +34,8 @@ cloudpickle.register_pickle_by_value(dependency_bounds)
 
 MAX_COLUMNS = 12
 _BATCHES_PER_CHUNK = 8
+_LINES_PER_BUCKET = 1 << 16
+_LEAD_VALUE = ["lead", "code"]
 
 
 class _Candidate(NamedTuple):
@@ -38,6 +44,10 @@ class _Candidate(NamedTuple):
     determinant: int
     dependent: int
 
+    @property
+    def lead(self) -> int:
+        return self.determinant & -self.determinant
+
     def implies(self, other: "_Candidate") -> bool:
         return self != other and self.dependent == other.dependent and not self.determinant & ~other.determinant
 
@@ -81,15 +91,7 @@ def find_dependencies(lines: DataFrame, tolerance_pct: int = 1) -> Discovery:
     columns, allowed = [f"column_{place}" for place in range(len(names))], total * tolerance_pct // 100
     lines = lines.select("line_id", *names).toDF("line_id", *columns)
 
-    possible, holding, broken = _unrefuted(lines, columns, allowed) if total else [], {}, []
-    while level := [candidate for candidate in possible if not any(other.implies(candidate) for other in possible)]:
-        broken.append(materialize(_broken_groups(_by_candidate(lines, columns, level))))
-        counted = _totals(broken[-1])
-        holding |= {candidate: count for candidate in level if (count := counted.get(candidate, 0)) <= allowed}
-        possible = [rest for rest in possible if rest not in level and not any(held.implies(rest) for held in holding)]
-
-    members = _by_candidate(lines, columns, [candidate for candidate, count in holding.items() if count])
-    violating = _outvoted(members, union_all(broken)) if any(holding.values()) else members.limit(0)
+    holding, violating = _search(lines, columns, total, allowed)
     entries = ((*candidate, count) for candidate, count in holding.items())
     dependencies = lines.sparkSession.range(1).selectExpr(_rows_of(entries, [*_Candidate._fields, "violations"]))
     described = named(
@@ -99,27 +101,63 @@ def find_dependencies(lines: DataFrame, tolerance_pct: int = 1) -> Discovery:
     return Discovery(dependencies.select(*described, "violations"), violating.select(*described, "line_id"))
 
 
-def _unrefuted(lines: DataFrame, columns: list[str], allowed: int) -> list[_Candidate]:
-    """The candidates that chunks do not rule out. The lines are sorted once per column, for the sets that it leads."""
+def _search(lines: DataFrame, columns: list[str], total: int, allowed: int) -> tuple[dict[_Candidate, int], DataFrame]:
+    """The violations of each minimal dependency that has at most ``allowed``, and the lines to remove for it."""
+    chunks = materialize(_count_chunks(lines, columns))
+    at_least, settled = _totals(chunks.selectExpr("inline(counts)"), "violations", "if(is_settled, violations, 0)")
+    sets, places = range(1 << len(columns) if total else 0), range(len(columns))
+    candidates = (_Candidate(mask, place) for mask in sets for place in places if not mask >> place & 1)
+    possible, holding, broken = [candidate for candidate in candidates if at_least[candidate] <= allowed], {}, []
+
+    def against_cut_values(wanted: list[_Candidate], how: str) -> DataFrame:
+        copies = _by_lead(lines, columns, (candidate.lead for candidate in wanted))
+        cut_values = chunks.selectExpr("lead", "explode(cut_codes) AS code").distinct()
+        return lookup(copies, cut_values, _LEAD_VALUE, how, spread_by="line_id")
+
+    cut = materialize(against_cut_values(possible, "left_semi"))
+    while level := [candidate for candidate in possible if not any(other.implies(candidate) for other in possible)]:
+        broken.append(materialize(_broken_groups(_by_candidate(cut, columns, level))))
+        counted = settled + _totals(broken[-1], "violations")[0]
+        holding |= {candidate: counted[candidate] for candidate in level if counted[candidate] <= allowed}
+        possible = [rest for rest in possible if rest not in level and not any(held.implies(rest) for held in holding)]
+
+    listed = [_by_candidate(cut, columns, []).limit(0)]
+    if across_chunks := [candidate for candidate, count in holding.items() if count > settled[candidate]]:
+        listed.append(_outvoted(_by_candidate(cut, columns, across_chunks), union_all(broken)))
+    if within_chunks := [candidate for candidate in holding if settled[candidate]]:
+        uncut = against_cut_values(within_chunks, "left_anti")
+        listed.append(_outvoted_in_buckets(uncut, columns, within_chunks, total // _LINES_PER_BUCKET + 1))
+    return holding, union_all(rows.select(*_Candidate._fields, "line_id") for rows in listed)
+
+
+def _count_chunks(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Per chunk and lead, its ``counts`` and ``cut_codes``. The next column's order sharpens the lower bounds."""
 
-    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, _BATCHES_PER_CHUNK):
             yield dependency_bounds.count_chunk(pa.Table.from_batches(chunk))
 
-    hashed = lines.selectExpr("*", f"array({', '.join(f'xxhash64({name})' for name in columns)}) AS codes")
-    copies = hashed.selectExpr("*", "posexplode(codes) AS (lead, code)")
-    copies = copies.selectExpr(*lines.columns, "lead", "code", "get(codes, lead + 1) AS next_code")
-    order = "lead", "code", "next_code", "line_id"
+    copies = _by_lead(lines, columns, (1 << place for place in range(len(columns))))
+    copies = copies.selectExpr("*", f"{_code('2 * lead', columns)} AS next_code")
+    order = *_LEAD_VALUE, "next_code", "line_id"
     chunks = copies.repartitionByRange(shuffle_partitions(lines), *order).sortWithinPartitions(*order)
-    at_least = _totals(chunks.select("lead", *columns).mapInArrow(count_chunks, dependency_bounds.SCHEMA))
-    sets, places = range(1 << len(columns)), range(len(columns))
-    candidates = (_Candidate(mask, place) for mask in sets for place in places if not mask >> place & 1)
-    return [candidate for candidate in candidates if at_least.get(candidate, 0) <= allowed]
+    return chunks.select(*_LEAD_VALUE, *columns).mapInArrow(count, from_arrow_schema(dependency_bounds.SCHEMA))
+
+
+def _by_lead(lines: DataFrame, columns: list[str], leads: Iterable[int]) -> DataFrame:
+    """Each line once per distinct ``lead``, with the hash of its value in that column as ``code``."""
+    copies = lines.selectExpr("*", f"explode(CAST({array_of(sorted(set(leads)))} AS ARRAY<INT>)) AS lead")
+    return copies.selectExpr("*", f"{_code('lead', columns)} AS code")
+
 
+def _code(lead: str, columns: list[str]) -> str:
+    cases = " ".join(f"WHEN {1 << place} THEN xxhash64({name})" for place, name in enumerate(columns))
+    return f"CASE {lead} {cases} ELSE 0L END"
 
-def _totals(counts: DataFrame) -> dict[_Candidate, int]:
-    summed = counts.groupBy(*_Candidate._fields).sum("violations")
-    return {_Candidate(determinant, dependent): total for determinant, dependent, total in summed.collect()}
+
+def _totals(counts: DataFrame, *amounts: str) -> list[Counter[_Candidate]]:
+    rows = counts.groupBy(*_Candidate._fields).agg(*(F.sum(F.expr(amount)) for amount in amounts)).collect()
+    return [Counter({_Candidate(*row[:2]): row[2 + place] for row in rows}) for place in range(len(amounts))]
 
 
 def _rows_of(entries: Iterable[tuple[int, ...]], names: Sequence[str]) -> str:
@@ -128,12 +166,12 @@ def _rows_of(entries: Iterable[tuple[int, ...]], names: Sequence[str]) -> str:
 
 
 def _by_candidate(lines: DataFrame, columns: list[str], candidates: Sequence[_Candidate]) -> DataFrame:
-    """Each line once per candidate, with what it must be ``equal_on`` and its dependent's ``value``."""
+    """Each line once per candidate of its lead, with what it must be ``equal_on`` and its dependent's ``value``."""
     kept = ", ".join(f"if(bit_get(determinant, {at}) = 1, {name}, NULL) AS {name}" for at, name in enumerate(columns))
     cases = " ".join(f"WHEN {place} THEN CAST({name} AS STRING)" for place, name in enumerate(columns))
     # Splits are sized for the lines, not for their many copies.
     spread = lines.repartition(shuffle_partitions(lines), "line_id")
-    copies = spread.selectExpr("*", _rows_of(candidates, _Candidate._fields))
+    copies = spread.selectExpr("*", _rows_of(candidates, _Candidate._fields)).where("lead = determinant & -determinant")
     compared = named(equal_on=f"struct({kept})", value=f"CASE dependent {cases} END")
     return copies.select("line_id", *_Candidate._fields, *compared)
 
@@ -149,3 +187,15 @@ def _outvoted(members: DataFrame, broken: DataFrame) -> DataFrame:
     votes = members.groupBy(*_GROUP, "value").agg(*named(votes="count(*)", first_line="min(line_id)"))
     winners = materialize(votes.groupBy(*_GROUP).agg(*named(winner="min_by(value, (-votes, first_line))")))
     return lookup(members, winners, _GROUP, spread_by="line_id").where("NOT value <=> winner")
+
+
+def _outvoted_in_buckets(lines: DataFrame, columns: list[str], candidates: list[_Candidate], buckets: int) -> DataFrame:
+    """As ``_outvoted``, for lines whose lead values are each rarer than a chunk. A line travels once per lead."""
+    by_lead = {own.lead: [tuple(other) for other in candidates if other.lead == own.lead] for own in candidates}
+
+    def outvoted(bucket: pa.Table) -> pa.Table:
+        return dependency_bounds.list_outvoted(bucket.select(["line_id", *columns]), by_lead[bucket["lead"][0].as_py()])
+
+    schema = f"determinant bigint, dependent bigint, line_id {lines.schema['line_id'].dataType.simpleString()}"
+    dealt = lines.selectExpr("lead", f"pmod(code, {buckets}) AS bucket", "line_id", *columns)
+    return dealt.groupBy("lead", "bucket").applyInArrow(outvoted, schema)

@@ -1,29 +1,69 @@
-"""Counting the violations of every candidate dependency within one chunk of lines. This runs inside a task."""
+"""Counting and listing the violations of candidate dependencies within one chunk of lines. This runs inside a task.
 
-from collections.abc import Iterator
+A set of columns is a bit mask, and its ``lead`` is its lowest bit. The empty set has the lead 0.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SCHEMA = "determinant bigint, dependent bigint, violations bigint"
+_COUNT = {"determinant": pa.int64(), "dependent": pa.int64(), "violations": pa.int64(), "is_settled": pa.bool_()}
+SCHEMA = pa.schema({"lead": pa.int32(), "cut_codes": pa.list_(pa.int64()), "counts": pa.list_(pa.struct(_COUNT))})
 
 
 def count_chunk(chunk: pa.Table) -> pa.RecordBatch:
-    """For lines whose first column, ``lead``, numbers one of the others: the violations of the sets that it leads.
+    """Per lead, the violations of the sets that it leads, for lines sorted by their first columns, lead and code.
 
-    A set of columns is a bit mask, and is led by its first column. The empty set goes with lead 0.
+    The lines of a lead's first and last code may go on in other chunks. The counts for all other codes are settled.
     """
     found = []
     for lead in pc.unique(chunk["lead"]).to_pylist():
-        columns = chunk.filter(pc.equal(chunk["lead"], lead)).columns[1:]
-        codes = [column.combine_chunks().dictionary_encode("encode").indices.to_numpy() for column in columns]
-        everything = np.arange(len(codes[0]))
-        found += _refine(codes, 1 << lead, everything, codes[lead].astype(np.int64))
-        if lead == 0:
-            found += [(0, column, len(values) - np.bincount(values).max()) for column, values in enumerate(codes)]
-    counts = np.array(found, np.int64).reshape(-1, 3).T
-    return pa.record_batch(list(counts), names=["determinant", "dependent", "violations"])
+        _, lead_codes, *columns = chunk.filter(pc.equal(chunk["lead"], lead)).columns
+        codes, cut_codes = _numbered(columns), np.unique(lead_codes.to_numpy()[[0, -1]])
+        is_cut, counts = np.isin(lead_codes.to_numpy(), cut_codes), []
+        for is_settled in np.unique(~is_cut).tolist():
+            lines = np.flatnonzero(is_cut != is_settled)
+            refined = _refine(codes, lead, lines, codes[lead.bit_length() - 1][lines])
+            counts += [(*count, is_settled) for count in refined]
+        found.append({"lead": lead, "cut_codes": cut_codes, "counts": counts})
+        if lead == 1:
+            constant = [(0, at, len(values) - np.bincount(values).max(), False) for at, values in enumerate(codes)]
+            found.append({"lead": 0, "cut_codes": [0], "counts": constant})
+    return pa.RecordBatch.from_pylist(found, SCHEMA)
+
+
+def list_outvoted(chunk: pa.Table, candidates: Sequence[tuple[int, int]]) -> pa.Table:
+    """Per determinant and dependent, each ``line_id``, the first column, whose line lacks its group's winning value."""
+    line_ids, *columns = chunk.sort_by("line_id").columns
+    codes, size = _numbered(columns), len(line_ids)
+
+    @cache
+    def groups_of(determinant: int) -> np.ndarray:
+        if not determinant:
+            return np.zeros(size, np.int64)
+        last = determinant.bit_length() - 1
+        return np.unique(groups_of(determinant ^ 1 << last) * size + codes[last], return_inverse=True)[1]
+
+    def outvoted(determinant: int, dependent: int) -> np.ndarray:
+        groups = groups_of(determinant)
+        lines = np.flatnonzero(np.bincount(groups)[groups] > 1)
+        cells, earliest, cell_of_line, votes = np.unique_all(groups[lines] * size + codes[dependent][lines])
+        ranking = np.lexsort((earliest, -votes, cells // size))
+        winners = ranking[np.diff(cells[ranking] // size, prepend=-1) > 0]
+        return lines[~np.isin(cell_of_line, winners)]
+
+    found = [outvoted(*candidate) for candidate in candidates]
+    determinants, dependents = np.repeat(np.array(candidates, np.int64), list(map(len, found)), axis=0).T
+    listed = line_ids.take(np.concatenate(found))
+    return pa.table({"determinant": determinants, "dependent": dependents, "line_id": listed})
+
+
+def _numbered(columns: Sequence[pa.ChunkedArray]) -> list[np.ndarray]:
+    encoded = (column.combine_chunks().dictionary_encode("encode") for column in columns)
+    return [column.indices.to_numpy().astype(np.int64) for column in encoded]
 
 
 def _refine(codes: list[np.ndarray], determinant: int, lines: np.ndarray, groups: np.ndarray) -> Iterator[tuple]:
