@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.samples import assert_clashes_kept, edited, frame, prose, stored, with_clashes
@@ -128,6 +129,21 @@ def test_many_texts_under_one_id_are_cut_into_bounded_tiles(spark, monkeypatch):
     assert kept.count() == len({root for *_, root in brute_force(rows, 5, 80)})
 
 
+def test_a_much_repeated_row_is_shared_out_and_kept_once(cluster_like, monkeypatch):
+    sizes, whole_sets = [], jaccard_join._whole_sets
+
+    def measured_sets(texts, *settings):
+        sizes.extend(size for _, size in texts.groupBy(F.spark_partition_id()).count().collect())
+        return whole_sets(texts, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_whole_sets", measured_sets)
+    text, other = prose(1, 200), prose(2, 200)
+    repeats = cluster_like.range(3000, numPartitions=12).select(F.lit(5).cast("long"), F.lit(text))
+    given = frame(cluster_like, [(7, edited(text, 1, 1)), (9, other)]).union(repeats)
+    assert sorted(rows_of(drop_near_duplicates(given))) == [(5, text), (9, other)]
+    assert sum(sizes) == 3001 and max(sizes) < 1600
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     ids = random.Random(1).sample(range(1000), 200)
     roots = lowest_reachable(spark.createDataFrame([*zip(ids, ids[1:]), (5000, 5001)], "left long, right long"))

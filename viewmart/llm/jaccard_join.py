@@ -31,13 +31,15 @@ from viewmart.llm.words import shingle_sets
 from viewmart.llm.workers import list_array, map_batches
 from viewmart.operators.combine import union_all
 from viewmart.operators.ordering import top_per_group
-from viewmart.operators.skew import lookup, lookup_each
+from viewmart.operators.skew import HotKeys, lookup, lookup_each
 from viewmart.sources.scratch import materialize, materialize_measured, materialize_steps
 
 # A region that keeps more of its parent than this is not split again.
 _STALLED_SHARE = 0.9
 # What tells documents apart, even where an id is repeated.
 _IDENTITY = {"doc_id": "CAST(doc_id AS BIGINT)", "text_hash": "xxhash64(CAST(text AS STRING))"}
+# Repeats of one row differ in nothing but the task that reads them.
+_READER = "spark_partition_id()"
 
 
 @dataclass(frozen=True)
@@ -91,9 +93,9 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     verdicts = identities.agg(*named(is_copy="any(struct(doc_id, text_hash) != first)", is_repeated="count(*) > 1"))
     marked, seen = materialize_measured(verdicts.where("is_copy OR is_repeated"), repeats="any(NOT is_copy)")
     rows, keys = boxed(documents, **_IDENTITY), list(_IDENTITY)
-    kept = rows.join(marked, keys, "left_anti")
+    kept = lookup(rows, marked, keys, "left_anti", spread_by=_READER)
     if seen["repeats"]:
-        repeated = rows.join(marked.where("NOT is_copy"), keys, "left_semi").groupBy(keys)
+        repeated = lookup(rows, marked.where("NOT is_copy"), keys, "left_semi", spread_by=_READER).groupBy(keys)
         kept = kept.unionByName(repeated.agg(*named(row="min_by(row, CAST(row AS STRING))")))
     return kept.select("row.*")
 
@@ -144,16 +146,20 @@ def _profile(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, D
     return profiles, materialize(classes.select("digest", "first.*"))
 
 
-def _whole_sets(documents: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
+def _representing_texts(documents: DataFrame, profiles: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows that stand for the classes, with their set_id. A much repeated row is shared out among many tasks."""
+    hot = HotKeys.find(profiles, list(_IDENTITY))
+    wanted = materialize(classes.selectExpr("representative AS doc_id", "text_hash", "set_id"))
+    return hot.spread(_texts(documents), _READER).join(hot.replicate(wanted).hint("shuffle_hash"), hot.shuffle_keys)
+
+
+def _whole_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = list(shingle_sets(batch["text"], shingle_words))
         shingles = list_array(np.concatenate(sets), [len(shingles) for shingles in sets])
         return pa.record_batch({"set_id": batch["set_id"], "shingles": shingles})
 
-    keys = ["doc_id", "text_hash"]
-    wanted = materialize(classes.selectExpr("representative AS doc_id", "text_hash", "set_id"))
-    texts = _texts(documents).join(wanted.hint("shuffle_hash"), keys).dropDuplicates(keys)
-    return materialize(map_batches(texts, shingle, "set_id long, shingles array<long>"))
+    return materialize(map_batches(texts.dropDuplicates(list(_IDENTITY)), shingle, "set_id long, shingles array<long>"))
 
 
 def _links(
@@ -161,7 +167,7 @@ def _links(
 ) -> DataFrame:
     """Links between set ids: all of them, or if ``spanning`` just enough pairs to connect the same ones."""
     suspects = classes.join(possibly_linked(profiles, settings.similarity), "set_id")
-    sets = _whole_sets(documents, suspects, settings.shingle_words)
+    sets = _whole_sets(_representing_texts(documents, profiles, suspects), settings.shingle_words)
     prefixes = materialize(rarest_shingles(sets, settings.similarity))
     members = sets.join(first_regions(prefixes, settings.similarity), "set_id").selectExpr(
         "CAST(pivot AS STRING) AS region",
