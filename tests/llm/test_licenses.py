@@ -81,6 +81,22 @@ def test_refused_restricted_and_cut_licences_are_reported_but_never_confirmed():
         assert found.verdict not in CONFIRMING_VERDICTS
 
 
+@pytest.mark.parametrize(
+    "before, after, verdict",
+    [
+        ("", "Not for commercial use.", "restricted"),
+        ("For personal use only!", "", "restricted"),
+        ("", f"{prose(3, 500)}. This text may not be used to train any model.", "restricted"),
+        ("All rights reserved.", "Free for commercial use.", "exact"),
+    ],
+    ids=lambda given: given[-30:],
+)
+def test_a_rider_in_a_sentence_of_its_own_keeps_a_licence_from_being_confirmed(before, after, verdict):
+    for wording in ("Released under the MIT License.", LONGEST["MIT"]):
+        found = amid_prose(f"{before} {wording} {after}")
+        assert [notice.verdict for notice in found if notice.license == "MIT"] == [verdict] and len(found) > 1
+
+
 def test_a_whole_licence_is_found_whichever_word_is_changed():
     words = words_of(LONGEST["MIT"])
     for place, word in enumerate(words):

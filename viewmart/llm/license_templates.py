@@ -8,12 +8,19 @@ class Template(NamedTuple):
 
     ``subject`` is what a whole licence calls the work: a sentence that follows it and names that is a further term.
     An excerpt shows which licence a text started from, but never confirms it.
+    A rider takes back part of what a licence grants, wherever in the text it stands.
     """
 
     license: str
     text: str
     subject: str | None = None
     is_excerpt: bool = False
+    is_rider: bool = False
+
+    @property
+    def is_listed(self) -> bool:
+        """Whether this is a public licence, as against a reservation of rights."""
+        return not self.license.startswith("LicenseRef")
 
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -82,6 +89,26 @@ _GNU = {
     "AGPL-3.0": ("Affero General", "3"),
 }
 
+# Restrictions that are commonly added to a licence as sentences of their own.
+_RIDERS = {
+    "Non-Commercial": (
+        "Not for commercial use.",
+        "For non-commercial use only.",
+        "Commercial use is prohibited.",
+        "Commercial use is not permitted.",
+        "May not be used for commercial purposes.",
+    ),
+    "Limited-Use": (
+        "For personal use only.",
+        "For internal use only.",
+        "For research purposes only.",
+        "The Software shall be used for Good, not Evil.",
+    ),
+    "No-Redistribution": ("Do not redistribute.", "Not for redistribution.", "Redistribution is prohibited."),
+    "No-Training": ("Not for AI training.", "May not be used for AI training.", "May not be used to train."),
+    "Commons-Clause": ("Commons Clause License Condition.",),
+}
+
 _TEXTS = (
     Template("MIT", f"{_MIT_GRANT}\n\n{_MIT_TERMS}", "software"),
     Template("BSD-2-Clause", f"{_BSD_GRANT}\n\n{_BSD_NOTICES}\n\n{_BSD_DISCLAIMER}", "software"),
@@ -91,6 +118,7 @@ _TEXTS = (
     Template("BSD-2-Clause", _BSD_GRANT, is_excerpt=True),
     Template("ISC", _ISC_GRANT, is_excerpt=True),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *(Template(f"LicenseRef-{name}", text, is_rider=True) for name, texts in _RIDERS.items() for text in texts),
     Template("MIT", "Released under the MIT License."),
     Template("MIT", "Licensed under the MIT License."),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -117,7 +145,7 @@ _TEXTS = (
     ),
 )
 
-_LISTED = dict.fromkeys(template.license for template in _TEXTS if not template.license.startswith("LicenseRef"))
+_LISTED = dict.fromkeys(template.license for template in _TEXTS if template.is_listed)
 
 TEMPLATES = (*_TEXTS, *(Template(license, f"SPDX-License-Identifier: {license}") for license in _LISTED))
 

@@ -61,6 +61,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     A notice is a template with up to a quarter of its words changed; case, punctuation and line breaks do not count.
     Its ``verdict`` is "exact", or "equivalent" if all its ``differences`` are known spellings. Otherwise the named
     licence is only the nearest one, and the verdict is "partial" for a mere excerpt and "altered" for the rest.
+    A licence in its own wording is "restricted" if the text also holds every word of a rider, such as "Not for
+    commercial use", in order. The rider is a notice too.
     ``saving`` is what the template saved as a share of what it saves on itself.
 
     Every row is scanned by itself, so an empty table stays empty. A null or empty text has no notices.
@@ -119,7 +121,9 @@ class NoticeScanner:
                 is_explained[first:end] = b"\1" * (end - first)
                 kept.append(fit)
         if kept:
-            yield from map(_Sentences(text, words, is_explained).notice, sorted(kept))
+            sentences = _Sentences(text, words, is_explained)
+            has_rider = any(fit.dictionary.template.is_rider and not fit.alignment.edits for fit in kept)
+            yield from (sentences.notice(fit, has_rider) for fit in sorted(kept))
 
     @cached_property
     def _plain(self) -> zstandard.ZstdCompressor:
@@ -172,7 +176,7 @@ class _Sentences:
         self._text, self._words, self._is_explained = text, words, is_explained
         self._spans = [match.span() for match in _WORD.finditer(text)]
 
-    def notice(self, fit: _Fit) -> Notice:
+    def notice(self, fit: _Fit, has_rider: bool) -> Notice:
         template, (first, end, _, differences) = fit.dictionary.template, fit.alignment
         is_line, opening = template.text.rstrip()[-1] not in ".:!", first
         while opening and not self._is_explained[opening - 1] and not self._breaks_before(opening, is_line):
@@ -186,8 +190,12 @@ class _Sentences:
         differences = list(filter(any, (before, *differences, after)))
         if not fit.dictionary.equivalents.issuperset(differences):
             verdict = "altered"
+        elif template.is_excerpt:
+            verdict = "partial"
+        elif has_rider and template.is_listed and not template.is_rider:
+            verdict = "restricted"
         else:
-            verdict = "partial" if template.is_excerpt else "equivalent" if differences else "exact"
+            verdict = "equivalent" if differences else "exact"
         span = self._spans[opening][0], self._spans[closing - 1][1]
         return Notice(*span, template.license, verdict, fit.saving, differences)
 
