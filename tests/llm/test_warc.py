@@ -58,6 +58,14 @@ def test_no_pages_give_no_archives(spark, tmp_path):
     assert not list(tmp_path.rglob("*.warc.zst"))
 
 
+@pytest.mark.parametrize("pages", [0, 7])
+def test_archives_that_are_not_renamed_read_the_same(spark, tmp_path, pages):
+    warc.write_archives(frame(spark, PAGES[:pages], PAGE), str(tmp_path / "out"), rename=False)
+    records = warc.read_archives(spark, str(tmp_path / "out")).select("page_id", "payload_digest")
+    assert_same_rows(rows_of(records), [(page, digest(html)) for page, _, html in PAGES[:pages]])
+    assert not list(tmp_path.rglob("*.warc.zst"))
+
+
 def test_any_record_can_be_read_alone_with_the_leading_dictionary(spark, small_folder, tmp_path):
     pages = spark.read.parquet(f"{small_folder}/pages.parquet")
     warc.write_archives(pages, str(tmp_path / "out"), archive_bytes=150_000, dictionary_bytes=8192)

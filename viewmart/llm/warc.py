@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ from viewmart.sources import files
 from viewmart.sources.scratch import materialize
 
 _SUFFIX = ".warc.zst"
+_PART_SUFFIX = ".txt"
+_RENAMES_AT_ONCE = 1000
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNFIT_FOR_A_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _BATCH_BYTES = 8 << 20
@@ -52,6 +55,7 @@ def write_archives(
     archive_bytes: int = 64 << 20,
     dictionary_bytes: int = 110 << 10,
     level: int = 6,
+    rename: bool = True,
 ) -> None:
     """Write one record per row of page_id, url and html into ``.warc.zst`` files in the new ``folder``.
 
@@ -59,6 +63,9 @@ def write_archives(
     are revisits of it. A null html is an empty payload, and a missing url becomes ``about:blank``. Spaces and
     control characters in a url are percent-encoded. A repeated row is written again, a row without a page_id
     is always a response, and other columns are ignored. No rows give a folder without archives.
+
+    Spark calls its parts ``.txt``, and the driver then gives each its suffix. Where a rename is a copy, as on an
+    object store, pass ``rename=False``: the bytes are the same, and ``read_archives`` takes either name.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -74,8 +81,9 @@ def write_archives(
     archives = _with_revisits(pages, min_revisit_bytes).mapInArrow(build, "archive binary")
     writer = archives.selectExpr("CAST(archive AS STRING)").write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep="\n")
-    parts = (name for name in files.list_names(spark, folder) if name.endswith(".txt"))
-    run_together(spark, [partial(_give_suffix, spark, f"{folder}/{name}") for name in parts])
+    if rename:
+        for parts in batched(_finished_parts(spark, folder), _RENAMES_AT_ONCE):
+            run_together(spark, [partial(_give_suffix, spark, path) for path in parts])
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +98,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield from _record_batches(path, memoryview(content.as_buffer()))
 
     prepare_workers(spark)
-    archives = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{_SUFFIX}")
-    return archives.select("path", "content").mapInArrow(read, from_arrow_schema(_RECORD))
+    archives = spark.read.load(folder, "binaryFile", pathGlobFilter=f"{{*{_SUFFIX},part-*{_PART_SUFFIX}}}")
+    return archives.where("length > 0").select("path", "content").mapInArrow(read, from_arrow_schema(_RECORD))
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
@@ -149,11 +157,20 @@ def _record(date: str, page_id: int | None, url: str | None, payload: bytes, ref
     return warc_format.compose_record(fields, block)
 
 
+def _finished_parts(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The parts that are archives, listed page by page. A task without rows may leave an empty part, which is none."""
+    file_system, location = files.locate(spark, folder)
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() and (name := status.getPath().getName()).endswith(_PART_SUFFIX):
+            yield f"{folder}/{name}"
+
+
 def _give_suffix(spark: SparkSession, path: str) -> None:
-    """Name a finished part as an archive. A task without rows may leave an empty part, which is none."""
     file_system, part = files.locate(spark, path)
-    _, archive = files.locate(spark, path.removesuffix(".txt") + _SUFFIX)
-    if file_system.getFileStatus(part).getLen() and not file_system.rename(part, archive):
+    _, archive = files.locate(spark, path.removesuffix(_PART_SUFFIX) + _SUFFIX)
+    if not file_system.rename(part, archive):
         raise OSError(f"could not rename {path}")
 
 
