@@ -92,6 +92,23 @@ def test_copies_of_a_page_teach_no_pattern_but_the_callers_seeds_do(spark):
     assert discovered(found) == {("customer", f"KD-{number}") for number in range(7000, 7007)}
 
 
+def test_names_are_candidates_only_on_request():
+    text = "Dear Ada Byron, meet João da Silva and Mary-Jo K. O'Neil or Ian McDonald. Hello there. NASA Rocks."
+    names = ["Dear Ada Byron", "Ada Byron", "João da Silva", "Mary-Jo K. O'Neil", "Ian McDonald"]
+    assert [mention.value for mention in find_mentions(text, with_names=True)] == names
+    assert find_mentions(text) == find_mentions("Ab-" * 50_000, with_names=True) == []
+
+
+def test_a_few_known_people_lead_to_others_but_not_to_places(spark):
+    known = [f"{first} {last}" for first in ("Ana", "Bo", "Émile") for last in ("Quill", "van der Zee")]
+    unseen = ["Ida M. Okoro", "Rui dos Reis"]
+    sentences = [f"signed by {name}," for name in known + unseen] + ["we met Ida M. Okoro", "off to New Harbour"]
+    seeds = spark.createDataFrame([("name", name) for name in known], "kind string, value string")
+    found = find_personal_data(documents(spark, amid_prose(sentences)), seeds, with_names=True)
+    assert discovered(found) == {("name", name) for name in known + unseen}
+    assert not any("Okoro" in row.text for row in redact_personal_data(found.documents).collect())
+
+
 def test_odd_rows(spark):
     both = "😀 +4222222222222 or a@b.co"
     rows = [(1, None), (2, ""), (None, both), (None, both), (2, f"{prose(1, 100_000)} 10.0.0.255")]

@@ -61,10 +61,16 @@ _CANDIDATE = regex.compile(rf"{_DIGIT_GROUPS}|@?\w++(?:(?:{_JOINT})\w++)*+")
 _NOT_PROSE = regex.compile(r"[\d@_]|[\[(](?i:at)[\])]")
 _WORDS_AFTER, _WORDS_BEFORE = (regex.compile(f"[{WORD_CHARACTERS}]+", flags) for flags in (0, regex.REVERSE))
 
+# A name is two or more capitalised words, with initials and the particles of surnames between them.
+_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}[\p{Ll}\p{M}]++(?:-?\p{Lu}[\p{Ll}\p{M}]++)*+\b"
+_BETWEEN_NAMES = r" (?:(?:\p{Lu}\.|al|bin|da|de|del|der|di|do|dos|du|la|le|van|von) ){0,2}+"
+_NAME = regex.compile(rf"\b{_CAPITALISED}(?:{_BETWEEN_NAMES}{_CAPITALISED})++|\b{_CAPITALISED}(*SKIP)(*FAIL)")
+_SENTENCE_START = regex.compile(r"(?<=(?:^|[.!?\n])\W{0,8})")
 
-def find_mentions(text: str) -> list[Mention]:
+
+def find_mentions(text: str, with_names: bool = False) -> list[Mention]:
     """The matches of all ``FORMATS``, and then the candidates that overlap none of them."""
-    known, candidates = [], []
+    known, candidates = [], list(_possible_names(text)) if with_names else []
     for line in _lines_with_identifiers(text):
         for kind, pattern, is_valid in FORMATS:
             known += [_mention(kind, match) for match in pattern.finditer(text, *line) if is_valid(match[0])]
@@ -76,6 +82,14 @@ def find_mentions(text: str) -> list[Mention]:
     return known + [_mention(None, match) for match in candidates if is_taken.find(1, *match.span()) < 0]
 
 
+def _possible_names(text: str) -> Iterator[regex.Match]:
+    """A sentence's first word has its capital either way, so "Dear Ada Byron" is offered with and without it."""
+    for run in _NAME.finditer(text):
+        yield run
+        if _SENTENCE_START.match(text, run.start()):
+            yield from _NAME.finditer(text, text.index(" ", run.start()), run.end())
+
+
 def _lines_with_identifiers(text: str) -> Iterator[tuple[int, int]]:
     """No identifier spans a line break, and each holds something that plain prose does not."""
     end = 0

@@ -44,6 +44,7 @@ def find_personal_data(
     seeds: DataFrame | None = None,
     settings: BootstrapSettings = BootstrapSettings(),
     *,
+    with_names: bool = False,
     keep_text: bool = True,
 ) -> Findings:
     """Add or replace ``personal_data``: the kind, start, end, confidence and ``by_format`` of each span in the text.
@@ -51,11 +52,12 @@ def find_personal_data(
     Spans are in code points with the end exclusive, ordered by kind as in ``KINDS`` and then by start. Those found
     by format have confidence 1, and may overlap if their kinds differ. A discovered identifier is reported wherever
     it occurs. ``seeds`` adds known identifiers as rows of kind and value, and may bring kinds of its own.
+    ``with_names`` makes runs of capitalised words candidates too, so that a few known people lead to the others.
 
     Every row stays, with the spans of its own whole text, whatever its id. A null or empty text has none, and an
     empty table stays empty. Other columns are carried along.
     """
-    scanned = _scan(documents, keep_text)
+    scanned = _scan(documents, with_names, keep_text)
     mentions = scanned.selectExpr("row_key", "inline(mentions)").selectExpr("*", f"{_INSTANCE} AS instance")
     known = mentions.select("instance", "kind")
     if seeds is not None:
@@ -79,11 +81,11 @@ def redact_personal_data(found: DataFrame) -> DataFrame:
     return found.withColumn("text", F.expr(redacted("text", by_start, "concat('[', upper(span.kind), ']')")))
 
 
-def _scan(documents: DataFrame, keep_text: bool) -> DataFrame:
+def _scan(documents: DataFrame, with_names: bool, keep_text: bool) -> DataFrame:
     """Each document as a ``row``, with its ``mentions`` and a ``row_key`` that is fixed by being stored."""
 
     def scan(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([find_mentions(text.as_py() or "") for text in texts], pa.list_(_MENTION))]
+        return [pa.array([find_mentions(text.as_py() or "", with_names) for text in texts], pa.list_(_MENTION))]
 
     texts = boxed(documents.drop("personal_data"), text="text")
     if not keep_text:
