@@ -12,6 +12,7 @@ from tests.tables import HAND_ROWS, frame, to_arrow
 from viewmart import StarStore, open_star
 from viewmart.functions.measures import summed
 from viewmart.model import DIM_DEVICE, DIM_TITLE, DIM_USER, FACT_VIEW, STAR_TABLES, WATCH_PROGRESS, Table
+from viewmart.sources import results
 from viewmart.sources.files import Journal
 from viewmart.sources.incremental import IncrementalTable
 from viewmart.sources.results import FORMATS, write_result
@@ -143,3 +144,21 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
+def test_a_stop_while_replacing_a_result_leaves_the_old_one_or_the_new_one_whole(spark, tmp_path, monkeypatch):
+    path, save = str(tmp_path / "report"), results._save
+    write_result(spark.range(2), path)
+    assert write_result(spark.range(3), path).count() == 3
+    assert [folder.name for folder in tmp_path.iterdir()] == ["report"]
+
+    failing = spark.range(1, numPartitions=1).selectExpr("CAST(raise_error('stopped') AS BIGINT) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        write_result(failing, path)
+    assert spark.read.parquet(path).count() == 3
+
+    monkeypatch.setattr(results, "_save", lambda rows, to, kind: save(failing if to == path else rows, to, kind))
+    with pytest.raises(Exception, match="stopped"):
+        write_result(spark.range(4), path)
+    (finished,) = tmp_path.glob("*/_SUCCESS")
+    assert spark.read.parquet(str(finished.parent)).count() == 4

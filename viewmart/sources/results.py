@@ -1,6 +1,6 @@
 """Delivering a query's result as files."""
 
-from contextlib import nullcontext
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -25,15 +25,33 @@ FORMATS = {
 def write_result(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write the rows to the folder ``path`` and return them as read back.
 
-    An earlier result there is replaced, though only after all new rows have been computed. A folder that holds
-    anything else is left alone.
+    An earlier result there is replaced only once the new one is stored in full beside it, in ``<path>.pending-<id>``.
+    That folder stays if the job stops while replacing, so a stop never leaves less than one whole result on disk:
+    the one with a ``_SUCCESS`` file. A folder that holds anything but a result is left alone.
     """
     spark, options = rows.sparkSession, FORMATS[file_format]
     result_files = files.count_matches(spark, f"{path}/{{part-*,_SUCCESS,_temporary,.*.crc}}")
     if files.is_file(spark, path) or files.count_matches(spark, f"{path}/*") > result_files:
         raise FileExistsError(f"{path} holds something other than an earlier result")
-    with cached(rows) if result_files else nullcontext():
-        if result_files:
-            rows.count()
-        rows.write.save(path, file_format, mode="overwrite", **options)
+    if result_files:
+        _replace(rows, path, file_format)
+    else:
+        _save(rows, path, file_format)
     return spark.read.load(path, file_format, rows.schema, **options)
+
+
+def _replace(rows: DataFrame, path: str, file_format: str) -> None:
+    pending = f"{path.rstrip('/')}.pending-{uuid.uuid4().hex}"
+    file_system, location = files.locate(rows.sparkSession, pending)
+    with cached(rows):
+        try:
+            _save(rows, pending, file_format)
+        except Exception:
+            file_system.delete(location, True)
+            raise
+        _save(rows, path, file_format)
+    file_system.delete(location, True)
+
+
+def _save(rows: DataFrame, path: str, file_format: str) -> None:
+    rows.write.save(path, file_format, mode="overwrite", **FORMATS[file_format])
