@@ -8,7 +8,9 @@ import pytest
 
 from tests.comparing import against_sql, assert_matches_sql, assert_same_rows, fetch, rows_of
 from tests.tables import frame
+from viewmart.model import FACT_VIEW
 from viewmart.models import queries, sql
+from viewmart.models.intervals import rating_intervals
 from viewmart.models.survival import survival_curves
 from viewmart.operators.bootstrap import ratio_intervals
 from viewmart.operators.raking import rake
@@ -40,6 +42,27 @@ def test_the_intervals_surround_the_exact_rates_by_two_clustered_standard_errors
     on_every_input(check)
 
 
+def test_the_best_rated_titles_get_intervals_around_their_exact_means(on_every_input):
+    def check(session, folder):
+        result = queries.rating_intervals(session, folder).toArrow()
+        assert_matches_sql(result.drop_columns(["low_rating", "high_rating"]), sql.BEST_RATED_MEANS_SQL, folder)
+        assert all(1 <= low <= mean <= high <= 5 for *_, mean, low, high in rows_of(result))
+
+    on_every_input(check)
+
+
+def test_a_mean_that_rests_on_one_fan_is_far_less_certain_than_an_equal_one_of_a_crowd(spark, hand_star):
+    of_crowd, of_fan = sorted(row.title_id for row in hand_star.dim_title.collect())[:2]
+    ratings = [(user, of_crowd, 5 if user < 200 else 2) for user in range(400)]
+    ratings += [(0, of_fan, 5)] * 200 + [(user, of_fan, 2) for user in range(200, 400)]
+    views = [(number, user, title, 1, 1, 30, 1, rating) for number, (user, title, rating) in enumerate(ratings)]
+    crowd, fan = sorted(rating_intervals(hand_star.with_views(frame(spark, FACT_VIEW, views))).collect())
+    assert (crowd.raters, fan.raters) == (400, 201) and crowd.avg_rating == fan.avg_rating == 3.5
+    margin = 1.96 * 1.5 / 400**0.5
+    assert (crowd.low_rating, crowd.high_rating) == pytest.approx((3.5 - margin, 3.5 + margin), abs=0.03)
+    assert fan.low_rating == 2 and fan.high_rating > 4
+
+
 def test_nineteen_of_twenty_intervals_cover_the_truth_in_any_layout(spark, cluster_like):
     draw = np.random.default_rng(0)
     views = draw.integers(1, 6, 300 * 400)

@@ -1,8 +1,12 @@
-"""How far a published rate can be trusted."""
+"""How far a published rate or mean can be trusted."""
 
 from pyspark.sql import DataFrame
 
+from viewmart.functions.expressions import named
 from viewmart.operators.bootstrap import ratio_intervals
+from viewmart.operators.skew import lookup
+from viewmart.reports.standard import rating_leaders
+from viewmart.sources.scratch import materialize
 from viewmart.star import Star
 
 
@@ -15,3 +19,19 @@ def completion_intervals(star: Star, by: str = "device_type", resamples: int = 1
     viewers = star.summarize(by, "user_id")
     intervals = ratio_intervals(viewers, [by], "100 * completed_views", "view_count", resamples=resamples, seed=seed)
     return intervals.toDF(by, "viewers", "view_count", "completion_pct", "low_pct", "high_pct")
+
+
+def rating_intervals(star: Star, min_ratings: int = 10, k: int = 5, resamples: int = 1000, seed: int = 42) -> DataFrame:
+    """The titles of ``best_rated_titles`` with their exact mean rating and its 95% bootstrap interval.
+
+    Raters are resampled with all their ratings of a title, so one fan who rates it fifty times widens its interval
+    instead of narrowing it. A title whose raters all agree has an interval of no width. The titles were picked for
+    their high means, for which the intervals do not correct.
+    """
+    leaders = materialize(rating_leaders(star, min_ratings, k).select("title_id", "title"))
+    rated = star.fact_view.where("rating IS NOT NULL").select("view_id", "title_id", "user_id", "rating")
+    ratings = lookup(rated, leaders.select("title_id"), "title_id", "left_semi", spread_by="view_id")
+    raters = ratings.groupBy("title_id", "user_id").agg(*named(rating_sum="sum(rating)", rating_count="count(*)"))
+    intervals = ratio_intervals(raters, ["title_id"], "rating_sum", "rating_count", resamples=resamples, seed=seed)
+    intervals = intervals.toDF("title_id", "raters", "rating_count", "avg_rating", "low_rating", "high_rating")
+    return leaders.join(intervals, "title_id")

@@ -61,6 +61,11 @@ def completion_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return intervals.completion_intervals(open_star(spark, folder))
 
 
+def rating_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best rated titles' mean ratings, each with a 95% interval from resampling its raters."""
+    return intervals.rating_intervals(open_star(spark, folder))
+
+
 def viewer_survival(spark: SparkSession, folder: str) -> DataFrame:
     """How long each plan's viewers keep watching, and whether the plan differs from the others."""
     return survival.viewer_survival(open_star(spark, folder))

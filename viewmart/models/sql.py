@@ -61,3 +61,11 @@ SELECT plan, tenure_days, at_risk, lapsed, censored,
     ) OVER own, 0) AS logrank_chi2
 FROM risk_sets WHERE at_risk > 0 WINDOW own AS (PARTITION BY plan) QUALIFY lapsed + censored > 0
 """
+
+BEST_RATED_MEANS_SQL = """
+SELECT title_id, title, count(DISTINCT user_id) + max((user_id IS NULL)::INT) AS raters, count(*) AS rating_count,
+    avg(rating) AS avg_rating
+FROM fact_view JOIN dim_title USING (title_id) WHERE rating IS NOT NULL
+GROUP BY title_id, title HAVING count(*) >= 10
+ORDER BY (200 * sum(rating) + count(*)) // (2 * count(*)) DESC, title_id LIMIT 5
+"""
