@@ -14,6 +14,7 @@ from viewmart.model import DIM_DEVICE, DIM_TITLE, DIM_USER, EXPORTS, FACT_VIEW,
 from viewmart.plans import append, history, load, named, publish, script, summary
 from viewmart.plans.playback import append_playback
 from viewmart.plans.reconcile import reconcile_stars
+from viewmart.plans.repair import repair_star
 from viewmart.quality.dependencies import discover_dependencies
 from viewmart.reports.dashboard import headline
 from viewmart.reports.listings import table_row_counts
@@ -109,6 +110,16 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reconcile_stars(spark, args.left, args.right, args.output).summary
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the stored star equal to the one in the input folder, appending to it if it has only fallen behind."""
+    store = StarStore(spark, args.star)
+    result = repair_star(store, args.input)
+    print(result.action)
+    for name, drift in result.drift.items():
+        print(f"{name}: {drift.missing} missing, {drift.surplus} surplus, {drift.changed} changed")
+    _print_replaced(store)
+
+
 def dependencies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find the columns of a bulk export that determine others, and write them and the lines that break them."""
     tables = {name: read_table(spark, args.input, _EXPORTED[name]) for name in args.only}
@@ -218,6 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     inserting.add_argument("--keep-ids", action="store_true", help="keep the lines' own ids, and refuse those in use")
     command("retry", retry, "star")
     command("reconcile", reconcile, "left", "right", "output")
+    command("repair", repair, "input", "star")
     discovering = command("dependencies", dependencies, "input", "output")
     discovering.add_argument("--only", nargs="+", choices=_EXPORTED, default=list(_EXPORTED), metavar="TABLE")
     discovering.add_argument("--tolerance-pct", type=int, default=1, help="percent of lines that may break one")

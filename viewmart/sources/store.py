@@ -42,7 +42,7 @@ from viewmart.star import Star
 SUBMITTED_VIEW = FACT_VIEW.plus(submission_id="bigint")
 REPORTED_VIEW = FACT_VIEW.plus(progress_id="bigint")
 EXPORTED_VIEW = FACT_VIEW.plus(line_id="bigint")
-_ANY_VIEW = Table(FACT_VIEW.name, {**SUBMITTED_VIEW.columns, **REPORTED_VIEW.columns, **EXPORTED_VIEW.columns})
+ANY_VIEW = Table(FACT_VIEW.name, {**SUBMITTED_VIEW.columns, **REPORTED_VIEW.columns, **EXPORTED_VIEW.columns})
 BOOKKEEPING_COLUMNS = ("batch", "first_batch", "submission_id", "progress_id", "line_id")
 
 QUARANTINED_INPUTS = (*EXPORTS.values(), DAMAGED_RECORDS, SUBMISSIONS, WATCH_PROGRESS)
@@ -236,7 +236,7 @@ class StarStore:
     def _stored_tables(self) -> list[tuple[str, Table]]:
         """The folder and declaration of every table that has been written, views first."""
         declared = {
-            self.folder: (_ANY_VIEW, *DIMENSIONS),
+            self.folder: (ANY_VIEW, *DIMENSIONS),
             self.quarantine_folder: map(_with_reasons, QUARANTINED_INPUTS),
             self.id_map_folder: map(_id_map, STAR_TABLES),
         }
