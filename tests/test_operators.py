@@ -119,6 +119,20 @@ def test_overlap_is_exact_with_omnivores_and_hits(cluster_like, members_per_shar
     assert_same_rows(rows_of(found), nearest_by_jaccard(audiences, 3, min_shared))
 
 
+@pytest.mark.parametrize(("items", "steps_per_tile"), [(200, 50), (10, 1)])
+def test_overlap_is_exact_where_hits_meet_and_tiles_are_sharded_or_empty(cluster_like, items, steps_per_tile):
+    dice = random.Random(4)
+    ids = [dice.randrange(-(2**63), 2**63) for _ in range(items)]
+    audiences = defaultdict(set)
+    for member in range(600):
+        for item in [*ids[: dice.randrange(4)], *dice.sample(ids, 2)]:
+            audiences[item].add(member)
+    pairs = [(member, item) for item, members in audiences.items() for member in members]
+    memberships = frame(cluster_like, "member bigint, item bigint", [*pairs, (1, None), (2, None)])
+    found = most_overlapping(memberships, 3, 2, steps_per_tile=steps_per_tile, members_per_shard=9)
+    assert_same_rows(rows_of(found), nearest_by_jaccard(audiences, 3, 2))
+
+
 def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

@@ -25,6 +25,16 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_bytes(rows: DataFrame) -> float:
+    """Runs the plan, and adds up the uncompressed sizes of its shuffles."""
+    rows.toArrow()
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", text.getvalue())
+    assert sizes
+    return sum(float(size) * 1024 ** ["B", "KiB", "MiB", "GiB"].index(unit) for size, unit in sizes)
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """Collects the plans of the intermediate tables that a query writes."""
@@ -119,6 +129,15 @@ def test_co_viewing_ships_no_more_per_membership_with_more_partitions_or_users(s
     assert per_membership(200, 500) == (rows, values) == pytest.approx(per_membership(8, 3000), rel=0.02)
 
 
+def test_co_viewing_shuffles_few_bytes_per_membership_as_users_and_catalogue_grow(spark):
+    def per_membership(users: int) -> float:
+        memberships = spark.range(100 * users).selectExpr("id div 100 AS member", f"pmod(hash(id), {users}L) AS item")
+        return shuffled_bytes(overlap.most_overlapping(memberships, 5, 2, steps_per_tile=5_000)) / (100 * users)
+
+    small, large = per_membership(1000), per_membership(4000)
+    assert large < 100 and large < 1.2 * small
+
+
 def test_a_large_dimension_is_joined_after_aggregating(cluster_like, rough_folder):
     plan = plan_of(open_star(cluster_like, rough_folder).summarize("plan"))
     assert plan.index("SortMergeJoin") < plan.index("HashAggregate(keys=[user_id")

@@ -1,9 +1,10 @@
 """Exact nearest neighbours by Jaccard similarity, as a blocked sparse matrix product.
 
-The items are dealt into blocks, and again into bands. A tile is a block with a band, and receives one row for each
-member who has items in both. Overlaps are counted inside the task, and only each item's best partners leave it.
-The number of tiles follows from the work and the catalogue, never from the cluster. Once a tile's pairs of items are
-few, more members make more shards of it instead of more tiles, so what is shuffled per member stops growing.
+The items are dealt into blocks. A tile is a block with itself or with a later one, its band, and hears of each member
+who has items in both. Overlaps are counted inside the task, in both directions, and only each item's best partners
+leave it. On the way there an item is only its slot in its block, and many members share one compressed parcel.
+The number of blocks follows from the work and the catalogue, never from the cluster. An item is copied once for each
+block that its member touches, so however large the table, a member ships at most one slot per pair of their items.
 """
 
 import math
@@ -15,28 +16,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.expressions import named
-from viewmart.operators import overlap_tile
+from viewmart.operators import overlap_parcels, overlap_tile
 from viewmart.operators.ordering import top_per_group
-from viewmart.operators.skew import HotKeys, lookup, never_broadcast, shuffle_partitions
+from viewmart.operators.skew import lookup, share_out, shuffle_partitions
 from viewmart.sources.scratch import materialize, materialize_measured
 
 # Ship the tile code with each task, so that executors need only numpy and Arrow.
+cloudpickle.register_pickle_by_value(overlap_parcels)
 cloudpickle.register_pickle_by_value(overlap_tile)
 
-_ENTRIES_PER_TASK = 4_000_000
+_ENTRIES_PER_TASK = 8_000_000
 _TILES_OF_STEPS_PER_TASK = 64
-# A shuffled row takes about as much room as this many of its entries.
+_TILES_PER_PARTITION = 4
+# A member's row in a tile takes about as much room as this many of its entries.
 _ROW_OVERHEAD = 3
+# Each block means more copies, so beyond these, blocks are added only to keep a tile within a task's memory.
+_AMPLE_BLOCKS = 12
 
 
 class _Layout(NamedTuple):
-    """Each tile is cut into ``shards`` by member. An item with more members than ``hit_size`` gets further shards."""
+    """Each tile is cut into ``shards`` by member. Items with more members than ``hit_size`` get further blocks."""
 
+    entries: int
     blocks: int
-    bands: int
     shards: int
     hit_size: int
 
+    def shards_of(self, block: str) -> str:
+        """SQL for the shards of a block's tiles. They double with each further set of blocks."""
+        return f"shiftleft({self.shards}, CAST({block} div {self.blocks} AS INT))"
+
 
 def most_overlapping(
     memberships: DataFrame,
@@ -49,21 +58,27 @@ def most_overlapping(
     """For rows of bigint ``member`` and ``item``: each item's ``k`` most similar others, ties to the lowest id.
 
     Returns item, position, other, shared and similarity for pairs with at least ``min_shared`` common members.
-    A hit with more than ``members_per_shard`` members, and more than a whole block has, gets tiles of its own with
-    more shards, so no task holds its whole audience. The counts of a tile's shards are added up afterwards.
+    A hit with more than ``members_per_shard`` members, and more than a whole block has, goes to a block for hits.
+    Where two such blocks meet, the tile gets more shards. The counts of a tile's shards are added up afterwards.
     """
 
-    def count_tile(tile: pa.Table) -> pa.Table:
-        return overlap_tile.count_tile(tile, k, min_shared)
+    def count_tile(parcels: pa.Table) -> pa.Table:
+        both_ways = parcels["block"][0] != parcels["band"][0]
+        return overlap_tile.count_tile(overlap_parcels.unpack(parcels), k, min_shared, both_ways)
 
     entries = materialize(memberships.select("member", "item").distinct())
-    sizes = entries.groupBy("item").agg(*named(size="count(*)")).where(f"size >= {min_shared}")
+    sizes = entries.groupBy("item").agg(*named(size="count(*)")).where(f"size >= {min_shared} AND item IS NOT NULL")
     sizes, seen = materialize_measured(sizes, items="count(*)")
-    placed = _placed(entries, sizes, _layout(entries, seen["items"], steps_per_tile, members_per_shard, items_per_band))
-    pairs = (
-        _tiles(placed, entries)
+    layout = _layout(entries, seen["items"], steps_per_tile, members_per_shard, items_per_band)
+    places = materialize(_places(sizes, layout))
+    parcels = _tiles(entries, places, layout).mapInArrow(overlap_parcels.pack, overlap_parcels.SCHEMA)
+    counts = (
+        _dealt(parcels.unionByName(_catalogues(places, layout), allowMissingColumns=True), layout)
         .groupBy("turn", "block", "band")
         .applyInArrow(count_tile, overlap_tile.SCHEMA)
+    )
+    pairs = (
+        share_out(counts, ["item"], seen["items"] * layout.blocks * k)
         .groupBy("item", "other", "size_sum")
         .agg(*named(shared="sum(shared)"))
         .where(f"shared >= {min_shared} AND item != other")
@@ -74,7 +89,7 @@ def most_overlapping(
 
 
 def _layout(entries: DataFrame, items: int, steps_per_tile: int, min_hit_size: int, items_per_band: int) -> _Layout:
-    """Tiles of about ``steps_per_tile`` counting steps, or of as many pairs of items, in the shape that ships least.
+    """Few blocks whose tiles fit a task. Only tiles down to ``steps_per_tile`` steps, or pairs of items, get shards.
 
     Members are summed up by the magnitude of their number of items. The one with the most adds no steps, because
     tiles handle such members without stepping.
@@ -82,45 +97,70 @@ def _layout(entries: DataFrame, items: int, steps_per_tile: int, min_hit_size: i
     lengths = entries.groupBy("member").agg(*named(length="count(*)")).groupBy(F.floor(F.log2("length")))
     figures = named(members="count(*)", length="avg(length)", steps="sum(pow(length, 2))", most="max(pow(length, 2))")
     classes = lengths.agg(*figures).collect()
+    total = round(sum(row.members * row.length for row in classes))
     steps = sum(row.steps for row in classes) - max((row.most for row in classes), default=0)
-    tiles = int(min(steps, items**2) // steps_per_tile) + 1
 
-    def shipped(shape: tuple[int, int]) -> float:
-        total = 0.0
+    def tile_entries(blocks: int) -> float:
+        shipped = 0.0
         for row in classes:
-            near, far = (parts * (1 - (1 - 1 / parts) ** row.length) for parts in shape)
-            total += row.members * (row.length * (near + far) + _ROW_OVERHEAD * near * far)
-        return total
-
-    band_counts = ((items // items_per_band + 1) << doublings for doublings in range(tiles.bit_length() // 2 + 1))
-    blocks, bands = min(((math.ceil(tiles / bands), bands) for bands in band_counts), key=shipped)
-    tasks = max(shipped((blocks, bands)) / _ENTRIES_PER_TASK, steps / steps_per_tile / _TILES_OF_STEPS_PER_TASK)
-    block_entries = sum(row.members * row.length for row in classes) / blocks
-    return _Layout(blocks, bands, int(tasks / (blocks * bands)) + 1, max(min_hit_size, int(block_entries)))
-
-
-def _placed(entries: DataFrame, sizes: DataFrame, layout: _Layout) -> DataFrame:
-    """The entries with their item's size, block and band. Items that need equally many ``shards`` share blocks."""
-    doublings = f"CAST(ceil(log2(ceil(size / {layout.hit_size}))) AS INT)"
-    placement = named(
-        shards=f"shiftleft({layout.shards}L, {doublings})",
-        block=f"{doublings} * {layout.blocks}L + pmod(xxhash64(item), {layout.blocks})",
-        band=f"pmod(hash(item), {layout.bands})",
-        bands=str(layout.bands),
+            touched = blocks * (1 - (1 - 1 / blocks) ** row.length)
+            shipped += row.members * touched * (row.length + _ROW_OVERHEAD * touched / 2)
+        return shipped / math.comb(blocks + 1, 2)
+
+    finest = math.isqrt(int(min(steps, items**2) // steps_per_tile)) + 1
+    blocks = max(min(finest, _AMPLE_BLOCKS), items // items_per_band + 1)
+    while blocks < finest and tile_entries(blocks) > _ENTRIES_PER_TASK:
+        blocks += 1
+    tile_steps = steps / math.comb(blocks + 1, 2)
+    load = max(tile_entries(blocks) / _ENTRIES_PER_TASK, tile_steps / steps_per_tile / _TILES_OF_STEPS_PER_TASK)
+    return _Layout(total, blocks, 1 if blocks < finest else int(load) + 1, max(min_hit_size, total // blocks))
+
+
+def _places(sizes: DataFrame, layout: _Layout) -> DataFrame:
+    """Each item's block and slot. The most frequent items get the lowest slots, which compress best."""
+    doublings = f"ceil(log2(ceil(size / {layout.hit_size})))"
+    block = f"CAST({doublings} * {layout.blocks} + pmod(xxhash64(item), {layout.blocks}) AS INT) AS block"
+    slot = "row_number() OVER (PARTITION BY block ORDER BY size DESC, item) - 1 AS slot"
+    return sizes.selectExpr("*", block).selectExpr("*", slot)
+
+
+def _tiles(entries: DataFrame, places: DataFrame, layout: _Layout) -> DataFrame:
+    """One row per member and tile in which the member has a pair of items, with the slots on either side."""
+    placed = lookup(entries, places.drop("size"), "item", spread_by="member").where("member IS NOT NULL")
+    members = (
+        share_out(placed, ["member"], layout.entries)
+        .groupBy("member", "block")
+        .agg(*named(slots="collect_list(slot)"))
+        .groupBy("member")
+        .agg(*named(parts="collect_list(struct(block, slots))"))
     )
-    return lookup(entries, sizes, "item", spread_by="member").select("*", *placement)
+    sides = members.selectExpr("*", "explode(parts) AS near").selectExpr("member", "near", "explode(parts) AS far")
+    return sides.where("near.block < far.block OR near.block = far.block AND size(near.slots) > 1").selectExpr(
+        "near.block AS block",
+        "far.block AS band",
+        f"CAST(pmod(xxhash64(member), {layout.shards_of('near.block')}) AS INT) AS shard",
+        "near.slots AS near_items",
+        "far.slots AS far_items",
+    )
+
 
+def _catalogues(places: DataFrame, layout: _Layout) -> DataFrame:
+    """For every shard of every tile: the item and size behind each slot of its block, and of its band."""
+    by_slot = "transform(sort_array(collect_list(struct(slot, struct(item, size) AS entry))), place -> place.entry)"
+    listed = places.groupBy(*named(own="block")).agg(*named(items=by_slot))
+    return listed.crossJoin(F.broadcast(listed.selectExpr("own AS partner"))).selectExpr(
+        "least(own, partner) AS block",
+        "greatest(own, partner) AS band",
+        f"explode(sequence(0, {layout.shards_of('least(own, partner)')} - 1)) AS shard",
+        "if(own <= partner, items, NULL) AS near_catalogue",
+        "if(own >= partner, items, NULL) AS far_catalogue",
+    )
 
-def _tiles(placed: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per member and pair of a block and a band in which the member has items.
 
-    Tiles are few and heavy, so they and their shards are dealt to the partitions in ``turn`` and not by hash.
-    """
-    listed = "collect_list(struct(item, size))"
-    near = placed.groupBy("member", "block", "shards").agg(*named(near_items=listed))
-    far = placed.groupBy("member", "band", "bands").agg(*named(far_items=listed))
-    hot = HotKeys.find(entries, ["member"])
-    sides = hot.spread(near, "block").join(never_broadcast(hot.replicate(far)), hot.shuffle_keys)
-    turn = f"CAST(pmod((block * bands + band) * shards + pmod(xxhash64(member), shards), {2**31}) AS INT) AS turn"
-    tiles = sides.selectExpr("block", "band", turn, "near_items", "far_items", "shards = 1 AS is_whole")
-    return tiles.repartitionById(shuffle_partitions(entries), "turn")
+def _dealt(parcels: DataFrame, layout: _Layout) -> DataFrame:
+    """Tiles are few and heavy, so they and their shards are dealt to the partitions in ``turn`` and not by hash."""
+    shards = layout.shards_of("block")
+    turn = f"CAST(pmod((band * (band + 1L) div 2 + block) * {shards} + shard, {2**31}) AS INT) AS turn"
+    needed = math.comb(layout.blocks + 1, 2) * layout.shards // _TILES_PER_PARTITION
+    numbered = parcels.selectExpr("*", turn, f"{shards} = 1 AS is_whole")
+    return numbered.repartitionById(max(shuffle_partitions(parcels), needed), "turn")

@@ -17,9 +17,12 @@ class _Side:
 
     def __init__(self, stripes: pa.ChunkedArray):
         stripes = stripes.combine_chunks()
-        items, sizes = (field.to_numpy() for field in stripes.flatten().flatten())
-        self.ids, first, self.item = np.unique(items, return_index=True, return_inverse=True)
-        self.sizes = sizes[first]
+        items, sizes = stripes.flatten().flatten()
+        coded = items.dictionary_encode()
+        self.ids, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        self.item = ranks[coded.indices.to_numpy()]
+        self.sizes = np.empty(len(self.ids), np.int64)
+        self.sizes[self.item] = sizes.to_numpy()
         self.lengths = stripes.value_lengths().to_numpy().astype(np.int64)
         self.row = np.repeat(np.arange(len(stripes)), self.lengths)
 
@@ -36,15 +39,19 @@ class _Side:
         return np.r_[self.row[kept], np.full(len(extra), len(self.lengths))], np.r_[self.item[kept], extra]
 
 
-def count_tile(tile: pa.Table, k: int, min_shared: int) -> pa.Table:
-    """Each item's ``k`` best partners in a whole tile, or all its partial counts in a shard of one."""
-    near, far = _Side(tile["near_items"]), _Side(tile["far_items"])
-    if tile["is_whole"][0].as_py():
-        chunks = _best_partners(near, far, k, min_shared)
-    else:
-        chunks = _shared_counts(near.row, near.item, far.row, far.item)
+def count_tile(tile: pa.Table, k: int, min_shared: int, both_ways: bool = False) -> pa.Table:
+    """Each near item's ``k`` best partners in a whole tile, or all its partial counts in a shard of one.
+
+    With ``both_ways``, the same follows for each far item.
+    """
+    sides = _Side(tile["near_items"]), _Side(tile["far_items"])
     found = [np.empty((4, 0), np.int64)]
-    found += [np.stack([near.ids[a], far.ids[b], near.sizes[a] + far.sizes[b], shared]) for a, b, shared in chunks]
+    for near, far in [sides, sides[::-1]] if both_ways else [sides]:
+        if tile.num_rows and tile["is_whole"][0].as_py():
+            chunks = _best_partners(near, far, k, min_shared)
+        else:
+            chunks = _shared_counts(near.row, near.item, far.row, far.item)
+        found += [np.stack([near.ids[a], far.ids[b], near.sizes[a] + far.sizes[b], shared]) for a, b, shared in chunks]
     return pa.table(list(np.hstack(found)), names=["item", "other", "size_sum", "shared"])
 
 

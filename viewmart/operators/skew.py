@@ -24,12 +24,20 @@ _SALT = "_salt"
 _SAMPLED_ROWS_PER_PARTITION = 500
 _NEGLIGIBLE_BYTES = 1 << 20
 _REMEMBERED_MEASURES = 64
+_ROWS_PER_TASK = 2_000_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def share_out(rows: DataFrame, keys: Sequence[str], count: int, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
+    """Shuffle about ``count`` rows by ``keys``, with partitions added to the session's until they fit a task."""
+    if count <= rows_per_task:
+        return rows.repartition(*keys)
+    return rows.repartition(max(shuffle_partitions(rows), math.ceil(count / rows_per_task)), *keys)
+
+
 @dataclass(frozen=True)
 class _Scan:
     """Rows that equal any others with the same plan and size, so that what was measured of them can be reused."""
