@@ -1,21 +1,22 @@
 """The shape of the plans: what keeps the jobs affordable when the tables are a million times larger."""
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.comparing import query_name
+from tests.comparing import query_name, rows_of
 from tests.tables import HAND_ROWS, write_folder
 from viewmart import Star, open_star
 from viewmart.audience import queries as audience
 from viewmart.ingest import queries as ingest
 from viewmart.models import queries as models
 from viewmart.operators import overlap
+from viewmart.reports import listings, standard
 from viewmart.reports import queries as reports
-from viewmart.reports import standard
 from viewmart.sampling import queries as sampling
 
 
@@ -26,15 +27,47 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def shuffled_bytes(rows: DataFrame) -> float:
-    """Runs the plan, and adds up the uncompressed sizes of its shuffles."""
+    """Runs the plan, and adds up the uncompressed sizes of its shuffles. One that is reused counts once."""
     rows.toArrow()
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")
-    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", text.getvalue())
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+).*\n.*- Exchange", text.getvalue())
     assert sizes
     return sum(float(size) * 1024 ** ["B", "KiB", "MiB", "GiB"].index(unit) for size, unit in sizes)
 
 
+def fewest_partitions(rows: DataFrame, key: str) -> int:
+    """The smallest number of partitions among the planned shuffles by a key."""
+    return min(map(int, re.findall(rf"Exchange hashpartitioning\(.*\b{key}#.*, (\d+)\)", plan_of(rows))))
+
+
+def long_tail_star(spark, views: int, broadcast_limit: str) -> Star:
+    """A few users and titles hold most views. Some ids are null, and some are missing from their table or repeated."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    ids = session.range(3000).where("id % 50 != 3").union(session.range(5, 3000, 100))
+    return Star.of(
+        dim_user=ids.selectExpr("id AS user_id", "sha2(string(id), 256) AS user_name", "string(id % 3) AS plan"),
+        dim_title=ids.selectExpr(
+            "id AS title_id", "sha2(string(nullif(id, 2)), 256) AS title", "string(id % 5) AS genre"
+        ),
+        dim_device=session.range(4).selectExpr("id AS device_id", "repeat(string(id), 30) AS device_type"),
+        dim_date=session.range(9).selectExpr(
+            "id AS date_id", "date_from_unix_date(id) AS full_date", "1970 AS year", "int(id % 4 + 1) AS quarter"
+        ),
+        fact_view=session.range(views).selectExpr(
+            "id AS view_id",
+            "nullif(bigint(pow(3000, pmod(hash(id, 1), 9999) / 9999)), 7) AS user_id",
+            "nullif(bigint(pow(3000, pmod(hash(id, 2), 9999) / 9999)), 8) AS title_id",
+            "id % 5 AS device_id",
+            "id div 5 % 10 AS date_id",
+            "int(id % 90) AS minutes_watched",
+            "int(id % 2) AS completed",
+            "int(nullif(id % 6, 0)) AS rating",
+        ),
+    )
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """Collects the plans of the intermediate tables that a query writes."""
@@ -138,6 +171,20 @@ def test_co_viewing_shuffles_few_bytes_per_membership_as_users_and_catalogue_gro
     assert large < 100 and large < 1.2 * small
 
 
+def test_the_viewing_history_is_whole_although_popular_names_and_titles_are_not_shuffled(spark):
+    star = long_tail_star(spark, 40_000, "32k")
+    history = listings.viewing_history(star)
+    assert shuffled_bytes(history) < 100 * 40_000
+    joined = star.fact_view.join(star.dim_user, "user_id").join(star.dim_title, "title_id")
+    joined = joined.join(star.dim_device, "device_id").join(star.dim_date, "date_id")
+    assert Counter(rows_of(history)) == Counter(rows_of(joined.select(*history.columns)))
+
+
+def test_joins_get_more_tasks_than_the_session_has_partitions_when_the_views_are_many(spark):
+    star = long_tail_star(spark, 40_000_000, "-1")
+    assert fewest_partitions(listings.viewing_history(star), "(?:user|title)_id") >= 20
+
+
 def test_a_large_dimension_is_joined_after_aggregating(cluster_like, rough_folder):
     plan = plan_of(open_star(cluster_like, rough_folder).summarize("plan"))
     assert plan.index("SortMergeJoin") < plan.index("HashAggregate(keys=[user_id")

@@ -18,13 +18,17 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from viewmart.functions.expressions import named, one_of
 from viewmart.operators.combine import run_together
-from viewmart.sources.scratch import cached, materialize
+from viewmart.sources.scratch import cached, materialize, materialize_measured
 
 _SALT = "_salt"
 _SAMPLED_ROWS_PER_PARTITION = 500
 _NEGLIGIBLE_BYTES = 1 << 20
 _REMEMBERED_MEASURES = 64
 _ROWS_PER_TASK = 2_000_000
+_BYTES_PER_POPULAR_KEY = 64
+_SAMPLED_ROWS_PER_POPULAR_KEY = 20
+# Popular keys repay a second scan when they spare this share of the rows a shuffle.
+_WORTHWHILE_SHARE = 0.25
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -103,17 +107,19 @@ class HotKeys:
     """The values of ``columns`` that would overload a task. The object is falsy when there are none.
 
     ``condition`` is the SQL test for those values, and ``pieces`` the SQL for how many pieces to cut one into.
+    ``total`` is the number of rows that were searched, or 0 if they were too few to count.
     """
 
     columns: Sequence[str]
     condition: str = "false"
     pieces: str = "1"
+    total: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """A key is hot when it fills half a shuffle partition, so there are at most two per partition.
 
-        Each is cut into pieces of at most an eighth of a partition.
+        Each is cut into pieces of at most an eighth of a partition. No partition counts as larger than fits a task.
         """
         return cls.find_each(rows, [columns])[0]
 
@@ -147,6 +153,7 @@ class HotKeys:
 @lru_cache(_REMEMBERED_MEASURES)
 def _profile(scan: _Scan, keys: tuple[tuple[str, ...], ...], partitions: int) -> list[HotKeys]:
     rows, total = scan.rows, max(scan.rows.count(), 1)
+    partitions = max(partitions, math.ceil(total / _ROWS_PER_TASK))
     sampled = min(total, _SAMPLED_ROWS_PER_PARTITION * partitions)
 
     def fingerprint(columns: Sequence[str]) -> str:
@@ -164,7 +171,9 @@ def _profile(scan: _Scan, keys: tuple[tuple[str, ...], ...], partitions: int) ->
     def hot_keys(columns: Sequence[str], hot: Mapping[int, list[int]]) -> HotKeys:
         cases = (f"WHEN {one_of(fingerprint(columns), values)} THEN {pieces}" for pieces, values in hot.items())
         condition = one_of(fingerprint(columns), (value for values in hot.values() for value in values))
-        return HotKeys(columns, condition, f"CASE {' '.join(cases)} END") if hot else HotKeys(columns)
+        if not hot:
+            return HotKeys(columns, total=total)
+        return HotKeys(columns, condition, f"CASE {' '.join(cases)} END", total)
 
     return list(map(hot_keys, keys, values_by_pieces))
 
@@ -195,20 +204,78 @@ def lookup_each(
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """``lookup`` in several tables, given under their keys, with a single search for hot keys."""
-    fitting = run_together(rows.sparkSession, [partial(can_broadcast, table) for table in tables.values()])
-    joins = list(zip(([on] if isinstance(on, str) else list(on) for on in tables), tables.values(), fitting))
-    shuffled = [keys for keys, _, is_small in joins if not is_small]
-    hot_keys = iter(HotKeys.find_each(rows if probe is None else probe, shuffled))
-    for keys, table, is_small in joins:
-        if is_small:
-            rows = rows.join(F.broadcast(table), keys, how)
+    for keys, table, hot in _joins(rows if probe is None else probe, tables):
+        rows = _join(rows, table, keys, how, hot, spread_by)
+    return rows
+
+
+def widen(rows: DataFrame, tables: Mapping[str, DataFrame], *, spread_by: str) -> DataFrame:
+    """An inner ``lookup_each`` that keeps text out of shuffles, for ``rows`` that are cheap to read several times.
+
+    Text that can be broadcast is added after the last shuffle. So is that of a large table's most wanted keys,
+    whose rows skip the shuffle for that table. The result's columns come in no fixed order.
+    """
+    source, small_tables, popular_parts = rows, [], []
+    for keys, table, hot in _joins(source, tables):
+        has_text = bool(_text_sizes(table))
+        if has_text and hot is None:
+            small_tables.append((keys, table))
+        elif has_text and (popular := _popular_part(source, table, hot)) is not None:
+            found = f"_found_{len(popular_parts)}"
+            bundle = F.struct(*table.drop(*keys).columns).alias(found)
+            listed = F.broadcast(popular.select(*keys))
+            rare = _join(rows.join(listed, keys, "anti"), table.select(*keys, bundle), keys, "inner", hot, spread_by)
+            rows = rare.unionByName(rows.join(listed, keys, "semi"), allowMissingColumns=True)
+            popular_parts.append((keys[0], found, popular.select(F.col(keys[0]).alias("_key"), bundle.alias("_late"))))
         else:
-            hot = next(hot_keys)
-            rows = hot.spread(rows, spread_by).join(never_broadcast(hot.replicate(table)), hot.shuffle_keys, how)
-            rows = rows.drop(_SALT)
+            rows = _join(rows, table, keys, "inner", hot, spread_by)
+    for key, found, popular in popular_parts:
+        rows = rows.join(F.broadcast(popular), F.col(key) == F.col("_key"), "left")
+        rows = rows.withColumn(found, F.coalesce(found, "_late")).select("*", f"{found}.*").drop(found, "_key", "_late")
+    for keys, table in small_tables:
+        rows = rows.join(F.broadcast(table), keys)
     return rows
 
 
+def _joins(
+    probe: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame]
+) -> list[tuple[list[str], DataFrame, HotKeys | None]]:
+    """Each table with its keys and, unless it can be broadcast, the probe's hot values of them."""
+    fitting = run_together(probe.sparkSession, [partial(can_broadcast, table) for table in tables.values()])
+    joins = list(zip(([on] if isinstance(on, str) else list(on) for on in tables), tables.values(), fitting))
+    hot_keys = iter(HotKeys.find_each(probe, [keys for keys, _, is_small in joins if not is_small]))
+    return [(keys, table, None if is_small else next(hot_keys)) for keys, table, is_small in joins]
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: HotKeys | None, spread_by: str
+) -> DataFrame:
+    if hot is None:
+        return rows.join(F.broadcast(table), keys, how)
+    rows, table = hot.spread(rows, spread_by), hot.replicate(table)
+    if hot.total > shuffle_partitions(rows) * _ROWS_PER_TASK:
+        rows, table = (share_out(side, hot.shuffle_keys, hot.total) for side in (rows, table))
+    return rows.join(never_broadcast(table), hot.shuffle_keys, how).drop(_SALT)
+
+
+def _popular_part(rows: DataFrame, table: DataFrame, hot: HotKeys) -> DataFrame | None:
+    """The table's rows for the most frequent keys of a sample, if they fit a broadcast and serve enough of ``rows``."""
+    keys, room = list(hot.columns), _broadcast_limit(rows) // _BYTES_PER_POPULAR_KEY
+    sampled = room * _SAMPLED_ROWS_PER_POPULAR_KEY
+    if not 0 < sampled <= hot.total:
+        return None
+    counts = rows.select(*keys).sample(sampled / hot.total, seed=0).groupBy(*keys).agg(*named(_wanted="count(*)"))
+    while room:
+        top, seen = materialize_measured(counts.orderBy(F.desc("_wanted"), *keys).limit(room), served="sum(_wanted)")
+        if (seen["served"] or 0) < sampled * _WORTHWHILE_SHARE:
+            break
+        popular = materialize(table.join(F.broadcast(top), keys, "semi"))
+        if can_broadcast(popular):
+            return popular
+        room //= 4
+    return None
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Keep Spark from broadcasting a table on the strength of its own estimate."""
     return table.hint("merge") if _planned_bytes(table) <= _broadcast_limit(table) else table

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from viewmart.functions.expressions import named
 from viewmart.functions.measures import MEASURED_COLUMNS, MEASURES, summed
 from viewmart.model import DIM_DATE, DIM_DEVICE, DIM_TITLE, DIM_USER, DIMENSIONS, FACT_VIEW, STAR_TABLES, Table
-from viewmart.operators.skew import can_broadcast, lookup_each, never_broadcast
+from viewmart.operators.skew import can_broadcast, never_broadcast, widen
 
 # Measures per user, title, device and day. ``dimension`` is a position in ``DIMENSIONS``.
 KEY_TOTALS = Table("key_totals", {"dimension": "int", "id": "bigint", **dict.fromkeys(MEASURES, "bigint")})
@@ -100,7 +100,7 @@ class Star:
         """
         needed = (table for table in reversed(DIMENSIONS) if table in known or _supplied(table, columns))
         tables = {dimension.key: self._narrowed(dimension, columns) for dimension in needed}
-        return lookup_each(self.fact_view, tables, spread_by="view_id").selectExpr(*dict.fromkeys(columns))
+        return widen(self.fact_view, tables, spread_by="view_id").selectExpr(*dict.fromkeys(columns))
 
     def summarize(self, *columns: str) -> DataFrame:
         """The measures per combination of ``columns``, over the same rows as ``views``.
