@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.comparing import query_name, rows_of
 from tests.tables import HAND_ROWS, write_folder
 from viewmart import Star, open_star
+from viewmart.audience import cube
 from viewmart.audience import queries as audience
 from viewmart.ingest import queries as ingest
 from viewmart.models import queries as models
@@ -185,6 +186,11 @@ def test_joins_get_more_tasks_than_the_session_has_partitions_when_the_views_are
     assert fewest_partitions(listings.viewing_history(star), "(?:user|title)_id") >= 20
 
 
+def test_more_views_give_the_cube_more_tasks_instead_of_larger_ones(spark):
+    few, many = (cube.audience_cube(long_tail_star(spark, views, "32m")) for views in (20_000_000, 120_000_000))
+    assert fewest_partitions(many, "word") == 6 * fewest_partitions(few, "word")
+
+
 def test_a_large_dimension_is_joined_after_aggregating(cluster_like, rough_folder):
     plan = plan_of(open_star(cluster_like, rough_folder).summarize("plan"))
     assert plan.index("SortMergeJoin") < plan.index("HashAggregate(keys=[user_id")

@@ -5,33 +5,43 @@ from pyspark.sql import DataFrame
 from viewmart.functions.dates import QUARTER_LABEL
 from viewmart.functions.expressions import named
 from viewmart.functions.measures import summed
+from viewmart.operators.skew import share_out
 from viewmart.star import Star
 
 _VIEW_AXES = ("genre", "device_type", "period")
 _SUMS = ("view_count", "total_minutes", "completed_views")
+_VIEWS_PER_EXPANDING_TASK = 500_000
 
 
 def audience_cube(star: Star) -> DataFrame:
     """Totals for every combination of plan, genre, device type and quarter, where null stands for all.
 
     Users are packed 64 to a word, which subtotals merge with a bitwise or. A user has one plan, so viewers
-    add up across plans, and only the other three axes have to be expanded.
+    add up across plans, and only the other three axes have to be expanded. That happens once a word's rows are
+    together, so its subtotals are never shuffled. More views make more tasks, not larger ones.
     """
+    count = star.fact_view.count()
+    cell = ["word", "plan", *_VIEW_AXES]
+    views = star.views("user_id", "plan", "genre", "device_type", "year", "quarter", "minutes_watched", "completed")
+    views = views.select("*", *named(period=QUARTER_LABEL, word="shiftright(user_id, 6)", bit="int(user_id & 63)"))
     words = (
-        star.views("user_id", "plan", "genre", "device_type", "year", "quarter", "minutes_watched", "completed")
-        .groupBy("plan", "genre", "device_type", *named(period=QUARTER_LABEL, word="shiftright(user_id, 6)"))
+        share_out(views, cell, count)
+        .groupBy(*cell)
         .agg(
             *named(
-                users="bit_or(shiftleft(1L, CAST(user_id & 63 AS INT)))",
+                users="bit_or(shiftleft(1L, bit))",
                 view_count="count(*)",
                 total_minutes="sum(minutes_watched)",
                 completed_views="count_if(completed = 1)",
             )
         )
     )
-    subsets = [[axis for bit, axis in enumerate(_VIEW_AXES) if kept >> bit & 1] for kept in range(2 ** len(_VIEW_AXES))]
+    # Grouping sets would make Spark forget that the rows are already partitioned by word.
+    kept_axes = {axis: f"if(getbit(subset, {bit}) = 1, {axis}, NULL)" for bit, axis in enumerate(_VIEW_AXES)}
     per_plan = (
-        words.groupingSets([["word", "plan", *axes] for axes in subsets], "word", "plan", *_VIEW_AXES)
+        share_out(words, ["word"], count, _VIEWS_PER_EXPANDING_TASK)
+        .selectExpr("*", f"explode(sequence(0, {2 ** len(_VIEW_AXES) - 1})) AS subset")
+        .groupBy("word", "plan", "subset", *named(**kept_axes))
         .agg(*named(viewers="bit_count(bit_or(users))", **summed(*_SUMS)))
         .groupBy("plan", *_VIEW_AXES)
         .agg(*named(**summed("viewers", *_SUMS)))
