@@ -66,6 +66,26 @@ def test_only_lines_at_the_ends_of_chunks_are_copied_per_candidate_and_the_earli
     assert sum(rows.count() for rows in copied) < 400
 
 
+def test_lines_are_not_shuffled_for_columns_that_the_unshuffled_lines_rule_out(spark, monkeypatch):
+    copied, by_lead = [], discovery._by_lead
+    monkeypatch.setattr(discovery, "_by_lead", lambda *given: copied.append(by_lead(*given)) or copied[-1])
+    traits = (f"pmod(hash(id div 2, {seed}), 5) AS trait_{seed}" for seed in range(4))
+    found = find_dependencies(spark.range(20_000).selectExpr("id AS line_id", "id div 2 AS account", *traits))
+    assert sorted(rows_of(found.dependencies)) == [("account", f"trait_{seed}", 0) for seed in range(4)]
+    assert max(rows.count() for rows in copied) == 20_000
+
+
+@pytest.mark.parametrize("names", [["day"], ["day", "shift", "blank"]])
+def test_nulls_and_repeats_are_judged_over_the_whole_table_when_each_chunk_looks_constant(cluster_like, names):
+    values = {"day": "nullif(id div 100, 0)", "shift": "id div 200 + int(id = 399)", "blank": "string(NULL)"}
+    columns = (f"{values[name]} AS {name}" for name in names)
+    lines = cluster_like.range(400, numPartitions=4).selectExpr("id AS line_id", *columns)
+    expected = dependencies(names, rows_of(lines.select(names)))
+    found = find_dependencies(lines)
+    assert sorted(rows_of(found.dependencies)) == sorted(expected)
+    assert rows_of(found.violating_lines) == [("day", "shift", 399)] * ("shift" in names)
+
+
 def test_the_command_writes_the_lines_to_remove(spark, rough_folder, tmp_path):
     folders = ["--input", rough_folder, "--output", str(tmp_path)]
     main(["dependencies", *folders, "--only", "raw_device", "--tolerance-pct", "30"])

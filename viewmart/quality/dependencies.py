@@ -1,8 +1,11 @@
 """Discovering which columns nearly determine others (Huhtala et al., "TANE", 1999), and the lines that break that.
 
 A dependency's violations are the fewest lines to remove so that lines equal on its determinant are equal on its
-dependent too. The table is sorted once per column and read in chunks. A determinant is counted in the order of its
-most varied column, its lead, so nearly all its groups lie inside one chunk and their violations are settled there.
+dependent too. Those within any chunks of the table add up to a lower bound, so a first pass over the lines where they
+lie rules out most determinants of little varied columns without a shuffle.
+
+A determinant's most varied column is its lead. The table is sorted once per lead that is left, and read in chunks.
+Nearly all of a determinant's groups then lie inside one chunk, and their violations are settled there.
 
 The values that a chunk's end cuts through, which include all common ones, get only a lower bound. That rules out most
 candidates for certain. For the others, just the lines with those values are counted again, shared out among many tasks,
@@ -10,7 +13,7 @@ level by level from the smallest determinant; one that holds rules out its super
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -103,15 +106,16 @@ def find_dependencies(lines: DataFrame, tolerance_pct: int = 1) -> Discovery:
 
 def _search(lines: DataFrame, columns: list[str], total: int, allowed: int) -> tuple[dict[_Candidate, int], DataFrame]:
     """The violations of each minimal dependency that has at most ``allowed``, and the lines to remove for it."""
-    chunks = materialize(_count_chunks(lines, columns))
+    candidates = _open_candidates(lines, columns, allowed) if total else []
+    # The empty determinant is counted along with the first column.
+    chunks = materialize(_count_chunks(lines, columns, {1, *(candidate.lead or 1 for candidate in candidates)}))
     at_least, settled = _totals(chunks.selectExpr("inline(counts)"), "violations", "if(is_settled, violations, 0)")
-    sets, places = range(1 << len(columns) if total else 0), range(len(columns))
-    candidates = (_Candidate(mask, place) for mask in sets for place in places if not mask >> place & 1)
     possible, holding, broken = [candidate for candidate in candidates if at_least[candidate] <= allowed], {}, []
+    # Stored apart, so that the joins go by the size of these few values and not by that of all the counts.
+    cut_values = materialize(chunks.selectExpr("lead", "explode(cut_codes) AS code").distinct())
 
     def against_cut_values(wanted: list[_Candidate], how: str) -> DataFrame:
         copies = _by_lead(lines, columns, (candidate.lead for candidate in wanted))
-        cut_values = chunks.selectExpr("lead", "explode(cut_codes) AS code").distinct()
         return lookup(copies, cut_values, _LEAD_VALUE, how, spread_by="line_id")
 
     cut = materialize(against_cut_values(possible, "left_semi"))
@@ -130,18 +134,31 @@ def _search(lines: DataFrame, columns: list[str], total: int, allowed: int) -> t
     return holding, union_all(rows.select(*_Candidate._fields, "line_id") for rows in listed)
 
 
-def _count_chunks(lines: DataFrame, columns: list[str]) -> DataFrame:
+def _open_candidates(lines: DataFrame, columns: list[str], allowed: int) -> list[_Candidate]:
+    """The candidates that the unshuffled lines do not rule out. None is violated less than the widest of its lead."""
+    bounds = _per_chunk(lines.select(columns), dependency_bounds.count_widest, dependency_bounds.WIDEST_SCHEMA)
+    at_least = {(widest.lead, widest.dependent): count for widest, count in _totals(bounds, "violations")[0].items()}
+    sets, places = range(1 << len(columns)), range(len(columns))
+    candidates = (_Candidate(mask, place) for mask in sets for place in places if not mask >> place & 1)
+    return [candidate for candidate in candidates if at_least.get((candidate.lead, candidate.dependent), 0) <= allowed]
+
+
+def _count_chunks(lines: DataFrame, columns: list[str], leads: Iterable[int]) -> DataFrame:
     """Per chunk and lead, its ``counts`` and ``cut_codes``. The next column's order sharpens the lower bounds."""
+    # Hashes do not compress, so they are worked out on both sides of the shuffle instead of going through it.
+    codes = {"code": _code("lead", columns), "next_code": _code("2 * lead", columns)}
+    copies = _by_lead(lines, columns, leads).drop("code")
+    ranges = copies.repartitionByRange(shuffle_partitions(lines), "lead", *map(F.expr, codes.values()), "line_id")
+    chunks = ranges.select("lead", *named(**codes), *columns).sortWithinPartitions("lead", *codes)
+    return _per_chunk(chunks.drop("next_code"), dependency_bounds.count_chunk, dependency_bounds.SCHEMA)
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _per_chunk(lines: DataFrame, count: Callable[[pa.Table], pa.RecordBatch], schema: pa.Schema) -> DataFrame:
+    def count_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            yield dependency_bounds.count_chunk(pa.Table.from_batches(chunk))
+            yield count(pa.Table.from_batches(chunk))
 
-    copies = _by_lead(lines, columns, (1 << place for place in range(len(columns))))
-    copies = copies.selectExpr("*", f"{_code('2 * lead', columns)} AS next_code")
-    order = *_LEAD_VALUE, "next_code", "line_id"
-    chunks = copies.repartitionByRange(shuffle_partitions(lines), *order).sortWithinPartitions(*order)
-    return chunks.select(*_LEAD_VALUE, *columns).mapInArrow(count, from_arrow_schema(dependency_bounds.SCHEMA))
+    return lines.mapInArrow(count_each, from_arrow_schema(schema))
 
 
 def _by_lead(lines: DataFrame, columns: list[str], leads: Iterable[int]) -> DataFrame:

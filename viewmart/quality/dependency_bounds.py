@@ -10,8 +10,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_COUNT = {"determinant": pa.int64(), "dependent": pa.int64(), "violations": pa.int64(), "is_settled": pa.bool_()}
+_VIOLATIONS = {"determinant": pa.int64(), "dependent": pa.int64(), "violations": pa.int64()}
+_COUNT = {**_VIOLATIONS, "is_settled": pa.bool_()}
 SCHEMA = pa.schema({"lead": pa.int32(), "cut_codes": pa.list_(pa.int64()), "counts": pa.list_(pa.struct(_COUNT))})
+WIDEST_SCHEMA = pa.schema(_VIOLATIONS)
+
+
+def count_widest(chunk: pa.Table) -> pa.RecordBatch:
+    """Per lead and dependent, the violations of the set of that lead and all later columns, for lines in any order."""
+    codes, found = _numbered(chunk.columns), []
+    for dependent, values in enumerate(codes):
+        determinant, lines, groups = 0, np.arange(len(values)), np.zeros(len(values), np.int64)
+        for column in reversed(range(len(codes))):
+            if column == dependent:
+                continue
+            determinant |= 1 << column
+            _, groups, sizes = np.unique(
+                groups * len(values) + codes[column][lines], return_inverse=True, return_counts=True
+            )
+            has_company = sizes[groups] > 1
+            lines, groups = lines[has_company], groups[has_company]
+            cells, votes = np.unique(groups * len(values) + values[lines], return_counts=True)
+            violations = len(lines) - _kept(cells // len(values), votes)
+            found.append({"determinant": determinant, "dependent": dependent, "violations": violations})
+    return pa.RecordBatch.from_pylist(found, WIDEST_SCHEMA)
 
 
 def count_chunk(chunk: pa.Table) -> pa.RecordBatch:
@@ -72,7 +94,11 @@ def _refine(codes: list[np.ndarray], determinant: int, lines: np.ndarray, groups
         if determinant >> column & 1:
             continue
         cells, finer, sizes = np.unique(groups * len(values) + values[lines], return_inverse=True, return_counts=True)
-        group_starts = np.flatnonzero(np.diff(cells // len(values), prepend=-1))
-        yield determinant, column, len(lines) - np.maximum.reduceat(sizes, group_starts).sum()
+        yield determinant, column, len(lines) - _kept(cells // len(values), sizes)
         if 1 << column > determinant and (has_company := sizes[finer] > 1).any():
             yield from _refine(codes, determinant | 1 << column, lines[has_company], finer[has_company])
+
+
+def _kept(groups: np.ndarray, votes: np.ndarray) -> int:
+    """The lines that have their group's most common value, from the votes for each value in order of the groups."""
+    return np.maximum.reduceat(votes, np.flatnonzero(np.diff(groups, prepend=-1))).sum()
