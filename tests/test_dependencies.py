@@ -86,6 +86,48 @@ def test_nulls_and_repeats_are_judged_over_the_whole_table_when_each_chunk_looks
     assert rows_of(found.violating_lines) == [("day", "shift", 399)] * ("shift" in names)
 
 
+def outvoted(rows: list[tuple], places: list[int], dependent: int) -> set[int]:
+    """The ids, which stand first, of the rows that lack their group's most common value, or earliest among those."""
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row[0]):
+        groups[tuple(row[place] for place in places)].append(row)
+    winners = {key: Counter(row[dependent] for row in group).most_common(1)[0][0] for key, group in groups.items()}
+    return {row[0] for key, group in groups.items() for row in group if row[dependent] != winners[key]}
+
+
+def test_violating_lines_are_listed_without_reading_or_shuffling_the_table_again(spark, tmp_path):
+    traits = (f"pmod(hash(id div 2, {seed}), 9) + int(id % 400 = 1) AS trait_{seed}" for seed in range(3))
+    spark.range(40_000).selectExpr("id AS line_id", "id div 2 AS account", *traits).write.parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    violating = find_dependencies(lines).violating_lines
+    assert violating.count() == 300 and not set(violating.inputFiles()) & set(lines.inputFiles())
+
+
+@pytest.mark.parametrize("tolerance_pct, is_listed_again", [(4, False), (45, True)])
+def test_the_same_lines_are_listed_with_nulls_repeats_and_a_hot_value_whether_or_not_chunks_have_room_for_them(
+    cluster_like, monkeypatch, tolerance_pct, is_listed_again
+):
+    again, inside = [], discovery._inside
+    monkeypatch.setattr(discovery, "_inside", lambda *given: again.append(inside(*given)) or again[-1])
+    dice, names, rows = random.Random(0), ["line_id", "account", "a", "b", "c", "d"], []
+    for line_id in dice.sample(range(-3000, 3000), 3000):
+        account = dice.choice([None, *[0] * 25, *range(100)])
+        is_stray = (dice.random() < tolerance_pct / 125 for _ in range(4))
+        traits = [dice.choice([None, "", " "]) if stray else f"{(account or 0) % 5}" for stray in is_stray]
+        rows.append((line_id, *rows[-1][1:]) if rows and line_id % 50 == 0 else (line_id, account, *traits))
+    columns = "line_id int, account int, a string, b string, c string, d string"
+    found = find_dependencies(frame(cluster_like, columns, rows), tolerance_pct)
+    expected = dependencies(names[1:], [row[1:] for row in rows], tolerance_pct)
+    assert_same_rows(rows_of(found.dependencies), expected)
+    lines = [
+        (determinant, dependent, line_id)
+        for determinant, dependent, _ in expected
+        for line_id in outvoted(rows, list(map(names.index, determinant.split(","))), names.index(dependent))
+    ]
+    assert lines and sorted(rows_of(found.violating_lines)) == sorted(lines)
+    assert (sum(rows.count() for rows in again) > 1000) == is_listed_again
+
+
 def test_the_command_writes_the_lines_to_remove(spark, rough_folder, tmp_path):
     folders = ["--input", rough_folder, "--output", str(tmp_path)]
     main(["dependencies", *folders, "--only", "raw_device", "--tolerance-pct", "30"])

List violating lines while counting in discover_dependencies

Symptom: discover_dependencies shuffled every line twice per lead column, once to count violations and once more to list the violating lines.
Evidence: on 0.02 GB of input it wrote and read 308 MB of shuffle, of which the listing stage alone read 150 MB.
Fix: each sorted chunk now lists the violating lines of its likeliest dependencies as it counts them, and only a chunk that missed one is shuffled again, so the result stays exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1242 -> 970 s, shuffle 6.07 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.26 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 75 MB; at 6 GB of input CPU 5609 -> 3128 s, shuffle 44.54 -> 9.71 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 6.30 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 503 -> 201 MB; with hot keys, at 1 GB of input CPU 1561 -> 1474 s, shuffle 9.43 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.33 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -5,7 +5,8 @@ dependent too. Those within any chunks of the table add up to a lower bound, so
 lie rules out most determinants of little varied columns without a shuffle.
 
 A determinant's most varied column is its lead. The table is sorted once per lead that is left, and read in chunks.
-Nearly all of a determinant's groups then lie inside one chunk, and their violations are settled there.
+Nearly all of a determinant's groups then lie inside one chunk, and their violations are settled there. The same pass
+lists the violating lines of the likeliest dependencies, so only a chunk that missed one is shuffled a second time.
 
 The values that a chunk's end cuts through, which include all common ones, get only a lower bound. That rules out most
 candidates for certain. For the others, just the lines with those values are counted again, shared out among many tasks,
@@ -23,9 +24,9 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from viewmart.functions.expressions import array_of, literal, named, names_where
+from viewmart.functions.expressions import array_of, literal, named, names_where, one_of
 from viewmart.operators.combine import run_together, union_all
 from viewmart.operators.skew import lookup, shuffle_partitions
 from viewmart.quality import dependency_bounds
@@ -37,7 +38,7 @@ cloudpickle.register_pickle_by_value(dependency_bounds)
 
 MAX_COLUMNS = 12
 _BATCHES_PER_CHUNK = 8
-_LINES_PER_BUCKET = 1 << 16
+_LINES_PER_STRETCH = 1 << 16
 _LEAD_VALUE = ["lead", "code"]
 
 
@@ -108,17 +109,15 @@ def _search(lines: DataFrame, columns: list[str], total: int, allowed: int) -> t
     """The violations of each minimal dependency that has at most ``allowed``, and the lines to remove for it."""
     candidates = _open_candidates(lines, columns, allowed) if total else []
     # The empty determinant is counted along with the first column.
-    chunks = materialize(_count_chunks(lines, columns, {1, *(candidate.lead or 1 for candidate in candidates)}))
-    at_least, settled = _totals(chunks.selectExpr("inline(counts)"), "violations", "if(is_settled, violations, 0)")
+    leads = {1, *(candidate.lead or 1 for candidate in candidates)}
+    chunks = materialize(_count_chunks(lines, columns, leads, total, allowed))
+    amounts = "violations", "if(is_settled, violations, 0)", "if(is_unlisted, violations, 0)"
+    at_least, settled, unlisted = _totals(chunks.selectExpr("inline(counts)"), *amounts)
     possible, holding, broken = [candidate for candidate in candidates if at_least[candidate] <= allowed], {}, []
     # Stored apart, so that the joins go by the size of these few values and not by that of all the counts.
     cut_values = materialize(chunks.selectExpr("lead", "explode(cut_codes) AS code").distinct())
-
-    def against_cut_values(wanted: list[_Candidate], how: str) -> DataFrame:
-        copies = _by_lead(lines, columns, (candidate.lead for candidate in wanted))
-        return lookup(copies, cut_values, _LEAD_VALUE, how, spread_by="line_id")
-
-    cut = materialize(against_cut_values(possible, "left_semi"))
+    copies = _by_lead(lines, columns, (candidate.lead for candidate in possible))
+    cut = materialize(lookup(copies, cut_values, _LEAD_VALUE, "left_semi", spread_by="line_id"))
     while level := [candidate for candidate in possible if not any(other.implies(candidate) for other in possible)]:
         broken.append(materialize(_broken_groups(_by_candidate(cut, columns, level))))
         counted = settled + _totals(broken[-1], "violations")[0]
@@ -129,8 +128,12 @@ def _search(lines: DataFrame, columns: list[str], total: int, allowed: int) -> t
     if across_chunks := [candidate for candidate, count in holding.items() if count > settled[candidate]]:
         listed.append(_outvoted(_by_candidate(cut, columns, across_chunks), union_all(broken)))
     if within_chunks := [candidate for candidate in holding if settled[candidate]]:
-        uncut = against_cut_values(within_chunks, "left_anti")
-        listed.append(_outvoted_in_buckets(uncut, columns, within_chunks, total // _LINES_PER_BUCKET + 1))
+        has_missed = f"exists(counts, own -> own.is_unlisted AND {_is_among('own', within_chunks)})"
+        listed.append(_listed_in(chunks.where(f"NOT {has_missed}"), within_chunks))
+        missed_leads = {candidate.lead for candidate in within_chunks if unlisted[candidate]}
+        if again := [candidate for candidate in within_chunks if candidate.lead in missed_leads]:
+            inside = _inside(_by_lead(lines, columns, missed_leads), chunks.where(has_missed), total)
+            listed.append(_outvoted_in_buckets(inside, columns, again))
     return holding, union_all(rows.select(*_Candidate._fields, "line_id") for rows in listed)
 
 
@@ -143,14 +146,16 @@ def _open_candidates(lines: DataFrame, columns: list[str], allowed: int) -> list
     return [candidate for candidate in candidates if at_least.get((candidate.lead, candidate.dependent), 0) <= allowed]
 
 
-def _count_chunks(lines: DataFrame, columns: list[str], leads: Iterable[int]) -> DataFrame:
-    """Per chunk and lead, its ``counts`` and ``cut_codes``. The next column's order sharpens the lower bounds."""
+def _count_chunks(lines: DataFrame, columns: list[str], leads: Iterable[int], total: int, allowed: int) -> DataFrame:
+    """Per chunk and lead, its ``counts``, ``cut_codes`` and ``outvoted``. The next column's order sharpens bounds."""
     # Hashes do not compress, so they are worked out on both sides of the shuffle instead of going through it.
-    codes = {"code": _code("lead", columns), "next_code": _code("2 * lead", columns)}
+    code, next_code = (F.expr(_code(lead, columns)) for lead in ("lead", "2 * lead"))
     copies = _by_lead(lines, columns, leads).drop("code")
-    ranges = copies.repartitionByRange(shuffle_partitions(lines), "lead", *map(F.expr, codes.values()), "line_id")
-    chunks = ranges.select("lead", *named(**codes), *columns).sortWithinPartitions("lead", *codes)
-    return _per_chunk(chunks.drop("next_code"), dependency_bounds.count_chunk, dependency_bounds.SCHEMA)
+    ranges = copies.repartitionByRange(shuffle_partitions(lines), "lead", code, next_code, "line_id")
+    chunks = ranges.select("lead", code.alias("code"), "line_id", *columns)
+    count = partial(dependency_bounds.count_chunk, total=total, allowed=allowed)
+    schema = dependency_bounds.chunk_schema(to_arrow_type(lines.schema["line_id"].dataType))
+    return _per_chunk(chunks.sortWithinPartitions("lead", "code", next_code), count, schema)
 
 
 def _per_chunk(lines: DataFrame, count: Callable[[pa.Table], pa.RecordBatch], schema: pa.Schema) -> DataFrame:
@@ -182,6 +187,12 @@ def _rows_of(entries: Iterable[tuple[int, ...]], names: Sequence[str]) -> str:
     return f"inline(CAST(array({rows}) AS ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in names)}>>))"
 
 
+def _is_among(struct: str, candidates: Iterable[_Candidate]) -> str:
+    """SQL for whether the struct's determinant and dependent are those of one of the candidates."""
+    pairs = (f"{determinant},{dependent}" for determinant, dependent in candidates)
+    return one_of(f"concat({struct}.determinant, ',', {struct}.dependent)", pairs)
+
+
 def _by_candidate(lines: DataFrame, columns: list[str], candidates: Sequence[_Candidate]) -> DataFrame:
     """Each line once per candidate of its lead, with what it must be ``equal_on`` and its dependent's ``value``."""
     kept = ", ".join(f"if(bit_get(determinant, {at}) = 1, {name}, NULL) AS {name}" for at, name in enumerate(columns))
@@ -206,13 +217,30 @@ def _outvoted(members: DataFrame, broken: DataFrame) -> DataFrame:
     return lookup(members, winners, _GROUP, spread_by="line_id").where("NOT value <=> winner")
 
 
-def _outvoted_in_buckets(lines: DataFrame, columns: list[str], candidates: list[_Candidate], buckets: int) -> DataFrame:
-    """As ``_outvoted``, for lines whose lead values are each rarer than a chunk. A line travels once per lead."""
+def _listed_in(chunks: DataFrame, candidates: list[_Candidate]) -> DataFrame:
+    """The outvoted lines that the chunks have listed for the candidates."""
+    wanted = chunks.selectExpr(f"inline(filter(outvoted, own -> {_is_among('own', candidates)}))")
+    return wanted.selectExpr(*_Candidate._fields, "explode(line_ids) AS line_id")
+
+
+def _inside(copies: DataFrame, chunks: DataFrame, total: int) -> DataFrame:
+    """The copies that lie between the two cut codes of one of the chunks, with the first of those as ``bucket``."""
+    # Cutting the codes into equal stretches, of which a chunk covers few, makes this a join on equal keys.
+    stretch = f"shiftright({{}}, {63 - (total // _LINES_PER_STRETCH).bit_length()})".format
+    covered = f"explode(sequence({stretch('cut_codes[0]')}, {stretch('array_max(cut_codes)')}))"
+    spans = chunks.select("lead", *named(bucket="cut_codes[0]", last_code="array_max(cut_codes)", stretch=covered))
+    copies = copies.selectExpr("*", f"{stretch('code')} AS stretch")
+    near = lookup(copies, materialize(spans), ["lead", "stretch"], spread_by="line_id")
+    return near.where("code > bucket AND code < last_code")
+
+
+def _outvoted_in_buckets(lines: DataFrame, columns: list[str], candidates: list[_Candidate]) -> DataFrame:
+    """As ``_outvoted``, for lines in buckets that are no larger than a chunk and hold their lead values whole."""
     by_lead = {own.lead: [tuple(other) for other in candidates if other.lead == own.lead] for own in candidates}
 
     def outvoted(bucket: pa.Table) -> pa.Table:
         return dependency_bounds.list_outvoted(bucket.select(["line_id", *columns]), by_lead[bucket["lead"][0].as_py()])
 
     schema = f"determinant bigint, dependent bigint, line_id {lines.schema['line_id'].dataType.simpleString()}"
-    dealt = lines.selectExpr("lead", f"pmod(code, {buckets}) AS bucket", "line_id", *columns)
+    dealt = lines.select("lead", "bucket", "line_id", *columns)
     return dealt.groupBy("lead", "bucket").applyInArrow(outvoted, schema)

@@ -3,19 +3,25 @@
 A set of columns is a bit mask, and its ``lead`` is its lowest bit. The empty set has the lead 0.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _VIOLATIONS = {"determinant": pa.int64(), "dependent": pa.int64(), "violations": pa.int64()}
-_COUNT = {**_VIOLATIONS, "is_settled": pa.bool_()}
-SCHEMA = pa.schema({"lead": pa.int32(), "cut_codes": pa.list_(pa.int64()), "counts": pa.list_(pa.struct(_COUNT))})
+_COUNTS = pa.list_(pa.struct({**_VIOLATIONS, "is_settled": pa.bool_(), "is_unlisted": pa.bool_()}))
 WIDEST_SCHEMA = pa.schema(_VIOLATIONS)
 
 
+def chunk_schema(line_id: pa.DataType) -> pa.Schema:
+    """What ``count_chunk`` returns for line ids of the given type."""
+    outvoted = pa.list_(pa.struct({"determinant": pa.int64(), "dependent": pa.int64(), "line_ids": pa.list_(line_id)}))
+    return pa.schema({"lead": pa.int32(), "cut_codes": pa.list_(pa.int64()), "counts": _COUNTS, "outvoted": outvoted})
+
+
 def count_widest(chunk: pa.Table) -> pa.RecordBatch:
     """Per lead and dependent, the violations of the set of that lead and all later columns, for lines in any order."""
     codes, found = _numbered(chunk.columns), []
@@ -36,51 +42,84 @@ def count_widest(chunk: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(found, WIDEST_SCHEMA)
 
 
-def count_chunk(chunk: pa.Table) -> pa.RecordBatch:
+def count_chunk(chunk: pa.Table, total: int, allowed: int) -> pa.RecordBatch:
     """Per lead, the violations of the sets that it leads, for lines sorted by their first columns, lead and code.
 
     The lines of a lead's first and last code may go on in other chunks. The counts for all other codes are settled.
+    Their ``outvoted`` lines are listed for the candidates that look most like minimal dependencies of a table in which
+    ``allowed`` of ``total`` lines may violate one. Any other settled violations are marked ``is_unlisted``.
     """
     found = []
     for lead in pc.unique(chunk["lead"]).to_pylist():
-        _, lead_codes, *columns = chunk.filter(pc.equal(chunk["lead"], lead)).columns
+        _, lead_codes, line_ids, *columns = chunk.filter(pc.equal(chunk["lead"], lead)).columns
         codes, cut_codes = _numbered(columns), np.unique(lead_codes.to_numpy()[[0, -1]])
-        is_cut, counts = np.isin(lead_codes.to_numpy(), cut_codes), []
-        for is_settled in np.unique(~is_cut).tolist():
-            lines = np.flatnonzero(is_cut != is_settled)
-            refined = _refine(codes, lead, lines, codes[lead.bit_length() - 1][lines])
-            counts += [(*count, is_settled) for count in refined]
-        found.append({"lead": lead, "cut_codes": cut_codes, "counts": counts})
+        is_cut, groups = np.isin(lead_codes.to_numpy(), cut_codes), codes[lead.bit_length() - 1]
+        cut, settled = (list(_refine(codes, lead, np.flatnonzero(part), groups[part])) for part in (is_cut, ~is_cut))
+        likely = _likely_minimal(settled, np.count_nonzero(~is_cut), total, allowed)
+        listed = _outvoted_ids(line_ids, codes, np.flatnonzero(~is_cut), likely)
+        counts = [(*count, False, False) for count in cut]
+        counts += [(mask, at, count, True, count > 0 and (mask, at) not in listed) for mask, at, count in settled]
+        outvoted = [(*candidate, ids) for candidate, ids in listed.items()]
+        found.append({"lead": lead, "cut_codes": cut_codes, "counts": counts, "outvoted": outvoted})
         if lead == 1:
-            constant = [(0, at, len(values) - np.bincount(values).max(), False) for at, values in enumerate(codes)]
-            found.append({"lead": 0, "cut_codes": [0], "counts": constant})
-    return pa.RecordBatch.from_pylist(found, SCHEMA)
+            strays = (len(values) - np.bincount(values).max() for values in codes)
+            constant = [(0, at, count, False, False) for at, count in enumerate(strays)]
+            found.append({"lead": 0, "cut_codes": [0], "counts": constant, "outvoted": []})
+    return pa.RecordBatch.from_pylist(found, chunk_schema(chunk["line_id"].type))
 
 
 def list_outvoted(chunk: pa.Table, candidates: Sequence[tuple[int, int]]) -> pa.Table:
     """Per determinant and dependent, each ``line_id``, the first column, whose line lacks its group's winning value."""
-    line_ids, *columns = chunk.sort_by("line_id").columns
-    codes, size = _numbered(columns), len(line_ids)
-
-    @cache
-    def groups_of(determinant: int) -> np.ndarray:
-        if not determinant:
-            return np.zeros(size, np.int64)
-        last = determinant.bit_length() - 1
-        return np.unique(groups_of(determinant ^ 1 << last) * size + codes[last], return_inverse=True)[1]
-
-    def outvoted(determinant: int, dependent: int) -> np.ndarray:
-        groups = groups_of(determinant)
-        lines = np.flatnonzero(np.bincount(groups)[groups] > 1)
-        cells, earliest, cell_of_line, votes = np.unique_all(groups[lines] * size + codes[dependent][lines])
+    line_ids, *columns = chunk.columns
+    found = _outvoted_ids(line_ids, _numbered(columns), np.arange(len(chunk)), candidates)
+    determinants, dependents = np.repeat(np.array(list(found), np.int64), list(map(len, found.values())), axis=0).T
+    return pa.table({"determinant": determinants, "dependent": dependents, "line_id": pa.concat_arrays(found.values())})
+
+
+def _likely_minimal(counts: Sequence[tuple], size: int, total: int, allowed: int) -> list[tuple[int, int]]:
+    """The violated candidates nearest to being minimal in ``size`` lines, up to as many violations as lines in all.
+
+    A minimal dependency is within these lines' share of the allowed violations, and each of its subsets is beyond it.
+    """
+    violations, share = {(mask, at): count for mask, at, count in counts}, allowed * size / total
+
+    def distance(candidate: tuple[int, int]) -> float:
+        mask, at = candidate
+        subsets = ((mask ^ 1 << column, at) for column in range(mask.bit_length()) if mask >> column & 1)
+        best_subset = min(violations.get(subset, size) for subset in subsets)
+        return max((violations[candidate] + 1) / (share + 1), (share + 1) / (best_subset + 1))
+
+    ranked = sorted((candidate for candidate, count in violations.items() if 0 < count <= allowed), key=distance)
+    return [candidate for candidate, so_far in zip(ranked, accumulate(map(violations.get, ranked))) if so_far <= size]
+
+
+def _outvoted_ids(
+    line_ids: pa.ChunkedArray, codes: list[np.ndarray], lines: np.ndarray, candidates: Sequence[tuple[int, int]]
+) -> dict[tuple[int, int], pa.Array]:
+    """Per candidate, the ids of the given lines that lack their group's winning value. The lowest id wins a tie."""
+    line_ids = line_ids.combine_chunks()
+    lines = lines[pc.sort_indices(line_ids.take(lines)).to_numpy()]
+    found = _outvoted(codes, candidates, 0, lines, np.zeros_like(lines))
+    return {candidate: line_ids.take(outvoted) for candidate, outvoted in found}
+
+
+def _outvoted(
+    codes: list[np.ndarray], candidates: Sequence[tuple[int, int]], prefix: int, lines: np.ndarray, groups: np.ndarray
+) -> Iterator[tuple]:
+    """Each candidate with its outvoted lines, given the groups of the columns that all the determinants begin with."""
+    size, by_next_column = len(codes[0]), defaultdict(list)
+    for determinant, dependent in candidates:
+        if rest := determinant ^ prefix:
+            by_next_column[(rest & -rest).bit_length() - 1].append((determinant, dependent))
+            continue
+        cells, earliest, cell_of_line, votes = np.unique_all(groups * size + codes[dependent][lines])
         ranking = np.lexsort((earliest, -votes, cells // size))
         winners = ranking[np.diff(cells[ranking] // size, prepend=-1) > 0]
-        return lines[~np.isin(cell_of_line, winners)]
-
-    found = [outvoted(*candidate) for candidate in candidates]
-    determinants, dependents = np.repeat(np.array(candidates, np.int64), list(map(len, found)), axis=0).T
-    listed = line_ids.take(np.concatenate(found))
-    return pa.table({"determinant": determinants, "dependent": dependents, "line_id": listed})
+        yield (determinant, dependent), lines[~np.isin(cell_of_line, winners)]
+    for column, longer in by_next_column.items():
+        _, finer, sizes = np.unique(groups * size + codes[column][lines], return_inverse=True, return_counts=True)
+        has_company = sizes[finer] > 1
+        yield from _outvoted(codes, longer, prefix | 1 << column, lines[has_company], finer[has_company])
 
 
 def _numbered(columns: Sequence[pa.ChunkedArray]) -> list[np.ndarray]:
@@ -101,4 +140,4 @@ def _refine(codes: list[np.ndarray], determinant: int, lines: np.ndarray, groups
 
 def _kept(groups: np.ndarray, votes: np.ndarray) -> int:
     """The lines that have their group's most common value, from the votes for each value in order of the groups."""
-    return np.maximum.reduceat(votes, np.flatnonzero(np.diff(groups, prepend=-1))).sum()
+    return int(np.maximum.reduceat(votes, np.flatnonzero(np.diff(groups, prepend=-1))).sum())
