@@ -16,7 +16,7 @@ from viewmart.operators.graph import connected_components, page_rank
 from viewmart.operators.ordering import number_rows, running_totals, with_previous
 from viewmart.operators.overlap import most_overlapping
 from viewmart.operators.ranges import explode_range, fill_gaps
-from viewmart.operators.skew import HotKeys, lookup, with_group_minimum
+from viewmart.operators.skew import HotKeys, Probe, lookup, with_group_minimum
 
 COLUMNS = "id bigint, key bigint, value bigint"
 
@@ -137,3 +137,11 @@ def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_a_shared_probe_finds_the_hot_keys_that_separate_searches_find(cluster_like):
+    rows = cluster_like.range(900).selectExpr("id", "if(id % 3 = 0, NULL, id) AS blank", "greatest(id, 400) AS common")
+    probe = Probe(rows, 900, rows.columns)
+    for name, hot_rows in {"id": 0, "blank": 300, "common": 401}.items():
+        hot = HotKeys.find(probe, [name])
+        assert hot == HotKeys.find(rows, [name]) and rows.where(hot.condition).count() == hot_rows

@@ -15,8 +15,9 @@ from viewmart import StarStore
 from viewmart.cli import main
 from viewmart.model import DAMAGED_RECORDS, DIM_DEVICE, DIM_USER, EXPORTS, FACT_VIEW, Table
 from viewmart.plans.load import load_text_export
+from viewmart.sources import csv_records
 from viewmart.sources.tables import SchemaError
-from viewmart.sources.text_export import TEXT_FORMATS, read_text_table
+from viewmart.sources.text_export import TEXT_FORMATS, read_text_export, read_text_table
 
 USERS, DEVICES, DAY = EXPORTS[DIM_USER], EXPORTS[DIM_DEVICE], date(2025, 1, 2)
 TEXTS = [None, "", " padded\t", 'say "hi"', '"', "a,b", "two\nlines", "\r", "a\r\n\r\nb\r\n", "\n", "\\", r"\N", "null"]
@@ -96,6 +97,44 @@ def test_last_lines_that_look_like_first_lines_are_not_taken_for_them(spark, tmp
     assert (sorted(intact), damaged) == (expected, []) and len(expected) == 5
 
 
+def test_csv_without_open_quotes_is_not_sorted_and_a_sound_table_is_not_searched_for_damage(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(csv_records, "number_rows", lambda *_: pytest.fail("the lines were sorted"))
+    rows = [user(line_id, text) for line_id, text in enumerate(TEXTS) if "\n" not in (text or "")]
+    (tmp_path / "raw_user.csv").write_bytes("\r\n\n".join(record(USERS, row, "csv") for row in rows).encode())
+    intact, damaged = read_text_table(spark, str(tmp_path), USERS, "csv")
+    assert_same_rows(rows_of(intact), rows)
+    assert damaged.inputFiles() == [] and damaged.columns == [*DAMAGED_RECORDS.columns, "failed_rules"]
+
+
+@pytest.mark.parametrize("text_format", TEXT_FORMATS)
+def test_the_line_counts_leave_out_null_and_repeated_line_ids_and_cover_empty_tables(spark, tmp_path, text_format):
+    lines = {DEVICES: [(1, None, None, ""), (2, 1, "TV", "A"), (2, 1, "TV", "A"), (None, 2, "TV", "B")]}
+    for raw in EXPORTS.values():
+        text = "\n".join(record(raw, row, text_format) for row in lines.get(raw, []))
+        (tmp_path / f"{raw.name}.{text_format}").write_text(text)
+    export = read_text_export(spark, str(tmp_path), text_format)
+    assert export.line_counts == dict.fromkeys(EXPORTS, 0) | {DIM_DEVICE: 1}
+    assert rows_of(export.lines[DIM_DEVICE]) == [(1, None, None, "")]
+    reasons = Counter(rows_of(export.damaged.select("line_id", "failed_rules")))
+    assert reasons == {(2, "unique:line_id"): 2, (None, "null:line_id"): 1}
+
+
+def test_a_load_samples_each_table_once_and_scans_none_to_count_it(cluster_like, tmp_path, monkeypatch):
+    for table, raw in EXPORTS.items():
+        rows = [(line_id, *row) for line_id, row in enumerate(HAND_ROWS[table])]
+        (tmp_path / f"{raw.name}.json").write_text("\n".join(record(raw, row, "json") for row in rows), "utf-8")
+    kind, scans = type(cluster_like.range(0)), []
+    count, sample = kind.count, kind.sample
+    monkeypatch.setattr(kind, "count", lambda rows: scans.append("count") or count(rows))
+    monkeypatch.setattr(kind, "sample", lambda *given, **named: scans.append("sample") or sample(*given, **named))
+    store = StarStore(cluster_like, str(tmp_path / "star"))
+    load_text_export(store, str(tmp_path), "json")
+    assert scans == ["sample"] * len(EXPORTS)
+    assert_same_rows(rows_of(store.open().fact_view), HAND_ROWS[FACT_VIEW])
+
+
 def test_a_foreign_header_or_a_missing_table_stops_the_load(spark, tmp_path):
     with pytest.raises(SchemaError, match="must have the columns"):
         read(spark, tmp_path, DEVICES, "csv", b"line_id,device_id,os,device_type\n1,1,Alpha,TV\n")

@@ -102,6 +102,22 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+@dataclass(frozen=True)
+class Probe:
+    """Rows to look for hot keys in, with what spares the search some scans of them.
+
+    ``count`` is their number, if that is known. One sample serves all searches for any of the columns ``keys``.
+    """
+
+    rows: DataFrame
+    count: int | None = None
+    keys: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame | Probe) -> Probe:
+        return rows if isinstance(rows, cls) else cls(rows)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``columns`` that would overload a task. The object is falsy when there are none.
@@ -116,7 +132,7 @@ class HotKeys:
     total: int = 0
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+    def find(cls, rows: DataFrame | Probe, columns: Sequence[str]) -> HotKeys:
         """A key is hot when it fills half a shuffle partition, so there are at most two per partition.
 
         Each is cut into pieces of at most an eighth of a partition. No partition counts as larger than fits a task.
@@ -124,11 +140,14 @@ class HotKeys:
         return cls.find_each(rows, [columns])[0]
 
     @classmethod
-    def find_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+    def find_each(cls, rows: DataFrame | Probe, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
         """The hot values of several keys, from one sample of the rows."""
-        if not keys or _is_negligible(rows):
+        probe = Probe.of(rows)
+        if not keys or _is_negligible(probe.rows):
             return [cls(columns) for columns in keys]
-        return _profile(_Scan.of(rows), tuple(map(tuple, keys)), shuffle_partitions(rows))
+        searched = tuple(dict.fromkeys([*((name,) for name in probe.keys), *map(tuple, keys)]))
+        found = _profile(_Scan.of(probe.rows), searched, shuffle_partitions(probe.rows), probe.count)
+        return [found[searched.index(tuple(columns))] for columns in keys]
 
     def __bool__(self) -> bool:
         return self.condition != "false"
@@ -151,8 +170,8 @@ class HotKeys:
 
 
 @lru_cache(_REMEMBERED_MEASURES)
-def _profile(scan: _Scan, keys: tuple[tuple[str, ...], ...], partitions: int) -> list[HotKeys]:
-    rows, total = scan.rows, max(scan.rows.count(), 1)
+def _profile(scan: _Scan, keys: tuple[tuple[str, ...], ...], partitions: int, row_count: int | None) -> list[HotKeys]:
+    rows, total = scan.rows, max(scan.rows.count() if row_count is None else row_count, 1)
     partitions = max(partitions, math.ceil(total / _ROWS_PER_TASK))
     sampled = min(total, _SAMPLED_ROWS_PER_PARTITION * partitions)
 
@@ -201,7 +220,7 @@ def lookup_each(
     how: str = "inner",
     *,
     spread_by: str,
-    probe: DataFrame | None = None,
+    probe: DataFrame | Probe | None = None,
 ) -> DataFrame:
     """``lookup`` in several tables, given under their keys, with a single search for hot keys."""
     for keys, table, hot in _joins(rows if probe is None else probe, tables):
@@ -238,10 +257,11 @@ def widen(rows: DataFrame, tables: Mapping[str, DataFrame], *, spread_by: str) -
 
 
 def _joins(
-    probe: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame]
+    probe: DataFrame | Probe, tables: Mapping[str | tuple[str, ...], DataFrame]
 ) -> list[tuple[list[str], DataFrame, HotKeys | None]]:
     """Each table with its keys and, unless it can be broadcast, the probe's hot values of them."""
-    fitting = run_together(probe.sparkSession, [partial(can_broadcast, table) for table in tables.values()])
+    spark = Probe.of(probe).rows.sparkSession
+    fitting = run_together(spark, [partial(can_broadcast, table) for table in tables.values()])
     joins = list(zip(([on] if isinstance(on, str) else list(on) for on in tables), tables.values(), fitting))
     hot_keys = iter(HotKeys.find_each(probe, [keys for keys, _, is_small in joins if not is_small]))
     return [(keys, table, None if is_small else next(hot_keys)) for keys, table, is_small in joins]
@@ -304,7 +324,13 @@ def repeated_lookup(
 
 
 def with_group_minimum(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, *, spread_by: str, probe: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    *,
+    spread_by: str,
+    probe: DataFrame | Probe | None = None,
 ) -> DataFrame:
     """Add the smallest ``value`` among the rows with equal ``keys``, nulls being equal, as column ``name``.
 

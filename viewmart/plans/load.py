@@ -46,14 +46,20 @@ def describe_star(store: StarStore) -> DataFrame:
     return union_all(run_together(spark, [partial(describe, name) for name in found]))
 
 
-def load_star(store: StarStore, export: Mapping[Table, DataFrame], damaged: DataFrame | None = None) -> None:
+def load_star(
+    store: StarStore,
+    export: Mapping[Table, DataFrame],
+    damaged: DataFrame | None = None,
+    line_counts: Mapping[Table, int] | None = None,
+) -> None:
     """Replace the star with the sound lines of a bulk export, keeping their ids, and quarantine the rest.
 
     An earlier stored star stays readable throughout, and is still the star if the load fails.
     ``damaged`` are the export's unreadable records, which go to quarantine in the same commit.
+    ``line_counts`` are as for ``screen_export``.
     """
     with scratch_scope(store.spark):
-        screened = screen_export(export)
+        screened = screen_export(export, line_counts)
         batch = store.begin_reload()
 
         def write_tables() -> None:
@@ -74,7 +80,7 @@ def load_text_export(store: StarStore, folder: str, text_format: str) -> DataFra
     """
     with scratch_scope(store.spark):
         export = read_text_export(store.spark, folder, text_format)
-        load_star(store, export.lines, export.damaged)
+        load_star(store, export.lines, export.damaged, export.line_counts)
     state, damaged = store.state(), store.quarantined(DAMAGED_RECORDS)
 
     def counts(table: Table, source: Table) -> DataFrame:

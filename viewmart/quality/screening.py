@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from viewmart.functions.expressions import names_where
 from viewmart.model import DIMENSIONS, FACT_VIEW, Table
 from viewmart.operators.combine import run_together
-from viewmart.operators.skew import HotKeys, lookup_each, with_group_minimum
+from viewmart.operators.skew import HotKeys, Probe, lookup_each, with_group_minimum
 from viewmart.sources.scratch import materialize
 
 PASSED = "failed_rules = ''"
@@ -27,34 +27,54 @@ class Screened:
     refused: DataFrame
 
 
-def screen_export(export: Mapping[Table, DataFrame]) -> dict[Table, Screened]:
-    """Screen all five tables. The dimensions go first, because a view is sound only if its four rows pass."""
-    screened = {}
+def screen_export(
+    export: Mapping[Table, DataFrame], line_counts: Mapping[Table, int] | None = None
+) -> dict[Table, Screened]:
+    """Screen all five tables. The dimensions go first, because a view is sound only if its four rows pass.
+
+    Each table that has an entry in ``line_counts`` is spared the scan that would count it.
+    """
+    screened, line_counts = {}, line_counts or {}
 
     def screen(table: Table) -> None:
-        screened[table] = screen_lines(export[table], table, lambda parent: screened[parent].passed)
+        count = line_counts.get(table)
+        screened[table] = screen_lines(export[table], table, lambda parent: screened[parent].passed, count=count)
 
-    # Hot keys are remembered, so the search among the views' ids need not wait for the dimensions.
-    find_hot_ids = partial(HotKeys.find, export[FACT_VIEW], [FACT_VIEW.key])
+    # Hot keys are remembered, so the one search among the views need not wait for the dimensions.
+    views = _probe(export[FACT_VIEW], FACT_VIEW, line_counts.get(FACT_VIEW))
+    find_hot_ids = partial(HotKeys.find, views, [FACT_VIEW.key])
     run_together(export[FACT_VIEW].sparkSession, [find_hot_ids, *(partial(screen, table) for table in DIMENSIONS)])
     screen(FACT_VIEW)
     return screened
 
 
 def screen_lines(
-    lines: DataFrame, table: Table, parent_rows: Callable[[Table], DataFrame], ignore_key: bool = False
+    lines: DataFrame,
+    table: Table,
+    parent_rows: Callable[[Table], DataFrame],
+    ignore_key: bool = False,
+    count: int | None = None,
 ) -> Screened:
     """Screen lines meant for ``table``. Only the ids and reasons of the refused ones are stored on the way.
 
     ``parent_rows`` gives the accepted rows of each table that the lines refer to. Among otherwise sound
     lines that share a unique value, the lowest ``line_id`` passes; a faulty line claims no value.
     With ``ignore_key`` the lines' own ids are not checked, as when new ones will be assigned.
+    ``count`` is the number of lines, if that is known.
     """
-    failures = materialize(_failures(lines, table, parent_rows, ignore_key))
+    failures = materialize(_failures(lines, table, parent_rows, ignore_key, _probe(lines, table, count)))
     return Screened(lines.join(failures, "line_id", "left_anti"), lines.join(failures, "line_id"))
 
 
-def _failures(lines: DataFrame, table: Table, parent_rows: Callable[[Table], DataFrame], ignore_key: bool) -> DataFrame:
+def _probe(lines: DataFrame, table: Table, count: int | None) -> Probe:
+    """One search for the hot values of all columns that the lines may be shuffled by."""
+    keys = [*table.unique, *(parent.key for parent in table.parents)]
+    return Probe(lines, count, [key for key in keys if key in lines.columns])
+
+
+def _failures(
+    lines: DataFrame, table: Table, parent_rows: Callable[[Table], DataFrame], ignore_key: bool, probe: Probe
+) -> DataFrame:
     ignored = {table.key} if ignore_key else set()
     faults = {f"null:{column}": f"{column} IS NULL" for column in table.mandatory if column not in ignored}
     faults |= {f"domain:{column}": f"({rule}) IS FALSE" for column, rule in table.domains.items()}
@@ -62,13 +82,13 @@ def _failures(lines: DataFrame, table: Table, parent_rows: Callable[[Table], Dat
     parents = {parent.key: parent_rows(parent) for parent in table.parents}
     flags = {key: rows.selectExpr(key, f"true AS _has_{key}") for key, rows in parents.items()}
     faults |= {f"reference:{key}": f"{key} IS NOT NULL AND _has_{key} IS NULL" for key in parents}
-    rows = lookup_each(lines, flags, "left", spread_by="line_id")
+    rows = lookup_each(lines, flags, "left", spread_by="line_id", probe=probe)
 
     # Only the unique columns and the verdict so far go through the shuffle that finds repeats.
     unique = [column for column in table.unique if column not in ignored]
     sound_line = "if(broken = '', line_id, NULL) AS sound_line"
     rows = rows.selectExpr("line_id", *unique, f"{names_where(faults)} AS broken", sound_line)
     for column in unique:
-        rows = with_group_minimum(rows, [column], "sound_line", f"first_{column}", spread_by="line_id", probe=lines)
+        rows = with_group_minimum(rows, [column], "sound_line", f"first_{column}", spread_by="line_id", probe=probe)
     repeats = names_where({f"unique:{column}": f"sound_line > first_{column}" for column in unique}) if unique else "''"
     return rows.selectExpr("line_id", f"concat(broken, {repeats}) AS failed_rules").where(FAILED)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from viewmart.functions.expressions import literal, named
 from viewmart.operators.ordering import number_rows, with_previous
 from viewmart.operators.skew import lookup
-from viewmart.sources.scratch import materialize_measured
+from viewmart.sources.scratch import materialize, materialize_measured
 
 MAX_RECORD_LINES = 100_000
 
@@ -19,6 +19,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\n]*+)'
 _OPENING = rf'\A(?:{_FIELD},)++"{_INSIDE_QUOTES}\z'
 _CLOSING = rf'\A{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z'
+_HAS_ODD_QUOTES = """(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
 
 
 def is_record(text: str, fields: int) -> str:
@@ -43,12 +44,16 @@ def join_quoted_lines(lines: DataFrame, fields: int) -> DataFrame:
 
     The lines of a record that has more than ``MAX_RECORD_LINES`` stay apart.
     """
+    if lines.select("text").where(_HAS_ODD_QUOTES).isEmpty():
+        return lines.select("file", "text")
     lines = number_rows(lines, ["file", "block", "turn"], "line").select("file", "line", "text")
-    odd = lines.where("""(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1""")
+    # These few lines are read several times, and their true size decides how the others are joined to them.
+    odd = materialize(lines.where(_HAS_ODD_QUOTES))
     spans = with_previous(odd, "file", ["line"], {"first": "line", "opening": "text"}).where(
         f"opening RLIKE {literal(_OPENING)} AND text RLIKE {literal(_CLOSING)} AND line - first < {MAX_RECORD_LINES}"
     )
-    parts = lookup(lines, spans.selectExpr("first", "explode(sequence(first, line)) AS line"), "line", spread_by="line")
+    spanned = materialize(spans.selectExpr("first", "explode(sequence(first, line)) AS line"))
+    parts = lookup(lines, spanned, "line", spread_by="line")
     whole = named(last="max(line)", text=r"array_join(sort_array(collect_list((line, text))).text, '\n')")
     joined = parts.groupBy("file", "first").agg(*whole).where(is_record("text", fields))
     joined, seen = materialize_measured(joined, records="count(*)")

@@ -11,7 +11,7 @@ Dates are written YYYY-MM-DD. A damaged record is set aside with its raw text an
     unique:line_id  it shares that place with another record, so that neither can claim it
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,7 @@ from viewmart.model import DAMAGED_RECORDS, EXPORTS, Table
 from viewmart.operators.combine import run_together, union_all
 from viewmart.operators.skew import lookup
 from viewmart.sources import csv_records, files
-from viewmart.sources.scratch import materialize, materialize_measured
+from viewmart.sources.scratch import materialize_measured
 from viewmart.sources.tables import SchemaError
 
 TEXT_FORMATS = ("csv", "json")
@@ -32,25 +32,36 @@ _HEADER = r'\A(?=.*line_id)"?[A-Za-z_]\w*+"?(?:,"?\w++"?)++\z'
 _DATE = r"\A[+-]?\d{4,}-\d\d-\d\d\z"
 # Where the id of a record that cannot be parsed is looked for.
 _LINE_ID = {"csv": r'\A"?(-?\d+)"?(?:,|\z)', "json": r'"line_id"\s*:\s*"?(-?\d+)'}
+_COUNTS = {"intact": "count_if(failed_rules = '')", "damaged": "count_if(failed_rules != '')"}
 
 
 @dataclass(frozen=True)
 class TextExport:
-    """The intact lines, keyed by the star table that each is meant for, and the ``DAMAGED_RECORDS`` of all tables."""
+    """The intact lines and their number, by the star table that they are meant for, and all ``DAMAGED_RECORDS``."""
 
     lines: Mapping[Table, DataFrame]
     damaged: DataFrame
+    line_counts: Mapping[Table, int]
 
 
 def read_text_export(spark: SparkSession, folder: str, text_format: str) -> TextExport:
     """Parse the five tables once, into scratch space. A missing table or a foreign header raises ``SchemaError``."""
-    readers = [partial(read_text_table, spark, folder, table, text_format) for table in EXPORTS.values()]
-    intact, damaged = zip(*run_together(spark, readers))
-    return TextExport(dict(zip(EXPORTS, intact)), union_all(damaged))
+    counts = {}
 
+    def read(table: Table) -> tuple[DataFrame, DataFrame]:
+        return read_text_table(spark, folder, EXPORTS[table], text_format, lambda count: counts.update({table: count}))
 
-def read_text_table(spark: SparkSession, folder: str, table: Table, text_format: str) -> tuple[DataFrame, DataFrame]:
-    """One table's intact lines, typed as declared, and its damaged records."""
+    intact, damaged = zip(*run_together(spark, [partial(read, table) for table in EXPORTS]))
+    return TextExport(dict(zip(EXPORTS, intact)), union_all(damaged), counts)
+
+
+def read_text_table(
+    spark: SparkSession, folder: str, table: Table, text_format: str, on_count: Callable[[int], None] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """One table's intact lines, typed as declared, and its damaged records.
+
+    ``on_count`` is given the number of intact lines, which are counted as they are parsed.
+    """
     if text_format not in TEXT_FORMATS:
         raise ValueError(f"the format must be one of {', '.join(TEXT_FORMATS)}")
     path = f"{folder}/{table.name}.{text_format}"
@@ -64,17 +75,22 @@ def read_text_table(spark: SparkSession, folder: str, table: Table, text_format:
     )
     values = _csv_values(lines, table) if text_format == "csv" else _json_values(lines, table)
     records = _typed(values, table, _LINE_ID[text_format])
-    stored, seen = materialize_measured(_stored(records, table), foreign="min(if(failed_rules = 'header', file, NULL))")
+    foreign = "min(if(failed_rules = 'header', file, NULL))"
+    stored, seen = materialize_measured(_stored(records, table), foreign=foreign, **_COUNTS)
     if seen["foreign"]:
         raise SchemaError(f"table {table.name} must have the columns {', '.join(table.columns)} (in {seen['foreign']})")
 
     uses = stored.where("failed_rules = ''").groupBy("line_id").count()
-    repeated, seen = materialize_measured(uses.where("count > 1"), ids="count(*)")
-    if seen["ids"]:
+    repeated, repeats = materialize_measured(uses.where("count > 1"), ids="count(*)")
+    if repeats["ids"]:
         verdict = "if(failed_rules = '' AND count > 1, 'unique:line_id', failed_rules) AS failed_rules"
         marked = lookup(records, repeated, "line_id", "left", spread_by="text", probe=stored)
-        stored = materialize(_stored(marked.selectExpr(*table.columns, "file", "text", verdict), table))
-    damaged = stored.where("failed_rules != ''").selectExpr("*", f"{literal(table.name)} AS table_name")
+        records = marked.selectExpr(*table.columns, "file", "text", verdict)
+        stored, seen = materialize_measured(_stored(records, table), **_COUNTS)
+    if on_count:
+        on_count(seen["intact"])
+    damaged = stored.where("failed_rules != ''") if seen["damaged"] else stored.limit(0)
+    damaged = damaged.selectExpr("*", f"{literal(table.name)} AS table_name")
     intact = stored.where("failed_rules = ''")
     return intact.select(*table.columns), damaged.select(*DAMAGED_RECORDS.columns, "failed_rules")
 
