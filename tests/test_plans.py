@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparing import against_sql, assert_matches_sql, fetch, query_name, rows_of
 from tests.tables import HAND_ROWS, calendar_row, form, frame, signup
+from tests.test_scaling import plan_of
 from viewmart import StarStore, open_star
 from viewmart.model import DIM_DATE, DIM_TITLE, DIM_USER, EXPORTS, FACT_VIEW, STAR_TABLES, SUBMISSIONS, WATCH_PROGRESS
 from viewmart.plans import append, history, load, playback, publish, queries, script, sql, summary, totals
@@ -121,6 +122,40 @@ def test_a_form_may_name_an_account_from_earlier_in_its_batch_but_not_from_later
     assert append.append_views(store, later) == append.AppendResult(3, 0, 12)
 
 
+def test_only_signups_and_refused_forms_are_sorted_for_new_accounts(spark, store, monkeypatch):
+    numbered, assign = [], append.assign_keys
+    monkeypatch.setattr(append, "assign_keys", lambda rows, *how: numbered.append(rows.count()) or assign(rows, *how))
+    append.append_views(store, frame(spark, SUBMISSIONS, [signup(0), form(1, rating="9"), *map(form, range(2, 50))]))
+    append.append_views(store, frame(spark, SUBMISSIONS, list(map(form, range(50, 60)))))
+    assert numbered == [2, 49, 10]
+
+
+def test_new_forms_are_not_joined_to_the_handled_ones_and_a_replay_is_not_checked(spark, store, tmp_path, monkeypatch):
+    append.append_views(store, frame(spark, SUBMISSIONS, [form(1)]))
+    frame(spark, SUBMISSIONS, [form(2), form(3)]).write.parquet(f"{tmp_path}/forms")
+    forms, read, check = spark.read.parquet(f"{tmp_path}/forms"), [], append.check_forms
+
+    def check_forms(rows, star, probe):
+        read.append(set(rows.inputFiles()))
+        return check(rows, star, probe)
+
+    monkeypatch.setattr(append, "check_forms", check_forms)
+    assert [append.append_views(store, forms).accepted for _ in range(2)] == [2, 0]
+    assert read == [set(forms.inputFiles()), set()]
+
+
+def test_null_answers_repeats_and_empty_or_wholly_refused_batches_are_handled_once(cluster_like, hand_folder):
+    store, blank = scratch_copy(cluster_like, hand_folder), (2, datetime(2026, 9, 9), *[None] * 10)
+    batches = [[blank, blank], [], [signup(1), signup(1), blank, form(3, "2026-08-08", user_id=6)]]
+    results = [append.append_views(store, frame(cluster_like, SUBMISSIONS, forms)) for forms in batches]
+    assert [(result.accepted, result.rejected) for result in results] == [(0, 1), (0, 0), (2, 0)]
+    reasons = "age,completed,device_id,minutes_watched,plan,title_id"
+    assert rows_of(store.quarantined(SUBMISSIONS)) == [(*blank, reasons)]
+    assert rows_of(store.rows_added(DIM_DATE, after_batch=0)) == [calendar_row(6, date(2026, 8, 8))]
+    views = sorted(rows_of(store.rows_added(FACT_VIEW, after_batch=0)))
+    assert views == [(8, 6, 1, 1, 2, 30, 0, None), (9, 6, 1, 1, 6, 30, 0, None)]
+
+
 def test_a_retry_recovers_forms_once_and_leaves_the_others_with_their_present_reasons(spark, store, monkeypatch):
     def reasons() -> list[tuple]:
         return sorted(rows_of(store.quarantined(SUBMISSIONS).select("submission_id", "failed_rules")))
@@ -173,6 +208,23 @@ def test_a_compacted_star_has_the_same_rows_and_remembers_what_it_handled(spark,
     assert again == {append.AppendResult(0, 0, 10)}
 
 
+@pytest.mark.parametrize("split_bytes", [20_000, 1 << 27])
+def test_compaction_shuffles_nothing_and_writes_a_file_per_split(spark, hand_folder, monkeypatch, split_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    store, others = scratch_copy(session, hand_folder), [f"1 AS {name}" for name in list(FACT_VIEW.columns)[1:]]
+    for start in (1000, 2000, 3000):
+        batch = store.begin_append()
+        batch.write(FACT_VIEW, session.range(start, start + 1000, 1, 4).selectExpr("id AS view_id", *others))
+        batch.commit()
+    folder, plans, store_rows = Path(store.folder.removeprefix("file:"), FACT_VIEW.file_name), [], Batch.store_rows
+    monkeypatch.setattr(Batch, "store_rows", lambda *given: plans.append(plan_of(given[-1])) or store_rows(*given))
+    store.compact()
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert len(list(folder.glob("batch=4/*.parquet"))) in (range(2, 6) if split_bytes == 20_000 else [1])
+    assert sorted(row[0] for row in rows_of(store.rows_added(FACT_VIEW, after_batch=1))) == list(range(2000, 4000))
+
+
 def test_a_star_cannot_be_copied_onto_itself(store):
     with pytest.raises(StoreError, match="onto itself"):
         store.replace({FACT_VIEW: store.open().fact_view})

Stop rereading forms and batches in compact_star

Symptom: compact_star read each batch of forms over a dozen times, ran its last reference join twice, checked a replay in full and read the batches twice to merge them.
Evidence: on 0.07 GB it took 217 stages and read 31,266,601 rows, of which only 12.9 million are the copy of the star and the result.
Fix: checked forms are stored once and only signups and refusals go through account numbering, a batch is counted with its id range, a replay is recognised from its ids, and small files are merged without a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 754 -> 708 s, shuffle 2.21 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.60 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 298 -> 298 MB; at 6 GB of input CPU 2875 -> 2114 s, shuffle 16.63 -> 8.84 GB, spill 0.00 -> 0.00 GB, read 17.89 -> 15.22 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 807 -> 658 s, shuffle 2.03 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.52 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 300 -> 300 MB.

@@ -9,7 +9,7 @@ from viewmart.functions.expressions import named, names_where, one_of
 from viewmart.functions.text import in_any_case, trimmed, whole_number
 from viewmart.ingest.keys import assign_keys
 from viewmart.model import DIM_USER, PLANS
-from viewmart.operators.skew import lookup_each
+from viewmart.operators.skew import Probe, lookup_each
 from viewmart.star import Star
 
 # The accepted answers to "did you watch to the end?", in any case.
@@ -79,7 +79,7 @@ def resolve_references(submissions: DataFrame, star: Star) -> DataFrame:
     return forms.selectExpr("submission_id", *_IDS, "duration_min", f"{names_where(_ID_FAULTS)} AS failed_rules")
 
 
-def check_forms(forms: DataFrame, star: Star, probe: DataFrame | None = None) -> DataFrame:
+def check_forms(forms: DataFrame, star: Star, probe: DataFrame | Probe | None = None) -> DataFrame:
     """Check all eight fields of forms that are already free of repeated deliveries.
 
     Each row has the form's ``full_date``, its ids and typed answers, ``is_signup`` and ``failed_rules``.
@@ -115,5 +115,5 @@ def _typed(submissions: DataFrame, *kept: str) -> DataFrame:
     return submissions.select(*unchanged, *answers).select(*unchanged, "full_date", "user_name", "country", *values)
 
 
-def _with_references(forms: DataFrame, star: Star, probe: DataFrame) -> DataFrame:
+def _with_references(forms: DataFrame, star: Star, probe: DataFrame | Probe) -> DataFrame:
     return lookup_each(forms, known_ids(star), "left", spread_by="submission_id", probe=probe)

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from viewmart.functions.expressions import literal, named, names_where
 from viewmart.ingest.forms import known_ids
 from viewmart.model import COMPLETION_THRESHOLD
-from viewmart.operators.skew import lookup, lookup_each
+from viewmart.operators.skew import Probe, lookup, lookup_each
 from viewmart.star import Star
 
 VALID_FRACTION = "watched_fraction BETWEEN 0 AND 1"
@@ -25,7 +25,7 @@ def derive_watch_measures(
     return reports.select("progress_id", "title_id", *_measures(threshold))
 
 
-def check_reports(reports: DataFrame, star: Star, probe: DataFrame | None = None) -> DataFrame:
+def check_reports(reports: DataFrame, star: Star, probe: DataFrame | Probe | None = None) -> DataFrame:
     """Add a view's full_date and measures, and in ``failed_rules`` the fields that are null, unknown or out of range.
 
     ``probe`` is as for ``lookup``.

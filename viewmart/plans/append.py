@@ -17,14 +17,16 @@ from viewmart.ingest.forms import check_forms
 from viewmart.ingest.keys import assign_keys
 from viewmart.model import DIM_DATE, DIM_USER, FACT_VIEW, SUBMISSIONS, Table
 from viewmart.operators.combine import run_together, union_all
-from viewmart.operators.skew import lookup
+from viewmart.operators.skew import Probe, lookup, shuffle_partitions
 from viewmart.quality.screening import FAILED, PASSED
-from viewmart.sources.scratch import scratch_scope
+from viewmart.sources.scratch import materialize, materialize_measured, scratch_scope
 from viewmart.sources.store import SUBMITTED_VIEW, Batch, StarStore
 
 _log = logging.getLogger(__name__)
 
 _NEW_ACCOUNT = f"is_signup AND {PASSED}"
+# New accounts change nothing about any other form, since it has passed with a stored user.
+_AWAITS_ACCOUNTS = f"(is_signup OR {FAILED})"
 
 
 @dataclass(frozen=True)
@@ -49,17 +51,23 @@ class PendingAppend:
         self._star = store.open()
         self._batch = store.begin_append()
         if submissions is None:
-            offered = submissions = store.quarantined(SUBMISSIONS).drop("failed_rules")
+            offered = probe = store.quarantined(SUBMISSIONS).drop("failed_rules")
             self._batch.state.retried[SUBMISSIONS.name] = self._batch.state.batch
         else:
-            offered = unseen(store, submissions, SUBMISSIONS, SUBMITTED_VIEW)
-        checked = check_forms(offered, self._star, probe=submissions)
-        signups_first = [F.expr(f"NOT ({_NEW_ACCOUNT})"), "submission_id"]
-        forms = assign_keys(checked, self._batch.state.highest_id(DIM_USER), "account_id", signups_first)
-        self.is_empty = forms.isEmpty()
-        forms = forms.withColumn("user_id", F.expr("coalesce(user_id, account_id)"))
-        self._signups = forms.where(_NEW_ACCOUNT)
-        self._forms = _admit_new_accounts(forms, self._signups)
+            offered, probe = unseen(store, submissions, SUBMISSIONS, SUBMITTED_VIEW)
+        checked = check_forms(offered, self._star, probe=probe)
+        checked, seen = materialize_measured(checked, forms="count(*)", waiting=f"count_if({_AWAITS_ACCOUNTS})")
+        self.is_empty = not seen["forms"]
+        self._signups = decided = checked.limit(0)
+        if seen["waiting"]:
+            waiting = materialize(checked.where(_AWAITS_ACCOUNTS))
+            signups_first = [F.expr(f"NOT ({_NEW_ACCOUNT})"), "submission_id"]
+            forms = assign_keys(waiting, self._batch.state.highest_id(DIM_USER), "account_id", signups_first)
+            forms = forms.withColumn("user_id", F.expr("coalesce(user_id, account_id)"))
+            self._signups = forms.where(_NEW_ACCOUNT)
+            decided = _admit_new_accounts(forms, self._signups).select(checked.columns)
+        self._forms = checked.where(f"NOT {_AWAITS_ACCOUNTS}").unionByName(decided)
+        self._refused = decided.where(FAILED)
         self._rejected, self._views = 0, None
 
     @property
@@ -70,14 +78,18 @@ class PendingAppend:
         """Store the new users and days and the refused forms, and number the views."""
         batch, accepted = self._batch, self._forms.where(PASSED)
         views = accepted.drop("original", "user_name", "age", "country", "plan")
-        days = missing_days(self._star.dim_date, accepted, batch.state.highest_id(DIM_DATE))
+
+        def number_views() -> DataFrame:
+            numbered = assign_keys(views, batch.state.highest_id(FACT_VIEW), "view_id", ["submission_id"])
+            batch.write(DIM_DATE, missing_days(self._star.dim_date, numbered, batch.state.highest_id(DIM_DATE)))
+            return numbered
+
         steps = [
             lambda: batch.write(DIM_USER, self._signups.withColumnRenamed("full_date", "signup_date")),
-            lambda: batch.write(DIM_DATE, days),
-            lambda: batch.quarantine(SUBMISSIONS, self._forms.where(FAILED).select("original.*", "failed_rules")),
-            lambda: assign_keys(views, batch.state.highest_id(FACT_VIEW), "view_id", ["submission_id"]),
+            lambda: batch.quarantine(SUBMISSIONS, self._refused.select("original.*", "failed_rules")),
+            number_views,
         ]
-        _, _, self._rejected, self._views = run_together(self._forms.sparkSession, steps)
+        _, self._rejected, self._views = run_together(self._forms.sparkSession, steps)
 
     def finish(self) -> AppendResult:
         """Store the views and commit the batch."""
@@ -138,16 +150,25 @@ def backfill(store: StarStore, submissions: DataFrame) -> list[AppendResult]:
     return [append_views(store, month) for month in monthly_batches(submissions)]
 
 
-def unseen(store: StarStore, rows: DataFrame, feed: Table, views: Table) -> DataFrame:
-    """Each row of a feed that no earlier batch has handled, once. Files outside the rows' range of ids are skipped."""
+def unseen(store: StarStore, rows: DataFrame, feed: Table, views: Table) -> tuple[DataFrame, Probe]:
+    """Each row of a feed that no earlier batch has handled, once, and where to look for their hot keys.
+
+    Files outside the rows' range of ids are skipped, and of a replay nothing is read but its ids.
+    """
     distinct, state = rows.dropDuplicates([feed.key]), store.state()
     if state.batch == state.initial_batch:
-        return distinct
-    lowest, highest = rows.selectExpr(f"min({feed.key})", f"max({feed.key})").first()
+        return distinct, Probe(rows)
+    lowest, highest, count = rows.selectExpr(f"min({feed.key})", f"max({feed.key})", "count(*)").first()
     handled = (store.rows_added(views, after_batch=state.initial_batch), store.quarantined(feed))
     ids = union_all(table.select(feed.key) for table in handled)
     in_range = ids.where(f"{feed.key} BETWEEN {literal(lowest)} AND {literal(highest)}")
-    return distinct.join(in_range, feed.key, "left_anti")
+    if in_range.isEmpty():
+        return distinct, Probe(rows, count)
+    # Bare ids compress so well that Spark would otherwise merge too many of them into one task.
+    dealt = in_range.repartition(shuffle_partitions(rows), feed.key)
+    if rows.select(feed.key).join(dealt, feed.key, "left_anti").isEmpty():
+        return rows.limit(0), Probe(rows.limit(0), 0)
+    return distinct.join(in_range, feed.key, "left_anti"), Probe(rows, count)
 
 
 def commit_views(batch: Batch, table: Table, views: DataFrame, rejected: int) -> AppendResult:

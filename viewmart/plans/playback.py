@@ -21,7 +21,8 @@ def append_playback(store: StarStore, progress: DataFrame) -> AppendResult:
     """
     with scratch_scope(store.spark):
         star, batch = store.open(), store.begin_append()
-        checked = check_reports(unseen(store, progress, WATCH_PROGRESS, REPORTED_VIEW), star, probe=progress)
+        offered, probe = unseen(store, progress, WATCH_PROGRESS, REPORTED_VIEW)
+        checked = check_reports(offered, star, probe=probe)
         # Accepted reports have no failed rules, so they sort first and get consecutive ids.
         reports = assign_keys(checked, batch.state.highest_id(FACT_VIEW), "view_id", ["failed_rules", "progress_id"])
         if reports.isEmpty():

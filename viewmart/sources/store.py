@@ -203,7 +203,10 @@ class StarStore:
 
         def merge(folder: str, table: Table) -> None:
             rows = self._scan(folder, table, state).where(one_of("batch", small))
-            batch.store_rows(folder, table.plus(first_batch="int"), rows.orderBy(table.key))
+            # Each small file's run of ids stays together, so Parquet's page statistics serve readers without a sort.
+            stored_bytes = sum(files.size_of(self.spark, path) for path in self._folders_of(folder, table, small))
+            splits = stored_bytes // self.spark._jconf.filesMaxPartitionBytes() + 1
+            batch.store_rows(folder, table.plus(first_batch="int"), rows.coalesce(splits))
 
         run_together(self.spark, [partial(merge, *stored) for stored in tables if self._folders_of(*stored, small)])
         batch.state.settled = sorted(set(batch.state.live_batches) - set(small))
